@@ -37,6 +37,7 @@ OPTIONS = {
     "--marks": {"required": True, "help": "the folder of checkpoint writes"},
     "--other": {"required": True, "help": "the catalog folder to merge in"},
     "--state": {"required": True, "help": "the folder for the stream's state and results"},
+    "--folder": {"required": True, "help": "a catalog, or the state folder of a stream"},
     "--out": {"required": True, "help": "the folder to publish to"},
     "--index": {"required": True, "help": "a folder written by export-index or publish"},
     "--data": {"required": True, "help": "a catalog folder, with further tables as NAME.parquet"},
@@ -64,6 +65,7 @@ OPTIONS = {
     "--max-runtime": {"type": float, "help": "stop cleanly after this many seconds"},
     "--files-per-batch": {"type": int},
     "statement": {"help": "Spark SQL over the views repos and crawl_windows"},
+    "table": {"help": "the table's name"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -137,7 +139,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("stats", _stats, "--catalog")
     add("sql", _sql, "statement --catalog --save")
     add("query", _query, "name --data --save")
-    add("superseded", _superseded, "--catalog")
+    add("show", _show, "table --folder --save")
+    add("superseded", _superseded, "--folder")
     for stream, folders in STREAMS.items():
         options = " ".join(f"--{folder}" for folder in folders.split())
         add(stream.__name__.replace("_", "-"), _streamed(stream, folders), f"{options} {_STREAM}")
@@ -194,7 +197,8 @@ def _merge_marks(spark: SparkSession, args: Args) -> DataFrame:
 
 def _merge_catalog(spark: SparkSession, args: Args) -> DataFrame:
     """Take the fresher parts of another catalog."""
-    merged = maintenance.merge_other_catalog(spark, Catalog(spark, args.other).repos(), args.catalog)
+    other = Catalog.existing(spark, args.other).repos()
+    merged = maintenance.merge_other_catalog(spark, other, args.catalog)
     return merged.groupBy("core_from", "eco_from").count()
 
 
@@ -238,13 +242,13 @@ def _search(spark: SparkSession, args: Args) -> DataFrame:
 
 def _stats(spark: SparkSession, args: Args) -> DataFrame:
     """Show a catalog's size and progress."""
-    catalog = Catalog(spark, args.catalog)
+    catalog = Catalog.existing(spark, args.catalog)
     return catalog_stats(catalog.repos(), catalog.windows())
 
 
 def _sql(spark: SparkSession, args: Args) -> DataFrame:
     """Run your own SQL on a catalog."""
-    return Catalog(spark, args.catalog).sql(args.statement)
+    return Catalog.existing(spark, args.catalog).sql(args.statement)
 
 
 def _query(spark: SparkSession, args: Args) -> DataFrame:
@@ -252,9 +256,15 @@ def _query(spark: SparkSession, args: Args) -> DataFrame:
     return named_queries()[args.name](spark, args.data)
 
 
+def _show(spark: SparkSession, args: Args) -> DataFrame:
+    """Read a table that a job or a stream keeps, such as quarantine or work_queue."""
+    folder = Catalog.existing(spark, args.folder)
+    return folder.read(folder.table(args.table))
+
+
 def _superseded(spark: SparkSession, args: Args) -> str:
     """List the data folders that the current version no longer needs."""
-    return "\n".join(Catalog(spark, args.catalog).superseded())
+    return "\n".join(Catalog.existing(spark, args.folder).superseded())
 
 
 def _streamed(stream: Callable, folders: str) -> Callable[[SparkSession, Args], str]:

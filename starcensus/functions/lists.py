@@ -25,10 +25,11 @@ def parse_list(text: Column) -> Column:
     Nearly all stored lists have neither white space nor escapes. Splitting those is much cheaper
     than starting a JSON parser for every row.
     """
-    unwrapped = F.substring(text, F.lit(3), F.length(text) - 4)
+    # One separating character lets split() do without a regular expression.
+    joined = F.replace(F.substring(text, F.lit(3), F.length(text) - 4), F.lit('","'), F.lit('"'))
     nulls_as_empty = F.regexp_replace(text, f'"({_CHARACTERS})"|null', '"$1"')
     return (
-        F.when(text.rlike(_COMPACT_LIST), F.split(unwrapped, '","'))
+        F.when(text.rlike(_COMPACT_LIST), F.split(joined, '"'))
         .when(text == "[]", no_entries())
         .when(text.rlike(_ANY_LIST), F.from_json(nulls_as_empty, "array<string>"))
     )

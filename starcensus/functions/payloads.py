@@ -2,15 +2,16 @@
 
 ``from_json`` is lenient in two ways that would let damaged responses into the catalog. It stops
 reading after the first value, and it accepts any value for a string field. ``strict_json`` closes
-both gaps and still parses each body only once.
+both gaps.
 
 A *shape* says what a body may hold: a dict for an object, a one-element list for an array,
-``MapOf`` for an object with free keys, and an SQL type name or a ``Checked`` value at the leaves.
+``MapOf`` for an object with free keys, and an SQL type name or a ``Checked`` one at the leaves.
 Every field may be missing or null, and fields that the shape does not name are ignored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -21,35 +22,27 @@ from starcensus.functions.times import RFC_3339
 
 @dataclass(frozen=True)
 class Checked:
-    """A value that is read as one type, tested, and returned as another.
+    """A leaf that must also pass an SQL condition, in which ``@`` stands for its value."""
 
-    ``test`` is an SQL condition in which ``@`` stands for the value.
-    """
-
-    read_as: str
+    sql_type: str
     test: str
-    returned_as: str
 
 
 @dataclass(frozen=True)
 class MapOf:
-    values: Checked
+    values: str
 
 
-Shape = str | Checked | MapOf | list | dict
+Leaf = str | Checked
+Shape = Leaf | MapOf | list | dict
 
 _DECIMAL = r"\A[+-]?([0-9]++[.]?[0-9]*+|[.][0-9]++)([eE][+-]?[0-9]++)?\z"
 
-# A variant remembers whether the value was quoted, which a string field would not.
-TEXT = Checked("variant", "is_variant_null(@) OR schema_of_variant(@) = 'STRING'", "string")
-TIME = Checked(
-    "string", f"@ RLIKE r'{RFC_3339}' AND try_cast(left(@, 10) AS date) IS NOT NULL", "string"
-)
-NUMBER = Checked("double", "abs(@) < double('inf')", "double")
+TEXT = "string"
+TIME = Checked("string", f"@ RLIKE r'{RFC_3339}' AND try_cast(left(@, 10) AS date) IS NOT NULL")
+NUMBER = Checked("double", "abs(@) < double('inf')")
 NUMBER_OR_ITS_TEXT = Checked(
-    "string",
-    f"@ = '' OR @ RLIKE r'{_DECIMAL}' AND abs(try_cast(@ AS double)) < double('inf')",
-    "string",
+    "string", f"@ = '' OR @ RLIKE r'{_DECIMAL}' AND abs(try_cast(@ AS double)) < double('inf')"
 )
 
 SEARCH_PAGE = {
@@ -98,59 +91,67 @@ _PARSER_OPTIONS = (
     "'columnNameOfCorruptRecord', 'damage')"
 )
 
+# What a string field holds when the body had another kind of value in its place.
+_OTHER_VALUE = r'(?s)\A(?:-?[0-9][0-9.eE+-]*+|"-?Infinity"|true|false|\[.*\]|\{.*\})\z'
+_PLAINLY_TEXT = f"@ NOT RLIKE r'{_OTHER_VALUE}'"
+_WAS_QUOTED = "is_variant_null(@) OR schema_of_variant(@) = 'STRING'"
+
 
 def strict_json(body: str, shape: dict) -> Column:
     """The named column as a struct, or null unless it is exactly one JSON object of the shape.
 
-    The body is parsed as the first element of an array whose second element holds the body's
-    own hash. The parser only arrives at that seal if nothing else follows the object.
+    The body is parsed as the first element of an array whose second element holds the body's own
+    hash. The parser only arrives at that seal if nothing else follows the object.
+
+    Only the rare body with a text such as ``5`` or ``true`` is parsed again, into variants, to
+    see whether that text was quoted.
     """
     sealed = f"""concat('{{"parts":[', {body}, ',{{"__seal":', xxhash64({body}), '}}]}}')"""
-    part_type = _sql_type({**shape, "__seal": "bigint"}, reading=True)
-    fields = ", ".join(f"parsed.parts[0].{name}" for name in shape)
+    envelope = _sql_type({"parts": [{**shape, "__seal": "bigint"}], "damage": TEXT})
+    root = "parsed.parts[0]"
+    checks_pass = _everywhere(root, shape, lambda leaf: getattr(leaf, "test", None))
+    plainly_text = _everywhere(root, shape, {TEXT: _PLAINLY_TEXT}.get)
+    all_quoted = f"""forall(
+        array(from_json({body}, '{_sql_type(shape, text_as="variant")}')),
+        typed -> {_everywhere("typed", shape, {TEXT: _WAS_QUOTED}.get)}
+    )"""
     return F.expr(
         f"""transform(
-            array(from_json(
-                {sealed}, 'parts array<{part_type}>, damage string', {_PARSER_OPTIONS}
-            )),
+            array(from_json({sealed}, '{envelope}', {_PARSER_OPTIONS})),
             parsed -> CASE
                 WHEN parsed.damage IS NOT NULL OR size(parsed.parts) != 2 THEN NULL
-                WHEN parsed.parts[1].__seal = xxhash64({body})
-                    AND parsed.parts[0] IS NOT NULL
-                    AND {_conforms("parsed.parts[0]", shape)}
-                THEN CAST(struct({fields}) AS {_sql_type(shape, reading=False)})
+                WHEN parsed.parts[1].__seal = xxhash64({body}) AND {root} IS NOT NULL
+                    AND {checks_pass} AND ({plainly_text} OR {all_quoted})
+                THEN struct({", ".join(f"{root}.{name} AS {name}" for name in shape)})
             END
         )[0]"""
     )
 
 
-def _sql_type(shape: Shape, reading: bool) -> str:
+def _sql_type(shape: Shape, text_as: str = TEXT) -> str:
     match shape:
         case dict():
-            fields = ", ".join(f"{name}: {_sql_type(of, reading)}" for name, of in shape.items())
+            fields = ", ".join(f"{name}: {_sql_type(of, text_as)}" for name, of in shape.items())
             return f"struct<{fields}>"
         case [element]:
-            return f"array<{_sql_type(element, reading)}>"
+            return f"array<{_sql_type(element, text_as)}>"
         case MapOf(values):
-            return f"map<string, {_sql_type(values, reading)}>"
-        case Checked(read_as, _, returned_as):
-            return read_as if reading else returned_as
-    return shape
+            return f"map<string, {_sql_type(values, text_as)}>"
+        case Checked(sql_type, _):
+            return sql_type
+    return text_as if shape == TEXT else shape
 
 
-def _conforms(value: str, shape: Shape, depth: int = 0) -> str:
-    """The SQL condition that all checked leaves below ``value`` pass their tests."""
+def _everywhere(value: str, shape: Shape, test_for: Callable[[Leaf], str | None]) -> str:
+    """The SQL condition that each leaf below ``value`` is null or passes the test for its kind."""
     match shape:
         case dict():
-            return " AND ".join(
-                _conforms(f"{value}.{name}", of, depth) for name, of in shape.items()
-            )
+            tests = (_everywhere(f"{value}.{name}", of, test_for) for name, of in shape.items())
+            return " AND ".join(test for test in tests if test != "true") or "true"
         case [element]:
-            each = f"element_{depth}"
-            test = _conforms(each, element, depth + 1)
-            return f"({value} IS NULL OR forall({value}, {each} -> {test}))"
+            test = _everywhere("each", element, test_for)
+            return test if test == "true" else f"(forall({value}, each -> {test}) IS NOT FALSE)"
         case MapOf(values):
-            return _conforms(f"map_values({value})", [values], depth)
-        case Checked(_, test, _):
-            return f"({value} IS NULL OR {test.replace('@', value)})"
-    return "true"
+            return _everywhere(f"map_values({value})", [values], test_for)
+    test = test_for(shape)
+    return f"({value} IS NULL OR {test.replace('@', value)})" if test else "true"

@@ -18,13 +18,22 @@ from starcensus.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class EnrichmentRun:
-    """The pending rows that a run took, each with its ``outcome``."""
+    """The pending rows that a run took on, and the answers that it had for them."""
 
     taken: DataFrame
+    answers: DataFrame
+
+    def outcomes(self) -> DataFrame:
+        """The taken rows, each with ``enriched``, ``not_found`` or ``failed``."""
+        statuses = self.answers.select("full_name", "status")
+        outcome = "CASE status WHEN 200 THEN 'enriched' WHEN 404 THEN 'not_found' ELSE 'failed' END"
+        return join_lookup(self.taken, statuses, ["full_name"], "left").selectExpr(
+            *self.taken.columns, f"{outcome} AS outcome"
+        )
 
     def report(self) -> DataFrame:
         """One row: how many of the names were stamped, and how many stay pending."""
-        names = self.taken.select("full_name", "outcome").distinct()
+        names = self.outcomes().select("full_name", "outcome").distinct()
         return names.selectExpr(
             "count_if(outcome != 'failed') AS stamped",
             "count_if(outcome = 'not_found') AS not_found",
@@ -74,7 +83,4 @@ def store_answers(
     else:
         due = answers.join(queue.queued_names(repos), "full_name", "left_semi")
         catalog.commit({REPOS: apply_answers(repos, due)}, quarantined, progress)
-
-    outcome = "CASE status WHEN 200 THEN 'enriched' WHEN 404 THEN 'not_found' ELSE 'failed' END"
-    judged = join_lookup(taken, answers.select("full_name", "status"), ["full_name"], "left")
-    return EnrichmentRun(judged.selectExpr(*taken.columns, f"{outcome} AS outcome"))
+    return EnrichmentRun(taken, answers)

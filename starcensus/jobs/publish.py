@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.functions.times import as_utc
 from starcensus.jobs.search_index import INDEX_NAME, read_index, write_index
-from starcensus.operators import health, summaries
+from starcensus.operators import health
 from starcensus.operators.coverage import coverage_grid
+from starcensus.operators.summaries import (
+    catalog_counts,
+    language_distribution,
+    top_repos,
+    topic_counts,
+    yearly_trends,
+)
 from starcensus.schemas import SEARCH_INDEX
 from starcensus.scope import BAND_LABELS, star_bands
 from starcensus.session import run_together
@@ -47,14 +54,14 @@ def publish_site(spark: SparkSession, catalog_dir: str, out_dir: str, as_of: dat
     All outputs come from one version of the catalog and become visible together. Each reads only
     the few columns that it needs, and they run side by side.
     """
-    catalog, as_of = Catalog(spark, catalog_dir), as_utc(as_of)
+    catalog, as_of = Catalog.existing(spark, catalog_dir), as_utc(as_of)
     repos, windows = catalog.repos(), catalog.windows()
     contents = {
         "meta.json": lambda: _meta(repos, as_of),
-        "top_repos.json": lambda: _listed(summaries.top_repos(repos), "rank", *SEARCH_INDEX.columns),
-        "trends.json": lambda: _chart(summaries.yearly_trends(repos), "year", "year"),
-        "topics.json": lambda: _chart(summaries.topic_counts(repos), "rank", "topic"),
-        "languages.json": lambda: _chart(summaries.language_distribution(repos), "rank", "language"),
+        "top_repos.json": lambda: _listed(top_repos(repos), "rank", *SEARCH_INDEX.columns),
+        "trends.json": lambda: _chart(yearly_trends(repos), "year", "year"),
+        "topics.json": lambda: _chart(topic_counts(repos), "rank", "topic"),
+        "languages.json": lambda: _chart(language_distribution(repos), "rank", "language"),
         "coverage.json": lambda: _coverage(coverage_grid(repos, windows, as_of.date())),
         "health.json": lambda: _health(repos),
     }
@@ -126,7 +133,7 @@ def _chart(summary: DataFrame, order: str, key: str) -> list[dict]:
 
 
 def _meta(repos: DataFrame, as_of: datetime) -> dict:
-    counts = summaries.catalog_counts(repos).drop("pending", "forks").first().asDict()
+    counts = catalog_counts(repos).drop("pending", "forks").first().asDict()
     return {"generated_at": f"{as_of:%Y-%m-%dT%H:%M:%SZ}", **counts}
 
 

@@ -39,7 +39,10 @@ def scheduled_refresh(
     """
     catalog = Catalog(spark, catalog_dir)
     catalog.restore(restore_repos, restore_windows)
-    stages = (("listing", store_pages, skip_listing), ("enrichment", store_answers, skip_enrichment))
+    stages = (
+        ("listing", store_pages, skip_listing),
+        ("enrichment", store_answers, skip_enrichment),
+    )
     for name, store, skipped in stages:
         finished = catalog.progress.get(_FINISHED, [])
         if not skipped and name not in finished:

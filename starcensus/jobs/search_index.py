@@ -20,7 +20,7 @@ INDEX_NAME = "repos.parquet"
 def export_index(spark: SparkSession, catalog_dir: str, out_dir: str) -> Folder:
     """Replace the index in ``out_dir``, and return the new release."""
     with new_release(spark, out_dir) as release:
-        write_index(Catalog(spark, catalog_dir).repos(), release)
+        write_index(Catalog.existing(spark, catalog_dir).repos(), release)
     return release
 
 

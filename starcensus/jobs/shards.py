@@ -35,9 +35,12 @@ def export_shards(
     The exception is one star value on one day, which cannot be split and is marked ``oversize``.
     A shard is a folder, and a large one is written by many tasks.
     """
-    repos = Catalog(spark, catalog_dir).repos()
+    repos = Catalog.existing(spark, catalog_dir).repos()
     population = in_scope(repos, scope)
-    cap = max(1, -(-population.count() // parts))
+    size = population.count()
+    cap = max(1, -(-size // parts))
+    tasks = max(spark.sparkContext.defaultParallelism, size // rows_per_file)
+    file_rows = min(rows_per_file, max(cap, size // (4 * tasks)))
     # A tree level has fewer than ``parts`` split nodes, which bounds this unpartitioned window.
     number = F.row_number().over(Window.orderBy("star_min", "date_min"))
     leaves = plan_windows(repos, replace(scope, cap=cap)).where("NOT interior AND total_count > 0")
@@ -46,9 +49,9 @@ def export_shards(
     )
     with new_release(spark, out_dir) as release:
         MANIFEST.project(manifest).write.parquet(release.path(MANIFEST.name))
-        file_number = F.expr(f"pmod(xxhash64(repo_id), ceil(shard_rows / {rows_per_file}))")
+        file_number = F.expr(f"pmod(xxhash64(repo_id), ceil(shard_rows / {file_rows}))")
         placed = WindowGrid(read_manifest(release)).inside(population)
-        SHARDS.project(placed.repartition("shard", file_number)).write.parquet(
+        SHARDS.project(placed.repartition(tasks, "shard", file_number)).write.parquet(
             release.path(SHARDS.name), partitionBy="shard"
         )
     return release

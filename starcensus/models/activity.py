@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from starcensus.functions.numbers import clamp
 from starcensus.models.features import activity_features, flag, role, vector
 from starcensus.operators.health import USABLE
-from starcensus.sources.scratch import materialize
 
 _HAS_SCORE = "eco_scorecard_score BETWEEN 0 AND 10"
 _SAYS_ABANDONED = (
@@ -49,9 +48,7 @@ def predict_archived(repos: DataFrame, as_of: date) -> DataFrame:
 
 
 def _examples(repos: DataFrame, label: str, labeled: str, features: Sequence[str]) -> DataFrame:
-    return materialize(
-        repos.select("repo_id", role(labeled), F.expr(label).alias("label"), vector(features))
-    )
+    return repos.select("repo_id", role(labeled), F.expr(label).alias("label"), vector(features))
 
 
 def _fit_and_score(examples: DataFrame, learner: Estimator, result: Column, name: str) -> DataFrame:

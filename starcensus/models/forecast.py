@@ -32,12 +32,8 @@ def forecast_completion(
     were used in full at the same cost. Without any progress so far, or beyond a century, the
     times are null.
     """
-    attempts = materialize(
-        decoded.selectExpr(
-            "seq", "run_id", "source", "request_key", "page", "status", "fetched_at", "answered",
-            "valid OR answered AS succeeded",
-        ).distinct()
-    )
+    kept = ("seq", "run_id", "source", "request_key", "page", "status", "fetched_at", "answered")
+    attempts = materialize(decoded.selectExpr(*kept, "valid OR answered AS succeeded").distinct())
     remaining = _listing_left(repos, windows, scope).unionByName(_enrichment_left(repos, attempts))
     polite = runs.where("command != 'enumerate'").selectExpr(
         "max_by(polite, struct(started_at, run_id))"
@@ -47,14 +43,14 @@ def forecast_completion(
         .when(polite.scalar(), POLITE_ENRICH_QUOTA)
         .otherwise(ENRICH_QUOTA)
     )
-    days, pace = F.col("days_left"), F.col("requests_per_day")
+    left, days, pace = F.col("remaining"), F.col("days_left"), F.col("requests_per_day")
     # The days to come vary, and the pace itself is estimated from few of them.
     margin = _Z_90 * F.try_divide(
         F.col("daily_deviation") * F.sqrt(days + days * days / F.col("days_seen")), pace
     )
     return (
         remaining.join(_pace(attempts), "source", "left")
-        .withColumn("days_left", F.expr("IF(remaining = 0, 0, try_divide(remaining, requests_per_day))"))
+        .withColumn("days_left", F.when(left == 0, 0).otherwise(F.try_divide(left, pace)))
         .select(
             F.expr(f"IF({IS_SEARCH}, 'listing', 'enrichment') AS phase"),
             "remaining",

@@ -54,8 +54,8 @@ def _standardized(repos: DataFrame) -> DataFrame:
         .dropna()
         .withColumns({name: F.expr(log_count(name)) for name in COUNTS})
     )
-    moments = raw.selectExpr(
-        *[f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in FEATURES]
+    moments = raw.select(
+        *[F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES]
     ).first()
     return raw.withColumns(
         {

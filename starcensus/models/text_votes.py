@@ -77,11 +77,15 @@ def learn(training: DataFrame, labels_per_word: int = LABELS_PER_WORD) -> DataFr
     )
     leading = top_per_group(counts, ["token"], [F.desc("count"), "label"], labels_per_word + 1)
     token_rows = "max(count) OVER (PARTITION BY token)"
-    return materialize(
+    model = materialize(
         leading.selectExpr(
             "token", "label", f"count / ({token_rows} + {_SMOOTHING_ROWS}) AS share"
         ).where("label IS NOT NULL")
     )
+    # Most votes are weaker than knowing nothing at all. They decide nothing, and are not cast.
+    is_baseline = F.col("token") == _EVERY_ROW
+    baseline = model.where(is_baseline).select(F.max("share")).scalar()
+    return model.where(is_baseline | (F.col("share") > F.least(baseline, F.lit(0.25))))
 
 
 def rank_labels(rows: DataFrame, model: DataFrame, n: int, *keep: str) -> DataFrame:

@@ -48,11 +48,12 @@ def merge_marks(windows: DataFrame, marks: DataFrame) -> DataFrame:
     writes = windows.unionByName(marks, allowMissingColumns=True).selectExpr(
         "*", "struct(mark_id IS NOT NULL, mark_id) AS arrival"
     )
+    sets_fetched = F.expr("mark_id IS NULL OR NOT interior")
     return (
         writes.groupBy(*BOUNDS)
         .agg(
             F.expr("max_by(struct(total_count, done_at, interior), arrival) AS last"),
-            F.expr("max_by(fetched, IF(mark_id IS NULL OR NOT interior, arrival, NULL)) AS fetched"),
+            F.max_by("fetched", F.when(sets_fetched, F.col("arrival"))).alias("fetched"),
         )
         .select("*", "last.*")
         .select(*CRAWL_WINDOWS.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.operators.joins import join_lookup
+from starcensus.operators.joins import HotKeys
 from starcensus.sources.scratch import materialize
 
 
@@ -17,42 +17,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every pass a vertex merges into the neighbour with the smallest hash. The graph shrinks by
     a constant factor in expectation, so even a long chain takes logarithmically many passes, and
-    each works on what the last one left. A hub's links are combined before they are shuffled.
+    each works on what the last one left.
     """
-    links = materialize(_both_ways(edges))
+    links = materialize(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (vertex, other)"))
     merges = []
-    while not links.isEmpty():
+    while size := links.count():
         merged = materialize(_merge_targets(links, seed=len(merges)))
-        merges.append(merged)
-        contracted = links
-        for end in ("a", "b"):
-            contracted = (
-                contracted.join(merged.withColumnRenamed("vertex", end), end)
-                .withColumn(end, F.col("target"))
-                .drop("target")
-            )
-        links = materialize(contracted.where("a != b").distinct())
+        merges.append((merged, size))
+        # Rename one end and turn the link around, twice. Links run both ways, so the same hubs
+        # crowd both ends.
+        hubs = HotKeys(links, ["vertex"], size)
+        links = links.withColumn("link", F.xxhash64("vertex", "other"))
+        for _ in range(2):
+            renamed = hubs.join(links, merged, spread_by="link")
+            links = renamed.selectExpr("other AS vertex", "target AS other", "link")
+        links = materialize(links.where("vertex != other").drop("link").distinct())
 
     # Follow the merges from the last, smallest graph back to the first.
-    roots = merges.pop() if merges else links.selectExpr("a AS vertex", "b AS target")
-    for merged in reversed(merges):
-        onward = roots.selectExpr("vertex AS target", "target AS root")
-        roots = merged.join(onward, "target", "left").selectExpr(
-            "vertex", "coalesce(root, target) AS target"
+    roots = links.toDF("vertex", "target")
+    for merged, size in reversed(merges):
+        onward = roots.toDF("target", "root")
+        roots = (
+            HotKeys(merged, ["target"], size)
+            .join(merged, onward, "left", spread_by="vertex")
+            .selectExpr("vertex", "coalesce(root, target) AS target")
         )
     roots = materialize(roots)
     names = roots.groupBy("target").agg(F.min("vertex").alias("component"))
-    return join_lookup(roots, names, ["target"]).select("vertex", "component")
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    named = HotKeys(roots, ["target"], size).join(roots, names, spread_by="vertex")
+    return named.select("vertex", "component")
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """The first pass draws no lots: it ends at once every star around a least vertex."""
     drawn = ", ".join(
-        f"named_struct('draw', xxhash64({seed}, {end}), 'vertex', {end})" for end in ("a", "b")
-    )
-    return links.groupBy(F.col("a").alias("vertex")).agg(
-        F.expr(f"min(least({drawn})).vertex AS target")
+        f"named_struct('draw', {f'xxhash64({seed}, {end})' if seed else 0}, 'vertex', {end})"
+        for end in ("vertex", "other")
     )
+    return links.groupBy("vertex").agg(F.expr(f"min(least({drawn})).vertex AS target"))

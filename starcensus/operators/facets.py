@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcensus.operators.ranking import star_order, top_per_group
-from starcensus.operators.search import RESULTS_SHOWN, match_all
+from starcensus.operators.search import RESULTS_SHOWN, SavedFilters
 from starcensus.operators.summaries import RANKING_SIZE, tally
 
 LANGUAGE_CHIPS = 12
@@ -59,16 +59,17 @@ def top_facets(repos: DataFrame, within: int = RANKING_SIZE) -> DataFrame:
 
 def search_facets(rows: DataFrame, searches: DataFrame) -> DataFrame:
     """For every saved search, the commonest languages and topics among all its matches."""
+    filters = SavedFilters(searches)
     counted = (
-        facet_values(match_all(rows, searches), "search_id", repeats=False)
-        .groupBy("search_id", "facet", "value")
+        facet_values(filters.match(rows), "filter_id", repeats=False)
+        .groupBy("filter_id", "facet", "value")
         .agg(F.count("*").alias("repos"))
     )
     most = max(LANGUAGE_CHIPS, TOPIC_CHIPS)
-    return (
-        top_per_group(counted, ["search_id", "facet"], [F.desc("repos"), "value"], most)
+    return filters.per_search(
+        top_per_group(counted, ["filter_id", "facet"], [F.desc("repos"), "value"], most)
         .where(f"rank <= {_CHIPS}")
-        .select("search_id", "facet", "rank", "value", "repos")
+        .select("filter_id", "facet", "rank", "value", "repos")
     )
 
 

@@ -37,7 +37,10 @@ def _count_if(condition: str, name: str) -> Column:
 
 def error_counts() -> list[Column]:
     """Aggregates over distinct attempts: ``server_errors`` and ``rate_limit_hits``."""
-    return [_count_if(IS_SERVER_ERROR, "server_errors"), _count_if(IS_RATE_LIMIT, "rate_limit_hits")]
+    return [
+        _count_if(IS_SERVER_ERROR, "server_errors"),
+        _count_if(IS_RATE_LIMIT, "rate_limit_hits"),
+    ]
 
 
 def retry_stats(log: DataFrame) -> DataFrame:

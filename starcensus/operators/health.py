@@ -15,9 +15,8 @@ from starcensus.functions.bands import band_floor
 from starcensus.functions.lists import entries
 from starcensus.functions.numbers import clamp, finite, round_scaled, share_of_max
 from starcensus.functions.text import or_empty
-from starcensus.operators.joins import join_lookup
 from starcensus.operators.ranking import star_order, top_n
-from starcensus.operators.scans import range_blocks, rank_all, scan, sum_before
+from starcensus.operators.scans import range_blocks, rank_all, scan, sum_before, sum_of_all
 
 DDS_EDGES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 DDS_BUCKET_WIDTH = 0.2
@@ -39,9 +38,8 @@ def dds_histogram(repos: DataFrame) -> DataFrame:
         *[f"count_if(bucket = {number}) AS in_{number}" for number, _ in buckets]
     )
     rows = ", ".join(f"{number}, {lo}D, {hi}D, in_{number}" for number, (lo, hi) in buckets)
-    return counts.selectExpr(f"stack({len(buckets)}, {rows}) AS (bucket, lo, hi, repos)").withColumn(
-        "share", share_of_max(F.col("repos"))
-    )
+    histogram = counts.selectExpr(f"stack({len(buckets)}, {rows}) AS (bucket, lo, hi, repos)")
+    return histogram.withColumn("share", share_of_max(F.col("repos")))
 
 
 def file_rates(repos: DataFrame) -> DataFrame:
@@ -94,20 +92,17 @@ def health_cube(repos: DataFrame) -> DataFrame:
         .count()
         .select(cell, F.col("dds").alias("value"), "count")
     )
-    return (
-        figures.select(cell, "*")
-        .join(_medians(histogram), "cell", "left")
-        .select("language", "band_lo", "repos", "usable", "with_security", "dds_median", "score_avg")
+    joined = figures.select(cell, "*").join(_medians(histogram), "cell", "left")
+    return joined.select(
+        "language", "band_lo", "repos", "usable", "with_security", "dds_median", "score_avg"
     )
 
 
 def _medians(histogram: DataFrame) -> DataFrame:
     """The exact median of each cell. ``median()`` would hold a cell's values in one task."""
-    blocks = range_blocks(histogram, ["cell", "value"])
-    sizes = blocks.groupBy("cell").agg(F.sum("count").alias("size"))
-    placed = scan(blocks, ["cell"], ["value"], below=sum_before(F.col("count")))
+    blocks, count = range_blocks(histogram, ["cell", "value"]), F.col("count")
     return (
-        join_lookup(placed, sizes, ["cell"])
+        scan(blocks, ["cell"], ["value"], below=sum_before(count), size=sum_of_all(count))
         .where("2 * below <= size AND size <= 2 * (below + count)")
         .groupBy("cell")
         .agg(F.expr("min(value) / 2 + max(value) / 2 AS dds_median"))

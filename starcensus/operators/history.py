@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from starcensus.functions.bands import band_floor
 from starcensus.operators.components import connected_components
-from starcensus.operators.joins import join_lookup
+from starcensus.operators.joins import HotKeys, join_lookup
 from starcensus.operators.ranking import latest, top_per_group
 from starcensus.operators.responses import normalize_hits
-from starcensus.operators.scans import last_before, max_before, range_blocks, scan, sum_before
+from starcensus.operators.scans import (
+    last_before,
+    max_before,
+    range_blocks,
+    scan,
+    sum_before,
+    sum_of_all,
+)
 from starcensus.sources.scratch import materialize
 
 VERSIONED_COLUMNS = ("full_name", "language", "license", "archived")
@@ -29,30 +36,26 @@ def repo_history(hits: DataFrame, tracked: Sequence[str] = VERSIONED_COLUMNS) ->
         "repo_id", "source_synced_at AS seen_at", "hit_id", f"struct({', '.join(tracked)}) AS state"
     )
     blocks = range_blocks(states.distinct(), ["repo_id", *order])
+    one = F.lit(1)
     compared = scan(
         blocks,
         ["repo_id"],
         order,
         previous=last_before(F.col("state")),
-        hits_before=sum_before(F.lit(1)),
+        hits_before=sum_before(one),
+        all_hits=sum_of_all(one),
     )
     starts = materialize(compared.where("state IS DISTINCT FROM previous").drop("previous"))
-    successor = F.struct("seen_at", "hits_before")
     linked = scan(
         starts,
         ["repo_id"],
         order,
         reverse=True,
-        successor=last_before(successor),
-        versions_after=sum_before(F.lit(1)),
+        successor=last_before(F.struct("seen_at", "hits_before")),
+        versions_after=sum_before(one),
+        versions=sum_of_all(one),
     )
-    sizes = (
-        blocks.selectExpr("repo_id", "false AS is_start")
-        .unionByName(starts.selectExpr("repo_id", "true AS is_start"))
-        .groupBy("repo_id")
-        .agg(F.expr("count_if(NOT is_start) AS all_hits"), F.expr("count_if(is_start) AS versions"))
-    )
-    return join_lookup(linked, sizes, ["repo_id"]).selectExpr(
+    return linked.selectExpr(
         "repo_id",
         "int(versions - versions_after) AS version",
         "state.*",
@@ -95,8 +98,9 @@ def band_crossings(readings: DataFrame) -> DataFrame:
     """
     key, order = ["repo_id"], ["hit_id"]
     distinct = readings.select("hit_id", "repo_id", "stars", "fetched_at").distinct()
+    blocks = range_blocks(distinct, key + order)
     fresh = (
-        scan(range_blocks(distinct, key + order), key, order, newest=max_before(F.col("fetched_at")))
+        scan(blocks, key, order, newest=max_before(F.col("fetched_at")))
         .where("newest IS NULL OR fetched_at >= newest")
         .withColumn("to_band", band_floor("stars"))
     )
@@ -114,13 +118,15 @@ def name_lineage(*sources: DataFrame) -> DataFrame:
     itself, is left out. The bearers of a name are linked to its smallest id, not to each other.
     """
     pairs = reduce(DataFrame.unionByName, [rows.select("repo_id", "full_name") for rows in sources])
-    borne = pairs.where("full_name != ''").distinct()
+    borne = pairs.where("full_name != ''")
     first_bearers = borne.groupBy("full_name").agg(F.min("repo_id").alias("first_bearer"))
-    linked = materialize(join_lookup(borne, first_bearers, ["full_name"]).drop("full_name"))
+    linked = materialize(
+        HotKeys(borne, ["full_name"]).join(borne.distinct(), first_bearers).drop("full_name")
+    )
 
     components = connected_components(linked.selectExpr("repo_id AS a", "first_bearer AS b"))
     # A name is counted for its first bearer only, so that a lineage's names add up.
-    members = (
+    members = materialize(
         linked.groupBy("repo_id")
         .agg(F.count("*").alias("own_names"), F.expr("count_if(repo_id = first_bearer) AS led"))
         .join(components.withColumnRenamed("vertex", "repo_id"), "repo_id", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,20 +10,74 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
 
+# A key is hot if it has this many rows, and more than a quarter of an average shuffle partition.
+MIN_HOT_ROWS = 50_000
+PROBE_FRACTION = 0.01
+MAX_HOT_KEYS = 1000
+
+SALT = "_salt"
+
 # A generous allowance for one value and its share of the hash table, besides any text.
 _FIELD_BYTES = 24
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows that may crowd on one key to a table that has one row per key.
+class HotKeys:
+    """The keys on which a table crowds, and joins that spread those keys over many tasks.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from the join's
-    own shuffles. A lookup that was just grouped by the key would be joined where it lies, and
-    that would pin the hot key to one task. Rebalancing it first lets the split happen.
+    The keys are found by probing the key columns, unless the table's ``size`` is known to be too
+    small for any. The probe only steers where rows go, and has no bearing on the result. Any
+    skew that it leaves is split by adaptive execution.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: float = math.inf) -> None:
+        types = dict(rows.dtypes)
+        self._keys = list(keys)
+        self._hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+        counts = self._probe(rows) if size >= MIN_HOT_ROWS else {}
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece = max(counts.pop(None, 0) / (4 * partitions), MIN_HOT_ROWS * PROBE_FRACTION)
+        self._hot = [key for key, count in counts.items() if count > piece]
+        self._salts = math.ceil(4 * max(counts.values(), default=0) / piece)
+
+    def _probe(self, rows: DataFrame) -> dict[int | None, int]:
+        """How often the commonest key hashes occur in the probe, and under None all of them."""
+        hashes = rows.selectExpr(f"{self._hash} AS key").sample(PROBE_FRACTION, seed=0)
+        return dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+
+    def salt(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides and their join keys, with ``SALT`` added if there are hot keys.
+
+        A row's salt is a hash of its ``spread_by`` columns, so a retried task repeats it.
+        """
+        if not self._hot:
+            return rows, lookup, self._keys
+        is_hot = f"{self._hash} IN ({', '.join(f'{key}L' for key in self._hot)})"
+        one_salt = f"IF({is_hot}, pmod(hash({spread_by}), {self._salts}), 0)"
+        all_salts = f"explode(sequence(0, IF({is_hot}, {self._salts - 1}, 0)))"
+        return (
+            rows.withColumn(SALT, F.expr(one_salt)),
+            lookup.withColumn(SALT, F.expr(all_salts)),
+            [*self._keys, SALT],
+        )
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: str = "repo_id"
+    ) -> DataFrame:
+        rows, lookup, keys = self.salt(rows, lookup, spread_by)
+        return rows.join(lookup, keys, how).drop(SALT)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str = "repo_id",
+) -> DataFrame:
+    """Join rows that may crowd on a key to a table that has few rows per key."""
+    return HotKeys(rows, keys).join(rows, lookup, how, spread_by)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -41,15 +41,15 @@ def enrichment_lag(sighted: DataFrame, responded: DataFrame) -> DataFrame:
 
 def following(responded: DataFrame, sighted: DataFrame) -> DataFrame:
     """The responses that could follow one of the sightings: of its name, that day or the next."""
-    return _on_days(responded, sighted, f"array({_DAY}, {_DAY} + 1)")
+    return _on_days(responded, "seq", sighted, f"array({_DAY}, {_DAY} + 1)")
 
 
 def followed_by(sighted: DataFrame, responded: DataFrame) -> DataFrame:
     """The sightings that one of the responses could follow."""
-    return _on_days(sighted, responded, f"array({_DAY}, {_DAY} - 1)")
+    return _on_days(sighted, "hit_id", responded, f"array({_DAY}, {_DAY} - 1)")
 
 
-def _on_days(rows: DataFrame, others: DataFrame, days: str) -> DataFrame:
+def _on_days(rows: DataFrame, row_id: str, others: DataFrame, days: str) -> DataFrame:
     wanted = others.selectExpr("full_name", f"explode({days}) AS _day").distinct()
     dated = rows.selectExpr("*", f"{_DAY} AS _day")
-    return join_lookup(dated, wanted, ["full_name", "_day"], "left_semi").drop("_day")
+    return join_lookup(dated, wanted, ["full_name", "_day"], "left_semi", row_id).drop("_day")

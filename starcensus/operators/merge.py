@@ -15,6 +15,7 @@ from starcensus.operators.joins import join_lookup
 from starcensus.operators.ranking import latest
 from starcensus.operators.scans import asof_join, last_before, scan, serial_blocks
 from starcensus.schemas import CORE_COLUMNS, ECO_COLUMNS, ENRICHMENT_VALUES, REPOS
+from starcensus.sources.scratch import materialize
 
 PAGE_ORDER = ("seq", "position")
 
@@ -57,7 +58,7 @@ def replay(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFr
     """
     moments = answers.select("full_name", "seq")
     spells = _name_spells(repos, sightings, moments.select("full_name").distinct())
-    last_received = (
+    last_received = materialize(
         asof_join(spells, moments, "full_name", "seq", row_id="repo_id", event_id="seq")
         .where("event IS NOT NULL AND (since IS NULL OR event.seq > since)")
         .groupBy("repo_id")
@@ -73,10 +74,11 @@ def replay(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFr
 
 def touched_by(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFrame:
     """The stored repositories that ``replay`` could change: those sighted or named."""
-    sighted = sightings.select("repo_id").distinct().withColumn("_sighted", F.lit(True))
-    named = answers.select("full_name").distinct().withColumn("_named", F.lit(True))
-    flagged = join_lookup(repos.join(sighted, "repo_id", "left"), named, ["full_name"], "left")
-    return flagged.where("_sighted OR _named").select(*REPOS.columns)
+    names = answers.select("full_name").distinct()
+    named = join_lookup(repos.select("repo_id", "full_name"), names, ["full_name"], "left_semi")
+    # Written down, the ids of a small batch are known to be few, and the catalog is not shuffled.
+    ids = materialize(named.select("repo_id").union(sightings.select("repo_id")).distinct())
+    return repos.join(ids, "repo_id", "left_semi")
 
 
 def merge_catalogs(

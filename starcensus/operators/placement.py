@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcensus.functions.numbers import or_zero
-from starcensus.operators.joins import broadcast_if_small
+from starcensus.operators.joins import HotKeys, fits_broadcast
 from starcensus.operators.ranking import star_order, top_per_group
 from starcensus.schemas import BOUNDS
 from starcensus.scope import FIRST_DAY, PAGE_SIZE, RESULT_CAP
@@ -53,34 +53,46 @@ class WindowGrid:
     """Distinct windows, which may overlap, ready to be joined to ``stars`` and ``created_on``.
 
     Few windows are broadcast, and the rows stay where they are. With many, both sides are
-    shuffled by tile, and adaptive execution splits the crowded tiles.
+    shuffled by tile, and the crowded tiles are salted.
     """
 
     def __init__(self, windows: DataFrame) -> None:
         self._windows = windows
-        self._tiles = broadcast_if_small(with_tiles(windows))
-        self._lies_in = (
-            (star_tile("stars") == F.col("star_tile"))
-            & (day_tile("created_on") == F.col("day_tile"))
-            & F.expr("stars BETWEEN star_min AND star_max")
-            & F.expr("created_on BETWEEN date_min AND date_max")
-        )
+        self._tiles = with_tiles(windows)
+        self._few = fits_broadcast(self._tiles)
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        """Each row with each window that holds it."""
-        return rows.join(self._tiles, self._lies_in).drop("star_tile", "day_tile")
+        """Each repository with each window that holds it."""
+        return self._join(rows, "inner", spread_by="repo_id")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        """The rows that no window holds."""
-        return rows.join(self._tiles, self._lies_in, "left_anti")
+        """The repositories that no window holds."""
+        return self._join(rows, "left_anti", spread_by="repo_id")
 
     def count(self, rows: DataFrame, name: str) -> DataFrame:
         """Every window with its number of rows. The rows of one point are joined only once."""
         points = rows.groupBy("stars", "created_on").agg(F.count("*").alias(name))
-        counts = self.inside(points).groupBy(*BOUNDS).agg(F.sum(name).alias(name))
+        placed = self._join(points, "inner", spread_by="stars, created_on")
+        counts = placed.groupBy(*BOUNDS).agg(F.sum(name).alias(name))
         return self._windows.join(counts, list(BOUNDS), "left").withColumn(name, or_zero(name))
 
     def drain(self, rows: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
         """What search returns for each window: its ``cap`` most-starred rows, in pages."""
         members = top_per_group(self.inside(rows), BOUNDS, star_order(), cap, "position")
         return members.withColumn("page", F.expr(f"int((position - 1) div {PAGE_SIZE} + 1)"))
+
+    def _join(self, rows: DataFrame, how: str, spread_by: str) -> DataFrame:
+        own_tile = {"star_tile": star_tile("stars"), "day_tile": day_tile("created_on")}
+        rows, keys = rows.withColumns(own_tile), list(own_tile)
+        if self._few:
+            tiles = F.broadcast(self._tiles)
+        else:
+            rows, tiles, keys = HotKeys(rows, keys).salt(rows, self._tiles.hint("merge"), spread_by)
+        conditions = [
+            *(f"{key} = window_{key}" for key in keys),
+            "stars BETWEEN star_min AND star_max",
+            "created_on BETWEEN date_min AND date_max",
+        ]
+        renamed = {key: f"window_{key}" for key in keys}
+        joined = rows.join(tiles.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
+        return joined.drop(*renamed, *renamed.values())

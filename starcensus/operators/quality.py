@@ -35,7 +35,7 @@ def audit(stored: DataFrame) -> DataFrame:
     difference between a missing list and a damaged one.
     """
     types = dict(stored.dtypes)
-    prepared = {name: F.lit(None) for name in ("eco_dds", "eco_scorecard_score") if name not in types}
+    prepared = {name: F.lit(None) for name in {"eco_dds", "eco_scorecard_score"} - types.keys()}
     for name in ("topics", "eco_files"):
         text = F.col(name) if types.get(name) == "string" else F.lit(None).cast("string")
         is_array = types.get(name, "").startswith("array")
@@ -115,6 +115,7 @@ def catalog_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         as_set = catalog.withColumn("topics", F.sort_array(F.array_distinct(entries("topics"))))
         return as_set.select("repo_id", F.struct(*COMPARED_COLUMNS).alias(name))
 
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
     differences = ", ".join(
         f"IF(change = 'changed' AND old.{name} IS DISTINCT FROM new.{name}, '{name}', NULL)"
         for name in COMPARED_COLUMNS
@@ -123,7 +124,7 @@ def catalog_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         side(old, "old")
         .join(side(new, "new"), "repo_id", "full")
         .where("old IS DISTINCT FROM new")
-        .selectExpr("*", "IF(old IS NULL, 'added', IF(new IS NULL, 'removed', 'changed')) AS change")
+        .withColumn("change", F.expr(change))
         .selectExpr(
             "repo_id",
             "change",

@@ -93,7 +93,7 @@ def since_last_answer(failures: DataFrame, answers: DataFrame) -> DataFrame:
     """The failed attempts that no answer for their name has followed."""
     last_answer = answers.groupBy("full_name").agg(F.max("seq").alias("_answer"))
     return (
-        join_lookup(failures, last_answer, ["full_name"], "left")
+        join_lookup(failures, last_answer, ["full_name"], "left", spread_by="seq")
         .where("_answer IS NULL OR seq > _answer")
         .drop("_answer")
     )

@@ -26,13 +26,15 @@ class Measure:
     """An aggregate of ``value`` over the rows before the current one.
 
     ``merge`` joins the result within the row's block to that of the earlier blocks. ``ordered``
-    tells that the aggregate picks a value by its place in the order.
+    tells that the aggregate picks a value by its place in the order, and ``whole`` that it takes
+    all rows of the key rather than the earlier ones.
     """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     ordered: bool = False
+    whole: bool = False
 
 
 def sum_before(value: Column) -> Measure:
@@ -40,6 +42,11 @@ def sum_before(value: Column) -> Measure:
     return Measure(value, F.sum, lambda near, far: or_zero(near) + or_zero(far))
 
 
+def sum_of_all(value: Column) -> Measure:
+    """The sum over all rows of the key."""
+    return Measure(value, F.sum, lambda _, of_all_blocks: of_all_blocks, whole=True)
+
+
 def max_before(value: Column) -> Measure:
     """The greatest value of the earlier rows, or null."""
     return Measure(value, F.max, F.greatest)
@@ -91,26 +98,21 @@ def scan(
             return at_end(measure.value, F.when(F.isnotnull(measure.value), F.struct(*order)))
         return measure.aggregate(measure.value)
 
+    def over_blocks(measure: Measure, summary: str) -> Column:
+        seen = Window.partitionBy(*keys) if measure.whole else earlier(keys, [BLOCK])
+        return measure.aggregate(F.col(summary)).over(seen)
+
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-    earlier_blocks, earlier_rows = earlier(keys, [BLOCK]), earlier(group, order)
     carry_over = (
         blocks.groupBy(*group)
         .agg(*[block_summary(measure).alias(name) for name, measure in carried.items()])
-        .withColumns(
-            {name: of.aggregate(F.col(name)).over(earlier_blocks) for name, of in carried.items()}
-        )
-        .where(" OR ".join(f"{name} IS NOT NULL" for name in carried))
-    )
-    return (
-        blocks.withColumns(
-            {name: of.aggregate(of.value).over(earlier_rows) for name, of in measures.items()}
-        )
-        .join(carry_over, group, "left")
-        .withColumns(
-            {name: of.merge(F.col(name), F.col(f"_carried_{name}")) for name, of in measures.items()}
-        )
-        .drop(*carried)
+        .withColumns({name: over_blocks(measure, name) for name, measure in carried.items()})
+        .dropna(how="all", subset=list(carried))
     )
+    in_block = earlier(group, order)
+    near = {name: of.aggregate(of.value).over(in_block) for name, of in measures.items()}
+    both = {name: of.merge(F.col(name), F.col(f"_carried_{name}")) for name, of in measures.items()}
+    return blocks.withColumns(near).join(carry_over, group, "left").withColumns(both).drop(*carried)
 
 
 def rank_all(rows: DataFrame, score: str, ties: Sequence[str], rank: str = "rank") -> DataFrame:

@@ -53,55 +53,71 @@ def search(
     return top_n(found, order, limit).withColumn("total", found.selectExpr("count(*)").scalar())
 
 
-def match_all(rows: DataFrame, searches: DataFrame, fold_topics: bool = True) -> DataFrame:
-    """The rows that match each saved search, with its ``search_id``, in one pass over ``rows``.
+class SavedFilters:
+    """A table of saved searches, answered together in one pass over the rows.
 
-    Rows are not paired with every search. Each search is filed under one *anchor* that all its
-    matches must have: a topic, else its language, else its phrase. Each row lists its anchors,
-    and the full filter is only tested where the two agree.
+    Searches with equal filters share a ``filter_id`` and are matched only once.
     """
-    filters = searches.select(
-        "search_id",
-        search_phrase("q").alias("phrase"),
-        or_empty("lang").alias("lang"),
-        F.expr("coalesce(array_compact(topics), array()) AS required"),
-    )
-    phrase_anchor, phrases_in_row = _phrase_anchors(filters)
-    anchor = (
-        F.when(F.expr("size(required) > 0"), F.expr("'topic:' || required[0]"))
-        .when(F.expr("lang != ''"), F.expr("'language:' || lang"))
-        .otherwise(F.concat(F.lit("text:"), phrase_anchor))
-    )
-    anchors = F.concat(
-        F.expr("transform(array_distinct(topics), topic -> 'topic:' || topic)"),
-        F.expr("array('language:' || language, 'text:')"),
-        F.transform(phrases_in_row, lambda phrase: F.concat(F.lit("text:"), phrase)),
-    )
-    return (
-        rows.withColumn("text", _searched_text(fold_topics))
-        .withColumn("anchor", F.explode(anchors))
-        .join(filters.withColumn("anchor", anchor), "anchor")
-        .where(
-            """lang IN ('', language) AND contains(text, phrase)
-                AND (size(required) < 2 OR size(array_except(required, topics)) = 0)"""
+
+    def __init__(self, searches: DataFrame) -> None:
+        required = "sort_array(array_distinct(array_compact(coalesce(topics, array()))))"
+        normalized = searches.select(
+            "search_id",
+            search_phrase("q").alias("phrase"),
+            or_empty("lang").alias("lang"),
+            F.expr(required).alias("required"),
         )
-        .select("search_id", *rows.columns)
-    )
+        parts = ["phrase", "lang", "required"]
+        self._filters = normalized.groupBy(*parts).agg(F.min("search_id").alias("filter_id"))
+        self._ids = normalized.join(self._filters, parts).select("search_id", "filter_id")
+
+    def match(self, rows: DataFrame, fold_topics: bool = True) -> DataFrame:
+        """The rows that match each filter, with its ``filter_id``.
+
+        Rows are not paired with every filter. Each filter is filed under one *anchor* that all
+        its matches must have: a topic, else its language, else its phrase. Each row lists its
+        anchors, and the full filter is only tested where the two agree.
+        """
+        phrase_anchor, phrases_in_row = _phrase_anchors(self._filters)
+        anchor = (
+            F.when(F.expr("size(required) > 0"), F.expr("'topic:' || required[0]"))
+            .when(F.expr("lang != ''"), F.expr("'language:' || lang"))
+            .otherwise(F.concat(F.lit("text:"), phrase_anchor))
+        )
+        anchors = F.concat(
+            F.expr("transform(array_distinct(topics), topic -> 'topic:' || topic)"),
+            F.expr("array('language:' || language, 'text:')"),
+            F.transform(phrases_in_row, lambda phrase: F.concat(F.lit("text:"), phrase)),
+        )
+        return (
+            rows.withColumn("text", _searched_text(fold_topics))
+            .withColumn("anchor", F.explode(anchors))
+            .join(self._filters.withColumn("anchor", anchor), "anchor")
+            .where(
+                """lang IN ('', language) AND contains(text, phrase)
+                    AND (size(required) < 2 OR size(array_except(required, topics)) = 0)"""
+            )
+            .select("filter_id", *rows.columns)
+        )
+
+    def per_search(self, results: DataFrame, how: str = "inner") -> DataFrame:
+        """Results by ``filter_id``, repeated for every ``search_id`` with that filter."""
+        return self._ids.join(results, "filter_id", how).drop("filter_id")
 
 
 def search_totals(rows: DataFrame, searches: DataFrame) -> DataFrame:
     """The number of matches of every saved search, and the stars that they hold."""
-    counted = match_all(rows, searches).groupBy("search_id").agg(*tally())
-    return (
-        searches.select("search_id")
-        .join(counted, "search_id", "left")
-        .selectExpr("search_id", "coalesce(repos, 0) AS total", "coalesce(stars, 0) AS stars")
+    filters = SavedFilters(searches)
+    counted = filters.match(rows).groupBy("filter_id").agg(*tally())
+    return filters.per_search(counted, "left").selectExpr(
+        "search_id", "coalesce(repos, 0) AS total", "coalesce(stars, 0) AS stars"
     )
 
 
 def search_results(rows: DataFrame, searches: DataFrame, n: int = RESULTS_SHOWN) -> DataFrame:
     """The ``n`` most-starred matches of every saved search."""
-    return _first_matches(match_all(rows, searches), n)
+    filters = SavedFilters(searches)
+    return filters.per_search(_first_matches(filters.match(rows), n))
 
 
 def fallback_results(
@@ -111,15 +127,16 @@ def fallback_results(
 
     In this mode the site looks for the phrase in topics as they are stored, not lower-cased.
     """
-    found = match_all(rows.orderBy(*star_order()).limit(within), searches, fold_topics=False)
-    counted = found.withColumn("total", F.count("*").over(Window.partitionBy("search_id")))
-    return _first_matches(counted, n, "total")
+    filters = SavedFilters(searches)
+    found = filters.match(rows.orderBy(*star_order()).limit(within), fold_topics=False)
+    counted = found.withColumn("total", F.count("*").over(Window.partitionBy("filter_id")))
+    return filters.per_search(_first_matches(counted, n, "total"))
 
 
 def _first_matches(found: DataFrame, n: int, *extra: str) -> DataFrame:
     shown = ["repo_id", "full_name", "stars", *extra]
-    ranked = top_per_group(found.select("search_id", *shown), ["search_id"], star_order(), n)
-    return ranked.select("search_id", "rank", *shown)
+    ranked = top_per_group(found.select("filter_id", *shown), ["filter_id"], star_order(), n)
+    return ranked.select("filter_id", "rank", *shown)
 
 
 def _searched_text(fold_topics: bool = True) -> Column:

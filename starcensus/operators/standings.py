@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcensus.functions.lists import distinct_entries
-from starcensus.operators.joins import join_lookup
+from starcensus.operators.joins import HotKeys
 from starcensus.operators.placement import with_day
 from starcensus.operators.ranking import top_n
 from starcensus.operators.scans import range_blocks, rank_all, scan, serial_blocks, sum_before
@@ -35,7 +35,7 @@ def global_star_rank(repos: DataFrame) -> DataFrame:
     shares = scan(histogram, [], ["stars"], below=sum_before(F.col("count"))).select(
         "stars", (F.col("below") / size).alias("share_below")
     )
-    return join_lookup(ranked, shares, ["stars"]).selectExpr(
+    return HotKeys(blocks, ["stars"]).join(ranked, shares).selectExpr(
         "repo_id",
         "stars",
         "overall + 1 AS rank",

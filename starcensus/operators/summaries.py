@@ -77,6 +77,8 @@ def yearly_trends(repos: DataFrame, charted: tuple[int, int] = CHART_YEARS) -> D
     """Repositories and stars by creation year. Only the charted years get bar lengths."""
     years = repos.where("created_at IS NOT NULL").groupBy(F.year("created_at").alias("year"))
     on_chart = F.col("year").between(*charted)
-    return years.agg(*tally()).withColumns(
-        {f"{name}_share": share_of_max(F.when(on_chart, F.col(name))) for name in ("repos", "stars")}
+    return years.agg(*tally()).select(
+        "*",
+        share_of_max(F.when(on_chart, F.col("repos"))).alias("repos_share"),
+        share_of_max(F.when(on_chart, F.col("stars"))).alias("stars_share"),
     )

@@ -29,7 +29,7 @@ _ITERATIONS_PER_PLAN = 5
 def topic_links(repos: DataFrame) -> DataFrame:
     """Topics ``a < b`` that several repositories carry ``together``, and those with ``either``."""
     lists = _topic_lists(repos)
-    carriers = _uses(lists).groupBy("topic").agg(F.count("*").alias("carriers"))
+    carriers = materialize(_uses(lists).groupBy("topic").agg(F.count("*").alias("carriers")))
 
     # A topic that has a single carrier cannot be linked. What is left of a long list is cut into
     # tails, each of which starts only SHORT_LIST of its pairs.
@@ -37,14 +37,14 @@ def topic_links(repos: DataFrame) -> DataFrame:
         lists.where(f"size(topics) > {SHORT_LIST}"), carriers.where(f"carriers >= {MIN_TOGETHER}")
     )
     tails = (
-        long_lists.selectExpr("topics", f"explode(sequence(1, size(topics), {SHORT_LIST})) AS start")
+        long_lists.selectExpr("*", f"explode(sequence(1, size(topics), {SHORT_LIST})) AS start")
         .selectExpr("slice(topics, start, size(topics)) AS topics")
         .repartition(repos.sparkSession.sparkContext.defaultParallelism)
     )
     short_lists = lists.where(f"size(topics) <= {SHORT_LIST}").select("topics")
     links = _count_pairs(short_lists.unionByName(tails)).where(f"together >= {MIN_TOGETHER}")
     for end in ("a", "b"):
-        links = join_lookup(links, carriers.toDF(end, f"carriers_{end}"), [end])
+        links = links.join(carriers.toDF(end, f"carriers_{end}"), end)
     return links.selectExpr("a", "b", "together", "carriers_a + carriers_b - together AS either")
 
 
@@ -67,7 +67,7 @@ def topic_clusters(repos: DataFrame, one_in: int = 10) -> DataFrame:
     members = connected_components(links).toDF("topic", "cluster")
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     return (
-        join_lookup(members, sizes, ["cluster"])
+        join_lookup(members, sizes, ["cluster"], spread_by="topic")
         .join(degrees, "topic")
         .selectExpr("topic", "cluster", "cluster_size", "count AS links")
     )
@@ -131,7 +131,7 @@ def frequent_topic_sets(
     """
     lists = _topic_lists(repos, "stars")
     threshold = max(min_repos, -(-lists.count() // one_in))
-    common = _uses(lists).groupBy("topic").count().where(f"count >= {threshold}")
+    common = materialize(_uses(lists).groupBy("topic").count().where(f"count >= {threshold}"))
     baskets = materialize(
         _keep_topics(lists, common).where("size(topics) > 1").groupBy("topics").agg(*tally())
     )
@@ -168,9 +168,13 @@ def _uses(lists: DataFrame) -> DataFrame:
 
 
 def _keep_topics(lists: DataFrame, allowed: DataFrame) -> DataFrame:
-    """The lists with only the ``allowed`` topics. Those that have none are dropped."""
+    """The lists with only the ``allowed`` topics. Those that have none are dropped.
+
+    ``allowed`` is a written table, so Spark either broadcasts it or splits the skewed partitions.
+    """
     return (
-        join_lookup(_uses(lists), allowed.select("topic"), ["topic"], "left_semi")
+        _uses(lists)
+        .join(allowed, "topic", "left_semi")
         .groupBy(*[name for name in lists.columns if name != "topics"])
         .agg(F.expr("sort_array(collect_list(topic)) AS topics"))
     )

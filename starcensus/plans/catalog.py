@@ -43,9 +43,9 @@ def enrich_in_limited_runs(
     data = Dataset(spark, data_dir)
     folder = data.working_copy()
     taken = [
-        enrichment.enrich_catalog(spark, data.path(FETCH_LOG), folder, limit).taken.selectExpr(
-            f"{run} AS run", "position", "repo_id", "full_name", "outcome"
-        )
+        enrichment.enrich_catalog(spark, data.path(FETCH_LOG), folder, limit)
+        .outcomes()
+        .selectExpr(f"{run} AS run", "position", "repo_id", "full_name", "outcome")
         for run in range(1, runs + 1)
     ]
     return reduce(DataFrame.unionByName, taken)

@@ -9,7 +9,16 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.plans import catalog, fetches, insights, predictions, searches, site, streams, windows
+from starcensus.plans import (
+    catalog,
+    fetches,
+    insights,
+    predictions,
+    searches,
+    site,
+    streams,
+    windows,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -21,7 +21,15 @@ class Catalog(TableFolder):
         for table in (REPOS, CRAWL_WINDOWS):
             plain = f"{table.name}.parquet"
             if table.name not in self._layouts and self.folder.exists(plain):
-                self._layouts[table.name] = Layout(plain, imported=True)
+                self._layouts[table.name] = Layout(table, plain, imported=True)
+
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Catalog:
+        """Open a catalog to read from. A mistyped path must not pass for an empty catalog."""
+        catalog = cls(spark, path)
+        if not catalog.folder.exists():
+            raise FileNotFoundError(f"no such folder: {path}")
+        return catalog
 
     def restore(self, repos: str | None = None, windows: str | None = None) -> None:
         """Start from tables that are stored elsewhere, without copying them.
@@ -29,7 +37,7 @@ class Catalog(TableFolder):
         Tables that the catalog already has are kept, so a restore never undoes later work.
         """
         imports = {
-            table.name: Layout(Folder(self.spark, path).path(), imported=True)
+            table.name: Layout(table, Folder(self.spark, path).path(), imported=True)
             for table, path in ((REPOS, repos), (CRAWL_WINDOWS, windows))
             if path and table.name not in self._layouts
         }

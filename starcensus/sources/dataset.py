@@ -17,9 +17,7 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.catalog = Catalog(spark, path)
-        if not self.catalog.folder.exists():
-            raise FileNotFoundError(f"no such folder: {path}")
+        self.catalog = Catalog.existing(spark, path)
 
     def path(self, table: Table) -> str:
         return self.catalog.folder.path(f"{table.name}.parquet")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starcensus.operators.ranking import latest
 from starcensus.schemas import Table
 from starcensus.session import run_together
+from starcensus.sources.files import Folder
 from starcensus.sources.migration import migrate, read_as_stored
 from starcensus.sources.versions import Versions
 
@@ -28,10 +29,14 @@ class Layout:
     An imported base was written by another program, possibly in an older schema.
     """
 
+    table: Table
     base: str
     imported: bool = False
     changes: Sequence[str] = ()
 
+    def with_changes(self, changes: Sequence[str]) -> Layout:
+        return Layout(self.table, self.base, self.imported, changes)
+
 
 class TableFolder:
     """Tables and a little job progress, committed as one version.
@@ -45,7 +50,7 @@ class TableFolder:
         self._versions = Versions(spark, path)
         self.folder = self._versions.folder
         self._layouts = {
-            name: Layout(**layout)
+            name: Layout(**layout | {"table": Table(**layout["table"])})
             for name, layout in self._versions.manifest.get("tables", {}).items()
         }
         self._imports: dict[str, DataFrame] = {}
@@ -58,6 +63,12 @@ class TableFolder:
     def progress(self) -> dict:
         return self._versions.manifest.get("progress", {})
 
+    def table(self, name: str) -> Table:
+        """The description of a table in this folder."""
+        if name not in self._layouts:
+            raise ValueError(f"no table {name}; the folder has: {', '.join(sorted(self._layouts))}")
+        return self._layouts[name].table
+
     def is_current(self, table: Table) -> bool:
         """Whether the table exists and all its files are in the current schema."""
         return table.name in self._layouts and not self._layouts[table.name].imported
@@ -96,7 +107,7 @@ class TableFolder:
             raise FileExistsError(f"{path} already holds tables")
         absolute = self.folder.path
         layouts = {
-            name: Layout(absolute(old.base), old.imported, list(map(absolute, old.changes)))
+            name: Layout(old.table, absolute(old.base), old.imported, [*map(absolute, old.changes)])
             for name, old in self._layouts.items()
         }
         target._publish(layouts, self.progress)
@@ -123,19 +134,18 @@ class TableFolder:
         self._layouts = merged
 
     def _replaced(self, table: Table, rows: DataFrame) -> Layout:
-        return Layout(self._write(table, rows))
+        return Layout(table, self._write(table, rows))
 
     def _upserted(self, table: Table, rows: DataFrame) -> Layout:
         old = self._layouts.get(table.name)
         if old is None:
             return self._replaced(table, rows)
-        new = Layout(old.base, old.imported, [*old.changes, self._write(table, rows)])
+        new = old.with_changes([*old.changes, self._write(table, rows)])
         if len(new.changes) < MAX_CHANGE_SETS:
             return new
         if sum(map(self._size, new.changes)) >= REWRITE_SHARE * self._size(new.base):
             return self._replaced(table, self._read(table, new))
-        merged = self._write(table, self._changed_rows(table, new.changes))
-        return Layout(old.base, old.imported, [merged])
+        return old.with_changes([self._write(table, self._changed_rows(table, new.changes))])
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         name = self._versions.new_data_folder(table.name)

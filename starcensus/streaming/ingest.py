@@ -107,7 +107,8 @@ def _publish_queue(catalog: Catalog, attempts: DataFrame) -> None:
     failed = queue.failed_names(
         queue.in_run(LAST_ATTEMPTS.project(attempts).unionByName(known), newest)
     )
+    next_batch = queue.next_batch(catalog.repos(), skip=failed)
     catalog.commit(
-        replace={NEWEST_ATTEMPT: newest, WORK_QUEUE: queue.next_batch(catalog.repos(), skip=failed)},
+        replace={NEWEST_ATTEMPT: newest, WORK_QUEUE: next_batch},
         upsert={LAST_ATTEMPTS: later_than(attempts, known, LAST_ATTEMPTS.key, ["seq"])},
     )

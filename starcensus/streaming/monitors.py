@@ -86,8 +86,8 @@ def stream_failing_names(
     def fold(attempts: DataFrame) -> None:
         names = attempts.select("full_name").distinct()
         answers, answered_before = attempts.where("answered"), state.read(ANSWERED_AT)
-        earlier = join_lookup(state.read(FAILURES), names, ["full_name"], "left_semi")
-        failures = FAILURES.project(attempts.where("NOT answered")).selectExpr("*", "true AS is_new")
+        earlier = join_lookup(state.read(FAILURES), names, ["full_name"], "left_semi", "seq")
+        failures = FAILURES.project(attempts.where("NOT answered")).selectExpr("*", "true AS new")
         streaks = materialize(
             queue.since_last_answer(
                 failures.unionByName(earlier, allowMissingColumns=True),
@@ -98,7 +98,7 @@ def stream_failing_names(
         state.commit(
             replace={FAILING_NAMES: untouched.unionByName(queue.failing_names(streaks))},
             upsert={
-                FAILURES: streaks.where("is_new").distinct(),
+                FAILURES: streaks.where("new").distinct(),
                 ANSWERED_AT: later_than(answers, answered_before, ["full_name"], ["seq"]),
             },
         )
@@ -162,5 +162,6 @@ def stream_crawl_progress(
             upsert={LAST_MARKS: later_than(marks, known, BOUNDS, ["mark_id"])},
         )
 
-    fold_stream("crawl_progress", options.read(spark, marks_dir, WINDOW_MARKS), state, fold, options)
+    written = options.read(spark, marks_dir, WINDOW_MARKS)
+    fold_stream("crawl_progress", written, state, fold, options)
     return state.read(PROGRESS, checkpoints.band_progress(windows))

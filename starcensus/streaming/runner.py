@@ -84,7 +84,7 @@ def fold_stream(
 def starting_from(spark: SparkSession, catalog_dir: str, state_dir: str) -> Catalog:
     """A stream's own folder, which sees the catalog as it was when the stream first started."""
     if not TableFolder(spark, state_dir).version:
-        Catalog(spark, catalog_dir).branch(state_dir)
+        Catalog.existing(spark, catalog_dir).branch(state_dir)
     return Catalog(spark, state_dir)
 
 

@@ -125,7 +125,7 @@ def stream_band_crossings(
         ids = readings.select("repo_id").distinct()
         known = state.read(LAST_READINGS).join(ids, "repo_id", "left_semi")
         last_ids = known.selectExpr("repo_id", "hit_id AS last_id")
-        unseen = join_lookup(readings, last_ids, ["repo_id"], "left").where(
+        unseen = join_lookup(readings, last_ids, ["repo_id"], "left", "hit_id").where(
             "last_id IS NULL OR hit_id > last_id"
         )
         series = known.unionByName(unseen.drop("last_id"))

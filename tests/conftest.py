@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -27,41 +29,21 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster(spark) -> SparkSession:
+    """A session that treats small tables like large ones: many partitions, no auto-broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def like_a_cluster(configure):
-    """Make small tables behave like large ones: many partitions, and no automatic broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
-
-
 @pytest.fixture(scope="session")
 def sample_dir(samples) -> Path:
     return samples / "sf0.01"
@@ -75,3 +57,23 @@ def odd_dir(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> Path:
     return write_empty(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def cases_together(request):
+    """Run all selected cases of a parametrized test side by side, and give each its own result.
+
+    A small Spark job leaves most cores idle. Call ``cases_together(request, check)`` in the test;
+    ``check`` gets the test's parameters as keywords.
+    """
+    started: dict[str, Future] = {}
+    pool = ThreadPoolExecutor(4)
+
+    def run(test: pytest.FixtureRequest, check) -> None:
+        for case in request.session.items:
+            if getattr(case, "function", None) is test.function and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(check, **case.callspec.params)
+        started[test.node.nodeid].result()
+
+    yield run
+    pool.shutdown(cancel_futures=True)

@@ -19,6 +19,7 @@ NAN, INF = float("nan"), float("inf")
 
 STARS = [None, MIN_INT, -3, 0, 9, 11, 19, 20, 49, 50, 999, 4999, 5000, 10**7, 10**7 + 1, MAX_INT]
 COUNTS = [None, -1, 0, 1, 7, 300, MAX_INT]
+DDS_VALUES = [None, NAN, INF, -INF, -0.1, 0, 0.2, 0.6, 1]
 LANGUAGES = [None, "", "Pyrel", "Pyrel", "pyrel", "Pyrel ", "Élan", "数据", "\uff5e", "🚀"]
 TOPICS = [None, "", "web", "web", "Web", "ml", "ML", "cli", " cli", "a,b", 'q"', "数据", "🚀", "null"]
 TEXTS = [None, "", "A Frontend", "100% a_b", "axb", "ÉDITEUR\nweb", "c:\\tools", "x" * 3000 + "ml"]
@@ -120,7 +121,8 @@ class OddRows:
         ]
 
     def saved_searches(self) -> list[dict]:
-        phrases = [None, "", " ", "\u00a0ML\u3000", "%", "a_b", "\\", "éditeur", "webweb", "r\nw", "a"]
+        phrases = [None, "", " ", "\u00a0ML\u3000", "%", "a_b", "\\", "éditeur"]
+        phrases += ["webweb", "r\nw", "a"]
         return [
             {
                 "search_id": number,
@@ -133,7 +135,8 @@ class OddRows:
 
     def _name(self) -> str:
         number = self.random.randrange(self.pick([12, 4000]))
-        return self.pick(["hot/name", f"o/r{number}", f"o/r{number}", self.pick(["", "O/R1", "é/🚀"])])
+        strange = self.pick(["", "O/R1", "é/🚀"])
+        return self.pick(["hot/name", f"o/r{number}", f"o/r{number}", strange])
 
     def _topics(self) -> list:
         rare = [f"t{self.random.randrange(150)}" for _ in range(self.pick([0, 1, 2]))]
@@ -141,7 +144,8 @@ class OddRows:
 
     def _list_text(self, entries: list) -> str | None:
         compact = json.dumps(entries, separators=(",", ":"), ensure_ascii=False)
-        return self.pick([compact, compact, json.dumps(entries, indent=1), self.pick(DAMAGED_LISTS)])
+        spaced = json.dumps(entries, indent=1)
+        return self.pick([compact, compact, spaced, self.pick(DAMAGED_LISTS)])
 
     def _repo(self, repo_id: int) -> dict:
         any_day = datetime(2007, 1, 1) + timedelta(days=self.random.randrange(7100))
@@ -175,7 +179,7 @@ class OddRows:
             "archived": self.pick([None, True, False]),
             "is_fork": self.pick([None, True] + [False] * 8),
             "eco_synced_at": self.pick([None, self.pick(MOMENTS)]),
-            "eco_dds": self.pick([None, NAN, INF, -INF, -0.1, 0, 0.2, 0.6, 1, self.random.random()]),
+            "eco_dds": self.pick([*DDS_VALUES, self.random.random()]),
             "eco_scorecard_score": self.pick([None, NAN, INF, -1, 0, 4.5, 10, 11]),
         }
 
@@ -204,6 +208,7 @@ class OddRows:
         }
 
     def _document(self) -> dict:
+        kinds = ("z", "é", "A", "")
         dds = self.pick([None, 0, 0.25, "0.5", "", "-1e-2", 1e-7])
         return {
             "language": self.pick(LANGUAGES),
@@ -212,7 +217,7 @@ class OddRows:
             "subscribers_count": self.pick(COUNTS),
             "tags_count": self.pick(COUNTS),
             "commit_stats": {"total_commits": self.pick(COUNTS), "total_committers": 2, "dds": dds},
-            "metadata": {"files": {kind: self.pick([None, "", "f"]) for kind in ("z", "é", "A", "")}},
+            "metadata": {"files": {kind: self.pick([None, "", "f"]) for kind in kinds}},
             "scorecard": {"data": {"score": self.pick([None, 0, 6.5, -1])}},
             "Language": [1, {"unknown": None}],
         }
@@ -225,7 +230,8 @@ class OddRows:
             return [self._mutated(element) for element in value]
         if isinstance(value, dict):
             kept = [name for name in value if self.random.random() > 0.05]
-            return {name: self._mutated(value[name]) for name in self.random.sample(kept, len(kept))}
+            shuffled = self.random.sample(kept, len(kept))
+            return {name: self._mutated(value[name]) for name in shuffled}
         return value
 
     def _fetch_time(self) -> datetime:
@@ -241,7 +247,8 @@ class OddRows:
         keys = [window_key(), window_key(10, 10, one_day), window_key(20, 2**40), "stars:>9"]
         keys += [window_key(50, 50, ("2020-02-30", "2021-01-01")), window_key(-5, 10, one_day)]
         content = self._mutated(self._page() if source == "search" else self._document())
-        body = json.dumps(content, indent=self.pick([None, 2]), ensure_ascii=self.pick([True, False]))
+        indent, escaped = self.pick([None, 2]), self.pick([True, False])
+        body = json.dumps(content, indent=indent, ensure_ascii=escaped)
         fetched_at = self._fetch_time()
         epoch = int((fetched_at - datetime(1970, 1, 1)).total_seconds())
         name = self.pick([self._name(), self._name(), self._name(), "always/fails"])

@@ -2,30 +2,77 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from starcensus.operators import joins
 from starcensus.plans.registry import expected_sql, named_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
 SQL = expected_sql()
 
+UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+
+
+@pytest.fixture(scope="module", autouse=True)
+def strict_library():
+    """Check the plan of everything that is written, and salt even the hot keys of small tables."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *args, **options):
+        assert not UNSCALABLE.search(physical_plan(writer._df))
+        return write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        patch.setattr(joins, "MIN_HOT_ROWS", 50)
+        patch.setattr(joins, "PROBE_FRACTION", 0.5)
+        yield
+
+
+def checker(session, data_dir):
+    def check(name: str) -> None:
+        result = QUERIES[name](session, str(data_dir))
+        assert not UNSCALABLE.search(physical_plan(result))
+        assert_matches_sql(result, SQL[name], data_dir)
+
+    return check
+
 
 @pytest.mark.parametrize("name", SQL)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(sample_dir)), SQL[name], sample_dir)
+def test_sample_data(request, cases_together, spark, sample_dir, name):
+    cases_together(request, checker(spark, sample_dir))
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_odd_data_in_many_partitions(spark, odd_dir, like_a_cluster, name):
-    assert_matches_sql(QUERIES[name](spark, str(odd_dir)), SQL[name], odd_dir)
+def test_odd_data_in_many_partitions(request, cases_together, cluster, odd_dir, name):
+    cases_together(request, checker(cluster, odd_dir))
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(empty_dir)), SQL[name], empty_dir)
+def test_empty_tables(request, cases_together, spark, empty_dir, name):
+    cases_together(request, checker(spark, empty_dir))
 
 
 def test_a_missing_folder_is_an_error_rather_than_an_empty_result(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         QUERIES["top_repos"](spark, str(tmp_path / "nowhere"))
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("top_repos", "TakeOrderedAndProject(limit=1000"),
+        ("topic_counts", "ReadSchema: struct<stars:int,topics:string>"),
+        ("language_distribution", "ReadSchema: struct<stars:int,language:string>"),
+        ("select_population", "GreaterThanOrEqual(stars,10)"),
+        ("search_repos", "EqualTo(language,Pyrel)"),
+        ("facet_rankings", "row_number(), 40, Partial"),
+        ("drain_windows", "row_number(), 1000, Partial"),
+    ],
+)
+def test_plans_prune_and_limit_early(spark, sample_dir, name, expected):
+    assert expected in physical_plan(QUERIES[name](spark, str(sample_dir)))
