@@ -15,23 +15,20 @@ _ANY_LIST = rf"\A{_SPACE}\[{_SPACE}(?:{_ENTRY}(?:,{_SPACE}{_ENTRY})*+)?\]{_SPACE
 _COMPACT_LIST = rf'\A\["{_PLAIN_CHARACTER}*+"(?:,"{_PLAIN_CHARACTER}*+")*+\]\z'
 
 
-def no_entries() -> Column:
-    return F.expr("CAST(array() AS array<string>)")
+def parse_list(text: str) -> Column:
+    """The entries of a column of list text, or null if it is no JSON array of strings.
 
-
-def parse_list(text: Column) -> Column:
-    """The entries of list text, or null if it is no JSON array of strings. A null entry is ''.
-
-    Nearly all stored lists have neither white space nor escapes. Splitting those is much cheaper
-    than starting a JSON parser for every row.
+    A null entry reads as ''. Nearly all stored lists have neither white space nor escapes.
+    Splitting those at their quotes is much cheaper than starting a JSON parser for every row.
     """
-    # One separating character lets split() do without a regular expression.
-    joined = F.replace(F.substring(text, F.lit(3), F.length(text) - 4), F.lit('","'), F.lit('"'))
-    nulls_as_empty = F.regexp_replace(text, f'"({_CHARACTERS})"|null', '"$1"')
-    return (
-        F.when(text.rlike(_COMPACT_LIST), F.split(joined, '"'))
-        .when(text == "[]", no_entries())
-        .when(text.rlike(_ANY_LIST), F.from_json(nulls_as_empty, "array<string>"))
+    unwrapped = f"substring({text}, 3, length({text}) - 4)"
+    nulls_as_empty = f"""regexp_replace({text}, r'"({_CHARACTERS})"|null', '"$1"')"""
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE r'{_COMPACT_LIST}' THEN split(replace({unwrapped}, '","', '"'), '"')
+            WHEN {text} = '[]' THEN array()
+            WHEN {text} RLIKE r'{_ANY_LIST}' THEN from_json({nulls_as_empty}, 'array<string>')
+        END"""
     )
 
 
@@ -42,7 +39,7 @@ def fill_entries(values: Column | str) -> Column:
 
 def entries(values: Column | str) -> Column:
     """The list, or an empty one in place of null."""
-    return F.coalesce(values, no_entries())
+    return F.coalesce(values, F.expr("CAST(array() AS array<string>)"))
 
 
 def distinct_entries(values: Column | str) -> Column:

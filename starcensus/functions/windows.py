@@ -1,84 +1,76 @@
-"""Geometry of windows: rectangles of star values and creation days, with inclusive bounds."""
+"""Geometry of windows: rectangles of star values and creation days, with inclusive bounds.
+
+These functions take and return SQL, so that they nest inside lambdas. A ``node`` is a struct of
+the four bounds.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from starcensus.schemas import BOUNDS
 from starcensus.scope import PAGE_SIZE, RESULT_CAP
 
 
-def window(*bounds: object) -> Column:
-    """A window as a struct of its four bounds, given as columns or as constants."""
-    return F.struct(*[F.lit(value).alias(name) for name, value in zip(BOUNDS, bounds, strict=True)])
+def window(*bounds: str | int) -> str:
+    fields = ", ".join(f"'{name}', {value}" for name, value in zip(BOUNDS, bounds, strict=True))
+    return f"named_struct({fields})"
 
 
-def spans_stars(node: Column) -> Column:
-    return node.star_min < node.star_max
+def spans_stars(node: str) -> str:
+    return f"{node}.star_min < {node}.star_max"
 
 
-def can_split(node: Column) -> Column:
-    return spans_stars(node) | (node.date_min < node.date_max)
+def can_split(node: str) -> str:
+    return f"({spans_stars(node)} OR {node}.date_min < {node}.date_max)"
 
 
-def area(node: Column) -> Column:
+def area(node: str) -> str:
     """The number of points, one star value on one day, in the window."""
-    star_values = node.star_max.cast("bigint") - node.star_min + 1
-    return star_values * (F.datediff(node.date_max, node.date_min) + 1)
+    star_values = f"bigint({node}.star_max) - {node}.star_min + 1"
+    return f"({star_values}) * (datediff({node}.date_max, {node}.date_min) + 1)"
 
 
-def halves(node: Column) -> tuple[Column, Column]:
+def halves(node: str) -> tuple[str, str]:
     """The lower and the upper half: by stars, or by days once a single star value is left."""
-    low, high, first, last = (node[name] for name in BOUNDS)
+    low, high, first, last = (f"{node}.{name}" for name in BOUNDS)
     by_stars, star, day = spans_stars(node), _middle_star(node), _middle_day(node)
     return (
-        window(low, star, first, F.when(by_stars, last).otherwise(day)),
-        F.when(by_stars, window(star + 1, high, first, last)).otherwise(
-            window(low, high, F.date_add(day, 1), last)
-        ),
+        window(low, star, first, f"IF({by_stars}, {last}, {day})"),
+        window(f"{star} + int({by_stars})", high, f"IF({by_stars}, {first}, {day} + 1)", last),
     )
 
 
-def in_lower_half(node: Column, stars: Column, day: Column) -> Column:
+def in_lower_half(node: str, stars: str, day: str) -> str:
     """Whether a point of the window lies in its lower half."""
-    return F.when(spans_stars(node), stars <= _middle_star(node)).otherwise(
-        day <= _middle_day(node)
-    )
+    return f"IF({spans_stars(node)}, {stars} <= {_middle_star(node)}, {day} <= {_middle_day(node)})"
 
 
 def descent(
-    root: Column,
-    stars: Column,
-    day: Column,
-    levels: Column | int,
-    goes_on: Callable[[Column], Column] = can_split,
-) -> Column:
+    root: str, stars: str, day: str, levels: str | int, goes_on: Callable[[str], str] = can_split
+) -> str:
     """The array of windows that hold a point: ``root``, then up to ``levels`` nested halves.
 
     Where a window is halved follows from its bounds alone; the data only decides where halving
     stops. That is why the whole tree can be counted in one pass rather than level by level.
     """
-
-    def step(path: Column, _: Column) -> Column:
-        node = F.element_at(path, -1)
-        lower, upper = halves(node)
-        inner = F.when(in_lower_half(node, stars, day), lower).otherwise(upper)
-        return F.when(goes_on(node), F.concat(path, F.array(inner))).otherwise(path)
-
-    return F.aggregate(F.array_repeat(F.lit(0), levels), F.array(root), step)
+    lower, upper = halves("parent")
+    inner = f"""transform(
+        filter(slice(path, -1, 1), parent -> {goes_on("parent")}),
+        parent -> IF({in_lower_half("parent", stars, day)}, {lower}, {upper})
+    )"""
+    steps = f"array_repeat(0, {levels})"
+    return f"aggregate({steps}, array({root}), (path, step) -> concat(path, {inner}))"
 
 
-def page_count(total_count: str, cap: int = RESULT_CAP) -> Column:
+def page_count(total_count: str, cap: int = RESULT_CAP) -> str:
     """The pages that it takes to drain a window. Even an empty one costs a request."""
-    return F.expr(f"int(greatest(1, ceil(least({total_count}, {cap}) / {PAGE_SIZE})))")
+    return f"int(greatest(1, ceil(least({total_count}, {cap}) / {PAGE_SIZE})))"
 
 
-def _middle_star(node: Column) -> Column:
-    return node.star_min + F.shiftright(node.star_max - node.star_min, 1)
+def _middle_star(node: str) -> str:
+    return f"{node}.star_min + shiftright({node}.star_max - {node}.star_min, 1)"
 
 
-def _middle_day(node: Column) -> Column:
-    return F.date_add(node.date_min, F.shiftright(F.datediff(node.date_max, node.date_min), 1))
+def _middle_day(node: str) -> str:
+    return f"date_add({node}.date_min, shiftright(datediff({node}.date_max, {node}.date_min), 1))"

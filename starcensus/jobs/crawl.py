@@ -13,8 +13,8 @@ from starcensus.operators.ranking import latest
 from starcensus.operators.summaries import catalog_stats
 from starcensus.schemas import BOUNDS, CRAWL_WINDOWS, QUARANTINE, REPOS, Table
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import read_landed
-from starcensus.sources.scratch import materialize
+from starcensus.sources.landing import read_landed, spread
+from starcensus.sources.scratch import materialize, temporary_scratch
 
 _COUNTERS = ("server_errors", "rate_limit_hits")
 
@@ -28,10 +28,11 @@ def crawl_catalog(
 ) -> Catalog:
     """Apply the log rows that came after the last applied one, up to ``until_seq`` if given."""
     catalog = Catalog(spark, catalog_dir)
-    log = unapplied(catalog, read_landed(spark, landing_dir, file_format=file_format))
+    log = unapplied(catalog, spread(read_landed(spark, landing_dir, file_format=file_format)))
     if until_seq is not None:
         log = log.where(F.col("seq") <= until_seq)
-    store_log(catalog, materialize(responses.decode(log)), rewrite=True)
+    with temporary_scratch(spark):
+        store_log(catalog, materialize(responses.decode(log)))
     return catalog
 
 
@@ -48,11 +49,8 @@ def unapplied(catalog: Catalog, log: DataFrame) -> DataFrame:
     return log if last_seq is None else log.where(F.col("seq") > last_seq)
 
 
-def store_log(catalog: Catalog, decoded: DataFrame, rewrite: bool) -> None:
-    """Commit decoded, unapplied rows together with the position that they reach.
-
-    With ``rewrite`` the repository table is written whole; without, only its changed rows are.
-    """
+def store_log(catalog: Catalog, decoded: DataFrame) -> None:
+    """Commit decoded, unapplied rows together with the position that they reach."""
     enrich_status = f"IF({responses.IS_ENRICH}, status, NULL) AS status"
     attempts = decoded.selectExpr("seq", enrich_status).distinct()
     summary = attempts.agg(F.max("seq").alias("last_seq"), *error_counts()).first()
@@ -62,13 +60,13 @@ def store_log(catalog: Catalog, decoded: DataFrame, rewrite: bool) -> None:
     progress["last_seq"] = summary.last_seq
 
     sightings, answers = responses.sightings(decoded), responses.answers(decoded)
-    upserts = {QUARANTINE: responses.rejected(decoded), **_checkpoints(catalog, decoded)}
-    if rewrite:
-        catalog.commit({REPOS: replay(catalog.repos(), sightings, answers)}, upserts, progress)
-    else:
+    replace, upsert = {}, {QUARANTINE: responses.rejected(decoded)} | _checkpoints(catalog, decoded)
+    if catalog.is_small_change(REPOS, decoded):
         touched = materialize(touched_by(catalog.repos(), sightings, answers))
-        upserts[REPOS] = replay(touched, sightings, answers)
-        catalog.commit(upsert=upserts, progress=progress)
+        upsert[REPOS] = replay(touched, sightings, answers)
+    else:
+        replace[REPOS] = replay(catalog.repos(), sightings, answers)
+    catalog.commit(replace, upsert, progress)
 
 
 def _checkpoints(catalog: Catalog, decoded: DataFrame) -> dict[Table, DataFrame]:

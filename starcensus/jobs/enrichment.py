@@ -12,7 +12,7 @@ from starcensus.operators.joins import join_lookup
 from starcensus.operators.merge import apply_answers
 from starcensus.schemas import QUARANTINE, REPOS
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import read_landed
+from starcensus.sources.landing import read_landed, spread
 from starcensus.sources.scratch import materialize
 
 
@@ -61,8 +61,8 @@ def store_answers(
 ) -> EnrichmentRun:
     """Commit the answers of a log to an open catalog.
 
-    A limited run parses only the responses for its own names, and writes only the rows that
-    changed, so that its cost does not grow with the catalog's width.
+    A limited run parses only the responses for its own names. That, or any other small log,
+    writes only the rows that changed.
     """
     if limit < 0:
         raise ValueError("the limit must not be negative; 0 means all pending")
@@ -70,17 +70,19 @@ def store_answers(
     log = log.where(f"{responses.IS_ENRICH} AND status IN (200, 404)")
     if limit:
         taken = materialize(queue.next_batch(repos, limit))
-        log = log.join(taken.selectExpr("full_name AS request_key"), "request_key", "left_semi")
+        names = taken.selectExpr("full_name AS request_key")
+        log = join_lookup(log, names, ["request_key"], "left_semi", spread_by="seq")
     else:
-        taken = queue.pending(repos).select("repo_id", "full_name", "stars")
+        taken, log = queue.pending(repos).select("repo_id", "full_name", "stars"), spread(log)
 
     decoded = materialize(responses.decode(log))
     answers = responses.latest_answers(decoded)
-    quarantined = {QUARANTINE: responses.rejected(decoded)}
-    if limit:
-        changed = apply_answers(repos, answers, only_changed=True)
-        catalog.commit(upsert={REPOS: changed, **quarantined}, progress=progress)
+    if not limit:
+        answers = answers.join(queue.queued_names(repos), "full_name", "left_semi")
+    replace, upsert = {}, {QUARANTINE: responses.rejected(decoded)}
+    if limit or catalog.is_small_change(REPOS, decoded):
+        upsert[REPOS] = apply_answers(repos, answers, only_changed=True)
     else:
-        due = answers.join(queue.queued_names(repos), "full_name", "left_semi")
-        catalog.commit({REPOS: apply_answers(repos, due)}, quarantined, progress)
+        replace[REPOS] = apply_answers(repos, answers)
+    catalog.commit(replace, upsert, progress)
     return EnrichmentRun(taken, answers)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.operators import checkpoints, responses
-from starcensus.operators.merge import upsert_repos
+from starcensus.operators.merge import touched_by, upsert_repos
 from starcensus.operators.placement import WindowGrid
 from starcensus.operators.population import in_scope
 from starcensus.operators.window_tree import pending_windows, plan_windows
@@ -23,8 +23,8 @@ from starcensus.schemas import (
 )
 from starcensus.scope import Scope
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import read_landed
-from starcensus.sources.scratch import materialize
+from starcensus.sources.landing import read_landed, spread
+from starcensus.sources.scratch import materialize, temporary_scratch
 
 DRAINED = Table(
     "drained",
@@ -46,18 +46,20 @@ def enumerate_catalog(
 
 
 def store_pages(catalog: Catalog, log: DataFrame, progress: Mapping | None = None) -> None:
-    """Commit the search pages of a log to an open catalog."""
-    decoded = materialize(responses.decode(log.where(f"{responses.IS_SEARCH} AND status = 200")))
-    states = checkpoints.window_states(checkpoints.page_outlines(responses.pages(decoded)))
-    marks = checkpoints.leaf_marks(states)
-    catalog.commit(
-        replace={
-            REPOS: upsert_repos(catalog.repos(), responses.sightings(decoded)),
-            CRAWL_WINDOWS: checkpoints.merge_marks(catalog.windows(), marks),
-        },
-        upsert={QUARANTINE: responses.rejected(decoded)},
-        progress=progress,
-    )
+    """Commit the search pages of a landed log to an open catalog."""
+    with temporary_scratch(catalog.spark):
+        successes = spread(log).where(f"{responses.IS_SEARCH} AND status = 200")
+        decoded = materialize(responses.decode(successes))
+        states = checkpoints.window_states(checkpoints.page_outlines(responses.pages(decoded)))
+        windows = checkpoints.merge_marks(catalog.windows(), checkpoints.leaf_marks(states))
+        replace, upsert = {CRAWL_WINDOWS: windows}, {QUARANTINE: responses.rejected(decoded)}
+
+        repos, sightings = catalog.repos(), responses.sightings(decoded)
+        if catalog.is_small_change(REPOS, decoded):
+            upsert[REPOS] = upsert_repos(touched_by(repos, sightings), sightings)
+        else:
+            replace[REPOS] = upsert_repos(repos, sightings)
+        catalog.commit(replace, upsert, progress)
 
 
 def resume_enumeration(

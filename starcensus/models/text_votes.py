@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starcensus.functions.lists import distinct_entries, entries
 from starcensus.functions.text import or_empty, words
 from starcensus.models.features import role
+from starcensus.operators.joins import join_lookup
 from starcensus.operators.ranking import top_per_group
 from starcensus.sources.scratch import materialize
 
@@ -22,6 +23,9 @@ LABELS_PER_WORD = 5
 # A word's shares are taken as if it had this many more rows, so a rare word counts for less.
 _SMOOTHING_ROWS = 4
 
+# A share that is worth a vote even if one label has a greater share of all rows.
+_ALWAYS_TELLING = 0.25
+
 # Every row holds this token. It votes for the commonest labels when nothing else does.
 _EVERY_ROW = ""
 
@@ -85,17 +89,19 @@ def learn(training: DataFrame, labels_per_word: int = LABELS_PER_WORD) -> DataFr
     # Most votes are weaker than knowing nothing at all. They decide nothing, and are not cast.
     is_baseline = F.col("token") == _EVERY_ROW
     baseline = model.where(is_baseline).select(F.max("share")).scalar()
-    return model.where(is_baseline | (F.col("share") > F.least(baseline, F.lit(0.25))))
+    telling = F.col("share") > F.least(baseline, F.lit(_ALWAYS_TELLING))
+    return materialize(model.where(is_baseline | telling))
 
 
 def rank_labels(rows: DataFrame, model: DataFrame, n: int, *keep: str) -> DataFrame:
     """Each row's ``n`` best labels. ``confidence`` is the share behind a label's strongest vote.
 
-    Votes are whole numbers, so equal rows get equal sums in whatever order they are added.
+    Votes are whole numbers, so equal rows get equal sums in whatever order they are added. Rows
+    are partitioned before they fan out, so if the model is broadcast no vote is shuffled.
     """
+    uses = rows.repartition("repo_id").selectExpr("repo_id", *keep, "explode(tokens) AS token")
     tallies = (
-        rows.selectExpr("repo_id", *keep, "explode(tokens) AS token")
-        .join(model.selectExpr("*", "bigint(1e12 * pow(share, 4)) AS vote"), "token")
+        join_lookup(uses, model.selectExpr("*", "bigint(1e12 * pow(share, 4)) AS vote"), ["token"])
         .groupBy("repo_id", *keep, "label")
         .agg(F.sum("vote").alias("votes"), F.max("share").alias("confidence"))
     )

@@ -98,7 +98,7 @@ def window_states(outlines: DataFrame) -> DataFrame:
         )
         .where("total_count IS NOT NULL")
     )
-    needed = F.when(~F.col("split"), F.least(page_count("total_count"), "first_empty"))
+    needed = F.expr(f"IF(split, NULL, least({page_count('total_count')}, first_empty))")
     return (
         gathered.withColumn("pages_needed", needed)
         .withColumn("used", F.expr("IF(split, NULL, filter(landed, p -> p.page <= pages_needed))"))

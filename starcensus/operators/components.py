@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.operators.joins import HotKeys
+from starcensus.operators.joins import HotKeys, join_lookup
 from starcensus.sources.scratch import materialize
 
 
@@ -21,31 +21,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (vertex, other)"))
     merges = []
-    while size := links.count():
-        merged = materialize(_merge_targets(links, seed=len(merges)))
-        merges.append((merged, size))
-        # Rename one end and turn the link around, twice. Links run both ways, so the same hubs
-        # crowd both ends.
-        hubs = HotKeys(links, ["vertex"], size)
-        links = links.withColumn("link", F.xxhash64("vertex", "other"))
-        for _ in range(2):
-            renamed = hubs.join(links, merged, spread_by="link")
-            links = renamed.selectExpr("other AS vertex", "target AS other", "link")
-        links = materialize(links.where("vertex != other").drop("link").distinct())
+    while not links.isEmpty():
+        merges.append(materialize(_merge_targets(links, seed=len(merges))))
+        links = materialize(_contracted(links, merges[-1]))
 
     # Follow the merges from the last, smallest graph back to the first.
-    roots = links.toDF("vertex", "target")
-    for merged, size in reversed(merges):
-        onward = roots.toDF("target", "root")
-        roots = (
-            HotKeys(merged, ["target"], size)
-            .join(merged, onward, "left", spread_by="vertex")
-            .selectExpr("vertex", "coalesce(root, target) AS target")
-        )
-    roots = materialize(roots)
+    roots = merges.pop() if merges else links.toDF("vertex", "target")
+    for merged in reversed(merges):
+        followed = join_lookup(merged, roots.toDF("target", "root"), ["target"], "left", "vertex")
+        roots = materialize(followed.selectExpr("vertex", "coalesce(root, target) AS target"))
     names = roots.groupBy("target").agg(F.min("vertex").alias("component"))
-    named = HotKeys(roots, ["target"], size).join(roots, names, spread_by="vertex")
-    return named.select("vertex", "component")
+    return join_lookup(roots, names, ["target"], spread_by="vertex").select("vertex", "component")
+
+
+def _contracted(links: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rename one end of every link and turn the link around, twice."""
+    hubs = HotKeys(links, ["vertex"])  # links run both ways, so both ends have the same hubs
+    links = links.withColumn("link", F.xxhash64("vertex", "other"))
+    for _ in range(2):
+        renamed = hubs.join(links, merged, spread_by="link")
+        links = renamed.selectExpr("other AS vertex", "target AS other", "link")
+    return links.where("vertex != other").drop("link").distinct()
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:

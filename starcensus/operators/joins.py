@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcensus.schemas import STRING_LIST
+from starcensus.session import auto_broadcast_bytes, estimated_bytes
+
 BROADCAST_BYTES = 64 * 2**20
 
 # A key is hot if it has this many rows, and more than a quarter of an average shuffle partition.
@@ -19,30 +23,34 @@ SALT = "_salt"
 
 # A generous allowance for one value and its share of the hash table, besides any text.
 _FIELD_BYTES = 24
+_TEXT_BYTES = {
+    "string": "octet_length({0})",
+    STRING_LIST: f"octet_length(concat_ws('', {{0}})) + {_FIELD_BYTES} * array_size({{0}})",
+}
 
 
 class HotKeys:
     """The keys on which a table crowds, and joins that spread those keys over many tasks.
 
-    The keys are found by probing the key columns, unless the table's ``size`` is known to be too
-    small for any. The probe only steers where rows go, and has no bearing on the result. Any
-    skew that it leaves is split by adaptive execution.
+    The keys are found by probing the key columns, once, when a join first needs them. The probe
+    only steers where rows go and has no bearing on the result. Any skew that it leaves is split
+    by adaptive execution.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], size: float = math.inf) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         types = dict(rows.dtypes)
+        self._rows = rows
         self._keys = list(keys)
         self._hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-        counts = self._probe(rows) if size >= MIN_HOT_ROWS else {}
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        piece = max(counts.pop(None, 0) / (4 * partitions), MIN_HOT_ROWS * PROBE_FRACTION)
-        self._hot = [key for key, count in counts.items() if count > piece]
-        self._salts = math.ceil(4 * max(counts.values(), default=0) / piece)
 
-    def _probe(self, rows: DataFrame) -> dict[int | None, int]:
-        """How often the commonest key hashes occur in the probe, and under None all of them."""
-        hashes = rows.selectExpr(f"{self._hash} AS key").sample(PROBE_FRACTION, seed=0)
-        return dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: str = "repo_id"
+    ) -> DataFrame:
+        """Join with salt, unless the lookup is so small that Spark will not shuffle at all."""
+        keys = self._keys
+        if estimated_bytes(lookup) > auto_broadcast_bytes(rows.sparkSession):
+            rows, lookup, keys = self.salt(rows, lookup, spread_by)
+        return rows.join(lookup, keys, how).drop(SALT)
 
     def salt(
         self, rows: DataFrame, lookup: DataFrame, spread_by: str
@@ -51,22 +59,27 @@ class HotKeys:
 
         A row's salt is a hash of its ``spread_by`` columns, so a retried task repeats it.
         """
-        if not self._hot:
+        hot, salts = self._probe
+        if not hot:
             return rows, lookup, self._keys
-        is_hot = f"{self._hash} IN ({', '.join(f'{key}L' for key in self._hot)})"
-        one_salt = f"IF({is_hot}, pmod(hash({spread_by}), {self._salts}), 0)"
-        all_salts = f"explode(sequence(0, IF({is_hot}, {self._salts - 1}, 0)))"
+        is_hot = f"{self._hash} IN ({', '.join(f'{key}L' for key in hot)})"
+        one_salt = f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0)"
+        all_salts = f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"
         return (
             rows.withColumn(SALT, F.expr(one_salt)),
             lookup.withColumn(SALT, F.expr(all_salts)),
             [*self._keys, SALT],
         )
 
-    def join(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: str = "repo_id"
-    ) -> DataFrame:
-        rows, lookup, keys = self.salt(rows, lookup, spread_by)
-        return rows.join(lookup, keys, how).drop(SALT)
+    @cached_property
+    def _probe(self) -> tuple[list[int], int]:
+        """The hashes of the hot keys, and the number of pieces that the hottest needs."""
+        hashes = self._rows.selectExpr(f"{self._hash} AS key").sample(PROBE_FRACTION, seed=0)
+        counts = dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit = max(counts.pop(None, 0) / (4 * partitions), MIN_HOT_ROWS * PROBE_FRACTION)
+        hot = [key for key, count in counts.items() if count > limit]
+        return hot, math.ceil(4 * max(counts.values(), default=0) / limit)
 
 
 def join_lookup(
@@ -81,8 +94,12 @@ def join_lookup(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat columns, and tell whether it is safe to broadcast."""
-    text = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    """Measure a table of flat columns and string lists, and tell if it is safe to broadcast."""
+    text = [
+        f"coalesce({_TEXT_BYTES[kind].format(name)}, 0)"
+        for name, kind in rows.dtypes
+        if kind in _TEXT_BYTES
+    ]
     row_bytes = " + ".join([f"{_FIELD_BYTES * len(rows.columns)}L", *text])
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
 

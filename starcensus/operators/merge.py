@@ -72,12 +72,19 @@ def replay(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFr
     )
 
 
-def touched_by(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFrame:
-    """The stored repositories that ``replay`` could change: those sighted or named."""
-    names = answers.select("full_name").distinct()
-    named = join_lookup(repos.select("repo_id", "full_name"), names, ["full_name"], "left_semi")
-    # Written down, the ids of a small batch are known to be few, and the catalog is not shuffled.
-    ids = materialize(named.select("repo_id").union(sightings.select("repo_id")).distinct())
+def touched_by(
+    repos: DataFrame, sightings: DataFrame, answers: DataFrame | None = None
+) -> DataFrame:
+    """The stored repositories that a merge could change: those sighted, or named by an answer.
+
+    Merging into these gives just the changed rows. The ids of a small batch are broadcast, so
+    the catalog is scanned but not shuffled.
+    """
+    ids = sightings.select("repo_id").distinct()
+    if answers is not None:
+        names = answers.select("full_name").distinct()
+        named = join_lookup(repos.select("repo_id", "full_name"), names, ["full_name"], "left_semi")
+        ids = materialize(ids.union(named.select("repo_id")))
     return repos.join(ids, "repo_id", "left_semi")
 
 

@@ -37,9 +37,9 @@ def audit(stored: DataFrame) -> DataFrame:
     types = dict(stored.dtypes)
     prepared = {name: F.lit(None) for name in {"eco_dds", "eco_scorecard_score"} - types.keys()}
     for name in ("topics", "eco_files"):
-        text = F.col(name) if types.get(name) == "string" else F.lit(None).cast("string")
+        text = name if types.get(name) == "string" else "string(NULL)"
         is_array = types.get(name, "").startswith("array")
-        prepared[f"{name}_text"] = text
+        prepared[f"{name}_text"] = F.expr(text)
         prepared[name] = fill_entries(name) if is_array else parse_list(text)
     verdicts = ", ".join(f"IF({broken}, '{rule}', NULL)" for rule, broken in RULES.items())
     return (

@@ -18,6 +18,7 @@ from starcensus.sources.scratch import materialize
 
 BLOCK = "_block"
 
+_ROW_BITS = 16
 _SERIAL_BITS = 22
 
 
@@ -58,12 +59,13 @@ def last_before(value: Column) -> Measure:
 
 
 def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut rows into blocks of about equal size, whatever their distribution.
+    """Sort the rows and cut them into blocks of bounded size, whatever their distribution.
 
-    The cuts come from a sample, so the result is written down: every later pass has to see the
-    same blocks.
+    A sort takes its partition bounds from a sample, so the result is written down: every later
+    pass has to see the same blocks.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    block = F.shiftright(F.monotonically_increasing_id(), _ROW_BITS)
+    return materialize(rows.orderBy(*order).withColumn(BLOCK, block))
 
 
 def serial_blocks(rows: DataFrame, serial: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcensus.functions.text import or_empty, search_phrase
+from starcensus.operators.joins import fits_broadcast, join_lookup
 from starcensus.operators.ranking import star_order, top_n, top_per_group
 from starcensus.operators.summaries import RANKING_SIZE, tally
 from starcensus.schemas import SEARCH_INDEX
@@ -89,16 +90,17 @@ class SavedFilters:
             F.expr("array('language:' || language, 'text:')"),
             F.transform(phrases_in_row, lambda phrase: F.concat(F.lit("text:"), phrase)),
         )
-        return (
-            rows.withColumn("text", _searched_text(fold_topics))
-            .withColumn("anchor", F.explode(anchors))
-            .join(self._filters.withColumn("anchor", anchor), "anchor")
-            .where(
-                """lang IN ('', language) AND contains(text, phrase)
-                    AND (size(required) < 2 OR size(array_except(required, topics)) = 0)"""
-            )
-            .select("filter_id", *rows.columns)
-        )
+        with_text = rows.withColumn("text", _searched_text(fold_topics))
+        offered = with_text.withColumn("anchor", F.explode(anchors))
+        filed = self._filters.withColumn("anchor", anchor)
+        if fits_broadcast(filed):
+            candidates = offered.join(F.broadcast(filed), "anchor")
+        else:
+            candidates = join_lookup(offered, filed, ["anchor"])
+        return candidates.where(
+            """lang IN ('', language) AND contains(text, phrase)
+                AND (size(required) < 2 OR size(array_except(required, topics)) = 0)"""
+        ).select("filter_id", *rows.columns)
 
     def per_search(self, results: DataFrame, how: str = "inner") -> DataFrame:
         """Results by ``filter_id``, repeated for every ``search_id`` with that filter."""

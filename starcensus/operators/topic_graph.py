@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starcensus.functions.lists import distinct_entries
 from starcensus.operators.components import connected_components
-from starcensus.operators.joins import fits_broadcast, join_lookup
+from starcensus.operators.joins import HotKeys, fits_broadcast, join_lookup
 from starcensus.operators.ranking import top_per_group
 from starcensus.operators.summaries import tally
 from starcensus.sources.scratch import materialize
@@ -42,9 +42,10 @@ def topic_links(repos: DataFrame) -> DataFrame:
         .repartition(repos.sparkSession.sparkContext.defaultParallelism)
     )
     short_lists = lists.where(f"size(topics) <= {SHORT_LIST}").select("topics")
-    links = _count_pairs(short_lists.unionByName(tails)).where(f"together >= {MIN_TOGETHER}")
+    pairs = _count_pairs(short_lists.unionByName(tails))
+    links = materialize(pairs.where(f"together >= {MIN_TOGETHER}"))
     for end in ("a", "b"):
-        links = links.join(carriers.toDF(end, f"carriers_{end}"), end)
+        links = join_lookup(links, carriers.toDF(end, f"carriers_{end}"), [end], spread_by="a, b")
     return links.selectExpr("a", "b", "together", "carriers_a + carriers_b - together AS either")
 
 
@@ -93,30 +94,43 @@ def topic_centrality(repos: DataFrame, iterations: int = 20, damping: float = 0.
         .agg(F.sum("partners").alias("strength"))
     )
     topics = max(strengths.count(), 1)
-    small = fits_broadcast(strengths)
+    by_link, by_list = HotKeys(links, ["topic"]), HotKeys(long_uses, ["topic"])
+    few_topics = fits_broadcast(strengths)
+    if few_topics:
+        # With broadcast scores and links that lie with their target, an iteration needs no
+        # shuffle. A target has at most one link per topic, so none can be too large for its task.
+        links = links.repartition("target").persist()
+
+    def inflow(shares: DataFrame) -> DataFrame:
+        if few_topics:
+            linked = links.join(F.broadcast(shares), "topic")
+        else:
+            linked = by_link.join(links, shares, spread_by="target")
+        received = linked.selectExpr("target AS topic", "weight", "weight * share AS amount")
+        if not has_long_lists:
+            return received
+        return received.unionByName(
+            by_list.join(long_uses, shares).selectExpr(
+                "topic",
+                "count(*) OVER (PARTITION BY repo_id) - 1 AS weight",
+                "sum(share) OVER (PARTITION BY repo_id) - share AS amount",
+            )
+        )
 
     scores = strengths.withColumn("score", F.lit(1 / topics))
-    for iteration in range(1, iterations + 1):
-        shares = scores.selectExpr("topic", "score / strength AS share")
-        shares = F.broadcast(shares) if small else shares.hint("rebalance")
-        inflow = links.join(shares, "topic").selectExpr(
-            "target AS topic", "weight", "weight * share AS amount"
-        )
-        if has_long_lists:
-            inflow = inflow.unionByName(
-                long_uses.join(shares, "topic").selectExpr(
-                    "topic",
-                    "count(*) OVER (PARTITION BY repo_id) - 1 AS weight",
-                    "sum(share) OVER (PARTITION BY repo_id) - share AS amount",
-                )
-            )
+    for remaining in reversed(range(iterations)):
         # Links are symmetric, so the incoming weights are the strength, and it needs no join.
-        scores = inflow.groupBy("topic").agg(
-            F.sum("weight").alias("strength"),
-            ((1 - damping) / topics + damping * F.sum("amount")).alias("score"),
+        scores = (
+            inflow(scores.selectExpr("topic", "score / strength AS share"))
+            .groupBy("topic")
+            .agg(
+                F.sum("weight").alias("strength"),
+                ((1 - damping) / topics + damping * F.sum("amount")).alias("score"),
+            )
         )
-        if has_long_lists or iteration % _ITERATIONS_PER_PLAN == 0:
+        if has_long_lists or remaining % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
+    links.unpersist()
     return scores
 
 
@@ -147,12 +161,13 @@ def frequent_topic_sets(
     growing = grown(baskets.selectExpr("array() AS topics", "topics AS rest", "repos", "stars"))
     levels = []
     for _ in range(2, max_size + 1):
+        if levels:
+            growing = join_lookup(growing, levels[-1], ["topics"], "left_semi", "rest, stars")
         growing = grown(growing)
         counted = growing.groupBy("topics").agg(
             F.sum("repos").alias("repos"), F.sum("stars").alias("stars")
         )
         levels.append(materialize(counted.where(f"repos >= {threshold}")))
-        growing = growing.join(levels[-1].select("topics"), "topics", "left_semi")
     return reduce(DataFrame.unionByName, levels).selectExpr(
         "topics", "size(topics) AS size", "repos", "stars"
     )
@@ -168,13 +183,9 @@ def _uses(lists: DataFrame) -> DataFrame:
 
 
 def _keep_topics(lists: DataFrame, allowed: DataFrame) -> DataFrame:
-    """The lists with only the ``allowed`` topics. Those that have none are dropped.
-
-    ``allowed`` is a written table, so Spark either broadcasts it or splits the skewed partitions.
-    """
+    """The lists with only the ``allowed`` topics. Those that have none are dropped."""
     return (
-        _uses(lists)
-        .join(allowed, "topic", "left_semi")
+        join_lookup(_uses(lists), allowed, ["topic"], "left_semi")
         .groupBy(*[name for name in lists.columns if name != "topics"])
         .agg(F.expr("sort_array(collect_list(topic)) AS topics"))
     )

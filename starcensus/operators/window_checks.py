@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcensus.functions.windows import area, window
 from starcensus.operators.checkpoints import done_leaves
 from starcensus.operators.joins import broadcast_if_small
 from starcensus.operators.placement import (
@@ -97,9 +98,8 @@ def overlapping_leaves(windows: DataFrame) -> DataFrame:
             "inline(array(a, b))",
         )
     )
-    own_area = "(bigint(star_max) - star_min + 1) * (datediff(date_max, date_min) + 1)"
     return (
         meetings.groupBy(*BOUNDS)
         .agg(F.count("*").alias("overlaps"), F.max("shared").alias("largest_shared"))
-        .selectExpr("*", f"largest_shared = {own_area} AS redundant")
+        .selectExpr("*", f"largest_shared = {area(window(*BOUNDS))} AS redundant")
     )

@@ -6,10 +6,9 @@ spans several values and then by days. One star value on one day cannot be halve
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcensus.functions.bands import band_array, band_holding
 from starcensus.functions.numbers import total
 from starcensus.functions.windows import (
     area,
@@ -21,78 +20,74 @@ from starcensus.functions.windows import (
     spans_stars,
     window,
 )
+from starcensus.operators.joins import join_lookup
 from starcensus.operators.population import in_scope
 from starcensus.schemas import BOUNDS
 from starcensus.scope import Scope
+from starcensus.sources.scratch import materialize
+
+_OWN_BOUNDS = window(*BOUNDS)
 
 
 def plan_windows(repos: DataFrame, scope: Scope) -> DataFrame:
     """Every node of the tree, empty ones included, with its row count.
 
-    The catalog is reduced to histograms at once, so a crowded point costs no more than a lonely
+    The catalog is read once, into a histogram, so a crowded point costs no more than a lonely
     one. Each histogram entry then adds its count to all windows above it.
     """
-    spark = repos.sparkSession
-    population = in_scope(repos, scope)
-    stars, day, node = F.col("stars"), F.col("created_on"), F.col("node")
-
-    per_star = population.groupBy("stars").count().withColumn("root", _root("stars", scope))
-    star_path = descent(F.col("root"), stars, day, _star_levels(scope), goes_on=spans_stars)
-    over_stars = per_star.withColumn("created_on", F.lit(scope.first_day)).select(
+    points = materialize(in_scope(repos, scope).groupBy("stars", "created_on").count())
+    star_counts = points.groupBy("stars").agg(F.sum("count").alias("count"))
+    per_star = _with_root(star_counts, "stars", scope)
+    star_path = descent("root", "stars", "root.date_min", _star_levels(scope), spans_stars)
+    over_stars = per_star.selectExpr(
         "stars",
-        "created_on",
+        "root.date_min AS created_on",
         "count",
-        F.expr("root.star_min AS band_lo"),
-        F.posexplode(star_path).alias("depth", "node"),
+        "root.star_min AS band_lo",
+        f"posexplode({star_path}) AS (depth, node)",
     )
 
     # Only star values that are over the cap by themselves are ever cut by days.
-    crowded = over_stars.where(f"node.star_min = node.star_max AND count > {scope.cap}")
+    crowded = over_stars.where(f"NOT {spans_stars('node')} AND count > {scope.cap}")
     over_days = (
-        population.groupBy("stars", "created_on")
-        .count()
-        .join(crowded.select("stars", "band_lo", "depth"), "stars")
-        .join(_day_paths(spark, scope), "created_on")
+        points.join(crowded.select("stars", "band_lo", "depth"), "stars")
+        .join(_day_paths(repos.sparkSession, scope), "created_on")
         .selectExpr("*", "posexplode(spans) AS (level, span)")
-        .select(
+        .selectExpr(
             "stars",
             "created_on",
             "count",
             "band_lo",
-            F.expr("depth + level AS depth"),
-            window(stars, stars, F.col("span.date_min"), F.col("span.date_max")).alias("node"),
+            "depth + level AS depth",
+            f"{window('stars', 'stars', 'span.date_min', 'span.date_max')} AS node",
         )
     )
 
     # A split node knows both its halves' counts, so empty halves need no join to be found.
-    lower, upper = halves(node)
+    lower, upper = halves("node")
+    in_lower = f"IF({in_lower_half('node', 'stars', 'created_on')}, count, 0)"
     children = (
-        over_stars.where(spans_stars(node))
-        .unionByName(over_days.where(can_split(node)))
-        .select("band_lo", "depth", "node.*", "count", in_lower_half(node, stars, day).alias("low"))
+        over_stars.where(spans_stars("node"))
+        .unionByName(over_days.where(can_split("node")))
+        .selectExpr("band_lo", "depth", "node.*", "count", f"{in_lower} AS below")
         .groupBy("band_lo", "depth", *BOUNDS)
-        .agg(F.expr("sum(count) AS whole"), F.expr("sum(IF(low, count, 0)) AS below"))
-        .where(f"whole > {scope.cap}")
-        .withColumn("node", F.struct(*BOUNDS))
-        .withColumns({"lower": lower, "upper": upper})
+        .agg(F.sum("count").alias("count"), F.sum("below").alias("below"))
+        .where(f"count > {scope.cap}")
+        .selectExpr("*", f"{_OWN_BOUNDS} AS node")
         .selectExpr(
             "band_lo",
             "depth + 1 AS depth",
-            "stack(2, lower, below, upper, whole - below) AS (node, total_count)",
+            f"stack(2, {lower}, below, {upper}, count - below) AS (node, total_count)",
         )
     )
-    over_cap = F.expr(f"total_count > {scope.cap}")
-    return (
-        _roots(per_star, scope)
-        .unionByName(children)
-        .select(
-            "node.*",
-            "band_lo",
-            "depth",
-            "total_count",
-            (over_cap & can_split(node)).alias("interior"),
-            (over_cap & ~can_split(node)).alias("truncated"),
-        )
+    nodes = _roots(per_star, scope).unionByName(children)
+    return nodes.selectExpr(
+        "node.*",
+        "band_lo",
+        "depth",
+        "total_count",
+        f"total_count > {scope.cap} AND {can_split('node')} AS interior",
+        f"total_count > {scope.cap} AND NOT {can_split('node')} AS truncated",
     )
 
 
@@ -101,17 +96,17 @@ def pending_windows(plan: DataFrame, windows: DataFrame, scope: Scope) -> DataFr
 
     A node is finished if it or one of its ancestors has a checkpoint with exactly its bounds.
     """
-    done = windows.where("done_at IS NOT NULL").select(
-        F.struct(*BOUNDS).alias("node"), F.lit(True).alias("done")
+    done = windows.where("done_at IS NOT NULL").selectExpr(f"{_OWN_BOUNDS} AS node", "done_at")
+    requests = f"IF(interior, 1, {page_count('total_count', scope.cap)})"
+    lineage = _with_root(plan, "star_min", scope).selectExpr(
+        "*", f"explode({_path_to_corner('depth')}) AS node"
     )
-    requests = F.when(F.col("interior"), 1).otherwise(page_count("total_count", scope.cap))
     return (
-        plan.withColumn("node", F.explode(_path_to_corner(scope, F.col("depth"))))
-        .join(done, "node", "left")
+        join_lookup(lineage, done, ["node"], "left", spread_by=_OWN_BOUNDS)
         .groupBy(*BOUNDS, "total_count", "interior")
-        .agg(F.count("done").alias("checkpoints"))
+        .agg(F.count("done_at").alias("checkpoints"))
         .where("checkpoints = 0")
-        .select(*BOUNDS, "total_count", "interior", requests.alias("requests"))
+        .selectExpr(*BOUNDS, "total_count", "interior", f"{requests} AS requests")
     )
 
 
@@ -121,41 +116,39 @@ def completed_subtrees(recorded: DataFrame, scope: Scope) -> DataFrame:
     Every recorded node lends its area and count to its ancestors, up to the next recorded one.
     Lenders to one ancestor never overlap, so it is complete exactly if they fill its area.
     """
-    own, node = F.struct(*BOUNDS), F.col("node")
+    path = _path_to_corner(_star_levels(scope) + _day_levels(scope))
+    above = f"slice(path, 1, int(greatest(array_position(path, {_OWN_BOUNDS}) - 1, 0)))"
     ancestors = (
-        recorded.select(*BOUNDS, "total_count")
-        .withColumn("path", _path_to_corner(scope, _star_levels(scope) + _day_levels(scope)))
-        .withColumn("own_level", F.greatest(F.array_position("path", own) - 1, F.lit(0)))
-        .selectExpr(
-            *BOUNDS, "total_count", "posexplode(slice(path, 1, int(own_level))) AS (level, node)"
-        )
+        _with_root(recorded, "star_min", scope)
+        .selectExpr(*BOUNDS, "total_count", f"{path} AS path")
+        .selectExpr(*BOUNDS, "total_count", f"posexplode({above}) AS (level, node)")
     )
-    is_recorded = recorded.select(own.alias("node"), F.lit(True).alias("is_recorded"))
+    is_recorded = recorded.selectExpr(f"{_OWN_BOUNDS} AS node", "true AS is_recorded")
     barrier = F.expr("max(IF(is_recorded, level, -1))").over(Window.partitionBy(*BOUNDS))
     return (
-        ancestors.join(is_recorded, "node", "left")
+        join_lookup(ancestors, is_recorded, ["node"], "left", spread_by=_OWN_BOUNDS)
         .withColumn("barrier", barrier)
         .where("level > barrier")
         .groupBy("node")
-        .agg(F.sum(area(own)).alias("filled"), total("total_count").alias("total_count"))
-        .where(F.col("filled") == area(node))
-        .select("node.*", "total_count")
+        .agg(F.expr(f"sum({area(_OWN_BOUNDS)}) AS filled"), total("total_count").alias("count"))
+        .where(f"filled = {area('node')}")
+        .selectExpr("node.*", "count AS total_count")
     )
 
 
-def _root(stars: str, scope: Scope) -> Column:
-    band = band_holding(stars, scope.bands)
-    return window(band.lo, band.hi, scope.first_day, scope.last_day)
+def _with_root(rows: DataFrame, stars: str, scope: Scope) -> DataFrame:
+    """The rows whose column ``stars`` lies in one of the scope's bands, with that ``root``."""
+    roots = ", ".join(_over_all_days(lo, hi, scope) for lo, hi in scope.bands)
+    return rows.selectExpr("*", f"explode(array({roots})) AS root").where(
+        f"{stars} BETWEEN root.star_min AND root.star_max"
+    )
 
 
 def _roots(per_star: DataFrame, scope: Scope) -> DataFrame:
-    empty = (
-        per_star.sparkSession.range(1, numPartitions=1)
-        .select(F.inline(band_array(scope.bands)))
-        .select(window(F.col("lo"), F.col("hi"), scope.first_day, scope.last_day).alias("root"))
-    )
+    edges = ", ".join(f"({lo})" for lo, _ in scope.bands)
+    every_band = per_star.sparkSession.sql(f"SELECT * FROM VALUES {edges} AS bands(stars)")
     return (
-        per_star.unionByName(empty, allowMissingColumns=True)
+        per_star.unionByName(_with_root(every_band, "stars", scope), allowMissingColumns=True)
         .groupBy("root")
         .agg(total("count").alias("total_count"))
         .selectExpr("root.star_min AS band_lo", "0 AS depth", "root AS node", "total_count")
@@ -164,18 +157,18 @@ def _roots(per_star: DataFrame, scope: Scope) -> DataFrame:
 
 def _day_paths(spark: SparkSession, scope: Scope) -> DataFrame:
     """For each day of the scope, the nested day ranges that hold it, for any one star value."""
-    day = F.date_add(F.lit(scope.first_day), F.expr("int(id)"))
-    whole = window(0, 0, scope.first_day, scope.last_day)
-    return (
-        spark.range(scope.days)
-        .select(day.alias("created_on"))
-        .withColumn("spans", descent(whole, F.lit(0), F.col("created_on"), _day_levels(scope)))
-    )
+    path = descent(_over_all_days(0, 0, scope), "0", "created_on", _day_levels(scope))
+    days = spark.range(scope.days).selectExpr(f"DATE '{scope.first_day}' + int(id) AS created_on")
+    return days.selectExpr("created_on", f"{path} AS spans")
+
+
+def _over_all_days(star_min: int, star_max: int, scope: Scope) -> str:
+    return window(star_min, star_max, f"DATE '{scope.first_day}'", f"DATE '{scope.last_day}'")
 
 
-def _path_to_corner(scope: Scope, levels: Column | int) -> Column:
+def _path_to_corner(levels: str | int) -> str:
     """The way from the root towards a window's lowest corner. A tree node lies on its own way."""
-    return descent(_root("star_min", scope), F.col("star_min"), F.col("date_min"), levels)
+    return descent("root", "star_min", "date_min", levels)
 
 
 def _star_levels(scope: Scope) -> int:

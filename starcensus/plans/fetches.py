@@ -25,7 +25,7 @@ def decode_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attempt's outcome, and whether it is worth retrying."""
-    return responses.classify(responses.decode(Dataset(spark, data_dir).fetch_log()))
+    return responses.classify(Dataset(spark, data_dir).decoded_log())
 
 
 def next_enrichment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def next_enrichment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment queue per star band: answered, failing and untried."""
     data = Dataset(spark, data_dir)
-    return queue.backlog(data.repos(), responses.decode(data.fetch_log()))
+    return queue.backlog(data.repos(), data.decoded_log())
 
 
 def retry_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def retry_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the names that were stamped and those that were skipped."""
-    return fetch_stats.run_summary(responses.decode(Dataset(spark, data_dir).fetch_log()))
+    return fetch_stats.run_summary(Dataset(spark, data_dir).decoded_log())
 
 
 def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:

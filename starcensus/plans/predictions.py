@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.models import activity, forecast, inflation, profiles, text_votes
 from starcensus.operators.checkpoints import merge_marks
-from starcensus.operators.responses import decode
 from starcensus.plans.period import AS_OF, SCOPE
 from starcensus.sources.dataset import Dataset
 
@@ -47,5 +46,5 @@ def forecast_crawl_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     windows = merge_marks(data.windows(), data.window_marks())
     return forecast.forecast_completion(
-        data.repos(), windows, decode(data.fetch_log()), data.crawl_runs(), SCOPE
+        data.repos(), windows, data.decoded_log(), data.crawl_runs(), SCOPE
     )

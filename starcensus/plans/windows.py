@@ -56,7 +56,7 @@ def drain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoints_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that each run drained, split or left open."""
-    pages = responses.pages(responses.decode(Dataset(spark, data_dir).fetch_log()))
+    pages = responses.pages(Dataset(spark, data_dir).decoded_log())
     states = checkpoints.window_states(checkpoints.page_outlines(pages))
     return states.drop("last_seq", "last_fetched_at")
 

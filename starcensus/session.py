@@ -1,4 +1,4 @@
-"""Session set-up, and running independent Spark actions side by side."""
+"""Session set-up, what the session knows about sizes, and running actions side by side."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -34,6 +34,16 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, derived from the sizes of the files. It runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def auto_broadcast_bytes(spark: SparkSession) -> int:
+    """The estimated size up to which Spark broadcasts a join side of its own accord."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -30,10 +34,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
-    def size(self, name: str = ".") -> int:
-        """The bytes in a file, or in all files below a subfolder."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -56,5 +56,15 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._at(draft), target):
             raise FileExistsError(f"{self.path(name)} was written by another job")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a new subfolder, and remove it afterwards. Nothing else is ever removed."""
+        made = self._at(f"temporary-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
     def _at(self, name: str):
         return self._new_path(self._root, name)

@@ -28,5 +28,5 @@ def migrate(stored: DataFrame, table: Table) -> DataFrame:
             changes[name] = F.expr(table.defaults.get(name, "NULL"))
         elif kind == STRING_LIST:
             is_text = types[name] == "string"
-            changes[name] = parse_list(F.col(name)) if is_text else fill_entries(name)
+            changes[name] = parse_list(name) if is_text else fill_entries(name)
     return table.project(stored.withColumns(changes))

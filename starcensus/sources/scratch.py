@@ -5,15 +5,23 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcensus.sources.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[str | None] = ContextVar("temporary_scratch", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the session's checkpoint folder."""
-    return f"{_checkpoint_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = _temporary.get() or _checkpoint_folder(spark)
+    return f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -28,6 +36,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's own scratch tables when it ends. Nothing may read them afterwards."""
+    with Folder(spark, _checkpoint_folder(spark)).temporary_subfolder() as path:
+        token = _temporary.set(path)
+        try:
+            yield
+        finally:
+            _temporary.reset(token)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(_SETTING, None) or context.getCheckpointDir()

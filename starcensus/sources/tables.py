@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from starcensus.operators.ranking import latest
 from starcensus.schemas import Table
-from starcensus.session import run_together
-from starcensus.sources.files import Folder
+from starcensus.session import estimated_bytes, run_together
 from starcensus.sources.migration import migrate, read_as_stored
 from starcensus.sources.versions import Versions
 
-# Change sets are merged into one when there are this many, and into the base when they have also
-# reached this share of its size.
+# Change sets are merged when there are this many.
 MAX_CHANGE_SETS = 12
+
+# Changes that reach this share of a table's size are worth rewriting the table for.
 REWRITE_SHARE = 0.2
 
 
@@ -73,6 +73,14 @@ class TableFolder:
         """Whether the table exists and all its files are in the current schema."""
         return table.name in self._layouts and not self._layouts[table.name].imported
 
+    def is_small_change(self, table: Table, written: DataFrame) -> bool:
+        """Whether some written rows are so few beside a table that it should not be rewritten."""
+        if table.name not in self._layouts:
+            return False
+        layout = self._layouts[table.name]
+        base = self._import(layout.base) if layout.imported else self._part(table, layout.base)
+        return estimated_bytes(written) < REWRITE_SHARE * estimated_bytes(base)
+
     def read(self, table: Table, default: DataFrame | None = None) -> DataFrame:
         """The table in the current schema. A missing one is ``default``, or else empty."""
         if table.name in self._layouts:
@@ -143,7 +151,7 @@ class TableFolder:
         new = old.with_changes([*old.changes, self._write(table, rows)])
         if len(new.changes) < MAX_CHANGE_SETS:
             return new
-        if sum(map(self._size, new.changes)) >= REWRITE_SHARE * self._size(new.base):
+        if not self.is_small_change(table, self._part(table, *new.changes)):
             return self._replaced(table, self._read(table, new))
         return old.with_changes([self._write(table, self._changed_rows(table, new.changes))])
 
@@ -176,9 +184,6 @@ class TableFolder:
     def _part(self, table: Table, *names: str) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(*map(self.folder.path, names))
 
-    def _size(self, name: str) -> int:
-        return Folder(self.spark, self.folder.path(name)).size()
-
     def _import(self, name: str) -> DataFrame:
         if name not in self._imports:
             self._imports[name] = read_as_stored(self.spark, self.folder.path(name))

@@ -1,4 +1,4 @@
-"""Streams that fold landed responses into the catalog. Each batch writes only what it changed."""
+"""Streams that fold landed responses into the catalog. A small batch writes only its changes."""
 
 from __future__ import annotations
 
@@ -42,17 +42,16 @@ def stream_enumerate(
         newer = materialize(
             later_than(sightings, catalog.read(LISTED_AT), ["repo_id"], merge.PAGE_ORDER)
         )
-        stored = catalog.repos().join(newer.select("repo_id"), "repo_id", "left_semi")
         catalog.commit(
             upsert={
-                REPOS: merge.upsert_repos(stored, newer),
+                REPOS: merge.upsert_repos(merge.touched_by(catalog.repos(), newer), newer),
                 LISTED_AT: newer,
                 QUARANTINE: responses.rejected(decoded),
             }
         )
 
     pages = options.read(spark, landing_dir, FETCH_LOG).where(responses.IS_SEARCH)
-    fold_stream("enumerate", responses.decode(pages.where("status = 200")), catalog, fold, options)
+    fold_stream("enumerate", pages.where("status = 200"), catalog, fold, options, responses.decode)
     return catalog
 
 
@@ -75,7 +74,7 @@ def stream_enrich(
 
     log = options.read(spark, landing_dir, FETCH_LOG)
     settling = log.where(f"{responses.IS_ENRICH} AND status IN (200, 404)")
-    fold_stream("enrich", responses.decode(settling), catalog, fold, options)
+    fold_stream("enrich", settling, catalog, fold, options, responses.decode)
     return catalog
 
 
@@ -90,11 +89,11 @@ def stream_crawl(
     catalog = Catalog(spark, catalog_dir)
 
     def fold(decoded: DataFrame) -> None:
-        store_log(catalog, unapplied(catalog, decoded), rewrite=False)
+        store_log(catalog, unapplied(catalog, decoded))
         _publish_queue(catalog, queue.attempts(decoded))
 
     log = options.read(spark, landing_dir, FETCH_LOG)
-    fold_stream("crawl", responses.decode(log), catalog, fold, options)
+    fold_stream("crawl", log, catalog, fold, options, responses.decode)
     return catalog
 
 

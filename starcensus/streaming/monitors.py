@@ -103,8 +103,11 @@ def stream_failing_names(
             },
         )
 
-    decoded = responses.decode(options.read(spark, landing_dir, FETCH_LOG))
-    fold_stream("failing_names", queue.attempts(decoded), state, fold, options)
+    def decode(batch: DataFrame) -> DataFrame:
+        return queue.attempts(responses.decode(batch))
+
+    log = options.read(spark, landing_dir, FETCH_LOG).where(responses.IS_ENRICH)
+    fold_stream("failing_names", log, state, fold, options, decode)
     return state.read(FAILING_NAMES)
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.schemas import Table
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import stream_landed
-from starcensus.sources.scratch import materialize
+from starcensus.sources.landing import spread, stream_landed
+from starcensus.sources.scratch import materialize, temporary_scratch
 from starcensus.sources.tables import TableFolder
 
 POLL_S = 15
@@ -53,15 +53,16 @@ def fold_stream(
     state: TableFolder,
     fold: Callable[[DataFrame], None],
     options: StreamOptions,
+    decode: Callable[[DataFrame], DataFrame] | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Call ``fold`` with each batch of ``rows``, and block until the stream ends."""
+    """Call ``fold`` with each batch of ``rows``, decoded, and block until the stream ends."""
     in_batch = threading.Lock()
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        with in_batch:
+        with in_batch, temporary_scratch(state.spark):
             # Folds read a batch several times, and want the main session's adaptive execution.
-            fold(materialize(batch, state.spark))
+            fold(materialize(decode(spread(batch)) if decode else batch, state.spark))
 
     polling = {"processingTime": f"{round(options.poll_s * 1000)} milliseconds"}
     writer = (

@@ -30,12 +30,12 @@ def test_list_text_is_a_json_array_of_strings_or_nothing(spark):
     }
     broken = [None, "", "null", "oops", '["a"', "[1]", '["a",]', '["a"]]', "['a']", '["\\x"]']
     expected |= dict.fromkeys(broken)
-    assert evaluate(spark, "string", expected, lists.parse_list(F.col("value"))) == expected
+    assert evaluate(spark, "string", expected, lists.parse_list("value")) == expected
 
 
 def test_a_very_long_list_is_read_whole(spark):
     entries = [f'topic "{number}"' for number in range(50_000)]
-    parsed = evaluate(spark, "string", [json.dumps(entries)], lists.parse_list(F.col("value")))
+    parsed = evaluate(spark, "string", [json.dumps(entries)], lists.parse_list("value"))
     assert list(parsed.values()) == [entries]
 
 

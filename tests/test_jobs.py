@@ -24,6 +24,7 @@ from starcensus.jobs import (
 from starcensus.operators.population import in_scope
 from starcensus.schemas import CRAWL_WINDOWS, QUARANTINE, REPOS, SEARCH_HITS
 from starcensus.scope import Scope
+from starcensus.sources import tables
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.tables import TableFolder
 from tests.compare import assert_same_rows
@@ -115,6 +116,21 @@ def test_a_crawl_goes_on_where_it_stopped(spark, landing, folder):
     assert crawl.crawl_catalog(spark, landing, folder).version == catalog.version
 
 
+@pytest.mark.parametrize(
+    "job", [listing.enumerate_catalog, enrichment.enrich_catalog, crawl.crawl_catalog]
+)
+def test_a_small_log_is_upserted_with_the_same_result(spark, tmp_path, odd_dir, monkeypatch, job):
+    results = []
+    for share, keeps_base in ((0, False), (1000, True)):
+        monkeypatch.setattr(tables, "REWRITE_SHARE", share)
+        Catalog(spark, odd_dir).branch(tmp_path / str(share))
+        job(spark, odd_dir / "fetch_log.parquet", tmp_path / str(share))
+        repos = Catalog(spark, tmp_path / str(share)).repos()
+        assert any(str(odd_dir) in file for file in repos.inputFiles()) == keeps_base
+        results.append(repos.collect())
+    assert_same_rows(*results)
+
+
 def test_decoding_quarantines_by_source(spark, tmp_path, landing):
     rejected_after = {decoding.decode_search_pages: [3], decoding.decode_documents: [3, 7]}
     for decode, expected in rejected_after.items():

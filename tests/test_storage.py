@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +13,7 @@ from starcensus.schemas import CRAWL_WINDOWS, REPOS, Table
 from starcensus.sources import tables
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import read_landed
-from starcensus.sources.scratch import materialize, scratch_path
+from starcensus.sources.scratch import materialize, scratch_path, temporary_scratch
 from starcensus.sources.tables import TableFolder
 from starcensus.sources.versions import current_release, new_release
 from tests.rows import OLD_REPOS, leaf, repo, simple, store, values
@@ -113,6 +115,14 @@ def test_scratch_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_temporary_scratch_removes_its_own_tables_only(spark):
+    kept = materialize(spark.range(1))
+    with temporary_scratch(spark):
+        passing = materialize(spark.range(1)).inputFiles()
+    assert passing and not any(Path(urlparse(file).path).exists() for file in passing)
+    assert kept.count() == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
