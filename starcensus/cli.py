@@ -6,6 +6,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args.as_of = vars(args).get("as_of") or datetime.now(timezone.utc)
     try:
         result = args.run(spark or build_session(args.master), args)
-    except (FileNotFoundError, FileExistsError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, FileExistsError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if not isinstance(result, DataFrame):
         print(result)

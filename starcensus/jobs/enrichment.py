@@ -12,7 +12,7 @@ from starcensus.operators.joins import join_lookup
 from starcensus.operators.merge import apply_answers
 from starcensus.schemas import QUARANTINE, REPOS
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import read_landed, spread
+from starcensus.sources.landing import read_landed
 from starcensus.sources.scratch import materialize
 
 
@@ -61,8 +61,7 @@ def store_answers(
 ) -> EnrichmentRun:
     """Commit the answers of a log to an open catalog.
 
-    A limited run parses only the responses for its own names. That, or any other small log,
-    writes only the rows that changed.
+    A limited run parses only the responses for its own names.
     """
     if limit < 0:
         raise ValueError("the limit must not be negative; 0 means all pending")
@@ -73,14 +72,14 @@ def store_answers(
         names = taken.selectExpr("full_name AS request_key")
         log = join_lookup(log, names, ["request_key"], "left_semi", spread_by="seq")
     else:
-        taken, log = queue.pending(repos).select("repo_id", "full_name", "stars"), spread(log)
+        taken = queue.pending(repos).select("repo_id", "full_name", "stars")
 
     decoded = materialize(responses.decode(log))
     answers = responses.latest_answers(decoded)
     if not limit:
         answers = answers.join(queue.queued_names(repos), "full_name", "left_semi")
     replace, upsert = {}, {QUARANTINE: responses.rejected(decoded)}
-    if limit or catalog.is_small_change(REPOS, decoded):
+    if catalog.is_small_change(REPOS, decoded):
         upsert[REPOS] = apply_answers(repos, answers, only_changed=True)
     else:
         replace[REPOS] = apply_answers(repos, answers)

@@ -23,7 +23,7 @@ from starcensus.schemas import (
 )
 from starcensus.scope import Scope
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import read_landed, spread
+from starcensus.sources.landing import read_landed
 from starcensus.sources.scratch import materialize, temporary_scratch
 
 DRAINED = Table(
@@ -48,7 +48,7 @@ def enumerate_catalog(
 def store_pages(catalog: Catalog, log: DataFrame, progress: Mapping | None = None) -> None:
     """Commit the search pages of a landed log to an open catalog."""
     with temporary_scratch(catalog.spark):
-        successes = spread(log).where(f"{responses.IS_SEARCH} AND status = 200")
+        successes = log.where(f"{responses.IS_SEARCH} AND status = 200")
         decoded = materialize(responses.decode(successes))
         states = checkpoints.window_states(checkpoints.page_outlines(responses.pages(decoded)))
         windows = checkpoints.merge_marks(catalog.windows(), checkpoints.leaf_marks(states))

@@ -16,6 +16,7 @@ from starcensus.functions.text import or_empty, words
 from starcensus.models.features import role
 from starcensus.operators.joins import join_lookup
 from starcensus.operators.ranking import top_per_group
+from starcensus.sizing import spread
 from starcensus.sources.scratch import materialize
 
 LABELS_PER_WORD = 5
@@ -34,7 +35,7 @@ def predict_language(repos: DataFrame) -> DataFrame:
     """A language for every repository, from its name, description and topics."""
     topics = F.transform(entries("topics"), lambda topic: F.lower(topic))
     rows = materialize(
-        repos.select("repo_id", role("language != ''"), _tokens(topics), "language")
+        spread(repos).select("repo_id", role("language != ''"), _tokens(topics), "language")
     )
     training = rows.where("role = 'train'").selectExpr("tokens", "array(language) AS labels")
     best = rank_labels(rows, learn(training), 1)
@@ -46,10 +47,9 @@ def predict_language(repos: DataFrame) -> DataFrame:
 def suggest_topics(repos: DataFrame, n: int = 3, candidates: int = 100) -> DataFrame:
     """``n`` of the commonest topics for each repository without any, and for each test row."""
     language = F.array(F.concat(F.lit("language:"), or_empty("language")))
+    carrying = spread(repos).withColumn("topics", distinct_entries("topics"))
     rows = materialize(
-        repos.withColumn("topics", distinct_entries("topics")).select(
-            "repo_id", role("size(topics) > 0"), _tokens(language), "topics"
-        )
+        carrying.select("repo_id", role("size(topics) > 0"), _tokens(language), "topics")
     )
     training = rows.where("role = 'train'")
     commonest = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcensus.operators.ranking import star_order, top_per_group
 from starcensus.operators.search import RESULTS_SHOWN, SavedFilters
-from starcensus.operators.summaries import RANKING_SIZE, tally
+from starcensus.operators.summaries import RANKING_SIZE, leaders, tally
 
 LANGUAGE_CHIPS = 12
 TOPIC_CHIPS = 16
@@ -48,10 +48,9 @@ def adjust_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> Da
 
 def top_facets(repos: DataFrame, within: int = RANKING_SIZE) -> DataFrame:
     """Facet counts among the ``within`` most-starred repositories; ``shown`` marks the chips."""
-    narrow = repos.select("repo_id", "full_name", "stars", "language", "topics")
     place = Window.partitionBy("facet").orderBy(F.desc("repos"), "value")
     return (
-        facet_totals(narrow.orderBy(*star_order()).limit(within))
+        facet_totals(leaders(repos, within))
         .select("facet", "value", "repos", F.row_number().over(place).alias("rank"))
         .selectExpr("*", f"rank <= {_CHIPS} AS shown")
     )

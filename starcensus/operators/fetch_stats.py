@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starcensus.functions.numbers import total
 from starcensus.functions.times import epoch_seconds, plus_seconds, slot_number, slot_start
+from starcensus.operators.joins import join_lookup
 from starcensus.operators.queue import attempts
 from starcensus.operators.responses import (
     IS_ENRICH,
@@ -164,7 +165,7 @@ def outage_episodes(log: DataFrame, slot_s: int = 300) -> DataFrame:
     )
     failures = slotted.where("failed").select(*slot, "request_key").distinct()
     keys_hit = (
-        failures.join(bad_slots, slot)
+        join_lookup(failures, bad_slots, slot, spread_by="request_key")
         .groupBy("source", "episode")
         .agg(F.count_distinct("request_key").alias("keys_hit"))
     )

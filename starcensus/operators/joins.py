@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcensus.schemas import STRING_LIST
-from starcensus.session import auto_broadcast_bytes, estimated_bytes
+from starcensus.sizing import is_auto_broadcast
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -20,6 +20,7 @@ PROBE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
 
 SALT = "_salt"
+_PIECES_PER_TASK = 16
 
 # A generous allowance for one value and its share of the hash table, besides any text.
 _FIELD_BYTES = 24
@@ -48,7 +49,7 @@ class HotKeys:
     ) -> DataFrame:
         """Join with salt, unless the lookup is so small that Spark will not shuffle at all."""
         keys = self._keys
-        if estimated_bytes(lookup) > auto_broadcast_bytes(rows.sparkSession):
+        if not is_auto_broadcast(lookup):
             rows, lookup, keys = self.salt(rows, lookup, spread_by)
         return rows.join(lookup, keys, how).drop(SALT)
 
@@ -73,13 +74,18 @@ class HotKeys:
 
     @cached_property
     def _probe(self) -> tuple[list[int], int]:
-        """The hashes of the hot keys, and the number of pieces that the hottest needs."""
-        hashes = self._rows.selectExpr(f"{self._hash} AS key").sample(PROBE_FRACTION, seed=0)
-        counts = dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        """The hashes of the hot keys, and the number of pieces that the hottest needs.
+
+        Pieces go to partitions by hash, so they must be small for collisions to even out.
+        """
+        hashes = self._rows.selectExpr(f"{self._hash} AS key")
+        counted = hashes.sample(fraction=PROBE_FRACTION, seed=0).rollup("key").count()
+        frequent = counted.where(F.col("count") > MIN_HOT_ROWS * PROBE_FRACTION)
+        counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        limit = max(counts.pop(None, 0) / (4 * partitions), MIN_HOT_ROWS * PROBE_FRACTION)
-        hot = [key for key, count in counts.items() if count > limit]
-        return hot, math.ceil(4 * max(counts.values(), default=0) / limit)
+        per_partition = counts.pop(None, 1) / partitions
+        hot = [key for key, count in counts.items() if count > per_partition / 4]
+        return hot, math.ceil(_PIECES_PER_TASK * max(counts.values(), default=0) / per_partition)
 
 
 def join_lookup(

@@ -33,6 +33,33 @@ def next_batch(repos: DataFrame, n: int = BATCH_SIZE, skip: DataFrame | None = N
     return batch.select("position", "repo_id", "full_name", "stars")
 
 
+def stale(repos: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The stamped repositories whose enrichment no longer describes them, with the reasons.
+
+    A stamped row never returns to the queue by itself. ``sightings`` are normalized hits.
+    """
+    seen = latest(sightings, ["repo_id"], ["hit_id"]).selectExpr(
+        "repo_id", "full_name AS seen_name", "pushed_at AS seen_push"
+    )
+    reasons = """array_compact(array(
+        IF(seen_name != full_name, 'renamed', NULL),
+        IF(greatest(seen_push, pushed_at) > eco_synced_at, 'pushed_since', NULL),
+        IF(eco_subscribers IS NULL, 'no_values', NULL)
+    ))"""
+    return (
+        repos.where("eco_synced_at IS NOT NULL")
+        .join(seen, "repo_id", "left")
+        .selectExpr(
+            "repo_id",
+            "coalesce(seen_name, full_name) AS full_name",
+            "stars",
+            "eco_synced_at",
+            f"{reasons} AS reasons",
+        )
+        .where("size(reasons) > 0")
+    )
+
+
 def attempts(decoded: DataFrame) -> DataFrame:
     """The enrichment attempts of a decoded log, without their contents."""
     return decoded.where(IS_ENRICH).selectExpr(

@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcensus.functions.numbers import or_zero
+from starcensus.sizing import scan_tasks
 
 Order = Sequence[Column | str]
 
-_SALTS = 256
+# Every task passes on its own best rows. No one task is given more than this many to merge.
+MAX_MERGED_ROWS = 10_000_000
+
+_MERGE_GROUPS = 1024
 
 
 def star_order() -> list[Column | str]:
@@ -19,8 +23,22 @@ def star_order() -> list[Column | str]:
     return [or_zero("stars").desc(), "full_name", "repo_id"]
 
 
+def contenders(repos: DataFrame, n: int) -> DataFrame:
+    """The rows with enough stars to be among the first ``n``, however ties are broken.
+
+    The bar is found from the star column alone. As a plain filter it reaches the Parquet scan,
+    which then skips nearly all pages of the wide columns.
+    """
+    best = top_n(repos.select("stars").where("stars > 0"), [F.desc("stars")], n)
+    last = best.where(f"rank = {n}").first()
+    return repos if last is None else repos.where(f"stars >= {last.stars}")
+
+
 def top_n(rows: DataFrame, order: Order, n: int, rank: str = "rank") -> DataFrame:
-    """The first ``n`` rows, numbered from 1. Every task passes on only its own first ``n``."""
+    """The first ``n`` rows, numbered from 1. Nothing is sorted but each task's own first ``n``."""
+    if n * scan_tasks(rows) > MAX_MERGED_ROWS:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.coalesce(max(MAX_MERGED_ROWS // n, cores))
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).select(position.alias(rank), "*")
 
@@ -31,15 +49,18 @@ def top_per_group(
     """The first ``n`` rows of each group, numbered from 1.
 
     For a small ``n`` Spark applies the limit in every task before the shuffle, so a hot group
-    reaches its reducer already cut down. Above Spark's threshold for that, a salted pass does it.
+    reaches its reducer already cut down. Where even that is too much, or ``n`` is too large for
+    it, the groups are first cut down in many separate parts.
     """
 
-    def first_rows(source: DataFrame, *group: Column | str) -> DataFrame:
+    def first_rows(source: DataFrame, *group: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return source.withColumn(rank, position).where(f"{rank} <= {n}")
 
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_rows(rows, *keys, F.pmod(F.xxhash64(*rows.columns), _SALTS))
+    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if n > threshold or n * scan_tasks(rows) > MAX_MERGED_ROWS:
+        parts = rows.withColumn("_part", F.spark_partition_id() % _MERGE_GROUPS)
+        rows = first_rows(parts, *keys, "_part").drop("_part")
     return first_rows(rows, *keys)
 
 

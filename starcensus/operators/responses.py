@@ -17,6 +17,7 @@ from starcensus.functions.times import parse_time
 from starcensus.operators.ranking import latest
 from starcensus.schemas import BOUND_COLUMNS, QUARANTINE
 from starcensus.scope import RESULT_CAP
+from starcensus.sizing import spread
 
 IS_SEARCH = "source = 'search'"
 IS_ENRICH = "source = 'enrich'"
@@ -80,7 +81,7 @@ _VALUES_FROM_DOCUMENT = (
 
 
 def decode(log: DataFrame) -> DataFrame:
-    """Parse the bodies of a fetch log. Every row is kept, and nothing is shuffled.
+    """Parse the bodies of a fetch log. Every row is kept.
 
     Adds ``listing`` (a search page), ``document`` (metadata), ``valid`` and ``answered``. The
     raw body stays only where it was rejected.
@@ -92,7 +93,8 @@ def decode(log: DataFrame) -> DataFrame:
     valid = "(listing IS NOT NULL OR document IS NOT NULL)"
     # Behind a generator the parse runs once. From a plain projection the optimizer would copy it
     # into every filter that looks at the result.
-    return log.select("*", F.inline(F.array(payloads))).withColumns(
+    parsed = spread(log).select("*", F.inline(F.array(payloads)))
+    return parsed.withColumns(
         {
             "body": F.expr(f"IF(status = 200 AND NOT {valid}, body, NULL)"),
             "valid": F.expr(valid),
@@ -111,6 +113,33 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return unusable.select(*QUARANTINE.columns).dropDuplicates(["seq"])
 
 
+def rejection_reasons(decoded: DataFrame) -> DataFrame:
+    """Per service, how many bodies were rejected for which reason, with one to look up.
+
+    A rise in ``wrong_shape`` means that the service changed its format, in ``cut_off`` that
+    transfers break, and in ``markup`` that something answers in the service's place.
+    """
+    reason = r"""CASE
+        WHEN body IS NULL OR body RLIKE r'\A\s*+\z' THEN 'empty'
+        WHEN body RLIKE r'\A\s*+<' THEN 'markup'
+        WHEN body NOT RLIKE r'\A\s*+\{' THEN 'not_an_object'
+        WHEN length(replace(structure, '}')) > length(replace(structure, '{')) THEN 'cut_off'
+        ELSE 'wrong_shape'
+    END"""
+    without_strings = F.regexp_replace("body", r'(?s)"(?:[^"\\]++|\\.)*+"?', "")
+    return (
+        rejected(decoded)
+        .withColumn("structure", without_strings)
+        .groupBy("source", F.expr(reason).alias("reason"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.min("fetched_at").alias("first_at"),
+            F.max("fetched_at").alias("last_at"),
+            F.max("seq").alias("last_seq"),
+        )
+    )
+
+
 def classify(decoded: DataFrame) -> DataFrame:
     """Each attempt's outcome, and whether trying again could change it."""
     outcome = f"""CASE

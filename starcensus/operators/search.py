@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from starcensus.functions.text import or_empty, search_phrase
 from starcensus.operators.joins import fits_broadcast, join_lookup
 from starcensus.operators.ranking import star_order, top_n, top_per_group
-from starcensus.operators.summaries import RANKING_SIZE, tally
+from starcensus.operators.summaries import tally
 from starcensus.schemas import SEARCH_INDEX
+from starcensus.sizing import spread
 
 RESULTS_SHOWN = 40
 
@@ -90,7 +91,7 @@ class SavedFilters:
             F.expr("array('language:' || language, 'text:')"),
             F.transform(phrases_in_row, lambda phrase: F.concat(F.lit("text:"), phrase)),
         )
-        with_text = rows.withColumn("text", _searched_text(fold_topics))
+        with_text = spread(rows).withColumn("text", _searched_text(fold_topics))
         offered = with_text.withColumn("anchor", F.explode(anchors))
         filed = self._filters.withColumn("anchor", anchor)
         if fits_broadcast(filed):
@@ -122,15 +123,13 @@ def search_results(rows: DataFrame, searches: DataFrame, n: int = RESULTS_SHOWN)
     return filters.per_search(_first_matches(filters.match(rows), n))
 
 
-def fallback_results(
-    rows: DataFrame, searches: DataFrame, within: int = RANKING_SIZE, n: int = RESULTS_SHOWN
-) -> DataFrame:
-    """What the site answers without its index: matches among the top ``within`` rows only.
+def fallback_results(top: DataFrame, searches: DataFrame, n: int = RESULTS_SHOWN) -> DataFrame:
+    """What the site answers without its index: matches among the ``summaries.leaders`` only.
 
     In this mode the site looks for the phrase in topics as they are stored, not lower-cased.
     """
     filters = SavedFilters(searches)
-    found = filters.match(rows.orderBy(*star_order()).limit(within), fold_topics=False)
+    found = filters.match(top, fold_topics=False)
     counted = found.withColumn("total", F.count("*").over(Window.partitionBy("filter_id")))
     return filters.per_search(_first_matches(counted, n, "total"))
 

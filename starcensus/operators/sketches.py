@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,16 +23,28 @@ def owners_per_topic(repos: DataFrame) -> DataFrame:
     )
 
 
-def star_quantiles(repos: DataFrame, rank_error: float = 0.0001) -> DataFrame:
-    """The median, 90th and 99th percentile of stars per language, and for all (null)."""
-    quantiles = F.percentile_approx("stars", [0.5, 0.9, 0.99], round(1 / rank_error))
-    return (
+def star_quantiles(repos: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of stars per language, and for all languages together (null).
+
+    Stars take few different values, so their histogram is the sketch. Unlike a quantile summary
+    it has no error, and it is merged by many tasks rather than by one per language.
+    """
+    histogram = (
         repos.where("stars IS NOT NULL")
         .selectExpr("coalesce(language, '') AS language", "stars")
-        .rollup("language")
-        .agg(F.count("*").alias("repos"), quantiles.alias("at"))
-        .selectExpr("language", "repos", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+        .groupingSets([["language", "stars"], ["stars"]], "language", "stars")
+        .count()
+        .selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY language ORDER BY stars) AS reached",
+            "sum(count) OVER (PARTITION BY language) AS repos",
+        )
     )
+    quantiles = [
+        F.expr(f"min(IF(100 * reached >= {percent} * repos, stars, NULL)) AS p{percent}")
+        for percent in percentiles
+    ]
+    return histogram.groupBy("language", "repos").agg(*quantiles)
 
 
 def frequent_topics(hits: DataFrame, min_share: float = 0.0015) -> DataFrame:

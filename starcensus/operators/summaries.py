@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcensus.functions.numbers import share_of_max, total
 from starcensus.operators.checkpoints import done_leaves
-from starcensus.operators.ranking import star_order, top_n
+from starcensus.operators.ranking import contenders, star_order, top_n
 from starcensus.schemas import SEARCH_INDEX
 
 RANKING_SIZE = 1000
@@ -53,7 +53,7 @@ def ranking_rows(repos: DataFrame) -> DataFrame:
 
 def leaders(repos: DataFrame, n: int = RANKING_SIZE) -> DataFrame:
     """The ``ranking_rows`` of the ``n`` most-starred repositories, with their ``rank``."""
-    return top_n(ranking_rows(repos), star_order(), n)
+    return top_n(ranking_rows(contenders(repos, n)), star_order(), n)
 
 
 def top_repos(repos: DataFrame, n: int = RANKING_SIZE) -> DataFrame:

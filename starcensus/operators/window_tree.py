@@ -24,6 +24,7 @@ from starcensus.operators.joins import join_lookup
 from starcensus.operators.population import in_scope
 from starcensus.schemas import BOUNDS
 from starcensus.scope import Scope
+from starcensus.sizing import spread
 from starcensus.sources.scratch import materialize
 
 _OWN_BOUNDS = window(*BOUNDS)
@@ -119,7 +120,7 @@ def completed_subtrees(recorded: DataFrame, scope: Scope) -> DataFrame:
     path = _path_to_corner(_star_levels(scope) + _day_levels(scope))
     above = f"slice(path, 1, int(greatest(array_position(path, {_OWN_BOUNDS}) - 1, 0)))"
     ancestors = (
-        _with_root(recorded, "star_min", scope)
+        _with_root(spread(recorded), "star_min", scope)
         .selectExpr(*BOUNDS, "total_count", f"{path} AS path")
         .selectExpr(*BOUNDS, "total_count", f"posexplode({above}) AS (level, node)")
     )

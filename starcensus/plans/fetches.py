@@ -28,6 +28,17 @@ def classify_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.classify(Dataset(spark, data_dir).decoded_log())
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why responses go to quarantine."""
+    return responses.rejection_reasons(Dataset(spark, data_dir).decoded_log())
+
+
+def stale_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stamped repositories that are worth enriching again, and why."""
+    data = Dataset(spark, data_dir)
+    return queue.stale(data.repos(), responses.normalize_hits(data.search_hits()))
+
+
 def next_enrichment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's next pending repositories, without the current run's failures."""
     data = Dataset(spark, data_dir)

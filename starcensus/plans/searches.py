@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.jobs import search_index
 from starcensus.operators import facets, search
-from starcensus.operators.summaries import ranking_rows
+from starcensus.operators.summaries import leaders, ranking_rows
 from starcensus.sources.dataset import Dataset
 from starcensus.sources.scratch import scratch_path
 
@@ -44,7 +44,8 @@ def saved_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fallback_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved filters as the site answers them without its index."""
-    return search.fallback_results(*_rows_and_searches(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return search.fallback_results(leaders(data.repos()), data.saved_searches())
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from starcensus.operators import (
     window_checks,
     window_tree,
 )
+from starcensus.operators.joins import join_lookup
 from starcensus.plans.period import AS_OF, SCOPE
 from starcensus.schemas import WINDOW_MARKS
 from starcensus.sources.dataset import Dataset
@@ -78,7 +79,7 @@ def completed_subtrees(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_capped_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported repository with the shard that it was written to."""
     release = shards.export_shards(spark, data_dir, scratch_path(spark, "shards"), SCOPE)
-    written = shards.read_shards(release).join(shards.read_manifest(release), "shard")
+    written = join_lookup(shards.read_shards(release), shards.read_manifest(release), ["shard"])
     return written.select("repo_id", *shards.MANIFEST.columns)
 
 

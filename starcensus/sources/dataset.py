@@ -8,7 +8,7 @@ from starcensus import schemas
 from starcensus.operators.responses import decode
 from starcensus.schemas import Table
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import read_landed, spread
+from starcensus.sources.landing import read_landed
 from starcensus.sources.migration import migrate, read_as_stored
 from starcensus.sources.scratch import scratch_path
 
@@ -37,7 +37,7 @@ class Dataset:
         return self._landed(schemas.FETCH_LOG)
 
     def decoded_log(self) -> DataFrame:
-        return decode(spread(self.fetch_log()))
+        return decode(self.fetch_log())
 
     def search_hits(self) -> DataFrame:
         return self._landed(schemas.SEARCH_HITS)

@@ -21,12 +21,6 @@ def read_landed(
     return spark.read.load(str(path), file_format, table.ddl, **_OPTIONS)
 
 
-def spread(landed: DataFrame) -> DataFrame:
-    """Deal the rows of a few large files out to all cores, ahead of costly work on each row."""
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    return landed.repartition(cores) if 4 * landed.rdd.getNumPartitions() <= cores else landed
-
-
 def stream_landed(
     spark: SparkSession,
     path: str,

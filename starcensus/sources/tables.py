@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starcensus.operators.ranking import latest
 from starcensus.schemas import Table
-from starcensus.session import estimated_bytes, run_together
+from starcensus.session import run_together
+from starcensus.sizing import source_bytes
 from starcensus.sources.migration import migrate, read_as_stored
 from starcensus.sources.versions import Versions
 
@@ -26,7 +27,8 @@ REWRITE_SHARE = 0.2
 class Layout:
     """Where a table's rows are: a base, then change sets whose rows replace earlier ones by key.
 
-    An imported base was written by another program, possibly in an older schema.
+    An imported base was written by another program, possibly in an older schema. It has no
+    change sets: its first change rewrites it.
     """
 
     table: Table
@@ -75,11 +77,10 @@ class TableFolder:
 
     def is_small_change(self, table: Table, written: DataFrame) -> bool:
         """Whether some written rows are so few beside a table that it should not be rewritten."""
-        if table.name not in self._layouts:
+        if not self.is_current(table):
             return False
-        layout = self._layouts[table.name]
-        base = self._import(layout.base) if layout.imported else self._part(table, layout.base)
-        return estimated_bytes(written) < REWRITE_SHARE * estimated_bytes(base)
+        base = self._part(table, self._layouts[table.name].base)
+        return source_bytes(written) < REWRITE_SHARE * source_bytes(base)
 
     def read(self, table: Table, default: DataFrame | None = None) -> DataFrame:
         """The table in the current schema. A missing one is ``default``, or else empty."""
@@ -88,9 +89,9 @@ class TableFolder:
         return table.empty(self.spark) if default is None else default
 
     def read_unmigrated(self, table: Table) -> DataFrame:
-        """Like ``read``, but an untouched import keeps its own columns and its list text."""
+        """Like ``read``, but an import keeps its own columns and its list text."""
         layout = self._layouts.get(table.name)
-        if layout and layout.imported and not layout.changes:
+        if layout and layout.imported:
             return self._import(layout.base)
         return self.read(table)
 
@@ -149,7 +150,7 @@ class TableFolder:
         if old is None:
             return self._replaced(table, rows)
         new = old.with_changes([*old.changes, self._write(table, rows)])
-        if len(new.changes) < MAX_CHANGE_SETS:
+        if len(new.changes) < MAX_CHANGE_SETS and not old.imported:
             return new
         if not self.is_small_change(table, self._part(table, *new.changes)):
             return self._replaced(table, self._read(table, new))

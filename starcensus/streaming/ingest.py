@@ -64,13 +64,12 @@ def stream_enrich(
     def fold(decoded: DataFrame) -> None:
         answers = responses.answers(decoded)
         newer = materialize(later_than(answers, catalog.read(ANSWERED_AT), ["full_name"], ["seq"]))
-        catalog.commit(
-            upsert={
-                REPOS: merge.apply_answers(catalog.repos(), newer, only_changed=True),
-                ANSWERED_AT: newer,
-                QUARANTINE: responses.rejected(decoded),
-            }
-        )
+        replace, upsert = {}, {ANSWERED_AT: newer, QUARANTINE: responses.rejected(decoded)}
+        if catalog.is_small_change(REPOS, newer):
+            upsert[REPOS] = merge.apply_answers(catalog.repos(), newer, only_changed=True)
+        else:
+            replace[REPOS] = merge.apply_answers(catalog.repos(), newer)
+        catalog.commit(replace, upsert)
 
     log = options.read(spark, landing_dir, FETCH_LOG)
     settling = log.where(f"{responses.IS_ENRICH} AND status IN (200, 404)")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.schemas import Table
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import spread, stream_landed
+from starcensus.sources.landing import stream_landed
 from starcensus.sources.scratch import materialize, temporary_scratch
 from starcensus.sources.tables import TableFolder
 
@@ -62,7 +62,7 @@ def fold_stream(
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         with in_batch, temporary_scratch(state.spark):
             # Folds read a batch several times, and want the main session's adaptive execution.
-            fold(materialize(decode(spread(batch)) if decode else batch, state.spark))
+            fold(materialize(decode(batch) if decode else batch, state.spark))
 
     polling = {"processingTime": f"{round(options.poll_s * 1000)} milliseconds"}
     writer = (

@@ -110,6 +110,15 @@ def test_top_per_group_with_and_without_the_salted_pass(cluster, n):
     assert first.count() == 4000 + n
 
 
+def test_very_many_tasks_merge_their_best_rows_in_two_steps(cluster, monkeypatch):
+    rows, order = skewed(cluster, 6000), [F.desc("id")]
+    monkeypatch.setattr(ranking, "scan_tasks", lambda rows: 10_000_000)
+    overall, grouped = ranking.top_n(rows, order, 2), ranking.top_per_group(rows, ["key"], order, 2)
+    assert "Coalesce" in physical_plan(overall) and "_part" in physical_plan(grouped)
+    assert values(overall, "rank", "id") == [(1, 5999), (2, 5998)]
+    assert values(grouped.where("key = 0"), "rank", "id") == [(1, 5997), (2, 5994)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = list(range(300))
     random.Random(4).shuffle(chain)

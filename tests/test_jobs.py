@@ -120,13 +120,15 @@ def test_a_crawl_goes_on_where_it_stopped(spark, landing, folder):
     "job", [listing.enumerate_catalog, enrichment.enrich_catalog, crawl.crawl_catalog]
 )
 def test_a_small_log_is_upserted_with_the_same_result(spark, tmp_path, odd_dir, monkeypatch, job):
+    Catalog(spark, odd_dir).branch(tmp_path / "base")
+    base = maintenance.migrate_catalog(spark, tmp_path / "base")
     results = []
     for share, keeps_base in ((0, False), (1000, True)):
         monkeypatch.setattr(tables, "REWRITE_SHARE", share)
-        Catalog(spark, odd_dir).branch(tmp_path / str(share))
+        base.branch(tmp_path / str(share))
         job(spark, odd_dir / "fetch_log.parquet", tmp_path / str(share))
         repos = Catalog(spark, tmp_path / str(share)).repos()
-        assert any(str(odd_dir) in file for file in repos.inputFiles()) == keeps_base
+        assert (set(base.repos().inputFiles()) <= set(repos.inputFiles())) == keeps_base
         results.append(repos.collect())
     assert_same_rows(*results)
 

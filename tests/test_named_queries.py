@@ -66,6 +66,7 @@ def test_a_missing_folder_is_an_error_rather_than_an_empty_result(spark, tmp_pat
     ("name", "expected"),
     [
         ("top_repos", "TakeOrderedAndProject(limit=1000"),
+        ("top_repos", "GreaterThanOrEqual(stars,"),
         ("topic_counts", "ReadSchema: struct<stars:int,topics:string>"),
         ("language_distribution", "ReadSchema: struct<stars:int,language:string>"),
         ("select_population", "GreaterThanOrEqual(stars,10)"),
