@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -102,8 +103,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.write.parquet(args.save)
     else:
         as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        for (line,) in result.select(as_json).toLocalIterator():
-            print(line)
+        with suppress(BrokenPipeError):  # the reader, such as head, has had enough
+            for (line,) in result.select(as_json).toLocalIterator():
+                print(line)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -78,7 +78,7 @@ def publish_site(spark: SparkSession, catalog_dir: str, out_dir: str, as_of: dat
 def read_document(release: Folder, name: str) -> DataFrame:
     """A published document: one row per element if it is a list, else one row."""
     return release.spark.read.json(
-        release.path(name), schema=DOCUMENTS[name], multiLine=True, mode="FAILFAST"
+        release.pattern(name), schema=DOCUMENTS[name], multiLine=True, mode="FAILFAST"
     )
 
 

@@ -46,4 +46,4 @@ def write_index(repos: DataFrame, release: Folder) -> None:
 
 
 def read_index(release: Folder) -> DataFrame:
-    return release.spark.read.schema(SEARCH_INDEX.ddl).parquet(release.path(INDEX_NAME))
+    return release.read_table(SEARCH_INDEX, INDEX_NAME)

@@ -58,12 +58,12 @@ def export_shards(
 
 
 def read_manifest(release: Folder) -> DataFrame:
-    return release.spark.read.schema(MANIFEST.ddl).parquet(release.path(MANIFEST.name))
+    return release.read_table(MANIFEST, MANIFEST.name)
 
 
 def read_shards(release: Folder) -> DataFrame:
     """All exported rows with their ``shard``."""
-    return release.spark.read.schema(SHARDS.ddl).parquet(release.path(SHARDS.name))
+    return release.read_table(SHARDS, SHARDS.name)
 
 
 def read_range(release: Folder, wanted: Scope) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from starcensus.schemas import Table
 
 
 class Folder:
@@ -22,6 +25,14 @@ class Folder:
     def path(self, name: str = ".") -> str:
         return self._at(name).toString()
 
+    def pattern(self, name: str = ".") -> str:
+        """The path for Spark's readers, which would take ``[`` or ``*`` in it for a wildcard."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path(name))
+
+    def read_table(self, table: Table, *names: str) -> DataFrame:
+        """Parquet data that was written in a table's schema."""
+        return self.spark.read.schema(table.ddl).parquet(*map(self.pattern, names))
+
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._at(name))
 

@@ -79,7 +79,7 @@ class TableFolder:
         """Whether some written rows are so few beside a table that it should not be rewritten."""
         if not self.is_current(table):
             return False
-        base = self._part(table, self._layouts[table.name].base)
+        base = self.folder.read_table(table, self._layouts[table.name].base)
         return source_bytes(written) < REWRITE_SHARE * source_bytes(base)
 
     def read(self, table: Table, default: DataFrame | None = None) -> DataFrame:
@@ -152,7 +152,7 @@ class TableFolder:
         new = old.with_changes([*old.changes, self._write(table, rows)])
         if len(new.changes) < MAX_CHANGE_SETS and not old.imported:
             return new
-        if not self.is_small_change(table, self._part(table, *new.changes)):
+        if not self.is_small_change(table, self.folder.read_table(table, *new.changes)):
             return self._replaced(table, self._read(table, new))
         return old.with_changes([self._write(table, self._changed_rows(table, new.changes))])
 
@@ -165,27 +165,24 @@ class TableFolder:
         if layout.imported:
             base = migrate(self._import(layout.base), table)
         else:
-            base = self._part(table, layout.base)
+            base = self.folder.read_table(table, layout.base)
         if not layout.changes:
             return base
-        changed_keys = self._part(table, *layout.changes).select(*table.key)
+        changed_keys = self.folder.read_table(table, *layout.changes).select(*table.key)
         unchanged = base.join(changed_keys, list(table.key), "left_anti")
         return self._changed_rows(table, layout.changes).unionByName(unchanged)
 
     def _changed_rows(self, table: Table, changes: Sequence[str]) -> DataFrame:
         if len(changes) == 1:
-            return self._part(table, changes[0])
+            return self.folder.read_table(table, changes[0])
         numbered = [
-            self._part(table, name).withColumn("_change_set", F.lit(number))
+            self.folder.read_table(table, name).withColumn("_change_set", F.lit(number))
             for number, name in enumerate(changes)
         ]
         stacked = reduce(DataFrame.unionByName, numbered)
         return latest(stacked, table.key, ["_change_set"]).drop("_change_set")
 
-    def _part(self, table: Table, *names: str) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(*map(self.folder.path, names))
-
     def _import(self, name: str) -> DataFrame:
         if name not in self._imports:
-            self._imports[name] = read_as_stored(self.spark, self.folder.path(name))
+            self._imports[name] = read_as_stored(self.spark, self.folder.pattern(name))
         return self._imports[name]

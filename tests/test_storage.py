@@ -77,6 +77,12 @@ def test_a_branch_leaves_its_origin_alone(spark, tmp_path):
     assert values(TableFolder(spark, tmp_path / "origin").read(PAIRS), "value") == [1, 2]
 
 
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    folder = TableFolder(spark, tmp_path / "tables [1]*")
+    folder.commit({PAIRS: pairs(spark, (1, 1))})
+    assert values(folder.read(PAIRS), "value") == [1]
+
+
 def test_a_release_counts_only_when_it_is_complete(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_release(spark, tmp_path)
