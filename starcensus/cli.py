@@ -94,7 +94,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     args.as_of = vars(args).get("as_of") or datetime.now(timezone.utc)
     try:
-        result = args.run(spark or build_session(args.master), args)
+        result = args.run(spark or build_session(args.master, dict(args.conf)), args)
     except (AnalysisException, FileNotFoundError, FileExistsError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if not isinstance(result, DataFrame):
@@ -111,6 +111,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starcensus", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable[[SparkSession, Args], object], options: str) -> None:
@@ -287,6 +288,11 @@ def _streamed(stream: Callable, folders: str) -> Callable[[SparkSession, Args],
     return run
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _scope(args: Args) -> Scope:
     return Scope(
         min_stars=args.min_stars,

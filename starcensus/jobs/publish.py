@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.functions.times import as_utc
 from starcensus.jobs.search_index import INDEX_NAME, read_index, write_index
-from starcensus.operators import health
 from starcensus.operators.coverage import coverage_grid
+from starcensus.operators.health import dds_histogram, file_adoption, health_summary
 from starcensus.operators.summaries import (
     catalog_counts,
     language_distribution,
@@ -156,11 +156,9 @@ def _health(repos: DataFrame) -> dict:
     parts = run_together(
         repos.sparkSession,
         {
-            "summary": lambda: health.health_summary(repos).first().asDict(),
-            "dds_buckets": lambda: _listed(health.dds_histogram(repos), "lo", "lo", "hi", "repos"),
-            "files": lambda: _listed(
-                health.file_rates(repos), "struct(-present, kind)", "kind", "present", "rate"
-            ),
+            "summary": lambda: health_summary(repos).first().asDict(),
+            "dds_buckets": lambda: _listed(dds_histogram(repos), "lo", "lo", "hi", "repos"),
+            "files": lambda: _listed(file_adoption(repos), "rank", "kind", "present", "rate"),
         },
     )
     return parts.pop("summary") | parts

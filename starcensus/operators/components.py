@@ -15,15 +15,16 @@ from starcensus.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` that has a link ``(a, b)`` to another, with its component's least vertex.
 
-    In every pass a vertex merges into the neighbour with the smallest hash. The graph shrinks by
-    a constant factor in expectation, so even a long chain takes logarithmically many passes, and
-    each works on what the last one left.
+    In every pass the vertices draw lots, and each merges into the winner within two links of it.
+    The graph shrinks by a constant factor in expectation, so even a long chain takes
+    logarithmically many passes, and each works only on what the last one left.
     """
     links = materialize(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (vertex, other)"))
     merges = []
     while not links.isEmpty():
-        merges.append(materialize(_merge_targets(links, seed=len(merges))))
-        links = materialize(_contracted(links, merges[-1]))
+        hubs = HotKeys(links, ["vertex"])  # links run both ways, so both ends have the same hubs
+        merges.append(materialize(_winners(links, hubs, seed=len(merges))))
+        links = materialize(_contracted(links, hubs, merges[-1]))
 
     # Follow the merges from the last, smallest graph back to the first.
     roots = merges.pop() if merges else links.toDF("vertex", "target")
@@ -34,20 +35,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_lookup(roots, names, ["target"], spread_by="vertex").select("vertex", "component")
 
 
-def _contracted(links: DataFrame, merged: DataFrame) -> DataFrame:
+def _winners(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Each vertex's ``target``. Looking two links far lets all of a hub's neighbours agree."""
+    lots = ", ".join(
+        f"named_struct('lot', xxhash64({seed}, {end}), 'vertex', {end})"
+        for end in ("vertex", "other")
+    )
+    nearby = links.groupBy("vertex").agg(F.expr(f"min(least({lots})) AS winner"))
+    return (
+        hubs.join(links, nearby, spread_by="other")
+        .groupBy(F.col("other").alias("vertex"))
+        .agg(F.min("winner")["vertex"].alias("target"))
+    )
+
+
+def _contracted(links: DataFrame, hubs: HotKeys, merged: DataFrame) -> DataFrame:
     """Rename one end of every link and turn the link around, twice."""
-    hubs = HotKeys(links, ["vertex"])  # links run both ways, so both ends have the same hubs
     links = links.withColumn("link", F.xxhash64("vertex", "other"))
     for _ in range(2):
         renamed = hubs.join(links, merged, spread_by="link")
         links = renamed.selectExpr("other AS vertex", "target AS other", "link")
     return links.where("vertex != other").drop("link").distinct()
-
-
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """The first pass draws no lots: it ends at once every star around a least vertex."""
-    drawn = ", ".join(
-        f"named_struct('draw', {f'xxhash64({seed}, {end})' if seed else 0}, 'vertex', {end})"
-        for end in ("vertex", "other")
-    )
-    return links.groupBy("vertex").agg(F.expr(f"min(least({drawn})).vertex AS target"))

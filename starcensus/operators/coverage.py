@@ -32,7 +32,9 @@ def coverage_grid(repos: DataFrame, windows: DataFrame, as_of: date) -> DataFram
     Overlapping leaves add up and the share is capped at 1. ``true_coverage`` counts them once.
     """
     density = band_month_density(repos)
-    last_month = density.select(F.greatest(F.max("month"), F.lit(as_of)).alias("last_day"))
+    # Using the counts here too lets both uses of the density share one scan and one shuffle.
+    newest = F.expr("max(IF(repos > 0, month, NULL))")
+    last_month = density.select(F.greatest(newest, F.lit(as_of)).alias("last_day"))
     crawled = _by_month(_by_band(done_leaves(windows))).selectExpr(
         "lo", "month", "bigint(star_max - star_min + 1) * days AS crawled"
     )

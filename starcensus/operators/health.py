@@ -42,20 +42,20 @@ def dds_histogram(repos: DataFrame) -> DataFrame:
     return histogram.withColumn("share", share_of_max(F.col("repos")))
 
 
-def file_rates(repos: DataFrame) -> DataFrame:
+def file_adoption(repos: DataFrame) -> DataFrame:
     """How often each kind of governance file occurs among the usable rows that list any."""
     listing = repos.where(USABLE).selectExpr("posexplode(eco_files) AS (index, kind)")
-    # Every list has exactly one first entry, so the same pass yields the denominator.
+    # Every list has exactly one first entry, even if an empty one, so the same pass yields the
+    # denominator.
     kinds = listing.groupBy("kind").agg(
-        F.count("*").alias("present"), F.expr("count_if(index = 0) AS lists")
+        F.expr("count_if(kind != '') AS present"), F.expr("count_if(index = 0) AS firsts")
+    )
+    rate = round_scaled(F.expr("present / lists"), 3)
+    return (
+        rank_all(kinds, "present", ["kind"], lists=sum_of_all(F.col("firsts")))
+        .where("present > 0")
+        .select("kind", "present", rate.alias("rate"), F.expr("int(rank) AS rank"))
     )
-    rate = round_scaled(F.col("present") / kinds.selectExpr("sum(lists)").scalar(), 3)
-    return kinds.where("kind != ''").select("kind", "present", rate.alias("rate"))
-
-
-def file_adoption(repos: DataFrame) -> DataFrame:
-    """``file_rates``, ranked from the commonest kind."""
-    return rank_all(file_rates(repos), "present", ["kind"]).withColumn("rank", F.expr("int(rank)"))
 
 
 def health_summary(repos: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.schemas import STRING_LIST
 from starcensus.sizing import is_auto_broadcast
 
 BROADCAST_BYTES = 64 * 2**20
@@ -22,11 +21,12 @@ MAX_HOT_KEYS = 1000
 SALT = "_salt"
 _PIECES_PER_TASK = 16
 
-# A generous allowance for one value and its share of the hash table, besides any text.
+# A generous allowance for one value and its share of the hash table, and what varies beyond it.
 _FIELD_BYTES = 24
-_TEXT_BYTES = {
+_VARIABLE_BYTES = {
     "string": "octet_length({0})",
-    STRING_LIST: f"octet_length(concat_ws('', {{0}})) + {_FIELD_BYTES} * array_size({{0}})",
+    "array<string>": "octet_length(concat_ws('', {0})) + 16 * array_size({0})",
+    "array<date>": "4 * array_size({0})",
 }
 
 
@@ -100,19 +100,14 @@ def join_lookup(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat columns and string lists, and tell if it is safe to broadcast."""
-    text = [
-        f"coalesce({_TEXT_BYTES[kind].format(name)}, 0)"
+    """Measure a table of flat columns and lists, and tell if it is safe to broadcast.
+
+    This is for exploded or grouped rows, whose size Spark's own estimate does not see.
+    """
+    variable = [
+        f"coalesce({_VARIABLE_BYTES[kind].format(name)}, 0)"
         for name, kind in rows.dtypes
-        if kind in _TEXT_BYTES
+        if kind == "string" or "<" in kind
     ]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * len(rows.columns)}L", *text])
+    row_bytes = " + ".join([f"{_FIELD_BYTES * len(rows.columns)}L", *variable])
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the rows for a broadcast join if they fit, and for a shuffle join if not.
-
-    This is for exploded rows, whose size Spark's own estimate does not see.
-    """
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starcensus.functions.payloads import METADATA_DOCUMENT, SEARCH_PAGE, strict_json
 from starcensus.functions.times import parse_time
 from starcensus.operators.ranking import latest
-from starcensus.schemas import BOUND_COLUMNS, QUARANTINE
+from starcensus.schemas import BOUND_COLUMNS, ENRICHMENT_VALUES, QUARANTINE
 from starcensus.scope import RESULT_CAP
 from starcensus.sizing import spread
 
@@ -83,8 +83,8 @@ _VALUES_FROM_DOCUMENT = (
 def decode(log: DataFrame) -> DataFrame:
     """Parse the bodies of a fetch log. Every row is kept.
 
-    Adds ``listing`` (a search page), ``document`` (metadata), ``valid`` and ``answered``. The
-    raw body stays only where it was rejected.
+    Adds ``valid``, ``answered``, the struct ``listing`` for a search page, and the enrichment
+    values for a metadata document. The raw body stays only where it was rejected.
     """
     payloads = F.struct(
         _payload(IS_SEARCH, SEARCH_PAGE).alias("listing"),
@@ -94,12 +94,12 @@ def decode(log: DataFrame) -> DataFrame:
     # Behind a generator the parse runs once. From a plain projection the optimizer would copy it
     # into every filter that looks at the result.
     parsed = spread(log).select("*", F.inline(F.array(payloads)))
-    return parsed.withColumns(
-        {
-            "body": F.expr(f"IF(status = 200 AND NOT {valid}, body, NULL)"),
-            "valid": F.expr(valid),
-            "answered": F.expr(f"document IS NOT NULL OR {IS_ENRICH} AND status <=> 404"),
-        }
+    return parsed.selectExpr(
+        "* EXCEPT (body, document)",
+        f"IF(status = 200 AND NOT {valid}, body, NULL) AS body",
+        f"{valid} AS valid",
+        f"document IS NOT NULL OR {IS_ENRICH} AND status <=> 404 AS answered",
+        *_VALUES_FROM_DOCUMENT,
     )
 
 
@@ -211,7 +211,7 @@ def normalize_hits(hits: DataFrame) -> DataFrame:
 def documents(decoded: DataFrame) -> DataFrame:
     """The enrichment values of every successful metadata response; all null if it is invalid."""
     return decoded.where(f"status = 200 AND {IS_ENRICH}").selectExpr(
-        "seq", "request_key AS full_name", "valid", *_VALUES_FROM_DOCUMENT
+        "seq", "request_key AS full_name", "valid", *ENRICHMENT_VALUES
     )
 
 
@@ -222,7 +222,7 @@ def answers(decoded: DataFrame) -> DataFrame:
         "request_key AS full_name",
         "status",
         "fetched_at AS eco_synced_at",
-        *_VALUES_FROM_DOCUMENT,
+        *ENRICHMENT_VALUES,
     )
 
 

@@ -109,7 +109,7 @@ def scan(
         blocks.groupBy(*group)
         .agg(*[block_summary(measure).alias(name) for name, measure in carried.items()])
         .withColumns({name: over_blocks(measure, name) for name, measure in carried.items()})
-        .dropna(how="all", subset=list(carried))
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in carried))
     )
     in_block = earlier(group, order)
     near = {name: of.aggregate(of.value).over(in_block) for name, of in measures.items()}
@@ -117,13 +117,13 @@ def scan(
     return blocks.withColumns(near).join(carry_over, group, "left").withColumns(both).drop(*carried)
 
 
-def rank_all(rows: DataFrame, score: str, ties: Sequence[str], rank: str = "rank") -> DataFrame:
-    """Number all rows from 1, by an integer ``score`` descending and then by ``ties``."""
+def rank_all(rows: DataFrame, score: str, ties: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add a ``rank`` from 1 over all rows, by an integer ``score`` descending, then by ``ties``."""
     order = ["_negated", *ties]
     blocks = range_blocks(rows.withColumn("_negated", F.expr(f"-bigint({score})")), order)
     return (
-        scan(blocks, [], order, _ahead=sum_before(F.lit(1)))
-        .withColumn(rank, F.expr("_ahead + 1"))
+        scan(blocks, [], order, _ahead=sum_before(F.lit(1)), **measures)
+        .withColumn("rank", F.expr("_ahead + 1"))
         .drop("_negated", "_ahead", BLOCK)
     )
 

@@ -18,6 +18,7 @@ from starcensus.operators.components import connected_components
 from starcensus.operators.joins import HotKeys, fits_broadcast, join_lookup
 from starcensus.operators.ranking import top_per_group
 from starcensus.operators.summaries import tally
+from starcensus.sizing import useful_tasks
 from starcensus.sources.scratch import materialize
 
 SHORT_LIST = 64
@@ -99,7 +100,7 @@ def topic_centrality(repos: DataFrame, iterations: int = 20, damping: float = 0.
     if few_topics:
         # With broadcast scores and links that lie with their target, an iteration needs no
         # shuffle. A target has at most one link per topic, so none can be too large for its task.
-        links = links.repartition("target").persist()
+        links = links.repartition(useful_tasks(links), "target").persist()
 
     def inflow(shares: DataFrame) -> DataFrame:
         if few_topics:

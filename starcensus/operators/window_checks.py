@@ -7,19 +7,11 @@ from pyspark.sql import functions as F
 
 from starcensus.functions.windows import area, window
 from starcensus.operators.checkpoints import done_leaves
-from starcensus.operators.joins import broadcast_if_small
-from starcensus.operators.placement import (
-    HAS_AREA,
-    WindowGrid,
-    day_tile,
-    star_tile,
-    with_day,
-    with_star_tiles,
-    with_tiles,
-)
+from starcensus.operators.placement import HAS_AREA, WindowGrid, with_day
 from starcensus.operators.population import searchable
 from starcensus.schemas import BOUNDS
 from starcensus.scope import RESULT_CAP, Scope
+from starcensus.sizing import spread
 from starcensus.sources.scratch import materialize
 
 
@@ -72,34 +64,33 @@ def uncovered_repos(repos: DataFrame, windows: DataFrame, scope: Scope) -> DataF
 def overlapping_leaves(windows: DataFrame) -> DataFrame:
     """The finished leaves that share points with others.
 
-    Two leaves meet in one tile only, that of the lowest corner of what they share. They are
-    counted where they meet, so no pair is ever shuffled or has to be deduplicated.
+    Leaves are not paired with each other. Repeated crawls leave *families* of leaves that differ
+    only in their last day, and a leaf is compared with a whole family at once, by its sorted end
+    days. So however many leaves crowd on one star range, each meets at most one family per
+    calendar day there, and the results are summed before any shuffle.
     """
     leaves = materialize(done_leaves(windows).where(HAS_AREA).select(*BOUNDS))
-    starts_here = F.col("star_tile") == star_tile("star_min")
-
-    def side(tiles: DataFrame, name: str) -> DataFrame:
-        leaf = F.struct("date_min", "date_max", "star_min", "star_max").alias(name)
-        return tiles.select("star_tile", "day_tile", leaf, starts_here.alias(f"{name}_starts"))
-
-    # "a" is the leaf that starts later, so the shared days begin in its first day tile.
-    tasks = windows.sparkSession.sparkContext.defaultParallelism
-    later = with_star_tiles(leaves.repartition(tasks, *BOUNDS))
-    meetings = (
-        side(later.withColumn("day_tile", day_tile("date_min")), "a")
-        .join(side(broadcast_if_small(with_tiles(leaves)), "b"), ["star_tile", "day_tile"])
-        .where(
-            """(a_starts OR b_starts) AND a.date_min <= b.date_max
-                AND a.star_min <= b.star_max AND b.star_min <= a.star_max AND a > b"""
-        )
-        .selectExpr(
-            """(bigint(least(a.star_max, b.star_max)) - greatest(a.star_min, b.star_min) + 1)
-                * (datediff(least(a.date_max, b.date_max), a.date_min) + 1) AS shared""",
-            "inline(array(a, b))",
-        )
+    family = ["star_min", "star_max", "date_min"]
+    families = leaves.groupBy(*family).agg(
+        F.max("date_max").alias("date_max"),
+        F.sort_array(F.collect_list("date_max"), asc=False).alias("ends"),
+    )
+    is_member = " AND ".join(f"other.{name} = {name}" for name in family)
+    reaching = """IF(element_at(ends, -1) >= other.date_min, size(ends),
+        size(filter(ends, day -> day >= other.date_min)))"""
+    best_end = f"IF({is_member} AND other.date_max = date_max, get(ends, 1), date_max)"
+    shared = window(
+        "greatest(other.star_min, star_min)",
+        "least(other.star_max, star_max)",
+        "greatest(other.date_min, date_min)",
+        f"least(other.date_max, {best_end})",
     )
     return (
-        meetings.groupBy(*BOUNDS)
-        .agg(F.count("*").alias("overlaps"), F.max("shared").alias("largest_shared"))
+        WindowGrid(families)
+        .overlapping(spread(leaves))
+        .selectExpr("other.*", f"{reaching} - int({is_member}) AS met", f"{area(shared)} AS shared")
+        .where("met > 0")
+        .groupBy(*BOUNDS)
+        .agg(F.sum("met").alias("overlaps"), F.max("shared").alias("largest_shared"))
         .selectExpr("*", f"largest_shared = {area(window(*BOUNDS))} AS redundant")
     )

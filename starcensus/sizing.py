@@ -29,12 +29,18 @@ def is_auto_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def useful_tasks(rows: DataFrame) -> int:
+    """How many tasks the rows are worth: all cores unless they are tiny, and more if large."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, source_bytes(rows) // _MIN_TASK_BYTES), scan_tasks(rows))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input too small to occupy the cores out to them, ahead of costly work per row."""
-    size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, size // _MIN_TASK_BYTES)
-    given = size // max(_settings(rows).filesOpenCostInBytes(), 1) + 1
-    return rows.repartition(wanted) if wanted > 2 * given else rows
+    settings = _settings(rows)
+    split_bytes = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+    splits, wanted = source_bytes(rows) // max(split_bytes, 1) + 1, useful_tasks(rows)
+    return rows.repartition(wanted) if wanted > 2 * splits else rows
 
 
 def _size_of(plan) -> int:

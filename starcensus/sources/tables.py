@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcensus.operators.ranking import latest
 from starcensus.schemas import Table
 from starcensus.session import run_together
-from starcensus.sizing import source_bytes
+from starcensus.sizing import scan_tasks, source_bytes
 from starcensus.sources.migration import migrate, read_as_stored
 from starcensus.sources.versions import Versions
 
@@ -150,11 +150,14 @@ class TableFolder:
         if old is None:
             return self._replaced(table, rows)
         new = old.with_changes([*old.changes, self._write(table, rows)])
-        if len(new.changes) < MAX_CHANGE_SETS and not old.imported:
-            return new
-        if not self.is_small_change(table, self.folder.read_table(table, *new.changes)):
+        changes = self.folder.read_table(table, *new.changes)
+        many = len(new.changes) >= MAX_CHANGE_SETS
+        slows_readers = many or old.imported or scan_tasks(changes) > 1
+        if slows_readers and not self.is_small_change(table, changes):
             return self._replaced(table, self._read(table, new))
-        return old.with_changes([self._write(table, self._changed_rows(table, new.changes))])
+        if many:
+            return old.with_changes([self._write(table, self._changed_rows(table, new.changes))])
+        return new
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         name = self._versions.new_data_folder(table.name)

@@ -11,7 +11,13 @@ from starcensus.schemas import BOUNDS, FETCH_LOG, SEARCH_HITS, WINDOW_MARKS, Tab
 from starcensus.sources.scratch import materialize
 from starcensus.sources.tables import TableFolder
 from starcensus.streaming.ingest import ANSWERED_AT
-from starcensus.streaming.runner import UNTIL_CONSUMED, StreamOptions, fold_stream, starting_from
+from starcensus.streaming.runner import (
+    UNTIL_CONSUMED,
+    StreamOptions,
+    fold_stream,
+    starting_from,
+    stateful_session,
+)
 
 FETCH_RATES = Table(
     "fetch_rates",
@@ -68,7 +74,7 @@ def stream_fetch_rates(
     keeps every ``seq`` that it has seen, on disk.
     """
     state = TableFolder(spark, state_dir)
-    rates = fetch_stats.fetch_rates(options.read(spark, landing_dir, FETCH_LOG))
+    rates = fetch_stats.fetch_rates(options.read(stateful_session(spark), landing_dir, FETCH_LOG))
 
     def fold(changed: DataFrame) -> None:
         state.commit(upsert={FETCH_RATES: changed})

@@ -8,8 +8,7 @@ state and its output as one version. Together that applies each row exactly once
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,16 +64,15 @@ def fold_stream(
             fold(materialize(decode(batch) if decode else batch, state.spark))
 
     polling = {"processingTime": f"{round(options.poll_s * 1000)} milliseconds"}
-    writer = (
+    query = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", state.folder.path(f"checkpoints/{name}"))
         .trigger(**(polling if options.follow else {"availableNow": True}))
         .foreachBatch(on_batch)
+        .start()
     )
-    with _state_on_disk(state.spark):
-        query = writer.start()
     try:
-        query.awaitTermination(options.max_runtime_s)
+        query.awaitTermination(options.max_runtime_s or None)
     finally:
         # Let the batch in hand commit. One that starts after it is cancelled and read again later.
         with in_batch:
@@ -89,14 +87,16 @@ def starting_from(spark: SparkSession, catalog_dir: str, state_dir: str) -> Cata
     return Catalog(spark, state_dir)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with their state off the heap, unless the session chooses a store itself."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a query that uses Spark's state store.
+
+    State goes to disk unless a store was chosen. It gets one partition per core: every batch
+    visits each of them, and their number stays fixed for the life of the checkpoint.
+    """
+    settings = spark.conf
+    inherited = {key: text for key, text in settings.getAll.items() if settings.isModifiable(key)}
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    session = spark.newSession()
+    for key, text in ({_STATE_STORE: _ON_DISK} | inherited | partitions).items():
+        session.conf.set(key, text)
+    return session

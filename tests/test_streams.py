@@ -115,6 +115,15 @@ def test_the_crawl_publishes_its_queue_after_every_batch(spark, tmp_path):
     assert queue_after([attempt(4, "o/r1", 500, run_id="run-2")]) == [4, 2]
 
 
+def test_a_budget_ends_a_backlog_early_and_the_next_run_finishes_it(spark, tmp_path):
+    for key in range(4):
+        landing = land(tmp_path / "landing", [page(key, [item(key)])])
+    hurried = StreamOptions(files_per_batch=1, max_runtime_s=0.5)
+    assert ingest.stream_enumerate(spark, landing, tmp_path / "catalog", hurried).version < 4
+    catalog = ingest.stream_enumerate(spark, landing, tmp_path / "catalog")
+    assert values(catalog.repos(), "repo_id") == [0, 1, 2, 3]
+
+
 def test_a_following_stream_stops_at_its_budget_with_progress_saved(spark, tmp_path):
     landing, folder = land(tmp_path / "landing", [page(1, [item(1)])]), tmp_path / "catalog"
     started = time.monotonic()

@@ -90,6 +90,15 @@ def test_the_cap_loses_rows_only_above_it(spark):
     assert last == [(10, 10, 1001, 1000), (11, 10, 1000, 1000)]
 
 
+def test_a_window_crawled_with_very_many_end_days_is_not_paired_up(spark):
+    first, copies = date(2007, 1, 1), 20_000
+    leaves = [leaf(10, 10, (first, first + timedelta(days))) for days in range(copies)]
+    found = window_checks.overlapping_leaves(frame(spark, CRAWL_WINDOWS, leaves))
+    counted = found.groupBy("overlaps", "redundant").count()
+    others = copies - 1
+    assert values(counted, *counted.columns) == [(others, False, 1), (others, True, others)]
+
+
 @pytest.mark.parametrize("name", ["drain_windows", "uncovered_repos", "overlapping_leaves"])
 def test_windows_that_are_too_many_to_broadcast(cluster, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
