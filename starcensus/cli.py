@@ -27,6 +27,7 @@ from starcensus.plans.registry import named_queries
 from starcensus.scope import BAND_EDGES, FIRST_DAY, RESULT_CAP, STAR_CEILING, Scope
 from starcensus.session import build_session
 from starcensus.sources.catalog import Catalog
+from starcensus.sources.versions import current_release
 from starcensus.streaming import ingest, monitors, sightings
 from starcensus.streaming.runner import POLL_S, StreamOptions
 
@@ -139,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add("export-index", _export_index, "--catalog --out")
     add("export-shards", _export_shards, f"--catalog --out {_SCOPE} --parts")
+    add("release", _release, "--out")
     add("search", _search, "--index --text --language --topic --top")
     add("stats", _stats, "--catalog")
     add("sql", _sql, "statement --catalog --save")
@@ -237,6 +239,11 @@ def _export_shards(spark: SparkSession, args: Args) -> str:
     return shards.export_shards(spark, args.catalog, args.out, _scope(args), args.parts).path()
 
 
+def _release(spark: SparkSession, args: Args) -> str:
+    """Print the folder of the current release, for a deployment to pick up."""
+    return current_release(spark, args.out).path()
+
+
 def _search(spark: SparkSession, args: Args) -> DataFrame:
     """Search an exported index."""
     return search_index.search_index(

@@ -30,7 +30,13 @@ def merge_hits(spark: SparkSession, hits_dir: str, catalog_dir: str) -> DataFram
     """Upsert decoded search items. Returns the written catalog with each row's ``action``."""
     catalog = Catalog(spark, catalog_dir)
     hits = normalize_hits(read_landed(spark, hits_dir, SEARCH_HITS))
-    return _replace_repos(catalog, merge.upsert_repos(catalog.repos(), hits, ["hit_id"]))
+    repos = catalog.repos()
+    if not catalog.is_small_change(REPOS, hits):
+        return _replace_repos(catalog, merge.upsert_repos(repos, hits, ["hit_id"]))
+    changed = materialize(merge.upsert_repos(merge.touched_by(repos, hits), hits, ["hit_id"]))
+    catalog.commit(upsert={REPOS: changed})
+    actions = changed.select("repo_id", "action")
+    return catalog.repos().join(actions, "repo_id", "left").fillna({"action": "kept"})
 
 
 def merge_other_catalog(

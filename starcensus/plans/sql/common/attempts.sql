@@ -1,44 +1,61 @@
--- The distinct log rows, each judged by walking its whole body against the field types.
-field_types AS (
-    SELECT source, kind, unnest(string_split(fields, ' ')) AS field FROM (VALUES
-        ('search', 'OBJECT', '$ $.items[] $.items[].owner $.items[].license'),
-        ('search', 'ARRAY', '$.items $.items[].topics'),
-        ('search', 'BOOLEAN', '$.incomplete_results $.items[].archived $.items[].fork'),
-        ('search', 'bigint', '$.items[].id'),
-        ('search', 'int', '$.total_count $.items[].stargazers_count $.items[].forks_count'),
-        ('search', 'int', '$.items[].open_issues_count $.items[].watchers_count $.items[].size'),
-        ('search', 'time', '$.items[].created_at $.items[].pushed_at $.items[].updated_at'),
-        ('search', 'VARCHAR', '$.items[].full_name $.items[].name $.items[].description'),
-        ('search', 'VARCHAR', '$.items[].owner.login $.items[].language $.items[].topics[]'),
-        ('search', 'VARCHAR', '$.items[].license.spdx_id $.items[].homepage $.items[].html_url'),
-        ('search', 'VARCHAR', '$.items[].default_branch'),
-        ('enrich', 'OBJECT', '$ $.commit_stats $.metadata $.metadata.files'),
-        ('enrich', 'OBJECT', '$.scorecard $.scorecard.data'),
-        ('enrich', 'ARRAY', '$.topics'),
-        ('enrich', 'int', '$.subscribers_count $.tags_count'),
-        ('enrich', 'int', '$.commit_stats.total_commits $.commit_stats.total_committers'),
-        ('enrich', 'number', '$.scorecard.data.score'),
-        ('enrich', 'quotable', '$.commit_stats.dds'),
-        ('enrich', 'VARCHAR', '$.language $.license $.topics[] $.metadata.files.*')
-    ) AS listed(source, kind, fields)
-),
+-- The distinct log rows, each judged by the JSON type of every field that its source names.
 parsed AS (
     SELECT *, IF(
-        status = 200 AND json_valid(body) AND NOT regexp_matches(
+        status = 200 AND json_valid(body) AND regexp_matches(body, '^\s*\{') AND NOT regexp_matches(
             regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf'
         ), body, NULL
     ) AS doc
     FROM (SELECT DISTINCT * FROM fetch_log)
 ),
+fields_by_kind AS (
+    SELECT seq, MAP {
+        'ARRAY': json_extract(doc, ['items']),
+        'BOOLEAN': json_extract(doc, ['incomplete_results']),
+        'int': json_extract(doc, ['total_count'])
+    } AS fields
+    FROM parsed WHERE source = 'search'
+    UNION ALL
+    SELECT seq, MAP {
+        'OBJECT': json_extract(item, ['$', 'owner', 'license']),
+        'ARRAY': json_extract(item, ['topics']),
+        'BOOLEAN': json_extract(item, ['archived', 'fork']),
+        'VARCHAR': json_extract(item, '$.topics[*]') || json_extract(item, [
+            'full_name', 'name', 'description', '$.owner.login', 'language', '$.license.spdx_id',
+            'homepage', 'default_branch', 'html_url'
+        ]),
+        'bigint': json_extract(item, ['id']),
+        'int': json_extract(item, [
+            'stargazers_count', 'forks_count', 'open_issues_count', 'watchers_count', 'size'
+        ]),
+        'time': json_extract(item, ['created_at', 'pushed_at', 'updated_at'])
+    }
+    FROM (SELECT seq, unnest(json_extract(doc, '$.items[*]')) AS item
+          FROM parsed WHERE source = 'search')
+    UNION ALL
+    SELECT seq, MAP {
+        'OBJECT': json_extract(doc, [
+            'commit_stats', 'metadata', '$.metadata.files', 'scorecard', '$.scorecard.data'
+        ]),
+        'ARRAY': json_extract(doc, ['topics']),
+        'VARCHAR': json_extract(doc, ['language', 'license'])
+            || json_extract(doc, '$.topics[*]') || json_extract(doc, '$.metadata.files.*'),
+        'int': json_extract(doc, [
+            'subscribers_count', 'tags_count',
+            '$.commit_stats.total_commits', '$.commit_stats.total_committers'
+        ]),
+        'number': json_extract(doc, ['$.scorecard.data.score']),
+        'quotable': json_extract(doc, ['$.commit_stats.dds'])
+    }
+    FROM parsed WHERE source = 'enrich'
+),
 mistyped AS (
     SELECT seq
     FROM (
-        SELECT seq, source, node.type, node.atom ->> '$' AS text,
-            IF(node.path = '$.metadata.files', '$.metadata.files.*',
-               regexp_replace(replace(node.fullkey, '"', ''), '\[\d+\]', '[]', 'g')) AS field
-        FROM parsed, json_tree(doc) AS node
-    ) JOIN field_types USING (source, field)
-    WHERE (type != 'NULL' OR field = '$') AND CASE kind
+        SELECT seq, kind, json_type(field) AS type, field ->> '$' AS text
+        FROM (SELECT seq, entry.key AS kind, unnest(entry.value) AS field
+              FROM (SELECT seq, unnest(map_entries(fields)) AS entry FROM fields_by_kind))
+    )
+    WHERE type != 'NULL' AND CASE kind
         WHEN 'int' THEN type LIKE '%BIGINT' AND try_cast(text AS int) IS NOT NULL
         WHEN 'bigint' THEN type LIKE '%BIGINT' AND try_cast(text AS bigint) IS NOT NULL
         WHEN 'number' THEN type != 'VARCHAR' AND isfinite(try_cast(text AS double))

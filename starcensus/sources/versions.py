@@ -8,7 +8,6 @@ therefore leaves the last state as it was, and readers are never disturbed by a
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,13 +22,10 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
-        committed = [
-            name for name in self.folder.names("versions") if re.fullmatch(r"\d{10}\.json", name)
-        ]
-        self.number = int(committed[-1].removesuffix(".json")) if committed else 0
-        self.manifest = (
-            json.loads(self.folder.read_text(f"versions/{committed[-1]}")) if committed else {}
-        )
+        self.number = self._newest_number()
+        self.manifest = {}
+        if self.number:
+            self.manifest = json.loads(self.folder.read_text(_manifest_name(self.number)))
 
     def new_data_folder(self, label: str) -> str:
         """A relative name for data of the next version."""
@@ -39,10 +35,21 @@ class Versions:
         """Make a manifest current. Fails if another job has committed since this one opened."""
         draft = f"versions/_draft-{uuid.uuid4().hex}"
         self.folder.write_text(draft, json.dumps(manifest, indent=2))
-        self.folder.put_in_place(draft, f"versions/{self.number + 1:010d}.json")
+        self.folder.put_in_place(draft, _manifest_name(self.number + 1))
         self.number += 1
         self.manifest = manifest
 
+    def _newest_number(self) -> int:
+        for group in reversed(self.folder.names("versions")):
+            if group.isdigit() and (manifests := self.folder.names(f"versions/{group}")):
+                return int(manifests[-1].removesuffix(".json"))
+        return 0
+
+
+def _manifest_name(number: int) -> str:
+    """Manifests are filed by the thousand, so that the newest is found fast after years of them."""
+    return f"versions/{number // 1000:07d}/{number:010d}.json"
+
 
 @contextmanager
 def new_release(spark: SparkSession, path: str) -> Iterator[Folder]:

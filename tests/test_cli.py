@@ -30,7 +30,7 @@ def test_from_landed_files_to_a_search(run, tmp_path):
     assert run("enrich --landing @landing --catalog @catalog --limit 1")[0]["stamped"] == 1
     assert run("sql 'SELECT max(stars) AS most FROM repos' --catalog @catalog") == [{"most": 12}]
     assert run("query topic_counts --data @catalog")[0]["topic"] == "web"
-    run("export-index --catalog @catalog --out @index")
+    assert run("export-index --catalog @catalog --out @index") == run("release --out @index")
     (found,) = run("search --index @index --text R1 --topic web")
     assert (found["full_name"], found["total"]) == ("o/r1", 1)
     assert len(run("superseded --folder @catalog")) >= 2

@@ -140,7 +140,9 @@ def test_decoding_quarantines_by_source(spark, tmp_path, landing):
         assert values(TableFolder(spark, tmp_path / "rejects").read(QUARANTINE), "seq") == expected
 
 
-def test_hits_merge_batch_by_batch(spark, tmp_path, folder):
+@pytest.mark.parametrize("rewrite_share", [0, 1000])
+def test_hits_merge_batch_by_batch(spark, tmp_path, folder, monkeypatch, rewrite_share):
+    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
     maintenance.merge_hits(spark, land(tmp_path / "a", [hit(1, 1), hit(2, 9)], SEARCH_HITS), folder)
     second = land(tmp_path / "b", [hit(3, 9, stargazers_count=4)], SEARCH_HITS)
     assert values(maintenance.merge_hits(spark, second, folder), "repo_id", "stars", "action") == [

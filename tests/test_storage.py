@@ -15,7 +15,7 @@ from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import read_landed
 from starcensus.sources.scratch import materialize, scratch_path, temporary_scratch
 from starcensus.sources.tables import TableFolder
-from starcensus.sources.versions import current_release, new_release
+from starcensus.sources.versions import Versions, current_release, new_release
 from tests.rows import OLD_REPOS, leaf, repo, simple, store, values
 
 PAIRS = Table("pairs", {"key": "bigint", "value": "bigint"}, key=("key",))
@@ -83,6 +83,16 @@ def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
     assert values(folder.read(PAIRS), "value") == [1]
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    versions = Versions(spark, tmp_path)
+    versions.number = 998
+    for note in ("999th", "1000th"):
+        versions.commit({"note": note})
+    (tmp_path / "versions" / "0000002").mkdir()  # as a commit that stopped halfway leaves it
+    reopened = Versions(spark, tmp_path)
+    assert (reopened.number, reopened.manifest) == (1000, {"note": "1000th"})
+
+
 def test_a_release_counts_only_when_it_is_complete(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_release(spark, tmp_path)
