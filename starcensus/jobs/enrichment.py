@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcensus.operators import queue, responses
-from starcensus.operators.joins import join_lookup
+from starcensus.operators.joins import fits_broadcast, join_lookup
 from starcensus.operators.merge import apply_answers
 from starcensus.schemas import QUARANTINE, REPOS
 from starcensus.sources.catalog import Catalog
@@ -69,15 +70,15 @@ def store_answers(
     log = log.where(f"{responses.IS_ENRICH} AND status IN (200, 404)")
     if limit:
         taken = materialize(queue.next_batch(repos, limit))
-        names = taken.selectExpr("full_name AS request_key")
-        log = join_lookup(log, names, ["request_key"], "left_semi", spread_by="seq")
+        requested = taken.selectExpr("full_name AS request_key")
+        if fits_broadcast(requested):
+            log = log.join(F.broadcast(requested), "request_key", "left_semi")
     else:
         taken = queue.pending(repos).select("repo_id", "full_name", "stars")
 
     decoded = materialize(responses.decode(log))
-    answers = responses.latest_answers(decoded)
-    if not limit:
-        answers = answers.join(queue.queued_names(repos), "full_name", "left_semi")
+    names = taken.select("full_name").distinct()
+    answers = responses.latest_answers(decoded).join(names, "full_name", "left_semi")
     replace, upsert = {}, {QUARANTINE: responses.rejected(decoded)}
     if catalog.is_small_change(REPOS, decoded):
         upsert[REPOS] = apply_answers(repos, answers, only_changed=True)

@@ -29,6 +29,7 @@ SEARCH_QUOTA = 30
 ENRICH_QUOTA = 5_000
 POLITE_ENRICH_QUOTA = 15_000
 
+_COPY_SALTS = 64
 _IS_ERROR = f"({IS_NETWORK_ERROR} OR {IS_SERVER_ERROR})"
 
 
@@ -184,9 +185,13 @@ def outage_episodes(log: DataFrame, slot_s: int = 300) -> DataFrame:
 
 def fetch_rates(log: DataFrame, period: str = "1 hour", every: str = "15 minutes") -> DataFrame:
     """Attempts and their results per service and sliding period, of a table or of a stream."""
+    rows = log.select("seq", "source", "status", "fetched_at")
+    if log.isStreaming:
+        # A stream drops copies only after the shuffle. A salted pass first thins out a flood.
+        salted = rows.withColumn("salt", F.spark_partition_id() % _COPY_SALTS)
+        rows = salted.dropDuplicates(["seq", "salt"]).drop("salt")
     return (
-        log.select("seq", "source", "status", "fetched_at")
-        .dropDuplicates(["seq"])
+        rows.dropDuplicates(["seq"])
         .groupBy("source", F.window("fetched_at", period, every)["start"].alias("period_start"))
         .agg(
             F.count("*").alias("attempts"),

@@ -1,7 +1,7 @@
 """Merging listings, enrichment and whole catalogs into a catalog.
 
 A column group is always replaced as a whole, nulls included: a repository that lost its license
-must not keep the old one. Listing never touches enrichment, nor the other way round.
+must not keep the old one. Listing never touches enrichment, nor enrichment listing.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def replay(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFr
     before its repository is lost, and one that comes before a rename stays. Nothing is applied
     step by step: each repository takes the last answer that fell into one of its name spells.
     """
-    moments = answers.select("full_name", "seq")
+    moments = answers.select("full_name", "seq").distinct()
     spells = _name_spells(repos, sightings, moments.select("full_name").distinct())
     last_received = materialize(
         asof_join(spells, moments, "full_name", "seq", row_id="repo_id", event_id="seq")
@@ -124,7 +124,7 @@ def _name_spells(repos: DataFrame, sightings: DataFrame, names: DataFrame) -> Da
     Every sighting starts one, and so does the stored row, with a null ``since``. Stored rows
     are most of the input, so they are narrowed to ``names`` first.
     """
-    seen = sightings.select("repo_id", "full_name", *PAGE_ORDER)
+    seen = sightings.select("repo_id", "full_name", *PAGE_ORDER).distinct()
     sighted = scan(
         serial_blocks(seen, "seq"),
         ["repo_id"],

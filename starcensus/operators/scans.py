@@ -141,7 +141,8 @@ def asof_join(
 
     With ``forward`` it is the first event at or after that time. Events of one instant are
     ordered by ``event_id``. Both sides are merged into one sequence, so the work is a sort of
-    their sum, where a range join would pair all rows and events of a hot key.
+    their sum, where a range join would pair all rows and events of a hot key. Copies cannot be
+    told apart and so cannot be split over tasks; remove them first.
     """
     row_side, event_side = (0, 1) if forward else (1, 0)
     merged = rows.selectExpr("*", f"{row_side} AS _side", f"{row_id} AS _id").unionByName(

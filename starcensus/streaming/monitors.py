@@ -93,7 +93,8 @@ def stream_failing_names(
         names = attempts.select("full_name").distinct()
         answers, answered_before = attempts.where("answered"), state.read(ANSWERED_AT)
         earlier = join_lookup(state.read(FAILURES), names, ["full_name"], "left_semi", "seq")
-        failures = FAILURES.project(attempts.where("NOT answered")).selectExpr("*", "true AS new")
+        failed = FAILURES.project(attempts.where("NOT answered")).distinct()
+        failures = failed.selectExpr("*", "true AS new")
         streaks = materialize(
             queue.since_last_answer(
                 failures.unionByName(earlier, allowMissingColumns=True),
@@ -104,7 +105,7 @@ def stream_failing_names(
         state.commit(
             replace={FAILING_NAMES: untouched.unionByName(queue.failing_names(streaks))},
             upsert={
-                FAILURES: streaks.where("new").distinct(),
+                FAILURES: streaks.where("new"),
                 ANSWERED_AT: later_than(answers, answered_before, ["full_name"], ["seq"]),
             },
         )

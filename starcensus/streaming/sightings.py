@@ -125,10 +125,9 @@ def stream_band_crossings(
         ids = readings.select("repo_id").distinct()
         known = state.read(LAST_READINGS).join(ids, "repo_id", "left_semi")
         last_ids = known.selectExpr("repo_id", "hit_id AS last_id")
-        unseen = join_lookup(readings, last_ids, ["repo_id"], "left", "hit_id").where(
-            "last_id IS NULL OR hit_id > last_id"
-        )
-        series = known.unionByName(unseen.drop("last_id"))
+        placed = join_lookup(readings.distinct(), last_ids, ["repo_id"], "left", "hit_id")
+        unseen = placed.where("last_id IS NULL OR hit_id > last_id").drop("last_id")
+        series = known.unionByName(unseen)
         state.commit(
             upsert={
                 CROSSINGS: history.band_crossings(series),
