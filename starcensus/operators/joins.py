@@ -9,7 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.sizing import is_auto_broadcast
+from starcensus.sizing import is_auto_broadcast, source_bytes
+from starcensus.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -48,7 +49,7 @@ class HotKeys:
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: str = "repo_id"
     ) -> DataFrame:
         """Join with salt, unless the lookup is so small that Spark will not shuffle at all."""
-        keys = self._keys
+        lookup, keys = with_known_size(lookup), self._keys
         if not is_auto_broadcast(lookup):
             rows, lookup, keys = self.salt(rows, lookup, spread_by)
         return rows.join(lookup, keys, how).drop(SALT)
@@ -99,6 +100,15 @@ def join_lookup(
     return HotKeys(rows, keys).join(rows, lookup, how, spread_by)
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Write the rows down if Spark would otherwise broadcast them on a guess.
+
+    Spark sizes a few columns of a large table by their types alone, and can be far too low.
+    """
+    is_guess = source_bytes(rows) > BROADCAST_BYTES and is_auto_broadcast(rows)
+    return materialize(rows) if is_guess else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of flat columns and lists, and tell if it is safe to broadcast.
 

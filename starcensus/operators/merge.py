@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.operators.joins import join_lookup
+from starcensus.operators.joins import join_lookup, with_known_size
 from starcensus.operators.ranking import latest
 from starcensus.operators.scans import asof_join, last_before, scan, serial_blocks
 from starcensus.schemas import CORE_COLUMNS, ECO_COLUMNS, ENRICHMENT_VALUES, REPOS
@@ -85,7 +85,7 @@ def touched_by(
         names = answers.select("full_name").distinct()
         named = join_lookup(repos.select("repo_id", "full_name"), names, ["full_name"], "left_semi")
         ids = materialize(ids.union(named.select("repo_id")))
-    return repos.join(ids, "repo_id", "left_semi")
+    return repos.join(with_known_size(ids), "repo_id", "left_semi")
 
 
 def merge_catalogs(

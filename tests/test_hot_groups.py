@@ -50,6 +50,14 @@ def test_only_a_measured_small_table_is_broadcast(spark):
     assert not joins.fits_broadcast(spark.range(100).selectExpr("repeat('x', 1000000) AS text"))
 
 
+def test_a_narrow_slice_of_a_large_table_is_measured_before_a_join(spark, sample_dir, monkeypatch):
+    names = spark.read.parquet(f"{sample_dir}/repos.parquet").select("full_name")
+    assert joins.with_known_size(names) is names
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    measured = joins.with_known_size(names)
+    assert measured.inputFiles() != names.inputFiles() and measured.count() == names.count()
+
+
 @pytest.mark.parametrize("reverse", [False, True])
 def test_a_scan_equals_a_window_over_the_whole_key(cluster, reverse):
     rows = skewed(cluster, 900).selectExpr("id", "key % 40 AS key", "nullif(id % 7, 3) AS value")
