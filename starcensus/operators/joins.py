@@ -61,23 +61,23 @@ class HotKeys:
 
         A row's salt is a hash of its ``spread_by`` columns, so a retried task repeats it.
         """
-        hot, salts = self._probe
-        if not hot:
+        if not self.salts:
             return rows, lookup, self._keys
-        is_hot = f"{self._hash} IN ({', '.join(f'{key}L' for key in hot)})"
-        one_salt = f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0)"
-        all_salts = f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"
+        is_hot = f"{self._hash} IN ({', '.join(f'{key}L' for key in self.salts)})"
+        by_key = ", ".join(f"{key}L, {count}" for key, count in self.salts.items())
+        salts = f"IF({is_hot}, map({by_key})[{self._hash}], 1)"
         return (
-            rows.withColumn(SALT, F.expr(one_salt)),
-            lookup.withColumn(SALT, F.expr(all_salts)),
+            rows.withColumn(SALT, F.expr(f"pmod(hash({spread_by}), {salts})")),
+            lookup.withColumn(SALT, F.expr(f"explode(sequence(0, {salts} - 1))")),
             [*self._keys, SALT],
         )
 
     @cached_property
-    def _probe(self) -> tuple[list[int], int]:
-        """The hashes of the hot keys, and the number of pieces that the hottest needs.
+    def salts(self) -> dict[int, int]:
+        """The number of pieces that each hot key is cut into, by the key's hash.
 
-        Pieces go to partitions by hash, so they must be small for collisions to even out.
+        Pieces go to partitions by hash, so they must be small for collisions to even out. Each
+        key gets its own share, so all keys together have a few pieces for each partition.
         """
         hashes = self._rows.selectExpr(f"{self._hash} AS key")
         counted = hashes.sample(fraction=PROBE_FRACTION, seed=0).rollup("key").count()
@@ -85,8 +85,11 @@ class HotKeys:
         counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         per_partition = counts.pop(None, 1) / partitions
-        hot = [key for key, count in counts.items() if count > per_partition / 4]
-        return hot, math.ceil(_PIECES_PER_TASK * max(counts.values(), default=0) / per_partition)
+        return {
+            key: math.ceil(_PIECES_PER_TASK * count / per_partition)
+            for key, count in counts.items()
+            if count > per_partition / 4
+        }
 
 
 def join_lookup(

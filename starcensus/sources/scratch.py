@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -31,9 +31,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     also has a true size for join planning, and its readers fetch only the columns they need.
     """
     spark = spark or rows.sparkSession
+    return _written(rows, spark, scratch_path(spark, "table"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables it made on the way."""
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_scratch(spark):
+        return _written(compute(), spark, path)
 
 
 @contextmanager
@@ -47,6 +52,11 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _temporary.reset(token)
 
 
+def _written(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
