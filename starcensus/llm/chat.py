@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.llm.documents import bind, indexes, text_or_empty
+from starcensus.llm.documents import bind, text_or_empty
 
 START = "start"
 REJECTED = "rejected"
@@ -169,7 +169,8 @@ def parse_turns(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) ->
         return F.substring(piece, F.lit(len(role.opening) + 1), F.length(piece) - markers)
 
     def turn(role: Column, said: Column) -> Column:
-        return F.struct(template.unescape(role).alias("role"), template.unescape(said).alias("text"))
+        role, said = template.unescape(role), template.unescape(said)
+        return F.struct(role.alias("role"), said.alias("text"))
 
     def parse(piece: Column) -> Column:
         named = F.split(inside(piece, template.other), _quoted(template.name_end))

@@ -27,7 +27,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.llm.batches import hash_strings, mix, offsets_of, run_starts, slabs, split_words, sums
+from starcensus.llm.batches import (
+    hash_strings,
+    mix,
+    offsets_of,
+    run_starts,
+    slabs,
+    split_words,
+    sums,
+)
 from starcensus.llm.bloom import (
     CountFilter,
     build_filter,

@@ -65,7 +65,9 @@ _OTHERS = (
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain."
+    ),
     Template("CC0-1.0", "under CC0 1.0 Universal."),
 )
 

@@ -73,13 +73,14 @@ def scan_licenses(
     templates = standard_templates() if templates is None else tuple(templates)
     for template in templates:
         if not re.search(cues, template.wording, re.IGNORECASE):
-            raise ValueError(f"a template of {template.license} has no cue, and would never be found")
+            raise ValueError(f"a template of {template.license} has no cue to find it by")
     scan = partial(_scan, templates=templates, cues=cues, min_similarity=min_similarity)
+    licenses = "sort_array(array_distinct(findings.license)) AS licenses"
     return (
         texts_of(docs)
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(scan, f"doc_id long, findings {_FINDINGS}")
-        .selectExpr("doc_id", "sort_array(array_distinct(findings.license)) AS licenses", "findings")
+        .selectExpr("doc_id", licenses, "findings")
     )
 
 
@@ -175,10 +176,11 @@ class _TemplateSet:
             if tag != "equal":
                 differences += [f"-{word}" for word in alignment.a[slice(*bounds[:2])]]
                 differences += [f"+{word}" for word in alignment.b[slice(*bounds[2:])]]
-        if alignment.ratio() < self._min_similarity or any(map(_is_decisive, differences)):
+        similarity = alignment.ratio()
+        if similarity < self._min_similarity or any(map(_is_decisive, differences)):
             return None
         lead = sum(block.size for block in equal) - len(differences)
-        return lead, Finding(self._names[number], start, stop, saved, alignment.ratio(), differences)
+        return lead, Finding(self._names[number], start, stop, saved, similarity, differences)
 
 
 def _is_decisive(difference: str) -> bool:
@@ -203,4 +205,4 @@ def _scan(batches: Iterable[pa.RecordBatch], **settings) -> Iterator[pa.RecordBa
             scanner.findings(text.as_py()) if candidate else []
             for text, candidate in zip(slab["text"], has_cue.to_pylist())
         ]
-        yield pa.record_batch({"doc_id": slab["doc_id"], "findings": pa.array(findings, findings_type)})
+        yield slab.drop_columns("text").append_column("findings", pa.array(findings, findings_type))

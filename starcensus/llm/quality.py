@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starcensus.llm.decision_list import DecisionList, learn_decision_list
 from starcensus.llm.documents import WORD, bind, indexes, text_or_empty, texts_of
+from starcensus.operators.ranking import top_n
 from starcensus.sizing import spread
 
 MIN_WORDS = 50
@@ -29,15 +30,14 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
     broadcast and only their statistics reach the driver. Null and contradictory labels are left
     out, as are documents that the fixed limits reject anyway. Without labels the list is empty.
     """
-    sample = (
+    usable = (
         labels.where(F.isnotnull("doc_id"))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("best"))
         .where("quality = best")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_labelled)
         .selectExpr("doc_id", "int(quality) = 0 AS bad")
     )
+    sample = top_n(usable, [F.xxhash64("doc_id")], max_labelled).drop("rank")
     examples = (
         _assessed(texts_of(docs).join(F.broadcast(sample), "doc_id"), DecisionList())
         .where("NOT base_failed")

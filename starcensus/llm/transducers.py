@@ -232,7 +232,7 @@ class MergeCounter:
                 completed[right[read]] = rank
             else:
                 longer[right[read]].append(rank)
-        onward = {byte: self._hopes.number((tuple(rest), read + 1)) for byte, rest in longer.items()}
+        onward = {b: self._hopes.number((tuple(rest), read + 1)) for b, rest in longer.items()}
         self._moves[hope] = {b: (completed.get(b), onward.get(b)) for b in {*completed, *onward}}
         return self._moves[hope]
 

@@ -20,7 +20,7 @@ ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
 
 def test_segments_follow_the_template(spark):
     rows = [(1, 2, "assistant", "a & </s>"), (1, 0, "system", "Be brief."), (1, 1, "user", None)]
-    parts = format_chats(table(spark, rows, TURNS).withColumns({"span": F.lit(1), "part": F.lit(2)}))
+    parts = format_chats(table(spark, rows, TURNS).selectExpr("*", "1 AS span", "2 AS part"))
     assert_native(parts)
     [only] = whole_chats(parts).collect()
     assert only.text == "<s>[SYS]Be brief.[/SYS][INST][/INST][REPLY]a &amp; &#60;/s></s>"
@@ -52,8 +52,8 @@ def test_any_text_and_role_survive_the_round_trip(spark):
 
     roles = [*ROLES.values(), None, "[END]&"]
     rows = [(n // 5, n % 5, chance.choice(roles), jumble()) for n in range(400)]
-    rows += [(None, None, "user", "b"), (None, 1, "user", None), (None, 1, "assistant", "x" * 10**6)]
-    rows += [(None, None, "user", "b"), (None, None, "user", "a")]
+    rows += [(None, 1, "user", None), (None, 1, "assistant", "x" * 10**6)]
+    rows += [(None, None, "user", text) for text in "bba"]
     digests = chat_digests(table(spark, rows, TURNS)).collect()
     assert len(digests) == 81
     for digest in digests:

@@ -72,7 +72,7 @@ def test_recall_against_aligning_every_document_with_every_item(cluster, monkeyp
 def test_a_reworded_question_leaks_only_with_its_answer(spark):
     # The question and its answer are made up for the test.
     question = "Which river flows through the old harbour town of Velmora before it meets the sea?"
-    reworded = "Name the river that runs through Velmora, an old harbour town, before it meets salt."
+    reworded = "Name the river that runs through Velmora, an old harbour town, before it meets salt"
     long_item = prose(7, 300, 10**6)
     benchmark = table(
         spark,
@@ -102,7 +102,8 @@ def test_empty_tables(spark):
 
 
 def test_the_report_finds_every_quoted_item_and_little_else(spark, sample_dir):
-    docs, items = (queries.read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    docs = queries.read_table(spark, sample_dir, "documents")
+    items = queries.read_table(spark, sample_dir, "benchmark")
     quoted = docs.join(items, F.contains(docs.text, items.text)).select("doc_id", "item_id")
     expected = set(quoted.collect())
     report = queries.benchmark_contamination(spark, sample_dir)

@@ -36,8 +36,9 @@ def test_every_template_is_told_from_its_relatives(scanner):
 
 def test_differences_in_wording_are_listed(scanner):
     text = (
-        "É! Permission is hereby granted, free of charge, to any individual obtaining a copy of this "
-        'software and associated files (the "Software"), to deal in the Software without restriction.'
+        "É! Permission is hereby granted, free of charge, to any individual obtaining a copy of "
+        'this software and associated files (the "Software"), to deal in the Software without '
+        "restriction."
     )
     [finding] = scanner.findings(text)
     assert finding[:3] == ("MIT", 3, len(text) - 1)

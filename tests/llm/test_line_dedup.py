@@ -48,7 +48,9 @@ def test_the_join_equals_comparing_all_lines(cluster, monkeypatch, max_edits, bl
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", block_lines)
     chance, alphabet, min_chars = random.Random(max_edits), "abcé", 8
     stems = ["".join(chance.choices(alphabet, k=n)) for n in (3, 8, 12, 16, 24, 25, 32, 36, 48, 49)]
-    lines = [edited(chance, chance.choice(stems), chance.randrange(5), alphabet) for _ in range(480)]
+    lines = [
+        edited(chance, chance.choice(stems), chance.randrange(5), alphabet) for _ in range(480)
+    ]
     texts = [lines[start : start + 8] for start in range(0, len(lines), 8)]
 
     def is_near(one: str, other: str) -> bool:
@@ -72,7 +74,7 @@ def test_the_join_equals_comparing_all_lines(cluster, monkeypatch, max_edits, bl
 def test_odd_rows(spark):
     long_line = prose(1, 30_000)
     first = f"shared\n\n \nshared\n{long_line}\n"
-    rows = [(1, first), (1, first), (None, "shared\nown"), (2, None), (3, ""), (4, f"x{long_line}y")]
+    rows = [(1, first)] * 2 + [(None, "shared\nown"), (2, None), (3, ""), (4, f"x{long_line}y")]
     docs = documents(spark, rows).withColumn("n_lines", F.lit("replaced"))
     result = dedup_lines(docs)
     shortened = f"shared\n\n \n{long_line}\n"

@@ -78,7 +78,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text").collect(), [(5, a), (5, b), (None, c), (8, None)])
+    expected = [(5, a), (5, b), (None, c), (8, None)]
+    assert_same_rows(kept.select("doc_id", "text").collect(), expected)
 
 
 def test_an_empty_table(spark):

@@ -41,7 +41,7 @@ def test_awkward_texts_count_as_in_the_library(tokenizer_file, library, monkeypa
         ["".join(chance.choices(tokens, k=30)) for _ in range(500)],
         ["".join(chance.choices(letters, k=40)) for _ in range(300)],
         ["a".join(chance.choices(points, k=10)) for _ in range(500)],
-        [unit * n for unit in ("a", "=", "-", " ", "\n", "ab", "0", "ÃÂ") for n in range(0, 300, 7)],
+        [unit * n for unit in (*"a=- \n0", "ab", "ÃÂ") for n in range(0, 300, 7)],
         ["a" * 100_001, "-" * 20_003, "", "<|endoftext|>"],
         [""],
     ):
@@ -51,7 +51,7 @@ def test_awkward_texts_count_as_in_the_library(tokenizer_file, library, monkeypa
 def test_odd_rows(spark, tokenizer_file, library):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 100_000)]), (None, "no id"), (3, "one")]
     counted = count_tokens(documents(spark, rows), tokenizer_file)
-    expected = [(doc_id, len((text or "").encode()), length(library, text)) for doc_id, text in rows]
+    expected = [(key, len((text or "").encode()), length(library, text)) for key, text in rows]
     assert_same_rows(counted.collect(), expected)
 
     nothing = count_tokens(documents(spark, []), tokenizer_file)
