@@ -103,6 +103,29 @@ def join_lookup(
     return HotKeys(rows, keys).join(rows, lookup, how, spread_by)
 
 
+def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of the keys, which may repeat.
+
+    Keys that are measured to be few are broadcast, so a small batch never shuffles a large table.
+    """
+    keys = keys.distinct()
+    if is_auto_broadcast(stored):
+        return stored.join(keys, keys.columns, "left_semi")
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), keys.columns, "left_semi")
+    return join_lookup(stored, keys, keys.columns, "left_semi", ", ".join(stored.columns))
+
+
+def unseen(rows: DataFrame, stored: DataFrame, serial: str) -> DataFrame:
+    """The distinct rows whose serial number is not stored.
+
+    Only stored files whose numbers reach into the rows' range are read, mostly the newest.
+    """
+    first, last = rows.agg(F.min(serial), F.max(serial)).first()
+    nearby = stored.select(serial).where(F.col(serial).between(first, last))
+    return rows.distinct().join(matching(nearby, rows.select(serial)), serial, "left_anti")
+
+
 def with_known_size(rows: DataFrame) -> DataFrame:
     """Write the rows down if Spark would otherwise broadcast them on a guess.
 

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.operators.joins import join_lookup, with_known_size
+from starcensus.operators.joins import fits_broadcast, join_lookup, matching
 from starcensus.operators.ranking import latest
-from starcensus.operators.scans import asof_join, last_before, scan, serial_blocks
+from starcensus.operators.scans import asof_join, last_before, range_blocks, scan
 from starcensus.schemas import CORE_COLUMNS, ECO_COLUMNS, ENRICHMENT_VALUES, REPOS
+from starcensus.sizing import scan_tasks
 from starcensus.sources.scratch import materialize
 
 PAGE_ORDER = ("seq", "position")
@@ -31,14 +32,11 @@ def upsert_repos(
 
     The extra column ``action`` is ``inserted``, ``updated`` or ``kept``.
     """
-    return (
-        repos.withColumn("_stored", F.lit(True))
-        .join(_last_listed(sightings, arrival), "repo_id", "full")
-        .selectExpr(
-            *_overlaid(listed=_LISTED),
-            """CASE WHEN listed IS NULL THEN 'kept' WHEN _stored THEN 'updated' ELSE 'inserted' END
-                AS action""",
-        )
+    stored = repos.withColumn("_stored", F.lit(True))
+    return _with_changes(stored, _last_listed(sightings, arrival)).selectExpr(
+        *_overlaid(listed=_LISTED),
+        """CASE WHEN listed IS NULL THEN 'kept' WHEN _stored THEN 'updated' ELSE 'inserted' END
+            AS action""",
     )
 
 
@@ -67,9 +65,7 @@ def replay(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFr
     contents = answers.selectExpr("seq", _packed(_ANSWERED, "answer")).dropDuplicates(["seq"])
     enriched = join_lookup(last_received, contents, ["seq"]).drop("seq")
     changes = _last_listed(sightings, PAGE_ORDER).join(enriched, "repo_id", "full")
-    return repos.join(changes, "repo_id", "full").selectExpr(
-        *_overlaid(listed=_LISTED, answer=_ANSWERED)
-    )
+    return _with_changes(repos, changes).selectExpr(*_overlaid(listed=_LISTED, answer=_ANSWERED))
 
 
 def touched_by(
@@ -80,12 +76,12 @@ def touched_by(
     Merging into these gives just the changed rows. The ids of a small batch are broadcast, so
     the catalog is scanned but not shuffled.
     """
-    ids = sightings.select("repo_id").distinct()
+    ids = sightings.select("repo_id")
     if answers is not None:
         names = answers.select("full_name").distinct()
         named = join_lookup(repos.select("repo_id", "full_name"), names, ["full_name"], "left_semi")
         ids = materialize(ids.union(named.select("repo_id")))
-    return repos.join(with_known_size(ids), "repo_id", "left_semi")
+    return matching(repos, ids)
 
 
 def merge_catalogs(
@@ -118,19 +114,28 @@ def merge_catalogs(
     )
 
 
+def _with_changes(repos: DataFrame, changes: DataFrame) -> DataFrame:
+    """A full join by id. If the changed ids are few, all other rows pass without a shuffle."""
+    if scan_tasks(repos) > 1:
+        changes = materialize(changes)
+        if fits_broadcast(changes.select("repo_id")):
+            ids = F.broadcast(changes.select("repo_id"))
+            touched = repos.join(ids, "repo_id", "left_semi").join(changes, "repo_id", "full")
+            untouched = repos.join(ids, "repo_id", "left_anti")
+            return touched.unionByName(untouched, allowMissingColumns=True)
+    return repos.join(changes, "repo_id", "full")
+
+
 def _name_spells(repos: DataFrame, sightings: DataFrame, names: DataFrame) -> DataFrame:
     """The stretches of the log, ``since`` to ``seq``, in which a repository bore a name.
 
     Every sighting starts one, and so does the stored row, with a null ``since``. Stored rows
     are most of the input, so they are narrowed to ``names`` first.
     """
-    seen = sightings.select("repo_id", "full_name", *PAGE_ORDER).distinct()
+    distinct = sightings.select("repo_id", "full_name", *PAGE_ORDER).distinct()
+    seen = range_blocks(distinct, ["repo_id", *PAGE_ORDER])
     sighted = scan(
-        serial_blocks(seen, "seq"),
-        ["repo_id"],
-        PAGE_ORDER,
-        reverse=True,
-        until=last_before(F.col("seq")),
+        seen, ["repo_id"], PAGE_ORDER, reverse=True, until=last_before(F.col("seq"))
     ).selectExpr("repo_id", "full_name", "seq AS since", "until")
     first_seen = seen.groupBy("repo_id").agg(F.min("seq").alias("until"))
     stored = join_lookup(repos.select("repo_id", "full_name"), names, ["full_name"], "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcensus.functions.numbers import or_zero
+from starcensus.operators.joins import matching
 from starcensus.sizing import scan_tasks
 
 Order = Sequence[Column | str]
@@ -76,7 +77,7 @@ def later_than(
 
     Folding batches through this makes their order, and repeated deliveries, irrelevant.
     """
-    known = stored.select(*keys, F.struct(*arrival).alias("_known"))
+    known = matching(stored.select(*keys, F.struct(*arrival).alias("_known")), rows.select(*keys))
     return (
         latest(rows, keys, arrival)
         .join(known, list(keys), "left")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcensus.functions.numbers import or_zero
+from starcensus.sizing import is_tiny
 from starcensus.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -62,16 +63,18 @@ def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows and cut them into blocks of bounded size, whatever their distribution.
 
     A sort takes its partition bounds from a sample, so the result is written down: every later
-    pass has to see the same blocks.
+    pass has to see the same blocks. Rows from a few megabytes of files are simply one block.
     """
+    if is_tiny(rows):
+        return rows.withColumn(BLOCK, F.lit(0))
     block = F.shiftright(F.monotonically_increasing_id(), _ROW_BITS)
     return materialize(rows.orderBy(*order).withColumn(BLOCK, block))
 
 
 def serial_blocks(rows: DataFrame, serial: str) -> DataFrame:
-    """Cut rows into blocks by a serial number. This needs no pass over the data.
+    """Cut rows into blocks by an ``int`` that is unique among them, without a pass over the data.
 
-    A block spans about four million numbers, which bounds its size if few rows share a number.
+    There are 1,024 blocks of four million numbers. For a ``bigint``, use ``range_blocks``.
     """
     return rows.withColumn(BLOCK, F.shiftright(serial, _SERIAL_BITS))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,14 +40,14 @@ def run_together(
 ) -> dict[Key, Result]:
     """Run actions that do not depend on each other at once, so that small ones fill idle cores.
 
-    The threads inherit the caller's job group, so cancelling the caller cancels them too. All
-    actions have ended when this returns or raises.
+    The threads inherit the caller's scratch folder and job group, so cancelling the caller cancels
+    them too. All actions have ended when this returns or raises.
     """
     if len(actions) < 2:
         return {key: action() for key, action in actions.items()}
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for key, action in actions.items()
         }
     return {key: future.result() for key, future in futures.items()}

@@ -29,6 +29,11 @@ def is_auto_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether all files behind the rows together are smaller than what Spark would broadcast."""
+    return source_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
 def useful_tasks(rows: DataFrame) -> int:
     """How many tasks the rows are worth: all cores unless they are tiny, and more if large."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -44,6 +44,16 @@ def test_salting_does_not_change_a_join(cluster, monkeypatch, how):
     assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
 
 
+def test_each_hot_key_gets_salts_for_its_own_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    rows = session.range(45_000, numPartitions=1).selectExpr("IF(id % 3 = 0, -1, id % 499) AS key")
+    salts = sorted(joins.HotKeys(rows, ["key"]).salts.values())
+    assert len(salts) == 500 and salts[-1] > 100 * salts[-2] and sum(salts) < 17 * 20_000
+
+
 def test_only_a_measured_small_table_is_broadcast(spark):
     assert joins.fits_broadcast(spark.range(1000))
     assert not joins.fits_broadcast(spark.range(5_000_000))
@@ -84,9 +94,10 @@ def test_a_scan_equals_a_window_over_the_whole_key(cluster, reverse):
     assert_same_rows(scanned.select(*expected.columns).collect(), expected.collect())
 
 
-def test_blocks_cut_through_a_hot_key(cluster):
-    blocks = scans.range_blocks(skewed(cluster, 30_000), ["key", "id"])
-    assert largest_share(blocks, scans.BLOCK) < 0.2
+@pytest.mark.parametrize("spacing", [1, 2**40])
+def test_blocks_cut_through_a_hot_key_however_its_numbers_are_spaced(cluster, spacing):
+    rows = skewed(cluster, 30_000).withColumn("id", F.col("id") * spacing)
+    assert 0.05 < largest_share(scans.range_blocks(rows, ["key", "id"]), scans.BLOCK) < 0.2
 
 
 @pytest.mark.parametrize("forward", [False, True])
