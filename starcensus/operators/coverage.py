@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcensus.functions.bands import band_array, band_floor
 from starcensus.functions.numbers import clamp, round_scaled, total
 from starcensus.operators.checkpoints import done_leaves
-from starcensus.operators.placement import HAS_AREA, star_tile, with_star_tiles
+from starcensus.operators.placement import HAS_AREA
 from starcensus.scope import BAND_EDGES, BAND_LABELS, FIRST_DAY, star_bands
 
 _MONTH_LABEL = "date_format(month, 'yyyy-MM') AS month"
@@ -35,7 +35,8 @@ def coverage_grid(repos: DataFrame, windows: DataFrame, as_of: date) -> DataFram
     # Using the counts here too lets both uses of the density share one scan and one shuffle.
     newest = F.expr("max(IF(repos > 0, month, NULL))")
     last_month = density.select(F.greatest(newest, F.lit(as_of)).alias("last_day"))
-    crawled = _by_month(_by_band(done_leaves(windows))).selectExpr(
+    clipped = F.least("date_max", F.last_day(last_month.scalar()))
+    crawled = _by_month(_by_band(done_leaves(windows).withColumn("date_max", clipped))).selectExpr(
         "lo", "month", "bigint(star_max - star_min + 1) * days AS crawled"
     )
     cells = _fill_cells(_cells(last_month), density, crawled)
@@ -72,49 +73,41 @@ def coverage_levels(grid: DataFrame) -> DataFrame:
 def true_coverage(windows: DataFrame, as_of: date) -> DataFrame:
     """Per cell: its points, those inside some finished leaf, and their sum over the leaves.
 
-    This is a sweep, and never pairs leaves. The leaves' star bounds cut each band into strips.
-    Along a strip every leaf raises the depth on its first day and lowers it after its last, so
-    adjacent leaves cancel out and a strip has at most one change per calendar day.
+    Each cell is swept along the stars: a leaf raises the depth of its days at its least star value
+    and lowers it after its greatest. So a leaf costs two rows for each cell that it touches,
+    however many others it overlaps.
     """
     last_day = F.last_day(F.lit(as_of))
-    star_range = ["lo", "star_min", "star_max"]
-    ranges = (
-        _by_band(done_leaves(windows).withColumn("date_max", F.least("date_max", last_day)))
-        .selectExpr(*star_range, "stack(2, date_min, 1, date_max + 1, -1) AS (day, change)")
-        .groupBy(*star_range, "day")
-        .agg(F.sum("change").alias("change"))
-        .where("change != 0")
-        .groupBy(*star_range)
-        .agg(F.expr("collect_list(struct(day, change)) AS changes"))
+    leaves = _by_band(done_leaves(windows).withColumn("date_max", F.least("date_max", last_day)))
+    summed = _by_month(leaves).selectExpr(
+        "lo", "month", "bigint(star_max - star_min + 1) * days AS summed"
     )
-    strips = (
-        ranges.selectExpr("lo", "explode(array(star_min, star_max + 1)) AS edge")
-        .distinct()
-        .selectExpr("*", "lead(edge) OVER (PARTITION BY lo ORDER BY edge) - edge AS width")
-        .withColumn("star_tile", star_tile("edge"))
-    )
-    along_strip = "OVER (PARTITION BY lo, edge ORDER BY day)"
-    stretches = (
-        with_star_tiles(ranges)
-        .join(strips, ["lo", "star_tile"])
-        .where("edge BETWEEN star_min AND star_max")
-        .selectExpr("lo", "edge", "width", "inline(changes)")
-        .groupBy("lo", "edge", "width", "day")
+
+    # Of leaves over the same days, only the edges of their union matter.
+    span = ["lo", "date_min", "date_max"]
+    depth = F.sum("change").over(Window.partitionBy(*span).orderBy("edge"))
+    outline = (
+        leaves.selectExpr(*span, "stack(2, star_min, 1, star_max + 1, -1) AS (edge, change)")
+        .groupBy(*span, "edge")
         .agg(F.sum("change").alias("change"))
-        .selectExpr(
-            "lo",
-            "bigint(width) AS width",
-            "day AS date_min",
-            f"lead(day) {along_strip} - 1 AS date_max",
-            f"sum(change) {along_strip} AS depth",
-        )
-        .where("depth > 0")
+        .withColumn("depth", depth)
+        .withColumn("change", F.expr("int(depth > 0) - int(depth > change)"))
+        .where("change != 0")
     )
-    points = _by_month(stretches).selectExpr(
-        "lo", "month", "width * days AS covered", "width * days * depth AS summed"
+    days = {f"day_{n}": f"{n} BETWEEN begins AND begins + days - 1" for n in range(31)}
+    along_cell = Window.partitionBy("lo", "month").orderBy("edge")
+    so_far = along_cell.rowsBetween(Window.unboundedPreceding, 0)
+    days_inside = sum((F.sum(day).over(so_far) > 0).cast("bigint") for day in days)
+    width = F.lead("edge").over(along_cell) - F.col("edge")
+    covered = (
+        _by_month(outline)
+        .withColumn("begins", F.expr("greatest(datediff(date_min, month), 0)"))
+        .groupBy("lo", "month", "edge")
+        .agg(*(F.expr(f"sum(IF({held}, change, 0)) AS {day}") for day, held in days.items()))
+        .select("lo", "month", (width * days_inside).alias("covered"))
     )
     calendar = windows.sparkSession.range(1, numPartitions=1).select(last_day.alias("last_day"))
-    return _fill_cells(_cells(calendar), points).selectExpr(
+    return _fill_cells(_cells(calendar), covered, summed).selectExpr(
         "lo", _MONTH_LABEL, "area", "covered", "summed"
     )
 

@@ -82,27 +82,10 @@ class WindowGrid:
         members = top_per_group(self.inside(rows), BOUNDS, star_order(), cap, "position")
         return members.withColumn("page", F.expr(f"int((position - 1) div {PAGE_SIZE} + 1)"))
 
-    def overlapping(self, others: DataFrame) -> DataFrame:
-        """Each window with each of ``others`` that shares a point with it, as the struct ``other``.
-
-        Two windows count only in the tile of the lowest corner of what they share, and so once.
-        """
-        tiled = with_tiles(others).select(*_TILE, F.struct(*BOUNDS).alias("other"))
-        low, first = "greatest(other.star_min, star_min)", "greatest(other.date_min, date_min)"
-        shares_corner = (
-            F.expr(f"{low} <= least(other.star_max, star_max)")
-            & F.expr(f"{first} <= least(other.date_max, date_max)")
-            & (day_tile(first) == F.col("day_tile"))
-            & (star_tile(low) == F.col("star_tile"))
-        )
-        return self._join_tiles(tiled, shares_corner, "inner", spread_by="other")
-
     def _join(self, rows: DataFrame, how: str, spread_by: str) -> DataFrame:
         own_tile = {"star_tile": star_tile("stars"), "day_tile": day_tile("created_on")}
         lies_in = "stars BETWEEN star_min AND star_max AND created_on BETWEEN date_min AND date_max"
-        return self._join_tiles(rows.withColumns(own_tile), F.expr(lies_in), how, spread_by)
-
-    def _join_tiles(self, rows: DataFrame, test: Column, how: str, spread_by: str) -> DataFrame:
+        rows = rows.withColumns(own_tile)
         if self._few:
             tiles, keys = F.broadcast(self._tiles), _TILE
         else:
@@ -110,5 +93,5 @@ class WindowGrid:
             rows, tiles, keys = HotKeys(rows, _TILE).salt(rows, shuffled, spread_by)
         renamed = {key: f"window_{key}" for key in keys}
         same_tile = F.expr(" AND ".join(f"{ours} = {theirs}" for ours, theirs in renamed.items()))
-        joined = rows.join(tiles.withColumnsRenamed(renamed), same_tile & test, how)
+        joined = rows.join(tiles.withColumnsRenamed(renamed), same_tile & F.expr(lies_in), how)
         return joined.drop(*renamed, *renamed.values())

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starcensus.functions.windows import area, window
 from starcensus.operators.checkpoints import done_leaves
+from starcensus.operators.overlaps import count_overlaps
 from starcensus.operators.placement import HAS_AREA, WindowGrid, with_day
 from starcensus.operators.population import searchable
 from starcensus.schemas import BOUNDS
 from starcensus.scope import RESULT_CAP, Scope
-from starcensus.sizing import spread
-from starcensus.sources.scratch import materialize
 
 
 def drain_windows(repos: DataFrame, windows: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
@@ -62,35 +60,7 @@ def uncovered_repos(repos: DataFrame, windows: DataFrame, scope: Scope) -> DataF
 
 
 def overlapping_leaves(windows: DataFrame) -> DataFrame:
-    """The finished leaves that share points with others.
-
-    Leaves are not paired with each other. Repeated crawls leave *families* of leaves that differ
-    only in their last day, and a leaf is compared with a whole family at once, by its sorted end
-    days. So however many leaves crowd on one star range, each meets at most one family per
-    calendar day there, and the results are summed before any shuffle.
-    """
-    leaves = materialize(done_leaves(windows).where(HAS_AREA).select(*BOUNDS))
-    family = ["star_min", "star_max", "date_min"]
-    families = leaves.groupBy(*family).agg(
-        F.max("date_max").alias("date_max"),
-        F.sort_array(F.collect_list("date_max"), asc=False).alias("ends"),
-    )
-    is_member = " AND ".join(f"other.{name} = {name}" for name in family)
-    reaching = """IF(element_at(ends, -1) >= other.date_min, size(ends),
-        size(filter(ends, day -> day >= other.date_min)))"""
-    best_end = f"IF({is_member} AND other.date_max = date_max, get(ends, 1), date_max)"
-    shared = window(
-        "greatest(other.star_min, star_min)",
-        "least(other.star_max, star_max)",
-        "greatest(other.date_min, date_min)",
-        f"least(other.date_max, {best_end})",
-    )
-    return (
-        WindowGrid(families)
-        .overlapping(spread(leaves))
-        .selectExpr("other.*", f"{reaching} - int({is_member}) AS met", f"{area(shared)} AS shared")
-        .where("met > 0")
-        .groupBy(*BOUNDS)
-        .agg(F.sum("met").alias("overlaps"), F.max("shared").alias("largest_shared"))
-        .selectExpr("*", f"largest_shared = {area(window(*BOUNDS))} AS redundant")
-    )
+    """The finished leaves that share points with others, and whether one of those holds them."""
+    leaves = done_leaves(windows).where(HAS_AREA).select(*BOUNDS)
+    redundant = f"largest_shared = {area(window(*BOUNDS))} AS redundant"
+    return count_overlaps(leaves).selectExpr("*", redundant)
