@@ -25,37 +25,23 @@ SHORT_LIST = 64
 MIN_TOGETHER = 2
 
 _ITERATIONS_PER_PLAN = 5
-
-
-def topic_links(repos: DataFrame) -> DataFrame:
-    """Topics ``a < b`` that several repositories carry ``together``, and those with ``either``."""
-    lists = _topic_lists(repos)
-    carriers = materialize(_uses(lists).groupBy("topic").agg(F.count("*").alias("carriers")))
-
-    # A topic that has a single carrier cannot be linked. What is left of a long list is cut into
-    # tails, each of which starts only SHORT_LIST of its pairs.
-    long_lists = _keep_topics(
-        lists.where(f"size(topics) > {SHORT_LIST}"), carriers.where(f"carriers >= {MIN_TOGETHER}")
-    )
-    tails = (
-        long_lists.selectExpr("*", f"explode(sequence(1, size(topics), {SHORT_LIST})) AS start")
-        .selectExpr("slice(topics, start, size(topics)) AS topics")
-        .repartition(repos.sparkSession.sparkContext.defaultParallelism)
-    )
-    short_lists = lists.where(f"size(topics) <= {SHORT_LIST}").select("topics")
-    pairs = _count_pairs(short_lists.unionByName(tails))
-    links = materialize(pairs.where(f"together >= {MIN_TOGETHER}"))
-    for end in ("a", "b"):
-        links = join_lookup(links, carriers.toDF(end, f"carriers_{end}"), [end], spread_by="a, b")
-    return links.selectExpr("a", "b", "together", "carriers_a + carriers_b - together AS either")
+_BASKET = ("basket", "repos", "stars")
 
 
 def related_topics(repos: DataFrame, n: int = 10) -> DataFrame:
     """For every topic, the ``n`` that are most often used with it."""
-    directed = topic_links(repos).selectExpr(
-        "stack(2, a, b, b, a) AS (topic, related)", "together", "together / either AS jaccard"
+    twins, links = _twins_and_links(repos)
+    order = [F.desc("together"), "related"]
+
+    # Twins have the same partners, each less itself. So one more than n is kept at every step.
+    nearest = top_per_group(links, ["a"], [F.desc("together"), "b"], n + 1).drop("rank")
+    leading = top_per_group(twins, ["first"], ["topic"], n + 1).select("first", "topic")
+    offered = join_lookup(nearest, leading.toDF("b", "related"), ["b"], spread_by="a")
+    partners = top_per_group(offered, ["a"], order, n + 1).selectExpr(
+        "a AS first", "related", "together", "together / either AS jaccard"
     )
-    ranked = top_per_group(directed, ["topic"], [F.desc("together"), "related"], n)
+    directed = join_lookup(twins, materialize(partners), ["first"], spread_by="topic")
+    ranked = top_per_group(directed.where("topic != related"), ["topic"], order, n)
     return ranked.select("topic", "rank", "related", "together", "jaccard")
 
 
@@ -64,14 +50,21 @@ def topic_clusters(repos: DataFrame, one_in: int = 10) -> DataFrame:
 
     Two topics are linked if at least one in ``one_in`` of the carriers of either carries both.
     """
-    links = materialize(topic_links(repos).where(f"together * {one_in} >= either").select("a", "b"))
-    degrees = links.selectExpr("explode(array(a, b)) AS topic").groupBy("topic").count()
-    members = connected_components(links).toDF("topic", "cluster")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
-    return (
-        join_lookup(members, sizes, ["cluster"], spread_by="topic")
-        .join(degrees, "topic")
-        .selectExpr("topic", "cluster", "cluster_size", "count AS links")
+    twins, links = _twins_and_links(repos)
+    links = materialize(links.where(f"together * {one_in} >= either").select("a", "b", "others"))
+    members = materialize(
+        links.groupBy(F.col("a").alias("vertex"))
+        .agg(
+            F.sum("others").alias("links"),
+            F.expr("1 + sum(IF(a = b, others, 0)) AS topics"),
+        )
+        .join(connected_components(links.where("a < b").select("a", "b")), "vertex", "left")
+        .selectExpr("vertex AS first", "coalesce(component, vertex) AS cluster", "links", "topics")
+    )
+    sizes = members.groupBy("cluster").agg(F.sum("topics").alias("cluster_size"))
+    sized = join_lookup(members, sizes, ["cluster"], spread_by="first")
+    return join_lookup(twins, sized, ["first"], spread_by="topic").select(
+        "topic", "cluster", "cluster_size", "links"
     )
 
 
@@ -148,7 +141,10 @@ def frequent_topic_sets(
     threshold = max(min_repos, -(-lists.count() // one_in))
     common = materialize(_uses(lists).groupBy("topic").count().where(f"count >= {threshold}"))
     baskets = materialize(
-        _keep_topics(lists, common).where("size(topics) > 1").groupBy("topics").agg(*tally())
+        _keep_topics(lists, common)
+        .where("size(topics) > 1")
+        .groupBy("topics")
+        .agg(F.min("repo_id").alias("basket"), *tally())
     )
 
     def grown(sets: DataFrame) -> DataFrame:
@@ -159,13 +155,20 @@ def frequent_topic_sets(
             "stars",
         )
 
-    growing = grown(baskets.selectExpr("array() AS topics", "topics AS rest", "repos", "stars"))
+    short = baskets.where(f"size(topics) <= {SHORT_LIST}")
+    long = baskets.where(f"size(topics) > {SHORT_LIST}")
+    growing = grown(short.selectExpr("array() AS topics", "topics AS rest", "repos", "stars"))
+    in_long = None
+    if not long.isEmpty():
+        in_long = _pairs(_tails(long)).selectExpr("array(a, b) AS topics", *_BASKET)
     levels = []
     for _ in range(2, max_size + 1):
         if levels:
             growing = join_lookup(growing, levels[-1], ["topics"], "left_semi", "rest, stars")
+            in_long = in_long and _grown_in_long(in_long, long, levels)
         growing = grown(growing)
-        counted = growing.groupBy("topics").agg(
+        held = growing.unionByName(in_long, allowMissingColumns=True) if in_long else growing
+        counted = held.groupBy("topics").agg(
             F.sum("repos").alias("repos"), F.sum("stars").alias("stars")
         )
         levels.append(materialize(counted.where(f"repos >= {threshold}")))
@@ -174,6 +177,61 @@ def frequent_topic_sets(
     )
 
 
+def _grown_in_long(held: DataFrame, baskets: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Extend the frequent sets of long baskets by their last topic's frequent partners only."""
+    frequent = join_lookup(held, levels[-1].select("topics"), ["topics"], "left_semi", "basket")
+    ends = materialize(frequent.withColumn("last", F.element_at("topics", -1)))
+    partners = levels[0].selectExpr("topics[0] AS last", "topics[1] AS topic")
+    return (
+        join_lookup(ends, partners, ["last"], spread_by="basket, topics")
+        .join(_uses(baskets), ["basket", "topic"], "left_semi")
+        .selectExpr("array_append(topics, topic) AS topics", *_BASKET)
+    )
+
+
+def _twins_and_links(repos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``topic`` that can be linked with the ``first`` of its twins, and the firsts' links.
+
+    *Twins* have exactly the same carriers, like the many topics of one long list that was copied.
+    Only their first is ever paired. A link leads from ``a`` to the ``others`` topics that ``b``
+    stands for, with the carriers of both (``together``) and of ``either``. It runs both ways, and
+    twins have one to themselves.
+    """
+    lists = _topic_lists(repos)
+    same = ["carriers", "high", "low"]
+    topics = materialize(
+        _uses(lists)
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("carriers"),
+            F.expr("bit_xor(xxhash64(repo_id, 0)) AS high"),
+            F.expr("bit_xor(xxhash64(1, repo_id)) AS low"),
+        )
+        .where(f"carriers >= {MIN_TOGETHER}")
+    )
+    firsts = materialize(
+        topics.groupBy(*same).agg(F.min("topic").alias("first"), F.count("*").alias("twins"))
+    )
+    twins = join_lookup(topics, firsts, same, spread_by="topic").select("topic", "first")
+
+    long_lists = lists.where(f"size(topics) > {SHORT_LIST}")
+    tails = _tails(_keep_topics(long_lists, firsts.selectExpr("first AS topic")))
+    pairs = _count_pairs(lists.where(f"size(topics) <= {SHORT_LIST}").unionByName(tails))
+    links = materialize(pairs.where(f"together >= {MIN_TOGETHER}"))
+    for end in ("a", "b"):
+        facts = firsts.selectExpr(f"first AS {end}", f"struct(carriers, twins) AS of_{end}")
+        links = join_lookup(links, facts, [end], spread_by="a, b")
+    between = links.selectExpr(
+        "stack(2, a, b, of_b.twins, b, a, of_a.twins) AS (a, b, others)",
+        "together",
+        "of_a.carriers + of_b.carriers - together AS either",
+    )
+    among = firsts.where("twins > 1").selectExpr(
+        "first AS a", "first AS b", "twins - 1", "carriers AS together", "carriers AS either"
+    )
+    return twins, between.union(among)
+
+
 def _topic_lists(repos: DataFrame, *keep: str, at_least: int = 1) -> DataFrame:
     lists = repos.select("repo_id", *keep, distinct_entries("topics").alias("topics"))
     return materialize(lists).where(f"size(topics) >= {at_least}")
@@ -192,11 +250,21 @@ def _keep_topics(lists: DataFrame, allowed: DataFrame) -> DataFrame:
     )
 
 
-def _count_pairs(lists: DataFrame) -> DataFrame:
-    """Count the pairs that start at one of the first SHORT_LIST topics of a sorted list."""
+def _tails(lists: DataFrame) -> DataFrame:
+    """Deal long lists out to all cores as tails, each of which starts SHORT_LIST topics' pairs."""
     return (
-        lists.selectExpr("topics", f"posexplode(slice(topics, 1, {SHORT_LIST})) AS (index, a)")
-        .selectExpr("a", "explode(slice(topics, index + 2, size(topics))) AS b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("together"))
+        lists.withColumn("start", F.expr(f"explode(sequence(1, size(topics), {SHORT_LIST}))"))
+        .withColumn("topics", F.expr("slice(topics, start, size(topics))"))
+        .drop("start")
+        .repartition(lists.sparkSession.sparkContext.defaultParallelism)
     )
+
+
+def _pairs(lists: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that start at one of the first SHORT_LIST topics of a sorted list."""
+    starts = lists.selectExpr("*", f"posexplode(slice(topics, 1, {SHORT_LIST})) AS (index, a)")
+    return starts.withColumn("b", F.expr("explode(slice(topics, index + 2, size(topics)))"))
+
+
+def _count_pairs(lists: DataFrame) -> DataFrame:
+    return _pairs(lists).groupBy("a", "b").agg(F.count("*").alias("together"))

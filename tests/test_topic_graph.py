@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import random
+from collections import Counter
+from itertools import combinations, permutations
+
 import pytest
 
 from starcensus.operators import topic_graph
@@ -31,6 +35,38 @@ def test_an_outsized_list_is_not_expanded(spark):
     outsized = ["a", "b", *(f"t{number}" for number in range(60_000))]
     rows = [repo(0, topics=outsized), repo(1, topics=["a", "b"]), repo(2, topics=["b", "a"])]
     repos = frame(spark, REPOS, rows)
-    assert values(topic_graph.topic_links(repos), "a", "b", "together") == [("a", "b", 3)]
+    related = values(topic_graph.related_topics(repos), "topic", "related", "together")
+    assert related == [("a", "b", 3), ("b", "a", 3)]
     assert values(topic_graph.frequent_topic_sets(repos), "topics", "repos") == [(["a", "b"], 3)]
     assert topic_graph.topic_centrality(repos, iterations=1).count() == len(outsized)
+
+
+def test_an_outsized_list_with_two_carriers_is_not_written_out_as_pairs(spark):
+    outsized = [f"t{number:05d}" for number in range(60_000)]
+    repos = frame(spark, REPOS, [repo(1, topics=outsized), repo(2, topics=outsized)])
+    related = topic_graph.related_topics(repos, n=2)
+    assert values(related.where("topic = 't00001'"), "related") == ["t00000", "t00002"]
+    assert related.count() == 2 * len(outsized)
+    clusters = topic_graph.topic_clusters(repos).groupBy("cluster", "cluster_size", "links").count()
+    assert clusters.collect() == [("t00000", 60_000, 59_999, 60_000)]
+
+
+def test_twins_and_long_lists_equal_counting_every_combination(spark, monkeypatch):
+    monkeypatch.setattr(topic_graph, "SHORT_LIST", 4)
+    draw = random.Random(0)
+    bundles = ["a", "bmx", "c", "dn", "e", "fghij", "k", "l"]
+    lists = [sorted("".join(draw.sample(bundles, draw.randint(1, 4)))) for _ in range(25)]
+    repos = frame(spark, REPOS, [repo(number, topics=own) for number, own in enumerate(lists)])
+
+    pairs = Counter(pair for own in lists for pair in permutations(own, 2))
+    expected = []
+    for topic in "".join(bundles):
+        partners = sorted((-n, b) for (a, b), n in pairs.items() if a == topic and n > 1)
+        for rank, (negated, other) in enumerate(partners[:3], 1):
+            either = sum(topic in own or other in own for own in lists)
+            expected.append((topic, rank, other, -negated, -negated / either))
+    assert_same_rows(topic_graph.related_topics(repos, n=3).collect(), expected)
+
+    sets = Counter(one for own in lists for size in (2, 3, 4) for one in combinations(own, size))
+    expected = [(list(one), len(one), n, 10 * n) for one, n in sets.items() if n >= 3]
+    assert_same_rows(topic_graph.frequent_topic_sets(repos).collect(), expected)
