@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcensus.functions.numbers import or_zero
 from starcensus.functions.times import plus_seconds, seconds_between
 from starcensus.operators import queue
 from starcensus.operators.fetch_stats import ENRICH_QUOTA, POLITE_ENRICH_QUOTA, SEARCH_QUOTA
-from starcensus.operators.responses import IS_SEARCH
+from starcensus.operators.merge import PAGE_ORDER
+from starcensus.operators.ranking import latest
+from starcensus.operators.responses import IS_SEARCH, sightings
 from starcensus.operators.window_tree import pending_windows, plan_windows
 from starcensus.scope import Scope
 from starcensus.sources.scratch import materialize
@@ -26,15 +29,21 @@ def forecast_completion(
 ) -> DataFrame:
     """One row per service: the requests that remain, the pace so far and the expected end.
 
-    Only the first success of a request is progress; errors, retries and repeats are its cost.
+    Only the first success of a request is progress; errors, retries and repeats are its cost. For
+    enrichment, both work and progress are counted on the queue: the pending names, and those of
+    the new repositories in the log. Its work includes the names that listing has yet to bring, at
+    its yield so far, and it never ends before listing does.
+
     The pace is progress per calendar day, idle days included. The earliest and latest end span
     90%, from how much the days differ. ``days_at_quota`` is what is left if the service's quota
     were used in full at the same cost. Without any progress so far, or beyond a century, the
     times are null.
     """
     kept = ("seq", "run_id", "source", "request_key", "page", "status", "fetched_at", "answered")
+    decoded = materialize(decoded)
     attempts = materialize(decoded.selectExpr(*kept, "valid OR answered AS succeeded").distinct())
-    remaining = _listing_left(repos, windows, scope).unionByName(_enrichment_left(repos, attempts))
+    queued = materialize(_queued(repos, decoded))
+    remaining = _listing_left(repos, windows, scope).unionByName(_enrichment_left(queued, attempts))
     polite = runs.where("command != 'enumerate'").selectExpr(
         "max_by(polite, struct(started_at, run_id))"
     )
@@ -48,9 +57,22 @@ def forecast_completion(
     margin = _Z_90 * F.try_divide(
         F.col("daily_deviation") * F.sqrt(days + days * days / F.col("days_seen")), pace
     )
+    to_come = F.round(F.col("listed") * _of_listing(F.try_divide(left, F.col("done"))))
+    spans = {
+        "days_left": days,
+        "fewest_days": F.when(days > margin, days - margin).otherwise(days * 0),
+        "most_days": days + margin,
+    }
+    not_before_listing = {
+        name: F.when(F.isnotnull(name), F.greatest(name, _of_listing(F.col(name))))
+        for name in spans
+    }
     return (
-        remaining.join(_pace(attempts), "source", "left")
+        remaining.join(_pace(attempts, queued), "source", "left")
+        .withColumn("remaining", left + or_zero(to_come).cast("bigint"))
         .withColumn("days_left", F.when(left == 0, 0).otherwise(F.try_divide(left, pace)))
+        .withColumns(spans)
+        .withColumns(not_before_listing)
         .select(
             F.expr(f"IF({IS_SEARCH}, 'listing', 'enrichment') AS phase"),
             "remaining",
@@ -60,38 +82,50 @@ def forecast_completion(
             "requests_per_day",
             "days_left",
             _after(days).alias("expected_end"),
-            _after(F.when(days > margin, days - margin).otherwise(days * 0)).alias("earliest_end"),
-            _after(days + margin).alias("latest_end"),
+            _after(F.col("fewest_days")).alias("earliest_end"),
+            _after(F.col("most_days")).alias("latest_end"),
             (F.expr("remaining * attempts_per_request") / hourly_quota / 24).alias("days_at_quota"),
         )
     )
 
 
+def _of_listing(value: Column) -> Column:
+    """A figure of listing, on both of the two rows."""
+    return F.max(F.when(F.expr(IS_SEARCH), value)).over(Window.partitionBy())
+
+
+def _queued(repos: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The names that need an answer. Those that only the log's pages brought are ``listed``."""
+    seen = latest(sightings(decoded), ["repo_id"], PAGE_ORDER)
+    new = seen.join(repos, "repo_id", "left_anti").selectExpr("full_name", "true AS listed")
+    names = new.union(queue.pending(repos).selectExpr("full_name", "false"))
+    return names.groupBy("full_name").agg(F.bool_and("listed").alias("listed"))
+
+
 def _listing_left(repos: DataFrame, windows: DataFrame, scope: Scope) -> DataFrame:
     return pending_windows(plan_windows(repos, scope), windows, scope).selectExpr(
-        "'search' AS source", "coalesce(sum(requests), 0) AS remaining", "0L AS stuck"
+        "'search' AS source",
+        "coalesce(sum(requests), 0) AS remaining",
+        "0L AS stuck",
+        "0L AS listed",
     )
 
 
-def _enrichment_left(repos: DataFrame, attempts: DataFrame) -> DataFrame:
+def _enrichment_left(queued: DataFrame, attempts: DataFrame) -> DataFrame:
     tried = (
         queue.attempts(attempts)
         .groupBy("full_name")
         .agg(F.bool_or("answered").alias("answered"), F.count_distinct("run_id").alias("runs"))
     )
-    return (
-        queue.queued_names(repos)
-        .join(tried, "full_name", "left")
-        .where("answered IS NOT TRUE")
-        .selectExpr(
-            "'enrich' AS source",
-            f"count_if(coalesce(runs, 0) < {STUCK_AFTER_RUNS}) AS remaining",
-            f"count_if(runs >= {STUCK_AFTER_RUNS}) AS stuck",
-        )
+    return queued.join(tried, "full_name", "left").selectExpr(
+        "'enrich' AS source",
+        f"count_if(answered IS NULL OR NOT answered AND runs < {STUCK_AFTER_RUNS}) AS remaining",
+        f"count_if(NOT answered AND runs >= {STUCK_AFTER_RUNS}) AS stuck",
+        "count_if(listed) AS listed",
     )
 
 
-def _pace(attempts: DataFrame) -> DataFrame:
+def _pace(attempts: DataFrame, queued: DataFrame) -> DataFrame:
     per_day = (
         attempts.groupBy("source", "request_key", "page")
         .agg(
@@ -101,6 +135,8 @@ def _pace(attempts: DataFrame) -> DataFrame:
             F.min("fetched_at").alias("first_at"),
             F.max("fetched_at").alias("last_at"),
         )
+        .join(queued.withColumnRenamed("full_name", "request_key"), "request_key", "left")
+        .withColumn("done_on", F.expr(f"IF({IS_SEARCH} OR listed IS NOT NULL, done_on, NULL)"))
         .groupBy("source", "done_on")
         .agg(
             F.sum("attempts").alias("attempts"),
@@ -131,4 +167,5 @@ def _pace(attempts: DataFrame) -> DataFrame:
 
 
 def _after(days: Column) -> Column:
-    return F.when(days <= _HORIZON_DAYS, plus_seconds(F.col("last_at"), F.round(days * _DAY_S)))
+    log_end = F.max("last_at").over(Window.partitionBy())
+    return F.when(days <= _HORIZON_DAYS, plus_seconds(log_end, F.round(days * _DAY_S)))

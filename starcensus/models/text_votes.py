@@ -19,14 +19,9 @@ from starcensus.operators.ranking import top_per_group
 from starcensus.sizing import spread
 from starcensus.sources.scratch import materialize
 
-LABELS_PER_WORD = 5
-
 # A word's shares are taken as if it had this many more rows, so a rare word counts for less.
 _SMOOTHING_ROWS = 4
 
-# A share that is worth a vote even if one label has a greater share of all rows.
-_ALWAYS_TELLING = 0.25
-
 # Every row holds this token. It votes for the commonest labels when nothing else does.
 _EVERY_ROW = ""
 
@@ -60,18 +55,15 @@ def suggest_topics(repos: DataFrame, n: int = 3, candidates: int = 100) -> DataF
         .take(candidates)
     )
     offered = F.lit([row.topic for row in commonest]).cast("array<string>")
-    model = learn(
-        training.select("tokens", F.array_intersect("topics", offered).alias("labels")),
-        max(n, LABELS_PER_WORD),
-    )
+    model = learn(training.select("tokens", F.array_intersect("topics", offered).alias("labels")))
     asking = rows.where("role != 'train'")
     return rank_labels(asking, model, n, "role").selectExpr(
         "repo_id", "rank", "role", "label AS topic"
     )
 
 
-def learn(training: DataFrame, labels_per_word: int = LABELS_PER_WORD) -> DataFrame:
-    """From rows of ``tokens`` and ``labels``: each token's likeliest labels, with their share."""
+def learn(training: DataFrame) -> DataFrame:
+    """From rows of ``tokens`` and ``labels``: every label of every token, with its share."""
     # The null label counts the token's rows, in the same pass.
     counts = (
         training.selectExpr("tokens", "explode(array_append(labels, NULL)) AS label")
@@ -79,18 +71,9 @@ def learn(training: DataFrame, labels_per_word: int = LABELS_PER_WORD) -> DataFr
         .groupBy("token", "label")
         .count()
     )
-    leading = top_per_group(counts, ["token"], [F.desc("count"), "label"], labels_per_word + 1)
     token_rows = "max(count) OVER (PARTITION BY token)"
-    model = materialize(
-        leading.selectExpr(
-            "token", "label", f"count / ({token_rows} + {_SMOOTHING_ROWS}) AS share"
-        ).where("label IS NOT NULL")
-    )
-    # Most votes are weaker than knowing nothing at all. They decide nothing, and are not cast.
-    is_baseline = F.col("token") == _EVERY_ROW
-    baseline = model.where(is_baseline).select(F.max("share")).scalar()
-    telling = F.col("share") > F.least(baseline, F.lit(_ALWAYS_TELLING))
-    return materialize(model.where(is_baseline | telling))
+    shares = counts.withColumn("share", F.expr(f"count / ({token_rows} + {_SMOOTHING_ROWS})"))
+    return materialize(shares.where("label IS NOT NULL").drop("count"))
 
 
 def rank_labels(rows: DataFrame, model: DataFrame, n: int, *keep: str) -> DataFrame:

@@ -19,7 +19,7 @@ from starcensus.schemas import CRAWL_RUNS, CRAWL_WINDOWS, FETCH_LOG, REPOS, SEAR
 from starcensus.scope import Scope
 from starcensus.sources.dataset import Dataset
 from tests.compare import assert_same_rows
-from tests.rows import NOON, attempt, frame, hit, repo, values
+from tests.rows import NOON, attempt, frame, hit, item, page, repo, simple, values
 
 AS_OF = date(2026, 8, 1)
 MODELS = [name for name in named_queries() if hasattr(predictions, name)]
@@ -88,6 +88,26 @@ def test_archived_risk_ranks_well_and_is_calibrated(repos):
     assert test.risk.mean() == pytest.approx(test.truth.mean(), abs=0.05)
 
 
+@pytest.mark.parametrize("column", ["archived", "topics"])
+def test_the_labels_of_test_rows_affect_nothing(repos, column):
+    predict, label = {
+        "archived": (lambda rows: activity.predict_archived(rows, AS_OF), "NOT archived"),
+        "topics": (text_votes.suggest_topics, "array('other')"),
+    }[column]
+    blind = predict(with_other_test_labels(repos, column, label))
+    assert_same_rows(blind.drop("role").collect(), predict(repos).drop("role").collect())
+
+
+def test_many_weak_votes_outweigh_each_words_favourites(spark):
+    # Each word has six labels of its own with three rows, and a common one with two.
+    seen = [(f"word{w}", f"own{w}-{n}") for w in "abcdefgh" for n in range(6)] * 3
+    seen += [(f"word{w}", "common") for w in "abcdefgh"] * 2
+    training = simple(spark, "word string, label string", seen)
+    model = text_votes.learn(training.selectExpr("array(word) AS tokens", "array(label) AS labels"))
+    asking = training.agg(F.lit(1).alias("repo_id"), F.collect_set("word").alias("tokens"))
+    assert values(text_votes.rank_labels(asking, model, 1), "label") == ["common"]
+
+
 def test_without_anything_to_learn(spark):
     untrained = frame(spark, REPOS, [repo(5, archived=True, language="a"), repo(6)])
     assert values(activity.predict_archived(untrained, AS_OF), "risk") == [None, None]
@@ -152,6 +172,8 @@ def test_the_forecast_brackets_the_end_of_a_simulated_crawl(spark):
             log.append(attempt(len(log), f"o/r{number}", status, fetched_at=now))
     so_far = [row for row in log if row["fetched_at"] < NOON + timedelta(days=12)]
     so_far += [attempt(-run, "o/r1200", 500, run_id=f"run-{run}") for run in (1, 2, 3)]
+    so_far += [attempt(-9 - n, f"not/queued{n}", fetched_at=NOON) for n in range(400)]
+    so_far += [attempt(-999 - n, f"not/queued{n}", 500, fetched_at=NOON) for n in range(100)]
 
     enrichment, listing = forecast.forecast_completion(
         frame(spark, REPOS, map(repo, range(1201))),
@@ -166,6 +188,20 @@ def test_the_forecast_brackets_the_end_of_a_simulated_crawl(spark):
     assert listing.remaining > 0 and listing.expected_end is None
 
 
+def test_enrichment_waits_for_the_names_that_listing_will_bring(spark):
+    log = [page(0, [item(1), item(2)]), attempt(1, "o/r1"), attempt(2, "o/r2")]
+    log += [page(86_400 * 10, [], status=500)]
+    enrichment, listing = forecast.forecast_completion(
+        REPOS.empty(spark),
+        CRAWL_WINDOWS.empty(spark),
+        decode(frame(spark, FETCH_LOG, log)),
+        CRAWL_RUNS.empty(spark),
+        Scope(last_day=AS_OF),
+    ).orderBy("phase").collect()
+    assert (listing.remaining, enrichment.remaining) == (8, 16)
+    assert enrichment.expected_end == listing.expected_end == NOON + timedelta(days=90)
+
+
 @pytest.mark.parametrize("name", MODELS)
 @pytest.mark.parametrize("data", ["odd", "empty"])
 def test_awkward_data_gives_finite_results(
