@@ -101,13 +101,14 @@ def strict_json(body: str, shape: dict) -> Column:
     """The named column as a struct, or null unless it is exactly one JSON object of the shape.
 
     The body is parsed as the first element of an array whose second element holds the body's own
-    hash. The parser only arrives at that seal if nothing else follows the object.
+    hash. The parser only arrives at that seal if nothing else follows the object. The seal is read
+    as text, which accepts any value, in case the body has a field of the same name.
 
     Only the rare body with a text such as ``5`` or ``true`` is parsed again, into variants, to
     see whether that text was quoted.
     """
     sealed = f"""concat('{{"parts":[', {body}, ',{{"__seal":', xxhash64({body}), '}}]}}')"""
-    envelope = _sql_type({"parts": [{**shape, "__seal": "bigint"}], "damage": TEXT})
+    envelope = _sql_type({"parts": [{**shape, "__seal": TEXT}], "damage": TEXT})
     root = "parsed.parts[0]"
     checks_pass = _everywhere(root, shape, lambda leaf: getattr(leaf, "test", None))
     plainly_text = _everywhere(root, shape, {TEXT: _PLAINLY_TEXT}.get)
@@ -120,7 +121,7 @@ def strict_json(body: str, shape: dict) -> Column:
             array(from_json({sealed}, '{envelope}', {_PARSER_OPTIONS})),
             parsed -> CASE
                 WHEN parsed.damage IS NOT NULL OR size(parsed.parts) != 2 THEN NULL
-                WHEN parsed.parts[1].__seal = xxhash64({body}) AND {root} IS NOT NULL
+                WHEN parsed.parts[1].__seal = string(xxhash64({body})) AND {root} IS NOT NULL
                     AND {checks_pass} AND ({plainly_text} OR {all_quoted})
                 THEN struct({", ".join(f"{root}.{name} AS {name}" for name in shape)})
             END
