@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from starcensus.functions.times import as_utc
 from starcensus.jobs.search_index import INDEX_NAME, read_index, write_index
@@ -25,6 +27,7 @@ from starcensus.scope import BAND_LABELS, star_bands
 from starcensus.session import run_together
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.files import Folder
+from starcensus.sources.scratch import temporary_scratch
 from starcensus.sources.versions import new_release
 
 # What each document holds. A document that is a list is described by its elements.
@@ -43,10 +46,6 @@ DOCUMENTS = {
         scorecard_count bigint, scorecard_avg double""",
 }
 
-# A browser loads each document whole. A list beyond this size is a fault in the data, and stops
-# the job rather than being cut short.
-MAX_LIST_ENTRIES = 1_000_000
-
 
 def publish_site(spark: SparkSession, catalog_dir: str, out_dir: str, as_of: datetime) -> Folder:
     """Replace the site data in ``out_dir``, and return the new release.
@@ -65,10 +64,10 @@ def publish_site(spark: SparkSession, catalog_dir: str, out_dir: str, as_of: dat
         "coverage.json": lambda: _coverage(coverage_grid(repos, windows, as_of.date())),
         "health.json": lambda: _health(repos),
     }
-    with new_release(spark, out_dir) as release:
+    with temporary_scratch(spark), new_release(spark, out_dir) as release:
 
         def write(name: str) -> None:
-            release.write_text(name, json.dumps(contents[name](), ensure_ascii=False))
+            release.write_text(name, contents[name]())
 
         writes = {name: partial(write, name) for name in contents}
         run_together(spark, {INDEX_NAME: partial(write_index, repos, release), **writes})
@@ -120,45 +119,66 @@ def headline(release: Folder) -> DataFrame:
     )
 
 
-def _listed(summary: DataFrame, order: str, *fields: str) -> list[dict]:
-    """A finished summary as the list of a document, sorted by the SQL expression ``order``."""
-    rows = summary.selectExpr(f"{order} AS _order", *fields).take(MAX_LIST_ENTRIES + 1)
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"too many entries to publish for {', '.join(fields)}")
-    return [{name: row[name] for name in fields} for row in sorted(rows, key=lambda row: row[0])]
+def _in_order(summary: DataFrame, order: Sequence[str], fields: Sequence[str]) -> Iterator[Row]:
+    """Each row's fields as a JSON ``entry``. Spark sorts, and hands over one part at a time."""
+    entry = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("entry")
+    return summary.select(*order, entry).orderBy(*order).toLocalIterator()
+
+
+def _array(elements: Iterable[Iterable[str]]) -> Iterator[str]:
+    """The parts of a JSON array, from the parts of its elements."""
+    yield "["
+    for number, parts in enumerate(elements):
+        yield "," if number else ""
+        yield from parts
+    yield "]"
+
+
+def _object(values: dict, **streamed: Iterable[str]) -> Iterator[str]:
+    """The parts of a JSON object with some small ``values``, and others that come in parts."""
+    yield json.dumps(values, ensure_ascii=False).removesuffix("}")
+    for name, parts in streamed.items():
+        yield f', "{name}": '
+        yield from parts
+    yield "}"
+
+
+def _listed(summary: DataFrame, order: str, *fields: str) -> Iterator[str]:
+    return _array([row.entry] for row in _in_order(summary, [order], fields))
 
 
-def _chart(summary: DataFrame, order: str, key: str) -> list[dict]:
+def _chart(summary: DataFrame, order: str, key: str) -> Iterator[str]:
     return _listed(summary, order, key, "repos", "stars")
 
 
-def _meta(repos: DataFrame, as_of: datetime) -> dict:
+def _meta(repos: DataFrame, as_of: datetime) -> Iterator[str]:
     counts = catalog_counts(repos).drop("pending", "forks").first().asDict()
-    return {"generated_at": f"{as_of:%Y-%m-%dT%H:%M:%SZ}", **counts}
-
-
-def _coverage(grid: DataFrame) -> dict:
-    cells = _listed(grid, "struct(lo, month)", "lo", "month", "repos", "cov")
-    return {
-        "bands": [
-            {"lo": lo, "hi": hi, "label": label}
-            for (lo, hi), label in zip(star_bands(), BAND_LABELS)
-        ],
-        "months": sorted({cell["month"] for cell in cells}),
-        "cells": [
-            [{"repos": cell["repos"], "cov": cell["cov"]} for cell in band]
-            for _, band in groupby(cells, key=lambda cell: cell["lo"])
-        ],
-    }
+    return _object({"generated_at": f"{as_of:%Y-%m-%dT%H:%M:%SZ}", **counts})
+
+
+def _coverage(grid: DataFrame) -> Iterator[str]:
+    bands = [
+        {"lo": lo, "hi": hi, "label": label} for (lo, hi), label in zip(star_bands(), BAND_LABELS)
+    ]
+    # The first band's cells come twice, first as band 0, which stands for the list of months.
+    with_axis = grid.withColumn(
+        "lo", F.expr(f"explode(IF(lo = {bands[0]['lo']}, array(0, lo), array(lo)))")
+    )
+    rows = groupby(_in_order(with_axis, ["lo", "month"], ["repos", "cov"]), lambda row: row.lo)
+    return _object(
+        {"bands": bands},
+        months=_array([json.dumps(row.month)] for _, axis in islice(rows, 1) for row in axis),
+        cells=_array(_array([row.entry] for row in band) for _, band in rows),
+    )
 
 
-def _health(repos: DataFrame) -> dict:
+def _health(repos: DataFrame) -> Iterator[str]:
     parts = run_together(
         repos.sparkSession,
         {
             "summary": lambda: health_summary(repos).first().asDict(),
-            "dds_buckets": lambda: _listed(dds_histogram(repos), "lo", "lo", "hi", "repos"),
+            "dds_buckets": lambda: list(_listed(dds_histogram(repos), "lo", "lo", "hi", "repos")),
             "files": lambda: _listed(file_adoption(repos), "rank", "kind", "present", "rate"),
         },
     )
-    return parts.pop("summary") | parts
+    return _object(parts.pop("summary"), **parts)

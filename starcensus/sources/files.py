@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.schemas import Table
 
+_PARTS_PER_WRITE = 4096
+
 
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it, unless they are absolute."""
@@ -52,11 +55,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a new file. An existing one is never replaced."""
-        stream = self._fs.create(self._at(name), False)
+    def write_text(self, name: str, text: str | Iterable[str], update: bool = False) -> None:
+        """Write a text, or its parts as they come. The file must be new unless ``update``."""
+        stream = self._fs.create(self._at(name), update)
         try:
-            stream.write(text.encode())
+            for parts in batched([text] if isinstance(text, str) else text, _PARTS_PER_WRITE):
+                stream.write("".join(parts).encode())
         finally:
             stream.close()
 

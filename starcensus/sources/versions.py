@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 from starcensus.sources.files import Folder
 
+# A static host cannot list manifests. This file always names the current release's subfolder.
+POINTER = "current.json"
+
 
 class Versions:
     """A versioned folder as of the time it was opened. It expects one writer at a time."""
@@ -58,6 +61,7 @@ def new_release(spark: SparkSession, path: str) -> Iterator[Folder]:
     name = versions.new_data_folder("release")
     yield Folder(spark, versions.folder.path(name))
     versions.commit({"release": name})
+    versions.folder.write_text(POINTER, json.dumps(versions.manifest), update=True)
 
 
 def current_release(spark: SparkSession, path: str) -> Folder:
