@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcensus.functions.lists import distinct_entries, entries, fill_entries, parse_list
 from starcensus.functions.numbers import total
 from starcensus.operators.joins import join_lookup
+from starcensus.schemas import REPOS
 from starcensus.scope import BAND_EDGES, FIRST_DAY
 
 # Each rule is the condition under which a row breaks it. NaN lies within no range.
@@ -22,29 +25,62 @@ RULES = {
     "repeated_topic": "size(array_distinct(topics)) < size(topics)",
     "dds_range": "eco_dds NOT BETWEEN 0 AND 1",
     "score_range": "eco_scorecard_score NOT BETWEEN 0 AND 10",
-    "health_missing": "eco_synced_at IS NOT NULL AND eco_files_text IS NULL AND eco_files IS NULL",
+    "health_missing": "eco_synced_at IS NOT NULL AND lacks_health",
+}
+
+# The rules that cannot be judged once list text has become arrays. A breach of one lasts until the
+# row is written again, which changes the stamp named here.
+LIST_RULES = {
+    "bad_topics": "source_synced_at",
+    "bad_files": "eco_synced_at",
+    "health_missing": "eco_synced_at",
 }
 
 COMPARED_COLUMNS = ("full_name", "stars", "language", "license", "archived", "topics")
 
 
-def audit(stored: DataFrame) -> DataFrame:
+def audit(stored: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
     """One row per repository and rule that it breaks.
 
-    This takes the table as it is stored, in any schema version, since migrating would erase the
-    difference between a missing list and a damaged one.
+    This takes the table as it is stored, in any schema version. Migrating erases the difference
+    between a missing list and a damaged one, so a migrated table needs its ``list_breaches`` as
+    they were ``recorded`` before.
     """
+    if recorded is None:
+        return _breaches(stored, RULES).select("repo_id", "rule", "full_name")
+    lasting = stored.join(recorded, "repo_id").where(F.col("stamp").eqNullSafe(_stamp()))
+    found = _breaches(stored, [rule for rule in RULES if rule not in LIST_RULES])
+    return found.unionByName(lasting, True).select("repo_id", "rule", "full_name")
+
+
+def list_breaches(stored: DataFrame) -> DataFrame:
+    """The breaches of ``LIST_RULES`` in a table that is about to be migrated."""
+    return _breaches(stored, LIST_RULES).select("repo_id", "rule", _stamp().alias("stamp"))
+
+
+def _stamp() -> Column:
+    cases = " ".join(f"WHEN '{rule}' THEN {stamp}" for rule, stamp in LIST_RULES.items())
+    return F.expr(f"CASE rule {cases} END")
+
+
+def _breaches(stored: DataFrame, rules: Iterable[str]) -> DataFrame:
     types = dict(stored.dtypes)
-    prepared = {name: F.lit(None) for name in {"eco_dds", "eco_scorecard_score"} - types.keys()}
+    prepared = {n: F.lit(None).cast(kind) for n, kind in REPOS.columns.items() if n not in types}
     for name in ("topics", "eco_files"):
         text = name if types.get(name) == "string" else "string(NULL)"
         is_array = types.get(name, "").startswith("array")
         prepared[f"{name}_text"] = F.expr(text)
         prepared[name] = fill_entries(name) if is_array else parse_list(text)
-    verdicts = ", ".join(f"IF({broken}, '{rule}', NULL)" for rule, broken in RULES.items())
+
+    # An array is null for "no files" too. Health data always brings a number of subscribers.
+    lacks_health = "eco_files_text IS NULL"
+    if types.get("eco_files", "").startswith("array"):
+        lacks_health = "eco_files IS NULL AND eco_subscribers IS NULL"
+    verdicts = ", ".join(f"IF({RULES[rule]}, '{rule}', NULL)" for rule in rules)
     return (
         stored.withColumns(prepared)
-        .selectExpr("repo_id", f"explode(array({verdicts})) AS rule", "full_name")
+        .withColumn("lacks_health", F.expr(lacks_health))
+        .selectExpr("*", f"explode(array({verdicts})) AS rule")
         .where("rule IS NOT NULL")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcensus.jobs import crawl, enrichment, listing, maintenance, publish, refresh
 from starcensus.operators import quality, summaries
 from starcensus.plans.period import AS_OF
-from starcensus.schemas import CRAWL_WINDOWS, FETCH_LOG, REPOS, REPOS_LEGACY, SEARCH_HITS
+from starcensus.schemas import CRAWL_WINDOWS, FETCH_LOG, REPOS_LEGACY, SEARCH_HITS
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.dataset import Dataset
 from starcensus.sources.scratch import scratch_path
@@ -94,7 +94,7 @@ def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of what the crawl should guarantee."""
-    return quality.audit(Dataset(spark, data_dir).catalog.read_unmigrated(REPOS))
+    return Dataset(spark, data_dir).catalog.audit()
 
 
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.schemas import CRAWL_WINDOWS, QUARANTINE, REPOS
+from starcensus.operators import quality
+from starcensus.schemas import CRAWL_WINDOWS, QUARANTINE, REPOS, Table
 from starcensus.sources.files import Folder
 from starcensus.sources.tables import Layout, TableFolder
 
+LIST_BREACHES = Table(
+    "list_breaches", {"repo_id": "bigint", "rule": "string", "stamp": "timestamp_ntz"}
+)
+
 
 class Catalog(TableFolder):
     """A catalog as of the time it was opened. Opening writes nothing; missing tables are empty.
@@ -47,6 +54,24 @@ class Catalog(TableFolder):
         if imports:
             self._publish(imports, {})
 
+    def commit(
+        self,
+        replace: Mapping[Table, DataFrame] | None = None,
+        upsert: Mapping[Table, DataFrame] | None = None,
+        progress: Mapping[str, object] | None = None,
+    ) -> None:
+        """Write the next version. The one that migrates ``repos`` notes what that erases."""
+        replace, upsert = dict(replace or {}), upsert or {}
+        is_imported = REPOS.name in self._layouts and not self.is_current(REPOS)
+        if is_imported and any(table.name == REPOS.name for table in (*replace, *upsert)):
+            replace[LIST_BREACHES] = quality.list_breaches(self.read_unmigrated(REPOS))
+        super().commit(replace, upsert, progress)
+
+    def audit(self) -> DataFrame:
+        """One row per repository and rule that it breaks, the same before and after migrating."""
+        recorded = self.read(LIST_BREACHES) if self.is_current(REPOS) else None
+        return quality.audit(self.read_unmigrated(REPOS), recorded)
+
     def repos(self) -> DataFrame:
         return self.read(REPOS)
 
