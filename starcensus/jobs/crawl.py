@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcensus.operators import checkpoints, responses
-from starcensus.operators.checkpoints import PAGE_OUTLINES
-from starcensus.operators.fetch_stats import error_counts
+from starcensus.functions.numbers import total
+from starcensus.jobs.listing import finished_windows
+from starcensus.operators import responses
+from starcensus.operators.fetch_stats import retry_stats
+from starcensus.operators.joins import matching, unseen
 from starcensus.operators.merge import replay, touched_by
-from starcensus.operators.ranking import latest
 from starcensus.operators.summaries import catalog_stats
-from starcensus.schemas import BOUNDS, CRAWL_WINDOWS, QUARANTINE, REPOS, Table
+from starcensus.schemas import FETCH_LOG, QUARANTINE, REPOS, Table
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import read_landed
 from starcensus.sources.scratch import materialize, temporary_scratch
 
-_COUNTERS = ("server_errors", "rate_limit_hits")
+# Every applied log row without its body. It is late if a greater seq had been applied before it.
+_ATTEMPT = {name: kind for name, kind in FETCH_LOG.columns.items() if name != "body"}
+APPLIED = Table("applied", {**_ATTEMPT, "late": "boolean"}, key=("seq",))
+
+_COUNTERS = ("server_errors", "rate_limit_hits", "retries", "retry_wait_s")
 
 
 def crawl_catalog(
@@ -26,57 +31,57 @@ def crawl_catalog(
     until_seq: int | None = None,
     file_format: str = "parquet",
 ) -> Catalog:
-    """Apply the log rows that came after the last applied one, up to ``until_seq`` if given."""
+    """Apply the log rows that have not been applied yet, up to ``until_seq`` if given.
+
+    They are taken in ``seq`` order. A row whose file lands after later rows were applied is not
+    lost: it takes effect when it arrives, and the report counts it as late.
+    """
     catalog = Catalog(spark, catalog_dir)
-    log = unapplied(catalog, read_landed(spark, landing_dir, file_format=file_format))
+    log = read_landed(spark, landing_dir, file_format=file_format)
     if until_seq is not None:
         log = log.where(F.col("seq") <= until_seq)
     with temporary_scratch(spark):
-        store_log(catalog, materialize(responses.decode(log)))
+        store_log(catalog, materialize(responses.decode(unapplied(catalog, log))))
     return catalog
 
 
 def crawl_report(catalog: Catalog) -> DataFrame:
-    """One row: the catalog's size and progress, and the metadata service's errors so far."""
-    counters = {name: F.lit(catalog.progress.get(name, 0)) for name in _COUNTERS}
-    stats = catalog_stats(catalog.repos(), catalog.windows())
-    return stats.select("total_repos", "enriched", "windows_done").withColumns(counters)
+    """One row: the catalog's size and progress, the metadata service's troubles, and late rows."""
+    applied = catalog.read(APPLIED)
+    counters = retry_stats(applied).select(F.struct(*(total(n).alias(n) for n in _COUNTERS)))
+    late_rows = applied.select(F.count_if("late"))
+    return (
+        catalog_stats(catalog.repos(), catalog.windows())
+        .withColumns({"counters": counters.scalar(), "late_rows": late_rows.scalar()})
+        .select("total_repos", "enriched", "windows_done", "counters.*", "late_rows")
+    )
 
 
 def unapplied(catalog: Catalog, log: DataFrame) -> DataFrame:
-    """The rows after the catalog's last applied one. Earlier ones can only be redeliveries."""
+    """The rows after the catalog's last applied one, and the earlier ones that it never saw."""
     last_seq = catalog.progress.get("last_seq")
-    return log if last_seq is None else log.where(F.col("seq") > last_seq)
+    if last_seq is None:
+        return log
+    earlier, later = log.where(F.col("seq") <= last_seq), log.where(F.col("seq") > last_seq)
+    missed = materialize(unseen(earlier.select("seq"), catalog.read(APPLIED), "seq"))
+    return later if missed.isEmpty() else later.unionByName(matching(earlier, missed))
 
 
 def store_log(catalog: Catalog, decoded: DataFrame) -> None:
     """Commit decoded, unapplied rows together with the position that they reach."""
-    enrich_status = f"IF({responses.IS_ENRICH}, status, NULL) AS status"
-    attempts = decoded.selectExpr("seq", enrich_status).distinct()
-    summary = attempts.agg(F.max("seq").alias("last_seq"), *error_counts()).first()
-    if summary.last_seq is None:
+    last_seq = F.lit(catalog.progress.get("last_seq")).cast("bigint")
+    rows, reached = decoded.agg(F.count("*"), F.greatest(F.max("seq"), last_seq)).first()
+    if not rows:
         return
-    progress = {name: catalog.progress.get(name, 0) + summary[name] for name in _COUNTERS}
-    progress["last_seq"] = summary.last_seq
+    applied = decoded.withColumn("late", (F.col("seq") < last_seq).eqNullSafe(True))
+    replace, upsert = {}, finished_windows(catalog, decoded)
+    upsert[APPLIED] = APPLIED.project(applied).distinct()
+    upsert[QUARANTINE] = responses.rejected(decoded)
 
     sightings, answers = responses.sightings(decoded), responses.answers(decoded)
-    replace, upsert = {}, {QUARANTINE: responses.rejected(decoded)} | _checkpoints(catalog, decoded)
     if catalog.is_small_change(REPOS, decoded):
         touched = materialize(touched_by(catalog.repos(), sightings, answers))
         upsert[REPOS] = replay(touched, sightings, answers)
     else:
         replace[REPOS] = replay(catalog.repos(), sightings, answers)
-    catalog.commit(replace, upsert, progress)
-
-
-def _checkpoints(catalog: Catalog, decoded: DataFrame) -> dict[Table, DataFrame]:
-    """The windows that the new pages finish. Their other pages may have come in earlier commits."""
-    new = checkpoints.page_outlines(responses.pages(decoded))
-    earlier = catalog.read(PAGE_OUTLINES).join(
-        new.select("request_key").distinct(), "request_key", "left_semi"
-    )
-    marks = checkpoints.leaf_marks(checkpoints.window_states(new.unionByName(earlier)))
-    return {
-        PAGE_OUTLINES: new.dropDuplicates(["seq"]),
-        CRAWL_WINDOWS: latest(marks, BOUNDS, ["mark_id"]),
-    }
+    catalog.commit(replace, upsert, {"last_seq": reached})

@@ -2,44 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcensus.operators import queue, responses
-from starcensus.operators.joins import fits_broadcast, join_lookup
 from starcensus.operators.merge import apply_answers
 from starcensus.schemas import QUARANTINE, REPOS
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import read_landed
-from starcensus.sources.scratch import materialize
+from starcensus.sources.scratch import materialize, temporary_scratch
 
 
 @dataclass(frozen=True)
 class EnrichmentRun:
-    """The pending rows that a run took on, and the answers that it had for them."""
+    """The pending rows that a run took on, and the repositories as it committed them."""
 
     taken: DataFrame
-    answers: DataFrame
+    repos: DataFrame
 
     def outcomes(self) -> DataFrame:
         """The taken rows, each with ``enriched``, ``not_found`` or ``failed``."""
-        statuses = self.answers.select("full_name", "status")
-        outcome = "CASE status WHEN 200 THEN 'enriched' WHEN 404 THEN 'not_found' ELSE 'failed' END"
-        return join_lookup(self.taken, statuses, ["full_name"], "left").selectExpr(
-            *self.taken.columns, f"{outcome} AS outcome"
-        )
+        # Every document gives a number of subscribers, if only 0.
+        outcome = """CASE
+            WHEN eco_synced_at IS NULL THEN 'failed'
+            WHEN eco_subscribers IS NULL THEN 'not_found'
+            ELSE 'enriched'
+        END AS outcome"""
+        joined = self.taken.join(self.repos.selectExpr("repo_id", outcome), "repo_id")
+        return joined.select(*self.taken.columns, "outcome")
 
     def report(self) -> DataFrame:
-        """One row: how many of the names were stamped, and how many stay pending."""
+        """One row: how many names the run stamped, and how many in the catalog stay pending."""
         names = self.outcomes().select("full_name", "outcome").distinct()
+        pending = queue.queued_names(self.repos).select(F.count("*"))
         return names.selectExpr(
             "count_if(outcome != 'failed') AS stamped",
             "count_if(outcome = 'not_found') AS not_found",
-            "count_if(outcome = 'failed') AS still_pending",
-        )
+        ).withColumn("still_pending", pending.scalar())
 
 
 def enrich_catalog(
@@ -51,38 +52,29 @@ def enrich_catalog(
 ) -> EnrichmentRun:
     """Give pending names their last landed answer. Names without one stay pending.
 
-    A positive ``limit`` takes only that many pending repositories, most-starred first.
-    """
-    log = read_landed(spark, landing_dir, file_format=file_format)
-    return store_answers(Catalog(spark, catalog_dir), log, limit)
-
-
-def store_answers(
-    catalog: Catalog, log: DataFrame, limit: int = 0, progress: Mapping | None = None
-) -> EnrichmentRun:
-    """Commit the answers of a log to an open catalog.
-
-    A limited run parses only the responses for its own names.
+    A positive ``limit`` takes only that many pending repositories, most-starred first. Invalid
+    bodies go to quarantine whichever names are taken.
     """
     if limit < 0:
         raise ValueError("the limit must not be negative; 0 means all pending")
-    repos = catalog.repos()
-    log = log.where(f"{responses.IS_ENRICH} AND status IN (200, 404)")
+    catalog = Catalog(spark, catalog_dir)
+    repos, log = catalog.repos(), read_landed(spark, landing_dir, file_format=file_format)
     if limit:
         taken = materialize(queue.next_batch(repos, limit))
-        requested = taken.selectExpr("full_name AS request_key")
-        if fits_broadcast(requested):
-            log = log.join(F.broadcast(requested), "request_key", "left_semi")
     else:
         taken = queue.pending(repos).select("repo_id", "full_name", "stars")
 
-    decoded = materialize(responses.decode(log))
-    names = taken.select("full_name").distinct()
-    answers = responses.latest_answers(decoded).join(names, "full_name", "left_semi")
-    replace, upsert = {}, {QUARANTINE: responses.rejected(decoded)}
-    if catalog.is_small_change(REPOS, decoded):
-        upsert[REPOS] = apply_answers(repos, answers, only_changed=True)
-    else:
-        replace[REPOS] = apply_answers(repos, answers)
-    catalog.commit(replace, upsert, progress)
-    return EnrichmentRun(taken, answers)
+    with temporary_scratch(spark):
+        settling = log.where(f"{responses.IS_ENRICH} AND status IN (200, 404)")
+        decoded = materialize(responses.decode(settling))
+        names = taken.select("full_name").distinct()
+        answers = responses.latest_answers(decoded).join(names, "full_name", "left_semi")
+        replace, upsert = {}, {QUARANTINE: responses.rejected(decoded)}
+        if limit:
+            answers = materialize(answers)
+        if catalog.is_small_change(REPOS, answers if limit else decoded):
+            upsert[REPOS] = apply_answers(repos, answers, only_changed=True)
+        else:
+            replace[REPOS] = apply_answers(repos, answers)
+        catalog.commit(replace, upsert)
+    return EnrichmentRun(taken, catalog.repos())

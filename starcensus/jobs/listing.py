@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.operators import checkpoints, responses
-from starcensus.operators.merge import touched_by, upsert_repos
+from starcensus.operators.checkpoints import PAGE_OUTLINES
+from starcensus.operators.joins import matching
+from starcensus.operators.merge import PAGE_ORDER, touched_by, upsert_repos
 from starcensus.operators.placement import WindowGrid
 from starcensus.operators.population import in_scope
+from starcensus.operators.ranking import later_than, latest
 from starcensus.operators.window_tree import pending_windows, plan_windows
 from starcensus.schemas import (
     BOUND_COLUMNS,
@@ -26,6 +28,10 @@ from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import read_landed
 from starcensus.sources.scratch import materialize, temporary_scratch
 
+# Where in the log each repository's listing came from.
+LISTED_AT = Table(
+    "listed_at", {"repo_id": "bigint", "seq": "bigint", "position": "int"}, key=("repo_id",)
+)
 DRAINED = Table(
     "drained",
     {**BOUND_COLUMNS, "position": "int", "page": "int", **CORE_COLUMNS},
@@ -45,7 +51,7 @@ def enumerate_catalog(
     return catalog
 
 
-def store_pages(catalog: Catalog, log: DataFrame, progress: Mapping | None = None) -> None:
+def store_pages(catalog: Catalog, log: DataFrame) -> None:
     """Commit the search pages of a landed log to an open catalog."""
     with temporary_scratch(catalog.spark):
         successes = log.where(f"{responses.IS_SEARCH} AND status = 200")
@@ -59,7 +65,33 @@ def store_pages(catalog: Catalog, log: DataFrame, progress: Mapping | None = Non
             upsert[REPOS] = upsert_repos(touched_by(repos, sightings), sightings)
         else:
             replace[REPOS] = upsert_repos(repos, sightings)
-        catalog.commit(replace, upsert, progress)
+        catalog.commit(replace, upsert)
+
+
+def newer_listings(catalog: Catalog, decoded: DataFrame) -> dict[Table, DataFrame]:
+    """What to upsert for a part of the log. The greatest ``seq`` wins, whichever part it is in."""
+    sightings = responses.sightings(decoded)
+    newer = materialize(later_than(sightings, catalog.read(LISTED_AT), ["repo_id"], PAGE_ORDER))
+    return {REPOS: upsert_repos(touched_by(catalog.repos(), newer), newer), LISTED_AT: newer}
+
+
+def finished_windows(catalog: Catalog, decoded: DataFrame) -> dict[Table, DataFrame]:
+    """What to upsert for the windows that a part of the log finishes.
+
+    A visit's other pages may have come in earlier parts. A visit that those had already finished
+    is not marked again, since its checkpoint may have been replaced by a newer one.
+    """
+    new = checkpoints.page_outlines(responses.pages(decoded))
+
+    def marks(outlines: DataFrame) -> DataFrame:
+        return checkpoints.leaf_marks(checkpoints.window_states(outlines))
+
+    earlier = matching(catalog.read(PAGE_OUTLINES), new.select("run_id", "request_key"))
+    finished = marks(new.unionByName(earlier)).subtract(marks(earlier))
+    return {
+        PAGE_OUTLINES: new.dropDuplicates(["seq"]),
+        CRAWL_WINDOWS: latest(finished, BOUNDS, ["mark_id"]),
+    }
 
 
 def resume_enumeration(

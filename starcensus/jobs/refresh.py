@@ -4,15 +4,32 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.jobs.enrichment import store_answers
-from starcensus.jobs.listing import store_pages
+from starcensus.jobs.listing import finished_windows, newer_listings
 from starcensus.jobs.maintenance import migrate_catalog
 from starcensus.jobs.publish import publish_site
+from starcensus.operators import queue, responses
+from starcensus.operators.merge import apply_answers
+from starcensus.operators.ranking import later_than, latest
+from starcensus.schemas import ECO_COLUMNS, ENRICHMENT_VALUES, QUARANTINE, REPOS, Table
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.files import Folder
-from starcensus.sources.landing import read_landed
+from starcensus.sources.landing import landed_files, read_files
+from starcensus.sources.scratch import materialize, temporary_scratch
+
+_FILE = {"stage": "string", "path": "string", "length": "bigint", "modified": "bigint"}
+READ_FILES = Table("read_files", _FILE, key=tuple(_FILE))
+
+# Each name's last answer. A repository that is listed later finds it here, already decoded.
+LAST_ANSWERS = Table(
+    "last_answers",
+    {"full_name": "string", "seq": "bigint"}
+    | {name: ECO_COLUMNS[name] for name in ("eco_synced_at", *ENRICHMENT_VALUES)},
+    key=("full_name",),
+)
+
+Changes = tuple[dict[Table, DataFrame], dict[Table, DataFrame]]
 
 _FINISHED = "refresh_finished"
 
@@ -32,24 +49,48 @@ def scheduled_refresh(
 ) -> Folder:
     """Run all stages, and return the published release.
 
-    Each stage records that it is finished in the same commit as its result. A run that was
-    stopped therefore goes on with the first unfinished stage, and a complete one starts afresh.
-    Old tables are migrated as they are read, so that costs no pass of its own unless no other
-    stage writes them.
+    A stage parses only the landed files that it has not read before. It records them, and that it
+    is finished, in the same commit as its result. A run that was stopped therefore goes on with
+    the first unfinished stage. Old tables are migrated as they are read, so that costs no pass of
+    its own unless no other stage writes them.
     """
     catalog = Catalog(spark, catalog_dir)
     catalog.restore(restore_repos, restore_windows)
     stages = (
-        ("listing", store_pages, skip_listing),
-        ("enrichment", store_answers, skip_enrichment),
+        ("listing", responses.IS_SEARCH, store_pages, skip_listing),
+        ("enrichment", responses.IS_ENRICH, store_answers, skip_enrichment),
     )
-    for name, store, skipped in stages:
+    for name, wanted, store, skipped in stages:
         finished = catalog.progress.get(_FINISHED, [])
-        if not skipped and name not in finished:
-            log = read_landed(spark, landing_dir, file_format=file_format)
-            store(catalog, log, progress={_FINISHED: [*finished, name]})
+        if skipped or name in finished:
+            continue
+        with temporary_scratch(spark):
+            landed = landed_files(spark, landing_dir).selectExpr(f"'{name}' AS stage", "*")
+            new = materialize(landed.join(catalog.read(READ_FILES), list(_FILE), "left_anti"))
+            log = read_files(new, landing_dir, file_format).where(wanted)
+            decoded = materialize(responses.decode(log.where("status IN (200, 404)")))
+            replace, upsert = store(catalog, decoded)
+            upsert |= {QUARANTINE: responses.rejected(decoded), READ_FILES: new}
+            catalog.commit(replace, upsert, {_FINISHED: [*finished, name]})
 
     catalog = migrate_catalog(spark, catalog_dir)
     release = publish_site(spark, catalog_dir, site_dir, as_of)
     catalog.commit(progress={_FINISHED: []})
     return release
+
+
+def store_pages(catalog: Catalog, decoded: DataFrame) -> Changes:
+    """The tables to replace and to upsert into for new search pages."""
+    return {}, newer_listings(catalog, decoded) | finished_windows(catalog, decoded)
+
+
+def store_answers(catalog: Catalog, decoded: DataFrame) -> Changes:
+    """Likewise for new answers. Pending names take the last of these and of the stored ones."""
+    repos, stored = catalog.repos(), catalog.read(LAST_ANSWERS)
+    arrived = LAST_ANSWERS.project(responses.answers(decoded))
+    newer = materialize(later_than(arrived, stored, ["full_name"], ["seq"]))
+    wanted = stored.unionByName(newer).join(queue.queued_names(repos), "full_name", "left_semi")
+    answers = materialize(latest(wanted, ["full_name"], ["seq"]))
+    if catalog.is_small_change(REPOS, answers):
+        return {}, {LAST_ANSWERS: newer, REPOS: apply_answers(repos, answers, only_changed=True)}
+    return {REPOS: apply_answers(repos, answers)}, {LAST_ANSWERS: newer}

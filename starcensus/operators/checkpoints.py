@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,3 +142,25 @@ def band_progress(windows: DataFrame) -> DataFrame:
             F.max("done_at").alias("last_done_at"),
         )
     )
+
+
+def adjust_progress(progress: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """``band_progress`` after some windows were replaced by others.
+
+    ``last_done_at`` is null where the latest leaf may have gone, which only a recount can tell.
+    """
+    parts = {"before": progress, "removed": band_progress(removed), "added": band_progress(added)}
+    tagged = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+    sums = ("windows_done", "reported", "fetched", "lost")
+    is_known = "(removed < before OR removed IS NULL OR added >= before)"
+    return (
+        reduce(DataFrame.unionByName, tagged)
+        .groupBy("band_lo")
+        .agg(
+            *(F.expr(f"sum(IF(part = 'removed', -{name}, {name})) AS {name}") for name in sums),
+            *(F.expr(f"max(IF(part = '{part}', last_done_at, NULL)) AS {part}") for part in parts),
+        )
+        .where("windows_done > 0")
+        .withColumn("last_done_at", F.expr(f"IF({is_known}, greatest(before, added), NULL)"))
+        .drop(*parts)
+    )

@@ -16,7 +16,7 @@ from starcensus.operators.responses import (
     IS_SEARCH,
     IS_SERVER_ERROR,
 )
-from starcensus.operators.scans import BLOCK, max_before, scan, serial_blocks, sum_before
+from starcensus.operators.scans import BLOCK, max_before, range_blocks, scan, sum_before
 from starcensus.scope import MAX_ATTEMPTS
 
 # Seconds that the fetcher waits after the first, second and every later error of a request, and
@@ -29,7 +29,6 @@ SEARCH_QUOTA = 30
 ENRICH_QUOTA = 5_000
 POLITE_ENRICH_QUOTA = 15_000
 
-_COPY_SALTS = 64
 _IS_ERROR = f"({IS_NETWORK_ERROR} OR {IS_SERVER_ERROR})"
 
 
@@ -67,7 +66,7 @@ def retry_stats(log: DataFrame) -> DataFrame:
     )
     opening = F.expr("IF(attempt = 1, seq, NULL)")
     requests = (
-        scan(serial_blocks(distinct, "seq"), name, ["seq"], opened=max_before(opening))
+        scan(range_blocks(distinct, [*name, "seq"]), name, ["seq"], opened=max_before(opening))
         .groupBy(*name, F.coalesce(opening, "opened"))
         .agg(
             *error_counts(),
@@ -184,14 +183,10 @@ def outage_episodes(log: DataFrame, slot_s: int = 300) -> DataFrame:
 
 
 def fetch_rates(log: DataFrame, period: str = "1 hour", every: str = "15 minutes") -> DataFrame:
-    """Attempts and their results per service and sliding period, of a table or of a stream."""
-    rows = log.select("seq", "source", "status", "fetched_at")
-    if log.isStreaming:
-        # A stream drops copies only after the shuffle. A salted pass first thins out a flood.
-        salted = rows.withColumn("salt", F.spark_partition_id() % _COPY_SALTS)
-        rows = salted.dropDuplicates(["seq", "salt"]).drop("salt")
+    """Attempts and their results per service and sliding period."""
     return (
-        rows.dropDuplicates(["seq"])
+        log.select("seq", "source", "status", "fetched_at")
+        .distinct()
         .groupBy("source", F.window("fetched_at", period, every)["start"].alias("period_start"))
         .agg(
             F.count("*").alias("attempts"),

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcensus.functions.times import seconds_between
-from starcensus.operators.joins import join_lookup
+from starcensus.operators.joins import matching
 from starcensus.operators.responses import IS_ENRICH
 from starcensus.operators.scans import asof_join
 
 SIGHTING_COLUMNS = ("hit_id", "repo_id", "full_name", "fetched_at")
 
+# Gives the stored rows of the days that a one-column table names.
+ByDay = Callable[[DataFrame], DataFrame]
+
 _DAY_S = 86_400
 _DAY = "CAST(fetched_at AS date)"
 
@@ -39,17 +44,17 @@ def enrichment_lag(sighted: DataFrame, responded: DataFrame) -> DataFrame:
     )
 
 
-def following(responded: DataFrame, sighted: DataFrame) -> DataFrame:
+def following(responded: ByDay, sighted: DataFrame) -> DataFrame:
     """The responses that could follow one of the sightings: of its name, that day or the next."""
-    return _on_days(responded, "seq", sighted, f"array({_DAY}, {_DAY} + 1)")
+    return _on_days(responded, sighted, f"array({_DAY}, {_DAY} + 1)")
 
 
-def followed_by(sighted: DataFrame, responded: DataFrame) -> DataFrame:
+def followed_by(sighted: ByDay, responded: DataFrame) -> DataFrame:
     """The sightings that one of the responses could follow."""
-    return _on_days(sighted, "hit_id", responded, f"array({_DAY}, {_DAY} - 1)")
+    return _on_days(sighted, responded, f"array({_DAY}, {_DAY} - 1)")
 
 
-def _on_days(rows: DataFrame, row_id: str, others: DataFrame, days: str) -> DataFrame:
-    wanted = others.selectExpr("full_name", f"explode({days}) AS _day").distinct()
-    dated = rows.selectExpr("*", f"{_DAY} AS _day")
-    return join_lookup(dated, wanted, ["full_name", "_day"], "left_semi", row_id).drop("_day")
+def _on_days(read: ByDay, others: DataFrame, days: str) -> DataFrame:
+    wanted = others.selectExpr("full_name", f"explode({days}) AS _day")
+    dated = read(wanted.select("_day")).selectExpr("*", f"{_DAY} AS _day")
+    return matching(dated, wanted).drop("_day")

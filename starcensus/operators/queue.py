@@ -126,22 +126,27 @@ def since_last_answer(failures: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def failing_names(streaks: DataFrame, min_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Names with a long streak of failures. ``streaks`` comes from ``since_last_answer``."""
-    per_run = (
-        streaks.select("seq", "run_id", "full_name", "status", "fetched_at")
-        .distinct()
-        .groupBy("full_name", "run_id")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.min("fetched_at").alias("first_failed_at"),
-            F.max("fetched_at").alias("last_failed_at"),
-            F.max("seq").alias("seq"),
-            F.max_by("status", "seq").alias("status"),
-        )
+def run_tallies(streaks: DataFrame) -> DataFrame:
+    """Sum up the failures that ``since_last_answer`` left, per name and run."""
+    single = streaks.select("seq", "run_id", "full_name", "status", "fetched_at").distinct()
+    times = ("fetched_at AS first_failed_at", "fetched_at AS last_failed_at")
+    return merge_tallies(single.selectExpr("*", "1L AS attempts", *times))
+
+
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("full_name", "run_id").agg(
+        F.sum("attempts").alias("attempts"),
+        F.min("first_failed_at").alias("first_failed_at"),
+        F.max("last_failed_at").alias("last_failed_at"),
+        F.max("seq").alias("seq"),
+        F.max_by("status", "seq").alias("status"),
     )
+
+
+def failing_names(tallies: DataFrame, min_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Names with a long streak of failures, from their ``run_tallies``."""
     return (
-        per_run.groupBy("full_name")
+        tallies.groupBy("full_name")
         .agg(
             F.sum("attempts").alias("attempts"),
             F.count("*").alias("runs"),

@@ -21,12 +21,29 @@ def read_landed(
     return spark.read.load(str(path), file_format, table.ddl, **_OPTIONS)
 
 
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each landed file's ``path``, ``length`` and when it was ``modified``. None is opened."""
+    files = spark.read.load(str(path), "binaryFile")
+    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+
+def read_files(files: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """The log rows of some of the ``landed_files`` of ``path``."""
+    spark, landing = files.sparkSession, Folder(files.sparkSession, path)
+    patterns = [landing.pattern(file.path) for file in files.select("path").collect()]
+    if not patterns:
+        return FETCH_LOG.empty(spark)
+    base = {"basePath": landing.path()} if landing.exists() and not landing.is_file() else {}
+    return spark.read.load(patterns, file_format, FETCH_LOG.ddl, **_OPTIONS, **base)
+
+
 def stream_landed(
     spark: SparkSession,
     path: str,
     table: Table = FETCH_LOG,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of a landing folder, oldest file first. A single file is a stream of one batch."""
     landing = Folder(spark, path)
@@ -38,4 +55,6 @@ def stream_landed(
     reader = spark.readStream.format(file_format).schema(table.ddl).options(**_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.load(pattern)

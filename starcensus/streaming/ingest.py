@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.jobs.crawl import store_log, unapplied
+from starcensus.jobs.listing import newer_listings
 from starcensus.operators import merge, queue, responses
 from starcensus.operators.ranking import later_than
 from starcensus.schemas import FETCH_LOG, QUARANTINE, REPOS, Table
@@ -12,10 +13,7 @@ from starcensus.sources.catalog import Catalog
 from starcensus.sources.scratch import materialize
 from starcensus.streaming.runner import UNTIL_CONSUMED, StreamOptions, fold_stream
 
-# Where in the log each repository's listing, and each name's answer, came from.
-LISTED_AT = Table(
-    "listed_at", {"repo_id": "bigint", "seq": "bigint", "position": "int"}, key=("repo_id",)
-)
+# Where in the log each name's answer came from.
 ANSWERED_AT = Table("answered_at", {"full_name": "string", "seq": "bigint"}, key=("full_name",))
 
 LAST_ATTEMPTS = Table(
@@ -38,17 +36,8 @@ def stream_enumerate(
     catalog = Catalog(spark, catalog_dir)
 
     def fold(decoded: DataFrame) -> None:
-        sightings = responses.sightings(decoded)
-        newer = materialize(
-            later_than(sightings, catalog.read(LISTED_AT), ["repo_id"], merge.PAGE_ORDER)
-        )
-        catalog.commit(
-            upsert={
-                REPOS: merge.upsert_repos(merge.touched_by(catalog.repos(), newer), newer),
-                LISTED_AT: newer,
-                QUARANTINE: responses.rejected(decoded),
-            }
-        )
+        rejected = {QUARANTINE: responses.rejected(decoded)}
+        catalog.commit(upsert=newer_listings(catalog, decoded) | rejected)
 
     pages = options.read(spark, landing_dir, FETCH_LOG).where(responses.IS_SEARCH)
     fold_stream("enumerate", pages.where("status = 200"), catalog, fold, options, responses.decode)
@@ -82,8 +71,8 @@ def stream_crawl(
 ) -> Catalog:
     """Apply pages and answers in order of arrival, and keep the fetcher's ``work_queue`` current.
 
-    Files must land in ``seq`` order, apart from redeliveries. The batch job and this stream keep
-    the same position, so either can take over from the other.
+    A row whose file lands after later rows were applied takes effect then, and is reported as
+    late. The batch job and this stream keep the same record, so either can take over.
     """
     catalog = Catalog(spark, catalog_dir)
 
@@ -102,11 +91,8 @@ def _publish_queue(catalog: Catalog, attempts: DataFrame) -> None:
         NEWEST_ATTEMPT.project(attempts).unionByName(catalog.read(NEWEST_ATTEMPT))
     )
     known = catalog.read(LAST_ATTEMPTS)
-    failed = queue.failed_names(
-        queue.in_run(LAST_ATTEMPTS.project(attempts).unionByName(known), newest)
-    )
+    newer = later_than(LAST_ATTEMPTS.project(attempts), known, LAST_ATTEMPTS.key, ["seq"])
+    undecided = known.where("NOT answered").unionByName(newer)
+    failed = materialize(queue.failed_names(queue.in_run(undecided, newest)))
     next_batch = queue.next_batch(catalog.repos(), skip=failed)
-    catalog.commit(
-        replace={NEWEST_ATTEMPT: newest, WORK_QUEUE: next_batch},
-        upsert={LAST_ATTEMPTS: later_than(attempts, known, LAST_ATTEMPTS.key, ["seq"])},
-    )
+    catalog.commit({NEWEST_ATTEMPT: newest, WORK_QUEUE: next_batch}, {LAST_ATTEMPTS: newer})

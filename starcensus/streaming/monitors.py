@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcensus.operators import checkpoints, fetch_stats, lag, queue, responses
-from starcensus.operators.joins import join_lookup
+from starcensus.operators.joins import matching, unseen
 from starcensus.operators.ranking import later_than
 from starcensus.schemas import BOUNDS, FETCH_LOG, SEARCH_HITS, WINDOW_MARKS, Table
+from starcensus.sources.ledger import Ledger
 from starcensus.sources.scratch import materialize
 from starcensus.sources.tables import TableFolder
 from starcensus.streaming.ingest import ANSWERED_AT
-from starcensus.streaming.runner import (
-    UNTIL_CONSUMED,
-    StreamOptions,
-    fold_stream,
-    starting_from,
-    stateful_session,
-)
+from starcensus.streaming.runner import UNTIL_CONSUMED, StreamOptions, fold_stream, starting_from
+
+# Failures that an answer has ended are dropped from the state once in so many versions.
+FORGET_EVERY = 100
 
+COUNTED = Table("counted", {"seq": "bigint"}, key=("seq",))
 FETCH_RATES = Table(
     "fetch_rates",
     {
@@ -34,6 +34,20 @@ FETCH_RATES = Table(
 )
 _ATTEMPT = {"seq": "bigint", "full_name": "string", "status": "int", "fetched_at": "timestamp_ntz"}
 FAILURES = Table("failures", {**_ATTEMPT, "run_id": "string"}, key=("seq",))
+TALLIES = Table(
+    "tallies",
+    {
+        "full_name": "string",
+        "run_id": "string",
+        "answer": "bigint",
+        "attempts": "bigint",
+        "first_failed_at": "timestamp_ntz",
+        "last_failed_at": "timestamp_ntz",
+        "seq": "bigint",
+        "status": "int",
+    },
+    key=("full_name", "run_id"),
+)
 FAILING_NAMES = Table(
     "failing_names",
     {
@@ -45,12 +59,13 @@ FAILING_NAMES = Table(
         "last_status": "int",
     },
 )
-RESPONSES = Table("responses", _ATTEMPT, key=("seq",))
+RESPONSES = Table("responses", _ATTEMPT)
 LAG_PAIRS = Table(
     "lag_pairs",
     {"hit_id": "bigint", "repo_id": "bigint", **_ATTEMPT, "lag_s": "bigint"},
     key=("hit_id",),
 )
+SIGHTINGS = Table("sightings", {name: LAG_PAIRS.columns[name] for name in lag.SIGHTING_COLUMNS})
 LAST_MARKS = Table("last_marks", WINDOW_MARKS.columns, key=BOUNDS)
 PROGRESS = Table(
     "progress",
@@ -70,45 +85,73 @@ def stream_fetch_rates(
 ) -> DataFrame:
     """Keep ``fetch_rates`` current; a batch writes only the periods that it changed.
 
-    Requests can land weeks late and still count, so there is no watermark. Spark's state store
-    keeps every ``seq`` that it has seen, on disk.
+    Requests can land weeks late and still count, so there is no watermark. Each counted ``seq`` is
+    stored once, and a batch looks only at the stored ones within its own range.
     """
     state = TableFolder(spark, state_dir)
-    rates = fetch_stats.fetch_rates(options.read(stateful_session(spark), landing_dir, FETCH_LOG))
+    counts = [name for name in FETCH_RATES.columns if name not in FETCH_RATES.key]
 
-    def fold(changed: DataFrame) -> None:
-        state.commit(upsert={FETCH_RATES: changed})
+    def fold(attempts: DataFrame) -> None:
+        new = materialize(unseen(attempts, state.read(COUNTED), "seq"))
+        added = fetch_stats.fetch_rates(new)
+        rates = (
+            matching(state.read(FETCH_RATES), added.select(*FETCH_RATES.key))
+            .unionByName(added)
+            .groupBy(*FETCH_RATES.key)
+            .agg(*(F.sum(name).alias(name) for name in counts))
+        )
+        state.commit(upsert={FETCH_RATES: rates, COUNTED: new})
 
-    fold_stream("fetch_rates", rates, state, fold, options, output_mode="update")
+    log = options.read(spark, landing_dir, FETCH_LOG)
+    attempts = log.select("seq", "source", "status", "fetched_at")
+    fold_stream("fetch_rates", attempts, state, fold, options)
     return state.read(FETCH_RATES)
 
 
 def stream_failing_names(
     spark: SparkSession, landing_dir: str, state_dir: str, options: StreamOptions = UNTIL_CONSUMED
 ) -> DataFrame:
-    """Keep ``failing_names`` current. Only the names in a batch are judged again."""
+    """Keep ``failing_names`` current. Only the names in a batch are judged again.
+
+    A streak is kept as one tally per run, to which a batch adds its own failures. Single failures
+    are needed only to know a redelivery, and for an answer that lands after later failures.
+    """
     state = TableFolder(spark, state_dir)
 
     def fold(attempts: DataFrame) -> None:
-        names = attempts.select("full_name").distinct()
-        answers, answered_before = attempts.where("answered"), state.read(ANSWERED_AT)
-        earlier = join_lookup(state.read(FAILURES), names, ["full_name"], "left_semi", "seq")
-        failed = FAILURES.project(attempts.where("NOT answered")).distinct()
-        failures = failed.selectExpr("*", "true AS new")
-        streaks = materialize(
-            queue.since_last_answer(
-                failures.unionByName(earlier, allowMissingColumns=True),
-                ANSWERED_AT.project(answers).unionByName(answered_before),
-            )
+        names, stored = attempts.select("full_name"), state.read(FAILURES)
+        known = materialize(matching(state.read(ANSWERED_AT), names))
+        arrived = ANSWERED_AT.project(attempts.where("answered"))
+        newer = materialize(later_than(arrived, known, ["full_name"], ["seq"]))
+        answers = known.unionByName(newer)
+        failed = unseen(FAILURES.project(attempts.where("NOT answered")), stored, "seq")
+        new = materialize(queue.since_last_answer(failed, answers))
+
+        # An answered name's tallies start afresh, from the failures that followed the answer.
+        recent = stored.where(F.col("seq") > newer.agg(F.min("seq")).first()[0])
+        outlasting = queue.since_last_answer(matching(recent, newer.select("full_name")), newer)
+        restarted = queue.run_tallies(outlasting.unionByName(new))
+        last_answers = answers.groupBy("full_name").agg(F.max("seq").alias("answer"))
+        going_on = (
+            matching(state.read(TALLIES), names)
+            .withColumnRenamed("answer", "since")
+            .join(last_answers, "full_name", "left")
+            .where("since <=> answer")
         )
-        untouched = state.read(FAILING_NAMES).join(names, "full_name", "left_anti")
+        tallies = materialize(
+            queue.merge_tallies(restarted.unionByName(going_on.select(*restarted.columns)))
+            .join(last_answers, "full_name", "left")
+        )
+        listed = state.read(FAILING_NAMES)
+        untouched = listed.join(materialize(matching(listed, names)), "full_name", "left_anti")
         state.commit(
-            replace={FAILING_NAMES: untouched.unionByName(queue.failing_names(streaks))},
-            upsert={
-                FAILURES: streaks.where("new"),
-                ANSWERED_AT: later_than(answers, answered_before, ["full_name"], ["seq"]),
-            },
+            replace={FAILING_NAMES: untouched.unionByName(queue.failing_names(tallies))},
+            upsert={FAILURES: new, TALLIES: tallies, ANSWERED_AT: newer},
         )
+        if state.version % FORGET_EVERY == 0:
+            answered = state.read(ANSWERED_AT)
+            open_only = (FAILURES, TALLIES)
+            state.commit({t: queue.since_last_answer(state.read(t), answered) for t in open_only})
 
     def decode(batch: DataFrame) -> DataFrame:
         return queue.attempts(responses.decode(batch))
@@ -129,22 +172,20 @@ def stream_enrichment_lag(
 
     Either side can be any amount late, which rules out a stream-stream join with watermarks.
     Instead a batch pairs its own sightings, and again the stored ones that its responses could
-    have followed.
+    have followed. History is filed by day, and a batch reads only the days that it concerns.
     """
     state = TableFolder(spark, state_dir)
+    sighted, responded = Ledger(state.folder, SIGHTINGS), Ledger(state.folder, RESPONSES)
 
     def fold(batch: DataFrame) -> None:
         new_responses = RESPONSES.project(batch.where("seq IS NOT NULL")).distinct()
-        revisited = lag.followed_by(state.read(LAG_PAIRS), new_responses)
-        sightings = (
-            batch.where("hit_id IS NOT NULL")
-            .select(*lag.SIGHTING_COLUMNS)
-            .unionByName(revisited.select(*lag.SIGHTING_COLUMNS))
-        )
-        candidates = lag.following(state.read(RESPONSES), sightings).unionByName(new_responses)
-        state.commit(
-            upsert={LAG_PAIRS: lag.enrichment_lag(sightings, candidates), RESPONSES: new_responses}
-        )
+        new_sightings = SIGHTINGS.project(batch.where("hit_id IS NOT NULL")).distinct()
+        revisited = lag.followed_by(sighted.read, new_responses)
+        sightings = materialize(new_sightings.unionByName(revisited))
+        candidates = lag.following(responded.read, sightings).unionByName(new_responses)
+        state.commit(upsert={LAG_PAIRS: lag.enrichment_lag(sightings, candidates)})
+        sighted.append(new_sightings)
+        responded.append(new_responses)
 
     both = lag.sightings(options.read(spark, hits_dir, SEARCH_HITS)).unionByName(
         lag.responses(options.read(spark, landing_dir, FETCH_LOG)), allowMissingColumns=True
@@ -160,17 +201,26 @@ def stream_crawl_progress(
     state_dir: str,
     options: StreamOptions = UNTIL_CONSUMED,
 ) -> DataFrame:
-    """Keep the ``progress`` per star band current as checkpoints are written."""
+    """Keep the ``progress`` per star band current as checkpoints are written.
+
+    A batch takes back the leaves that it overwrites and adds its own. All windows are read again
+    only if that takes a band's latest leaf away.
+    """
     state = starting_from(spark, catalog_dir, state_dir)
     windows = state.windows()
 
     def fold(marks: DataFrame) -> None:
         known = state.read(LAST_MARKS)
-        merged = checkpoints.merge_marks(windows, known.unionByName(marks))
-        state.commit(
-            replace={PROGRESS: checkpoints.band_progress(merged)},
-            upsert={LAST_MARKS: later_than(marks, known, BOUNDS, ["mark_id"])},
+        newer = materialize(later_than(marks, known, BOUNDS, ["mark_id"]))
+        overwritten = (matching(table, newer.select(*BOUNDS)) for table in (windows, known))
+        before = state.read(PROGRESS, checkpoints.band_progress(windows))
+        progress = materialize(
+            checkpoints.adjust_progress(before, checkpoints.merge_marks(*overwritten), newer)
         )
+        if not progress.where("last_done_at IS NULL").isEmpty():
+            merged = checkpoints.merge_marks(windows, known.unionByName(newer))
+            progress = checkpoints.band_progress(merged)
+        state.commit(replace={PROGRESS: progress}, upsert={LAST_MARKS: newer})
 
     written = options.read(spark, marks_dir, WINDOW_MARKS)
     fold_stream("crawl_progress", written, state, fold, options)

@@ -7,6 +7,7 @@ state and its output as one version. Together that applies each row exactly once
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,8 +22,9 @@ from starcensus.sources.tables import TableFolder
 
 POLL_S = 15
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Under a time budget, a batch takes so many bytes for each second and core. That is a small part of
+# what a core gets through, so the batch in hand when time is up overruns the budget only a little.
+_BATCH_BYTES_PER_CORE_S = 4096
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -30,7 +32,8 @@ class StreamOptions:
     """How a stream reads and when it ends.
 
     By default it ends when the landed files are consumed. With ``follow`` it looks for new ones
-    every ``poll_s`` seconds. ``max_runtime_s`` ends it early, after the batch in hand.
+    every ``poll_s`` seconds. ``max_runtime_s`` ends it early, after the batch in hand; a backlog
+    is then cut into batches that suit the budget, unless ``files_per_batch`` is given.
     """
 
     follow: bool = False
@@ -40,7 +43,9 @@ class StreamOptions:
     file_format: str = "parquet"
 
     def read(self, spark: SparkSession, path: str, table: Table) -> DataFrame:
-        return stream_landed(spark, path, table, self.file_format, self.files_per_batch)
+        core_seconds = (self.max_runtime_s or 0) * spark.sparkContext.defaultParallelism
+        limits = self.files_per_batch, math.ceil(core_seconds * _BATCH_BYTES_PER_CORE_S)
+        return stream_landed(spark, path, table, self.file_format, *limits)
 
 
 UNTIL_CONSUMED = StreamOptions()
@@ -53,7 +58,6 @@ def fold_stream(
     fold: Callable[[DataFrame], None],
     options: StreamOptions,
     decode: Callable[[DataFrame], DataFrame] | None = None,
-    output_mode: str = "append",
 ) -> None:
     """Call ``fold`` with each batch of ``rows``, decoded, and block until the stream ends."""
     in_batch = threading.Lock()
@@ -65,8 +69,7 @@ def fold_stream(
 
     polling = {"processingTime": f"{round(options.poll_s * 1000)} milliseconds"}
     query = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", state.folder.path(f"checkpoints/{name}"))
+        rows.writeStream.option("checkpointLocation", state.folder.path(f"checkpoints/{name}"))
         .trigger(**(polling if options.follow else {"availableNow": True}))
         .foreachBatch(on_batch)
         .start()
@@ -85,18 +88,3 @@ def starting_from(spark: SparkSession, catalog_dir: str, state_dir: str) -> Cata
     if not TableFolder(spark, state_dir).version:
         Catalog.existing(spark, catalog_dir).branch(state_dir)
     return Catalog(spark, state_dir)
-
-
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session for a query that uses Spark's state store.
-
-    State goes to disk unless a store was chosen. It gets one partition per core: every batch
-    visits each of them, and their number stays fixed for the life of the checkpoint.
-    """
-    settings = spark.conf
-    inherited = {key: text for key, text in settings.getAll.items() if settings.isModifiable(key)}
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    session = spark.newSession()
-    for key, text in ({_STATE_STORE: _ON_DISK} | inherited | partitions).items():
-        session.conf.set(key, text)
-    return session

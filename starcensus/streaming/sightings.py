@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcensus.operators import facets, history
-from starcensus.operators.joins import join_lookup
+from starcensus.operators.joins import join_lookup, matching, unseen
 from starcensus.operators.ranking import later_than, latest, star_order, top_n
 from starcensus.operators.responses import normalize_hits
 from starcensus.operators.summaries import RANKING_SIZE
 from starcensus.schemas import CORE_COLUMNS, SEARCH_HITS, Table
 from starcensus.sources.catalog import Catalog
+from starcensus.sources.ledger import Ledger
 from starcensus.sources.scratch import materialize
 from starcensus.sources.tables import TableFolder
 from starcensus.streaming.runner import UNTIL_CONSUMED, StreamOptions, fold_stream, starting_from
@@ -25,7 +26,9 @@ LAST_HITS = Table(
     key=("repo_id",),
 )
 FACET_TOTALS = Table(
-    "facet_totals", {"facet": "string", "value": "string", "repos": "bigint", "stars": "bigint"}
+    "facet_totals",
+    {"facet": "string", "value": "string", "repos": "bigint", "stars": "bigint"},
+    key=("facet", "value"),
 )
 FIRST_CONTENDERS = Table("first_contenders", _RANKED)
 CONTENDERS = Table("contenders", _RANKED)
@@ -35,6 +38,7 @@ LAST_READINGS = Table(
     {"hit_id": "bigint", "repo_id": "bigint", "stars": "int", "fetched_at": "timestamp_ntz"},
     key=("repo_id",),
 )
+READINGS = Table("readings", LAST_READINGS.columns)
 CROSSINGS = Table(
     "crossings",
     {
@@ -44,6 +48,7 @@ CROSSINGS = Table(
         "to_band": "int",
         "stars": "int",
         "fetched_at": "timestamp_ntz",
+        "withdrawn": "boolean",
     },
     key=("hit_id",),
 )
@@ -56,18 +61,27 @@ def stream_facet_totals(
     state_dir: str,
     options: StreamOptions = UNTIL_CONSUMED,
 ) -> DataFrame:
-    """Keep ``facet_totals`` current: a batch takes back what it overwrites and adds its own."""
+    """Keep ``facet_totals`` current: a batch takes back what it overwrites and adds its own.
+
+    Only the totals that change are written. A value that loses its last repository stays in the
+    table with zeros, and is left out of the result.
+    """
     state = starting_from(spark, catalog_dir, state_dir)
     at_start = facets.facet_totals(state.repos())
 
     def fold(hits: DataFrame) -> None:
+        if not state.is_current(FACET_TOTALS):
+            state.commit(replace={FACET_TOTALS: at_start})
         newer = _newer_hits(state, hits)
-        overwritten = _current(state).join(newer.select("repo_id"), "repo_id", "left_semi")
-        totals = facets.adjust_totals(state.read(FACET_TOTALS, at_start), overwritten, newer)
-        state.commit(replace={FACET_TOTALS: totals}, upsert={LAST_HITS: newer})
+        overwritten = materialize(_current(state, newer.select("repo_id")))
+        touched = facets.facet_totals(overwritten.unionByName(newer.select(*_FOLLOWED)))
+        before = materialize(matching(state.read(FACET_TOTALS), touched.select(*FACET_TOTALS.key)))
+        after = facets.adjust_totals(before, overwritten, newer)
+        with_zeros = before.select(*FACET_TOTALS.key).join(after, list(FACET_TOTALS.key), "full")
+        state.commit(upsert={FACET_TOTALS: with_zeros.fillna(0), LAST_HITS: newer})
 
     fold_stream("facet_totals", _followed_hits(spark, hits_dir, options), state, fold, options)
-    return state.read(FACET_TOTALS, at_start)
+    return state.read(FACET_TOTALS, at_start).where("repos > 0")
 
 
 def stream_top_repos(
@@ -116,28 +130,37 @@ def stream_band_crossings(
 ) -> DataFrame:
     """Append to ``crossings`` each sighting that moves a repository to another star band.
 
-    Files must land in ``hit_id`` order, apart from redeliveries. The state is each repository's
-    last counted reading, which is put in front of its new ones.
+    The state is each repository's last counted reading, which is put in front of its new ones. If
+    a reading lands after a later one, its repository's crossings are worked out again from all its
+    readings, and any that no longer hold are marked as ``withdrawn``.
     """
     state = TableFolder(spark, state_dir)
+    ledger = Ledger(state.folder, READINGS)
 
     def fold(readings: DataFrame) -> None:
-        ids = readings.select("repo_id").distinct()
-        known = state.read(LAST_READINGS).join(ids, "repo_id", "left_semi")
+        known = materialize(matching(state.read(LAST_READINGS), readings.select("repo_id")))
         last_ids = known.selectExpr("repo_id", "hit_id AS last_id")
         placed = join_lookup(readings.distinct(), last_ids, ["repo_id"], "left", "hit_id")
-        unseen = placed.where("last_id IS NULL OR hit_id > last_id").drop("last_id")
-        series = known.unionByName(unseen)
+        series = known.unionByName(placed.where("(hit_id <= last_id) IS NOT TRUE").drop("last_id"))
+        late = materialize(unseen(placed.where("hit_id < last_id"), ledger.read(), "hit_id"))
+        standing = CROSSINGS.empty(spark)
+        if not late.isEmpty():
+            all_readings = ledger.read().unionByName(readings)
+            series = series.unionByName(matching(all_readings, late.select("repo_id")))
+            standing = matching(state.read(CROSSINGS), late.select("repo_id"))
+        found = history.band_crossings(series).withColumn("withdrawn", F.lit(False))
+        withdrawn = standing.join(found, "hit_id", "left_anti").withColumn("withdrawn", F.lit(True))
         state.commit(
             upsert={
-                CROSSINGS: history.band_crossings(series),
+                CROSSINGS: found.unionByName(withdrawn),
                 LAST_READINGS: latest(series, ["repo_id"], ["fetched_at", "hit_id"]),
             }
         )
+        ledger.append(readings.distinct())
 
     readings = history.star_readings(options.read(spark, hits_dir, SEARCH_HITS))
     fold_stream("band_crossings", LAST_READINGS.project(readings), state, fold, options)
-    return state.read(CROSSINGS)
+    return state.read(CROSSINGS).where("withdrawn IS NOT TRUE").drop("withdrawn")
 
 
 def _followed_hits(spark: SparkSession, hits_dir: str, options: StreamOptions) -> DataFrame:
@@ -148,10 +171,10 @@ def _newer_hits(state: Catalog, hits: DataFrame) -> DataFrame:
     return materialize(later_than(hits, state.read(LAST_HITS), ["repo_id"], ["hit_id"]))
 
 
-def _current(state: Catalog) -> DataFrame:
-    """The catalog as the hits so far have changed it."""
-    stored = state.repos().select(*_FOLLOWED).fillna({"stars": 0})
-    return _overwrite(stored, state.read(LAST_HITS))
+def _current(state: Catalog, ids: DataFrame | None = None) -> DataFrame:
+    """The catalog, or some repositories of it, as the hits so far have changed it."""
+    parts = state.repos().select(*_FOLLOWED).fillna({"stars": 0}), state.read(LAST_HITS)
+    return _overwrite(*(part if ids is None else matching(part, ids) for part in parts))
 
 
 def _overwrite(rows: DataFrame, hits: DataFrame) -> DataFrame:

@@ -112,6 +112,9 @@ def test_a_crawl_goes_on_where_it_stopped(spark, landing, folder):
         "windows_done": 1,
         "server_errors": 1,
         "rate_limit_hits": 1,
+        "retries": 2,
+        "retry_wait_s": 31,
+        "late_rows": 0,
     }
     assert crawl.crawl_catalog(spark, landing, folder).version == catalog.version
 
@@ -201,6 +204,17 @@ def test_published_documents(spark, tmp_path):
     assert health == {"enriched_stats": 1, "scorecard_count": 0, "scorecard_avg": 0}
 
 
+def test_long_lists_are_published_whole_and_in_order(cluster, tmp_path):
+    kinds = [f"kind-{number:05d}" for number in range(9000)]
+    rows = [repo(1, created_at=datetime(2500, 1, 1), eco_subscribers=1, eco_files=kinds[::-1])]
+    release = publish.publish_site(cluster, store(tmp_path, REPOS, rows), tmp_path / "site", NOON)
+    coverage, health = (json.loads(release.read_text(f"{n}.json")) for n in ("coverage", "health"))
+    assert [entry["kind"] for entry in health["files"]] == kinds
+    assert coverage["months"] == sorted(set(coverage["months"]))
+    assert list(map(len, [coverage["months"], *coverage["cells"]])) == [493 * 12 + 1] * 9
+    assert coverage["cells"][0][-1] == {"repos": 1, "cov": 0}
+
+
 def test_publishing_again_replaces_everything_and_empty_lists_are_lists(spark, tmp_path, folder):
     publish.publish_site(spark, folder, tmp_path / "site", NOON)
     assert search_index.search_index(spark, tmp_path / "site").count() == 2

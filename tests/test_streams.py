@@ -33,7 +33,7 @@ STREAMS = {
     monitors.stream_enrichment_lag: [SEARCH_HITS, FETCH_LOG, "state"],
     monitors.stream_crawl_progress: [WINDOW_MARKS, "base", "state"],
 }
-NEED_ORDER = (ingest.stream_crawl, sightings.stream_band_crossings)
+NEED_ORDER = (ingest.stream_crawl,)
 
 
 def thirds(path: Path) -> list[list[dict]]:
