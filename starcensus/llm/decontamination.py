@@ -52,6 +52,9 @@ BLOCK_BYTES = 2**20
 _PROBE_WORDS = 2 * PASSAGE_WORDS
 _SCORES_AT_ONCE = 2**20
 
+# Every task of the SVD sends a whole basis, which fewer rows than this are not worth.
+_ROWS_PER_TASK = 4096
+
 # The corpus sample's share of the matrix. It marks common wording; the items decide the rest.
 _BACKGROUND_WEIGHT = 0.25
 
@@ -155,9 +158,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
         idf, n_passages = inverse_frequencies(texts.select("text"))
         share = min(1.0, search.fit_passages / max(n_passages, 1))
         drawn = F.shiftrightunsigned(F.xxhash64(*IDENTITY), 11) < share * 2**53
-        sample = materialize(texts.where(drawn).select("text").distinct())
+        sample = texts.where(drawn).select("text").distinct()
         scale = math.sqrt(_BACKGROUND_WEIGHT / max(share * n_passages, 1))
-        background = materialize(passage_rows(sample, idf, scale).coalesce(_cores(docs)))
+        background = materialize(passage_rows(sample, idf, scale))
         found = [spark.createDataFrame(_LEAKS.empty_table(), _LEAKS_SCHEMA)]
         for probes in _probe_blocks(benchmark, search):
             index = spark.sparkContext.broadcast(_index(probes, background, idf, search))
@@ -169,10 +172,6 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     return staged(spark, steps)
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
 def _probe_blocks(benchmark: DataFrame, search: Search) -> Iterator[list[_Probe]]:
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(
@@ -215,7 +214,8 @@ def _index(probes: list[_Probe], background: DataFrame, idf: np.ndarray, search:
     matrix = background.union(background.sparkSession.createDataFrame(rows, ROWS_SCHEMA))
 
     vocabulary = np.unique(np.concatenate(terms))
-    _, basis = randomized_svd(matrix.coalesce(_cores(matrix)), vocabulary, search.rank)
+    tasks = math.ceil((search.fit_passages + len(probes)) / _ROWS_PER_TASK)
+    _, basis = randomized_svd(matrix.coalesce(tasks), vocabulary, search.rank)
     latent = np.stack([w @ basis[np.searchsorted(vocabulary, t)] for t, w in zip(terms, weights)])
 
     # Dividing by the share of a probe that the space holds makes up for what it leaves out.

@@ -23,7 +23,7 @@ _WINDOW = 3
 _LOW_BITS = 2**32 - 1
 
 
-def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DecisionList:
+def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 5_000) -> DecisionList:
     """Learn when to reject from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     At most ``max_labelled`` documents, picked by a hash of their id, are used; only their ids are
