@@ -119,13 +119,16 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
 
 
 def grid_masks(points: int, radius: int) -> list[int]:
-    """The axes of each grid, as masks. More points pay for more grids with finer cells."""
+    """The axes of each grid, as masks. More points pay for more grids with finer cells.
+
+    A grid has two groups at least. The few hundred cells of a single one would soon be crowded.
+    """
 
     def cost(groups: int) -> float:
         cell_mates = points * _AGREEMENT ** (_AXES * (groups - radius) / groups)
         return math.comb(groups, radius) * (_COMPARISONS_PER_ROW + cell_mates / 2)
 
-    count = min(range(radius + 1, _AXES + 1), key=cost)
+    count = min(range(radius + 2, _AXES + 1), key=cost)
     groups = [sum(0b11 << 2 * axis for axis in range(n, _AXES, count)) for n in range(count)]
     return [sum(chosen) for chosen in combinations(groups, count - radius)]
 
