@@ -76,7 +76,7 @@ class ChatTemplate:
         return sorted({START, REJECTED, *self.transitions, *reached})
 
     def escape(self, text: Column) -> Column:
-        """Write ``&``, and the first character of every marker, as character references."""
+        """Write ``&``, and the first character of every marker, as entities, like HTML."""
         for plain, escaped in self._escapes:
             text = F.replace(text, F.lit(plain), F.lit(escaped))
         return text

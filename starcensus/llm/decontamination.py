@@ -46,7 +46,7 @@ from starcensus.llm.latent import (
 )
 from starcensus.sources.scratch import materialize
 
-# About how much benchmark text is on the driver, and broadcast, at a time.
+# About how much benchmark text is collected, and broadcast, at a time.
 BLOCK_BYTES = 2**20
 
 _PROBE_WORDS = 2 * PASSAGE_WORDS

@@ -129,8 +129,8 @@ def passage_rows(texts: DataFrame, idf: np.ndarray, scale: float) -> DataFrame:
 def randomized_svd(rows: DataFrame, terms: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right vectors of sparse rows, on the sorted ``terms``.
 
-    The matrix stays on the executors. Each pass multiplies a thin basis by its Gram matrix, and
-    the driver only orthonormalises the product, which has a row per term.
+    The matrix stays on the executors. Each pass multiplies a thin basis by its Gram matrix. Only
+    that product, which has a row per term, is collected and orthonormalised.
     """
     width = min(rank + _OVERSAMPLING, len(terms))
     basis = np.random.default_rng(0).standard_normal((len(terms), width), np.float32)

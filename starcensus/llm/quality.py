@@ -27,7 +27,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 5_000) -
     """Learn when to reject from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     At most ``max_labelled`` documents, picked by a hash of their id, are used; only their ids are
-    broadcast and only their statistics reach the driver. Null and contradictory labels are left
+    broadcast and only their statistics are collected. Null and contradictory labels are left
     out, as are documents that the fixed limits reject anyway. Without labels the list is empty.
     """
     usable = (
