@@ -107,12 +107,14 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that have one of the keys, which may repeat.
 
     Keys that are measured to be few are broadcast, so a small batch never shuffles a large table.
+    They are applied as a filter, which Spark moves below the joins that assemble a stored table.
     """
     keys = keys.distinct()
     if is_auto_broadcast(stored):
         return stored.join(keys, keys.columns, "left_semi")
     if fits_broadcast(keys):
-        return stored.join(F.broadcast(keys), keys.columns, "left_semi")
+        key = F.struct(*keys.columns) if len(keys.columns) > 1 else F.col(keys.columns[0])
+        return stored.where(key.isin(F.broadcast(keys)))
     return join_lookup(stored, keys, keys.columns, "left_semi", ", ".join(stored.columns))
 
 

@@ -11,9 +11,8 @@ from starcensus.jobs import crawl, enrichment, maintenance, refresh
 from starcensus.operators import joins, merge
 from starcensus.operators.ranking import later_than
 from starcensus.operators.responses import normalize_hits
-from starcensus.schemas import REPOS, SEARCH_HITS, WINDOW_MARKS
+from starcensus.schemas import REPOS, SEARCH_HITS, WINDOW_MARKS, Table
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.scratch import materialize
 from starcensus.sources.tables import TableFolder
 from starcensus.streaming import ingest, monitors, sightings
 from starcensus.streaming.runner import StreamOptions
@@ -59,10 +58,15 @@ def fixed_plans(spark):
     return session
 
 
-def test_a_small_batch_does_not_shuffle_a_large_state(fixed_plans):
-    state = materialize(fixed_plans.range(200_000).selectExpr("id AS key", "5L AS seq"))
-    batch = simple(fixed_plans, "key bigint, seq bigint", [(1, 4), (2, 6), (2, 7), (-1, 0)])
-    newer = later_than(batch, state, ["key"], ["seq"])
+@pytest.mark.parametrize("key", [("key",), ("key", "part")])
+def test_a_small_batch_does_not_shuffle_a_large_state(fixed_plans, tmp_path, key):
+    table = Table("state", {"key": "bigint", "part": "int", "seq": "bigint"}, key)
+    state = TableFolder(fixed_plans, tmp_path)
+    for size in (200_000, 3, 2):
+        rows = fixed_plans.range(size).selectExpr("id AS key", "0 AS part", "5L AS seq")
+        state.commit(upsert={table: rows})
+    batch = simple(fixed_plans, table.ddl, [(1, 0, 4), (2, 0, 6), (2, 0, 7), (-1, 0, 0)])
+    newer = later_than(batch, state.read(table), key, ["seq"])
     assert shuffled_rows(newer) < 20
     assert values(newer, "key", "seq") == [(-1, 0), (2, 7)]
 
