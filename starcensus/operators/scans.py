@@ -63,10 +63,10 @@ def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows and cut them into blocks of bounded size, whatever their distribution.
 
     A sort takes its partition bounds from a sample, so the result is written down: every later
-    pass has to see the same blocks. Rows from a few megabytes of files are simply one block.
+    pass has to see the same blocks. Rows from a few megabytes of files are left uncut.
     """
     if is_tiny(rows):
-        return rows.withColumn(BLOCK, F.lit(0))
+        return rows
     block = F.shiftright(F.monotonically_increasing_id(), _ROW_BITS)
     return materialize(rows.orderBy(*order).withColumn(BLOCK, block))
 
@@ -107,6 +107,15 @@ def scan(
         seen = Window.partitionBy(*keys) if measure.whole else earlier(keys, [BLOCK])
         return measure.aggregate(F.col(summary)).over(seen)
 
+    def over_rows(measure: Measure) -> Column:
+        if measure.whole:
+            return measure.aggregate(measure.value).over(Window.partitionBy(*keys))
+        near = measure.aggregate(measure.value).over(earlier(keys, order))
+        return measure.merge(near, F.lit(None))
+
+    if BLOCK not in blocks.columns:
+        return blocks.withColumns({name: over_rows(of) for name, of in measures.items()})
+
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
     carry_over = (
         blocks.groupBy(*group)

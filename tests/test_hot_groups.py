@@ -69,8 +69,10 @@ def test_a_narrow_slice_of_a_large_table_is_measured_before_a_join(spark, sample
 
 
 @pytest.mark.parametrize("reverse", [False, True])
-def test_a_scan_equals_a_window_over_the_whole_key(cluster, reverse):
-    rows = skewed(cluster, 900).selectExpr("id", "key % 40 AS key", "nullif(id % 7, 3) AS value")
+@pytest.mark.parametrize("in_blocks", [False, True])
+def test_a_scan_equals_a_window_over_the_whole_key(spark, cluster, in_blocks, reverse):
+    session = cluster if in_blocks else spark
+    rows = skewed(session, 900).selectExpr("id", "key % 40 AS key", "nullif(id % 7, 3) AS value")
     value = F.col("value")
     scanned = scans.scan(
         scans.range_blocks(rows, ["key", "id"]),
