@@ -36,7 +36,6 @@ DECISIVE_WORDS = frozenset(
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SHORT_CHARS = 100
-_LEVEL = 6
 _MIN_GAIN = 0.15
 _MAX_INSERTED_WORDS = 4
 _SLAB_BYTES = 2**22
@@ -189,10 +188,14 @@ def _is_decisive(difference: str) -> bool:
 
 
 def _compressor(wording: bytes) -> zstandard.ZstdCompressor:
-    """The padding lets matches reach both ends of the wording, and keeps all settings alike."""
+    """A negative level stores literals as they are, so sizes differ by the matches alone.
+
+    The padding lets matches reach both ends of the wording.
+    """
     padded = bytes(8) + b" " + wording + b" " + bytes(8)
     raw = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=raw, write_content_size=False)
+    settings = zstandard.ZstdCompressionParameters.from_level(-1, source_size=4096, min_match=6)
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
 def _scan(batches: Iterable[pa.RecordBatch], **settings) -> Iterator[pa.RecordBatch]:
