@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcensus.functions.numbers import total
-from starcensus.jobs.listing import finished_windows
+from starcensus.jobs.listing import finished_windows, record_split_windows
 from starcensus.operators import responses
 from starcensus.operators.fetch_stats import retry_stats
 from starcensus.operators.joins import matching, unseen
@@ -42,6 +42,7 @@ def crawl_catalog(
         log = log.where(F.col("seq") <= until_seq)
     with temporary_scratch(spark):
         store_log(catalog, materialize(responses.decode(unapplied(catalog, log))))
+        record_split_windows(catalog)
     return catalog
 
 

@@ -42,7 +42,7 @@ DRAINED = Table(
 def enumerate_catalog(
     spark: SparkSession, landing_dir: str, catalog_dir: str, file_format: str = "parquet"
 ) -> Catalog:
-    """Upsert the repositories of all landed search pages, and checkpoint the drained windows.
+    """Upsert the repositories of all landed search pages, and checkpoint the finished windows.
 
     Enrichment is left alone, invalid pages go to quarantine, and a rerun changes nothing.
     """
@@ -56,7 +56,8 @@ def store_pages(catalog: Catalog, log: DataFrame) -> None:
     with temporary_scratch(catalog.spark):
         successes = log.where(f"{responses.IS_SEARCH} AND status = 200")
         decoded = materialize(responses.decode(successes))
-        states = checkpoints.window_states(checkpoints.page_outlines(responses.pages(decoded)))
+        outlines = checkpoints.page_outlines(responses.pages(decoded))
+        states = checkpoints.window_states(outlines)
         windows = checkpoints.merge_marks(catalog.windows(), checkpoints.leaf_marks(states))
         replace, upsert = {CRAWL_WINDOWS: windows}, {QUARANTINE: responses.rejected(decoded)}
 
@@ -66,6 +67,18 @@ def store_pages(catalog: Catalog, log: DataFrame) -> None:
         else:
             replace[REPOS] = upsert_repos(repos, sightings)
         catalog.commit(replace, upsert)
+        record_split_windows(catalog, outlines)
+
+
+def record_split_windows(catalog: Catalog, outlines: DataFrame | None = None) -> None:
+    """Checkpoint the split windows whose halves are finished, so that a resume skips them whole.
+
+    The splits are those of the given page outlines, or of the stored ones.
+    """
+    outlines = outlines or catalog.read(PAGE_OUTLINES)
+    finished = checkpoints.interior_checkpoints(outlines, catalog.windows())
+    if not finished.isEmpty():
+        catalog.commit(upsert={CRAWL_WINDOWS: finished})
 
 
 def newer_listings(catalog: Catalog, decoded: DataFrame) -> dict[Table, DataFrame]:

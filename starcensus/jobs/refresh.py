@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.jobs.listing import finished_windows, newer_listings
+from starcensus.jobs.listing import finished_windows, newer_listings, record_split_windows
 from starcensus.jobs.maintenance import migrate_catalog
 from starcensus.jobs.publish import publish_site
 from starcensus.operators import queue, responses
@@ -73,6 +73,8 @@ def scheduled_refresh(
             upsert |= {QUARANTINE: responses.rejected(decoded), READ_FILES: new}
             catalog.commit(replace, upsert, {_FINISHED: [*finished, name]})
 
+    with temporary_scratch(spark):
+        record_split_windows(catalog)
     catalog = migrate_catalog(spark, catalog_dir)
     release = publish_site(spark, catalog_dir, site_dir, as_of)
     catalog.commit(progress={_FINISHED: []})

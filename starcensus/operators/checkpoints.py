@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from starcensus.functions.bands import band_floor
 from starcensus.functions.numbers import total
 from starcensus.functions.times import time_literal
-from starcensus.functions.windows import page_count
+from starcensus.functions.windows import halves, page_count, window
 from starcensus.operators.ranking import latest
 from starcensus.schemas import BOUND_COLUMNS, BOUNDS, CRAWL_WINDOWS, Table
 from starcensus.scope import PAGE_SIZE, RESULT_CAP
+from starcensus.sources.scratch import materialize
 
 PAGE_OUTLINES = Table(
     "page_outlines",
@@ -129,6 +130,29 @@ def leaf_marks(states: DataFrame) -> DataFrame:
     )
 
 
+def interior_checkpoints(outlines: DataFrame, windows: DataFrame) -> DataFrame:
+    """The checkpoints of the probed windows that have none, though both their halves are done.
+
+    Finishing one can finish its parent, so this climbs until a level adds nothing. The tree is a
+    few dozen levels deep at most.
+    """
+    own, done = window(*BOUNDS), windows.where("done_at IS NOT NULL")
+    split = latest(outlines.where("probe"), BOUNDS, ["seq"]).join(done, list(BOUNDS), "left_anti")
+    waiting = split.selectExpr("*", f"explode(array({', '.join(halves(own))})) AS half")
+    found, count = CRAWL_WINDOWS.empty(windows.sparkSession), 0
+    while True:
+        found = materialize(
+            waiting.join(done.unionByName(found).selectExpr(f"{own} AS half", "done_at"), "half")
+            .groupBy(*BOUNDS, "total_count")
+            .agg(F.count("*").alias("halves"), F.max("done_at").alias("done_at"))
+            .where("halves = 2")
+            .selectExpr("* EXCEPT (halves)", "int(NULL) AS fetched", "true AS interior")
+        )
+        before, count = count, found.count()
+        if count == before:
+            return found
+
+
 def band_progress(windows: DataFrame) -> DataFrame:
     """Per star band, the finished leaves and the repositories reported, fetched and lost."""
     return (

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from starcensus.jobs import crawl, enrichment, maintenance, refresh
+from starcensus.jobs import crawl, enrichment, listing, maintenance, refresh
 from starcensus.operators import joins, merge
 from starcensus.operators.ranking import later_than
 from starcensus.operators.responses import normalize_hits
@@ -31,6 +31,7 @@ from tests.rows import (
     simple,
     store,
     values,
+    window_key,
 )
 
 CRAWLS = [crawl.crawl_catalog, ingest.stream_crawl]
@@ -103,6 +104,17 @@ def test_a_new_probe_does_not_bring_an_old_leaf_back(spark, tmp_path, job):
     assert values(catalog.windows(), "total_count", "interior") == [(1500, True)]
 
 
+@pytest.mark.parametrize("job", [listing.enumerate_catalog, crawl.crawl_catalog])
+def test_a_split_window_is_checkpointed_once_both_halves_are(spark, tmp_path, job):
+    def after(*windows: tuple[int, int, int]) -> list:
+        rows = [page(100 * a + b, [], n, request_key=window_key(a, b)) for a, b, n in windows]
+        catalog = job(spark, land(tmp_path / "landing", rows), tmp_path / "catalog")
+        return values(catalog.windows().where("interior"), "star_min", "star_max", "total_count")
+
+    assert after((10, 19, 3000), (10, 14, 2000), (15, 19, 0), (10, 12, 0)) == []
+    assert after((13, 14, 0)) == [(10, 14, 2000), (10, 19, 3000)]
+
+
 def test_late_readings_correct_the_crossings(spark, tmp_path):
     def after(*readings: tuple[int, int]) -> list:
         hits = [hit(number, 1, stargazers_count=stars) for number, stars in readings]
