@@ -47,9 +47,8 @@ def bigram_parity(text: Column) -> Column:
     return bind(F.split(text, ""), fold)
 
 
-def _reversed_rest(pair: Column) -> Column:
-    """Two texts without their common prefix, which bisection finds, and each turned around."""
-    left, right = pair[0], pair[1]
+def common_prefix(left: Column, right: Column) -> Column:
+    """How many code points two texts share at their beginning, found by bisection."""
     shorter = F.least(F.length(left), F.length(right))
 
     def halve(bounds: Column, _: Column) -> Column:
@@ -58,11 +57,16 @@ def _reversed_rest(pair: Column) -> Column:
         agree = F.left(left, middle) == F.left(right, middle)
         return F.when(agree, F.array(middle, high)).otherwise(F.array(low, middle - 1))
 
+    return F.aggregate(indexes(F.length(F.bin(shorter))), F.array(F.lit(0), shorter), halve)[0]
+
+
+def _reversed_rest(pair: Column) -> Column:
+    """Two texts without their common prefix, and each turned around."""
+
     def rest(common: Column) -> Column:
         return F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1)))
 
-    steps = indexes(F.length(F.bin(shorter)))
-    return bind(F.aggregate(steps, F.array(F.lit(0), shorter), halve)[0], rest)
+    return bind(common_prefix(pair[0], pair[1]), rest)
 
 
 def _banded(rows: Column, columns: Column, limit: int) -> Column:

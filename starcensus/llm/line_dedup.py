@@ -8,6 +8,9 @@ The join is a semi-join: a line needs one earlier neighbour to go, so no pairs a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +26,12 @@ from starcensus.llm.documents import (
     texts_of,
     unboxed,
 )
-from starcensus.llm.edit_distance import bigram_parity, within_edits
+from starcensus.llm.edit_distance import bigram_parity, common_prefix, within_edits
 from starcensus.operators.joins import join_lookup
 from starcensus.sources.scratch import materialize
 
 _PLACE = [*IDENTITY, "position"]
+_BY_PLACE = ", ".join(_PLACE)
 
 # Segment widths are rounded down to a multiple of this, so that most lines probe one index only.
 _WIDTH_STEP = 4
@@ -96,9 +100,11 @@ def _kept_positions(texts: DataFrame, max_edits: int, min_chars: int) -> DataFra
     """Per document, the ``positions`` of the lines that are the first of their kind."""
     firsts = materialize(_first_copies(texts, max_edits, min_chars))
     members = materialize(_bucket_members(texts, firsts, max_edits))
+    entries = members.select(*_PLACE, "line", "length", "signature", F.inline("buckets"))
+    entries = _split_crowds(entries, max_edits, min_chars)
     return (
         firsts.select(*_PLACE)
-        .join(_near_repeats(members, max_edits), _PLACE, "left_anti")
+        .join(_near_repeats(entries, max_edits), _PLACE, "left_anti")
         .groupBy(*IDENTITY)
         .agg(F.collect_list("position").alias("positions"))
     )
@@ -125,8 +131,19 @@ def _first_copies(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame
     )
 
 
-def _segment_keys(line: Column, length: Column, max_edits: int, min_chars: int) -> Column:
-    """Hashes of the line's own segments, then of the substrings with which it probes.
+def _key(text: Column, start: Column, wide: Column, segment: int) -> Column:
+    return F.xxhash64(wide, F.lit(segment), F.substring(text, start, wide))
+
+
+def _key_and_rest(text: Column, start: Column, wide: Column, segment: int) -> Column:
+    rest = F.overlay(text, F.lit(""), start, wide)
+    return F.struct(_key(text, start, wide, segment).alias("key"), rest.alias("rest"))
+
+
+def _segment_keys(
+    line: Column, length: Column, max_edits: int, min_chars: int, entry: Callable = _key
+) -> Column:
+    """An entry for each of the line's own segments, then for the substrings that it probes with.
 
     There is one index for each segment width and number. Some segment i is intact with at most i
     edits before it and ``max_edits - i`` after it. So each segment is measured from the nearer end
@@ -141,7 +158,7 @@ def _segment_keys(line: Column, length: Column, max_edits: int, min_chars: int)
     def key(wide: Column, segment: int, shift: int) -> Column:
         from_end = length - wide * (len(segments) - segment)
         start = wide * segment if 2 * segment <= max_edits else from_end
-        return F.xxhash64(wide, F.lit(segment), F.substring(line, start + (shift + 1), wide))
+        return entry(line, start + (shift + 1), wide, segment)
 
     def keys(wide: Column) -> Column:
         spots = [(i, shift) for i in segments for shift in range(-max_edits, max_edits + 1)]
@@ -167,7 +184,7 @@ def _bucket_members(texts: DataFrame, firsts: DataFrame, max_edits: int) -> Data
         .drop("indexed")
     )
     wanted = materialize(
-        join_lookup(entries, buckets.hint("shuffle_hash"), ["key"], spread_by=", ".join(_PLACE))
+        join_lookup(entries, buckets.hint("shuffle_hash"), ["key"], spread_by=_BY_PLACE)
         .groupBy(*_PLACE)
         .agg(F.collect_list(F.struct("key", "size", "indexed")).alias("buckets"))
         .groupBy(*IDENTITY)
@@ -187,17 +204,68 @@ def _bucket_members(texts: DataFrame, firsts: DataFrame, max_edits: int) -> Data
     )
 
 
-def _near_repeats(members: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the members that have an earlier member within reach.
+def _split_crowds(entries: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Replace crowded buckets by finer ones, for as long as that halves their comparisons.
+
+    Lines made from one template share a segment without being near. But if two of them are near,
+    so are their rests without that segment, and these can be partitioned in turn.
+    """
+    columns, settled = entries.columns, []
+    entries = entries.selectExpr("*", "line AS core", "key AS segment")
+    while not (crowded := entries.where(F.col("size") > BLOCK_LINES)).isEmpty():
+        finer = materialize(_finer_entries(crowded, max_edits, min_chars))
+        sizes = finer.groupBy("key", "size", "finer").count()
+        gaining = materialize(
+            sizes.groupBy("key", "size")
+            .agg(F.sum(F.pow("count", 2)).alias("comparisons"))
+            .where("2 * comparisons < pow(size, 2)")
+            .select("key")
+        )
+        if gaining.isEmpty():
+            break
+        settled.append(join_lookup(entries, gaining, ["key"], "left_anti", _BY_PLACE))
+        shared = sizes.where("count > 1").join(gaining, "key").select("finer", "count")
+        entries = materialize(
+            join_lookup(finer.drop("key", "size"), shared, ["finer"], spread_by=_BY_PLACE)
+            .withColumnsRenamed({"finer": "key", "count": "size"})
+        )
+        min_chars = max_edits + 1
+    return reduce(DataFrame.union, (part.select(*columns) for part in [*settled, entries]))
+
+
+def _finer_entries(crowded: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Take the shared segment, and the ends that all have in common, out of each ``core``."""
+    core, rest, needed = F.col("core"), F.col("rest"), max_edits + 1
+    cuts = bind(core, lambda c: _segment_keys(c, F.length(c), max_edits, min_chars, _key_and_rest))
+    own_cuts = F.filter(cuts, lambda cut: cut["key"] == F.col("segment"))
+    rests = crowded.withColumn("rest", F.explode(own_cuts["rest"]))
+    ends = (
+        rests.groupBy("key")
+        .agg(
+            common_prefix(F.min(rest), F.max(rest)).alias("head"),
+            common_prefix(F.min(F.reverse(rest)), F.max(F.reverse(rest))).alias("tail"),
+            (F.min(F.length(rest)) - needed).alias("spare"),
+        )
+        .where("spare >= 0")
+        .selectExpr("key", "least(head, spare) AS head", "least(head + tail, spare) AS both")
+    )
+    segments = bind(core, lambda c: _segment_keys(c, F.length(c), max_edits, needed))
+    return (
+        join_lookup(rests, ends, ["key"], spread_by=_BY_PLACE)
+        .withColumn("core", F.substring(rest, F.col("head") + 1, F.length(rest) - F.col("both")))
+        .withColumn("segment", F.explode(segments))
+        .select(*crowded.columns, F.xxhash64("key", "segment").alias("finer"))
+    )
+
+
+def _near_repeats(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the lines that meet an earlier line within reach in some bucket.
 
     A line first meets its own block of each bucket. That settles ordinary buckets, and nearly all
     of a crowd of near copies. Only the lines left over visit the other blocks, one task each.
     """
-    entries = (
-        members.select(*_PLACE, "line", "length", "signature", F.inline("buckets"))
-        .withColumn("blocks", F.ceil(F.col("size") / BLOCK_LINES))
-        .withColumn("block", F.pmod(F.xxhash64(*_PLACE), "blocks"))
-    )
+    entries = entries.withColumn("blocks", F.ceil(F.col("size") / BLOCK_LINES))
+    entries = entries.withColumn("block", F.pmod(F.xxhash64(*_PLACE), "blocks"))
     is_earlier_neighbour = F.expr(
         f"""(theirs.doc, theirs.variant, theirs.position) < (ours.doc, ours.variant, ours.position)
         AND (ours.indexed OR theirs.indexed)

@@ -71,6 +71,24 @@ def test_the_join_equals_comparing_all_lines(cluster, monkeypatch, max_edits, bl
     assert_same_rows(result.select("doc_id", "text").collect(), expected)
 
 
+def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 50)
+    chance, alphabet, largest = random.Random(0), "abcdefghijklmnopqrstuvwxyz", []
+    near_repeats = line_dedup._near_repeats
+
+    def watched(entries, max_edits):
+        largest.append(entries.agg(F.max("size")).first()[0])
+        return near_repeats(entries, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_near_repeats", watched)
+    names = ["".join(chance.choices(alphabet, k=18)) for _ in range(1000)]
+    names += [edited(chance, name, 2, alphabet) for name in names[:300]]
+    lines = [f"This made-up page was last changed by {name}, who thanks you." for name in names]
+    kept = drop_repeated_lines(documents(spark, enumerate(lines)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1000))
+    assert largest[0] <= 50
+
+
 def test_odd_rows(spark):
     long_line = prose(1, 30_000)
     first = f"shared\n\n \nshared\n{long_line}\n"
