@@ -142,7 +142,9 @@ def stream_band_crossings(
         last_ids = known.selectExpr("repo_id", "hit_id AS last_id")
         placed = join_lookup(readings.distinct(), last_ids, ["repo_id"], "left", "hit_id")
         series = known.unionByName(placed.where("(hit_id <= last_id) IS NOT TRUE").drop("last_id"))
-        late = materialize(unseen(placed.where("hit_id < last_id"), ledger.read(), "hit_id"))
+        behind = placed.where("hit_id < last_id")
+        same_days = ledger.read(behind.selectExpr("CAST(fetched_at AS date)"))
+        late = materialize(unseen(behind, same_days, "hit_id"))
         standing = CROSSINGS.empty(spark)
         if not late.isEmpty():
             all_readings = ledger.read().unionByName(readings)
