@@ -13,6 +13,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from starcensus.llm.batches import offsets_of, ranges, sums
 
+_PENDING = np.int32(-1)
+_MIN_REACH = 1024
 _SYMBOLS_AT_ONCE = 2**22
 
 
@@ -56,22 +58,40 @@ def _classify(text: np.ndarray) -> np.ndarray:
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Put the seeds at their buckets' ends; larger suffixes follow forwards, smaller backwards."""
-    bounds = offsets_of(np.bincount(text))
+    sizes = np.bincount(2 * text + smaller, minlength=2 * int(text.max()) + 2)
+    bounds = offsets_of(sizes)[::2]
+    for_larger = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
     seeds = seeds[np.argsort(text[seeds], kind="stable")]
     seeded = np.cumsum(np.bincount(text[seeds], minlength=len(bounds) - 1))
 
-    # Free places hold suffix 0, which induces nothing. Symbol 0 precedes nothing, and means "skip".
-    order = np.zeros(len(text), np.int32)
+    # Unused places hold suffix 0, which induces nothing.
+    order = np.where(for_larger, _PENDING, 0)
     order[(bounds[1:] - seeded)[text[seeds]] + np.arange(len(seeds))] = seeds
-    places = memoryview(order)
-    for step, is_turn, free in (1, ~smaller, bounds[:-1]), (-1, smaller, bounds[1:] - 1):
-        preceding, free = memoryview(np.roll(text * is_turn, 1)), free.tolist()
-        for suffix in places[::step]:
-            if symbol := preceding[suffix]:
-                place = free[symbol]
-                places[place] = suffix - 1
-                free[symbol] = place + step
-    return order
+    _sweep(order, np.roll(text * ~smaller, 1), bounds[:-1].copy())
+    backwards = np.where(for_larger, order, _PENDING)[::-1].copy()
+    backwards[-1] = order[0]
+    _sweep(backwards, np.roll(text * smaller, 1), len(text) - bounds[1:])
+    return backwards[::-1].copy()
+
+
+def _sweep(order: np.ndarray, preceding: np.ndarray, free: np.ndarray) -> None:
+    """Scan the order, and append each suffix's predecessor to the bucket of its symbol.
+
+    All suffixes up to the next pending place are final, and are taken at once. A ``preceding``
+    symbol of 0 means that the predecessor is not of this sweep's kind.
+    """
+    at, reach = 0, _MIN_REACH
+    while at < len(order):
+        ahead = order[at : at + reach]
+        ready = ahead[: (ahead == _PENDING).argmax() or None]
+        at, reach = at + len(ready), _MIN_REACH + 4 * len(ready)
+        ready = ready[preceding.take(ready).nonzero()]
+        symbols = preceding.take(ready)
+        by_bucket = symbols.argsort(kind="stable")
+        symbols = symbols.take(by_bucket)
+        places = free.take(symbols) + np.arange(len(symbols)) - symbols.searchsorted(symbols)
+        order[places] = ready.take(by_bucket) - 1
+        free.put(symbols, places + 1)
 
 
 def _name_substrings(text: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
