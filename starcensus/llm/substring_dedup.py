@@ -10,7 +10,7 @@ array finds the repeats within one shard, so equal windows must share a shard:
    in which a rare anchor was seen, so that a copied passage stays in one piece, or else to a place
    of its own. Of equal stretches only the first goes on.
 4. Stretches whose anchor is too common for one shard go through the same steps again, with whole
-   windows for anchors. Those split any crowd, since what still meets is equal and collapses.
+   windows for anchors. That splits any crowd: a shard then gets only parts of one short stretch.
 
 Hashes only steer text to shards. Whether bytes are equal is decided on the bytes.
 """
@@ -113,14 +113,15 @@ def _routes(pieces: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
     schema = "doc long, variant long, offset int, start int, stop int, anchor long, echo boolean"
     runs = materialize(pieces.mapInArrow(find, schema))
     block = F.xxhash64(*_PIECE, F.expr(f"start div {_BLOCK_BYTES}"))
+    is_whole_window = anchor_bytes == width
     shared = materialize(
         runs.groupBy("anchor")
         .agg(F.sum(F.expr("IF(echo, 2, 1)")).alias("seen"), F.min(block).alias("block"))
         .where("seen > 1")
         .selectExpr(
             "anchor",
-            f"IF(seen <= {RARE_RUNS}, block, anchor) AS shard",
-            f"seen > {CROWDED_RUNS} AND {anchor_bytes < width} AS crowded",
+            f"IF(seen <= {RARE_RUNS} OR {is_whole_window}, block, anchor) AS shard",
+            f"seen > {CROWDED_RUNS} AND NOT {is_whole_window} AS crowded",
         )
     )
     return (
