@@ -203,11 +203,15 @@ def _bounds(is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Join adjacent runs that go to the same shard, and cut their bytes out."""
+    """Join adjacent runs that go to the same shard, and cut their bytes out.
+
+    The parts of an endless run stay apart, so that they collapse whatever its length is.
+    """
     for slab in slabs(batches, 4 * _SLAB_BYTES):
         data, offsets = flat_bytes(slab["text"])
         rows, runs = _runs_of(slab)
-        gaps = runs["start"] != np.roll(runs["stop"], 1)
+        is_part = runs["stop"] - runs["start"] == _MAX_RUN
+        gaps = (runs["start"] != np.roll(runs["stop"], 1)) | np.roll(is_part, 1)
         first, last = _bounds(gaps | run_starts(rows) | run_starts(runs["shard"]))
         rows, starts, stops = rows[first], runs["start"][first], runs["stop"][last]
         lengths, shift = stops - starts + width - 1, slab["offset"].to_numpy()[rows]
