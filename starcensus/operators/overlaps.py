@@ -25,8 +25,8 @@ FAN_OUT = 24
 def count_overlaps(windows: DataFrame) -> DataFrame:
     """Of distinct, non-empty windows, those that meet others: ``overlaps``, ``largest_shared``."""
     ranked = scan(range_blocks(windows, BOUNDS), [], BOUNDS, node=sum_before(F.lit(1)))
-    leaves = materialize(ranked.selectExpr("node", f"{window(*BOUNDS)} AS own"))
-    visits = leaves.selectExpr("own", "0L AS node", "false AS counted", "0L AS best")
+    leaves = materialize(ranked.selectExpr("node", "0L AS root", f"{window(*BOUNDS)} AS own"))
+    visits = leaves.selectExpr("own", "root AS node", "false AS counted", "0L AS best")
     steps = []
     for level in reversed(_levels(leaves)):
         steps.append(materialize(_descend(visits, level)))
