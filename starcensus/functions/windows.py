@@ -69,7 +69,7 @@ def page_count(total_count: str, cap: int = RESULT_CAP) -> str:
 
 
 def _middle_star(node: str) -> str:
-    return f"{node}.star_min + shiftright({node}.star_max - {node}.star_min, 1)"
+    return f"int(shiftright(bigint({node}.star_min) + {node}.star_max, 1))"
 
 
 def _middle_day(node: str) -> str:

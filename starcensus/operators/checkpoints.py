@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starcensus.functions.bands import band_floor
 from starcensus.functions.numbers import total
 from starcensus.functions.times import time_literal
-from starcensus.functions.windows import halves, page_count, window
+from starcensus.functions.windows import area, descent, halves, page_count, window
+from starcensus.operators.placement import WindowGrid
 from starcensus.operators.ranking import latest
 from starcensus.schemas import BOUND_COLUMNS, BOUNDS, CRAWL_WINDOWS, Table
 from starcensus.scope import PAGE_SIZE, RESULT_CAP
@@ -35,6 +36,9 @@ PAGE_OUTLINES = Table(
 
 _MAX_INT = 2**31 - 1
 
+# Halving all star values, and then all days of the calendar, takes this many steps.
+_MAX_LEVELS = 32 + 22
+
 
 def done_leaves(windows: DataFrame) -> DataFrame:
     """The finished windows that were drained rather than split. Old rows lack the flag."""
@@ -131,26 +135,34 @@ def leaf_marks(states: DataFrame) -> DataFrame:
 
 
 def interior_checkpoints(outlines: DataFrame, windows: DataFrame) -> DataFrame:
-    """The checkpoints of the probed windows that have none, though both their halves are done.
+    """The checkpoints of the probed windows that have none, though all below them is done.
 
-    Finishing one can finish its parent, so this climbs until a level adds nothing. The tree is a
-    few dozen levels deep at most.
+    Following the splits down ends at halves that are done or missing. A window is finished if none
+    of the missing ones descends from it, which settles all levels in one pass.
     """
     own, done = window(*BOUNDS), windows.where("done_at IS NOT NULL")
-    split = latest(outlines.where("probe"), BOUNDS, ["seq"]).join(done, list(BOUNDS), "left_anti")
-    waiting = split.selectExpr("*", f"explode(array({', '.join(halves(own))})) AS half")
-    found, count = CRAWL_WINDOWS.empty(windows.sparkSession), 0
-    while True:
-        found = materialize(
-            waiting.join(done.unionByName(found).selectExpr(f"{own} AS half", "done_at"), "half")
-            .groupBy(*BOUNDS, "total_count")
-            .agg(F.count("*").alias("halves"), F.max("done_at").alias("done_at"))
-            .where("halves = 2")
-            .selectExpr("* EXCEPT (halves)", "int(NULL) AS fetched", "true AS interior")
-        )
-        before, count = count, found.count()
-        if count == before:
-            return found
+    probes = latest(outlines.where("probe"), BOUNDS, ["seq"]).select(*BOUNDS, "total_count")
+    split = materialize(probes.join(done, list(BOUNDS), "left_anti"))
+    ends = (
+        split.selectExpr(f"explode(array({', '.join(halves(own))})) AS half")
+        .join(split.selectExpr(f"{own} AS half"), "half", "left_anti")
+        .join(done.selectExpr(f"{own} AS half", "done_at"), "half", "left")
+        .selectExpr("*", "half.star_min AS stars", "half.date_min AS created_on")
+    )
+
+    def is_larger(node: str) -> str:
+        return f"{area(node)} > {area('half')}"
+
+    path = descent(own, "stars", "created_on", _MAX_LEVELS, is_larger)
+    return materialize(
+        WindowGrid(split)
+        .inside(ends, spread_by="half")
+        .where(f"array_contains({path}, half)")
+        .groupBy(*BOUNDS, "total_count")
+        .agg(F.expr("IF(count(done_at) = count(*), max(done_at), NULL) AS done_at"))
+        .where("done_at IS NOT NULL")
+        .selectExpr("*", "int(NULL) AS fetched", "true AS interior")
+    )
 
 
 def band_progress(windows: DataFrame) -> DataFrame:

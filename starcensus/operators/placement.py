@@ -62,9 +62,9 @@ class WindowGrid:
         self._tiles = with_tiles(windows)
         self._few = fits_broadcast(self._tiles)
 
-    def inside(self, rows: DataFrame) -> DataFrame:
-        """Each repository with each window that holds it."""
-        return self._join(rows, "inner", spread_by="repo_id")
+    def inside(self, rows: DataFrame, spread_by: str = "repo_id") -> DataFrame:
+        """Each row with each window that holds it."""
+        return self._join(rows, "inner", spread_by)
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The repositories that no window holds."""
