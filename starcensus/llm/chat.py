@@ -127,8 +127,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     without ``conv_id`` form one conversation. Texts are never cut, and other columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    # As a struct, a null id equals itself, so the join can use the partitions of the grouping.
     rows = turns.select(
-        "conv_id",
+        F.struct("conv_id").alias("chat"),
         F.floor(number / PART_TURNS).alias("span"),
         number.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
@@ -136,11 +137,10 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     )
     parts = _in_order(rows, "role", "text")
     verdicts = _run_machine(_in_order(rows, "role"), template)
-    same_part = F.expr("conv_id <=> judged_id AND span = judged_span")
     begin = F.when(F.col("part") == 0, F.array(_segment(template.begin))).otherwise(F.array())
     spoken = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
-    return parts.join(verdicts.hint("shuffle_hash"), same_part).select(
-        "conv_id",
+    return parts.join(verdicts.hint("shuffle_hash"), ["chat", "span"]).select(
+        "chat.conv_id",
         "part",
         "n_parts",
         F.concat(begin, spoken).alias("segments"),
@@ -192,7 +192,7 @@ def loss_text(segments: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -
 
 def _in_order(rows: DataFrame, *fields: str) -> DataFrame:
     turns = F.sort_array(F.collect_list(F.struct("turn", *fields)))
-    return rows.groupBy("conv_id", "span").agg(turns.alias("turns"))
+    return rows.groupBy("chat", "span").agg(turns.alias("turns"))
 
 
 def _run_machine(parts: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -205,11 +205,11 @@ def _run_machine(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.map_from_arrays(states, part["exits"])[state]
 
     return (
-        parts.groupBy(F.col("conv_id").alias("judged_id"))
+        parts.groupBy("chat")
         .agg(F.sort_array(F.collect_list(summary)).alias("parts"))
         .withColumn("final_state", F.aggregate("parts", F.lit(START), cross))
         .withColumn("n_parts", F.size("parts"))
-        .select("*", F.posexplode("parts.span").alias("part", "judged_span"))
+        .select("*", F.posexplode("parts.span").alias("part", "span"))
         .drop("parts")
     )
 
