@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,20 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def headed_groups(batches: Iterable[pa.RecordBatch], header: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each row that has a ``header`` value, with the rows up to the next such row."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        opens = batch[header].is_valid().to_numpy(zero_copy_only=False)
+        for start, stop in pairwise([*np.flatnonzero(run_starts(np.cumsum(opens))), len(batch)]):
+            if opens[start] and held:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings in one array, and the offsets between them."""
     values = values.cast(pa.large_binary())

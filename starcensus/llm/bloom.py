@@ -21,6 +21,11 @@ from starcensus.llm.batches import mix
 from starcensus.sources.scratch import materialize
 
 SHARD_KEYS = 2**18
+REQUESTS = "block long, shard int, keys binary"
+
+# Within its shard a key is known by its low half, which halves the probes that are shuffled. About
+# one key in 16,000 is then taken for a stored one, far fewer than the filter's own false positives.
+_SHORT_KEY = np.uint32
 
 # An entry sets six bits of one 64-bit word. About one probe in 200 is a false positive.
 _ENTRIES_PER_WORD = 4
@@ -76,6 +81,18 @@ def split_by_range(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
             yield int(part[start]), slice(start, stop)
 
 
+def requests_for(block: pa.Scalar, keys: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """A block's sorted keys as ``REQUESTS`` for ``CountFilter.answer``, one for each shard."""
+    shards, spans = zip(*split_by_range(keys, n_shards))
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block, len(shards)),
+            "shard": pa.array(shards, pa.int32()),
+            "keys": [keys[span].astype(_SHORT_KEY).tobytes() for span in spans],
+        }
+    )
+
+
 def probe_all(shards: dict[int, np.ndarray], n_shards: int, keys: np.ndarray) -> np.ndarray:
     """The levels of sorted keys."""
     levels = np.zeros(len(keys), np.uint8)
@@ -113,7 +130,7 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
 
 
 def _entries(keys: np.ndarray, level: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mix(keys + np.uint64(level))
+    hashes = mix(keys.astype(_SHORT_KEY).astype(np.uint64) | np.uint64(level << 32))
     mask = np.zeros(len(keys), np.uint64)
     for bit in range(_BITS_PER_ENTRY):
         mask |= np.uint64(1) << (hashes >> 6 * bit & 63)
@@ -134,7 +151,7 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if bits.is_valid:
                 current = {shard: np.frombuffer(bits.as_py(), np.uint64)}
             else:
-                asked = np.frombuffer(keys.as_py(), np.uint64)
+                asked = np.frombuffer(keys.as_py(), _SHORT_KEY)
                 answers.append(probe(current.get(shard), asked).tobytes())
         requests = batch.select(["block", "shard"]).filter(batch["bits"].is_null())
         yield requests.append_column("levels", pa.array(answers, pa.binary()))

@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from starcensus.llm.batches import (
     hash_strings,
+    headed_groups,
     mix,
     offsets_of,
     run_starts,
@@ -37,10 +39,12 @@ from starcensus.llm.batches import (
     sums,
 )
 from starcensus.llm.bloom import (
+    REQUESTS,
     CountFilter,
     build_filter,
     expected_counts,
     probe_all,
+    requests_for,
     split_by_range,
 )
 from starcensus.llm.documents import staged, texts_of
@@ -54,6 +58,7 @@ _HEAD_TOKEN_BYTES = 64
 _END = ""
 _FOLLOWERS = 0x5851F42D4C957F2D
 _SLAB_BYTES = 3 * 2**20
+_STRETCH_BITS = 12
 _BUCKET_GRAMS = 2**19
 _PACKED = {"contexts": np.uint64, "words": np.uint32, "counts": np.uint32}
 _SCORED = (
@@ -161,42 +166,41 @@ def _with_broadcast_filter(texts: DataFrame, model: LanguageModel, head: Broadca
 
 
 def _with_sharded_filter(texts: DataFrame, model: LanguageModel, head: Broadcast) -> DataFrame:
-    """Each slab of documents sends its distinct keys to their shards, and gets a byte for each."""
-    n_shards, totals = model.counts.n_shards, model.totals
-
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, _SLAB_BYTES):
-            docs = pa.ListArray.from_arrays([0, len(slab)], slab.to_struct_array())
-            yield pa.record_batch({"docs": docs})
+    """Each slab of documents sends its distinct keys to their shards, and gets a byte for each.
 
-    def unpacked(batch: pa.RecordBatch) -> Iterator[_Block]:
-        for docs in batch["docs"]:
-            yield _Block(pa.RecordBatch.from_struct_array(docs.values), totals)
+    A slab is a stretch of numbered rows and is known by its first number. So asking moves no text,
+    and one sort then puts each slab's answers right before its documents.
+    """
+    n_shards, totals = model.counts.n_shards, model.totals
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, block in zip(batch["block"], unpacked(batch)):
-                shards, spans = zip(*split_by_range(block.keys, n_shards))
-                keys = [block.keys[span].tobytes() for span in spans]
-                columns = [pa.repeat(number, len(keys)), pa.array(shards, pa.int32()), keys]
-                yield pa.record_batch(columns, ["block", "shard", "keys"])
+        for slab in slabs(_consecutive_rows(batches), _SLAB_BYTES):
+            yield requests_for(slab["row"][0], _Block(slab, totals).keys, n_shards)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for levels, block in zip(batch["levels"], unpacked(batch)):
-                yield block.scored(np.frombuffer(b"".join(levels.as_py()), np.uint8), head.value)
-
-    # Stored one document to a row, since readers take thousands of rows at a time.
-    numbered = materialize(
-        texts.mapInArrow(gather, "docs array<struct<doc_id: long, text: string>>")
-        .withColumn("block", F.monotonically_increasing_id())
-        .select("block", F.inline("docs"))
-    )
-    blocks = numbered.groupBy("block").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
-    answers = model.counts.answer(blocks.mapInArrow(ask, "block long, shard int, keys binary"))
+        for slab in headed_groups(batches, "levels"):
+            levels = np.frombuffer(b"".join(slab["levels"][0].as_py()), np.uint8)
+            yield _Block(slab.slice(1), totals).scored(levels, head.value)
+
+    numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+    answers = materialize(model.counts.answer(numbered.mapInArrow(ask, REQUESTS)))
     in_key_order = F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"]
-    levels = materialize(answers).groupBy("block").agg(in_key_order.alias("levels"))
-    return blocks.join(levels.hint("shuffle_hash"), "block").mapInArrow(score, _SCORED)
+    levels = answers.groupBy(F.col("block").alias("row")).agg(in_key_order.alias("levels"))
+    return (
+        numbered.unionByName(levels, allowMissingColumns=True)
+        .repartition(F.shiftright("row", _STRETCH_BITS))
+        .sortWithinPartitions("row", F.isnull("levels"))
+        .mapInArrow(score, _SCORED)
+    )
+
+
+def _consecutive_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut wherever the ``row`` numbers jump, or pass into a stretch that is shuffled elsewhere."""
+    for batch in batches:
+        rows = batch["row"].to_numpy()
+        cuts = run_starts(rows - np.arange(len(rows))) | run_starts(rows >> _STRETCH_BITS)
+        for start, stop in pairwise([*np.flatnonzero(cuts), len(rows)]):
+            yield batch.slice(start, stop - start)
 
 
 def _with_exact_tail(scored: DataFrame, model: LanguageModel) -> DataFrame:

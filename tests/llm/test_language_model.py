@@ -86,11 +86,24 @@ def test_scores_equal_those_of_dictionaries_with_or_without_a_broadcast(cluster,
     assert sum(errors) < 0.003 * -sum(row.score for row in scored)
 
 
+def test_answers_find_their_documents_however_batches_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_STRETCH_BITS", 3)
+    monkeypatch.setattr(bloom, "SHARD_KEYS", 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    docs = documents(session, enumerate([*ODD_TEXTS, *(prose(n % 90, 20) for n in range(200))]))
+    model = train_model(docs)
+    sharded = score_documents(docs, model, max_broadcast_bytes=0)
+    assert_same_rows(sharded.collect(), score_documents(docs, model).collect())
+
+
 def test_empty_tables(spark):
     model = train_model(documents(spark, []))
-    assert score_documents(documents(spark, []), model).isEmpty()
-    [row] = score_documents(documents(spark, [(1, "a b")]), model).collect()
-    assert row == (1, 3, 0, pytest.approx(0), pytest.approx(0), pytest.approx(1))
+    for limit in (2**20, -1):
+        assert score_documents(documents(spark, []), model, limit).isEmpty()
+        [row] = score_documents(documents(spark, [(1, "a b")]), model, limit).collect()
+        assert row == (1, 3, 0, pytest.approx(0), pytest.approx(0), pytest.approx(1))
 
 
 def test_the_report_equals_its_sql_and_beats_unigrams_on_unseen_text(spark, sample_dir):
