@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from starcensus.jobs import (
     crawl,
+    deploy,
     enrichment,
+    follow_up,
     listing,
     maintenance,
     publish,
@@ -42,6 +44,9 @@ OPTIONS = {
     "--state": {"required": True, "help": "the folder for the stream's state and results"},
     "--folder": {"required": True, "help": "a catalog, or the state folder of a stream"},
     "--out": {"required": True, "help": "the folder to publish to"},
+    "--site": {"required": True, "help": "the folder that a static host serves"},
+    "--deploy": {"action": "store_true", "help": "serve the release from data/ in the out folder"},
+    "--unmerged-marks": {"help": "a folder of checkpoint writes to take into account"},
     "--index": {"required": True, "help": "a folder written by export-index or publish"},
     "--data": {"required": True, "help": "a catalog folder, with further tables as NAME.parquet"},
     "--save": {"help": "write the result to this new Parquet folder instead of printing it"},
@@ -126,17 +131,22 @@ def build_parser() -> argparse.ArgumentParser:
     add("enumerate", _enumerate, "--landing --catalog --format")
     add("enrich", _enrich, "--landing --catalog --limit --format")
     add("crawl", _crawl, "--landing --catalog --until-seq --format")
+    add("checkpoint", _checkpoint, "--landing --catalog --format")
+    add("report-runs", _report_runs, "--landing --catalog --format --save")
+    add("plan-top-up", _plan_top_up, f"--catalog --out {_SCOPE} --unmerged-marks")
+    add("check-presence", _check_presence, "--landing --hits --catalog --out --format")
     add("resume", _resume, f"--catalog {_SCOPE} --cap --as-of")
     add("complete-subtrees", _complete_subtrees, f"--catalog {_SCOPE} --as-of")
     add("merge-hits", _merge_hits, "--hits --catalog")
     add("merge-marks", _merge_marks, "--marks --catalog")
     add("merge-catalog", _merge_catalog, "--other --catalog")
     add("publish", _publish, "--catalog --out --as-of")
+    add("deploy", _deploy, "--catalog --site --as-of")
     add(
         "refresh",
         _refresh,
         """--landing --catalog --out --as-of --restore-repos --restore-windows
-        --skip-listing --skip-enrichment --format""",
+        --skip-listing --skip-enrichment --deploy --format""",
     )
     add("export-index", _export_index, "--catalog --out")
     add("export-shards", _export_shards, f"--catalog --out {_SCOPE} --parts")
@@ -178,6 +188,31 @@ def _crawl(spark: SparkSession, args: Args) -> DataFrame:
     return crawl.crawl_report(catalog)
 
 
+def _checkpoint(spark: SparkSession, args: Args) -> DataFrame:
+    """Checkpoint the windows that landed pages finish."""
+    listing.checkpoint_listing(spark, args.landing, args.catalog, args.format)
+    return _stats(spark, args)
+
+
+def _report_runs(spark: SparkSession, args: Args) -> DataFrame:
+    """Show what each landed run that was not crawled yet does to the catalog."""
+    return crawl.report_runs(spark, args.landing, args.catalog, args.format).orderBy("run_id")
+
+
+def _plan_top_up(spark: SparkSession, args: Args) -> DataFrame:
+    """Write a work list of what no finished window covers."""
+    gaps = follow_up.plan_top_up(spark, args.catalog, args.out, _scope(args), args.unmerged_marks)
+    return gaps.selectExpr("count(*) AS gaps", "coalesce(sum(known_repos), 0) AS known_repos")
+
+
+def _check_presence(spark: SparkSession, args: Args) -> DataFrame:
+    """Write a list of the repositories that a full relisting of their window lacked."""
+    statuses = follow_up.check_presence(
+        spark, args.landing, args.hits, [args.catalog], args.out, args.format
+    )
+    return statuses.groupBy("status").count()
+
+
 def _resume(spark: SparkSession, args: Args) -> DataFrame:
     """Split, drain and checkpoint the unfinished windows."""
     listing.resume_enumeration(spark, args.catalog, _scope(args), args.as_of)
@@ -213,6 +248,12 @@ def _publish(spark: SparkSession, args: Args) -> str:
     return publish.publish_site(spark, args.catalog, args.out, args.as_of).path()
 
 
+def _deploy(spark: SparkSession, args: Args) -> str:
+    """Build a release, serve it under fixed names, and print the served folder."""
+    deploy.deploy_site(spark, args.catalog, args.site, args.as_of)
+    return deploy.served_folder(spark, args.site).path()
+
+
 def _refresh(spark: SparkSession, args: Args) -> str:
     """Restore, migrate, list, enrich and publish, and print the published folder."""
     return refresh.scheduled_refresh(
@@ -225,6 +266,7 @@ def _refresh(spark: SparkSession, args: Args) -> str:
         restore_windows=args.restore_windows,
         skip_listing=args.skip_listing,
         skip_enrichment=args.skip_enrichment,
+        deploy=args.deploy,
         file_format=args.format,
     ).path()
 

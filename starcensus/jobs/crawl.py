@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from starcensus.functions.numbers import total
 from starcensus.jobs.listing import finished_windows, record_split_windows
 from starcensus.operators import responses
-from starcensus.operators.fetch_stats import retry_stats
+from starcensus.operators.fetch_stats import RETRY_COUNTERS, retry_stats
 from starcensus.operators.joins import matching, unseen
 from starcensus.operators.merge import replay, touched_by
+from starcensus.operators.run_ledger import run_ledger
 from starcensus.operators.summaries import catalog_stats
 from starcensus.schemas import FETCH_LOG, QUARANTINE, REPOS, Table
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import read_landed
-from starcensus.sources.scratch import materialize, temporary_scratch
+from starcensus.sources.scratch import materialize, materialize_result, temporary_scratch
 
 # Every applied log row without its body. It is late if a greater seq had been applied before it.
 _ATTEMPT = {name: kind for name, kind in FETCH_LOG.columns.items() if name != "body"}
 APPLIED = Table("applied", {**_ATTEMPT, "late": "boolean"}, key=("seq",))
 
-_COUNTERS = ("server_errors", "rate_limit_hits", "retries", "retry_wait_s")
-
 
 def crawl_catalog(
     spark: SparkSession,
@@ -49,7 +48,7 @@ def crawl_catalog(
 def crawl_report(catalog: Catalog) -> DataFrame:
     """One row: the catalog's size and progress, the metadata service's troubles, and late rows."""
     applied = catalog.read(APPLIED)
-    counters = retry_stats(applied).select(F.struct(*(total(n).alias(n) for n in _COUNTERS)))
+    counters = retry_stats(applied).select(F.struct(*(total(n).alias(n) for n in RETRY_COUNTERS)))
     late_rows = applied.select(F.count_if("late"))
     return (
         catalog_stats(catalog.repos(), catalog.windows())
@@ -58,6 +57,19 @@ def crawl_report(catalog: Catalog) -> DataFrame:
     )
 
 
+def report_runs(
+    spark: SparkSession, landing_dir: str, catalog_dir: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Per run, what crawling the log rows not applied so far does to the catalog. It only reads."""
+    catalog = Catalog.existing(spark, catalog_dir)
+    log = read_landed(spark, landing_dir, file_format=file_format)
+
+    def ledger() -> DataFrame:
+        return run_ledger(catalog.repos(), materialize(responses.decode(unapplied(catalog, log))))
+
+    return materialize_result(spark, ledger)
+
+
 def unapplied(catalog: Catalog, log: DataFrame) -> DataFrame:
     """The rows after the catalog's last applied one, and the earlier ones that it never saw."""
     last_seq = catalog.progress.get("last_seq")

@@ -32,6 +32,8 @@ from starcensus.sources.scratch import materialize, temporary_scratch
 LISTED_AT = Table(
     "listed_at", {"repo_id": "bigint", "seq": "bigint", "position": "int"}, key=("repo_id",)
 )
+# The probes whose splits have been checkpointed, by their place in the log.
+RECORDED_SPLITS = Table("recorded_splits", {"mark_id": "bigint"}, key=("mark_id",))
 DRAINED = Table(
     "drained",
     {**BOUND_COLUMNS, "position": "int", "page": "int", **CORE_COLUMNS},
@@ -51,15 +53,28 @@ def enumerate_catalog(
     return catalog
 
 
+def checkpoint_listing(
+    spark: SparkSession, landing_dir: str, catalog_dir: str, file_format: str = "parquet"
+) -> Catalog:
+    """Checkpoint the windows that the landed pages finish, and leave the repositories alone.
+
+    This is for pages whose repositories are stored by other means. A rerun changes nothing.
+    """
+    catalog = Catalog(spark, catalog_dir)
+    log = read_landed(spark, landing_dir, file_format=file_format)
+    with temporary_scratch(spark):
+        windows, splits = _checkpointed(catalog, _decoded_pages(log))
+        catalog.commit({CRAWL_WINDOWS: windows}, {RECORDED_SPLITS: splits})
+    return catalog
+
+
 def store_pages(catalog: Catalog, log: DataFrame) -> None:
-    """Commit the search pages of a landed log to an open catalog."""
+    """Commit the search pages of a landed log to an open catalog, with their checkpoints."""
     with temporary_scratch(catalog.spark):
-        successes = log.where(f"{responses.IS_SEARCH} AND status = 200")
-        decoded = materialize(responses.decode(successes))
-        outlines = checkpoints.page_outlines(responses.pages(decoded))
-        states = checkpoints.window_states(outlines)
-        windows = checkpoints.merge_marks(catalog.windows(), checkpoints.leaf_marks(states))
-        replace, upsert = {CRAWL_WINDOWS: windows}, {QUARANTINE: responses.rejected(decoded)}
+        decoded = materialize(_decoded_pages(log))
+        windows, splits = _checkpointed(catalog, decoded)
+        replace = {CRAWL_WINDOWS: windows}
+        upsert = {QUARANTINE: responses.rejected(decoded), RECORDED_SPLITS: splits}
 
         repos, sightings = catalog.repos(), responses.sightings(decoded)
         if catalog.is_small_change(REPOS, decoded):
@@ -67,18 +82,24 @@ def store_pages(catalog: Catalog, log: DataFrame) -> None:
         else:
             replace[REPOS] = upsert_repos(repos, sightings)
         catalog.commit(replace, upsert)
-        record_split_windows(catalog, outlines)
 
 
-def record_split_windows(catalog: Catalog, outlines: DataFrame | None = None) -> None:
-    """Checkpoint the split windows whose halves are finished, so that a resume skips them whole.
+def record_split_windows(catalog: Catalog) -> None:
+    """Checkpoint the stored probes whose halves are finished, so that a resume skips them whole.
 
-    The splits are those of the given page outlines, or of the stored ones.
+    Each is recorded once, since its checkpoint may later be replaced by a newer one. A split gives
+    way to a later visit that drained its window.
     """
-    outlines = outlines or catalog.read(PAGE_OUTLINES)
-    finished = checkpoints.interior_checkpoints(outlines, catalog.windows())
-    if not finished.isEmpty():
-        catalog.commit(upsert={CRAWL_WINDOWS: finished})
+    outlines, windows = catalog.read(PAGE_OUTLINES), catalog.windows()
+    of_probed = matching(outlines, outlines.where("probe").select(*BOUNDS))
+    states = materialize(checkpoints.window_states(of_probed))
+    finished = checkpoints.split_marks(states, windows)
+    new = materialize(finished.join(catalog.read(RECORDED_SPLITS), "mark_id", "left_anti"))
+    if not new.isEmpty():
+        visits = new.unionByName(checkpoints.leaf_marks(states))
+        last = latest(visits, BOUNDS, ["mark_id"]).where("interior")
+        merged = checkpoints.merge_marks(matching(windows, new.select(*BOUNDS)), last)
+        catalog.commit(upsert={CRAWL_WINDOWS: merged, RECORDED_SPLITS: new})
 
 
 def newer_listings(catalog: Catalog, decoded: DataFrame) -> dict[Table, DataFrame]:
@@ -126,3 +147,16 @@ def resume_enumeration(
             upsert={DRAINED: leaves.drain(in_scope(repos, scope), scope.cap)},
         )
     return catalog
+
+
+def _decoded_pages(log: DataFrame) -> DataFrame:
+    return responses.decode(log.where(f"{responses.IS_SEARCH} AND status = 200"))
+
+
+def _checkpointed(catalog: Catalog, decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The checkpoints after all finished visits of a log, and the marks of its finished splits."""
+    outlines, windows = checkpoints.page_outlines(responses.pages(decoded)), catalog.windows()
+    states = materialize(checkpoints.window_states(outlines))
+    splits = materialize(checkpoints.split_marks(states, windows))
+    marks = checkpoints.leaf_marks(states).unionByName(splits)
+    return checkpoints.merge_marks(windows, marks), splits

@@ -45,6 +45,7 @@ DOCUMENTS = {
         files array<struct<kind: string, present: bigint, rate: double>>,
         scorecard_count bigint, scorecard_avg double""",
 }
+LIST_DOCUMENTS = ("top_repos.json", "trends.json", "topics.json", "languages.json")
 
 
 def publish_site(spark: SparkSession, catalog_dir: str, out_dir: str, as_of: datetime) -> Folder:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcensus.jobs.deploy import deploy_site
 from starcensus.jobs.listing import finished_windows, newer_listings, record_split_windows
 from starcensus.jobs.maintenance import migrate_catalog
 from starcensus.jobs.publish import publish_site
@@ -45,9 +46,10 @@ def scheduled_refresh(
     restore_windows: str | None = None,
     skip_listing: bool = False,
     skip_enrichment: bool = False,
+    deploy: bool = False,
     file_format: str = "parquet",
 ) -> Folder:
-    """Run all stages, and return the published release.
+    """Run all stages, and return the release. With ``deploy`` it is served under fixed names.
 
     A stage parses only the landed files that it has not read before. It records them, and that it
     is finished, in the same commit as its result. A run that was stopped therefore goes on with
@@ -76,7 +78,7 @@ def scheduled_refresh(
     with temporary_scratch(spark):
         record_split_windows(catalog)
     catalog = migrate_catalog(spark, catalog_dir)
-    release = publish_site(spark, catalog_dir, site_dir, as_of)
+    release = (deploy_site if deploy else publish_site)(spark, catalog_dir, site_dir, as_of)
     catalog.commit(progress={_FINISHED: []})
     return release
 

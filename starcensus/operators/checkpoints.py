@@ -12,7 +12,7 @@ from starcensus.functions.bands import band_floor
 from starcensus.functions.numbers import total
 from starcensus.functions.times import time_literal
 from starcensus.functions.windows import area, descent, halves, page_count, window
-from starcensus.operators.placement import WindowGrid
+from starcensus.operators.placement import HAS_AREA, WindowGrid
 from starcensus.operators.ranking import latest
 from starcensus.schemas import BOUND_COLUMNS, BOUNDS, CRAWL_WINDOWS, Table
 from starcensus.scope import PAGE_SIZE, RESULT_CAP
@@ -29,6 +29,7 @@ PAGE_OUTLINES = Table(
         **BOUND_COLUMNS,
         "total_count": "int",
         "probe": "boolean",
+        "incomplete_results": "boolean",
         "ids": "array<bigint>",
     },
     key=("seq",),
@@ -98,71 +99,91 @@ def window_states(outlines: DataFrame) -> DataFrame:
         .groupBy(*visit, *BOUNDS)
         .agg(
             F.expr("max(IF(page = 1, total_count, NULL)) AS total_count"),
+            F.expr("max(IF(page = 1, fetched_at, NULL)) AS first_fetched_at"),
             F.expr("bool_or(probe) AS split"),
             F.expr("min(IF(page > 1 AND size(ids) = 0, page, NULL)) AS first_empty"),
-            F.expr("collect_list(struct(page, seq, fetched_at, ids)) AS landed"),
+            F.expr("collect_list(struct(page, seq, fetched_at, incomplete_results, ids)) AS pages"),
         )
         .where("total_count IS NOT NULL")
     )
     needed = F.expr(f"IF(split, NULL, least({page_count('total_count')}, first_empty))")
     return (
         gathered.withColumn("pages_needed", needed)
-        .withColumn("used", F.expr("IF(split, NULL, filter(landed, p -> p.page <= pages_needed))"))
+        .withColumn("used", F.expr("filter(pages, p -> p.page <= coalesce(pages_needed, 1))"))
+        .withColumn("ids", F.expr("IF(split, NULL, flatten(used.ids))"))
         .selectExpr(
             *visit,
             *BOUNDS,
             "total_count",
             "IF(split, 'split', IF(size(used) = pages_needed, 'done', 'open')) AS state",
             "pages_needed",
-            "array_size(flatten(used.ids)) AS fetched",
-            "array_size(array_distinct(flatten(used.ids))) AS distinct_ids",
+            "array_size(ids) AS fetched",
+            "array_size(array_distinct(ids)) AS distinct_ids",
             "array_max(used.seq) AS last_seq",
+            "first_fetched_at",
             "array_max(used.fetched_at) AS last_fetched_at",
+            "array_max(used.incomplete_results) AS incomplete",
         )
     )
 
 
 def leaf_marks(states: DataFrame) -> DataFrame:
     """A leaf mark for every window of ``window_states`` whose pages all arrived."""
-    return states.where("state = 'done'").selectExpr(
+    return _as_marks(states.where("state = 'done'"))
+
+
+def split_marks(states: DataFrame, windows: DataFrame) -> DataFrame:
+    """An interior mark, with its probe's time, for every split whose halves are both finished.
+
+    A half is finished if it is done in ``windows``, or if any run has drained it or finished a
+    split of it.
+    """
+    own, splits = window(*BOUNDS), states.where("state = 'split'")
+    if splits.isEmpty():
+        return _as_marks(splits)
+    stored = windows.where("done_at IS NOT NULL").select(*BOUNDS)
+    done = stored.union(leaf_marks(states).select(*BOUNDS))
+    probed = splits.select(*BOUNDS).distinct()
+    settled = done.union(_filled_from_below(probed, done)).selectExpr(f"{own} AS half")
+    unfinished = (
+        probed.selectExpr("*", f"explode(array({', '.join(halves(own))})) AS half")
+        .join(settled, "half", "left_anti")
+        .drop("half")
+    )
+    return _as_marks(splits.join(unfinished, list(BOUNDS), "left_anti"))
+
+
+def _as_marks(states: DataFrame) -> DataFrame:
+    return states.selectExpr(
         "last_seq AS mark_id",
         *BOUNDS,
         "total_count",
         "fetched",
         "last_fetched_at AS done_at",
-        "false AS interior",
+        "state = 'split' AS interior",
     )
 
 
-def interior_checkpoints(outlines: DataFrame, windows: DataFrame) -> DataFrame:
-    """The checkpoints of the probed windows that have none, though all below them is done.
+def _filled_from_below(probed: DataFrame, done: DataFrame) -> DataFrame:
+    """The probed windows that are not among the done ones, though all below them is.
 
     Following the splits down ends at halves that are done or missing. A window is finished if none
     of the missing ones descends from it, which settles all levels in one pass.
     """
-    own, done = window(*BOUNDS), windows.where("done_at IS NOT NULL")
-    probes = latest(outlines.where("probe"), BOUNDS, ["seq"]).select(*BOUNDS, "total_count")
-    split = materialize(probes.join(done, list(BOUNDS), "left_anti"))
-    ends = (
+    own = window(*BOUNDS)
+    split = materialize(probed.join(done, list(BOUNDS), "left_anti"))
+    missing = (
         split.selectExpr(f"explode(array({', '.join(halves(own))})) AS half")
-        .join(split.selectExpr(f"{own} AS half"), "half", "left_anti")
-        .join(done.selectExpr(f"{own} AS half", "done_at"), "half", "left")
-        .selectExpr("*", "half.star_min AS stars", "half.date_min AS created_on")
+        .join(split.union(done).selectExpr(f"{own} AS half"), "half", "left_anti")
+        .selectExpr("half", "half.star_min AS stars", "half.date_min AS created_on")
     )
 
     def is_larger(node: str) -> str:
         return f"{area(node)} > {area('half')}"
 
     path = descent(own, "stars", "created_on", _MAX_LEVELS, is_larger)
-    return materialize(
-        WindowGrid(split)
-        .inside(ends, spread_by="half")
-        .where(f"array_contains({path}, half)")
-        .groupBy(*BOUNDS, "total_count")
-        .agg(F.expr("IF(count(done_at) = count(*), max(done_at), NULL) AS done_at"))
-        .where("done_at IS NOT NULL")
-        .selectExpr("*", "int(NULL) AS fetched", "true AS interior")
-    )
+    blocked = WindowGrid(split).inside(missing, "half").where(f"array_contains({path}, half)")
+    return split.where(HAS_AREA).subtract(blocked.select(*BOUNDS).distinct())
 
 
 def band_progress(windows: DataFrame) -> DataFrame:

@@ -82,25 +82,13 @@ def true_coverage(windows: DataFrame, as_of: date) -> DataFrame:
     summed = _by_month(leaves).selectExpr(
         "lo", "month", "bigint(star_max - star_min + 1) * days AS summed"
     )
-
-    # Of leaves over the same days, only the edges of their union matter.
-    span = ["lo", "date_min", "date_max"]
-    depth = F.sum("change").over(Window.partitionBy(*span).orderBy("edge"))
-    outline = (
-        leaves.selectExpr(*span, "stack(2, star_min, 1, star_max + 1, -1) AS (edge, change)")
-        .groupBy(*span, "edge")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("depth", depth)
-        .withColumn("change", F.expr("int(depth > 0) - int(depth > change)"))
-        .where("change != 0")
-    )
     days = {f"day_{n}": f"{n} BETWEEN begins AND begins + days - 1" for n in range(31)}
     along_cell = Window.partitionBy("lo", "month").orderBy("edge")
     so_far = along_cell.rowsBetween(Window.unboundedPreceding, 0)
     days_inside = sum((F.sum(day).over(so_far) > 0).cast("bigint") for day in days)
     width = F.lead("edge").over(along_cell) - F.col("edge")
     covered = (
-        _by_month(outline)
+        _by_month(star_edges(leaves))
         .withColumn("begins", F.expr("greatest(datediff(date_min, month), 0)"))
         .groupBy("lo", "month", "edge")
         .agg(*(F.expr(f"sum(IF({held}, change, 0)) AS {day}") for day, held in days.items()))
@@ -112,6 +100,23 @@ def true_coverage(windows: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def star_edges(leaves: DataFrame) -> DataFrame:
+    """Unite the leaves of a band ``lo`` that span the same days.
+
+    Gives each star value ``edge`` at which such a union begins (``change`` 1) or has ended (-1).
+    """
+    span = ["lo", "date_min", "date_max"]
+    depth = F.sum("change").over(Window.partitionBy(*span).orderBy("edge"))
+    return (
+        leaves.selectExpr(*span, "stack(2, star_min, 1, star_max + 1, -1) AS (edge, change)")
+        .groupBy(*span, "edge")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("depth", depth)
+        .withColumn("change", F.expr("int(depth > 0) - int(depth > change)"))
+        .where("change != 0")
+    )
+
+
 def _by_band(windows: DataFrame) -> DataFrame:
     """The parts of the windows that lie on the map, one for each band ``lo`` that they touch."""
     return (

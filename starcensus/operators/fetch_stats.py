@@ -29,6 +29,8 @@ SEARCH_QUOTA = 30
 ENRICH_QUOTA = 5_000
 POLITE_ENRICH_QUOTA = 15_000
 
+RETRY_COUNTERS = ("server_errors", "rate_limit_hits", "retries", "retry_wait_s")
+
 _IS_ERROR = f"({IS_NETWORK_ERROR} OR {IS_SERVER_ERROR})"
 
 

@@ -55,7 +55,7 @@ def replay(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFr
     step by step: each repository takes the last answer that fell into one of its name spells.
     """
     moments = answers.select("full_name", "seq").distinct()
-    spells = _name_spells(repos, sightings, moments.select("full_name").distinct())
+    spells = name_spells(repos, sightings, moments.select("full_name").distinct())
     last_received = materialize(
         asof_join(spells, moments, "full_name", "seq", row_id="repo_id", event_id="seq")
         .where("event IS NOT NULL AND (since IS NULL OR event.seq > since)")
@@ -114,19 +114,7 @@ def merge_catalogs(
     )
 
 
-def _with_changes(repos: DataFrame, changes: DataFrame) -> DataFrame:
-    """A full join by id. If the changed ids are few, all other rows pass without a shuffle."""
-    if scan_tasks(repos) > 1:
-        changes = materialize(changes)
-        if fits_broadcast(changes.select("repo_id")):
-            ids = F.broadcast(changes.select("repo_id"))
-            touched = repos.join(ids, "repo_id", "left_semi").join(changes, "repo_id", "full")
-            untouched = repos.join(ids, "repo_id", "left_anti")
-            return touched.unionByName(untouched, allowMissingColumns=True)
-    return repos.join(changes, "repo_id", "full")
-
-
-def _name_spells(repos: DataFrame, sightings: DataFrame, names: DataFrame) -> DataFrame:
+def name_spells(repos: DataFrame, sightings: DataFrame, names: DataFrame) -> DataFrame:
     """The stretches of the log, ``since`` to ``seq``, in which a repository bore a name.
 
     Every sighting starts one, and so does the stored row, with a null ``since``. Stored rows
@@ -144,6 +132,18 @@ def _name_spells(repos: DataFrame, sightings: DataFrame, names: DataFrame) -> Da
     ).selectExpr("repo_id", "full_name", "since", f"coalesce(until, {_END_OF_LOG}) AS seq")
 
 
+def _with_changes(repos: DataFrame, changes: DataFrame) -> DataFrame:
+    """A full join by id. If the changed ids are few, all other rows pass without a shuffle."""
+    if scan_tasks(repos) > 1:
+        changes = materialize(changes)
+        if fits_broadcast(changes.select("repo_id")):
+            ids = F.broadcast(changes.select("repo_id"))
+            touched = repos.join(ids, "repo_id", "left_semi").join(changes, "repo_id", "full")
+            untouched = repos.join(ids, "repo_id", "left_anti")
+            return touched.unionByName(untouched, allowMissingColumns=True)
+    return repos.join(changes, "repo_id", "full")
+
+
 def _last_listed(sightings: DataFrame, arrival: Sequence[str]) -> DataFrame:
     return latest(sightings, ["repo_id"], arrival).selectExpr("repo_id", _packed(_LISTED, "listed"))
 

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.jobs import crawl, enrichment, listing, maintenance, publish, refresh
+from starcensus.jobs import crawl, enrichment, follow_up, listing, maintenance, publish, refresh
 from starcensus.operators import quality, summaries
 from starcensus.plans.period import AS_OF
 from starcensus.schemas import CRAWL_WINDOWS, FETCH_LOG, REPOS_LEGACY, SEARCH_HITS
@@ -17,9 +17,7 @@ from starcensus.sources.scratch import scratch_path
 
 def migrate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog of an older build, rewritten in the current schema."""
-    data, folder = Dataset(spark, data_dir), scratch_path(spark, "catalog")
-    Catalog(spark, folder).restore(data.path(REPOS_LEGACY), data.path(CRAWL_WINDOWS))
-    return maintenance.migrate_catalog(spark, folder).repos()
+    return maintenance.migrate_catalog(spark, Dataset(spark, data_dir).legacy_copy()).repos()
 
 
 def enumerate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +55,11 @@ def crawl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_catalog(spark, data.path(FETCH_LOG), data.working_copy()).repos()
 
 
+def crawl_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: the enrichment queue before and after it, what it added, and its retries."""
+    return crawl.report_runs(spark, Dataset(spark, data_dir).path(FETCH_LOG), data_dir)
+
+
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published figures after a whole scheduled run on the older catalog."""
     data = Dataset(spark, data_dir)
@@ -97,6 +100,18 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).catalog.audit()
 
 
+def catalog_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which repositories of both catalogs were seen again, and which a full relisting lacked."""
+    data = Dataset(spark, data_dir)
+    return follow_up.check_presence(
+        spark,
+        data.path(FETCH_LOG),
+        data.path(SEARCH_HITS),
+        [data_dir, data.legacy_copy()],
+        scratch_path(spark, "missing"),
+    )
+
+
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repositories that were added, removed or changed since the older catalog."""
     data = Dataset(spark, data_dir)

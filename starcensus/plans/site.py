@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.jobs import publish
+from starcensus.jobs import deploy, publish
 from starcensus.operators import coverage, health, summaries
 from starcensus.plans.period import AS_OF
 from starcensus.sources.dataset import Dataset
-from starcensus.sources.scratch import scratch_path
+from starcensus.sources.scratch import materialize, scratch_path
 
 LANGUAGES_BY_STARS = """
     WITH richest AS (
@@ -29,6 +29,15 @@ def publish_site_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.inventory(release)
 
 
+def deploy_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors read after the older catalog was deployed, and after the current one."""
+    site, served = scratch_path(spark, "site"), []
+    for catalog in (Dataset(spark, data_dir).legacy_copy(), data_dir):
+        deploy.deploy_site(spark, catalog, site, AS_OF)
+        served.append(materialize(deploy.served_values(deploy.served_folder(spark, site))))
+    return deploy.compare_values(*served)
+
+
 def top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 most-starred repositories."""
     return summaries.top_repos(Dataset(spark, data_dir).repos())

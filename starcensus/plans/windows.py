@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.jobs import listing, maintenance, shards
+from starcensus.jobs import follow_up, listing, maintenance, shards
 from starcensus.operators import (
     checkpoints,
     coverage,
@@ -15,7 +15,8 @@ from starcensus.operators import (
 )
 from starcensus.operators.joins import join_lookup
 from starcensus.plans.period import AS_OF, SCOPE
-from starcensus.schemas import WINDOW_MARKS
+from starcensus.schemas import FETCH_LOG, WINDOW_MARKS
+from starcensus.scope import Scope
 from starcensus.sources.dataset import Dataset
 from starcensus.sources.scratch import scratch_path
 
@@ -59,7 +60,19 @@ def checkpoints_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that each run drained, split or left open."""
     pages = responses.pages(Dataset(spark, data_dir).decoded_log())
     states = checkpoints.window_states(checkpoints.page_outlines(pages))
-    return states.drop("last_seq", "last_fetched_at")
+    return states.drop("last_seq", "first_fetched_at", "last_fetched_at", "incomplete")
+
+
+def checkpoint_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkpoints after the drained windows and finished splits of the log were stored."""
+    data = Dataset(spark, data_dir)
+    return listing.checkpoint_listing(spark, data.path(FETCH_LOG), data.working_copy()).windows()
+
+
+def plan_top_up_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What no finished window covers up to the reporting day, as an ordered work list."""
+    marks, out = Dataset(spark, data_dir).path(WINDOW_MARKS), scratch_path(spark, "top-up")
+    return follow_up.plan_top_up(spark, data_dir, out, Scope(last_day=AS_OF.date()), marks)
 
 
 def merge_window_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,5 +57,12 @@ class Dataset:
         self.catalog.branch(path)
         return path
 
+    def legacy_copy(self) -> str:
+        """A scratch catalog that starts out with the older repositories and these checkpoints."""
+        path = scratch_path(self.spark, "catalog")
+        tables = self.path(schemas.REPOS_LEGACY), self.path(schemas.CRAWL_WINDOWS)
+        Catalog(self.spark, path).restore(*tables)
+        return path
+
     def _landed(self, table: Table) -> DataFrame:
         return read_landed(self.spark, self.path(table), table)

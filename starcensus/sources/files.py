@@ -20,7 +20,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)
@@ -71,6 +72,23 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._at(draft), target):
             raise FileExistsError(f"{self.path(name)} was written by another job")
 
+    def put_over(self, draft: str, name: str) -> None:
+        """Give a finished draft the name of the file that it updates."""
+        source, target = self._at(draft), self._at(name)
+        if self._fs.isDirectory(target):
+            raise FileExistsError(f"{self.path(name)} is a folder")
+        if not self._fs.rename(source, target):  # some file systems overwrite only on request
+            rename = getattr(self._hadoop, "Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(target.toUri(), self._fs.getConf())
+            context.rename(source, target, options)
+
+    def copy(self, name: str, to: str) -> None:
+        """Copy a file to a free name on the same file system."""
+        source, target, fs = self._at(name), self._at(to), self._fs
+        self._hadoop.FileUtil.copy(fs, source, fs, target, False, False, fs.getConf())
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a new subfolder, and remove it afterwards. Nothing else is ever removed."""
