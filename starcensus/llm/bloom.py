@@ -47,14 +47,18 @@ class CountFilter:
         shards = {row.shard: np.frombuffer(row.bits, np.uint64) for row in rows}
         return self.shards.sparkSession.sparkContext.broadcast(shards)
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def answer(self, requests: DataFrame, tasks: int) -> DataFrame:
         """Probe without a broadcast: ``(block, shard, keys)`` becomes ``(block, shard, levels)``.
 
-        Keys and levels are packed arrays. Requests stream past their shard one at a time.
+        Keys and levels are packed arrays. Requests stream past their shard one at a time. If they
+        are worth more ``tasks`` than there are shards, they are dealt out to copies of the shards.
         """
+        copies = math.ceil(tasks / self.n_shards)
+        dealt = requests.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)))
         return (
-            self.shards.unionByName(requests, allowMissingColumns=True)
-            .repartition("shard")
+            self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            .unionByName(dealt, allowMissingColumns=True)
+            .repartition("shard", "copy")
             .sortWithinPartitions("shard", F.isnull("bits"))
             .mapInArrow(_answer, "block long, shard int, levels binary")
         )

@@ -49,6 +49,7 @@ from starcensus.llm.bloom import (
 )
 from starcensus.llm.documents import staged, texts_of
 from starcensus.operators.joins import BROADCAST_BYTES, join_lookup
+from starcensus.sizing import useful_tasks
 from starcensus.sources.scratch import materialize
 
 # The exact counts of so many short, frequent tokens are broadcast. The others are joined.
@@ -183,7 +184,8 @@ def _with_sharded_filter(texts: DataFrame, model: LanguageModel, head: Broadcast
             yield _Block(slab.slice(1), totals).scored(levels, head.value)
 
     numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
-    answers = materialize(model.counts.answer(numbered.mapInArrow(ask, REQUESTS)))
+    requests = numbered.mapInArrow(ask, REQUESTS)
+    answers = materialize(model.counts.answer(requests, useful_tasks(numbered)))
     in_key_order = F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"]
     levels = answers.groupBy(F.col("block").alias("row")).agg(in_key_order.alias("levels"))
     return (

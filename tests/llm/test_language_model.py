@@ -88,6 +88,7 @@ def test_scores_equal_those_of_dictionaries_with_or_without_a_broadcast(cluster,
 
 def test_answers_find_their_documents_however_batches_are_cut(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_STRETCH_BITS", 3)
+    monkeypatch.setattr(language_model, "useful_tasks", lambda rows: 100)
     monkeypatch.setattr(bloom, "SHARD_KEYS", 200)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
