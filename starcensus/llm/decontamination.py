@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
 Every passage of every document is compared with the items in a latent space, which finds shared
-vocabulary whatever its order. Only the candidates are then aligned word by word.
+vocabulary whatever its order. Only the candidates are then aligned word by word. Runs of an item's
+words are also looked up exactly, since a short quote need not bring its passage close to the item.
 
 The benchmark is taken in blocks of bounded size. Each block gets a latent space of its own and is
 broadcast with it, so the corpus is scanned but never shuffled.
@@ -14,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain, filterfalse
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,7 @@ from starcensus.llm.latent import (
     PASSAGE_WORDS,
     ROWS_SCHEMA,
     SLAB_BYTES,
+    STEP_WORDS,
     TERMS,
     Passages,
     inverse_frequencies,
@@ -52,6 +55,10 @@ BLOCK_BYTES = 2**20
 _PROBE_WORDS = 2 * PASSAGE_WORDS
 _SCORES_AT_ONCE = 2**20
 
+# A run's hash marks one of 2 ** _RUN_BITS places. Only runs on a marked place are looked up.
+_RUN_BITS = 23
+_RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 # Every task of the SVD sends a whole basis, which fewer rows than this are not worth.
 _ROWS_PER_TASK = 4096
 
@@ -79,6 +86,9 @@ class Search:
     last ``answer_words`` words serve. An item of over 64 words is searched for piece by piece, and
     one of under ``min_words`` words cannot be told from chance and is not searched for.
 
+    ``run_words`` consecutive words of an item are a leak too, whatever share of it they are and
+    whatever the cosine. That search is exact.
+
     A passage is a candidate if its cosine reaches ``min_cosine`` times what a perfect match would
     give at the two lengths. The latent space has ``rank`` dimensions. It is fitted on the items and
     a sample of about ``fit_passages`` corpus passages; term weights and the search cover them all.
@@ -91,6 +101,12 @@ class Search:
     min_cosine: float = 0.3
     rank: int = 192
     fit_passages: int = 10_000
+    run_words: int = 8
+
+    def __post_init__(self) -> None:
+        # A longer run might lie in no single piece of a long item.
+        if not 1 <= self.run_words <= PASSAGE_WORDS:
+            raise ValueError(f"run_words must be from 1 to {PASSAGE_WORDS}")
 
 
 class _Probe(NamedTuple):
@@ -230,22 +246,66 @@ def _index(probes: list[_Probe], background: DataFrame, idf: np.ndarray, search:
         "vectors": np.pad(basis * idf[vocabulary, None], ((1, 0), (0, 0))),
         "queries": (latent.T / np.maximum(needed, 1e-9)).astype(np.float32),
         "probes": list(map(tuple, probes)),
+        "runs": _run_index([probe.words for probe in probes], search.run_words),
     }
 
 
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on."""
+    hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for shift in range(length):
+        hashes += words[shift : shift + len(hashes)]
+        hashes *= _RUN_FACTOR
+    return hashes
+
+
+def _run_index(word_lists: list[list[int]], length: int) -> dict:
+    """For the hash of every run of ``length`` words, the numbers of the lists that hold it."""
+    holders: dict[int, list[int]] = {}
+    for number, words in enumerate(word_lists):
+        for run in set(_run_hashes(np.array(words, np.uint64), length).tolist()):
+            holders.setdefault(run, []).append(number)
+    marked = np.zeros(2**_RUN_BITS, bool)
+    marked[[run >> 64 - _RUN_BITS for run in holders]] = True
+    return {"length": length, "marked": marked, "holders": holders}
+
+
+def _runs(words: np.ndarray, bounds: np.ndarray, index: dict) -> Iterator[tuple[int, int, int]]:
+    """The text, the place in it and the holder's number, for every indexed run in some texts."""
+    hashes = _run_hashes(words, index["length"])
+    starts = np.flatnonzero(index["marked"][hashes >> np.uint64(64 - _RUN_BITS)])
+    texts = np.searchsorted(bounds, starts, "right") - 1
+    inside = starts + index["length"] <= bounds[texts + 1]
+    columns = texts, starts - bounds[texts], hashes[starts]
+    for text, start, run in zip(*(column[inside].tolist() for column in columns)):
+        for number in index["holders"].get(run, ()):
+            yield text, start, number
+
+
 def _scan(
     batches: Iterable[pa.RecordBatch], index: Broadcast, search: Search
 ) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, SLAB_BYTES):
         passages = Passages(slab["text"])
         names = slab.select(IDENTITY).to_pylist()
+        quoted = {
+            (text, start - start % STEP_WORDS, number)
+            for text, start, number in _runs(passages.hashes, passages.bounds, index.value["runs"])
+        }
+        close = (
+            (int(passages.text[passage]), int(passages.start[passage]), number)
+            for passage, number in _candidates(passages, index.value)
+        )
         leaks = set()
-        for passage, number in _candidates(passages, index.value):
-            text, probe = passages.text[passage], _Probe(*index.value["probes"][number])
+        for text, start, number in chain(quoted, filterfalse(quoted.__contains__, close)):
+            probe = _Probe(*index.value["probes"][number])
             words = passages.hashes[passages.bounds[text] : passages.bounds[text + 1]]
-            overlap, answered = _compare(probe, words, int(passages.start[passage]), search)
-            if overlap >= (search.paraphrase_overlap if answered else search.min_overlap):
-                leaks.add((*names[text].values(), probe.item_id, overlap, answered))
+            overlap = _overlap(probe, words, start)
+            is_enough = overlap >= search.min_overlap or (text, start, number) in quoted
+            if is_enough or overlap >= search.paraphrase_overlap:
+                answered = _is_answered(probe, words, start)
+                if is_enough or answered:
+                    leaks.add((*names[text].values(), probe.item_id, overlap, answered))
         yield pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, leak)) for leak in leaks], _LEAKS)
 
 
@@ -260,14 +320,20 @@ def _candidates(passages: Passages, index: dict) -> Iterator[tuple[int, int]]:
             yield start + pair // n_probes, pair % n_probes
 
 
-def _compare(probe: _Probe, words: np.ndarray, start: int, search: Search) -> tuple[float, bool]:
-    """The share of the probe that stands in order around a passage, and whether its answer does."""
+def _around(words: np.ndarray, start: int, reach: int) -> list[int]:
+    return words[max(start - reach, 0) : start + PASSAGE_WORDS + reach].tolist()
+
+
+def _overlap(probe: _Probe, words: np.ndarray, start: int) -> float:
+    """The share of the probe that stands in order around a passage."""
+    length = len(probe.words)
+    return common_subsequence(probe.words, _around(words, start, length)) / length
+
+
+def _is_answered(probe: _Probe, words: np.ndarray, start: int) -> bool:
+    reach = len(probe.words) + len(probe.answer) + PASSAGE_WORDS
+    return _holds(_around(words, start, reach), probe.answer)
 
-    def around(reach: int) -> list[int]:
-        return words[max(start - reach, 0) : start + PASSAGE_WORDS + reach].tolist()
 
-    overlap = common_subsequence(probe.words, around(len(probe.words))) / len(probe.words)
-    if overlap < search.paraphrase_overlap:
-        return overlap, False
-    nearby, length = around(len(probe.words) + len(probe.answer) + PASSAGE_WORDS), len(probe.answer)
-    return overlap, any(nearby[at : at + length] == probe.answer for at in range(len(nearby)))
+def _holds(words: list[int], run: list[int]) -> bool:
+    return any(words[at : at + len(run)] == run for at in range(len(words)))

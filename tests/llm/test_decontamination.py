@@ -95,6 +95,20 @@ def test_a_reworded_question_leaks_only_with_its_answer(spark):
     )
 
 
+@pytest.mark.parametrize("search", [Search(), Search(min_cosine=100)])
+def test_a_run_of_an_items_words_leaks_whatever_the_cosine(spark, search):
+    item, long_item = prose(1, 59, 10**6).split(), prose(2, 300, 10**6).split()
+    quotes = [item[:35], item[20:28], item[-8:], long_item[60:68], item[20:27]]
+    texts = [f"{prose(n, 45)} {' '.join(quote)} {prose(-n, 45)}" for n, quote in enumerate(quotes)]
+    halves = [" ".join(item[:4]), " ".join(item[4:8])]
+    docs = documents(spark, enumerate([*texts, *halves])).coalesce(1)
+    benchmark = table(spark, enumerate(map(" ".join, [item, long_item])), ITEMS)
+    found = sorted(find_contamination(docs, benchmark, search).where("contaminated").collect())
+    assert [(row.doc_id, row.item_ids) for row in found] == [(0, [0]), (1, [0]), (2, [0]), (3, [1])]
+    assert [row.answer_found for row in found[:3]] == [False, False, True]
+    assert 35 / 59 <= found[0].overlap < search.min_overlap
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "some words"), (None, None)])
     assert_same_rows(drop_contaminated(docs, table(spark, [], ITEMS)).collect(), docs.collect())
