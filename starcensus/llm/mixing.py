@@ -5,6 +5,9 @@ ceil((j + 1) / w). Every slot goes to the released block with the earliest deadl
 any number of slots, each source is less than one block away from its share. See Baruah, Cohen,
 Plaxton and Varvel, "Proportionate progress", Algorithmica 15, 1996.
 
+Sources of equal weight have the same releases and deadlines, so they take turns in one lane that
+weighs their sum. Each keeps the bound, and n documents have under sqrt(2 n) different source sizes.
+
 Weights are whole numbers of slots in a period, after which the schedule repeats. One period is
 worked out from the weights alone, and every block finds its slot in it by arithmetic.
 """
@@ -17,15 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcensus.llm.documents import bind, content_hash, indexes, unboxed
+from starcensus.operators.joins import join_lookup
 from starcensus.sources.scratch import materialize
 
 # Weights are rounded to this many slots, which holds all percentages and many fractions exactly.
 PERIOD = 3600
 
-# When weights follow from sizes, sources beyond the largest so many are scheduled as one.
-MAX_LANES = 256
-
-_POOL = 0
+# Sources are joined by their name after this mark, which leaves the empty key to the unnamed.
+_NAMED = "+"
 
 
 def mix_sources(
@@ -40,7 +42,8 @@ def mix_sources(
 
     ``weights`` gives the shares. Its key ``None`` stands for all unnamed sources together, the null
     source among them; a source without weight is left out, and one without documents gives its
-    share to the others. By default a source weighs its size to the power ``1 / temperature``.
+    share to the others. By default a source weighs its size to the power ``1 / temperature``,
+    however many there are, and the null source is one of them.
 
     A slot holds ``block_docs`` documents of one source, in an order shuffled by ``seed``. A source
     that runs out starts again. The stream ends when every document has appeared, or after
@@ -53,16 +56,17 @@ def mix_sources(
     if block_docs < 1 or temperature <= 0 or any(w < 0 for w in (weights or {}).values()):
         raise ValueError("block_docs and temperature must be positive, and no weight negative")
     lot = F.xxhash64(F.lit(seed), "doc_id").alias("lot")
-    rows = docs.select(F.col("source").cast("string"), lot, F.struct("*").alias("row"))
+    rows = docs.select(_source_key(weights).alias("source"), lot, F.struct("*").alias("row"))
 
-    # Both tables have one row per lane, so at most MAX_LANES + 1 or as many as there are weights.
-    names, lanes = _lanes(rows, weights, temperature)
-    lanes = materialize(_with_schedule(lanes, block_docs, slots))
-    rows = rows.join(F.broadcast(names), "source", "left").fillna({"lane": _POOL}).drop("source")
-    ranked = _ranked(rows.join(F.broadcast(lanes.select("lane", "size")), "lane"))
+    sources, lanes = _lanes(rows, weights, temperature)
+    lanes = materialize(_with_schedule(lanes.join(_last_blocks(sources, block_docs), "lane"), slots))
+    sizes = sources.select("source", "lane", "member", "size")
+    rows = join_lookup(rows, sizes, ["source"], spread_by="lot")
+    ranked = _ranked(rows, ["lane", "member"], "size")
 
+    appearances = F.expr(f"(served + members - 1 - member) div members * {block_docs}")
     last_epoch = F.expr("(appearances - 1 - rank) div size")
-    block = f"((epoch * size + rank) div {block_docs})"
+    block = f"((epoch * size + rank) div {block_docs} * members + member)"
     slot = F.expr(f"{block} div size(turns) * period + turns[int({block} % size(turns))]")
     position = F.expr(f"slot * {block_docs} + (epoch * size + rank) % {block_docs}")
     row = (
@@ -70,13 +74,14 @@ def mix_sources(
         .withField("position", position)
         .withField("slot", F.col("slot"))
         .withField("epoch", F.col("epoch"))
-        .withField("target_weight", F.expr("size(turns) / period"))
+        .withField("target_weight", F.expr("size(turns) / period / members"))
     )
     placed = (
         ranked.join(F.broadcast(lanes), "lane")
+        .withColumn("appearances", appearances)
         .where("rank < appearances")
         # The struct goes last: Spark loses track of later columns if it prunes fields here.
-        .select("rank", *lanes.columns, "row")
+        .select("rank", "member", "size", "appearances", *lanes.columns, "row")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("slot", slot)
     )
@@ -109,43 +114,53 @@ def one_period(tickets: Column) -> Column:
     return bind(F.aggregate(tickets, F.lit(0), lambda total, more: total + more), schedule)
 
 
+def _source_key(weights: Mapping[str | None, float] | None) -> Column:
+    source = F.col("source").cast("string")
+    names = [name for name in weights or () if name is not None]
+    is_named = F.isnotnull(source) if weights is None else source.isin(names)
+    return F.when(is_named, F.concat(F.lit(_NAMED), source)).otherwise("")
+
+
 def _lanes(
     rows: DataFrame, weights: Mapping[str | None, float] | None, temperature: float
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``lane`` of each source that has its own, and each lane's ``size`` and ``weight``."""
-    sizes = materialize(rows.groupBy("source").agg(F.count("*").alias("size")))
-    named = sizes.where(F.isnotnull("source"))
+    """Each source with its ``size`` as a ``member`` of a ``lane``, and one row for each lane.
+
+    A lane has a number of ``members``, and the ``weight`` of one of them.
+    """
     if weights is None:
-        largest = named.orderBy(F.desc("size"), "source").limit(MAX_LANES)
-        listed = largest.agg(F.sort_array(F.collect_list("source")).alias("sources"))
         weight = F.pow("size", 1 / temperature)
     else:
-        sources = sorted(source for source in weights if source is not None)
-        one_row = rows.sparkSession.range(1)
-        listed = one_row.select(F.lit(sources).cast("array<string>").alias("sources"))
-        by_lane = F.lit([float(weights.get(source, 0)) for source in [None, *sources]])
-        weight = by_lane[F.col("lane")]
-    names = materialize(
-        listed.select(F.posexplode("sources")).selectExpr("col AS source", "pos + 1 AS lane")
+        given = {"": 0} | {"" if name is None else _NAMED + name: w for name, w in weights.items()}
+        by_source = F.map_from_arrays(F.lit(list(given)), F.lit([*map(float, given.values())]))
+        weight = by_source[F.col("source")]
+    sizes = rows.groupBy("source").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.withColumn("weight", weight).where("weight > 0"))
+    heaviest_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("weight"))
+    lanes = materialize(
+        sizes.groupBy("weight")
+        .agg(F.count("*").alias("members"))
+        .withColumn("lane", F.row_number().over(heaviest_first) - 1)
     )
-    lanes = (
-        sizes.join(F.broadcast(names), "source", "left")
-        .fillna({"lane": _POOL})
-        .groupBy("lane")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("weight", weight)
-        .where("weight > 0")
+    sources = sizes.join(F.broadcast(lanes), "weight").selectExpr(
+        "lane", "members", "xxhash64(source) AS lot", "struct(source, size) AS row"
     )
-    return names, lanes
+    numbered = _ranked(sources, ["lane"], "members")
+    return materialize(numbered.selectExpr("row.*", "lane", "members", "rank AS member")), lanes
+
+
+def _last_blocks(sources: DataFrame, block_docs: int) -> DataFrame:
+    """For each lane, the ``last`` of its blocks to hold a document that has not appeared yet."""
+    last = F.expr(f"(size - 1) div {block_docs} * members + member")
+    return sources.groupBy("lane").agg(F.max(last).alias("last"))
 
 
-def _with_schedule(lanes: DataFrame, block_docs: int, slots: int | None) -> DataFrame:
-    """Add each lane's ``turns`` within the ``period``, and its ``appearances`` in the stream."""
+def _with_schedule(lanes: DataFrame, slots: int | None) -> DataFrame:
+    """Add each lane's ``turns`` within the ``period``, and how many slots it is ``served``."""
     everyone = Window.partitionBy(F.lit(0))
-    share = F.col("weight") / F.sum("weight").over(everyone)
+    share = F.expr("weight * members") / F.sum(F.expr("weight * members")).over(everyone)
     tickets = F.greatest(F.lit(1), F.round(PERIOD * share))
-    blocks = f"((size - 1) div {block_docs})"
-    first_pass_ends = f"{blocks} div size(turns) * period + turns[int({blocks} % size(turns))] + 1"
+    first_pass_ends = "last div size(turns) * period + turns[int(last % size(turns))] + 1"
     length = F.max(F.expr(first_pass_ends)).over(everyone) if slots is None else F.lit(slots)
     served = "length div period * size(turns) + size(filter(turns, turn -> turn < length % period))"
 
@@ -156,27 +171,28 @@ def _with_schedule(lanes: DataFrame, block_docs: int, slots: int | None) -> Data
 
         return F.transform("lanes", turns)
 
+    lane = F.struct("lane", "members", "last", "tickets")
     return (
         lanes.withColumn("tickets", tickets.cast("int"))
-        .agg(F.sort_array(F.collect_list(F.struct("lane", "size", "tickets"))).alias("lanes"))
+        .agg(F.sort_array(F.collect_list(lane)).alias("lanes"))
         .select(F.inline(bind(bind(F.col("lanes.tickets"), one_period), with_turns)))
         .withColumn("length", length.cast("long"))
-        .selectExpr("lane", "size", "turns", "period", f"({served}) * {block_docs} AS appearances")
+        .selectExpr("lane", "members", "turns", "period", f"{served} AS served")
     )
 
 
-def _ranked(rows: DataFrame) -> DataFrame:
-    """Number each lane's rows from 0, without bringing a lane together in one task.
+def _ranked(rows: DataFrame, group: list[str], size: str) -> DataFrame:
+    """Number each group's ``size`` rows from 0, without bringing a group together in one task.
 
-    A lane of n rows is dealt into about sqrt(n) piles. Rows are numbered within their pile, and
-    only the piles' sizes are summed up along the lane.
+    A group of n rows is dealt into about sqrt(n) piles. Rows are numbered within their pile, and
+    only the piles' sizes are summed up along the group.
     """
-    piled = rows.withColumn("pile", F.pmod("lot", F.ceil(F.sqrt("size"))))
-    so_far = F.sum("count").over(Window.partitionBy("lane").orderBy("pile"))
-    piles = piled.groupBy("lane", "pile").count().withColumn("before", so_far - F.col("count"))
-    in_pile = Window.partitionBy("lane", "pile").orderBy("lot", content_hash("row"))
+    piled = rows.withColumn("pile", F.pmod("lot", F.ceil(F.sqrt(size))))
+    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("pile"))
+    piles = piled.groupBy(*group, "pile").count().withColumn("before", so_far - F.col("count"))
+    in_pile = Window.partitionBy(*group, "pile").orderBy("lot", content_hash("row"))
     return (
         piled.withColumn("nth", F.row_number().over(in_pile))
-        .join(piles.hint("shuffle_hash"), ["lane", "pile"])
-        .selectExpr("lane", "before + nth - 1 AS rank", "row")
+        .join(piles.hint("shuffle_hash"), [*group, "pile"])
+        .selectExpr(*group, size, "before + nth - 1 AS rank", "row")
     )

@@ -3,9 +3,9 @@ from __future__ import annotations
 from collections import Counter
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
-from starcensus.llm import mixing
 from starcensus.llm.mixing import mix_sources, one_period
 from tests.llm.corpus import CLASHING, assert_native, table
 
@@ -57,12 +57,13 @@ def test_every_document_appears_and_every_prefix_is_in_proportion(cluster):
     assert stream(again) == rows[:60]
 
 
-def test_small_and_null_sources_share_a_lane(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_LANES", 2)
-    rows = stream(mix_sources(corpus(spark, {"a": 100, "b": 36, "c": 9, "d": 3, None: 4})))
-    assert {row.doc_id for row in rows} == set(range(152))
+def test_every_one_of_many_sources_has_its_own_share(cluster):
+    roots = {"large": 12, "": 3, None: 2} | {f"site{n}": 1 + (n < 200) for n in range(383)}
+    rows = stream(mix_sources(corpus(cluster, {name: root**2 for name, root in roots.items()})))
+    assert {row.doc_id for row in rows} == set(range(sum(root**2 for root in roots.values())))
     shares = {row.source: row.target_weight for row in rows}
-    assert shares == {"a": 0.5, "b": 0.3, "c": 0.2, "d": 0.2, None: 0.2}
+    assert shares == pytest.approx({name: root / 600 for name, root in roots.items()})
+    assert greatest_deviation([row.source for row in rows[:700]], roots) < 1
 
 
 def test_odd_rows(spark):
