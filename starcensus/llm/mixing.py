@@ -8,13 +8,15 @@ Plaxton and Varvel, "Proportionate progress", Algorithmica 15, 1996.
 Sources of equal weight have the same releases and deadlines, so they take turns in one lane that
 weighs their sum. Each keeps the bound, and n documents have under sqrt(2 n) different source sizes.
 
-Weights are whole numbers of slots in a period, after which the schedule repeats. One period is
-worked out from the weights alone, and every block finds its slot in it by arithmetic.
+The schedule forgets its past within the longest wait from a release to a deadline. So spans of it
+are worked out side by side, each after a run-up of that length, and fit together exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +25,14 @@ from starcensus.llm.documents import bind, content_hash, indexes, unboxed
 from starcensus.operators.joins import join_lookup
 from starcensus.sources.scratch import materialize
 
-# Weights are rounded to this many slots, which holds all percentages and many fractions exactly.
-PERIOD = 3600
+# The fewest slots that are scheduled in one go.
+SPAN_SLOTS = 8192
+
+# Appending to an array copies it, so a span's turns are gathered in parts of this many.
+_PART_SLOTS = 64
+
+# Weights become whole numbers with a sum of this many digits, which is more than a double holds.
+_DIGITS = 18
 
 # Sources are joined by their name after this mark, which leaves the empty key to the unnamed.
 _NAMED = "+"
@@ -59,59 +67,79 @@ def mix_sources(
     rows = docs.select(_source_key(weights).alias("source"), lot, F.struct("*").alias("row"))
 
     sources, lanes = _lanes(rows, weights, temperature)
-    lanes = materialize(_with_schedule(lanes.join(_last_blocks(sources, block_docs), "lane"), slots))
+    turns = _turns(sources, lanes, block_docs, slots)
     sizes = sources.select("source", "lane", "member", "size")
     rows = join_lookup(rows, sizes, ["source"], spread_by="lot")
-    ranked = _ranked(rows, ["lane", "member"], "size")
+    ranked = _ranked(rows, ["lane", "member"], "size").drop("size")
 
-    appearances = F.expr(f"(served + members - 1 - member) div members * {block_docs}")
-    last_epoch = F.expr("(appearances - 1 - rank) div size")
-    block = f"((epoch * size + rank) div {block_docs} * members + member)"
-    slot = F.expr(f"{block} div size(turns) * period + turns[int({block} % size(turns))]")
-    position = F.expr(f"slot * {block_docs} + (epoch * size + rank) % {block_docs}")
+    nth = f"(block * {block_docs} + within)"
+    appearances = (
+        join_lookup(turns, sizes.drop("source"), ["lane", "member"], spread_by="slot")
+        .withColumn("within", F.explode(indexes(F.lit(block_docs))))
+        .selectExpr("*", f"{nth} % size AS rank", f"{nth} div size AS epoch")
+    )
     row = (
         F.col("row")
-        .withField("position", position)
+        .withField("position", F.col("slot") * block_docs + F.col("within"))
         .withField("slot", F.col("slot"))
         .withField("epoch", F.col("epoch"))
-        .withField("target_weight", F.expr("size(turns) / period / members"))
-    )
-    placed = (
-        ranked.join(F.broadcast(lanes), "lane")
-        .withColumn("appearances", appearances)
-        .where("rank < appearances")
-        # The struct goes last: Spark loses track of later columns if it prunes fields here.
-        .select("rank", "member", "size", "appearances", *lanes.columns, "row")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("slot", slot)
+        .withField("target_weight", F.col("share"))
     )
-    return unboxed(placed, row)
+    return unboxed(ranked.join(appearances.hint("shuffle_hash"), ["lane", "member", "rank"]), row)
 
 
-def one_period(tickets: Column) -> Column:
-    """For each slot of a period, which lane it goes to. Lane i gets ``tickets[i]`` slots."""
+def schedule(tickets: list[int], start: Column, stop: Column) -> Column:
+    """The ``slot``, its ``lane`` and that lane's ``block``, for the slots start .. stop - 1.
 
-    def schedule(period: Column) -> Column:
-        def grant(state: Column, slot: Column) -> Column:
-            def next_block(served: Column, lane: Column) -> Column:
-                release = F.floor(served * period / tickets[lane])
-                deadline = F.ceil((served + 1) * period / tickets[lane])
-                return F.when(release <= slot, F.struct(deadline, lane.alias("lane")))
+    Lane i weighs ``tickets[i]``. The run-up first serves the blocks released before it. That takes
+    the same slots from later blocks as any other order would, since all are due by ``start``.
+    """
+    total, by_lane = F.lit(sum(tickets)), F.lit(tickets).cast("array<long>")
+
+    def scaled(count: Column, times: Column, over: Column, up: bool) -> Column:
+        product = count.cast("decimal(19, 0)") * times
+        return F.call_function("div", product + (over - 1) if up else product, over)
+
+    def waiting(block: Column, lane: Column) -> Column:
+        return F.struct(
+            scaled(block + 1, total, by_lane[lane], up=True).alias("deadline"),
+            lane.alias("lane"),
+            block.alias("block"),
+            scaled(block, total, by_lane[lane], up=False).alias("release"),
+        )
 
-            def serve(lane: Column) -> Column:
-                served = F.transform(state["served"], lambda n, i: n + (i == lane).cast("int"))
-                order = F.concat(state["order"], F.array(lane))
-                return F.struct(served.alias("served"), order.alias("order"))
+    def state(queue: Column, turns: Column) -> Column:
+        return F.struct(queue.alias("queue"), turns.alias("turns"))
 
-            return bind(F.array_min(F.transform(state["served"], next_block))["lane"], serve)
+    def grant(before: Column, slot: Column) -> Column:
+        def serve(due: Column) -> Column:
+            lane, block = due["lane"], due["block"]
+            others = F.filter(before["queue"], lambda other: other["lane"] != lane)
+            turn = F.struct(slot.alias("slot"), lane.alias("lane"), block.alias("block"))
+            queue = F.concat(others, F.array(waiting(block + 1, lane)))
+            return state(queue, F.concat(before["turns"], F.array(turn)))
 
-        start = F.struct(
-            F.array_repeat(F.lit(0).cast("long"), F.size(tickets)).alias("served"),
-            F.array().cast("array<int>").alias("order"),
-        )
-        return F.aggregate(indexes(period), start, grant)["order"]
+        released = F.filter(before["queue"], lambda block: block["release"] <= slot)
+        return bind(F.array_min(released), serve)
+
+    def grant_part(before: Column, first: Column) -> Column:
+        def added(after: Column) -> Column:
+            return state(after["queue"], F.concat(before["turns"], F.array(after["turns"])))
 
-    return bind(F.aggregate(tickets, F.lit(0), lambda total, more: total + more), schedule)
+        part = F.sequence(first, F.least(first + _PART_SLOTS, stop) - 1)
+        return F.aggregate(part, state(before["queue"], no_turns), grant, added)
+
+    no_turns = F.array().cast("array<struct<slot: long, lane: int, block: long>>")
+    run_up = F.greatest(start - _longest_wait(tickets), F.lit(0))
+    served = F.transform(by_lane, lambda own: scaled(run_up, own, total, up=True))
+    first_free = F.aggregate(served, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+    parts = F.sequence(first_free, (stop - 1).cast("long"), F.lit(_PART_SLOTS).cast("long"))
+    done = F.aggregate(parts, state(F.transform(served, waiting), F.array(no_turns)), grant_part)
+    return F.filter(F.flatten(done["turns"]), lambda turn: turn["slot"] >= start)
+
+
+def _longest_wait(tickets: list[int]) -> int:
+    return sum(tickets) // min(tickets) + 1
 
 
 def _source_key(weights: Mapping[str | None, float] | None) -> Column:
@@ -155,29 +183,32 @@ def _last_blocks(sources: DataFrame, block_docs: int) -> DataFrame:
     return sources.groupBy("lane").agg(F.max(last).alias("last"))
 
 
-def _with_schedule(lanes: DataFrame, slots: int | None) -> DataFrame:
-    """Add each lane's ``turns`` within the ``period``, and how many slots it is ``served``."""
-    everyone = Window.partitionBy(F.lit(0))
-    share = F.expr("weight * members") / F.sum(F.expr("weight * members")).over(everyone)
-    tickets = F.greatest(F.lit(1), F.round(PERIOD * share))
-    first_pass_ends = "last div size(turns) * period + turns[int(last % size(turns))] + 1"
-    length = F.max(F.expr(first_pass_ends)).over(everyone) if slots is None else F.lit(slots)
-    served = "length div period * size(turns) + size(filter(turns, turn -> turn < length % period))"
-
-    def with_turns(order: Column) -> Column:
-        def turns(lane: Column, at: Column) -> Column:
-            own = F.filter(indexes(F.size(order)), lambda slot: order[slot] == at)
-            return lane.withField("turns", own).withField("period", F.size(order))
-
-        return F.transform("lanes", turns)
-
-    lane = F.struct("lane", "members", "last", "tickets")
-    return (
-        lanes.withColumn("tickets", tickets.cast("int"))
-        .agg(F.sort_array(F.collect_list(lane)).alias("lanes"))
-        .select(F.inline(bind(bind(F.col("lanes.tickets"), one_period), with_turns)))
-        .withColumn("length", length.cast("long"))
-        .selectExpr("lane", "members", "turns", "period", f"{served} AS served")
+def _turns(sources: DataFrame, lanes: DataFrame, block_docs: int, slots: int | None) -> DataFrame:
+    """For each ``slot``, the source's ``lane``, ``member``, own ``block`` and target ``share``."""
+    spark = sources.sparkSession
+    lanes = materialize(lanes.join(_last_blocks(sources, block_docs), "lane"))
+    listed = sorted(lanes.collect(), key=lambda lane: lane.lane)
+    total = math.fsum(lane.weight * lane.members for lane in listed) or 1.0
+    unit = Fraction(10) ** (math.ceil(math.log10(total)) - _DIGITS)
+    tickets = [math.ceil(Fraction(str(lane.weight)) / unit) * lane.members for lane in listed]
+    tickets = tickets or [1]
+    period = sum(tickets)
+    deadlines = [-(-(lane.last + 1) * period // own) for lane, own in zip(listed, tickets)]
+    length = max(deadlines, default=0) if slots is None else slots
+
+    span = max(SPAN_SLOTS, 2 * _longest_wait(tickets))
+    tasks = min(math.ceil(length / span), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spans = spark.range(0, length, span, max(tasks, 1))
+    scheduled = schedule(tickets, F.col("id"), F.least(F.col("id") + span, F.lit(length)))
+    turns = materialize(spans.select(F.inline(scheduled))).join(F.broadcast(lanes), "lane")
+    if slots is None:
+        length = turns.where("block = last").agg(F.max("slot") + 1).first()[0] or 0
+    return turns.where(F.col("slot") < length).select(
+        "slot",
+        "lane",
+        F.expr("block % members AS member"),
+        F.expr("block div members AS block"),
+        (F.col("weight") / total).alias("share"),
     )
 
 

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from starcensus.llm.mixing import mix_sources, one_period
+from starcensus.llm.mixing import mix_sources, schedule
 from tests.llm.corpus import CLASHING, assert_native, table
 
 
@@ -33,12 +33,34 @@ def greatest_deviation(order: list, weights: dict) -> Fraction:
 def test_no_lane_is_ever_a_block_from_its_share(spark):
     # By deadlines alone, without release times, the heavy lane of the first case runs far ahead.
     cases = [[30] + [1] * 30, [1], [7, 5, 3, 2], [97, 1, 1, 1], [13, 13, 13]]
-    tickets = table(spark, [(case,) for case in cases], "tickets array<int>")
-    for case, order in tickets.select("tickets", one_period(F.col("tickets"))).collect():
+    for case in cases:
+        order = spark.range(1).select(schedule(case, F.lit(0), F.lit(sum(case)))["lane"]).first()[0]
         assert len(order) == sum(case)
         assert greatest_deviation(order, dict(enumerate(case))) < 1
 
 
+@pytest.mark.parametrize("tickets", [[9001, 4999, 1013, 997, 101, 53], [300, *range(7, 30)]])
+def test_spans_fit_together_as_if_scheduled_slot_by_slot(spark, tickets):
+    total, served, expected = sum(tickets), [0] * len(tickets), []
+    for slot in range(1700):
+        released = [n for n, own in enumerate(tickets) if served[n] * total // own <= slot]
+        lane = min(released, key=lambda n: -(-(served[n] + 1) * total // tickets[n]))
+        expected.append((slot, lane, served[lane]))
+        served[lane] += 1
+    turns = F.inline(schedule(tickets, F.col("id"), F.col("id") + 17))
+    assert sorted(spark.range(0, 1700, 17).select(turns).collect()) == expected
+
+
+def test_a_long_stream_does_not_drift_from_the_weights(spark):
+    weights = {"web": 13_331, "books": 6_668, "rare": 1}
+    docs = corpus(spark, {"web": 50, "books": 20, "rare": 3})
+    rows = stream(mix_sources(docs, weights, slots=50_000))
+    assert len(rows) == 50_000
+    assert greatest_deviation([row.source for row in rows], weights) < 1
+    shares = {row.source: row.target_weight for row in rows}
+    assert shares == {name: weight / 20_000 for name, weight in weights.items()}
+
+
 def test_every_document_appears_and_every_prefix_is_in_proportion(cluster):
     weights = {"web": 5, "books": 3, "code": 2}
     docs = corpus(cluster, {"web": 400, "books": 31, "code": 7, "unwanted": 5})
