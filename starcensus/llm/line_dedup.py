@@ -33,6 +33,9 @@ from starcensus.sources.scratch import materialize
 _PLACE = [*IDENTITY, "position"]
 _BY_PLACE = ", ".join(_PLACE)
 
+# Shorter lines, such as "He is in." and "It is in.", come within two edits of each other by chance.
+MIN_CHARS = 16
+
 # Segment widths are rounded down to a multiple of this, so that most lines probe one index only.
 _WIDTH_STEP = 4
 
@@ -43,7 +46,7 @@ BLOCK_LINES = 1024
 _SIGNED_FROM = 8
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS) -> DataFrame:
     """Remove every line that is within ``max_edits`` edits of an earlier line of the corpus.
 
     Lines end at ``\\n``. Earlier means a smaller ``doc_id``, or further up in the same document,
@@ -67,7 +70,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32) -> Dat
     return unboxed(_with_staying_lines(docs, max_edits, min_chars), row)
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS
+) -> DataFrame:
     """Like ``dedup_lines``, but adds no column, and drops the rows that lose all their words."""
     rows = _with_staying_lines(docs, max_edits, min_chars)
     had_words = F.col("row.text").rlike(WORD).eqNullSafe(True)

@@ -89,6 +89,18 @@ def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
     assert largest[0] <= 50
 
 
+def test_short_near_copies_go_unless_chance_could_explain_them(spark):
+    # The lines and their misspellings are made up for the test.
+    near = {
+        "The ferry leaves at seven.": "Tho ferry leaves at sevem.",
+        "Mind the wet paint on the stairs": "Mind the wet paint on the stair",
+        "Closed on Monday": "Clozed on Mondey",
+    }
+    staying = [*near, "He is in.", "It is in."]
+    kept = drop_repeated_lines(documents(spark, enumerate([*staying, *near.values()])))
+    assert [row.text for row in sorted(kept.collect())] == staying
+
+
 def test_odd_rows(spark):
     long_line = prose(1, 30_000)
     first = f"shared\n\n \nshared\n{long_line}\n"
