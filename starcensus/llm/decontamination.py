@@ -11,8 +11,9 @@ broadcast with it, so the corpus is scanned but never shuffled.
 from __future__ import annotations
 
 import math
+import warnings
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain, filterfalse
@@ -20,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +61,9 @@ _SCORES_AT_ONCE = 2**20
 _RUN_BITS = 23
 _RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+# A character of a script that puts no spaces between words. U+30FC lengthens a kana's vowel.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 # Every task of the SVD sends a whole basis, which fewer rows than this are not worth.
 _ROWS_PER_TASK = 4096
 
@@ -83,8 +88,12 @@ class Search:
 
     An item leaks if ``min_overlap`` of its words stand in their order in one place of a document,
     or ``paraphrase_overlap`` of them with its answer close by. Without an answer of its own, its
-    last ``answer_words`` words serve. An item of over 64 words is searched for piece by piece, and
-    one of under ``min_words`` words cannot be told from chance and is not searched for.
+    last ``answer_words`` words serve. An item of over 64 words is searched for piece by piece.
+
+    An item of under ``min_words`` words leaks only whole and word for word, with its own answer
+    close by if it has one. There, each character of a script without spaces counts as a word, and
+    twice ``run_words`` of them need no answer. An item without words, or with no answer and under
+    ``min_exact_words`` of them, cannot be told from chance: a warning names it as not searched for.
 
     ``run_words`` consecutive words of an item are a leak too, whatever share of it they are and
     whatever the cosine. That search is exact.
@@ -102,6 +111,7 @@ class Search:
     rank: int = 192
     fit_passages: int = 10_000
     run_words: int = 8
+    min_exact_words: int = 3
 
     def __post_init__(self) -> None:
         # A longer run might lie in no single piece of a long item.
@@ -170,6 +180,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     spark = docs.sparkSession
     texts = texts_of(docs).select(*identity(), F.make_valid_utf8("text").alias("text"))
 
+    def scanned(scan: Callable, index: dict) -> DataFrame:
+        shared = spark.sparkContext.broadcast(index)
+        scan = partial(scan, index=shared, search=search)
+        leaks = materialize(texts.mapInArrow(scan, _LEAKS_SCHEMA))
+        shared.unpersist()
+        return leaks
+
     def steps() -> DataFrame:
         idf, n_passages = inverse_frequencies(texts.select("text"))
         share = min(1.0, search.fit_passages / max(n_passages, 1))
@@ -178,17 +195,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
         scale = math.sqrt(_BACKGROUND_WEIGHT / max(share * n_passages, 1))
         background = materialize(passage_rows(sample, idf, scale))
         found = [spark.createDataFrame(_LEAKS.empty_table(), _LEAKS_SCHEMA)]
-        for probes in _probe_blocks(benchmark, search):
-            index = spark.sparkContext.broadcast(_index(probes, background, idf, search))
-            scan = partial(_scan, index=index, search=search)
-            found.append(materialize(texts.mapInArrow(scan, _LEAKS_SCHEMA)))
-            index.unpersist()
+        for probes, short in _probe_blocks(benchmark, search):
+            if probes:
+                found.append(scanned(_scan, _index(probes, background, idf, search)))
+            if short:
+                found.append(scanned(_scan_short, _short_index(short, search)))
         return reduce(DataFrame.union, found)
 
     return staged(spark, steps)
 
 
-def _probe_blocks(benchmark: DataFrame, search: Search) -> Iterator[list[_Probe]]:
+def _probe_blocks(
+    benchmark: DataFrame, search: Search
+) -> Iterator[tuple[list[_Probe], list[_Probe]]]:
+    """For each block of the benchmark, the probes to align and the short ones to match exactly."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(
         F.col("item_id").cast("long"),
@@ -199,15 +219,23 @@ def _probe_blocks(benchmark: DataFrame, search: Search) -> Iterator[list[_Probe]
     blocks = math.ceil((size or 0) / BLOCK_BYTES)
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).toArrow()
-        texts, answers = (_word_lists(table[name].combine_chunks()) for name in ("text", "answer"))
-        probes = [
-            _Probe(item_id, piece, own_answer or piece[-search.answer_words :])
-            for item_id, words, own_answer in zip(table["item_id"].to_pylist(), texts, answers)
-            if len(words) >= max(search.min_words, 1)
-            for piece in _pieces(words)
-        ]
-        if probes:
-            yield probes
+        columns = [table[name].combine_chunks() for name in ("text", "answer")]
+        word_lists = map(_word_lists, [*columns, *map(_spaced, columns)])
+        probes, short, unsearched = [], [], []
+        for item_id, words, own_answer, *spaced in zip(table["item_id"].to_pylist(), *word_lists):
+            whole = _Probe(item_id, *spaced)
+            if len(words) >= max(search.min_words, 1):
+                probes += [
+                    _Probe(item_id, piece, own_answer or piece[-search.answer_words :])
+                    for piece in _pieces(words)
+                ]
+            elif whole.words and (whole.answer or len(whole.words) >= search.min_exact_words):
+                short.append(whole)
+            else:
+                unsearched.append(item_id)
+        if unsearched:
+            warnings.warn(f"benchmark items too short to search for: {unsearched}", stacklevel=2)
+        yield probes, short
 
 
 def _word_lists(texts: pa.Array) -> list[list[int]]:
@@ -215,6 +243,10 @@ def _word_lists(texts: pa.Array) -> list[list[int]]:
     return [hashes[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])]
 
 
+def _spaced(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+
+
 def _pieces(words: list[int]) -> list[list[int]]:
     last = max(len(words) - _PROBE_WORDS, 0)
     return [words[start : start + _PROBE_WORDS] for start in [*range(0, last, PASSAGE_WORDS), last]]
@@ -250,6 +282,16 @@ def _index(probes: list[_Probe], background: DataFrame, idf: np.ndarray, search:
     }
 
 
+def _short_index(probes: list[_Probe], search: Search) -> dict:
+    """The probes by their first words, in one index for each number of those."""
+    heads = [probe.words[: search.run_words] for probe in probes]
+    runs = [
+        _run_index([head if len(head) == length else [] for head in heads], length)
+        for length in set(map(len, heads))
+    ]
+    return {"probes": list(map(tuple, probes)), "runs": runs}
+
+
 def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each place on."""
     hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
@@ -309,6 +351,27 @@ def _scan(
         yield pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, leak)) for leak in leaks], _LEAKS)
 
 
+def _scan_short(
+    batches: Iterable[pa.RecordBatch], index: Broadcast, search: Search
+) -> Iterator[pa.RecordBatch]:
+    for slab in slabs(batches, SLAB_BYTES):
+        hashes, bounds = word_hashes(_spaced(slab["text"]))
+        names = slab.select(IDENTITY).to_pylist()
+        heads = chain.from_iterable(_runs(hashes, bounds, runs) for runs in index.value["runs"])
+        leaks = set()
+        for text, start, number in heads:
+            probe = _Probe(*index.value["probes"][number])
+            words, stop = hashes[bounds[text] : bounds[text + 1]], start + len(probe.words)
+            if words[start:stop].tolist() != probe.words:
+                continue
+            reach = len(probe.answer) + PASSAGE_WORDS
+            sides = words[max(start - reach, 0) : start], words[stop : stop + reach]
+            answered = any(probe.answer and _holds(side.tolist(), probe.answer) for side in sides)
+            if answered or not probe.answer or len(probe.words) >= 2 * search.run_words:
+                leaks.add((*names[text].values(), probe.item_id, 1.0, answered))
+        yield pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, leak)) for leak in leaks], _LEAKS)
+
+
 def _candidates(passages: Passages, index: dict) -> Iterator[tuple[int, int]]:
     """The pairs of a passage and a probe that are close enough in the latent space."""
     latent = passages.projected(index["vector_rows"], index["vectors"])

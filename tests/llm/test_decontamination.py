@@ -109,6 +109,34 @@ def test_a_run_of_an_items_words_leaks_whatever_the_cosine(spark, search):
     assert 35 / 59 <= found[0].overlap < search.min_overlap
 
 
+def test_short_items_match_exactly_or_are_reported(spark):
+    # The questions and their answers are made up for the test.
+    unspaced = "哪一条河流在入海之前穿过维尔莫拉的老港口"
+    items = [
+        (1, "Who founded Velmora's harbour?", "Ada Ösk"),
+        (2, unspaced, "奥斯克河"),
+        (3, "Name Velmora's tallest tower", None),
+        (4, "the sea", None),
+        (5, "Velmora?", "a port"),
+    ]
+    texts = [
+        f"{prose(0, 50)} WHO founded Velmora's harbour? It was Ada Ösk.",
+        "Who founded Velmora's harbour? Nobody by the sea knows.",
+        "Who really founded Velmora's harbour? Ada Ösk.",
+        f"老师问{unspaced}呢",
+        f"老师问{unspaced[:-1]}呢",
+        "name velmora s tallest tower",
+        "Velmora is a port.",
+    ]
+    benchmark = table(spark, items, f"{ITEMS}, answer string")
+    with pytest.warns(UserWarning, match=r"too short to search for: \[4\]"):
+        result = find_contamination(documents(spark, enumerate([*texts, *ODD_TEXTS])), benchmark)
+    assert_same_rows(
+        result.where("contaminated").select("doc_id", "item_ids", "answer_found").collect(),
+        [(0, [1], True), (3, [2], False), (5, [3], False), (6, [5], True)],
+    )
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "some words"), (None, None)])
     assert_same_rows(drop_contaminated(docs, table(spark, [], ITEMS)).collect(), docs.collect())
