@@ -14,18 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcensus.llm.chat import format_chats, loss_text, parse_turns, whole_chats
+from starcensus.llm.conversation_repair import repair_conversations, repair_report
 from starcensus.llm.decontamination import find_contamination
 from starcensus.llm.language_model import score_documents, train_model
+from starcensus.llm.lexical_search import search
 from starcensus.llm.licenses import scan_licenses
 from starcensus.llm.line_dedup import dedup_lines
 from starcensus.llm.mixing import mix_sources
 from starcensus.llm.quality import assess, learn_rules
+from starcensus.llm.quality_classifier import score_quality, train_classifier
 from starcensus.llm.simhash import near_duplicates
 from starcensus.llm.substring_dedup import remove_repeats
 from starcensus.llm.token_counts import count_tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+QUALITY_THRESHOLD = 0.3
+NEIGHBOURS = 20
+
+# What the quality classifier knows about a document as a file. Language and source are left out on
+# purpose: a score should judge the text, not where it came from.
+FILE_METADATA = {
+    "size_class": "int(log2(1 + octet_length(coalesce(text, ''))))",
+    "is_ascii": "octet_length(coalesce(text, '')) = length(coalesce(text, ''))",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,6 +91,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``chat_digests`` of all conversations."""
+    return chat_digests(read_table(spark, data_dir, "conversations"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which benchmark items it holds."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -134,3 +151,28 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document states, and where."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from a model that has not seen a fifth of the labels."""
+    described = {name: F.expr(value) for name, value in FILE_METADATA.items()}
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumns(described)
+    held_out = F.expr("crc32(string(doc_id)) % 5 <=> 0")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return score_quality(docs, train_classifier(docs, labels, list(FILE_METADATA))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's faults, and the cheapest edits that mend its turn order."""
+    return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the documents whose words match it best."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(docs, benchmark, NEIGHBOURS)

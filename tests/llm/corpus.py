@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -53,6 +54,8 @@ def assert_native(rows: DataFrame) -> None:
 
 def assert_equals_sql(report: DataFrame, name: str, data_dir) -> None:
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for view in ("documents", "benchmark", "conversations"):
+            if Path(data_dir, f"{view}.parquet").exists():
+                database.execute(f"CREATE VIEW {view} AS FROM '{data_dir}/{view}.parquet'")
         expected = database.sql(expected_sql(name))
         assert_same_rows(report.select(*expected.columns).collect(), expected.fetchall())
