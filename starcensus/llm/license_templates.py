@@ -1,11 +1,15 @@
 """The wording by which texts state their license, under SPDX identifiers.
 
-Short notices are given without their verb, so that "released" and "licensed" both match. The long
-ones are the granting sentences of the licenses' published texts and standard headers.
+There are three kinds: the licenses' whole published texts in ``license_texts/``, their standard
+file headers, and short notices. A notice is given without its verb, so that "released" and
+"licensed" both match. None of these texts says anything about the license of this library.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib.resources import files
+from itertools import product
 from typing import NamedTuple
 
 
@@ -14,11 +18,33 @@ class Template(NamedTuple):
     wording: str
 
 
+# The licenses of this one are named by the expression that follows it.
+SPDX_TAG = Template("SPDX", "SPDX-License-Identifier:")
+
+# Where the terms end and advice on using them begins. Texts are quoted with and without that.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+_NAMES = {
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "ISC": ["the ISC License"],
+    "MIT": ["the MIT License"],
+    "MIT-0": ["the MIT-0 License", "the MIT No Attribution License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "Unlicense": ["the Unlicense"],
+}
+
 _GNU = {
     "GPL": ("GNU General Public License", ("2", "3")),
     "LGPL": ("GNU Lesser General Public License", ("2.1", "3")),
     "AGPL": ("GNU Affero General Public License", ("3",)),
 }
+_GNU_SCOPES = {
+    "only": ("", " only"),
+    "or-later": (" or later", " or any later version", " or (at your option) any later version"),
+}
 
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -29,64 +55,79 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-_BSD = (
-    "Redistribution and use in source and binary forms, with or without modification, are "
-    "permitted provided that the following conditions are met: Redistributions of source code must "
-    "retain the above copyright notice, this list of conditions and the following disclaimer. "
-    "Redistributions in binary form must reproduce the above copyright notice, this list of "
-    "conditions and the following disclaimer in the documentation and/or other materials provided "
-    "with the distribution."
+# The standard file headers, each as its granting sentence and the rest.
+_APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+    "except in compliance with the License.",
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+    "required by applicable law or agreed to in writing, software distributed under the License is "
+    'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express '
+    "or implied. See the License for the specific language governing permissions and limitations "
+    "under the License.",
 )
-
-_OTHERS = (
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    Template("MIT", "under the MIT License."),
-    Template(
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction",
-    ),
-    Template("Apache-2.0", "under the Apache License, Version 2.0."),
-    Template("MPL-2.0", "under the Mozilla Public License, version 2.0."),
-    Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0."),
-    Template("BSD-2-Clause", "under the BSD 2-Clause License."),
-    Template("BSD-3-Clause", "under the BSD 3-Clause License."),
-    Template("BSD-2-Clause", _BSD),
-    Template(
-        "BSD-3-Clause",
-        f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be "
-        "used to endorse or promote products derived from this software without specific prior "
-        "written permission.",
-    ),
-    Template(
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies.",
-    ),
-    Template(
-        "Unlicense", "This is free and unencumbered software released into the public domain."
-    ),
-    Template("CC0-1.0", "under CC0 1.0 Universal."),
+_MOZILLA_HEADER = (
+    "subject to the terms of the Mozilla Public License, v. 2.0.",
+    "If a copy of the MPL was not distributed with this file, You can obtain one at "
+    "http://mozilla.org/MPL/2.0/.",
+)
+_GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the {grant}.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See "
+    "the {name} for more details.",
 )
+_GNU_GRANTS = {
+    "only": "{name} version {version} as published by the Free Software Foundation",
+    "or-later": "{name} as published by the Free Software Foundation, either version {version} of "
+    "the License, or (at your option) any later version",
+}
 
 
 def standard_templates() -> tuple[Template, ...]:
-    templates = list(_OTHERS)
-    for family, (name, versions) in _GNU.items():
-        for version in versions:
-            spdx = f"{family}-{float(version)}"
-            header = (
-                f"under the terms of the {name} as published by the Free Software Foundation, "
-                f"either version {version} of the License, or (at your option) any later version."
-            )
-            templates.append(Template(f"{spdx}-only", f"under the {name}, version {version}."))
-            templates.append(Template(f"{spdx}-or-later", header))
+    return (*_whole_texts(), *_headers(), *_notices(), SPDX_TAG)
+
+
+def _whole_texts() -> Iterator[Template]:
+    for file in sorted((files("starcensus.llm") / "license_texts").iterdir(), key=str):
+        license, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield Template(license, text)
+        if _END_OF_TERMS in text:
+            yield Template(license, text.partition(_END_OF_TERMS)[0] + _END_OF_TERMS)
+
+
+def _headers() -> Iterator[Template]:
+    headers = {"Apache-2.0": _APACHE_HEADER, "MPL-2.0": _MOZILLA_HEADER}
+    for license, _, name, version, scope in _gnu_licenses():
+        grant = _GNU_GRANTS[scope].format(name=name, version=version)
+        headers[license] = [part.format(name=name, grant=grant) for part in _GNU_HEADER]
+        yield Template(license, f"under the terms of the {grant}.")
+    for license, (grant, rest) in headers.items():
+        yield Template(license, grant)
+        yield Template(license, f"{grant} {rest}")
+        if license.startswith("LGPL"):
+            yield Template(license, f"{grant} {rest.replace('program', 'library')}")
+
+
+def _notices() -> Iterator[Template]:
+    names = dict(_NAMES)
+    for license, family, name, version, scope in _gnu_licenses():
+        titles = name, f"GNU {family}", family
+        endings = _GNU_SCOPES[scope]
+        names[license] = [f"the {title} v{version}{end}" for title in titles for end in endings]
     for code, name in _CREATIVE_COMMONS.items():
         for version in ("3.0", "4.0"):
-            spdx = f"CC-{code}-{version}"
-            templates.append(Template(spdx, f"under CC {code} {version}."))
-            templates.append(Template(spdx, f"under a Creative Commons {name} {version}"))
-    names = sorted({template.license for template in templates})
-    return (*templates, *(Template(name, f"SPDX-License-Identifier: {name}") for name in names))
+            titles = f"CC {code}", f"a Creative Commons {name}", f"the Creative Commons {name}"
+            names[f"CC-{code}-{version}"] = [f"{title} {version}" for title in titles]
+    for license, titles in names.items():
+        yield Template(license, f"licensed under {license}.")
+        for title in titles:
+            yield Template(license, f"under {title}.")
+            yield Template(license, f"under the terms of {title}.")
+    yield Template("LicenseRef-All-Rights-Reserved", "All rights reserved.")
+    yield Template("Unlicense", "free and unencumbered software released into the public domain.")
+
+
+def _gnu_licenses() -> Iterator[tuple[str, str, str, str, str]]:
+    for family, (name, versions) in _GNU.items():
+        for version, scope in product(versions, _GNU_SCOPES):
+            yield f"{family}-{float(version)}-{scope}", family, name, version, scope

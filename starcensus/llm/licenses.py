@@ -2,46 +2,74 @@
 
 A block of text that quotes a template compresses far better with that template as a zstandard
 dictionary than without. Templates are ranked by the bytes they save. Since a single word can set
-two licenses apart, the winners are then compared with the block word by word.
+two licenses apart, each winner is then aligned with the block word by word, from its first word to
+its last, and the rest of the sentences that it stands in is read too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from difflib import SequenceMatcher
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcensus.llm.alignment import Pattern, Quote
 from starcensus.llm.batches import slabs
 from starcensus.llm.documents import texts_of
-from starcensus.llm.license_templates import Template, standard_templates
+from starcensus.llm.license_templates import SPDX_TAG, Template, standard_templates
 
 # A candidate block is the text around a match of this pattern, in any case.
 CUES = (
     r"licen[cs]e|copyright|rights\W+reserved|hereby\W+granted|public\W+domain"
-    r"|creative\W+commons|\bcc\W+by\b|\bcc0\b"
+    r"|creative\W+commons|\bcc\W+by\b|\bcc0\b|\b[al]?gpl"
 )
 
-# A difference in one of these words, or in a version number, makes it another license.
+# Words that deny, restrict or oblige. One that is added, missing or in the same sentence alters
+# terms.
 DECISIVE_WORDS = frozenset(
-    "no not never non nc nd sa noncommercial noderivatives sharealike lesser affero later".split()
+    """no not never non neither nor cannot isn aren wasn formerly previously
+    only except excluding exception unless must shall prohibited forbidden
+    commercial noncommercial noderivatives sharealike nc nd sa later""".split()
 )
 
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-_SHORT_CHARS = 100
-_MIN_GAIN = 0.15
-_MAX_INSERTED_WORDS = 4
+# Within a statement, these words make it that of a related license.
+_RELATIVES = frozenset(("lesser", "library", "affero"))
+
+# A template of up to so many words is a notice: there, every word that names the license counts.
+NOTICE_WORDS = 20
+
+# More different words in a row than this are a clause, not the name of a copyright holder.
+_NAME_WORDS = 10
+
+_SPELLINGS = {"licence": "license", "licenced": "licensed", "https": "http", "+": "later"}
+_FILLERS = ("v", "version")
+
+_WORD = re.compile(r"\d+(?:\.\d+)*|(?<=\d)\+|[^\W\d_]+?(?=[vV]\d)|[^\W\d_]+")
+_SENTENCE_END = re.compile(r"""[.!?]["')]*(?=\s)|\n[^\w\n]*+(?=\n|[A-Z][a-z])""")
+_SUFFIX = re.compile(r"-(\w+)")
+_IDENTIFIER = r"\w(?:[\w.:-]*\w)?\+?"
+_OPERAND = rf"{_IDENTIFIER}(?: +WITH +{_IDENTIFIER})?"
+_FIRST_OPERAND = re.compile(rf":[ \t(]*({_OPERAND})", re.IGNORECASE)
+_NEXT_OPERAND = re.compile(rf"[ \t)]+(?:OR|AND)[ \t(]+({_OPERAND})", re.IGNORECASE)
+
+# Zstandard looks for no match in the last bytes of a text or a dictionary.
+_PADDING = bytes(16)
+
+_MIN_GAIN = 0.3
 _SLAB_BYTES = 2**22
 _FINDINGS = (
     "array<struct<license: string, start: long, stop: long, saved_bytes: long, "
-    "similarity: double, differences: array<string>>>"
+    "similarity: double, differences: array<string>, altered: boolean>>"
 )
 
 
@@ -52,6 +80,7 @@ class Finding(NamedTuple):
     saved_bytes: int
     similarity: float
     differences: list[str]
+    altered: bool
 
 
 def scan_licenses(
@@ -63,144 +92,204 @@ def scan_licenses(
     """Per row: ``doc_id``, the sorted distinct ``licenses`` and all ``findings``, in one scan.
 
     A finding has the statement's ``start`` and ``stop`` in code points, the ``saved_bytes``, the
-    ``similarity`` of the words, and their ``differences``: ``-missing`` and ``+added``. Case, line
-    breaks, comment marks and punctuation do not matter. Every template must contain a cue.
-
-    A null or empty text has no findings. Texts of any length are searched whole, and every row by
-    itself, whatever its id. Of templates that fit equally well, the better ranked one wins.
+    ``similarity`` of the words, and their ``differences``: ``-missing`` and ``+added``. It is
+    ``altered`` if a difference, or the sentence around it, denies or changes the terms; its license
+    is then not among the ``licenses``. An SPDX tag gives a finding for each license in its
+    expression. Case, line breaks, comment marks and punctuation do not matter. A statement must
+    contain a cue.
+
+    A null or empty text has no findings, and an empty table gives an empty one. Texts of any length
+    are searched whole, and every row by itself, whatever its id. Other columns are ignored. Of
+    templates that fit equally well, the one listed first wins.
     """
     templates = standard_templates() if templates is None else tuple(templates)
     for template in templates:
         if not re.search(cues, template.wording, re.IGNORECASE):
             raise ValueError(f"a template of {template.license} has no cue to find it by")
     scan = partial(_scan, templates=templates, cues=cues, min_similarity=min_similarity)
-    licenses = "sort_array(array_distinct(findings.license)) AS licenses"
+    confirmed = "filter(findings, finding -> NOT finding.altered).license"
     return (
         texts_of(docs)
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(scan, f"doc_id long, findings {_FINDINGS}")
-        .selectExpr("doc_id", licenses, "findings")
+        .selectExpr("doc_id", f"sort_array(array_distinct({confirmed})) AS licenses", "findings")
     )
 
 
-class LicenseScanner:
-    """Scans for templates of like length together, since a long block would drown a short one."""
+class Text:
+    """A text's words in one spelling, so that "GPLv3" reads like "GPL, version 3.0"."""
 
-    def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float) -> None:
-        short = [template for template in templates if len(template.wording) <= _SHORT_CHARS]
-        long = [template for template in templates if len(template.wording) > _SHORT_CHARS]
-        self._cues = re.compile(cues, re.IGNORECASE)
-        self._sets = [_TemplateSet(own, self._cues, min_similarity) for own in (long, short) if own]
-
-    def findings(self, text: str) -> list[Finding]:
-        cues = [cue.start() for cue in self._cues.finditer(text)]
-        found = [finding for templates in self._sets for finding in templates.findings(text, cues)]
+    def __init__(self, raw: str) -> None:
+        self.raw = raw
+        self.spans = [span for span in _WORD.finditer(raw) if span[0].lower() not in _FILLERS]
+        lowered = (span[0].lower().removesuffix(".0") for span in self.spans)
+        self.words = [_SPELLINGS.get(word, word) for word in lowered]
+        ends = (self.word_at(end.end()) for end in _SENTENCE_END.finditer(raw))
+        self._sentences = [0, *ends, len(self.words)]
+        self._decisive = [at for at, word in enumerate(self.words) if word in DECISIVE_WORDS]
 
-        # Blocks overlap, so a statement is seen whole once and perhaps again, or cut short.
-        whole: list[Finding] = []
-        for finding in sorted(found, key=lambda finding: (finding.start, -finding.stop)):
-            if not whole or finding.stop > whole[-1].stop:
-                whole.append(finding)
-        return whole
+    def word_at(self, offset: int) -> int:
+        """The number of the word that holds a code point, or else follows it."""
+        return bisect_right(self.spans, offset, key=re.Match.end)
 
+    def offsets(self, quote: Quote) -> tuple[int, int]:
+        return self.spans[quote.start].start(), self.spans[quote.stop - 1].end()
 
-class _TemplateSet:
-    def __init__(self, templates: list[Template], cues: re.Pattern, min_similarity: float) -> None:
-        self._names = [template.license for template in templates]
-        self._words = [_WORD.findall(template.wording.lower()) for template in templates]
-        self._cues, self._min_similarity = cues, min_similarity
-        self._reach = max(len(template.wording) for template in templates) * 5 // 4
-        self._plain = _compressor(b"")
-        wordings = [" ".join(words).encode() for words in self._words]
-        self._primed = [_compressor(wording) for wording in wordings]
-        self._full_gain = [
-            len(self._plain.compress(wording)) - len(primed.compress(wording))
-            for wording, primed in zip(wordings, self._primed)
-        ]
+    def qualifiers(self, quote: Quote) -> list[str]:
+        """The decisive words in the rest of a quote's sentences, and any suffix joined to it."""
+        begin = self._sentences[bisect_right(self._sentences, quote.start) - 1]
+        end = self._sentences[bisect_left(self._sentences, quote.stop)]
+        around = self._decisive[slice(*(bisect_left(self._decisive, at) for at in (begin, end)))]
+        outside = [self.words[at] for at in around if not quote.start <= at < quote.stop]
+        suffix = _SUFFIX.match(self.raw, self.offsets(quote)[1])
+        return outside + ([suffix[1]] if suffix else [])
 
-    def findings(self, text: str, cues: list[int]) -> Iterator[Finding]:
-        for start, stop in self._blocks(cues):
-            for found in self._examine(text[start:stop]):
-                yield found._replace(start=start + found.start, stop=start + found.stop)
 
-    def _ranking(self, words: Sequence[str]) -> list[tuple[int, int]]:
-        """The templates that save a fair part of what they could, and the bytes; most first."""
-        block = " ".join(words).encode()
-        alone = len(self._plain.compress(block))
-        saved = [alone - len(primed.compress(block)) for primed in self._primed]
-        useful = [n for n, gain in enumerate(saved) if gain >= _MIN_GAIN * self._full_gain[n]]
-        return [(n, saved[n]) for n in sorted(useful, key=lambda n: -saved[n])]
+class LicenseScanner:
+    """Ranks templates of like length together, since a long block would drown a short one."""
 
-    def _blocks(self, cues: list[int]) -> Iterator[tuple[int, int]]:
+    def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float) -> None:
+        self.patterns = [Pattern(Text(template.wording).words) for template in templates]
+        self._names = [template.license for template in templates]
+        self._known = {name.lower(): name for name in self._names}
+        self._cues, self._min_similarity = re.compile(cues, re.IGNORECASE), min_similarity
+
+        # Nearly all licenses are stated with these words. Any other sets a notice apart.
+        notices = (pair for pair in zip(self._names, self.patterns) if _is_notice(pair[1]))
+        used = {(name, word) for name, pattern in notices for word in pattern.words}
+        users = Counter(word for _, word in used)
+        most = max(len(self._known) * 3 / 4, 1)
+        self._common = {word for word in users if users[word] > most and word.isalpha()}
+
+        by_length: dict[int, dict[int, Pattern]] = {}
+        for number, pattern in enumerate(self.patterns):
+            by_length.setdefault(len(pattern.words).bit_length() // 2, {})[number] = pattern
+        self._rankings = [_Ranking(patterns) for patterns in by_length.values()]
+
+    def findings(self, raw: str) -> list[Finding]:
+        """All statements in order. Where some overlap, the one with most words right stays."""
+        text = Text(raw)
+        candidates = [
+            (len(quote.steps) - 2 * _kept(quote), number, quote, saved)
+            for number, block, saved in self.winners(text)
+            for quote in self._quotes(self.patterns[number], text, block)
+        ]
+        found, taken = [], set()
+        for _, number, quote, saved in sorted(candidates):
+            if taken.isdisjoint(range(quote.start, quote.stop)):
+                taken.update(range(quote.start, quote.stop))
+                found += self._described(self._names[number], text, quote, saved)
+        return sorted(found, key=lambda finding: finding.start)
+
+    def winners(self, text: Text) -> Iterator[tuple[int, range, int]]:
+        """A template's number, a block of words that it helps to compress, and the bytes saved."""
+        cues = [text.word_at(cue.start()) for cue in self._cues.finditer(text.raw)]
+        for ranking in self._rankings:
+            yield from ranking.winners(text.words, cues)
+
+    def _quotes(self, pattern: Pattern, text: Text, block: range) -> Iterator[Quote]:
+        size, least = len(pattern.words), self._min_similarity
+        max_edits = min(int(2 * size * (1 - least) / least), size - 1)
+        present = set(text.words[block.start : block.stop])
+        absent = [word for word in pattern.words if word not in present]
+        if len(absent) > max_edits or _is_notice(pattern) and not self._common.issuperset(absent):
+            return
+        for quote in pattern.quotes(text.words, block, max_edits):
+            differing = {step[1:] for step in quote.steps if step[0] != "="}
+            is_intact = quote.steps[0][0] == quote.steps[-1][0] == "=" and differing <= self._common
+            is_close = _similarity(quote) >= least and (is_intact or not _is_notice(pattern))
+            if is_close and self._cues.search(text.raw, *text.offsets(quote)):
+                yield quote
+
+    def _described(self, name: str, text: Text, quote: Quote, saved: int) -> Iterator[Finding]:
+        start, stop = text.offsets(quote)
+        if name == SPDX_TAG.license:
+            operand = _FIRST_OPERAND.match(text.raw, stop)
+            while operand:
+                named = self._known.get(operand[1].lower(), operand[1])
+                yield Finding(named, *operand.span(1), saved, 1.0, [], False)
+                operand = _NEXT_OPERAND.match(text.raw, operand.end())
+            return
+        qualifiers = [f"+{word}" for word in text.qualifiers(quote)]
+        runs = [list(run) for same, run in groupby(quote.steps, lambda s: s[0] == "=") if not same]
+        differences = [step for run in runs for step in run] + qualifiers
+        altered = bool(qualifiers) or any(map(_is_decisive, runs))
+        yield Finding(name, start, stop, saved, _similarity(quote), differences, altered)
+
+
+class _Ranking:
+    def __init__(self, patterns: dict[int, Pattern]) -> None:
+        sizes = [len(pattern.words) for pattern in patterns.values()]
+        self._fewest, self._reach = min(sizes) // 2, max(sizes) * 3 // 2
+        wordings = {number: _spelled(pattern.words) for number, pattern in patterns.items()}
+        compressor = partial(_compressor, room=4 * max(map(len, wordings.values())))
+        self._plain = compressor(b"")
+        self._primed = {number: compressor(wording) for number, wording in wordings.items()}
+        self._full_gain = {
+            number: _size(self._plain, wording) - _size(self._primed[number], wording)
+            for number, wording in wordings.items()
+        }
+
+    def winners(self, words: list[str], cues: list[int]) -> Iterator[tuple[int, range, int]]:
+        """For each block, the templates that save a fair part of what they could; most first."""
+        for block in self._blocks(len(words), cues):
+            data = _spelled(words[block.start : block.stop])
+            alone = _size(self._plain, data)
+            saved = {n: alone - _size(primed, data) for n, primed in self._primed.items()}
+            for number in sorted(saved, key=saved.get, reverse=True):
+                if saved[number] >= _MIN_GAIN * self._full_gain[number]:
+                    yield number, block, saved[number]
+
+    def _blocks(self, n_words: int, cues: list[int]) -> Iterator[range]:
         """Around every cue, room for the longest template. Cues close together share a block."""
         covered = -1
-        for cue in cues:
+        for cue in cues if n_words >= self._fewest else ():
             if cue > covered:
-                covered = cue + self._reach // 2
-                yield max(cue - self._reach, 0), covered + self._reach
-
-    def _examine(self, block: str) -> list[Finding]:
-        """Take the best confirmed winner out of the block, until no cue or no winner is left."""
-        found = []
-        while self._cues.search(block):
-            spans = list(_WORD.finditer(block))
-            words = [span[0].lower() for span in spans]
-            verdicts = (self._confirm(*winner, words) for winner in self._ranking(words))
-            confirmed = max(filter(None, verdicts), key=lambda verdict: verdict[0], default=None)
-            if confirmed is None:
-                break
-            _, best = confirmed
-            start, stop = spans[best.start].start(), spans[best.stop - 1].end()
-            found.append(best._replace(start=start, stop=stop))
-            block = block[:start] + " " * (stop - start) + block[stop:]
-        return found
-
-    def _confirm(self, number: int, saved: int, words: list[str]) -> tuple[int, Finding] | None:
-        """The equal words' lead over the different ones, and the finding with its span in words."""
-        template, present = self._words[number], set(words)
-        shared = sum(word in present for word in template)
-        if 2 * shared / (shared + len(template)) < self._min_similarity:
-            return None
-        seed = SequenceMatcher(None, words, template, autojunk=False).find_longest_match()
-        slack = _MAX_INSERTED_WORDS + len(template) // 4
-        begin = max(seed.a - seed.b - slack, 0)
-        nearby = words[begin : seed.a - seed.b + len(template) + slack]
-        equal = SequenceMatcher(None, template, nearby, autojunk=False).get_matching_blocks()[:-1]
-        if not equal:
-            return None
-        start, stop = begin + equal[0].b, begin + equal[-1].b + equal[-1].size
-        alignment = SequenceMatcher(None, template, words[start:stop], autojunk=False)
-        differences = []
-        for tag, *bounds in alignment.get_opcodes():
-            if tag != "equal":
-                differences += [f"-{word}" for word in alignment.a[slice(*bounds[:2])]]
-                differences += [f"+{word}" for word in alignment.b[slice(*bounds[2:])]]
-        similarity = alignment.ratio()
-        if similarity < self._min_similarity or any(map(_is_decisive, differences)):
-            return None
-        lead = sum(block.size for block in equal) - len(differences)
-        return lead, Finding(self._names[number], start, stop, saved, similarity, differences)
-
-
-def _is_decisive(difference: str) -> bool:
+                covered = cue + self._reach
+                yield range(max(cue - self._reach, 0), min(covered + self._reach, n_words))
+
+
+def _is_notice(pattern: Pattern) -> bool:
+    return len(pattern.words) <= NOTICE_WORDS
+
+
+def _similarity(quote: Quote) -> float:
+    return 2 * _kept(quote) / (len(quote.steps) + _kept(quote))
+
+
+def _kept(quote: Quote) -> int:
+    return sum(step[0] == "=" for step in quote.steps)
+
+
+def _is_decisive(run: list[str]) -> bool:
     """An added number is harmless, since clauses are often numbered."""
-    return difference[1:] in DECISIVE_WORDS or bool(re.match(r"-\d", difference))
+    longest = max(Counter(step[0] for step in run).values())
+    telling = (step[1:] in DECISIVE_WORDS | _RELATIVES or re.match(r"-\d", step) for step in run)
+    return longest > _NAME_WORDS or any(telling)
 
 
-def _compressor(wording: bytes) -> zstandard.ZstdCompressor:
-    """A negative level stores literals as they are, so sizes differ by the matches alone.
+def _spelled(words: Sequence[str]) -> bytes:
+    """Eight bytes of hash for each word. Nothing but matches can shrink these."""
+    return b"".join(xxhash.xxh64_digest(word.encode()) for word in words)
 
-    The padding lets matches reach both ends of the wording.
-    """
-    padded = bytes(8) + b" " + wording + b" " + bytes(8)
+
+def _compressor(wording: bytes, room: int) -> zstandard.ZstdCompressor:
+    padded = _PADDING + wording + _PADDING
     raw = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
-    settings = zstandard.ZstdCompressionParameters.from_level(-1, source_size=4096, min_match=6)
+    log = max(room.bit_length(), 12)
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, strategy=zstandard.STRATEGY_GREEDY, window_log=log + 1, hash_log=log, chain_log=log
+    )
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
+def _size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:
+    return len(compressor.compress(_PADDING + data + _PADDING))
+
+
 def _scan(batches: Iterable[pa.RecordBatch], **settings) -> Iterator[pa.RecordBatch]:
     scanner = LicenseScanner(**settings)
-    kinds = pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.string())
+    kinds = pa.string(), *[pa.int64()] * 3, pa.float64(), pa.list_(pa.string()), pa.bool_()
     findings_type = pa.list_(pa.struct(zip(Finding._fields, kinds)))
     for slab in slabs(batches, _SLAB_BYTES):
         has_cue = pc.match_substring_regex(slab["text"], settings["cues"], ignore_case=True)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import random
 import textwrap
+from itertools import pairwise
 
 import pytest
 
 from starcensus.llm import queries
-from starcensus.llm.license_templates import Template, standard_templates
+from starcensus.llm.alignment import Pattern
+from starcensus.llm.license_templates import SPDX_TAG, Template, standard_templates
 from starcensus.llm.licenses import CUES, LicenseScanner, scan_licenses
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
+TEMPLATES = [template for template in standard_templates() if template != SPDX_TAG]
+WHOLE = dict(sorted(TEMPLATES, key=lambda template: len(template.wording)))
+
 NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
@@ -26,47 +32,135 @@ def scanner() -> LicenseScanner:
     return LicenseScanner(standard_templates(), CUES, 0.85)
 
 
+def confirmed(scanner: LicenseScanner, text: str) -> list[str]:
+    return [finding.license for finding in scanner.findings(text) if not finding.altered]
+
+
 def test_every_template_is_told_from_its_relatives(scanner):
-    for seed, template in enumerate(standard_templates() * 3):
-        comment = textwrap.indent(textwrap.fill(template.wording.upper(), 40), "# ")
+    for seed, template in enumerate(TEMPLATES * 2):
+        wrapped = textwrap.fill(template.wording.upper(), 40, break_long_words=False)
+        comment = textwrap.indent(wrapped, "# ")
         text = f"{prose(seed, seed % 150)}\n{comment}\n{prose(-seed, 200)}"
-        found = [(finding.license, finding.differences) for finding in scanner.findings(text)]
-        assert found == [(template.license, [])], template
+        found = [(one.license, one.differences, one.altered) for one in scanner.findings(text)]
+        assert found == [(template.license, [], False)], template.wording[:200]
 
 
 def test_differences_in_wording_are_listed(scanner):
-    text = (
-        "É! Permission is hereby granted, free of charge, to any individual obtaining a copy of "
-        'this software and associated files (the "Software"), to deal in the Software without '
-        "restriction."
-    )
+    text = "É! " + WHOLE["MIT"].replace("any person", "any individual").replace("documentation", "")
     [finding] = scanner.findings(text)
-    assert finding[:3] == ("MIT", 3, len(text) - 1)
+    assert finding[:3] == ("MIT", 3, len(text) - 2) and not finding.altered
     assert finding.differences == ["-person", "+individual", "-documentation"]
-    assert finding.saved_bytes > 50
+    assert finding.saved_bytes > 500
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Licensed under the terms of the MIT license.", ["MIT"]),
+        ("Released under MIT licence\nNo warranty", ["MIT"]),
+        ("This library is available under the Apache License 2.0.", ["Apache-2.0"]),
+        (
+            "Licensed under the GNU General Public License, version 3 or later.",
+            ["GPL-3.0-or-later"],
+        ),
+        ("Distributed under the GPLv2.", ["GPL-2.0-only"]),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+        ("/* SPDX-License-Identifier: mit-0 */ and more", ["MIT-0"]),
+        (
+            "SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) AND Zlib.",
+            ["GPL-2.0+ WITH Classpath-exception-2.0", "Zlib"],
+        ),
+        ("Licensed under the Apache License, Version 1.1.", []),
+        ("Under the GNU General Public License, version 9.", []),
+        ("This is not free and unencumbered software released into the public domain.", []),
+        ("They lost their driving license under the bridge, and all their rights with it.", []),
+        ("The pub may sell beer under the license granted by the council.", []),
+        ("This file is not licensed under the MIT License.", []),
+        ("This file isn't, whatever you have heard, licensed under the MIT License.", []),
+        ("Released under the MIT License, for research purposes only.", []),
+        ("Licensed under MIT-CMU.", []),
+        ("Many people like the MIT License.", []),
+    ],
+)
+def test_a_notice_counts_only_as_its_whole_sentence_has_it(scanner, text, expected):
+    assert confirmed(scanner, text) == expected
+
+
+def test_headers_and_whole_texts_name_one_license(scanner):
+    terms, _, appendix = WHOLE["Apache-2.0"].partition("APPENDIX")
+    header = appendix[appendix.index("Copyright [yyyy]") :]
+    assert [confirmed(scanner, text) for text in (terms, header)] == [["Apache-2.0"]] * 2
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1"):
+        advice = WHOLE[f"{name}-only"].partition("END OF TERMS")[2]
+        assert confirmed(scanner, advice) == [f"{name}-or-later"]
+    named = WHOLE["BSD-3-Clause"].replace("the copyright holder", "Velmora Harbour Works Ltd")
+    assert confirmed(scanner, named.replace("*", "1.")) == ["BSD-3-Clause"]
 
 
 @pytest.mark.parametrize(
-    "text",
+    ("old", "new"),
     [
-        "Licensed under the Apache License, Version 1.1.",
-        "Under the GNU General Public License, version 9.",
-        "This is not free and unencumbered software released into the public domain.",
-        "They lost their driving license under the bridge, and all their rights with it.",
+        ("without restriction", "without restriction, for noncommercial purposes only"),
+        ("conditions:", "conditions: The Software may not be sold."),
+        ("conditions:", "conditions: Each user pays the authors one hundred coins a year for it."),
+        ("SOFTWARE.", "SOFTWARE, AND ONLY IF YOU ARE A STUDENT."),
     ],
 )
-def test_a_decisive_difference_is_no_match(scanner, text):
-    assert scanner.findings(text) == []
+def test_a_text_with_other_terms_is_reported_as_altered(scanner, old, new):
+    text = " ".join(WHOLE["MIT"].split()).replace(old, new)
+    [finding] = scanner.findings(text)
+    assert finding.license == "MIT" and finding.altered and finding.differences
+    assert confirmed(scanner, text[: text.index(new) + len(new)]) == []
+
+
+def test_the_alignment_equals_the_full_matrix():
+    chance = random.Random(0)
+    for _ in range(500):
+        pattern, text = (chance.choices("abc", k=chance.randint(1, size)) for size in (70, 90))
+        row = [0] * (len(text) + 1)
+        for i, one in enumerate(pattern, 1):
+            above, row = row, [i]
+            for j, other in enumerate(text):
+                row.append(min(above[j] + (one != other), above[j + 1] + 1, row[j] + 1))
+        quote = Pattern(pattern).best(["x", *text], range(1, len(text) + 1))
+        assert (quote.edits, quote.stop - 1) == (min(row), row.index(min(row)))
+        assert [step[1] for step in quote.steps if step[0] != "+"] == pattern
+        assert [step[1] for step in quote.steps if step[0] != "-"] == text[
+            quote.start - 1 : quote.stop - 1
+        ]
+
+
+def test_the_scan_equals_aligning_every_template_at_every_place(scanner):
+    class Exhaustive(LicenseScanner):
+        def winners(self, text):
+            return [(number, range(len(text.words)), 0) for number in range(len(self.patterns))]
+
+    exhaustive, chance = Exhaustive(standard_templates(), CUES, 0.85), random.Random(0)
+    sizes = pairwise([0, 99, 8000])
+    by_size = [[one for one in TEMPLATES if a < len(one.wording) <= b] for a, b in sizes]
+    n_found = 0
+    for seed in range(120):
+        pieces = []
+        for template in (chance.choice(chance.choice(by_size)) for _ in range(3)):
+            noise = chance.choice([0, 0.03, 0.1])
+            for word in template.wording.split():
+                changed = chance.choice(["", "lomi", f"the {word}", f"not {word}"])
+                pieces.append(changed if chance.random() < noise else word)
+            pieces.append(prose(seed, chance.choice([0, 5, 80])) + chance.choice(["", ".", "\n"]))
+        found = scanner.findings(text := " ".join(pieces))
+        assert [one._replace(saved_bytes=0) for one in found] == exhaustive.findings(text)
+        n_found += len(found)
+    assert n_found > 250
 
 
 def test_statements_close_together_are_each_found_once(scanner):
-    found = scanner.findings("\n".join([*NOTICES] * 20))
-    assert [finding.license for finding in found] == [*NOTICES.values()] * 20
+    assert confirmed(scanner, "\n".join([*NOTICES] * 20)) == [*NOTICES.values()] * 20
 
 
 def test_odd_rows(spark):
     long_text = f"{prose(0, 100_000)} Released under the MIT License."
     rows = [*enumerate(ODD_TEXTS), (None, long_text), (None, long_text)]
+    rows.append((99, "This file is not licensed under the MIT License."))
     result = scan_licenses(documents(spark, rows)).select("doc_id", "licenses").collect()
     assert_same_rows(result, [(doc_id, ["MIT"] * (doc_id is None)) for doc_id, _ in rows])
     assert scan_licenses(documents(spark, [])).isEmpty()
