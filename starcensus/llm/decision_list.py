@@ -1,16 +1,16 @@
 """Decision lists of threshold rules, learned by sequential covering.
 
-Rules are grown by information gain and pruned on rows held apart, as in Cohen, "Fast effective
-rule induction", ICML 1995.
+Rules are grown by information gain, pruned on rows held apart and judged by description length, as
+in Cohen, "Fast effective rule induction", ICML 1995.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from functools import cache, reduce
+from operator import and_, or_
 
 import numpy as np
 from pyspark.sql import Column
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 Features = Mapping[str, np.ndarray]
 
-_MAX_RULES = 16
-_MAX_CONDITIONS = 4
-_MAX_FAILURES = 3
+# Covering goes on through rules that do not pay until they have cost this much, as in the paper.
+_SURPLUS_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -67,31 +66,57 @@ class DecisionList:
 
 
 def learn_decision_list(features: Features, bad: np.ndarray, seed: int = 0) -> DecisionList:
-    """Cover the ``bad`` rows rule by rule, until new rules are no better than chance.
+    """Cover the ``bad`` rows rule by rule, for as long as that shortens the labels' description.
 
-    Every rule gets a fresh split, which holds a third of either class apart for pruning.
+    That is the bits for the rules and for naming the rows that they get wrong. Nothing else limits
+    the number of rules or of their conditions. Every rule gets a fresh split, which holds a third
+    of either class apart for pruning.
     """
-    random = np.random.default_rng(seed)
+    random, length = np.random.default_rng(seed), _DescriptionLength(features, bad)
     rules: list[Rule] = []
-    failures = 0
-    while bad.any() and len(rules) < _MAX_RULES and failures < _MAX_FAILURES:
+    shortest = length(rules)
+    while bad.any() and length(rules) <= shortest + _SURPLUS_BITS:
         apart = np.zeros(len(bad), bool)
         apart[np.lexsort([random.permutation(len(bad)), bad])[::3]] = True
         grown = _grow(_subset(features, ~apart), bad[~apart])
-        rule = _prune(grown, _subset(features, apart), bad[apart])
-        if rule is None or not _beats_chance(bad[rule.holds(features)]):
-            failures += 1
-            continue
-        rules.append(rule)
-        uncovered = ~rule.holds(features)
+        if not grown:
+            break
+        rules.append(_prune(grown, _subset(features, apart), bad[apart]))
+        shortest = min(shortest, length(rules))
+        uncovered = ~rules[-1].holds(features)
         features, bad = _subset(features, uncovered), bad[uncovered]
+    for place in reversed(range(len(rules))):
+        rules = min(rules[:place] + rules[place + 1 :], rules, key=length)
     return DecisionList(tuple(rules))
 
 
+class _DescriptionLength:
+    def __init__(self, features: Features, bad: np.ndarray) -> None:
+        self._bad, self._covered = bad, cache(lambda rule: rule.holds(features))
+        cuts = sum(len(np.unique(values)) for values in features.values())
+        self._condition_bits = math.log2(2 * max(cuts, 1))
+
+    def __call__(self, rules: Sequence[Rule]) -> float:
+        covered = reduce(or_, map(self._covered, rules), np.zeros(len(self._bad), bool))
+        rejected, accepted = self._bad[covered], self._bad[~covered]
+        # Rejecting mostly good rows would tell as much about them, but is no use.
+        wrongly_rejected = min(int((~rejected).sum()), len(rejected) // 2)
+        return (
+            self._condition_bits * sum(len(rule.conditions) for rule in rules)
+            + _bits_to_name(wrongly_rejected, len(rejected))
+            + _bits_to_name(int(accepted.sum()), len(accepted))
+        )
+
+
+def _bits_to_name(some: int, among: int) -> float:
+    ways = math.lgamma(among + 1) - math.lgamma(some + 1) - math.lgamma(among - some + 1)
+    return ways / math.log(2)
+
+
 def _grow(features: Features, bad: np.ndarray) -> list[Condition]:
     """Add the most informative condition until only bad rows are covered."""
     conditions: list[Condition] = []
-    while bad.any() and not bad.all() and len(conditions) < _MAX_CONDITIONS:
+    while bad.any() and not bad.all():
         cuts = [cut for name, values in features.items() for cut in _best_cuts(name, values, bad)]
         gain, condition = max(cuts, key=lambda cut: cut[0], default=(0, None))
         if gain <= 0:
@@ -116,23 +141,18 @@ def _best_cuts(name: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[flo
     return cuts
 
 
-def _prune(conditions: list[Condition], features: Features, bad: np.ndarray) -> Rule | None:
-    """The shortest prefix whose bad rows lead its good ones by most. None if they never lead."""
-    best, best_lead = None, 0
-    for length in range(1, len(conditions) + 1):
-        rule = Rule(tuple(conditions[:length]))
-        if (lead := _lead(bad[rule.holds(features)])) > best_lead:
-            best, best_lead = rule, lead
-    return best
-
-
-def _beats_chance(covered: np.ndarray) -> bool:
-    """Whether the lead is more than two standard deviations of as many coin tosses."""
-    return _lead(covered) > 2 * math.sqrt(len(covered))
+def _prune(conditions: list[Condition], features: Features, bad: np.ndarray) -> Rule:
+    """Drop conditions, the last first, unless the bad rows' lead over the good would shrink."""
 
+    def lead(some: list[Condition]) -> int:
+        covered = bad[Rule(tuple(some)).holds(features)]
+        return 2 * int(covered.sum()) - len(covered)
 
-def _lead(covered: np.ndarray) -> int:
-    return 2 * int(covered.sum()) - len(covered)
+    conditions = max((conditions[:n] for n in range(1, len(conditions) + 1)), key=lead)
+    for place in reversed(range(len(conditions))):
+        if shorter := conditions[:place] + conditions[place + 1 :]:
+            conditions = max(shorter, conditions, key=lead)
+    return Rule(tuple(conditions))
 
 
 def _subset(features: Features, chosen: np.ndarray) -> Features:

@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from starcensus.llm import queries
+from starcensus.llm import decision_list, queries
 from starcensus.llm.decision_list import Condition, DecisionList, Rule, learn_decision_list
 from starcensus.llm.quality import assess, keep_good, learn_rules
 from tests.compare import assert_same_rows, physical_plan
@@ -55,6 +56,30 @@ def test_covering_finds_conjunctions_despite_wrong_labels():
     assert len(learned.rules) <= 4
 
 
+def test_twenty_rules_of_five_conditions_are_learned():
+    chance, size = np.random.default_rng(0), 30_000
+    planted = [chance.choice(40, 5, replace=False) for _ in range(20)]
+    values = (chance.random((size, 40)) < 0.4).astype(float)
+    bad = np.any([values[:, rule].all(axis=1) for rule in planted], axis=0)
+    learned = learn_decision_list({str(n): values[:, n] for n in range(40)}, bad)
+    expected = {frozenset(Condition(str(n), True, 0.5) for n in rule) for rule in planted}
+    assert {frozenset(rule.conditions) for rule in learned.rules} == expected
+
+
+def test_the_best_cuts_equal_trying_every_threshold():
+    chance = np.random.default_rng(0)
+    for _ in range(50):
+        values, bad = chance.integers(0, 12, 60).astype(float), chance.random(60) < 0.4
+
+        def gain(condition: Condition) -> float:
+            covered = bad[condition.holds({"a": values})]
+            return covered.sum() * np.log2(covered.mean() / bad.mean()) if covered.any() else 0
+
+        for found, best in decision_list._best_cuts("a", values, bad):
+            cuts = (Condition("a", best.above, level) for level in np.unique(values)[:-1])
+            assert [found, gain(best)] == pytest.approx([max(map(gain, cuts))] * 2)
+
+
 def test_labels_that_are_noise_give_no_rules():
     chance = np.random.default_rng(0)
     assert not learn_decision_list({"a": chance.random(3000)}, chance.random(3000) < 0.2).rules
