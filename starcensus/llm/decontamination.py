@@ -5,17 +5,17 @@ vocabulary whatever its order. Only the candidates are then aligned word by word
 words are also looked up exactly, since a short quote need not bring its passage close to the item.
 
 The benchmark is taken in blocks of bounded size. Each block gets a latent space of its own and is
-broadcast with it, so the corpus is scanned but never shuffled.
+broadcast with it, so the corpus is scanned but never shuffled. For several blocks, it is cut into
+words once and these are stored.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import chain, filterfalse
 from typing import NamedTuple
 
@@ -23,8 +23,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starcensus.llm.batches import slabs
 from starcensus.llm.documents import (
@@ -46,6 +47,7 @@ from starcensus.llm.latent import (
     inverse_frequencies,
     passage_rows,
     randomized_svd,
+    stored_words,
     terms_of,
     word_hashes,
 )
@@ -77,26 +79,32 @@ _LEAKS = pa.schema(
         "item_id": pa.int64(),
         "overlap": pa.float64(),
         "answer_found": pa.bool_(),
+        "kind": pa.string(),
     }
 )
-_LEAKS_SCHEMA = "doc long, variant long, item_id long, overlap double, answer_found boolean"
+_LEAKS_SCHEMA = from_arrow_schema(_LEAKS)
 
 
 @dataclass(frozen=True)
 class Search:
     """What counts as a leak, and how candidates are found.
 
-    An item leaks if ``min_overlap`` of its words stand in their order in one place of a document,
-    or ``paraphrase_overlap`` of them with its answer close by. Without an answer of its own, its
-    last ``answer_words`` words serve. An item of over 64 words is searched for piece by piece.
+    Every item that has a word is searched for; one of over 64 words piece by piece. A match is of
+    the first *kind* that fits:
 
-    An item of under ``min_words`` words leaks only whole and word for word, with its own answer
-    close by if it has one. There, each character of a script without spaces counts as a word, and
-    twice ``run_words`` of them need no answer. An item without words, or with no answer and under
-    ``min_exact_words`` of them, cannot be told from chance: a warning names it as not searched for.
+    * ``aligned``: ``min_overlap`` of its words stand in their order in one place of a document.
+    * ``run``: ``run_words`` consecutive ones do, whatever the cosine. That search is exact.
+    * ``paraphrase``: ``paraphrase_overlap`` of them do, with its answer close by. Without an answer
+      of its own, its last ``answer_words`` words serve.
 
-    ``run_words`` consecutive words of an item are a leak too, whatever share of it they are and
-    whatever the cosine. That search is exact.
+    An item of under ``min_words`` words matches only whole and word for word. There, each character
+    of a script without spaces counts as a word.
+
+    * ``exact``: its answer is close by, or it has none and ``min_exact_words`` words, or it has
+      twice ``run_words``.
+    * ``phrase``: otherwise. This may well be chance, as with "the sea".
+
+    Every match is reported, and is a leak unless its kind is ``tolerated``.
 
     A passage is a candidate if its cosine reaches ``min_cosine`` times what a perfect match would
     give at the two lengths. The latent space has ``rank`` dimensions. It is fitted on the items and
@@ -112,6 +120,7 @@ class Search:
     fit_passages: int = 10_000
     run_words: int = 8
     min_exact_words: int = 3
+    tolerated: tuple[str, ...] = ("phrase",)
 
     def __post_init__(self) -> None:
         # A longer run might lie in no single piece of a long item.
@@ -132,18 +141,24 @@ def find_contamination(
 ) -> DataFrame:
     """Check documents against ``benchmark`` rows of ``item_id``, ``text`` and perhaps ``answer``.
 
-    Per row: ``doc_id``, ``contaminated``, the sorted ``item_ids``, the greatest ``overlap`` and
-    ``answer_found``. Case and punctuation do not matter. Null or empty texts, on either side, match
-    nothing, and an empty benchmark leaves all clean. Repeated rows each get their result; an item
-    without an id is found but not listed. Texts of any length are searched whole.
+    Per row: ``doc_id`` and ``contaminated``; of its leaks the sorted ``item_ids``, the greatest
+    ``overlap`` and ``answer_found``; and all ``matches``, each an ``item_id`` and a ``kind``. Case
+    and punctuation do not matter. Null or empty texts, on either side, match nothing. An empty
+    benchmark leaves all clean, and an empty table gives an empty one. Repeated rows each get their
+    result; an item without an id is only among the matches. Texts of any length are searched whole.
     """
+
+    def of_leaks(name: str) -> Column:
+        return F.when(_is_leak(search), F.col(name))
+
     found = (
-        _leaks(docs, benchmark, search)
+        _matches(docs, benchmark, search)
         .groupBy(*IDENTITY)
         .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max("overlap").alias("overlap"),
-            F.bool_or("answer_found").alias("answer_found"),
+            F.sort_array(F.collect_set(of_leaks("item_id"))).alias("item_ids"),
+            F.max(of_leaks("overlap")).alias("overlap"),
+            F.bool_or(of_leaks("answer_found")).alias("answer_found"),
+            F.sort_array(F.collect_set(F.struct("item_id", "kind"))).alias("matches"),
         )
     )
     rows = docs.select(F.col("doc_id").cast("long"), *identity())
@@ -153,6 +168,7 @@ def find_contamination(
         "coalesce(item_ids, array()) AS item_ids",
         "coalesce(overlap, 0) AS overlap",
         "coalesce(answer_found, false) AS answer_found",
+        "coalesce(matches, array()) AS matches",
     )
 
 
@@ -160,7 +176,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """The rows that ``find_contamination`` calls clean, with all their columns unchanged."""
-    leaking = _leaks(docs, benchmark, search).select(*IDENTITY).distinct()
+    leaking = _matches(docs, benchmark, search).where(_is_leak(search)).select(*IDENTITY).distinct()
     return join_by_document(boxed(docs), leaking, "left_anti").select("row.*")
 
 
@@ -176,11 +192,23 @@ def common_subsequence(pattern: Sequence[int], text: Iterable[int]) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
+def _is_leak(search: Search) -> Column:
+    return ~F.col("kind").isin(*search.tolerated)
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     spark = docs.sparkSession
-    texts = texts_of(docs).select(*identity(), F.make_valid_utf8("text").alias("text"))
+    items, blocks = _items(benchmark)
 
-    def scanned(scan: Callable, index: dict) -> DataFrame:
+    @cache
+    def corpus(spaced: bool) -> DataFrame:
+        texts = texts_of(docs).select(*identity(), F.make_valid_utf8("text").alias("text"))
+        if blocks < 2:
+            return texts
+        tokenize = partial(_tokenize, spaced=spaced)
+        return materialize(texts.mapInArrow(tokenize, "doc long, variant long, text binary"))
+
+    def scanned(texts: DataFrame, scan: Callable, index: dict) -> DataFrame:
         shared = spark.sparkContext.broadcast(index)
         scan = partial(scan, index=shared, search=search)
         leaks = materialize(texts.mapInArrow(scan, _LEAKS_SCHEMA))
@@ -188,6 +216,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
         return leaks
 
     def steps() -> DataFrame:
+        texts = corpus(spaced=False)
         idf, n_passages = inverse_frequencies(texts.select("text"))
         share = min(1.0, search.fit_passages / max(n_passages, 1))
         drawn = F.shiftrightunsigned(F.xxhash64(*IDENTITY), 11) < share * 2**53
@@ -195,20 +224,24 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
         scale = math.sqrt(_BACKGROUND_WEIGHT / max(share * n_passages, 1))
         background = materialize(passage_rows(sample, idf, scale))
         found = [spark.createDataFrame(_LEAKS.empty_table(), _LEAKS_SCHEMA)]
-        for probes, short in _probe_blocks(benchmark, search):
+        for probes, short in _probe_blocks(items, blocks, search):
             if probes:
-                found.append(scanned(_scan, _index(probes, background, idf, search)))
+                found.append(scanned(texts, _scan, _index(probes, background, idf, search)))
             if short:
-                found.append(scanned(_scan_short, _short_index(short, search)))
+                found.append(scanned(corpus(spaced=True), _scan_short, _short_index(short, search)))
         return reduce(DataFrame.union, found)
 
     return staged(spark, steps)
 
 
-def _probe_blocks(
-    benchmark: DataFrame, search: Search
-) -> Iterator[tuple[list[_Probe], list[_Probe]]]:
-    """For each block of the benchmark, the probes to align and the short ones to match exactly."""
+def _tokenize(batches: Iterable[pa.RecordBatch], spaced: bool) -> Iterator[pa.RecordBatch]:
+    for slab in slabs(batches, SLAB_BYTES):
+        words = stored_words(_spaced(slab["text"]) if spaced else slab["text"])
+        yield slab.select(IDENTITY).append_column("text", words)
+
+
+def _items(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct items, and the number of blocks that they fill."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(
         F.col("item_id").cast("long"),
@@ -216,12 +249,18 @@ def _probe_blocks(
         F.make_valid_utf8(F.coalesce(answer, F.lit(""))).alias("answer"),
     ).distinct()
     size = items.agg(F.expr("sum(64L + octet_length(text) + octet_length(answer))")).first()[0]
-    blocks = math.ceil((size or 0) / BLOCK_BYTES)
+    return items, math.ceil((size or 0) / BLOCK_BYTES)
+
+
+def _probe_blocks(
+    items: DataFrame, blocks: int, search: Search
+) -> Iterator[tuple[list[_Probe], list[_Probe]]]:
+    """For each block of the items, the probes to align and the short ones to match exactly."""
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).toArrow()
         columns = [table[name].combine_chunks() for name in ("text", "answer")]
         word_lists = map(_word_lists, [*columns, *map(_spaced, columns)])
-        probes, short, unsearched = [], [], []
+        probes, short = [], []
         for item_id, words, own_answer, *spaced in zip(table["item_id"].to_pylist(), *word_lists):
             whole = _Probe(item_id, *spaced)
             if len(words) >= max(search.min_words, 1):
@@ -229,12 +268,8 @@ def _probe_blocks(
                     _Probe(item_id, piece, own_answer or piece[-search.answer_words :])
                     for piece in _pieces(words)
                 ]
-            elif whole.words and (whole.answer or len(whole.words) >= search.min_exact_words):
+            elif whole.words:
                 short.append(whole)
-            else:
-                unsearched.append(item_id)
-        if unsearched:
-            warnings.warn(f"benchmark items too short to search for: {unsearched}", stacklevel=2)
         yield probes, short
 
 
@@ -244,7 +279,9 @@ def _word_lists(texts: pa.Array) -> list[list[int]]:
 
 
 def _spaced(texts: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    """Set the characters of scripts without spaces apart. Stored words are so already."""
+    is_text = pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type)
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \0 ") if is_text else texts
 
 
 def _pieces(words: list[int]) -> list[list[int]]:
@@ -343,11 +380,13 @@ def _scan(
             probe = _Probe(*index.value["probes"][number])
             words = passages.hashes[passages.bounds[text] : passages.bounds[text + 1]]
             overlap = _overlap(probe, words, start)
-            is_enough = overlap >= search.min_overlap or (text, start, number) in quoted
-            if is_enough or overlap >= search.paraphrase_overlap:
+            is_quoted = (text, start, number) in quoted
+            kind = "aligned" if overlap >= search.min_overlap else "run" if is_quoted else None
+            if kind or overlap >= search.paraphrase_overlap:
                 answered = _is_answered(probe, words, start)
-                if is_enough or answered:
-                    leaks.add((*names[text].values(), probe.item_id, overlap, answered))
+                if kind or answered:
+                    match = probe.item_id, overlap, answered, kind or "paraphrase"
+                    leaks.add((*names[text].values(), *match))
         yield pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, leak)) for leak in leaks], _LEAKS)
 
 
@@ -367,8 +406,9 @@ def _scan_short(
             reach = len(probe.answer) + PASSAGE_WORDS
             sides = words[max(start - reach, 0) : start], words[stop : stop + reach]
             answered = any(probe.answer and _holds(side.tolist(), probe.answer) for side in sides)
-            if answered or not probe.answer or len(probe.words) >= 2 * search.run_words:
-                leaks.add((*names[text].values(), probe.item_id, 1.0, answered))
+            telling = 2 * search.run_words if probe.answer else search.min_exact_words
+            kind = "exact" if answered or len(probe.words) >= telling else "phrase"
+            leaks.add((*names[text].values(), probe.item_id, 1.0, answered, kind))
         yield pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, leak)) for leak in leaks], _LEAKS)
 
 

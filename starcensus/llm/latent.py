@@ -46,13 +46,25 @@ _ASCII_FOLDING = np.array(
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each lower-cased run of letters and digits, and the offsets between texts."""
+    """A hash of each lower-cased run of letters and digits, and the offsets between texts.
+
+    Binary values are taken for ``stored_words``.
+    """
+    if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type):
+        data, offsets = flat_bytes(texts)
+        return data.view(np.uint64), offsets // 8
     data, offsets = flat_bytes(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pN\pM]", " "))
     words, bounds = split_words(byte_strings(_ASCII_FOLDING[data], offsets).view(pa.large_string()))
     encoded = words.dictionary_encode()
     return hash_strings(pc.utf8_lower(encoded.dictionary))[encoded.indices.to_numpy()], bounds
 
 
+def stored_words(texts: pa.Array) -> pa.Array:
+    """The ``word_hashes`` of each text as bytes, for a corpus that is to be read many times."""
+    hashes, bounds = word_hashes(texts)
+    return byte_strings(hashes.view(np.uint8), 8 * bounds).cast(pa.binary())
+
+
 def terms_of(hashes: np.ndarray) -> np.ndarray:
     return (1 + hashes % np.uint64(TERMS - 1)).astype(np.int32)
 

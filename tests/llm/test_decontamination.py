@@ -109,7 +109,8 @@ def test_a_run_of_an_items_words_leaks_whatever_the_cosine(spark, search):
     assert 35 / 59 <= found[0].overlap < search.min_overlap
 
 
-def test_short_items_match_exactly_or_are_reported(spark):
+def test_short_items_match_exactly_and_the_caller_judges_mere_phrases(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
     # The questions and their answers are made up for the test.
     unspaced = "哪一条河流在入海之前穿过维尔莫拉的老港口"
     items = [
@@ -129,12 +130,30 @@ def test_short_items_match_exactly_or_are_reported(spark):
         "Velmora is a port.",
     ]
     benchmark = table(spark, items, f"{ITEMS}, answer string")
-    with pytest.warns(UserWarning, match=r"too short to search for: \[4\]"):
-        result = find_contamination(documents(spark, enumerate([*texts, *ODD_TEXTS])), benchmark)
+    docs = documents(spark, enumerate([*texts, *ODD_TEXTS]))
+    result = find_contamination(docs, benchmark)
     assert_same_rows(
         result.where("contaminated").select("doc_id", "item_ids", "answer_found").collect(),
         [(0, [1], True), (3, [2], False), (5, [3], False), (6, [5], True)],
     )
+    assert result.where("doc_id = 1").first().matches == [(n, "phrase") for n in (1, 4, 5)]
+    strict = drop_contaminated(docs, benchmark.where("item_id = 4"), Search(tolerated=()))
+    assert docs.exceptAll(strict).first().doc_id == 1 and strict.count() == docs.count() - 1
+
+
+def test_paraphrase_recall_with_the_usual_settings(spark):
+    chance, search, texts = random.Random(1), Search(), []
+    items = [prose(-n, chance.randint(20, 60), 10**6).split() for n in range(1, 201)]
+    for n, item in enumerate(items):
+        changed = chance.sample(range(len(item) - 4), round(len(item) * chance.uniform(0.35, 0.5)))
+        reworded = [f"new{n}x{at}" if at in changed else word for at, word in enumerate(item)]
+        overlap = common_subsequence(item, reworded) / len(item)
+        assert search.paraphrase_overlap <= overlap < search.min_overlap
+        texts.append(" ".join([prose(n + 1000, n, 10**6), *reworded, prose(n + 2000, 90, 10**6)]))
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    result = find_contamination(documents(spark, enumerate(texts)), benchmark).collect()
+    assert np.mean([row.item_ids == [row.doc_id] for row in result]) >= 0.9
+    assert sum((row.doc_id, "paraphrase") in row.matches for row in result) > 150
 
 
 def test_empty_tables(spark):
