@@ -1,15 +1,10 @@
 """Mixing sources to target weights by proportionate-fair scheduling, in DataFrame operations only.
 
-Block j (from 0) of a source with weight w is released at slot floor(j / w) and is due by slot
-ceil((j + 1) / w). Every slot goes to the released block with the earliest deadline. Then, after
-any number of slots, each source is less than one block away from its share. See Baruah, Cohen,
-Plaxton and Varvel, "Proportionate progress", Algorithmica 15, 1996.
+Slots go to the sources by release times and earliest deadlines, as ``pfair`` describes. After any
+number of slots, each source is then less than one block away from its share.
 
 Sources of equal weight have the same releases and deadlines, so they take turns in one lane that
 weighs their sum. Each keeps the bound, and n documents have under sqrt(2 n) different source sizes.
-
-The schedule forgets its past within the longest wait from a release to a deadline. So spans of it
-are worked out side by side, each after a run-up of that length, and fit together exactly.
 """
 
 from __future__ import annotations
@@ -21,16 +16,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcensus.llm.documents import bind, content_hash, indexes, unboxed
+from starcensus.llm.documents import content_hash, indexes, unboxed
+from starcensus.llm.pfair import schedule
 from starcensus.operators.joins import join_lookup
 from starcensus.sources.scratch import materialize
 
-# The fewest slots that are scheduled in one go.
-SPAN_SLOTS = 8192
-
-# Appending to an array copies it, so a span's turns are gathered in parts of this many.
-_PART_SLOTS = 64
-
 # Weights become whole numbers with a sum of this many digits, which is more than a double holds.
 _DIGITS = 18
 
@@ -59,7 +49,9 @@ def mix_sources(
 
     Returns one row per appearance with all the document's columns, its ``position`` in the stream
     (0, 1, 2, ...), ``slot``, ``epoch`` and ``target_weight``; these four replace columns of the
-    same names. Every row is a document, also a repeated one or one whose id or text is null.
+    same names. Every row is a document, also a repeated one or one whose id or text is null. Texts
+    of any length are carried along unread. Of equal deadlines, that of the heavier source comes
+    first. An empty table gives an empty stream.
     """
     if block_docs < 1 or temperature <= 0 or any(w < 0 for w in (weights or {}).values()):
         raise ValueError("block_docs and temperature must be positive, and no weight negative")
@@ -88,60 +80,6 @@ def mix_sources(
     return unboxed(ranked.join(appearances.hint("shuffle_hash"), ["lane", "member", "rank"]), row)
 
 
-def schedule(tickets: list[int], start: Column, stop: Column) -> Column:
-    """The ``slot``, its ``lane`` and that lane's ``block``, for the slots start .. stop - 1.
-
-    Lane i weighs ``tickets[i]``. The run-up first serves the blocks released before it. That takes
-    the same slots from later blocks as any other order would, since all are due by ``start``.
-    """
-    total, by_lane = F.lit(sum(tickets)), F.lit(tickets).cast("array<long>")
-
-    def scaled(count: Column, times: Column, over: Column, up: bool) -> Column:
-        product = count.cast("decimal(19, 0)") * times
-        return F.call_function("div", product + (over - 1) if up else product, over)
-
-    def waiting(block: Column, lane: Column) -> Column:
-        return F.struct(
-            scaled(block + 1, total, by_lane[lane], up=True).alias("deadline"),
-            lane.alias("lane"),
-            block.alias("block"),
-            scaled(block, total, by_lane[lane], up=False).alias("release"),
-        )
-
-    def state(queue: Column, turns: Column) -> Column:
-        return F.struct(queue.alias("queue"), turns.alias("turns"))
-
-    def grant(before: Column, slot: Column) -> Column:
-        def serve(due: Column) -> Column:
-            lane, block = due["lane"], due["block"]
-            others = F.filter(before["queue"], lambda other: other["lane"] != lane)
-            turn = F.struct(slot.alias("slot"), lane.alias("lane"), block.alias("block"))
-            queue = F.concat(others, F.array(waiting(block + 1, lane)))
-            return state(queue, F.concat(before["turns"], F.array(turn)))
-
-        released = F.filter(before["queue"], lambda block: block["release"] <= slot)
-        return bind(F.array_min(released), serve)
-
-    def grant_part(before: Column, first: Column) -> Column:
-        def added(after: Column) -> Column:
-            return state(after["queue"], F.concat(before["turns"], F.array(after["turns"])))
-
-        part = F.sequence(first, F.least(first + _PART_SLOTS, stop) - 1)
-        return F.aggregate(part, state(before["queue"], no_turns), grant, added)
-
-    no_turns = F.array().cast("array<struct<slot: long, lane: int, block: long>>")
-    run_up = F.greatest(start - _longest_wait(tickets), F.lit(0))
-    served = F.transform(by_lane, lambda own: scaled(run_up, own, total, up=True))
-    first_free = F.aggregate(served, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
-    parts = F.sequence(first_free, (stop - 1).cast("long"), F.lit(_PART_SLOTS).cast("long"))
-    done = F.aggregate(parts, state(F.transform(served, waiting), F.array(no_turns)), grant_part)
-    return F.filter(F.flatten(done["turns"]), lambda turn: turn["slot"] >= start)
-
-
-def _longest_wait(tickets: list[int]) -> int:
-    return sum(tickets) // min(tickets) + 1
-
-
 def _source_key(weights: Mapping[str | None, float] | None) -> Column:
     source = F.col("source").cast("string")
     names = [name for name in weights or () if name is not None]
@@ -170,7 +108,7 @@ def _lanes(
         .agg(F.count("*").alias("members"))
         .withColumn("lane", F.row_number().over(heaviest_first) - 1)
     )
-    sources = sizes.join(F.broadcast(lanes), "weight").selectExpr(
+    sources = join_lookup(sizes, lanes, ["weight"], spread_by="source").selectExpr(
         "lane", "members", "xxhash64(source) AS lot", "struct(source, size) AS row"
     )
     numbered = _ranked(sources, ["lane"], "members")
@@ -196,11 +134,8 @@ def _turns(sources: DataFrame, lanes: DataFrame, block_docs: int, slots: int | N
     deadlines = [-(-(lane.last + 1) * period // own) for lane, own in zip(listed, tickets)]
     length = max(deadlines, default=0) if slots is None else slots
 
-    span = max(SPAN_SLOTS, 2 * _longest_wait(tickets))
-    tasks = min(math.ceil(length / span), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spans = spark.range(0, length, span, max(tasks, 1))
-    scheduled = schedule(tickets, F.col("id"), F.least(F.col("id") + span, F.lit(length)))
-    turns = materialize(spans.select(F.inline(scheduled))).join(F.broadcast(lanes), "lane")
+    turns = materialize(schedule(spark, tickets, length))
+    turns = join_lookup(turns, lanes, ["lane"], spread_by="slot")
     if slots is None:
         length = turns.where("block = last").agg(F.max("slot") + 1).first()[0] or 0
     return turns.where(F.col("slot") < length).select(

@@ -6,7 +6,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from starcensus.llm.mixing import mix_sources, schedule
+from starcensus.llm import queries
+from starcensus.llm.mixing import mix_sources
+from starcensus.llm.pfair import schedule
 from tests.llm.corpus import CLASHING, assert_native, table
 
 
@@ -34,21 +36,28 @@ def test_no_lane_is_ever_a_block_from_its_share(spark):
     # By deadlines alone, without release times, the heavy lane of the first case runs far ahead.
     cases = [[30] + [1] * 30, [1], [7, 5, 3, 2], [97, 1, 1, 1], [13, 13, 13]]
     for case in cases:
-        order = spark.range(1).select(schedule(case, F.lit(0), F.lit(sum(case)))["lane"]).first()[0]
+        order = [turn.lane for turn in sorted(schedule(spark, case, sum(case)).collect())]
         assert len(order) == sum(case)
         assert greatest_deviation(order, dict(enumerate(case))) < 1
 
 
-@pytest.mark.parametrize("tickets", [[9001, 4999, 1013, 997, 101, 53], [300, *range(7, 30)]])
-def test_spans_fit_together_as_if_scheduled_slot_by_slot(spark, tickets):
+@pytest.mark.parametrize(
+    ("tickets", "span"),
+    [
+        ([9001, 4999, 1013, 997, 101, 53], 17),
+        ([300, *range(7, 30)], 17),
+        ([6_000_000, 3_999_000, 999, 1], 100),
+        ([10_000, *range(1, 400)], 300),
+    ],
+)
+def test_spans_fit_together_as_if_scheduled_slot_by_slot(spark, tickets, span):
     total, served, expected = sum(tickets), [0] * len(tickets), []
     for slot in range(1700):
         released = [n for n, own in enumerate(tickets) if served[n] * total // own <= slot]
         lane = min(released, key=lambda n: -(-(served[n] + 1) * total // tickets[n]))
         expected.append((slot, lane, served[lane]))
         served[lane] += 1
-    turns = F.inline(schedule(tickets, F.col("id"), F.col("id") + 17))
-    assert sorted(spark.range(0, 1700, 17).select(turns).collect()) == expected
+    assert sorted(schedule(spark, tickets, 1700, span).collect()) == expected
 
 
 def test_a_long_stream_does_not_drift_from_the_weights(spark):
@@ -100,3 +109,11 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert mix_sources(corpus(spark, {})).isEmpty()
+
+
+def test_the_report_has_every_document_in_proportion_to_the_roots(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents").select("doc_id", "source").collect()
+    rows = stream(queries.mixed_stream(spark, sample_dir))
+    roots = {name: Fraction(n**0.5) for name, n in Counter(doc.source for doc in docs).items()}
+    assert {(row.doc_id, row.source) for row in rows} == set(map(tuple, docs))
+    assert greatest_deviation([row.source for row in rows], roots) < 1
