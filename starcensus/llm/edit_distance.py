@@ -18,17 +18,21 @@ from starcensus.llm.documents import bind, indexes
 MAX_EDITS = 30
 
 
-def within_edits(left: Column, right: Column, max_edits: int) -> Column:
+def within_edits(
+    left: Column, right: Column, max_edits: int, allowed: Column | None = None
+) -> Column:
     """Whether so many insertions, deletions or substitutions of code points make two texts equal.
 
     Equal beginnings and ends cost no edits, so the band runs only over what lies between them.
+    ``allowed`` sets a lower limit for some rows.
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}")
+    limit = max_edits if allowed is None else allowed
 
     def compare(pair: Column) -> Column:
         characters = F.transform(pair, lambda text: F.regexp_extract_all(text, F.lit("(?s)."), 0))
-        return bind(characters, lambda both: _banded(both[0], both[1], max_edits)) <= max_edits
+        return bind(characters, lambda both: _banded(both[0], both[1], max_edits)) <= limit
 
     cores = bind(_reversed_rest(F.array(left, right)), _reversed_rest)
     return (F.abs(F.length(left) - F.length(right)) <= max_edits) & bind(cores, compare)

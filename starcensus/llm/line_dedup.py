@@ -34,6 +34,7 @@ _PLACE = [*IDENTITY, "position"]
 _BY_PLACE = ", ".join(_PLACE)
 
 # Shorter lines, such as "He is in." and "It is in.", come within two edits of each other by chance.
+# They are allowed fewer.
 MIN_CHARS = 16
 
 # Segment widths are rounded down to a multiple of this, so that most lines probe one index only.
@@ -50,8 +51,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS)
     """Remove every line that is within ``max_edits`` edits of an earlier line of the corpus.
 
     Lines end at ``\\n``. Earlier means a smaller ``doc_id``, or further up in the same document,
-    and is judged on the input. A line of under ``min_chars`` code points matches only its exact
-    copies, and a line without a word always stays.
+    and is judged on the input. If even the longer of two lines has under ``min_chars`` code points,
+    one edit less is allowed for every ``max_edits + 1`` that it lacks, or part of that. A line
+    without a word always stays. Lines of any length are compared whole, and an empty table stays
+    empty.
 
     Returns every row with all its columns, the new ``text``, and the longs ``n_lines`` and
     ``n_removed_lines``, which replace columns of those names. A null text stays null and has no
@@ -71,12 +74,26 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS)
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_chars: int = MIN_CHARS,
+    is_scrap: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
-    """Like ``dedup_lines``, but adds no column, and drops the rows that lose all their words."""
+    """Like ``dedup_lines``, but adds no column, and drops the rows that lose all their words.
+
+    ``is_scrap`` is asked about each other row that loses a line, with its text before and after.
+    """
     rows = _with_staying_lines(docs, max_edits, min_chars)
     had_words = F.col("row.text").rlike(WORD).eqNullSafe(True)
-    return unboxed(rows.where(F.isnotnull("positions") | ~had_words), _shortened_row())
+    rows = rows.where(F.isnotnull("positions") | ~had_words)
+
+    def goes(chosen: Column) -> Column:
+        verdict = is_scrap(F.col("row.text"), F.array_join(chosen["lines"], "\n"))
+        return F.when(F.size(chosen["lines"]) < chosen["before"], verdict).otherwise(False)
+
+    if is_scrap is not None:
+        rows = rows.where(~bind(F.col("chosen"), goes))
+    return unboxed(rows, _shortened_row())
 
 
 def _shortened_row() -> Column:
@@ -85,8 +102,8 @@ def _shortened_row() -> Column:
 
 def _with_staying_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Each ``row`` with the ``lines`` that stay, and how many it had ``before``."""
-    if min_chars <= max_edits:
-        raise ValueError("min_chars must exceed max_edits")
+    if _shortest_indexed(max_edits, min_chars) <= max_edits:
+        raise ValueError("min_chars is too small to cut lines into segments for max_edits")
     texts = texts_of(docs).select(*identity(), "text")
     kept = staged(docs.sparkSession, lambda: _kept_positions(texts, max_edits, min_chars))
 
@@ -98,23 +115,29 @@ def _with_staying_lines(docs: DataFrame, max_edits: int, min_chars: int) -> Data
 
     chosen = F.when(F.isnotnull("row.text"), bind(F.split("row.text", "\n"), choose))
     joined = join_by_document(boxed(docs), kept, "left")
-    return joined.withColumn("chosen", chosen).select("row", "positions", "chosen.*")
+    return joined.withColumn("chosen", chosen).select("row", "positions", "chosen", "chosen.*")
 
 
 def _kept_positions(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Per document, the ``positions`` of the lines that are the first of their kind."""
-    firsts = materialize(_first_copies(texts, max_edits, min_chars))
+    shortest = _shortest_indexed(max_edits, min_chars)
+    firsts = materialize(_first_copies(texts, max_edits, shortest))
     members = materialize(_bucket_members(texts, firsts, max_edits))
     entries = members.select(*_PLACE, "line", "length", "signature", F.inline("buckets"))
-    entries = _split_crowds(entries, max_edits, min_chars)
+    entries = _split_crowds(entries, max_edits, shortest)
     return (
         firsts.select(*_PLACE)
-        .join(_near_repeats(entries, max_edits), _PLACE, "left_anti")
+        .join(_near_repeats(entries, max_edits, min_chars), _PLACE, "left_anti")
         .groupBy(*IDENTITY)
         .agg(F.collect_list("position").alias("positions"))
     )
 
 
+def _shortest_indexed(max_edits: int, min_chars: int) -> int:
+    """No shorter line is within reach of another: it is one edit from the shortest allowed one."""
+    return min_chars - max(max_edits - 1, 0) * (max_edits + 1) - 1
+
+
 def _first_copies(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The first place and the index ``keys`` of each distinct line. Only hashes are shuffled."""
     line, length = F.col("line"), F.col("length")
@@ -146,7 +169,12 @@ def _key_and_rest(text: Column, start: Column, wide: Column, segment: int) -> Co
 
 
 def _segment_keys(
-    line: Column, length: Column, max_edits: int, min_chars: int, entry: Callable = _key
+    line: Column,
+    length: Column,
+    max_edits: int,
+    min_chars: int,
+    step: int = _WIDTH_STEP,
+    entry: Callable = _key,
 ) -> Column:
     """An entry for each of the line's own segments, then for the substrings that it probes with.
 
@@ -158,7 +186,7 @@ def _segment_keys(
 
     def width(shorter_by: int) -> Column:
         even = F.floor(F.greatest(length - shorter_by, F.lit(min_chars)) / len(segments))
-        return F.when(even < _WIDTH_STEP, even).otherwise(even - even % _WIDTH_STEP).cast("int")
+        return F.when(even < step, even).otherwise(even - even % step).cast("int")
 
     def key(wide: Column, segment: int, shift: int) -> Column:
         from_end = length - wide * (len(segments) - segment)
@@ -212,14 +240,20 @@ def _bucket_members(texts: DataFrame, firsts: DataFrame, max_edits: int) -> Data
 def _split_crowds(entries: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Replace crowded buckets by finer ones, for as long as that halves their comparisons.
 
-    Lines made from one template share a segment without being near. But if two of them are near,
-    so are their rests without that segment, and these can be partitioned in turn.
+    Lines made from one template share a segment without being near. But if two of them are near, so
+    are their rests without that segment, and these can be partitioned in turn. Finer segments are
+    as wide as can be, and buckets of nothing but probes are dropped. Then even variants that are
+    only just too far apart fall into buckets of a third the size, with no more entries than before.
     """
-    columns, settled = entries.columns, []
+    columns, settled, step = entries.columns, [], _WIDTH_STEP
     entries = entries.selectExpr("*", "line AS core", "key AS segment")
     while not (crowded := entries.where(F.col("size") > BLOCK_LINES)).isEmpty():
-        finer = materialize(_finer_entries(crowded, max_edits, min_chars))
-        sizes = finer.groupBy("key", "size", "finer").count()
+        finer = materialize(_finer_entries(crowded, max_edits, min_chars, step))
+        sizes = (
+            finer.groupBy("key", "size", "finer")
+            .agg(F.count("*").alias("count"), F.bool_or("indexed").alias("is_used"))
+            .where("is_used")
+        )
         gaining = materialize(
             sizes.groupBy("key", "size")
             .agg(F.sum(F.pow("count", 2)).alias("comparisons"))
@@ -234,14 +268,14 @@ def _split_crowds(entries: DataFrame, max_edits: int, min_chars: int) -> DataFra
             join_lookup(finer.drop("key", "size"), shared, ["finer"], spread_by=_BY_PLACE)
             .withColumnsRenamed({"finer": "key", "count": "size"})
         )
-        min_chars = max_edits + 1
+        min_chars, step = max_edits + 1, 1
     return reduce(DataFrame.union, (part.select(*columns) for part in [*settled, entries]))
 
 
-def _finer_entries(crowded: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _finer_entries(crowded: DataFrame, max_edits: int, min_chars: int, step: int) -> DataFrame:
     """Take the shared segment, and the ends that all have in common, out of each ``core``."""
     core, rest, needed = F.col("core"), F.col("rest"), max_edits + 1
-    cuts = bind(core, lambda c: _segment_keys(c, F.length(c), max_edits, min_chars, _key_and_rest))
+    cuts = _segment_keys(core, F.length(core), max_edits, min_chars, step, _key_and_rest)
     own_cuts = F.filter(cuts, lambda cut: cut["key"] == F.col("segment"))
     rests = crowded.withColumn("rest", F.explode(own_cuts["rest"]))
     ends = (
@@ -254,16 +288,17 @@ def _finer_entries(crowded: DataFrame, max_edits: int, min_chars: int) -> DataFr
         .where("spare >= 0")
         .selectExpr("key", "least(head, spare) AS head", "least(head + tail, spare) AS both")
     )
-    segments = bind(core, lambda c: _segment_keys(c, F.length(c), max_edits, needed))
+    segments = bind(core, lambda c: _segment_keys(c, F.length(c), max_edits, needed, step=1))
     return (
         join_lookup(rests, ends, ["key"], spread_by=_BY_PLACE)
         .withColumn("core", F.substring(rest, F.col("head") + 1, F.length(rest) - F.col("both")))
-        .withColumn("segment", F.explode(segments))
+        .select("*", F.posexplode(segments).alias("nth", "finer_segment"))
+        .withColumns({"segment": F.col("finer_segment"), "indexed": F.col("nth") <= max_edits})
         .select(*crowded.columns, F.xxhash64("key", "segment").alias("finer"))
     )
 
 
-def _near_repeats(entries: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(entries: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The places of the lines that meet an earlier line within reach in some bucket.
 
     A line first meets its own block of each bucket. That settles ordinary buckets, and nearly all
@@ -271,12 +306,14 @@ def _near_repeats(entries: DataFrame, max_edits: int) -> DataFrame:
     """
     entries = entries.withColumn("blocks", F.ceil(F.col("size") / BLOCK_LINES))
     entries = entries.withColumn("block", F.pmod(F.xxhash64(*_PLACE), "blocks"))
+    lacking = F.greatest(min_chars - F.greatest("ours.length", "theirs.length"), F.lit(0))
+    allowed = max_edits - F.ceil(lacking / (max_edits + 1))
     is_earlier_neighbour = F.expr(
         f"""(theirs.doc, theirs.variant, theirs.position) < (ours.doc, ours.variant, ours.position)
         AND (ours.indexed OR theirs.indexed)
         AND abs(ours.length - theirs.length) <= {max_edits}
         AND coalesce(bit_count(ours.signature ^ theirs.signature), 0) <= {4 * max_edits}"""
-    ) & within_edits(F.col("ours.line"), F.col("theirs.line"), max_edits)
+    ) & within_edits(F.col("ours.line"), F.col("theirs.line"), max_edits, allowed)
 
     def repeats(visitors: DataFrame) -> DataFrame:
         meet = F.expr("ours.key = theirs.key AND ours.block = theirs.block") & is_earlier_neighbour

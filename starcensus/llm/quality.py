@@ -2,7 +2,8 @@
 
 Statistics and rules are Spark expressions on one row, so judging a corpus is a single scan with no
 shuffle and no Python. A null text has no words and fails the fixed limits. Every row is judged by
-itself, whatever its id, so repeated rows get the same verdict. Texts of any length are read whole.
+itself, whatever its id, so repeated rows get the same verdict. Texts of any length are read whole,
+and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -62,6 +63,17 @@ def keep_good(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return _assessed(spread(docs), rules).where("kept").select("row.*")
 
 
+def breaks_limits(text: Column) -> Column:
+    """Whether a text has too few words or too many repeats, without the other statistics."""
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return bind(words, lambda bound: _breaks_limits(F.size(bound), _repeat_words(bound)))
+
+
+def _breaks_limits(words: Column, repeats: Column) -> Column:
+    words, repeats = words.cast("long"), repeats.cast("long")
+    return (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
+
+
 def text_statistics(text: Column) -> Column:
     """Counts over a whole text, as a struct of longs."""
 
@@ -152,7 +164,7 @@ def _assessed(docs: DataFrame, rules: DecisionList) -> DataFrame:
         F.explode(F.array(text_statistics(text_or_empty()))).alias("statistics"),
     )
     words, repeats = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
-    base_failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
+    base_failed = _breaks_limits(words, repeats)
     features = _features(F.col("statistics"))
     return (
         measured.withColumns({"base_failed": base_failed, "features": features})

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from starcensus.llm import line_dedup
+from starcensus.llm import line_dedup, queries
 from starcensus.llm.edit_distance import bigram_parity, within_edits
 from starcensus.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.compare import assert_same_rows
@@ -46,7 +48,7 @@ def test_the_banded_distance_equals_the_full_matrix(spark):
 @pytest.mark.parametrize(("max_edits", "block_lines"), [(2, 3), (3, 1024)])
 def test_the_join_equals_comparing_all_lines(cluster, monkeypatch, max_edits, block_lines):
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", block_lines)
-    chance, alphabet, min_chars = random.Random(max_edits), "abcé", 8
+    chance, alphabet, min_chars = random.Random(max_edits), "abcé", 4 * max_edits + 1
     stems = ["".join(chance.choices(alphabet, k=n)) for n in (3, 8, 12, 16, 24, 25, 32, 36, 48, 49)]
     lines = [
         edited(chance, chance.choice(stems), chance.randrange(5), alphabet) for _ in range(480)
@@ -54,8 +56,9 @@ def test_the_join_equals_comparing_all_lines(cluster, monkeypatch, max_edits, bl
     texts = [lines[start : start + 8] for start in range(0, len(lines), 8)]
 
     def is_near(one: str, other: str) -> bool:
-        comparable = min(len(one), len(other)) >= max(min_chars, len(one + other) / 2 - max_edits)
-        return one == other or comparable and distance(one, other) <= max_edits
+        lacking = max(min_chars - max(len(one), len(other)), 0)
+        allowed = max(max_edits - math.ceil(lacking / (max_edits + 1)), 0)
+        return abs(len(one) - len(other)) <= allowed and distance(one, other) <= allowed
 
     stays = [
         not line or not any(is_near(line, earlier) for earlier in lines[:at])
@@ -71,16 +74,33 @@ def test_the_join_equals_comparing_all_lines(cluster, monkeypatch, max_edits, bl
     assert_same_rows(result.select("doc_id", "text").collect(), expected)
 
 
-def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 50)
-    chance, alphabet, largest = random.Random(0), "abcdefghijklmnopqrstuvwxyz", []
-    near_repeats = line_dedup._near_repeats
+@pytest.fixture
+def largest(monkeypatch) -> list[int]:
+    """Gets the size of the fullest bucket whose lines are compared, with blocks of fifty."""
+    sizes, near_repeats = [], line_dedup._near_repeats
 
-    def watched(entries, max_edits):
-        largest.append(entries.agg(F.max("size")).first()[0])
-        return near_repeats(entries, max_edits)
+    def watched(entries, *limits):
+        sizes.append(entries.agg(F.max("size")).first()[0])
+        return near_repeats(entries, *limits)
 
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 50)
     monkeypatch.setattr(line_dedup, "_near_repeats", watched)
+    return sizes
+
+
+def test_variants_of_one_line_are_not_all_compared(spark, largest):
+    chance, stem, lines = random.Random(0), prose(1, 40)[:90], []
+    for n in range(2000):
+        changed = {at: chr(0x4E00 + 3 * n + k) for k, at in enumerate(chance.sample(range(90), 3))}
+        lines.append("".join(changed.get(at, letter) for at, letter in enumerate(stem)))
+    lines += [edited(chance, line, 2, "xyz") for line in lines[:100]]
+    kept = drop_repeated_lines(documents(spark, enumerate(lines)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(2000))
+    assert largest[0] <= 50
+
+
+def test_lines_from_one_template_are_not_all_compared(spark, largest):
+    chance, alphabet = random.Random(0), "abcdefghijklmnopqrstuvwxyz"
     names = ["".join(chance.choices(alphabet, k=18)) for _ in range(1000)]
     names += [edited(chance, name, 2, alphabet) for name in names[:300]]
     lines = [f"This made-up page was last changed by {name}, who thanks you." for name in names]
@@ -95,8 +115,10 @@ def test_short_near_copies_go_unless_chance_could_explain_them(spark):
         "The ferry leaves at seven.": "Tho ferry leaves at sevem.",
         "Mind the wet paint on the stairs": "Mind the wet paint on the stair",
         "Closed on Monday": "Clozed on Mondey",
+        "Open on Sundays": "Opan on Sundays!",
+        "Keep to left": "Keep to left.",
     }
-    staying = [*near, "He is in.", "It is in."]
+    staying = [*near, "He is in.", "It is in.", "Come in, Anna", "Come on, Anne"]
     kept = drop_repeated_lines(documents(spark, enumerate([*staying, *near.values()])))
     assert [row.text for row in sorted(kept.collect())] == staying
 
@@ -120,3 +142,16 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
+
+
+def test_the_report_leaves_no_line_twice_and_removes_only_near_ones(spark, sample_dir):
+    def lines_of(rows) -> list[str]:
+        return [line for row in rows.collect() for line in row.text.split("\n") if line.strip()]
+
+    given = lines_of(queries.read_table(spark, sample_dir, "documents"))
+    kept = lines_of(queries.deduplicated_lines(spark, sample_dir))
+    assert len(kept) == len(set(kept)) < len(given)
+    for line in sorted(set(given) - set(kept), key=len):
+        ends = (other for other in set(given) - {line} if abs(len(other) - len(line)) <= 2)
+        alike = (other for other in ends if (Counter(other) - Counter(line)).total() <= 2)
+        assert any(distance(line, other) <= 2 for other in alike)
