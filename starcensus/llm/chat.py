@@ -125,6 +125,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     A null text or role reads as empty. Null turn numbers come last. Rows that tie on a turn number
     are all turns, ordered by role and text, which usually makes the conversation invalid. Rows
     without ``conv_id`` form one conversation. Texts are never cut, and other columns are ignored.
+    An empty table gives an empty one.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     # As a struct, a null id equals itself, so the join can use the partitions of the grouping.

@@ -1,14 +1,15 @@
 """Finding faults in conversations, and mending their turn order with the cheapest edits.
 
-A row's *fault* is the first that holds: ``blank`` (only white space), ``duplicate`` (its role and text
-came earlier in the conversation) or ``truncated`` (it does not end in ``.``, ``!`` or ``?``). Roles
-count by their initial. A mended conversation is empty, or an optional system turn and then pairs of a
-user and an assistant turn. Keeping a row is free, giving it another role or inserting an empty turn
-costs 2, and deleting costs 3. Blank and duplicate rows must go; a truncated one that stays adds 1.
-
-One conversation may hold much of the table. The rows are therefore sorted once and cut into parts of
-bounded size, which are searched side by side on one character per row. Only the costs of a part's
-few alternatives meet in one place, to choose among them.
+A row's *fault* is the first that holds: ``blank`` (only white space), ``duplicate`` (its role and
+text came earlier in the conversation) or ``truncated`` (it does not end in ``.``, ``!`` or ``?``).
+Roles count by their initial. A mended conversation is empty, or an optional system turn and then
+pairs of a user and an assistant turn. Keeping a row is free, giving it another role or inserting an
+empty turn costs 2, and deleting costs 3. Blank and duplicate rows must go; a truncated one that
+stays adds 1.
+
+One conversation may hold much of the table. The rows are therefore sorted once and cut into parts
+of bounded size, which are searched side by side on one character per row. Only the costs of a
+part's few alternatives meet in one place, to choose among them.
 """
 
 from __future__ import annotations
@@ -43,11 +44,11 @@ END"""
 def repair_conversations(turns: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """One row for each edit of the cheapest repair; of equally cheap ones, the ASCII-least.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The result
-    has ``conv_id``, an ascending ``step`` with gaps, the ``edit`` (D, I, K or R), its ``cost`` and
-    the ``role`` and ``text`` after it. Except for an insert, it also has the row's ``turn``,
-    ``given_role`` and ``fault``, and whether it was ``illegal`` after the row before it. The mended
-    conversations are the rows whose edit is not D.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The
+    result has ``conv_id``, an ascending ``step`` with gaps, the ``edit`` (D, I, K or R), its
+    ``cost`` and the ``role`` and ``text`` after it. Except for an insert, it also has the row's
+    ``turn``, ``given_role`` and ``fault``, and whether it was ``illegal`` after the row before it.
+    The mended conversations are the rows whose edit is not D.
 
     Rows are taken by turn, nulls first, and then by role and text. A null role or text is empty,
     and the rows without a ``conv_id`` are one conversation. A repeated row is a duplicate. Texts of
@@ -65,11 +66,11 @@ def repair_conversations(turns: DataFrame, part_rows: int = PART_ROWS) -> DataFr
 
 
 def repair_report(edits: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
-    """Per conversation: missing turn numbers, faults, the repair's cost and ``audit``, and a digest.
+    """Per conversation: gaps in its turns, faults, the repair's cost and ``audit``, a digest.
 
-    ``repaired_sha256`` is that of the mended turns as ``role:text`` lines. A digest cannot be split,
-    so one task streams each conversation's texts. Ids in ``conversations`` that have no rows are
-    reported too, as empty.
+    ``repaired_sha256`` is that of the mended turns as ``role:text`` lines. A digest cannot be
+    split, so one task streams each conversation's texts. Ids in ``conversations`` that have no rows
+    are reported too, as empty.
     """
     counts = {
         "gaps": "try_add(try_subtract(max(turn), min(turn)), 1 - count(DISTINCT turn))",

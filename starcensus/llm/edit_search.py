@@ -1,8 +1,8 @@
 """The cheapest edits that make a sequence of roles legal, by iterative-deepening A*.
 
 A row is one character: its role's initial, or ``?`` for another role. Upper case, or ``!``, marks a
-truncated text, and ``-`` a row that must go. A *script* is a string of edit initials: Delete, Insert,
-Keep and Rerole. Legal role initials are ``(s?(ua)+)?``.
+truncated text, and ``-`` a row that must go. A *script* is a string of edit initials: Delete,
+Insert, Keep and Rerole. Legal role initials are ``(s?(ua)+)?``.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def chain(parts: Sequence[Sequence[tuple[str, str, int]]]) -> Iterator[int]:
 
 
 class _Search:
-    """A node is the number of rows dealt with and the state. Only a closing part ends in inserts."""
+    """A node is the number of rows done and the state. Only a closing part can end in inserts."""
 
     def __init__(self, rows: str, goals: str, closes: bool) -> None:
         self._rows, self._goals, self._closes = rows, goals, closes

@@ -112,6 +112,8 @@ def score_documents(
 
     A filter of up to ``max_broadcast_bytes`` is sent to every worker. A larger one stays in its
     shards and the probes travel instead, with the very same results.
+
+    Columns besides ``doc_id`` and ``text`` are ignored, and an empty table gives an empty one.
     """
 
     def steps() -> DataFrame:

@@ -1,7 +1,8 @@
 """Ranked lexical search: an inverted index in shards, and each query's exact best documents.
 
-Terms are the runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. The score
-is BM25 with k1 = 1.2 and b = 0.25 in integers, so that no order of summing can change a ranking::
+Terms are the runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. The
+score is BM25 with k1 = 1.2 and b = 0.25 in integers, so that no order of summing can change a
+ranking::
 
     weight = floor(1000 * ln((2 N + 2) / (2 df + 1)))
     m      = 75 + (25 * n * N) div L
@@ -37,14 +38,7 @@ from starcensus.llm.batches import (
     split_words,
 )
 from starcensus.llm.documents import staged, text_or_empty, texts_of
-from starcensus.llm.range_maximum import (
-    DOC_BITS,
-    SHARD_DOCS,
-    Hits,
-    Leaders,
-    PostingLists,
-    search_shard,
-)
+from starcensus.llm.range_maximum import DOC_BITS, SHARD_DOCS, Leaders, PostingLists, search_shard
 from starcensus.operators.joins import fits_broadcast, join_lookup
 from starcensus.operators.ranking import top_per_group
 from starcensus.sources.scratch import materialize, scratch_path
@@ -71,7 +65,7 @@ _TERM_BYTES = np.array(
 
 
 class _Block(NamedTuple):
-    """Some queries: their keys, and a ``query``, ``term`` and ``weight`` for each of their terms."""
+    """The keys of some queries, and a ``query``, ``term`` and ``weight`` for each term."""
 
     keys: np.ndarray
     query: np.ndarray
@@ -99,10 +93,10 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 def search_index(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """``item_id``, ``rank``, ``doc_id`` and ``score`` of each query's ``k`` best documents.
 
-    ``queries`` have an ``item_id`` and a ``text``; other columns are ignored. A term counts as often
-    as the query has it. Only positive scores are returned, so a null or empty text, an empty index
-    and an empty table give no rows. Equal scores rank by ascending ``doc_id``, null last. A repeated
-    query row is answered once, and different texts under one id are ranked apart.
+    ``queries`` have an ``item_id`` and a ``text``; other columns are ignored. A term counts as
+    often as the query has it. Only positive scores are returned, so a null or empty text, an empty
+    index and an empty table give no rows. Equal scores rank by ascending ``doc_id``, null last. A
+    repeated query row is answered once, and different texts under one id are ranked apart.
     """
     if k < 1:
         raise ValueError("k must be positive")

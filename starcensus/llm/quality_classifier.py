@@ -226,9 +226,10 @@ def _line_shapes(texts: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = flat_bytes(lines)
     n_lines, span = np.bincount(doc, minlength=n_docs), len(lines) + 1
     kinds = doc * span + pc.dictionary_encode(lines).indices.to_numpy()
+    n_bytes = np.bincount(doc, np.diff(offsets), n_docs)
     closed = np.isin(data[offsets[1:] - 1], list(b".!?"))
     return {
-        "line_length": np.log2(1 + _ratio(np.bincount(doc, np.diff(offsets), n_docs), n_lines)) / 14,
+        "line_length": np.log2(1 + _ratio(n_bytes, n_lines)) / 14,
         "distinct_lines": _ratio(_distinct(kinds, span, n_docs), n_lines),
         "closed_lines": _ratio(np.bincount(doc, closed, n_docs), n_lines),
     }

@@ -64,6 +64,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
     Fingerprints link if at most ``max_distance`` bits differ, and a group is all that links reach.
     Its id is its least ``doc_id``; null ids count last. Repeated rows each get their result.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

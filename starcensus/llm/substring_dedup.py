@@ -65,7 +65,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     Per row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` of ``(start, stop)`` in bytes,
     the ``kept`` bytes, and those as ``text``, where U+FFFD stands for a character that was cut. A
     null text is empty. Rows with equal id and text are one document and get one result. Other rows
-    that share an id are ordered by a hash of their text, and null ids come last.
+    that share an id are ordered by a hash of their text, and null ids come last. Texts of any
+    length are searched whole, other columns are ignored, and an empty table gives an empty one.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -31,7 +31,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     ``tokenizer_file`` is a byte-level BPE tokenizer in the JSON form of the ``tokenizers`` library,
     on the machine that submits the job. Counts equal that library's: a special token's string is
     one token, and nothing is added or cut off, however long the text. A null text is empty and has
-    no tokens. Every row is counted by itself, whatever its id.
+    no tokens. Every row is counted by itself, whatever its id. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
     texts = texts_of(docs).select(

@@ -53,7 +53,8 @@ def best_repair(rows: list[tuple[str, str]]) -> tuple[int, str, list[str]]:
 def plain_report(turns: list[tuple], more_ids: tuple = ()) -> list[tuple]:
     conversations = {conv_id: [] for conv_id in more_ids}
     for conv_id, turn, role, text in turns:
-        conversations.setdefault(conv_id, []).append((turn is not None, turn, role or "", text or ""))
+        row = turn is not None, turn, role or "", text or ""
+        conversations.setdefault(conv_id, []).append(row)
     report = []
     for conv_id, found in conversations.items():
         rows = [row[2:] for row in sorted(found, key=lambda row: (row[0], row[1] or 0, *row[2:]))]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starcensus.llm import chat
 from starcensus.llm.chat import INSTRUCTION_TEMPLATE, Role, format_chats, parse_turns, whole_chats
-from starcensus.llm.queries import chat_digests
-from tests.llm.corpus import assert_native, table
+from starcensus.llm.queries import chat_digests, formatted_chats
+from tests.llm.corpus import assert_equals_sql, assert_native, table
 
 TURNS = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
@@ -73,3 +73,7 @@ def test_a_template_that_could_not_be_read_back_is_refused(role):
 
 def test_an_empty_table(spark):
     assert chat_digests(table(spark, [], TURNS)).isEmpty()
+
+
+def test_the_report_equals_its_sql(spark, sample_dir):
+    assert_equals_sql(formatted_chats(spark, sample_dir), "chat_digests", sample_dir)

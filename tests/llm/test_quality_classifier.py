@@ -78,9 +78,8 @@ def test_every_odd_row_gets_the_score_that_it_gets_alone(spark, model):
 def test_unusable_labels_teach_nothing(spark):
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")])
     labels = table(spark, [(1, 0), (1, 1), (2, None), (3, 7), (None, 1), (9, 1)], LABELS)
-    assert {score for _, score in score_quality(docs, train_classifier(docs, labels)).collect()} == {
-        0.5
-    }
+    scored = score_quality(docs, train_classifier(docs, labels))
+    assert {row.score for row in scored.collect()} == {0.5}
 
 
 def test_the_sample_keeps_to_both_bounds_however_the_rows_lie(spark, monkeypatch):
@@ -109,5 +108,5 @@ def test_held_out_labels_language_and_source_do_not_show_in_a_score(spark, sampl
     flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     docs.drop("lang", "source").write.parquet(str(tmp_path / "documents.parquet"))
-    given, changed = (queries.quality_scores(spark, str(f)).collect() for f in (sample_dir, tmp_path))
+    given, changed = (queries.quality_scores(spark, at).collect() for at in (sample_dir, tmp_path))
     assert sorted(given) == sorted(changed) and len(given) == docs.count()
