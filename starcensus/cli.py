@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcensus.jobs import (
+    archive,
     crawl,
     deploy,
     enrichment,
@@ -26,12 +27,13 @@ from starcensus.jobs import (
 from starcensus.operators.search import RESULTS_SHOWN
 from starcensus.operators.summaries import catalog_stats
 from starcensus.plans.registry import named_queries
+from starcensus.schemas import REPOS
 from starcensus.scope import BAND_EDGES, FIRST_DAY, RESULT_CAP, STAR_CEILING, Scope
 from starcensus.session import build_session
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.versions import current_release
 from starcensus.streaming import ingest, monitors, sightings
-from starcensus.streaming.runner import POLL_S, StreamOptions
+from starcensus.streaming.runner import POLL_S, RETAIN_S, StreamOptions
 
 Args = argparse.Namespace
 
@@ -68,6 +70,10 @@ OPTIONS = {
     "--language": {"default": ""},
     "--topic": {"action": "append", "default": [], "help": "a required topic; may be repeated"},
     "--top": {"type": int, "default": RESULTS_SHOWN, "help": "matches to return"},
+    "--no-total": {"action": "store_true", "help": "stop reading as soon as the page is full"},
+    "--into": {"required": True, "help": "a new folder to write to"},
+    "--since": {"type": int, "default": 0, "help": "the catalog version that the copy has"},
+    "--retain": {"type": float, "default": RETAIN_S, "help": "seconds to keep superseded versions"},
     "--follow": {"action": "store_true", "help": "keep waiting for new files"},
     "--poll": {"type": float, "default": POLL_S, "help": "seconds between looks for new files"},
     "--max-runtime": {"type": float, "help": "stop cleanly after this many seconds"},
@@ -78,13 +84,15 @@ OPTIONS = {
 }
 
 _SCOPE = "--min-stars --max-stars --first-day --last-day"
-_STREAM = "--follow --poll --max-runtime --files-per-batch --format"
+_STREAM = "--follow --poll --max-runtime --files-per-batch --retain --format"
 
 # Each stream, and the folders that it takes, in order.
 STREAMS = {
     ingest.stream_enumerate: "landing catalog",
     ingest.stream_enrich: "landing catalog",
     ingest.stream_crawl: "landing catalog",
+    ingest.stream_catalog_changes: "landing catalog",
+    ingest.stream_crawl_frontier: "landing catalog",
     sightings.stream_facet_totals: "hits catalog state",
     sightings.stream_top_repos: "hits catalog state",
     sightings.stream_band_crossings: "hits state",
@@ -151,11 +159,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("export-index", _export_index, "--catalog --out")
     add("export-shards", _export_shards, f"--catalog --out {_SCOPE} --parts")
     add("release", _release, "--out")
-    add("search", _search, "--index --text --language --topic --top")
+    add("search", _search, "--index --text --language --topic --top --no-total")
     add("stats", _stats, "--catalog")
     add("sql", _sql, "statement --catalog --save")
     add("query", _query, "name --data --save")
     add("show", _show, "table --folder --save")
+    add("changes", _changes, "--catalog --since --save")
+    add("compact", _compact, "--catalog --into")
+    add("compact-log", _compact_log, "--landing --catalog --into --format")
     add("superseded", _superseded, "--folder")
     for stream, folders in STREAMS.items():
         options = " ".join(f"--{folder}" for folder in folders.split())
@@ -288,9 +299,8 @@ def _release(spark: SparkSession, args: Args) -> str:
 
 def _search(spark: SparkSession, args: Args) -> DataFrame:
     """Search an exported index."""
-    return search_index.search_index(
-        spark, args.index, args.text, args.language, args.topic, args.top
-    )
+    find = search_index.first_page if args.no_total else search_index.search_index
+    return find(spark, args.index, args.text, args.language, args.topic, args.top)
 
 
 def _stats(spark: SparkSession, args: Args) -> DataFrame:
@@ -315,6 +325,24 @@ def _show(spark: SparkSession, args: Args) -> DataFrame:
     return folder.read(folder.table(args.table))
 
 
+def _changes(spark: SparkSession, args: Args) -> DataFrame:
+    """Show the rows that bring a copy of the catalog up to the current version."""
+    catalog = Catalog.existing(spark, args.catalog)
+    return crawl.changed_since(catalog, args.since).withColumn("version", F.lit(catalog.version))
+
+
+def _compact(spark: SparkSession, args: Args) -> DataFrame:
+    """Write a catalog's live rows and saved progress to a new folder."""
+    compacted = archive.compact_catalog(spark, args.catalog, args.into)
+    return archive.storage_report(compacted, REPOS, "stars")
+
+
+def _compact_log(spark: SparkSession, args: Args) -> DataFrame:
+    """Archive the landed responses that still count, given the catalog from before them."""
+    kept = archive.compact_fetch_log(spark, args.landing, args.catalog, args.into, args.format)
+    return kept.groupBy("source").count()
+
+
 def _superseded(spark: SparkSession, args: Args) -> str:
     """List the data folders that the current version no longer needs."""
     return "\n".join(Catalog.existing(spark, args.folder).superseded())
@@ -328,6 +356,7 @@ def _streamed(stream: Callable, folders: str) -> Callable[[SparkSession, Args],
             max_runtime_s=args.max_runtime,
             files_per_batch=args.files_per_batch,
             file_format=args.format,
+            retain_s=args.retain,
         )
         paths = [getattr(args, folder) for folder in folders.split()]
         stream(spark, *paths, options)

@@ -6,21 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcensus.functions.numbers import total
-from starcensus.jobs.listing import finished_windows, record_split_windows
-from starcensus.operators import responses
-from starcensus.operators.fetch_stats import RETRY_COUNTERS, retry_stats
-from starcensus.operators.joins import matching, unseen
-from starcensus.operators.merge import replay, touched_by
+from starcensus.jobs.listing import checkpoint_changes
+from starcensus.jobs.replaying import CHANGE_FEED, Replay
+from starcensus.operators import responses, serials
+from starcensus.operators.fetch_stats import WAS_RETRIED, retry_stats
+from starcensus.operators.joins import matching
+from starcensus.operators.ranking import latest
+from starcensus.operators.responses import IS_ENRICH, IS_RATE_LIMIT, IS_SERVER_ERROR
 from starcensus.operators.run_ledger import run_ledger
 from starcensus.operators.summaries import catalog_stats
-from starcensus.schemas import FETCH_LOG, QUARANTINE, REPOS, Table
+from starcensus.schemas import FETCH_LOG, QUARANTINE, REPOS, Table, by_serial
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import read_landed
+from starcensus.sources.landing import read_landed, read_new
 from starcensus.sources.scratch import materialize, materialize_result, temporary_scratch
+from starcensus.sources.tables import Upserts
 
-# Every applied log row without its body. It is late if a greater seq had been applied before it.
-_ATTEMPT = {name: kind for name, kind in FETCH_LOG.columns.items() if name != "body"}
-APPLIED = Table("applied", {**_ATTEMPT, "late": "boolean"}, key=("seq",))
+APPLIED = serials.interval_set("applied")
+
+# A backoff depends on the errors before it, which may land later. So its seconds cannot be a
+# running counter, and the attempts that were followed by a wait are kept, without their bodies.
+WAITS = Table(
+    "waits",
+    {name: kind for name, kind in FETCH_LOG.columns.items() if name != "body"},
+    key=("seq",),
+    partition_by=by_serial("seq"),
+)
+
+_COUNTED = {
+    "server_errors": f"{IS_ENRICH} AND {IS_SERVER_ERROR}",
+    "rate_limit_hits": f"{IS_ENRICH} AND {IS_RATE_LIMIT}",
+    "retries": f"{IS_ENRICH} AND {WAS_RETRIED}",
+    "late_rows": "seq < last_seq",
+}
 
 
 def crawl_catalog(
@@ -32,28 +49,28 @@ def crawl_catalog(
 ) -> Catalog:
     """Apply the log rows that have not been applied yet, up to ``until_seq`` if given.
 
-    They are taken in ``seq`` order. A row whose file lands after later rows were applied is not
-    lost: it takes effect when it arrives, and the report counts it as late.
+    The catalog ends up as if all rows so far had been applied in ``seq`` order, however their files
+    landed. The report counts a row as late if a greater ``seq`` was applied before it. Files that
+    an earlier run has read to their end are not opened again.
     """
     catalog = Catalog(spark, catalog_dir)
-    log = read_landed(spark, landing_dir, file_format=file_format)
-    if until_seq is not None:
-        log = log.where(F.col("seq") <= until_seq)
     with temporary_scratch(spark):
-        store_log(catalog, materialize(responses.decode(unapplied(catalog, log))))
-        record_split_windows(catalog)
+        log, files = read_new(catalog, "crawl", landing_dir, file_format)
+        if until_seq is not None:
+            log, files = log.where(F.col("seq") <= until_seq), {}
+        if files or until_seq is not None:
+            store_log(catalog, materialize(responses.decode(unapplied(catalog, log))), files)
     return catalog
 
 
 def crawl_report(catalog: Catalog) -> DataFrame:
     """One row: the catalog's size and progress, the metadata service's troubles, and late rows."""
-    applied = catalog.read(APPLIED)
-    counters = retry_stats(applied).select(F.struct(*(total(n).alias(n) for n in RETRY_COUNTERS)))
-    late_rows = applied.select(F.count_if("late"))
+    counts = {name: F.lit(catalog.progress.get(name, 0)).cast("bigint") for name in _COUNTED}
+    waited = retry_stats(catalog.read(WAITS)).select(total("retry_wait_s"))
     return (
         catalog_stats(catalog.repos(), catalog.windows())
-        .withColumns({"counters": counters.scalar(), "late_rows": late_rows.scalar()})
-        .select("total_repos", "enriched", "windows_done", "counters.*", "late_rows")
+        .select("total_repos", "enriched", "windows_done")
+        .withColumns(counts | {"retry_wait_s": waited.scalar()})
     )
 
 
@@ -70,31 +87,61 @@ def report_runs(
     return materialize_result(spark, ledger)
 
 
+def changed_since(catalog: Catalog, version: int) -> DataFrame:
+    """From the change feed, what a copy of the catalog at a version must upsert to be current."""
+    if not catalog.is_current(CHANGE_FEED):
+        raise ValueError("this catalog keeps no change feed")
+    writes = catalog.read_since(CHANGE_FEED, version).where(F.col("version") > version)
+    return REPOS.project(latest(writes, ["repo_id"], ["seq"]))
+
+
 def unapplied(catalog: Catalog, log: DataFrame) -> DataFrame:
     """The rows after the catalog's last applied one, and the earlier ones that it never saw."""
     last_seq = catalog.progress.get("last_seq")
     if last_seq is None:
         return log
     earlier, later = log.where(F.col("seq") <= last_seq), log.where(F.col("seq") > last_seq)
-    missed = materialize(unseen(earlier.select("seq"), catalog.read(APPLIED), "seq"))
+    missed = materialize(serials.absent(earlier, "seq", _applied_near(catalog, earlier)))
     return later if missed.isEmpty() else later.unionByName(matching(earlier, missed))
 
 
-def store_log(catalog: Catalog, decoded: DataFrame) -> None:
-    """Commit decoded, unapplied rows together with the position that they reach."""
+def store_log(catalog: Catalog, decoded: DataFrame, also: Upserts | None = None) -> DataFrame:
+    """Commit decoded, unapplied rows with all that follows from them, and return the touched ids.
+
+    Repositories, checkpoints, quarantine and counters are one version. So no window is ever
+    checkpointed before its repositories are stored, and no row counts twice.
+    """
     last_seq = F.lit(catalog.progress.get("last_seq")).cast("bigint")
-    rows, reached = decoded.agg(F.count("*"), F.greatest(F.max("seq"), last_seq)).first()
-    if not rows:
-        return
-    applied = decoded.withColumn("late", (F.col("seq") < last_seq).eqNullSafe(True))
-    replace, upsert = {}, finished_windows(catalog, decoded)
-    upsert[APPLIED] = APPLIED.project(applied).distinct()
-    upsert[QUARANTINE] = responses.rejected(decoded)
-
-    sightings, answers = responses.sightings(decoded), responses.answers(decoded)
-    if catalog.is_small_change(REPOS, decoded):
-        touched = materialize(touched_by(catalog.repos(), sightings, answers))
-        upsert[REPOS] = replay(touched, sightings, answers)
-    else:
-        replace[REPOS] = replay(catalog.repos(), sightings, answers)
-    catalog.commit(replace, upsert, {"last_seq": reached})
+    counts = (
+        decoded.select("seq", "source", "status", "attempt", last_seq.alias("last_seq"))
+        .distinct()
+        .selectExpr(
+            "max(greatest(seq, last_seq)) AS last_seq",
+            *(f"count_if({condition}) AS {name}" for name, condition in _COUNTED.items()),
+        )
+        .first()
+    )
+    if counts.last_seq is None:
+        if also:
+            catalog.commit(upsert=also)
+        return REPOS.empty(catalog.spark).select("repo_id")
+
+    def bookkeeping() -> Upserts:
+        return {
+            APPLIED: serials.added(decoded, "seq", _applied_near(catalog, decoded)),
+            WAITS: WAITS.project(decoded.where(_COUNTED["retries"])).distinct(),
+            QUARANTINE: responses.rejected(decoded),
+        }
+
+    replay = Replay(catalog, decoded, is_late=counts.late_rows > 0)
+    progress = {name: catalog.progress.get(name, 0) + counts[name] for name in _COUNTED}
+    catalog.commit(
+        upsert=also,
+        progress=progress | {"last_seq": counts.last_seq},
+        steps=[replay.upserts, lambda: checkpoint_changes(catalog, decoded), bookkeeping],
+    )
+    return replay.ids
+
+
+def _applied_near(catalog: Catalog, log: DataFrame) -> DataFrame:
+    return catalog.lookup(APPLIED, serials.blocks_of(log, "seq"))

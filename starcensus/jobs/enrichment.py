@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcensus.operators import queue, responses
-from starcensus.operators.merge import apply_answers
+from starcensus.operators import merge, queue, responses
 from starcensus.schemas import QUARANTINE, REPOS
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import read_landed
 from starcensus.sources.scratch import materialize, temporary_scratch
+from starcensus.sources.tables import Merge, Upserts
 
 
 @dataclass(frozen=True)
@@ -69,12 +69,14 @@ def enrich_catalog(
         decoded = materialize(responses.decode(settling))
         names = taken.select("full_name").distinct()
         answers = responses.latest_answers(decoded).join(names, "full_name", "left_semi")
-        replace, upsert = {}, {QUARANTINE: responses.rejected(decoded)}
-        if limit:
-            answers = materialize(answers)
-        if catalog.is_small_change(REPOS, answers if limit else decoded):
-            upsert[REPOS] = apply_answers(repos, answers, only_changed=True)
-        else:
-            replace[REPOS] = apply_answers(repos, answers)
-        catalog.commit(replace, upsert)
+        catalog.commit(
+            upsert={QUARANTINE: responses.rejected(decoded)},
+            steps=[lambda: answered_repos(catalog, materialize(answers))],
+        )
     return EnrichmentRun(taken, catalog.repos())
+
+
+def answered_repos(catalog: Catalog, answers: DataFrame) -> Upserts:
+    """What to upsert for one answer per name. The bearers are found through the name index."""
+    edits = materialize(merge.answer_edits(catalog.bearers(answers), answers))
+    return {REPOS: Merge(edits, merge.apply_edits)}

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.operators import checkpoints, responses
+from starcensus.operators import checkpoints, merge, responses, visits
 from starcensus.operators.checkpoints import PAGE_OUTLINES
-from starcensus.operators.joins import matching
-from starcensus.operators.merge import PAGE_ORDER, touched_by, upsert_repos
 from starcensus.operators.placement import WindowGrid
 from starcensus.operators.population import in_scope
-from starcensus.operators.ranking import later_than, latest
+from starcensus.operators.visits import VISITED
 from starcensus.operators.window_tree import pending_windows, plan_windows
 from starcensus.schemas import (
     BOUND_COLUMNS,
@@ -25,15 +25,14 @@ from starcensus.schemas import (
 )
 from starcensus.scope import Scope
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import read_landed
+from starcensus.sources.landing import read_new
 from starcensus.sources.scratch import materialize, temporary_scratch
+from starcensus.sources.tables import REMOVED, Merge, Upserts
 
 # Where in the log each repository's listing came from.
 LISTED_AT = Table(
     "listed_at", {"repo_id": "bigint", "seq": "bigint", "position": "int"}, key=("repo_id",)
 )
-# The probes whose splits have been checkpointed, by their place in the log.
-RECORDED_SPLITS = Table("recorded_splits", {"mark_id": "bigint"}, key=("mark_id",))
 DRAINED = Table(
     "drained",
     {**BOUND_COLUMNS, "position": "int", "page": "int", **CORE_COLUMNS},
@@ -46,10 +45,11 @@ def enumerate_catalog(
 ) -> Catalog:
     """Upsert the repositories of all landed search pages, and checkpoint the finished windows.
 
-    Enrichment is left alone, invalid pages go to quarantine, and a rerun changes nothing.
+    Enrichment is left alone, invalid pages go to quarantine, and a rerun parses only new files.
     """
     catalog = Catalog(spark, catalog_dir)
-    store_pages(catalog, read_landed(spark, landing_dir, file_format=file_format))
+    steps = newer_listings, checkpoint_changes
+    _store_new_pages(catalog, "enumerate", landing_dir, file_format, *steps)
     return catalog
 
 
@@ -61,71 +61,42 @@ def checkpoint_listing(
     This is for pages whose repositories are stored by other means. A rerun changes nothing.
     """
     catalog = Catalog(spark, catalog_dir)
-    log = read_landed(spark, landing_dir, file_format=file_format)
-    with temporary_scratch(spark):
-        windows, splits = _checkpointed(catalog, _decoded_pages(log))
-        catalog.commit({CRAWL_WINDOWS: windows}, {RECORDED_SPLITS: splits})
+    _store_new_pages(catalog, "checkpoint", landing_dir, file_format, checkpoint_changes)
     return catalog
 
 
-def store_pages(catalog: Catalog, log: DataFrame) -> None:
-    """Commit the search pages of a landed log to an open catalog, with their checkpoints."""
-    with temporary_scratch(catalog.spark):
-        decoded = materialize(_decoded_pages(log))
-        windows, splits = _checkpointed(catalog, decoded)
-        replace = {CRAWL_WINDOWS: windows}
-        upsert = {QUARANTINE: responses.rejected(decoded), RECORDED_SPLITS: splits}
-
-        repos, sightings = catalog.repos(), responses.sightings(decoded)
-        if catalog.is_small_change(REPOS, decoded):
-            upsert[REPOS] = upsert_repos(touched_by(repos, sightings), sightings)
-        else:
-            replace[REPOS] = upsert_repos(repos, sightings)
-        catalog.commit(replace, upsert)
-
-
-def record_split_windows(catalog: Catalog) -> None:
-    """Checkpoint the stored probes whose halves are finished, so that a resume skips them whole.
-
-    Each is recorded once, since its checkpoint may later be replaced by a newer one. A split gives
-    way to a later visit that drained its window.
-    """
-    outlines, windows = catalog.read(PAGE_OUTLINES), catalog.windows()
-    of_probed = matching(outlines, outlines.where("probe").select(*BOUNDS))
-    states = materialize(checkpoints.window_states(of_probed))
-    finished = checkpoints.split_marks(states, windows)
-    new = materialize(finished.join(catalog.read(RECORDED_SPLITS), "mark_id", "left_anti"))
-    if not new.isEmpty():
-        visits = new.unionByName(checkpoints.leaf_marks(states))
-        last = latest(visits, BOUNDS, ["mark_id"]).where("interior")
-        merged = checkpoints.merge_marks(matching(windows, new.select(*BOUNDS)), last)
-        catalog.commit(upsert={CRAWL_WINDOWS: merged, RECORDED_SPLITS: new})
-
-
-def newer_listings(catalog: Catalog, decoded: DataFrame) -> dict[Table, DataFrame]:
+def newer_listings(catalog: Catalog, decoded: DataFrame) -> Upserts:
     """What to upsert for a part of the log. The greatest ``seq`` wins, whichever part it is in."""
-    sightings = responses.sightings(decoded)
-    newer = materialize(later_than(sightings, catalog.read(LISTED_AT), ["repo_id"], PAGE_ORDER))
-    return {REPOS: upsert_repos(touched_by(catalog.repos(), newer), newer), LISTED_AT: newer}
+    newer = catalog.newer(LISTED_AT, responses.sightings(decoded), merge.PAGE_ORDER)
+    return {REPOS: Merge(merge.listing_edits(newer), merge.apply_edits), LISTED_AT: newer}
 
 
-def finished_windows(catalog: Catalog, decoded: DataFrame) -> dict[Table, DataFrame]:
-    """What to upsert for the windows that a part of the log finishes.
+def checkpoint_changes(catalog: Catalog, decoded: DataFrame) -> Upserts:
+    """What to upsert for the windows that a part of the log visits, and for their ancestors.
 
-    A visit's other pages may have come in earlier parts. A visit that those had already finished
-    is not marked again, since its checkpoint may have been replaced by a newer one.
+    Earlier pages are read for these windows only. The part that finishes a subtree checkpoints all
+    ancestors that it thereby finishes, whether their probes landed before it or with it.
     """
-    new = checkpoints.page_outlines(responses.pages(decoded))
-
-    def marks(outlines: DataFrame) -> DataFrame:
-        return checkpoints.leaf_marks(checkpoints.window_states(outlines))
-
-    earlier = matching(catalog.read(PAGE_OUTLINES), new.select("run_id", "request_key"))
-    finished = marks(new.unionByName(earlier)).subtract(marks(earlier))
-    return {
-        PAGE_OUTLINES: new.dropDuplicates(["seq"]),
-        CRAWL_WINDOWS: latest(finished, BOUNDS, ["mark_id"]),
-    }
+    new = checkpoints.page_outlines(responses.pages(decoded)).dropDuplicates(["seq"])
+    outlines, visited = new, VISITED.empty(catalog.spark)
+    has_history = catalog.is_current(VISITED)
+    if has_history:
+        new = materialize(new)
+        if new.isEmpty():
+            return {}
+        outlines = new.unionByName(catalog.lookup(PAGE_OUTLINES, new.select(*BOUNDS)))
+    summaries = materialize(visits.summarize(checkpoints.window_states(outlines)))
+    if has_history:
+        visited = catalog.read_partitions(VISITED, visits.lineage_keys(summaries))
+        summaries = materialize(visits.with_ancestors(summaries, visited))
+
+    concerned = summaries.select(*BOUNDS).union(visits.halves_of(summaries))
+    windows = catalog.lookup(CRAWL_WINDOWS, concerned)
+    settled = materialize(visits.settle(summaries, visited, windows))
+    marks = settled.where("is_changed").selectExpr(
+        *BOUNDS, "checkpoint.*", f"checkpoint IS NULL AS {REMOVED}"
+    )
+    return {PAGE_OUTLINES: new, VISITED: settled, CRAWL_WINDOWS: marks}
 
 
 def resume_enumeration(
@@ -149,14 +120,19 @@ def resume_enumeration(
     return catalog
 
 
-def _decoded_pages(log: DataFrame) -> DataFrame:
-    return responses.decode(log.where(f"{responses.IS_SEARCH} AND status = 200"))
-
-
-def _checkpointed(catalog: Catalog, decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The checkpoints after all finished visits of a log, and the marks of its finished splits."""
-    outlines, windows = checkpoints.page_outlines(responses.pages(decoded)), catalog.windows()
-    states = materialize(checkpoints.window_states(outlines))
-    splits = materialize(checkpoints.split_marks(states, windows))
-    marks = checkpoints.leaf_marks(states).unionByName(splits)
-    return checkpoints.merge_marks(windows, marks), splits
+def _store_new_pages(
+    catalog: Catalog,
+    reader: str,
+    landing_dir: str,
+    file_format: str,
+    *steps: Callable[[Catalog, DataFrame], Upserts],
+) -> None:
+    with temporary_scratch(catalog.spark):
+        log, files = read_new(catalog, reader, landing_dir, file_format)
+        if files:
+            pages = log.where(f"{responses.IS_SEARCH} AND status = 200")
+            decoded = materialize(responses.decode(pages))
+            catalog.commit(
+                upsert={QUARANTINE: responses.rejected(decoded), **files},
+                steps=[partial(step, catalog, decoded) for step in steps],
+            )

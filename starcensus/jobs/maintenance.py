@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from starcensus.operators import checkpoints, merge
 from starcensus.operators.responses import normalize_hits
 from starcensus.operators.window_tree import completed_subtrees
-from starcensus.schemas import CRAWL_WINDOWS, REPOS, SEARCH_HITS, WINDOW_MARKS, Table
+from starcensus.schemas import BOUNDS, CRAWL_WINDOWS, REPOS, SEARCH_HITS, WINDOW_MARKS
 from starcensus.scope import Scope
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import read_landed
 from starcensus.sources.scratch import materialize
+from starcensus.sources.tables import Merge
 
 
 def migrate_catalog(spark: SparkSession, catalog_dir: str) -> Catalog:
@@ -29,16 +31,18 @@ def migrate_catalog(spark: SparkSession, catalog_dir: str) -> Catalog:
 def merge_hits(spark: SparkSession, hits_dir: str, catalog_dir: str) -> DataFrame:
     """Upsert decoded search items. Returns the written catalog with each row's ``action``."""
     catalog = Catalog(spark, catalog_dir)
-    hits = normalize_hits(read_landed(spark, hits_dir, SEARCH_HITS))
-    repos = catalog.repos()
-    if not catalog.is_small_change(REPOS, hits):
-        return _replace_repos(catalog, merge.upsert_repos(repos, hits, ["hit_id"]))
-    changed = materialize(merge.upsert_repos(merge.touched_by(repos, hits), hits, ["hit_id"]))
-    catalog.commit(upsert={REPOS: changed})
-    actions = changed.select("repo_id", "action")
+    actions = store_hits(catalog, read_landed(spark, hits_dir, SEARCH_HITS))
     return catalog.repos().join(actions, "repo_id", "left").fillna({"action": "kept"})
 
 
+def store_hits(catalog: Catalog, hits: DataFrame) -> DataFrame:
+    """Commit each id's last hit, and return its ``action``: ``inserted`` or ``updated``."""
+    edits = materialize(merge.last_listed(normalize_hits(hits), ["hit_id"]))
+    stored = catalog.fetch(REPOS, edits, ["repo_id"]).withColumn("action", F.lit("updated"))
+    catalog.commit(upsert={REPOS: Merge(edits, merge.apply_edits)})
+    return edits.select("repo_id").join(stored, "repo_id", "left").fillna({"action": "inserted"})
+
+
 def merge_other_catalog(
     spark: SparkSession, other: DataFrame, catalog_dir: str, other_name: str = "other"
 ) -> DataFrame:
@@ -51,11 +55,19 @@ def merge_other_catalog(
 def merge_marks(spark: SparkSession, marks_dir: str, catalog_dir: str) -> DataFrame:
     """Merge later checkpoint writes into the catalog. Returns the written checkpoints."""
     catalog = Catalog(spark, catalog_dir)
-    marks = read_landed(spark, marks_dir, WINDOW_MARKS)
-    catalog.commit(replace={CRAWL_WINDOWS: checkpoints.merge_marks(catalog.windows(), marks)})
+    store_marks(catalog, read_landed(spark, marks_dir, WINDOW_MARKS))
     return catalog.windows()
 
 
+def store_marks(catalog: Catalog, marks: DataFrame) -> DataFrame:
+    """Commit the marked windows, and return each one's ``action`` likewise."""
+    stored = catalog.fetch(CRAWL_WINDOWS, marks.select(*BOUNDS).distinct())
+    catalog.commit(upsert={CRAWL_WINDOWS: checkpoints.merge_marks(stored, marks)})
+    known = stored.selectExpr(*BOUNDS, "'updated' AS action")
+    marked = marks.select(*BOUNDS).distinct()
+    return marked.join(known, list(BOUNDS), "left").fillna({"action": "inserted"})
+
+
 def record_completed_subtrees(
     spark: SparkSession, catalog_dir: str, scope: Scope, done_at: datetime
 ) -> DataFrame:
@@ -70,6 +82,6 @@ def record_completed_subtrees(
 
 def _replace_repos(catalog: Catalog, annotated: DataFrame) -> DataFrame:
     """Store repositories together with a merge's notes on them. Other readers ignore the notes."""
-    table = Table(REPOS.name, dict(annotated.dtypes) | REPOS.columns, REPOS.key)
+    table = replace(REPOS, columns=dict(annotated.dtypes) | REPOS.columns)
     catalog.commit(replace={table: annotated})
     return catalog.read(table)

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.jobs.deploy import deploy_site
-from starcensus.jobs.listing import finished_windows, newer_listings, record_split_windows
+from starcensus.jobs.enrichment import answered_repos
+from starcensus.jobs.listing import checkpoint_changes, newer_listings
 from starcensus.jobs.maintenance import migrate_catalog
 from starcensus.jobs.publish import publish_site
 from starcensus.operators import queue, responses
-from starcensus.operators.merge import apply_answers
-from starcensus.operators.ranking import later_than, latest
-from starcensus.schemas import ECO_COLUMNS, ENRICHMENT_VALUES, QUARANTINE, REPOS, Table
+from starcensus.operators.ranking import latest
+from starcensus.schemas import ECO_COLUMNS, ENRICHMENT_VALUES, QUARANTINE, Table
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.files import Folder
-from starcensus.sources.landing import landed_files, read_files
+from starcensus.sources.landing import read_new
 from starcensus.sources.scratch import materialize, temporary_scratch
-
-_FILE = {"stage": "string", "path": "string", "length": "bigint", "modified": "bigint"}
-READ_FILES = Table("read_files", _FILE, key=tuple(_FILE))
+from starcensus.sources.tables import Upserts
 
 # Each name's last answer. A repository that is listed later finds it here, already decoded.
 LAST_ANSWERS = Table(
@@ -30,8 +29,6 @@ LAST_ANSWERS = Table(
     key=("full_name",),
 )
 
-Changes = tuple[dict[Table, DataFrame], dict[Table, DataFrame]]
-
 _FINISHED = "refresh_finished"
 
 
@@ -67,34 +64,29 @@ def scheduled_refresh(
         if skipped or name in finished:
             continue
         with temporary_scratch(spark):
-            landed = landed_files(spark, landing_dir).selectExpr(f"'{name}' AS stage", "*")
-            new = materialize(landed.join(catalog.read(READ_FILES), list(_FILE), "left_anti"))
-            log = read_files(new, landing_dir, file_format).where(wanted)
-            decoded = materialize(responses.decode(log.where("status IN (200, 404)")))
-            replace, upsert = store(catalog, decoded)
-            upsert |= {QUARANTINE: responses.rejected(decoded), READ_FILES: new}
-            catalog.commit(replace, upsert, {_FINISHED: [*finished, name]})
+            log, files = read_new(catalog, name, landing_dir, file_format)
+            decoded = materialize(responses.decode(log.where(f"{wanted} AND status IN (200, 404)")))
+            catalog.commit(
+                upsert={QUARANTINE: responses.rejected(decoded), **files},
+                progress={_FINISHED: [*finished, name]},
+                steps=[partial(store, catalog, decoded)],
+            )
 
-    with temporary_scratch(spark):
-        record_split_windows(catalog)
     catalog = migrate_catalog(spark, catalog_dir)
     release = (deploy_site if deploy else publish_site)(spark, catalog_dir, site_dir, as_of)
     catalog.commit(progress={_FINISHED: []})
     return release
 
 
-def store_pages(catalog: Catalog, decoded: DataFrame) -> Changes:
-    """The tables to replace and to upsert into for new search pages."""
-    return {}, newer_listings(catalog, decoded) | finished_windows(catalog, decoded)
+def store_pages(catalog: Catalog, decoded: DataFrame) -> Upserts:
+    """What to upsert for new search pages."""
+    return {**newer_listings(catalog, decoded), **checkpoint_changes(catalog, decoded)}
 
 
-def store_answers(catalog: Catalog, decoded: DataFrame) -> Changes:
+def store_answers(catalog: Catalog, decoded: DataFrame) -> Upserts:
     """Likewise for new answers. Pending names take the last of these and of the stored ones."""
-    repos, stored = catalog.repos(), catalog.read(LAST_ANSWERS)
-    arrived = LAST_ANSWERS.project(responses.answers(decoded))
-    newer = materialize(later_than(arrived, stored, ["full_name"], ["seq"]))
-    wanted = stored.unionByName(newer).join(queue.queued_names(repos), "full_name", "left_semi")
+    newer = catalog.newer(LAST_ANSWERS, LAST_ANSWERS.project(responses.answers(decoded)), ["seq"])
+    known = catalog.read(LAST_ANSWERS).unionByName(newer)
+    wanted = known.join(queue.queued_names(catalog.repos()), "full_name", "left_semi")
     answers = materialize(latest(wanted, ["full_name"], ["seq"]))
-    if catalog.is_small_change(REPOS, answers):
-        return {}, {LAST_ANSWERS: newer, REPOS: apply_answers(repos, answers, only_changed=True)}
-    return {REPOS: apply_answers(repos, answers)}, {LAST_ANSWERS: newer}
+    return {LAST_ANSWERS: newer, **answered_repos(catalog, answers)}

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcensus.operators.ranking import star_order
-from starcensus.operators.search import RESULTS_SHOWN, search
+from starcensus.operators.search import RESULTS_SHOWN, as_ranking, best_rows, matches, search
 from starcensus.operators.summaries import ranking_rows
 from starcensus.schemas import SEARCH_INDEX
 from starcensus.sources.catalog import Catalog
@@ -16,6 +17,8 @@ from starcensus.sources.versions import current_release, new_release
 
 INDEX_NAME = "repos.parquet"
 
+_WAVE_GROWTH = 4
+
 
 def export_index(spark: SparkSession, catalog_dir: str, out_dir: str) -> Folder:
     """Replace the index in ``out_dir``, and return the new release."""
@@ -36,6 +39,40 @@ def search_index(
     return search(read_index(current_release(spark, index_dir)), text, language, topics, limit)
 
 
+def first_page(
+    spark: SparkSession,
+    index_dir: str,
+    text: str = "",
+    language: str = "",
+    topics: Sequence[str] = (),
+    limit: int = RESULTS_SHOWN,
+) -> DataFrame:
+    """The rows of ``search_index`` without their total, read from as few parts as possible.
+
+    The parts' star ranges descend. They are read in growing waves until the page is full and the
+    next part begins behind its last row. A rare filter still reads each part only once.
+    """
+    release, wanted = current_release(spark, index_dir), matches(text, language, topics)
+    unread, page, size = index_parts(release), [], 1
+    while unread and limit:
+        wave, unread = release.read_table(SEARCH_INDEX, *unread[:size]), unread[size:]
+        so_far = as_ranking(spark, page).drop("rank")
+        page = best_rows(wave.where(wanted).unionByName(so_far), limit)
+        size *= _WAVE_GROWTH
+        if unread and len(page) == limit:
+            last, following = page[-1], release.read_table(SEARCH_INDEX, unread[0])
+            ties = (F.col("stars") == last.stars) & (F.col("full_name") == last.full_name)
+            if following.where(ties).isEmpty():
+                break
+    return as_ranking(spark, page)
+
+
+def index_parts(release: Folder) -> list[str]:
+    """The files of a release's index, most-starred first."""
+    names = (name for name in release.names(INDEX_NAME) if name.endswith(".parquet"))
+    return [f"{INDEX_NAME}/{name}" for name in sorted(names, key=lambda n: int(n.split("-")[1]))]
+
+
 def write_index(repos: DataFrame, release: Folder) -> None:
     """Write files whose stars never rise, so that a reader of the top can stop early.
 

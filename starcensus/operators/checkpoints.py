@@ -32,7 +32,8 @@ PAGE_OUTLINES = Table(
         "incomplete_results": "boolean",
         "ids": "array<bigint>",
     },
-    key=("seq",),
+    key=(*BOUNDS, "seq"),
+    partition_by=BOUNDS,
 )
 
 _MAX_INT = 2**31 - 1
@@ -127,41 +128,18 @@ def window_states(outlines: DataFrame) -> DataFrame:
     )
 
 
-def leaf_marks(states: DataFrame) -> DataFrame:
-    """A leaf mark for every window of ``window_states`` whose pages all arrived."""
-    return _as_marks(states.where("state = 'done'"))
-
-
-def split_marks(states: DataFrame, windows: DataFrame) -> DataFrame:
-    """An interior mark, with its probe's time, for every split whose halves are both finished.
-
-    A half is finished if it is done in ``windows``, or if any run has drained it or finished a
-    split of it.
-    """
-    own, splits = window(*BOUNDS), states.where("state = 'split'")
-    if splits.isEmpty():
-        return _as_marks(splits)
-    stored = windows.where("done_at IS NOT NULL").select(*BOUNDS)
-    done = stored.union(leaf_marks(states).select(*BOUNDS))
-    probed = splits.select(*BOUNDS).distinct()
+def finished_splits(probed: DataFrame, done: DataFrame) -> DataFrame:
+    """The probed windows whose halves are both finished: done, or such probed windows in turn."""
+    if probed.isEmpty():
+        return probed
+    own = window(*BOUNDS)
     settled = done.union(_filled_from_below(probed, done)).selectExpr(f"{own} AS half")
     unfinished = (
         probed.selectExpr("*", f"explode(array({', '.join(halves(own))})) AS half")
         .join(settled, "half", "left_anti")
         .drop("half")
     )
-    return _as_marks(splits.join(unfinished, list(BOUNDS), "left_anti"))
-
-
-def _as_marks(states: DataFrame) -> DataFrame:
-    return states.selectExpr(
-        "last_seq AS mark_id",
-        *BOUNDS,
-        "total_count",
-        "fetched",
-        "last_fetched_at AS done_at",
-        "state = 'split' AS interior",
-    )
+    return probed.join(unfinished, list(BOUNDS), "left_anti")
 
 
 def _filled_from_below(probed: DataFrame, done: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ RETRY_COUNTERS = ("server_errors", "rate_limit_hits", "retries", "retry_wait_s")
 
 _IS_ERROR = f"({IS_NETWORK_ERROR} OR {IS_SERVER_ERROR})"
 
+WAS_RETRIED = f"attempt < {MAX_ATTEMPTS} AND ({_IS_ERROR} OR {IS_RATE_LIMIT})"
+
 
 def _count_if(condition: str, name: str) -> Column:
     return F.expr(f"count_if({condition}) AS {name}")

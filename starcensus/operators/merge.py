@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.operators.joins import fits_broadcast, join_lookup, matching
+from starcensus.operators.joins import fits_broadcast, join_lookup
 from starcensus.operators.ranking import latest
 from starcensus.operators.scans import asof_join, last_before, range_blocks, scan
 from starcensus.schemas import CORE_COLUMNS, ECO_COLUMNS, ENRICHMENT_VALUES, REPOS
@@ -20,8 +20,10 @@ from starcensus.sources.scratch import materialize
 
 PAGE_ORDER = ("seq", "position")
 
-_LISTED = tuple(name for name in CORE_COLUMNS if name != "repo_id")
-_ANSWERED = ("eco_synced_at", *ENRICHMENT_VALUES)
+LISTED = tuple(name for name in CORE_COLUMNS if name != "repo_id")
+ANSWERED = ("eco_synced_at", *ENRICHMENT_VALUES)
+ANSWER_EDITS = ["repo_id", "answer"]
+
 _END_OF_LOG = 2**63 - 1
 
 
@@ -33,18 +35,18 @@ def upsert_repos(
     The extra column ``action`` is ``inserted``, ``updated`` or ``kept``.
     """
     stored = repos.withColumn("_stored", F.lit(True))
-    return _with_changes(stored, _last_listed(sightings, arrival)).selectExpr(
-        *_overlaid(listed=_LISTED),
+    return _with_changes(stored, last_listed(sightings, arrival)).selectExpr(
+        *_overlaid(listed=LISTED),
         """CASE WHEN listed IS NULL THEN 'kept' WHEN _stored THEN 'updated' ELSE 'inserted' END
             AS action""",
     )
 
 
-def apply_answers(repos: DataFrame, answers: DataFrame, only_changed: bool = False) -> DataFrame:
+def apply_answers(repos: DataFrame, answers: DataFrame) -> DataFrame:
     """Stamp every repository that bears an answered name. ``answers`` has one row per name."""
-    by_name = answers.selectExpr("full_name", _packed(_ANSWERED, "answer"))
-    joined = join_lookup(repos, by_name, ["full_name"], "inner" if only_changed else "left")
-    return joined.selectExpr(*_overlaid(answer=_ANSWERED))
+    by_name = answers.selectExpr("full_name", packed(ANSWERED, "answer"))
+    joined = join_lookup(repos, by_name, ["full_name"], "left")
+    return joined.selectExpr(*_overlaid(answer=ANSWERED))
 
 
 def replay(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFrame:
@@ -54,34 +56,61 @@ def replay(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFr
     before its repository is lost, and one that comes before a rename stays. Nothing is applied
     step by step: each repository takes the last answer that fell into one of its name spells.
     """
+    received = materialize(last_received(repos, namings(sightings), answers))
+    edits = last_listed(sightings).join(with_answers(received, answers), "repo_id", "full")
+    return _with_changes(repos, edits).selectExpr(*_overlaid(listed=LISTED, answer=ANSWERED))
+
+
+def apply_edits(repos: DataFrame, edits: DataFrame) -> DataFrame:
+    """Overwrite column groups by id, and add the unknown ids.
+
+    An *edit* is a ``repo_id`` with the struct ``listed``, ``answer`` or both; a null one changes
+    nothing. This is one join on the id, so the rows of a bucketed catalog stay in their buckets.
+    """
+    groups = {"listed": LISTED, "answer": ANSWERED}
+    given = {name: columns for name, columns in groups.items() if name in edits.columns}
+    return repos.join(edits, "repo_id", "full").selectExpr(*_overlaid(**given))
+
+
+def last_listed(sightings: DataFrame, arrival: Sequence[str] = PAGE_ORDER) -> DataFrame:
+    """The edit that each repository's last sighting makes."""
+    return listing_edits(latest(sightings, ["repo_id"], arrival))
+
+
+def listing_edits(sightings: DataFrame) -> DataFrame:
+    """Sightings of different repositories as edits."""
+    return sightings.selectExpr("repo_id", packed(LISTED, "listed"))
+
+
+def answer_edits(bearers: DataFrame, answers: DataFrame) -> DataFrame:
+    """The edits that one answer per name makes to the bearers of these names."""
+    by_name = answers.selectExpr("full_name", packed(ANSWERED, "answer"))
+    return join_lookup(bearers, by_name, ["full_name"]).select(ANSWER_EDITS)
+
+
+def namings(sightings: DataFrame) -> DataFrame:
+    """The ``full_name`` that each page, by its ``seq``, leaves each of its repositories with."""
+    return sightings.groupBy("repo_id", "seq").agg(
+        F.max_by("full_name", "position").alias("full_name")
+    )
+
+
+def last_received(repos: DataFrame, named: DataFrame, answers: DataFrame) -> DataFrame:
+    """The ``seq`` of the last answer that reached each repository, given its ``namings``."""
     moments = answers.select("full_name", "seq").distinct()
-    spells = name_spells(repos, sightings, moments.select("full_name").distinct())
-    last_received = materialize(
+    spells = name_spells(repos, named, moments.select("full_name").distinct())
+    return (
         asof_join(spells, moments, "full_name", "seq", row_id="repo_id", event_id="seq")
         .where("event IS NOT NULL AND (since IS NULL OR event.seq > since)")
         .groupBy("repo_id")
         .agg(F.max("event.seq").alias("seq"))
     )
-    contents = answers.selectExpr("seq", _packed(_ANSWERED, "answer")).dropDuplicates(["seq"])
-    enriched = join_lookup(last_received, contents, ["seq"]).drop("seq")
-    changes = _last_listed(sightings, PAGE_ORDER).join(enriched, "repo_id", "full")
-    return _with_changes(repos, changes).selectExpr(*_overlaid(listed=_LISTED, answer=_ANSWERED))
 
 
-def touched_by(
-    repos: DataFrame, sightings: DataFrame, answers: DataFrame | None = None
-) -> DataFrame:
-    """The stored repositories that a merge could change: those sighted, or named by an answer.
-
-    Merging into these gives just the changed rows. The ids of a small batch are broadcast, so
-    the catalog is scanned but not shuffled.
-    """
-    ids = sightings.select("repo_id")
-    if answers is not None:
-        names = answers.select("full_name").distinct()
-        named = join_lookup(repos.select("repo_id", "full_name"), names, ["full_name"], "left_semi")
-        ids = materialize(ids.union(named.select("repo_id")))
-    return matching(repos, ids)
+def with_answers(received: DataFrame, answers: DataFrame) -> DataFrame:
+    """The edits that give each ``repo_id`` the answer with its ``seq``."""
+    contents = answers.selectExpr("seq", packed(ANSWERED, "answer")).dropDuplicates(["seq"])
+    return join_lookup(received, contents, ["seq"]).select(ANSWER_EDITS)
 
 
 def merge_catalogs(
@@ -94,7 +123,7 @@ def merge_catalogs(
 
     def grouped(catalog: DataFrame, side: str) -> DataFrame:
         return catalog.selectExpr(
-            "repo_id", _packed(_LISTED, f"{side}_core"), _packed(ECO_COLUMNS, f"{side}_eco")
+            "repo_id", packed(LISTED, f"{side}_core"), packed(ECO_COLUMNS, f"{side}_eco")
         )
 
     chosen = {}
@@ -114,16 +143,15 @@ def merge_catalogs(
     )
 
 
-def name_spells(repos: DataFrame, sightings: DataFrame, names: DataFrame) -> DataFrame:
+def name_spells(repos: DataFrame, named: DataFrame, names: DataFrame) -> DataFrame:
     """The stretches of the log, ``since`` to ``seq``, in which a repository bore a name.
 
-    Every sighting starts one, and so does the stored row, with a null ``since``. Stored rows
-    are most of the input, so they are narrowed to ``names`` first.
+    Each of the ``namings`` starts one, and so does the stored row, with a null ``since``. Stored
+    rows are most of the input, so they are narrowed to ``names`` first.
     """
-    distinct = sightings.select("repo_id", "full_name", *PAGE_ORDER).distinct()
-    seen = range_blocks(distinct, ["repo_id", *PAGE_ORDER])
+    seen = range_blocks(named, ["repo_id", "seq"])
     sighted = scan(
-        seen, ["repo_id"], PAGE_ORDER, reverse=True, until=last_before(F.col("seq"))
+        seen, ["repo_id"], ["seq"], reverse=True, until=last_before(F.col("seq"))
     ).selectExpr("repo_id", "full_name", "seq AS since", "until")
     first_seen = seen.groupBy("repo_id").agg(F.min("seq").alias("until"))
     stored = join_lookup(repos.select("repo_id", "full_name"), names, ["full_name"], "left_semi")
@@ -132,6 +160,10 @@ def name_spells(repos: DataFrame, sightings: DataFrame, names: DataFrame) -> Dat
     ).selectExpr("repo_id", "full_name", "since", f"coalesce(until, {_END_OF_LOG}) AS seq")
 
 
+def packed(columns: Sequence[str], name: str) -> str:
+    return f"struct({', '.join(columns)}) AS {name}"
+
+
 def _with_changes(repos: DataFrame, changes: DataFrame) -> DataFrame:
     """A full join by id. If the changed ids are few, all other rows pass without a shuffle."""
     if scan_tasks(repos) > 1:
@@ -144,14 +176,6 @@ def _with_changes(repos: DataFrame, changes: DataFrame) -> DataFrame:
     return repos.join(changes, "repo_id", "full")
 
 
-def _last_listed(sightings: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    return latest(sightings, ["repo_id"], arrival).selectExpr("repo_id", _packed(_LISTED, "listed"))
-
-
-def _packed(columns: Sequence[str], name: str) -> str:
-    return f"struct({', '.join(columns)}) AS {name}"
-
-
 def _overlaid(**groups: Sequence[str]) -> list[str]:
     """The catalog's columns, each taken from its group's struct wherever that is present."""
     source = {column: struct for struct, columns in groups.items() for column in columns}

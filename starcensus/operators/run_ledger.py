@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starcensus.functions.numbers import or_zero, total
 from starcensus.operators import responses
 from starcensus.operators.fetch_stats import RETRY_COUNTERS, retry_stats
-from starcensus.operators.merge import name_spells
+from starcensus.operators.merge import name_spells, namings
 from starcensus.operators.scans import asof_join, range_blocks, scan, sum_before
 from starcensus.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def _effects(repos: DataFrame, decoded: DataFrame) -> DataFrame:
     sightings = responses.sightings(decoded)
     answers = responses.answers(decoded).select("full_name", "seq").distinct()
     spells = materialize(
-        name_spells(repos, sightings, answers.select("full_name").distinct())
+        name_spells(repos, namings(sightings), answers.select("full_name").distinct())
         .withColumn("since", F.coalesce("since", F.lit(_START_OF_LOG)))
         .selectExpr("repo_id", "full_name", "since AS seq", "seq AS until")
     )

@@ -140,6 +140,14 @@ def rank_all(rows: DataFrame, score: str, ties: Sequence[str], **measures: Measu
     )
 
 
+def equal_shares(rows: DataFrame, serial: str, shares: int, name: str) -> DataFrame:
+    """Number equal, consecutive shares of the distinct ``serial`` values from 1."""
+    blocks, one = range_blocks(rows.select(serial).distinct(), [serial]), F.lit(1)
+    counted = scan(blocks, [], [serial], ahead=sum_before(one), size=sum_of_all(one))
+    share = f"int(({shares} * (ahead + 1) - 1) div size + 1) AS {name}"
+    return rows.join(materialize(counted.selectExpr(serial, share)), serial)
+
+
 def asof_join(
     rows: DataFrame,
     events: DataFrame,

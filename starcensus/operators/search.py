@@ -9,20 +9,25 @@ All functions take ``summaries.ranking_rows``, or an index exported from them.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from starcensus.functions.text import or_empty, search_phrase
 from starcensus.operators.joins import fits_broadcast, join_lookup
-from starcensus.operators.ranking import star_order, top_n, top_per_group
+from starcensus.operators.ranking import star_order, top_per_group
 from starcensus.operators.summaries import tally
 from starcensus.schemas import SEARCH_INDEX
-from starcensus.sizing import spread
+from starcensus.sizing import scan_tasks, spread
 
 RESULTS_SHOWN = 40
 
+# Every task offers a page of its own. Beyond so many rows in all, tasks are made longer.
+MAX_OFFERED_ROWS = 400_000
+
 # Up to this many text-only filters, a row is searched for each phrase. Beyond it, the row's
 # fragments of up to FRAGMENT_LENGTH characters are joined to the beginnings of the phrases.
 MAX_SCANNED_PHRASES = 256
@@ -49,10 +54,34 @@ def search(
     topics: Sequence[str] = (),
     limit: int = RESULTS_SHOWN,
 ) -> DataFrame:
-    """The most-starred matches of one filter, each with the exact ``total`` of all matches."""
-    found = index.where(matches(text, language, topics)).select(*SEARCH_INDEX.columns)
+    """The most-starred matches of one filter, each with the exact ``total`` of all matches.
+
+    Both come from one scan, which counts the matches as they pass. That scan is the last stage of
+    its job, where Spark counts a task only once even if a lost executor makes it run twice.
+    """
+    passed = Observation()
+    page = best_rows(index.where(matches(text, language, topics)), limit, passed)
+    total = passed.get["total"] if page else 0
+    return as_ranking(index.sparkSession, page).withColumn("total", F.lit(total).cast("bigint"))
+
+
+def best_rows(found: DataFrame, limit: int, passed: Observation | None = None) -> list[Row]:
+    """The first ``limit`` index rows in the order of a result page."""
+    if limit * scan_tasks(found) > MAX_OFFERED_ROWS:
+        cores = found.sparkSession.sparkContext.defaultParallelism
+        found = found.coalesce(max(MAX_OFFERED_ROWS // limit, cores))
+    found = found.select(*SEARCH_INDEX.columns)
+    if passed is not None:
+        found = found.observe(passed, F.count("*").alias("total"))
     order = [F.desc("stars"), *(name for name in SEARCH_INDEX.columns if name != "stars")]
-    return top_n(found, order, limit).withColumn("total", found.selectExpr("count(*)").scalar())
+    return found.orderBy(*order).limit(limit).collect()
+
+
+def as_ranking(spark: SparkSession, page: Sequence[Row]) -> DataFrame:
+    """A page of ``best_rows`` with their ``rank``. As a literal it needs no Python executor."""
+    rows = json.dumps([{"rank": rank, **row.asDict()} for rank, row in enumerate(page, start=1)])
+    kind = ArrayType(StructType.fromDDL(f"rank int, {SEARCH_INDEX.ddl}"))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(rows), kind)))
 
 
 class SavedFilters:

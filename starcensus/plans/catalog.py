@@ -6,10 +6,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.jobs import crawl, enrichment, follow_up, listing, maintenance, publish, refresh
+from starcensus.jobs import (
+    archive,
+    crawl,
+    enrichment,
+    follow_up,
+    listing,
+    maintenance,
+    publish,
+    refresh,
+)
 from starcensus.operators import quality, summaries
+from starcensus.operators.scans import equal_shares
 from starcensus.plans.period import AS_OF
-from starcensus.schemas import CRAWL_WINDOWS, FETCH_LOG, REPOS_LEGACY, SEARCH_HITS
+from starcensus.schemas import CRAWL_WINDOWS, FETCH_LOG, REPOS, REPOS_LEGACY, SEARCH_HITS
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.dataset import Dataset
 from starcensus.sources.scratch import scratch_path
@@ -89,6 +99,36 @@ def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_catalog(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """What is stored after each of some chained runs that merge hits and marks and then compact."""
+    data = Dataset(spark, data_dir)
+    hits = equal_shares(data.search_hits(), "hit_id", runs, "run")
+    marks = equal_shares(data.window_marks(), "mark_id", runs, "run")
+    counts = "count_if(action = 'inserted') AS inserted, count_if(action = 'updated') AS superseded"
+    catalog, reports = Catalog(spark, data.working_copy()), []
+    for run in range(1, runs + 1):
+        in_run = f"run = {run}"
+        merged = {
+            (REPOS, "stars"): maintenance.store_hits(catalog, hits.where(in_run)),
+            (CRAWL_WINDOWS, "fetched"): maintenance.store_marks(catalog, marks.where(in_run)),
+        }
+        catalog = archive.compact_catalog(spark, catalog.folder.path(), scratch_path(spark, "run"))
+        reports += [
+            archive.storage_report(catalog, *measured)
+            .withColumn("written", actions.selectExpr(f"struct({counts})").scalar())
+            .selectExpr(f"{run} AS run", "*")
+            for measured, actions in merged.items()
+        ]
+    figures = "live_rows", "written.*", "control_total", "stored_rows", "stored_bytes"
+    return reduce(DataFrame.union, reports).select("run", "table_name", *figures)
+
+
+def compact_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses that the crawled catalog depends on, and what each still contributes."""
+    landing = Dataset(spark, data_dir).path(FETCH_LOG)
+    return archive.compact_fetch_log(spark, landing, data_dir, scratch_path(spark, "archive"))
+
+
 def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, enrichment progress, stray forks, star range and finished windows."""
     data = Dataset(spark, data_dir)

@@ -44,6 +44,11 @@ def expected_sql() -> dict[str, str]:
     }
 
 
+def partial_sql(name: str) -> str:
+    """Likewise for a query of which SQL can state only some columns."""
+    return _statement((_SQL / "partial" / f"{name}.sql").read_text(encoding="utf-8"))
+
+
 def _statement(query: str) -> str:
     """Put the common tables that a query asks for with ``-- uses:`` in front of it."""
     common = ",\n".join(_common_tables(query, {}).values())

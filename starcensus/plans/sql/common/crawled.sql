@@ -5,13 +5,13 @@ namings AS (
     FROM items WHERE NOT probe GROUP BY ALL
     UNION ALL SELECT repo_id, -(2 ** 70)::hugeint, full_name FROM catalog
 ),
-received AS (
-    SELECT offered.repo_id, max(seq) AS seq
+reached AS (
+    SELECT offered.repo_id, seq
     FROM (SELECT DISTINCT repo_id, seq, full_name FROM namings JOIN answers USING (full_name)) offered
     ASOF JOIN namings ON offered.repo_id = namings.repo_id AND offered.seq > namings.since
     WHERE offered.full_name = namings.full_name
-    GROUP BY ALL
 ),
+received AS (SELECT repo_id, max(seq) AS seq FROM reached GROUP BY ALL),
 listed_catalog AS (
     SELECT * FROM catalog ANTI JOIN last_items USING (repo_id)
     UNION ALL BY NAME

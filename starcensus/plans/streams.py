@@ -30,6 +30,18 @@ def stream_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.stream_crawl(spark, data.path(FETCH_LOG), data.working_copy()).repos()
 
 
+def stream_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every write of the continuous crawl, with the row after it and the changed columns."""
+    data = Dataset(spark, data_dir)
+    return ingest.stream_catalog_changes(spark, data.path(FETCH_LOG), data.working_copy())
+
+
+def stream_crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window that the listing knows of: finished, skipped, waiting, open or unvisited."""
+    data = Dataset(spark, data_dir)
+    return ingest.stream_crawl_frontier(spark, data.path(FETCH_LOG), data.working_copy())
+
+
 def stream_facet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic and language totals, kept current as sightings overwrite repositories."""
     hits = Dataset(spark, data_dir).path(SEARCH_HITS)

@@ -12,18 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 STRING_LIST = "array<string>"
 
+# Serial numbers that differ only in so many last bits are stored together.
+SERIAL_BITS = 20
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, its columns with their SQL types, and the columns that identify a row.
 
     ``defaults`` holds the SQL value of columns that older files lack, where it is not null.
+
+    A stored table is partitioned by its key, or by the SQL values in ``partition_by``, which follow
+    from the key. A ``bucketed`` one is partitioned by its key in a way that joins can use.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
+    bucketed: bool = False
 
     @property
     def ddl(self) -> str:
@@ -40,6 +48,11 @@ class Table:
         )
 
 
+def by_serial(column: str) -> tuple[str]:
+    """A ``partition_by`` for rows that arrive in order: a batch of them touches few partitions."""
+    return (f"shiftright({column}, {SERIAL_BITS})",)
+
+
 # Listing owns these columns; enrichment never writes them.
 CORE_COLUMNS = {
     "repo_id": "bigint",
@@ -91,7 +104,7 @@ ENRICHMENT_VALUES = tuple(
 BOUND_COLUMNS = {"star_min": "int", "star_max": "int", "date_min": "date", "date_max": "date"}
 BOUNDS = tuple(BOUND_COLUMNS)
 
-REPOS = Table("repos", CORE_COLUMNS | ECO_COLUMNS, key=("repo_id",))
+REPOS = Table("repos", CORE_COLUMNS | ECO_COLUMNS, key=("repo_id",), bucketed=True)
 
 REPOS_LEGACY = Table("repos_legacy", REPOS.columns, key=REPOS.key)
 
@@ -181,6 +194,7 @@ QUARANTINE = Table(
         for name in ("seq", "run_id", "source", "request_key", "fetched_at", "body")
     },
     key=("seq",),
+    partition_by=by_serial("seq"),
 )
 
 SEARCH_INDEX = Table(

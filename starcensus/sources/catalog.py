@@ -5,16 +5,34 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcensus.operators import quality
+from starcensus.operators import merge, quality
+from starcensus.operators.joins import matching
 from starcensus.schemas import CRAWL_WINDOWS, QUARANTINE, REPOS, Table
 from starcensus.sources.files import Folder
-from starcensus.sources.tables import Layout, TableFolder
+from starcensus.sources.tables import (
+    REMOVED,
+    Layout,
+    Merge,
+    TableFolder,
+    Upserts,
+    as_merge,
+    with_removals,
+)
 
 LIST_BREACHES = Table(
     "list_breaches", {"repo_id": "bigint", "rule": "string", "stamp": "timestamp_ntz"}
 )
 
+# Repositories are stored by id but enriched by name. This finds the ids without reading every name.
+NAME_INDEX = Table(
+    "name_index",
+    {"full_name": "string", "repo_id": "bigint"},
+    key=("full_name", "repo_id"),
+    partition_by=("full_name",),
+)
+
 
 class Catalog(TableFolder):
     """A catalog as of the time it was opened. Opening writes nothing; missing tables are empty.
@@ -28,7 +46,7 @@ class Catalog(TableFolder):
         for table in (REPOS, CRAWL_WINDOWS):
             plain = f"{table.name}.parquet"
             if table.name not in self._layouts and self.folder.exists(plain):
-                self._layouts[table.name] = Layout(table, plain, imported=True)
+                self._layouts[table.name] = Layout(table, imported=plain)
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> Catalog:
@@ -44,28 +62,22 @@ class Catalog(TableFolder):
         Tables that the catalog already has are kept, so a restore never undoes later work.
         """
         imports = {
-            table.name: Layout(table, Folder(self.spark, path).path(), imported=True)
+            table.name: Layout(table, imported=Folder(self.spark, path).path())
             for table, path in ((REPOS, repos), (CRAWL_WINDOWS, windows))
             if path and table.name not in self._layouts
         }
         for layout in imports.values():
-            if not Folder(self.spark, layout.base).exists():
-                raise FileNotFoundError(f"no table to restore at {layout.base}")
+            if not Folder(self.spark, layout.imported).exists():
+                raise FileNotFoundError(f"no table to restore at {layout.imported}")
         if imports:
             self._publish(imports, {})
 
-    def commit(
-        self,
-        replace: Mapping[Table, DataFrame] | None = None,
-        upsert: Mapping[Table, DataFrame] | None = None,
-        progress: Mapping[str, object] | None = None,
-    ) -> None:
-        """Write the next version. The one that migrates ``repos`` notes what that erases."""
-        replace, upsert = dict(replace or {}), upsert or {}
-        is_imported = REPOS.name in self._layouts and not self.is_current(REPOS)
-        if is_imported and any(table.name == REPOS.name for table in (*replace, *upsert)):
-            replace[LIST_BREACHES] = quality.list_breaches(self.read_unmigrated(REPOS))
-        super().commit(replace, upsert, progress)
+    def bearers(self, names: DataFrame) -> DataFrame:
+        """``repo_id`` and ``full_name`` of the repositories that bear one of the names now."""
+        names = names.select("full_name")
+        if self.is_current(NAME_INDEX):
+            return self.lookup(NAME_INDEX, names)
+        return matching(self.repos().select(*NAME_INDEX.columns), names)
 
     def audit(self) -> DataFrame:
         """One row per repository and rule that it breaks, the same before and after migrating."""
@@ -86,3 +98,31 @@ class Catalog(TableFolder):
         for table in (REPOS, CRAWL_WINDOWS):
             self.read(table).createOrReplaceTempView(table.name)
         return self.spark.sql(query)
+
+    def _write(self, replace: Mapping[Table, DataFrame], upsert: Upserts) -> dict[str, Layout]:
+        """Whatever writes ``repos`` also keeps its index, and notes what migrating it erases."""
+        replace, upsert = dict(replace), dict(upsert)
+        rewritten = [rows for table, rows in replace.items() if table.name == REPOS.name]
+        if (rewritten or REPOS in upsert) and self._layout(REPOS).imported:
+            replace[LIST_BREACHES] = quality.list_breaches(self.read_unmigrated(REPOS))
+        if rewritten:
+            replace[NAME_INDEX] = rewritten[0]
+        elif REPOS in upsert:
+            change = as_merge(REPOS, upsert[REPOS])
+            if not self.is_current(NAME_INDEX):
+                replace[NAME_INDEX] = change.apply(self.repos(), change.changes)
+            elif change.changes.columns != merge.ANSWER_EDITS:
+                upsert[NAME_INDEX] = self._renames(change)
+        return super()._write(replace, upsert)
+
+    def _renames(self, change: Merge) -> DataFrame:
+        """The index entries that a merge adds or removes; most rows keep their names."""
+        before = self.fetch(REPOS, change.changes, list(NAME_INDEX.columns))
+        widened = before.unionByName(REPOS.empty(self.spark), allowMissingColumns=True)
+        after = NAME_INDEX.project(change.apply(widened, change.changes))
+        return (
+            with_removals(after, before)
+            .groupBy(*NAME_INDEX.key)
+            .agg(F.count("*").alias("sides"), F.max(REMOVED).alias(REMOVED))
+            .where("sides = 1")
+        )

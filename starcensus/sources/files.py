@@ -25,6 +25,10 @@ class Folder:
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)
+        self._own: set[str] = set()
+
+    def parent(self) -> Folder:
+        return Folder(self.spark, self._root.getParent().toString())
 
     def path(self, name: str = ".") -> str:
         return self._at(name).toString()
@@ -49,6 +53,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def size(self, name: str = ".") -> int:
+        """The bytes of all files in a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -71,6 +79,7 @@ class Folder:
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._at(draft), target):
             raise FileExistsError(f"{self.path(name)} was written by another job")
+        self._own.add(name)
 
     def put_over(self, draft: str, name: str) -> None:
         """Give a finished draft the name of the file that it updates."""
@@ -85,13 +94,30 @@ class Folder:
             context.rename(source, target, options)
 
     def copy(self, name: str, to: str) -> None:
-        """Copy a file to a free name on the same file system."""
-        source, target, fs = self._at(name), self._at(to), self._fs
-        self._hadoop.FileUtil.copy(fs, source, fs, target, False, False, fs.getConf())
+        """Copy a file or a small folder to a free name."""
+        source, target, settings = self._at(name), self._at(to), self._fs.getConf()
+        copy = self._hadoop.FileUtil.copy
+        copy(self._fs, source, target.getFileSystem(settings), target, False, False, settings)
+
+    def new_name(self, prefix: str) -> str:
+        """An unused name. What is written under it is this object's own."""
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        self._own.add(name)
+        return name
+
+    def is_own(self, name: str) -> bool:
+        """Whether this very object made a file or subfolder, or the subfolder that it is in."""
+        return name in self._own or name.rpartition("/")[0] in self._own
+
+    def remove_own(self, name: str) -> None:
+        if not self.is_own(name):
+            raise PermissionError(f"{self.path(name)} was not made by this run")
+        self._fs.delete(self._at(name), True)
+        self._own.discard(name)
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
-        """Make a new subfolder, and remove it afterwards. Nothing else is ever removed."""
+        """Make a new subfolder, and remove it afterwards."""
         made = self._at(f"temporary-{uuid.uuid4().hex}")
         self._fs.mkdirs(made)
         try:

@@ -5,9 +5,15 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcensus.schemas import FETCH_LOG, Table
+from starcensus.schemas import FETCH_LOG, Table, by_serial
 from starcensus.sources.files import Folder
+from starcensus.sources.scratch import materialize
+from starcensus.sources.tables import TableFolder, Upserts
+
+_FILE = {"reader": "string", "path": "string", "length": "bigint", "modified": "bigint"}
+READ_FILES = Table("read_files", _FILE, key=tuple(_FILE), partition_by=by_serial("modified"))
 
 # A damaged body is data and goes to quarantine. A damaged line around it is the fetcher's fault,
 # and would otherwise turn into a row of nulls.
@@ -21,20 +27,27 @@ def read_landed(
     return spark.read.load(str(path), file_format, table.ddl, **_OPTIONS)
 
 
-def landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each landed file's ``path``, ``length`` and when it was ``modified``. None is opened."""
-    files = spark.read.load(str(path), "binaryFile")
-    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
-
+def read_new(
+    state: TableFolder, reader: str, path: str, file_format: str = "parquet"
+) -> tuple[DataFrame, Upserts]:
+    """The log rows of the files that a reader has not read yet, and the upsert that records them.
 
-def read_files(files: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """The log rows of some of the ``landed_files`` of ``path``."""
-    spark, landing = files.sparkSession, Folder(files.sparkSession, path)
-    patterns = [landing.pattern(file.path) for file in files.select("path").collect()]
-    if not patterns:
-        return FETCH_LOG.empty(spark)
-    base = {"basePath": landing.path()} if landing.exists() and not landing.is_file() else {}
-    return spark.read.load(patterns, file_format, FETCH_LOG.ddl, **_OPTIONS, **base)
+    Without new files there is nothing to record. Files are skipped by age rather than by a list of
+    names, so one that lands with an old date brings later ones along: readers must not mind
+    repeats.
+    """
+    listed = state.spark.read.load(str(path), "binaryFile").selectExpr(
+        f"'{reader}' AS reader", "path", "length", "unix_millis(modificationTime) AS modified"
+    )
+    log = read_landed(state.spark, path, file_format=file_format)
+    if not state.is_current(READ_FILES):
+        return log, {READ_FILES: listed}
+    new = materialize(listed.join(state.read(READ_FILES), list(READ_FILES.key), "left_anti"))
+    oldest = new.agg(F.min("modified")).first()[0]
+    if oldest is None:
+        return FETCH_LOG.empty(state.spark), {}
+    recent = f"_metadata.file_modification_time >= timestamp_millis({oldest})"
+    return log.where(recent), {READ_FILES: new}
 
 
 def stream_landed(

@@ -1,51 +1,97 @@
-"""A folder of Parquet tables that change together."""
+"""A folder of Parquet tables that change together.
+
+The manifest names the folder that holds each partition of each table. An upsert is a plain Spark
+job: it merges its rows into the partitions that they fall into and writes those anew. A reader only
+ever scans files, one version of each partition.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial, reduce
+import time
+from collections import deque
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from dataclasses import replace as changed
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcensus.operators.ranking import latest
+from starcensus.operators.joins import matching, with_known_size
+from starcensus.operators.ranking import later_than
 from starcensus.schemas import Table
 from starcensus.session import run_together
-from starcensus.sizing import scan_tasks, source_bytes
+from starcensus.sizing import estimated_bytes, source_bytes
+from starcensus.sources import partitions
 from starcensus.sources.migration import migrate, read_as_stored
+from starcensus.sources.partitions import PART
+from starcensus.sources.scratch import materialize
 from starcensus.sources.versions import Versions
 
-# Change sets are merged when there are this many.
-MAX_CHANGE_SETS = 12
+# An upserted row in which this column is true takes its key out of the table.
+REMOVED = "_removed"
+
+
+class Merge(NamedTuple):
+    """Materialized changes with the table's key, and how to apply them to stored rows."""
+
+    changes: DataFrame
+    apply: Callable[[DataFrame, DataFrame], DataFrame]
+
 
-# Changes that reach this share of a table's size are worth rewriting the table for.
-REWRITE_SHARE = 0.2
+Upserts = Mapping[Table, DataFrame | Merge]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a table's rows are: a base, then change sets whose rows replace earlier ones by key.
+    """Where a table's rows are: for each data folder, the partitions that it holds now.
 
-    An imported base was written by another program, possibly in an older schema. It has no
-    change sets: its first change rewrites it.
+    An ``imported`` table was written by another program, possibly in an older schema. It has no
+    partitions until its first change rewrites it.
     """
 
     table: Table
-    base: str
-    imported: bool = False
-    changes: Sequence[str] = ()
+    imported: str | None = None
+    count: int = 1
+    folders: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    size: int = 0
+    version: int = 0
+
+    def names(self, numbers: Collection[int] | None = None) -> dict[int, str]:
+        """The subfolders of all partitions that have rows, or of some."""
+        return {
+            number: f"{folder}/{PART}={number}"
+            for folder, held in self.folders.items()
+            for number in held
+            if numbers is None or number in numbers
+        }
 
-    def with_changes(self, changes: Sequence[str]) -> Layout:
-        return Layout(self.table, self.base, self.imported, changes)
 
+def with_removals(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An upsert of ``rows`` that also removes those of the ``keys`` which it does not write."""
+    return rows.unionByName(keys.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
 
-class TableFolder:
-    """Tables and a little job progress, committed as one version.
 
-    A table can be replaced or upserted into. An upsert writes only the given rows, so a small
-    batch costs a small write however large the table is.
-    """
+def as_merge(table: Table, change: DataFrame | Merge) -> Merge:
+    """Plain rows are the merge that overwrites by key."""
+    if isinstance(change, Merge):
+        return change
+
+    def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        keys = with_known_size(changes.select(F.struct(*table.key).alias("_key")))
+        kept = stored.join(keys, F.struct(*table.key) == F.col("_key"), "left_anti")
+        return kept.unionByName(changes.where(~F.col(REMOVED)).select(*stored.columns))
+
+    is_removed = f"{REMOVED} IS TRUE" if REMOVED in change.columns else "false"
+    flagged = Table(table.name, {**table.columns, REMOVED: "boolean"})
+    changes = flagged.project(change.withColumn(REMOVED, F.expr(is_removed)))
+    return Merge(materialize(changes), overwrite)
+
+
+class TableFolder:
+    """Tables and a little job progress, committed as one version."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -56,6 +102,7 @@ class TableFolder:
             for name, layout in self._versions.manifest.get("tables", {}).items()
         }
         self._imports: dict[str, DataFrame] = {}
+        self._retired: deque[tuple[float, str]] = deque()
 
     @property
     def version(self) -> int:
@@ -65,6 +112,9 @@ class TableFolder:
     def progress(self) -> dict:
         return self._versions.manifest.get("progress", {})
 
+    def tables(self) -> list[Table]:
+        return [layout.table for layout in self._layouts.values()]
+
     def table(self, name: str) -> Table:
         """The description of a table in this folder."""
         if name not in self._layouts:
@@ -75,65 +125,157 @@ class TableFolder:
         """Whether the table exists and all its files are in the current schema."""
         return table.name in self._layouts and not self._layouts[table.name].imported
 
-    def is_small_change(self, table: Table, written: DataFrame) -> bool:
-        """Whether some written rows are so few beside a table that it should not be rewritten."""
-        if not self.is_current(table):
-            return False
-        base = self.folder.read_table(table, self._layouts[table.name].base)
-        return source_bytes(written) < REWRITE_SHARE * source_bytes(base)
+    def written_in(self, table: Table) -> int:
+        """The version that last changed the table, or 0."""
+        return self._layout(table).version
 
     def read(self, table: Table, default: DataFrame | None = None) -> DataFrame:
         """The table in the current schema. A missing one is ``default``, or else empty."""
-        if table.name in self._layouts:
-            return self._read(table, self._layouts[table.name])
-        return table.empty(self.spark) if default is None else default
+        return self._read(table) if default is None or table.name in self._layouts else default
 
     def read_unmigrated(self, table: Table) -> DataFrame:
         """Like ``read``, but an import keeps its own columns and its list text."""
-        layout = self._layouts.get(table.name)
-        if layout and layout.imported:
-            return self._import(layout.base)
-        return self.read(table)
+        imported = self._layout(table).imported
+        return self._import(imported) if imported else self.read(table)
+
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """The partitions that were written after a version."""
+        folders = self._layout(table).folders
+        later = [name for name in folders if self._versions.number_of(name) > version]
+        return self._read(table, {number for name in later for number in folders[name]})
+
+    def read_all_versions(self, table: Table) -> DataFrame:
+        """The rows in all of the table's files within this folder, superseded ones included."""
+        folders = (name for name in self.folder.names("data") if f"-{table.name}-" in name)
+        names = [part for name in folders for part in self._parts_in(f"data/{name}").values()]
+        return self.folder.read_table(table, *names) if names else table.empty(self.spark)
+
+    def read_partitions(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The partitions that some keys fall into. They need the columns that decide that."""
+        layout = self._layout(table)
+        if len(layout.names()) < 2:
+            return self._read(table)
+        return self._read(table, partitions.partitions_of(layout.table, layout.count, keys))
+
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, which may repeat. No other partition is opened."""
+        return matching(self.read_partitions(table, keys), keys)
+
+    def fetch(self, table: Table, keys: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """A materialized ``lookup`` of whole keys. However many, it never shuffles buckets."""
+        layout, keys = self._layout(table), with_known_size(keys.select(*table.key))
+        numbers = partitions.partitions_of(table, layout.count, keys) if layout.count > 1 else None
+        with self._in_place(table, numbers) as stored:
+            found = stored.join(keys, list(table.key), "left_semi")
+            return materialize(found.select(*columns or table.columns))
+
+    def newer(self, table: Table, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
+        """The latest of the rows for each key, if it arrived after the stored one; materialized."""
+        return materialize(later_than(rows, self.read_partitions(table, rows), table.key, arrival))
 
     def commit(
         self,
         replace: Mapping[Table, DataFrame] | None = None,
-        upsert: Mapping[Table, DataFrame] | None = None,
+        upsert: Upserts | None = None,
         progress: Mapping[str, object] | None = None,
+        steps: Sequence[Callable[[], Upserts]] = (),
     ) -> None:
-        """Write the next version. Rows to upsert must be unique on their table's key."""
-        writes = {
-            table.name: partial(write, table, rows)
-            for write, tables in ((self._replaced, replace), (self._upserted, upsert))
-            for table, rows in (tables or {}).items()
-        }
-        self._publish(run_together(self.spark, writes), progress or {})
+        """Write the next version. Rows to upsert must be unique on their table's key.
+
+        ``steps`` work out further upserts, each for tables of its own. They run side by side, and
+        all see the version before this one.
+        """
+        writes = [partial(self._write, replace or {}, upsert or {})]
+        writes += [lambda step=step: self._write({}, step()) for step in steps]
+        written = run_together(self.spark, dict(enumerate(writes))).values()
+        self._publish({name: new for some in written for name, new in some.items()}, progress or {})
 
     def branch(self, path: str) -> None:
         """Start another folder from this version. It reads these files until it rewrites them."""
-        target = TableFolder(self.spark, path)
-        if target.version:
-            raise FileExistsError(f"{path} already holds tables")
         absolute = self.folder.path
         layouts = {
-            name: Layout(old.table, absolute(old.base), old.imported, [*map(absolute, old.changes)])
+            name: changed(
+                old,
+                imported=old.imported and absolute(old.imported),
+                folders={absolute(folder): held for folder, held in old.folders.items()},
+            )
             for name, old in self._layouts.items()
         }
-        target._publish(layouts, self.progress)
+        self._successor(path)._publish(layouts, self.progress)
+
+    def copy(self, path: str, tables: Sequence[Table] | None = None) -> None:
+        """Like ``branch``, but the other folder gets the live rows in files of its own."""
+        rows = {table: self.read(table) for table in tables or self.tables()}
+        self._successor(path).commit(rows, progress=self.progress)
 
     def superseded(self) -> list[str]:
         """Data folders that the current version no longer needs. They are listed, not removed."""
-        needed = {
-            part for layout in self._layouts.values() for part in (layout.base, *layout.changes)
+        needed, unneeded = self._needed(), []
+        for folder in (f"data/{name}" for name in self.folder.names("data")):
+            if self._versions.number_of(folder) <= self.version:
+                parts = self._parts_in(folder).values() if folder in needed else [folder]
+                unneeded += [self.folder.path(name) for name in parts if name not in needed]
+        return unneeded
+
+    def reclaim(self, after_s: float = 0) -> None:
+        """Remove what this very object wrote and has superseded for that long, and nothing else."""
+        while self._retired and time.monotonic() - self._retired[0][0] >= after_s:
+            self.folder.remove_own(self._retired.popleft()[1])
+
+    def _write(self, replace: Mapping[Table, DataFrame], upsert: Upserts) -> dict[str, Layout]:
+        writes = {
+            table.name: partial(write, table, rows)
+            for write, tables in ((self._replaced, replace), (self._upserted, upsert))
+            for table, rows in tables.items()
         }
-        return [
-            self.folder.path(f"data/{name}")
-            for name in self.folder.names("data")
-            if f"data/{name}" not in needed and name < f"{self.version + 1:010d}"
-        ]
+        return run_together(self.spark, writes)
+
+    def _replaced(self, table: Table, rows: DataFrame, size: int | None = None) -> Layout:
+        rows = table.project(rows)
+        size = min(source_bytes(rows), estimated_bytes(rows)) if size is None else size
+        layout = Layout(table, count=partitions.partition_count(table, size))
+        return self._with_written(layout, partitions.arranged(table, layout.count, rows))
+
+    def _upserted(self, table: Table, change: DataFrame | Merge) -> Layout:
+        """Rewrite the touched partitions, or all if the table has outgrown their number."""
+        old = self._layout(table)
+        if table.name not in self._layouts and isinstance(change, DataFrame):
+            kept = change.where(f"{REMOVED} IS NOT TRUE") if REMOVED in change.columns else change
+            return self._replaced(table, kept)
+        changes, apply = as_merge(table, change)
+        size = source_bytes(self._read(table)) if old.imported else old.size
+        size = max(size, source_bytes(changes))
+        if not self.is_current(table) or partitions.partition_count(table, size // 2) > old.count:
+            return self._replaced(table, apply(self._read(table), changes), size)
+
+        touched = partitions.partitions_of(table, old.count, changes)
+        if not touched:
+            return old
+        folders = {name: sorted(set(held) - touched) for name, held in old.folders.items()}
+        rest = changed(
+            old,
+            table=table,
+            folders={name: held for name, held in folders.items() if held},
+            size=old.size - source_bytes(self._read(table, touched)),
+        )
+        with self._in_place(table, touched) as stored:
+            rows = apply(stored, changes)
+            if not (table.bucketed and isinstance(change, Merge)):
+                rows = partitions.arranged(table, old.count, rows)
+            return self._with_written(rest, rows)
+
+    def _with_written(self, layout: Layout, rows: DataFrame) -> Layout:
+        name = self._versions.new_data_folder(layout.table.name)
+        partitions.write_partitions(layout.table, layout.count, rows, self.folder.path(name))
+        return changed(
+            layout,
+            folders={**layout.folders, name: sorted(self._parts_in(name))},
+            size=max(layout.size, 0) + self.folder.size(name),
+            version=self.version + 1,
+        )
 
     def _publish(self, layouts: Mapping[str, Layout], progress: Mapping[str, object]) -> None:
-        merged = {**self._layouts, **layouts}
+        merged, before = {**self._layouts, **layouts}, self._needed()
         self._versions.commit(
             {
                 "tables": {name: asdict(layout) for name, layout in merged.items()},
@@ -141,49 +283,45 @@ class TableFolder:
             }
         )
         self._layouts = merged
+        # Partitions come before their folder, which is forgotten once it is removed.
+        retired = sorted(filter(self.folder.is_own, before - self._needed()), reverse=True)
+        self._retired.extend((time.monotonic(), name) for name in retired)
+
+    def _successor(self, path: str) -> TableFolder:
+        """An unused folder whose versions go on counting from this one's."""
+        target = TableFolder(self.spark, path)
+        if target.version:
+            raise FileExistsError(f"{path} already holds tables")
+        target._versions.number = self.version
+        return target
+
+    def _needed(self) -> set[str]:
+        names = ((*layout.folders, *layout.names().values()) for layout in self._layouts.values())
+        return {self._versions.manifest_name}.union(*names)
+
+    def _parts_in(self, folder: str) -> dict[int, str]:
+        found = (name for name in self.folder.names(folder) if name.startswith(f"{PART}="))
+        return {int(name.removeprefix(f"{PART}=")): f"{folder}/{name}" for name in found}
+
+    def _layout(self, table: Table) -> Layout:
+        return self._layouts.get(table.name) or Layout(table)
 
-    def _replaced(self, table: Table, rows: DataFrame) -> Layout:
-        return Layout(table, self._write(table, rows))
-
-    def _upserted(self, table: Table, rows: DataFrame) -> Layout:
-        old = self._layouts.get(table.name)
-        if old is None:
-            return self._replaced(table, rows)
-        new = old.with_changes([*old.changes, self._write(table, rows)])
-        changes = self.folder.read_table(table, *new.changes)
-        many = len(new.changes) >= MAX_CHANGE_SETS
-        slows_readers = many or old.imported or scan_tasks(changes) > 1
-        if slows_readers and not self.is_small_change(table, changes):
-            return self._replaced(table, self._read(table, new))
-        if many:
-            return old.with_changes([self._write(table, self._changed_rows(table, new.changes))])
-        return new
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        name = self._versions.new_data_folder(table.name)
-        table.project(rows).write.parquet(self.folder.path(name))
-        return name
-
-    def _read(self, table: Table, layout: Layout) -> DataFrame:
+    def _read(self, table: Table, numbers: Collection[int] | None = None) -> DataFrame:
+        layout = self._layout(table)
         if layout.imported:
-            base = migrate(self._import(layout.base), table)
-        else:
-            base = self.folder.read_table(table, layout.base)
-        if not layout.changes:
-            return base
-        changed_keys = self.folder.read_table(table, *layout.changes).select(*table.key)
-        unchanged = base.join(changed_keys, list(table.key), "left_anti")
-        return self._changed_rows(table, layout.changes).unionByName(unchanged)
-
-    def _changed_rows(self, table: Table, changes: Sequence[str]) -> DataFrame:
-        if len(changes) == 1:
-            return self.folder.read_table(table, changes[0])
-        numbered = [
-            self.folder.read_table(table, name).withColumn("_change_set", F.lit(number))
-            for number, name in enumerate(changes)
-        ]
-        stacked = reduce(DataFrame.unionByName, numbered)
-        return latest(stacked, table.key, ["_change_set"]).drop("_change_set")
+            return migrate(self._import(layout.imported), table)
+        names = layout.names(numbers).values()
+        return self.folder.read_table(table, *names) if names else table.empty(self.spark)
+
+    @contextmanager
+    def _in_place(self, table: Table, numbers: Collection[int] | None) -> Iterator[DataFrame]:
+        layout = self._layout(table)
+        paths = {number: self.folder.path(name) for number, name in layout.names(numbers).items()}
+        if not (table.bucketed and paths):
+            yield self._read(table, numbers)
+            return
+        with partitions.read_buckets(self.spark, table, layout.count, paths) as stored:
+            yield stored
 
     def _import(self, name: str) -> DataFrame:
         if name not in self._imports:

@@ -8,6 +8,7 @@ therefore leaves the last state as it was, and readers are never disturbed by a
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,14 +29,26 @@ class Versions:
         self.number = self._newest_number()
         self.manifest = {}
         if self.number:
-            self.manifest = json.loads(self.folder.read_text(_manifest_name(self.number)))
+            self.manifest = json.loads(self.folder.read_text(self.manifest_name))
+
+    @property
+    def manifest_name(self) -> str:
+        return _manifest_name(self.number)
 
     def new_data_folder(self, label: str) -> str:
         """A relative name for data of the next version."""
-        return f"data/{self.number + 1:010d}-{label}-{uuid.uuid4().hex[:8]}"
+        return self.folder.new_name(f"data/{self.number + 1:010d}-{label}")
+
+    @staticmethod
+    def number_of(data_folder: str) -> float:
+        """The version that a data folder was written for. A foreign name lies beyond them all."""
+        number = data_folder.rpartition("/")[2].partition("-")[0]
+        return int(number) if number.isdecimal() else math.inf
 
     def commit(self, manifest: dict) -> None:
         """Make a manifest current. Fails if another job has committed since this one opened."""
+        if self._newest_number() > self.number:
+            raise FileExistsError(f"{self.folder.path()} was written by another job")
         draft = f"versions/_draft-{uuid.uuid4().hex}"
         self.folder.write_text(draft, json.dumps(manifest, indent=2))
         self.folder.put_in_place(draft, _manifest_name(self.number + 1))

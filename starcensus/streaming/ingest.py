@@ -1,31 +1,29 @@
-"""Streams that fold landed responses into the catalog. A small batch writes only its changes."""
+"""Streams that fold landed responses into the catalog, in whatever order their files land.
+
+A batch reads and writes only the partitions that its own ids, names and windows fall into.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.jobs.crawl import store_log, unapplied
-from starcensus.jobs.listing import newer_listings
-from starcensus.operators import merge, queue, responses
-from starcensus.operators.ranking import later_than
-from starcensus.schemas import FETCH_LOG, QUARANTINE, REPOS, Table
+from starcensus.jobs.enrichment import answered_repos
+from starcensus.jobs.listing import checkpoint_changes, newer_listings
+from starcensus.jobs.replaying import CHANGE_FEED
+from starcensus.operators import queue, responses, visits
+from starcensus.operators.changes import FEED_COLUMNS
+from starcensus.schemas import BOUND_COLUMNS, FETCH_LOG, QUARANTINE, REPOS, Table
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.scratch import materialize
+from starcensus.sources.scratch import materialize_result
 from starcensus.streaming.runner import UNTIL_CONSUMED, StreamOptions, fold_stream
+from starcensus.streaming.work_queue import publish_queue
 
 # Where in the log each name's answer came from.
 ANSWERED_AT = Table("answered_at", {"full_name": "string", "seq": "bigint"}, key=("full_name",))
 
-LAST_ATTEMPTS = Table(
-    "last_attempts",
-    {"run_id": "string", "full_name": "string", "seq": "bigint", "answered": "boolean"},
-    key=("run_id", "full_name"),
-)
-NEWEST_ATTEMPT = Table(
-    "newest_attempt", {"run_id": "string", "fetched_at": "timestamp_ntz", "seq": "bigint"}
-)
-WORK_QUEUE = Table(
-    "work_queue", {"position": "int", "repo_id": "bigint", "full_name": "string", "stars": "int"}
+WINDOW_QUEUE = Table(
+    "window_queue", {"rank": "bigint", **BOUND_COLUMNS, "state": "string", "band_lo": "int"}
 )
 
 
@@ -37,10 +35,10 @@ def stream_enumerate(
 
     def fold(decoded: DataFrame) -> None:
         rejected = {QUARANTINE: responses.rejected(decoded)}
-        catalog.commit(upsert=newer_listings(catalog, decoded) | rejected)
+        catalog.commit(upsert=rejected, steps=[lambda: newer_listings(catalog, decoded)])
 
-    pages = options.read(spark, landing_dir, FETCH_LOG).where(responses.IS_SEARCH)
-    fold_stream("enumerate", pages.where("status = 200"), catalog, fold, options, responses.decode)
+    pages = _pages(spark, landing_dir, options)
+    fold_stream("enumerate", pages, catalog, fold, options, responses.decode)
     return catalog
 
 
@@ -51,14 +49,9 @@ def stream_enrich(
     catalog = Catalog(spark, catalog_dir)
 
     def fold(decoded: DataFrame) -> None:
-        answers = responses.answers(decoded)
-        newer = materialize(later_than(answers, catalog.read(ANSWERED_AT), ["full_name"], ["seq"]))
-        replace, upsert = {}, {ANSWERED_AT: newer, QUARANTINE: responses.rejected(decoded)}
-        if catalog.is_small_change(REPOS, newer):
-            upsert[REPOS] = merge.apply_answers(catalog.repos(), newer, only_changed=True)
-        else:
-            replace[REPOS] = merge.apply_answers(catalog.repos(), newer)
-        catalog.commit(replace, upsert)
+        newer = catalog.newer(ANSWERED_AT, responses.answers(decoded), ["seq"])
+        upsert = {ANSWERED_AT: newer, QUARANTINE: responses.rejected(decoded)}
+        catalog.commit(upsert=upsert, steps=[lambda: answered_repos(catalog, newer)])
 
     log = options.read(spark, landing_dir, FETCH_LOG)
     settling = log.where(f"{responses.IS_ENRICH} AND status IN (200, 404)")
@@ -71,28 +64,66 @@ def stream_crawl(
 ) -> Catalog:
     """Apply pages and answers in order of arrival, and keep the fetcher's ``work_queue`` current.
 
-    A row whose file lands after later rows were applied takes effect then, and is reported as
-    late. The batch job and this stream keep the same record, so either can take over.
+    Drained windows and finished splits are checkpointed with their repositories. A file that lands
+    late corrects what later rows did. The batch job and this stream keep the same record, so either
+    can take over.
     """
     catalog = Catalog(spark, catalog_dir)
 
     def fold(decoded: DataFrame) -> None:
-        store_log(catalog, unapplied(catalog, decoded))
-        _publish_queue(catalog, queue.attempts(decoded))
+        since = catalog.written_in(REPOS)
+        touched = store_log(catalog, unapplied(catalog, decoded))
+        publish_queue(catalog, queue.attempts(decoded), touched, since)
 
     log = options.read(spark, landing_dir, FETCH_LOG)
     fold_stream("crawl", log, catalog, fold, options, responses.decode)
     return catalog
 
 
-def _publish_queue(catalog: Catalog, attempts: DataFrame) -> None:
-    """Commit the next batch of pending names, less those that the current run failed on."""
-    newest = queue.newest_attempt(
-        NEWEST_ATTEMPT.project(attempts).unionByName(catalog.read(NEWEST_ATTEMPT))
-    )
-    known = catalog.read(LAST_ATTEMPTS)
-    newer = later_than(LAST_ATTEMPTS.project(attempts), known, LAST_ATTEMPTS.key, ["seq"])
-    undecided = known.where("NOT answered").unionByName(newer)
-    failed = materialize(queue.failed_names(queue.in_run(undecided, newest)))
-    next_batch = queue.next_batch(catalog.repos(), skip=failed)
-    catalog.commit({NEWEST_ATTEMPT: newest, WORK_QUEUE: next_batch}, {LAST_ATTEMPTS: newer})
+def stream_catalog_changes(
+    spark: SparkSession, landing_dir: str, catalog_dir: str, options: StreamOptions = UNTIL_CONSUMED
+) -> DataFrame:
+    """Crawl, and publish every write in ``change_feed`` so that copies can follow the catalog.
+
+    A file that lands late corrects the feed too. The feed must begin with the crawl. From then on
+    the catalog keeps it, whichever crawl job or stream applies the log.
+    """
+    catalog = Catalog(spark, catalog_dir)
+    if not catalog.is_current(CHANGE_FEED):
+        if "last_seq" in catalog.progress:
+            raise ValueError(f"{catalog_dir} has been crawled without a change feed")
+        catalog.commit(replace={CHANGE_FEED: CHANGE_FEED.empty(spark)})
+
+    def fold(decoded: DataFrame) -> None:
+        store_log(catalog, unapplied(catalog, decoded))
+
+    log = options.read(spark, landing_dir, FETCH_LOG)
+    fold_stream("catalog_changes", log, catalog, fold, options, responses.decode)
+    return catalog.read(CHANGE_FEED).select(*FEED_COLUMNS)
+
+
+def stream_crawl_frontier(
+    spark: SparkSession, landing_dir: str, catalog_dir: str, options: StreamOptions = UNTIL_CONSUMED
+) -> DataFrame:
+    """Checkpoint windows as their pages land, and keep the fetcher's ``window_queue`` current.
+
+    It leaves the repositories to another job, and returns the state of every known window.
+    """
+    catalog = Catalog(spark, catalog_dir)
+
+    def frontier() -> DataFrame:
+        return visits.frontier(catalog.windows(), catalog.read(visits.VISITED))
+
+    def fold(decoded: DataFrame) -> None:
+        rejected = {QUARANTINE: responses.rejected(decoded)}
+        catalog.commit(upsert=rejected, steps=[lambda: checkpoint_changes(catalog, decoded)])
+        catalog.commit(replace={WINDOW_QUEUE: visits.to_request(frontier())})
+
+    pages = _pages(spark, landing_dir, options)
+    fold_stream("crawl_frontier", pages, catalog, fold, options, responses.decode)
+    return materialize_result(spark, frontier)
+
+
+def _pages(spark: SparkSession, landing_dir: str, options: StreamOptions) -> DataFrame:
+    log = options.read(spark, landing_dir, FETCH_LOG)
+    return log.where(f"{responses.IS_SEARCH} AND status = 200")

@@ -5,20 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcensus.operators import checkpoints, fetch_stats, lag, queue, responses
-from starcensus.operators.joins import matching, unseen
+from starcensus.operators import checkpoints, fetch_stats, lag, queue, responses, serials
+from starcensus.operators.joins import matching
 from starcensus.operators.ranking import later_than
-from starcensus.schemas import BOUNDS, FETCH_LOG, SEARCH_HITS, WINDOW_MARKS, Table
+from starcensus.schemas import (
+    BOUNDS,
+    CRAWL_WINDOWS,
+    FETCH_LOG,
+    SEARCH_HITS,
+    WINDOW_MARKS,
+    Table,
+    by_serial,
+)
 from starcensus.sources.ledger import Ledger
 from starcensus.sources.scratch import materialize
-from starcensus.sources.tables import TableFolder
+from starcensus.sources.tables import TableFolder, with_removals
 from starcensus.streaming.ingest import ANSWERED_AT
 from starcensus.streaming.runner import UNTIL_CONSUMED, StreamOptions, fold_stream, starting_from
 
 # Failures that an answer has ended are dropped from the state once in so many versions.
 FORGET_EVERY = 100
 
-COUNTED = Table("counted", {"seq": "bigint"}, key=("seq",))
+COUNTED = serials.interval_set("counted")
 FETCH_RATES = Table(
     "fetch_rates",
     {
@@ -31,9 +39,12 @@ FETCH_RATES = Table(
         "network_errors": "bigint",
     },
     key=("source", "period_start"),
+    partition_by=("CAST(period_start AS date)",),
 )
 _ATTEMPT = {"seq": "bigint", "full_name": "string", "status": "int", "fetched_at": "timestamp_ntz"}
-FAILURES = Table("failures", {**_ATTEMPT, "run_id": "string"}, key=("seq",))
+FAILURES = Table(
+    "failures", {**_ATTEMPT, "run_id": "string"}, key=("seq",), partition_by=by_serial("seq")
+)
 TALLIES = Table(
     "tallies",
     {
@@ -47,6 +58,7 @@ TALLIES = Table(
         "status": "int",
     },
     key=("full_name", "run_id"),
+    partition_by=("full_name",),
 )
 FAILING_NAMES = Table(
     "failing_names",
@@ -58,12 +70,14 @@ FAILING_NAMES = Table(
         "last_failed_at": "timestamp_ntz",
         "last_status": "int",
     },
+    key=("full_name",),
 )
 RESPONSES = Table("responses", _ATTEMPT)
 LAG_PAIRS = Table(
     "lag_pairs",
     {"hit_id": "bigint", "repo_id": "bigint", **_ATTEMPT, "lag_s": "bigint"},
     key=("hit_id",),
+    partition_by=by_serial("hit_id"),
 )
 SIGHTINGS = Table("sightings", {name: LAG_PAIRS.columns[name] for name in lag.SIGHTING_COLUMNS})
 LAST_MARKS = Table("last_marks", WINDOW_MARKS.columns, key=BOUNDS)
@@ -85,22 +99,23 @@ def stream_fetch_rates(
 ) -> DataFrame:
     """Keep ``fetch_rates`` current; a batch writes only the periods that it changed.
 
-    Requests can land weeks late and still count, so there is no watermark. Each counted ``seq`` is
-    stored once, and a batch looks only at the stored ones within its own range.
+    Requests can land weeks late and still count, so there is no watermark. The counted ``seq``
+    values are kept as intervals, and a batch looks only at those near its own.
     """
     state = TableFolder(spark, state_dir)
     counts = [name for name in FETCH_RATES.columns if name not in FETCH_RATES.key]
 
     def fold(attempts: DataFrame) -> None:
-        new = materialize(unseen(attempts, state.read(COUNTED), "seq"))
-        added = fetch_stats.fetch_rates(new)
+        counted = materialize(state.lookup(COUNTED, serials.blocks_of(attempts, "seq")))
+        new = attempts.distinct().join(serials.absent(attempts, "seq", counted), "seq", "left_semi")
+        added = materialize(fetch_stats.fetch_rates(new))
         rates = (
-            matching(state.read(FETCH_RATES), added.select(*FETCH_RATES.key))
+            state.lookup(FETCH_RATES, added.select(*FETCH_RATES.key))
             .unionByName(added)
             .groupBy(*FETCH_RATES.key)
             .agg(*(F.sum(name).alias(name) for name in counts))
         )
-        state.commit(upsert={FETCH_RATES: rates, COUNTED: new})
+        state.commit(upsert={FETCH_RATES: rates, COUNTED: serials.added(attempts, "seq", counted)})
 
     log = options.read(spark, landing_dir, FETCH_LOG)
     attempts = log.select("seq", "source", "status", "fetched_at")
@@ -119,22 +134,28 @@ def stream_failing_names(
     state = TableFolder(spark, state_dir)
 
     def fold(attempts: DataFrame) -> None:
-        names, stored = attempts.select("full_name"), state.read(FAILURES)
-        known = materialize(matching(state.read(ANSWERED_AT), names))
+        names = attempts.select("full_name")
+        known = materialize(state.lookup(ANSWERED_AT, names))
+        tallied = materialize(state.lookup(TALLIES, names))
         arrived = ANSWERED_AT.project(attempts.where("answered"))
         newer = materialize(later_than(arrived, known, ["full_name"], ["seq"]))
         answers = known.unionByName(newer)
-        failed = unseen(FAILURES.project(attempts.where("NOT answered")), stored, "seq")
+        failed = FAILURES.project(attempts.where("NOT answered")).distinct()
+        failed = failed.join(state.lookup(FAILURES, failed.select("seq")), "seq", "left_anti")
         new = materialize(queue.since_last_answer(failed, answers))
 
-        # An answered name's tallies start afresh, from the failures that followed the answer.
-        recent = stored.where(F.col("seq") > newer.agg(F.min("seq")).first()[0])
-        outlasting = queue.since_last_answer(matching(recent, newer.select("full_name")), newer)
+        # An answered name's tallies start afresh, from the failures that followed the answer. Some
+        # of those are stored only if the answer landed late.
+        outlasting = FAILURES.empty(spark)
+        overtaken = newer.join(tallied.selectExpr("full_name", "seq AS last_failure"), "full_name")
+        first_late = overtaken.where("seq < last_failure").agg(F.min("seq")).first()[0]
+        if first_late is not None:
+            recent = state.read(FAILURES).where(F.col("seq") > first_late)
+            outlasting = queue.since_last_answer(matching(recent, newer.select("full_name")), newer)
         restarted = queue.run_tallies(outlasting.unionByName(new))
         last_answers = answers.groupBy("full_name").agg(F.max("seq").alias("answer"))
         going_on = (
-            matching(state.read(TALLIES), names)
-            .withColumnRenamed("answer", "since")
+            tallied.withColumnRenamed("answer", "since")
             .join(last_answers, "full_name", "left")
             .where("since <=> answer")
         )
@@ -142,11 +163,9 @@ def stream_failing_names(
             queue.merge_tallies(restarted.unionByName(going_on.select(*restarted.columns)))
             .join(last_answers, "full_name", "left")
         )
-        listed = state.read(FAILING_NAMES)
-        untouched = listed.join(materialize(matching(listed, names)), "full_name", "left_anti")
+        verdicts = with_removals(queue.failing_names(tallies), tallied.select("full_name"))
         state.commit(
-            replace={FAILING_NAMES: untouched.unionByName(queue.failing_names(tallies))},
-            upsert={FAILURES: new, TALLIES: tallies, ANSWERED_AT: newer},
+            upsert={FAILING_NAMES: verdicts, FAILURES: new, TALLIES: tallies, ANSWERED_AT: newer}
         )
         if state.version % FORGET_EVERY == 0:
             answered = state.read(ANSWERED_AT)
@@ -210,15 +229,15 @@ def stream_crawl_progress(
     windows = state.windows()
 
     def fold(marks: DataFrame) -> None:
-        known = state.read(LAST_MARKS)
-        newer = materialize(later_than(marks, known, BOUNDS, ["mark_id"]))
-        overwritten = (matching(table, newer.select(*BOUNDS)) for table in (windows, known))
+        newer = state.newer(LAST_MARKS, marks, ["mark_id"])
+        bounds = newer.select(*BOUNDS)
+        overwritten = (state.lookup(table, bounds) for table in (CRAWL_WINDOWS, LAST_MARKS))
         before = state.read(PROGRESS, checkpoints.band_progress(windows))
         progress = materialize(
             checkpoints.adjust_progress(before, checkpoints.merge_marks(*overwritten), newer)
         )
         if not progress.where("last_done_at IS NULL").isEmpty():
-            merged = checkpoints.merge_marks(windows, known.unionByName(newer))
+            merged = checkpoints.merge_marks(windows, state.read(LAST_MARKS).unionByName(newer))
             progress = checkpoints.band_progress(merged)
         state.commit(replace={PROGRESS: progress}, upsert={LAST_MARKS: newer})
 

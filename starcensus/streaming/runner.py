@@ -14,13 +14,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.schemas import Table
+from starcensus.schemas import CRAWL_WINDOWS, REPOS, Table
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import stream_landed
 from starcensus.sources.scratch import materialize, temporary_scratch
 from starcensus.sources.tables import TableFolder
 
 POLL_S = 15
+RETAIN_S = 6 * 3600
+
+CHECKPOINTS = "checkpoints"
 
 # Under a time budget, a batch takes so many bytes for each second and core. That is a small part of
 # what a core gets through, so the batch in hand when time is up overruns the budget only a little.
@@ -34,6 +37,9 @@ class StreamOptions:
     By default it ends when the landed files are consumed. With ``follow`` it looks for new ones
     every ``poll_s`` seconds. ``max_runtime_s`` ends it early, after the batch in hand; a backlog
     is then cut into batches that suit the budget, unless ``files_per_batch`` is given.
+
+    A stream removes the versions that it wrote itself once they have been superseded for
+    ``retain_s`` seconds, so its folder does not grow with every batch. Readers have that long.
     """
 
     follow: bool = False
@@ -41,6 +47,7 @@ class StreamOptions:
     max_runtime_s: float | None = None
     files_per_batch: int | None = None
     file_format: str = "parquet"
+    retain_s: float = RETAIN_S
 
     def read(self, spark: SparkSession, path: str, table: Table) -> DataFrame:
         core_seconds = (self.max_runtime_s or 0) * spark.sparkContext.defaultParallelism
@@ -66,10 +73,11 @@ def fold_stream(
         with in_batch, temporary_scratch(state.spark):
             # Folds read a batch several times, and want the main session's adaptive execution.
             fold(materialize(decode(batch) if decode else batch, state.spark))
+            state.reclaim(options.retain_s)
 
     polling = {"processingTime": f"{round(options.poll_s * 1000)} milliseconds"}
     query = (
-        rows.writeStream.option("checkpointLocation", state.folder.path(f"checkpoints/{name}"))
+        rows.writeStream.option("checkpointLocation", state.folder.path(f"{CHECKPOINTS}/{name}"))
         .trigger(**(polling if options.follow else {"availableNow": True}))
         .foreachBatch(on_batch)
         .start()
@@ -84,7 +92,15 @@ def fold_stream(
 
 
 def starting_from(spark: SparkSession, catalog_dir: str, state_dir: str) -> Catalog:
-    """A stream's own folder, which sees the catalog as it was when the stream first started."""
+    """A stream's own folder, which sees the catalog as it was when the stream first started.
+
+    Imported tables never change and are read in place. Versions may be reclaimed, so they are
+    copied.
+    """
     if not TableFolder(spark, state_dir).version:
-        Catalog.existing(spark, catalog_dir).branch(state_dir)
+        catalog, tables = Catalog.existing(spark, catalog_dir), [REPOS, CRAWL_WINDOWS]
+        if any(map(catalog.is_current, tables)):
+            catalog.copy(state_dir, tables)
+        else:
+            catalog.branch(state_dir)
     return Catalog(spark, state_dir)

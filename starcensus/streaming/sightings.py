@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starcensus.operators import facets, history
 from starcensus.operators.joins import join_lookup, matching, unseen
-from starcensus.operators.ranking import later_than, latest, star_order, top_n
+from starcensus.operators.ranking import latest, star_order, top_n
 from starcensus.operators.responses import normalize_hits
 from starcensus.operators.summaries import RANKING_SIZE
-from starcensus.schemas import CORE_COLUMNS, SEARCH_HITS, Table
+from starcensus.schemas import CORE_COLUMNS, REPOS, SEARCH_HITS, Table, by_serial
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.ledger import Ledger
 from starcensus.sources.scratch import materialize
@@ -51,6 +51,7 @@ CROSSINGS = Table(
         "withdrawn": "boolean",
     },
     key=("hit_id",),
+    partition_by=by_serial("hit_id"),
 )
 
 
@@ -75,7 +76,7 @@ def stream_facet_totals(
         newer = _newer_hits(state, hits)
         overwritten = materialize(_current(state, newer.select("repo_id")))
         touched = facets.facet_totals(overwritten.unionByName(newer.select(*_FOLLOWED)))
-        before = materialize(matching(state.read(FACET_TOTALS), touched.select(*FACET_TOTALS.key)))
+        before = materialize(state.lookup(FACET_TOTALS, touched.select(*FACET_TOTALS.key)))
         after = facets.adjust_totals(before, overwritten, newer)
         with_zeros = before.select(*FACET_TOTALS.key).join(after, list(FACET_TOTALS.key), "full")
         state.commit(upsert={FACET_TOTALS: with_zeros.fillna(0), LAST_HITS: newer})
@@ -138,7 +139,7 @@ def stream_band_crossings(
     ledger = Ledger(state.folder, READINGS)
 
     def fold(readings: DataFrame) -> None:
-        known = materialize(matching(state.read(LAST_READINGS), readings.select("repo_id")))
+        known = materialize(state.lookup(LAST_READINGS, readings.select("repo_id")))
         last_ids = known.selectExpr("repo_id", "hit_id AS last_id")
         placed = join_lookup(readings.distinct(), last_ids, ["repo_id"], "left", "hit_id")
         series = known.unionByName(placed.where("(hit_id <= last_id) IS NOT TRUE").drop("last_id"))
@@ -170,13 +171,16 @@ def _followed_hits(spark: SparkSession, hits_dir: str, options: StreamOptions) -
 
 
 def _newer_hits(state: Catalog, hits: DataFrame) -> DataFrame:
-    return materialize(later_than(hits, state.read(LAST_HITS), ["repo_id"], ["hit_id"]))
+    return state.newer(LAST_HITS, hits, ["hit_id"])
 
 
 def _current(state: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """The catalog, or some repositories of it, as the hits so far have changed it."""
-    parts = state.repos().select(*_FOLLOWED).fillna({"stars": 0}), state.read(LAST_HITS)
-    return _overwrite(*(part if ids is None else matching(part, ids) for part in parts))
+    stored, hits = (
+        state.read(table) if ids is None else state.lookup(table, ids)
+        for table in (REPOS, LAST_HITS)
+    )
+    return _overwrite(stored.select(*_FOLLOWED).fillna({"stars": 0}), hits)
 
 
 def _overwrite(rows: DataFrame, hits: DataFrame) -> DataFrame:

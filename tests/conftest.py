@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starcensus.session import build_session
+from starcensus.sources import partitions
 from tests.odd_data import write_empty, write_odd
 
 
@@ -22,6 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -38,6 +40,14 @@ def cluster(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="module")
+def small_partitions():
+    """Cut even a small stored table into several partitions."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(partitions, "UNIT_BYTES", 512)
+        yield
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""

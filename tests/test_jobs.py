@@ -24,7 +24,7 @@ from starcensus.jobs import (
 from starcensus.operators.population import in_scope
 from starcensus.schemas import CRAWL_WINDOWS, QUARANTINE, REPOS, SEARCH_HITS
 from starcensus.scope import Scope
-from starcensus.sources import tables
+from starcensus.sources import partitions
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.tables import TableFolder
 from tests.compare import assert_same_rows
@@ -122,17 +122,16 @@ def test_a_crawl_goes_on_where_it_stopped(spark, landing, folder):
 @pytest.mark.parametrize(
     "job", [listing.enumerate_catalog, enrichment.enrich_catalog, crawl.crawl_catalog]
 )
-def test_a_small_log_is_upserted_with_the_same_result(spark, tmp_path, odd_dir, monkeypatch, job):
-    Catalog(spark, odd_dir).branch(tmp_path / "base")
-    base = maintenance.migrate_catalog(spark, tmp_path / "base")
+def test_partitions_do_not_show_in_a_result(spark, tmp_path, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(partitions, "UNIT_BYTES", 512)
+    for name in ("imported", "partitioned"):
+        Catalog(spark, odd_dir).branch(tmp_path / name)
+    partitioned = maintenance.migrate_catalog(spark, tmp_path / "partitioned")
+    assert len(partitioned.repos().inputFiles()) > 1
     results = []
-    for share, keeps_base in ((0, False), (1000, True)):
-        monkeypatch.setattr(tables, "REWRITE_SHARE", share)
-        base.branch(tmp_path / str(share))
-        job(spark, odd_dir / "fetch_log.parquet", tmp_path / str(share))
-        repos = Catalog(spark, tmp_path / str(share)).repos()
-        assert (set(base.repos().inputFiles()) <= set(repos.inputFiles())) == keeps_base
-        results.append(repos.collect())
+    for name in ("imported", "partitioned"):
+        job(spark, odd_dir / "fetch_log.parquet", tmp_path / name)
+        results.append(Catalog(spark, tmp_path / name).repos().collect())
     assert_same_rows(*results)
 
 
@@ -143,9 +142,9 @@ def test_decoding_quarantines_by_source(spark, tmp_path, landing):
         assert values(TableFolder(spark, tmp_path / "rejects").read(QUARANTINE), "seq") == expected
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000])
-def test_hits_merge_batch_by_batch(spark, tmp_path, folder, monkeypatch, rewrite_share):
-    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
+@pytest.mark.parametrize("unit_bytes", [128, partitions.UNIT_BYTES])
+def test_hits_merge_batch_by_batch(spark, tmp_path, folder, monkeypatch, unit_bytes):
+    monkeypatch.setattr(partitions, "UNIT_BYTES", unit_bytes)
     maintenance.merge_hits(spark, land(tmp_path / "a", [hit(1, 1), hit(2, 9)], SEARCH_HITS), folder)
     second = land(tmp_path / "b", [hit(3, 9, stargazers_count=4)], SEARCH_HITS)
     assert values(maintenance.merge_hits(spark, second, folder), "repo_id", "stars", "action") == [

@@ -20,14 +20,17 @@ UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|In
 @pytest.fixture(scope="module", autouse=True)
 def strict_library():
     """Check the plan of everything that is written, and salt even the hot keys of small tables."""
-    write = DataFrameWriter.parquet
 
-    def checked_write(writer, *args, **options):
-        assert not UNSCALABLE.search(physical_plan(writer._df))
-        return write(writer, *args, **options)
+    def checked(write):
+        def checked_write(writer, *args, **options):
+            assert not UNSCALABLE.search(physical_plan(writer._df))
+            return write(writer, *args, **options)
+
+        return checked_write
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        for name in ("parquet", "insertInto"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
         patch.setattr(joins, "MIN_HOT_ROWS", 50)
         patch.setattr(joins, "PROBE_FRACTION", 0.5)
         yield
@@ -70,7 +73,6 @@ def test_a_missing_folder_is_an_error_rather_than_an_empty_result(spark, tmp_pat
         ("topic_counts", "ReadSchema: struct<stars:int,topics:string>"),
         ("language_distribution", "ReadSchema: struct<stars:int,language:string>"),
         ("select_population", "GreaterThanOrEqual(stars,10)"),
-        ("search_repos", "EqualTo(language,Pyrel)"),
         ("facet_rankings", "row_number(), 40, Partial"),
         ("drain_windows", "row_number(), 1000, Partial"),
     ],

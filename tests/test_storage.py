@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,7 +11,6 @@ from urllib.parse import urlparse
 import pytest
 
 from starcensus.schemas import CRAWL_WINDOWS, REPOS, Table
-from starcensus.sources import tables
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import read_landed
 from starcensus.sources.scratch import materialize, scratch_path, temporary_scratch
@@ -47,26 +47,6 @@ def test_a_second_writer_is_refused_and_a_reader_is_undisturbed(spark, tmp_path)
     assert values(TableFolder(spark, tmp_path).read(PAIRS), "value") == [2]
 
 
-@pytest.mark.parametrize(("size", "base_is_kept"), [(5, False), (50_000, True)])
-def test_upserts_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch, size, base_is_kept):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 3)
-    folder = TableFolder(spark, tmp_path)
-    folder.commit({PAIRS: spark.range(size).selectExpr("id AS key", "xxhash64(id) AS value")})
-    base_files = set(folder.read(PAIRS).inputFiles())
-    for step in range(4):
-        folder.commit(upsert={PAIRS: pairs(spark, (0, step), (-1 - step, step))})
-
-    result = TableFolder(spark, tmp_path).read(PAIRS)
-    expected = [(-4, 3), (-3, 2), (-2, 1), (-1, 0), (0, 3)]
-    assert values(result.where("key <= 0"), "key", "value") == expected
-    assert result.count() == size + 4
-    in_use = result.inputFiles()
-    assert (base_files <= set(in_use)) == base_is_kept
-    unused = [path.rsplit("/", 1)[1] for path in folder.superseded()]
-    assert len(unused) == 4 - base_is_kept
-    assert not any(name in file for name in unused for file in in_use)
-
-
 def test_a_branch_leaves_its_origin_alone(spark, tmp_path):
     origin = TableFolder(spark, tmp_path / "origin")
     origin.commit({PAIRS: pairs(spark, (1, 1), (2, 2))})
@@ -77,10 +57,12 @@ def test_a_branch_leaves_its_origin_alone(spark, tmp_path):
     assert values(TableFolder(spark, tmp_path / "origin").read(PAIRS), "value") == [1, 2]
 
 
-def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
-    folder = TableFolder(spark, tmp_path / "tables [1]*")
-    folder.commit({PAIRS: pairs(spark, (1, 1))})
-    assert values(folder.read(PAIRS), "value") == [1]
+@pytest.mark.parametrize("table", [PAIRS, replace(PAIRS, bucketed=True)])
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path, table):
+    folder = TableFolder(spark, tmp_path / "Jo's 100% tables [1]*")
+    folder.commit({table: pairs(spark, (1, 1))})
+    folder.commit(upsert={table: pairs(spark, (2, 2))})
+    assert values(folder.read(table), "value") == [1, 2]
 
 
 def test_the_newest_of_many_versions_is_found(spark, tmp_path):

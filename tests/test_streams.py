@@ -15,14 +15,19 @@ from starcensus.sources.catalog import Catalog
 from starcensus.sources.tables import TableFolder
 from starcensus.streaming import ingest, monitors, sightings
 from starcensus.streaming.runner import StreamOptions
+from starcensus.streaming.work_queue import WORK_QUEUE
 from tests.compare import assert_matches_sql, connect
 from tests.rows import attempt, hit, item, land, page, repo, store, values
 
+pytestmark = pytest.mark.usefixtures("small_partitions")
+
 ONE_BY_ONE = StreamOptions(files_per_batch=1)
 
 # Each stream's arguments: the tables that land, and "base" for a catalog that it only reads.
 STREAMS = {
     ingest.stream_crawl: [FETCH_LOG, "catalog"],
+    ingest.stream_catalog_changes: [FETCH_LOG, "catalog"],
+    ingest.stream_crawl_frontier: [FETCH_LOG, "catalog"],
     ingest.stream_enumerate: [FETCH_LOG, "state"],
     ingest.stream_enrich: [FETCH_LOG, "catalog"],
     sightings.stream_facet_totals: [SEARCH_HITS, "base", "state"],
@@ -33,7 +38,6 @@ STREAMS = {
     monitors.stream_enrichment_lag: [SEARCH_HITS, FETCH_LOG, "state"],
     monitors.stream_crawl_progress: [WINDOW_MARKS, "base", "state"],
 }
-NEED_ORDER = (ingest.stream_crawl,)
 
 
 def thirds(path: Path) -> list[list[dict]]:
@@ -53,7 +57,7 @@ def test_three_batches_and_a_restart_equal_the_whole_table(
         folders |= {table: home / table.name for table in landed}
         Catalog(spark, odd_dir).branch(folders["catalog"])
 
-        for batches in ([0, 1], [2]) if stream in NEED_ORDER else ([2, 0], [1]):
+        for batches in ([2, 0], [1]):
             for shift, table in enumerate(landed):
                 parts = thirds(odd_dir / f"{table.name}.parquet")
                 for batch in batches:
@@ -107,7 +111,7 @@ def test_the_ranking_refills_when_its_leaders_fall(spark, tmp_path):
 def test_the_crawl_publishes_its_queue_after_every_batch(spark, tmp_path):
     def queue_after(rows: list[dict]) -> list[int]:
         catalog = ingest.stream_crawl(spark, land(tmp_path / "landing", rows), tmp_path / "catalog")
-        return [key for _, key in values(catalog.read(ingest.WORK_QUEUE), "position", "repo_id")]
+        return [key for _, key in values(catalog.read(WORK_QUEUE), "position", "repo_id")]
 
     listed = page(1, [item(key, stargazers_count=10 * key) for key in (1, 2, 3, 4)])
     assert queue_after([listed, attempt(2, "o/r4", 500)]) == [3, 2, 1]
