@@ -138,7 +138,7 @@ def store_log(catalog: Catalog, decoded: DataFrame, also: Upserts | None = None)
     catalog.commit(
         upsert=also,
         progress=progress | {"last_seq": counts.last_seq},
-        steps=[replay.upserts, lambda: checkpoint_changes(catalog, decoded), bookkeeping],
+        steps=[*replay.steps(), lambda: checkpoint_changes(catalog, decoded), bookkeeping],
     )
     return replay.ids
 

@@ -10,8 +10,9 @@ partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from starcensus.operators import merge, responses
 from starcensus.operators.changes import FEED_COLUMNS, IS_PAGE_WRITE, change_feed
 from starcensus.operators.ranking import latest
 from starcensus.schemas import CORE_COLUMNS, REPOS, Table
+from starcensus.session import run_together
 from starcensus.sources.catalog import NAME_INDEX, Catalog
 from starcensus.sources.scratch import materialize
 from starcensus.sources.tables import Merge, Upserts, with_removals
@@ -56,37 +58,38 @@ FEED_ORIGINS = Table("feed_origins", REPOS.columns, REPOS.key)
 
 
 class Replay:
-    """What some decoded, unapplied log rows do to a catalog."""
+    """What some decoded, unapplied log rows do to a catalog. ``ids`` are those that they touch."""
 
     def __init__(self, catalog: Catalog, decoded: DataFrame, is_late: bool) -> None:
         self._catalog, self._is_late = catalog, is_late
-        self._has_feed = catalog.is_current(CHANGE_FEED)
         self._sightings = responses.sightings(decoded)
-        self._namings = merge.namings(self._sightings)
         self._answers = ANSWERS.project(responses.answers(decoded))
+        narrow = {
+            "namings": lambda: materialize(merge.namings(self._sightings)),
+            "moments": lambda: materialize(self._answers.select("full_name", "seq")),
+            "bearers": self._find_bearers,
+        }
+        self._namings, self._moments, self._bearers = run_together(catalog.spark, narrow).values()
+        self.ids = _distinct("repo_id", self._namings, self._bearers)
+
+    def steps(self) -> list[Callable[[], Upserts]]:
+        """The steps of the commit that applies the rows."""
+        feed = [self._writes] if self._catalog.is_current(CHANGE_FEED) else []
+        return [self._repos, self._history, *feed]
 
-    @cached_property
-    def ids(self) -> DataFrame:
-        """The repositories that are sighted, or that bore an answered name when it could matter."""
+    def _find_bearers(self) -> DataFrame:
+        """The repositories that bear an answered name; for a late part, also those that did."""
         names = self._answers.select("full_name")
-        touched = [self._sightings, self._catalog.bearers(names)]
+        bearers = self._catalog.bearers(names)
         if self._is_late:
-            touched.append(self._catalog.lookup(FORMER_NAMES, names))
-        return materialize(_distinct("repo_id", *touched))
-
-    def upserts(self) -> Upserts:
-        return {**self._repos(), **self._history(), **(self._writes() if self._has_feed else {})}
-
-    @cached_property
-    def _present(self) -> DataFrame:
-        columns = (FEED_ORIGINS if self._has_feed else ORIGINS).columns
-        return self._catalog.fetch(REPOS, self.ids, list(columns))
+            bearers = bearers.unionByName(self._catalog.lookup(FORMER_NAMES, names))
+        return materialize(bearers)
 
     def _repos(self) -> Upserts:
         if self._is_late:
             listed, answered = self._corrections()
         else:
-            received = materialize(merge.last_received(self._present, self._namings, self._answers))
+            received = materialize(merge.last_received(self._bearers, self._namings, self._moments))
             listed = merge.last_listed(self._sightings)
             answered = merge.with_answers(received, self._answers)
         edits = materialize(listed.join(answered, "repo_id", "full"))
@@ -97,7 +100,7 @@ class Replay:
 
         Nothing else is written, so a replay does not undo what other jobs have stored meanwhile.
         """
-        origins = self._origins(ORIGINS)
+        origins = self._origins(ORIGINS, self._present(ORIGINS))
         stored = origins.where(_WAS_STORED)
         namings = materialize(self._catalog.lookup(NAMINGS, self.ids))
         answers = self._earlier_answers(stored, namings)
@@ -118,21 +121,23 @@ class Replay:
         )
 
     def _history(self) -> Upserts:
-        borne = self._namings.select(*NAME_INDEX.key).union(self._present.select(*NAME_INDEX.key))
-        renamed = borne.groupBy("repo_id").agg(F.expr("min(full_name) < max(full_name) AS renamed"))
+        present = self._present(ORIGINS)
+        borne = self._namings.select(*NAME_INDEX.key).union(present.select(*NAME_INDEX.key))
+        renamed = borne.distinct().groupBy("repo_id").count().where("count > 1")
         return {
-            ORIGINS: self._first_touched(ORIGINS),
+            ORIGINS: self._first_touched(ORIGINS, present),
             NAMINGS: self._namings,
             ANSWERS: self._answers.dropDuplicates(["seq"]),
-            FORMER_NAMES: borne.distinct().join(renamed.where("renamed"), "repo_id", "left_semi"),
+            FORMER_NAMES: borne.distinct().join(renamed, "repo_id", "left_semi"),
         }
 
     def _writes(self) -> Upserts:
         """The feed's new rows. A late part replaces all those of the repositories it touches."""
-        start, sightings, answers = self._present, self._sightings, self._answers
+        start = present = self._present(FEED_ORIGINS)
+        sightings, answers = self._sightings, self._answers
         outdated = CHANGE_FEED.empty(self._catalog.spark)
         if self._is_late:
-            start = self._origins(FEED_ORIGINS).where(_WAS_STORED)
+            start = self._origins(FEED_ORIGINS, present).where(_WAS_STORED)
             outdated = materialize(self._catalog.lookup(CHANGE_FEED, self.ids))
             pages = outdated.where(IS_PAGE_WRITE)
             earlier = pages.selectExpr("seq", "0 AS position", *CORE_COLUMNS)
@@ -142,17 +147,19 @@ class Replay:
         writes = change_feed(start, sightings, answers).withColumn("version", version)
         return {
             CHANGE_FEED: with_removals(writes, outdated.select(*CHANGE_FEED.key)),
-            FEED_ORIGINS: self._first_touched(FEED_ORIGINS),
+            FEED_ORIGINS: self._first_touched(FEED_ORIGINS, present),
         }
 
-    def _first_touched(self, origins: Table) -> DataFrame:
-        known = self._catalog.lookup(origins, self.ids)
-        new = self.ids.join(known, "repo_id", "left_anti").join(self._present, "repo_id", "left")
-        return origins.project(new)
+    def _present(self, origins: Table) -> DataFrame:
+        return self._catalog.fetch(REPOS, self.ids, list(origins.columns))
+
+    def _first_touched(self, origins: Table, present: DataFrame) -> DataFrame:
+        new = self.ids.join(self._catalog.lookup(origins, self.ids), "repo_id", "left_anti")
+        return origins.project(new.join(present, "repo_id", "left"))
 
-    def _origins(self, origins: Table) -> DataFrame:
+    def _origins(self, origins: Table, present: DataFrame) -> DataFrame:
         known = self._catalog.lookup(origins, self.ids)
-        return materialize(known.unionByName(self._first_touched(origins)))
+        return materialize(known.unionByName(self._first_touched(origins, present)))
 
     def _earlier_answers(self, *named: DataFrame) -> DataFrame:
         names = materialize(_distinct("full_name", self._sightings, *named))

@@ -38,8 +38,8 @@ PAGE_OUTLINES = Table(
 
 _MAX_INT = 2**31 - 1
 
-# Halving all star values, and then all days of the calendar, takes this many steps.
-_MAX_LEVELS = 32 + 22
+# Halves of an odd size are uneven, so a descent can take more steps than the areas' ratio suggests.
+_SPARE_LEVELS = 3
 
 
 def done_leaves(windows: DataFrame) -> DataFrame:
@@ -129,39 +129,39 @@ def window_states(outlines: DataFrame) -> DataFrame:
 
 
 def finished_splits(probed: DataFrame, done: DataFrame) -> DataFrame:
-    """The probed windows whose halves are both finished: done, or such probed windows in turn."""
-    if probed.isEmpty():
-        return probed
-    own = window(*BOUNDS)
-    settled = done.union(_filled_from_below(probed, done)).selectExpr(f"{own} AS half")
-    unfinished = (
-        probed.selectExpr("*", f"explode(array({', '.join(halves(own))})) AS half")
-        .join(settled, "half", "left_anti")
-        .drop("half")
-    )
-    return probed.join(unfinished, list(BOUNDS), "left_anti")
+    """The probed windows whose halves are both finished: done, or such probed windows in turn.
 
-
-def _filled_from_below(probed: DataFrame, done: DataFrame) -> DataFrame:
-    """The probed windows that are not among the done ones, though all below them is.
-
-    Following the splits down ends at halves that are done or missing. A window is finished if none
-    of the missing ones descends from it, which settles all levels in one pass.
+    Following the splits down ends at halves that are done or missing. A window is unfinished if a
+    missing one descends from it with no done window in between, which settles all levels at once.
     """
     own = window(*BOUNDS)
-    split = materialize(probed.join(done, list(BOUNDS), "left_anti"))
-    missing = (
-        split.selectExpr(f"explode(array({', '.join(halves(own))})) AS half")
-        .join(split.union(done).selectExpr(f"{own} AS half"), "half", "left_anti")
-        .selectExpr("half", "half.star_min AS stars", "half.date_min AS created_on")
+    done = done.selectExpr(f"{own} AS half", "true AS is_done")
+    halved = probed.selectExpr("*", f"explode(array({', '.join(halves(own))})) AS half")
+    undone = materialize(
+        halved.join(done, "half", "left_anti").join(
+            probed.selectExpr(f"{own} AS half", "true AS is_probed"), "half", "left"
+        )
     )
-
-    def is_larger(node: str) -> str:
-        return f"{area(node)} > {area('half')}"
-
-    path = descent(own, "stars", "created_on", _MAX_LEVELS, is_larger)
-    blocked = WindowGrid(split).inside(missing, "half").where(f"array_contains({path}, half)")
-    return split.where(HAS_AREA).subtract(blocked.select(*BOUNDS).distinct())
+    unfinished = undone.where(f"is_probed IS NULL OR NOT ({HAS_AREA})").select(*BOUNDS)
+    undecided = undone.where("is_probed").select(*BOUNDS)
+    if not undecided.isEmpty():
+        missing = undone.where("is_probed IS NULL").selectExpr(
+            "half AS missing", "half.star_min AS stars", "half.date_min AS created_on"
+        )
+        levels = f"int(log2({area(own)} / greatest({area('missing')}, 1))) + {_SPARE_LEVELS}"
+        steps = F.expr("int(greatest(array_position(path, missing) - 1, 0))")
+        blocked = (
+            WindowGrid(undecided)
+            .inside(missing, "missing")
+            .withColumn("path", F.expr(descent(own, "stars", "created_on", levels)))
+            .withColumn("half", F.explode(F.slice("path", 2, steps)))
+            .join(done, "half", "left")
+            .groupBy(*BOUNDS, "missing")
+            .agg(F.count("is_done").alias("done_between"))
+            .where("done_between = 0")
+        )
+        unfinished = unfinished.union(blocked.select(*BOUNDS))
+    return probed.join(unfinished, list(BOUNDS), "left_anti")
 
 
 def band_progress(windows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from starcensus.jobs import crawl, enrichment, listing
 from starcensus.operators import checkpoints, serials
-from starcensus.schemas import CRAWL_WINDOWS, REPOS
+from starcensus.schemas import BOUND_COLUMNS, CRAWL_WINDOWS, REPOS
 from starcensus.sources.catalog import NAME_INDEX, Catalog
 from starcensus.sources.scratch import materialize
 from starcensus.streaming import ingest
@@ -194,6 +194,36 @@ def test_the_last_leaf_finishes_all_its_ancestors_and_a_late_page_reopens_them(
     assert queued == [(201, "unvisited"), (10, "open")] and judged == [20, 21]
 
 
+def test_finished_splits_equal_a_walk_down_each_tree(spark):
+    chance, probed, done = random.Random(0), set(), set()
+
+    def halves(low: int, high: int, first: int, last: int) -> list[tuple]:
+        star, day = (low + high) // 2, (first + last) // 2
+        if low < high:
+            return [(low, star, first, last), (star + 1, high, first, last)]
+        return [(low, high, first, day), (low, high, day + 1, last)] if first < last else []
+
+    def grow(node: tuple, depth: int) -> None:
+        if halves(*node) and chance.random() < 0.95 - depth / 20:
+            probed.add(node)
+            for half in halves(*node):
+                grow(half, depth + 1)
+        if chance.random() < (0.15 if node in probed else 0.93):
+            done.add(node)
+
+    def is_finished(node: tuple) -> bool:
+        return node in probed and all(half in done or is_finished(half) for half in halves(*node))
+
+    def dated(nodes) -> list[tuple]:
+        return sorted((*node[:2], *map(date.fromordinal, node[2:])) for node in nodes)
+
+    for width in range(40):
+        grow((10, 10 + width, 737_000, 737_000 + chance.choice([2, 8, 16, 4096])), 0)
+    ddl = ", ".join(f"{name} {kind}" for name, kind in BOUND_COLUMNS.items())
+    found = checkpoints.finished_splits(*(simple(spark, ddl, dated(of)) for of in (probed, done)))
+    assert values(found, *BOUND_COLUMNS) == dated(filter(is_finished, probed))
+
+
 @pytest.mark.parametrize("job", [listing.enumerate_catalog, crawl.crawl_catalog])
 def test_a_rerun_opens_only_new_files(spark, tmp_path, job):
     folders = land(tmp_path / "landing", [page(5, [item(1, size=5)])]), tmp_path / "catalog"
