@@ -42,7 +42,6 @@ def compact_catalog(spark: SparkSession, catalog_dir: str, out_dir: str) -> Cata
 def storage_report(catalog: Catalog, table: Table, control: str) -> DataFrame:
     """One row: a table's live rows and their sum of ``control``, beside what its folder stores."""
     stored = catalog.read_all_versions(table)
-    size = source_bytes(stored) if stored.inputFiles() else 0
     live = catalog.read(table).agg(
         F.count("*").alias("live_rows"), total(control).alias("control_total")
     )
@@ -50,7 +49,7 @@ def storage_report(catalog: Catalog, table: Table, control: str) -> DataFrame:
         F.lit(table.name).alias("table_name"),
         "*",
         stored.select(F.count("*")).scalar().alias("stored_rows"),
-        F.lit(size).cast("long").alias("stored_bytes"),
+        F.lit(source_bytes(stored)).cast("long").alias("stored_bytes"),
     )
 
 
@@ -75,7 +74,7 @@ def compact_fetch_log(
     with temporary_scratch(spark), archive.parent().temporary_subfolder() as drafts:
         decoded = materialize(responses.decode(log))
         kept = contributions(repos, responses.sightings(decoded), responses.answers(decoded))
-        rows = log.join(materialize(kept), "seq").dropDuplicates(["seq"])
+        rows = log.dropDuplicates(["seq"]).join(materialize(kept), "seq")
         ARCHIVE.project(rows).write.parquet(f"{drafts}/archive", compression="zstd")
         archive.put_in_place(f"{drafts}/archive", ".")
     return archive.read_table(ARCHIVE, ".")

@@ -84,12 +84,12 @@ def contributions(repos: DataFrame, sightings: DataFrame, answers: DataFrame) ->
     ``named_rows`` counts those that a page added or renamed, which decides whom answers reach.
     """
     named = materialize(namings(sightings))
-    stored = repos.select("repo_id", "full_name").join(named, "repo_id", "left_semi")
+    last_listed = named.groupBy("repo_id").agg(F.max("seq").alias("seq"))
+    stored = repos.select("repo_id", "full_name").join(last_listed, "repo_id", "left_semi")
     timeline = range_blocks(_stacked([stored, named]), ["repo_id", "seq"])
     renamed = scan(timeline, ["repo_id"], ["seq"], former=last_before(F.col("full_name"))).where(
         "seq IS NOT NULL AND full_name IS DISTINCT FROM former"
     )
-    last_listed = named.groupBy("repo_id").agg(F.max("seq").alias("seq"))
     current = last_listed.unionByName(last_received(repos, named, answers))
     counted = [
         current.selectExpr("seq", "1 AS current_rows"),

@@ -19,6 +19,11 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(_size_of(leaves.apply(index)) for index in range(leaves.size()))
 
 
+def has_known_size(rows: DataFrame) -> bool:
+    """Whether Spark knows the size of every source. It does not for rows made in Python."""
+    return source_bytes(rows) < _settings(rows).defaultSizeInBytes()
+
+
 def scan_tasks(rows: DataFrame) -> int:
     """About how many tasks read those files."""
     return source_bytes(rows) // _settings(rows).filesMaxPartitionBytes() + 1

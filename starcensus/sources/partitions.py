@@ -36,6 +36,11 @@ def partition_count(table: Table, size: int) -> int:
     return min(1 << wanted.bit_length() - 1, MAX_PARTITIONS) if table.key else 1
 
 
+def still_suits(table: Table, count: int, size: int) -> bool:
+    """Whether a count is close enough. Between two rewrites a table must double, or shrink far."""
+    return partition_count(table, size // 2) <= count <= partition_count(table, size * 16)
+
+
 def partitions_of(table: Table, count: int, keys: DataFrame) -> set[int]:
     """The numbers of the partitions that some keys fall into; at most ``count`` are collected."""
     known = [name for name in keys.columns if name in table.key]

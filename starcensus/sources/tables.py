@@ -23,7 +23,7 @@ from starcensus.operators.joins import matching, with_known_size
 from starcensus.operators.ranking import later_than
 from starcensus.schemas import Table
 from starcensus.session import run_together
-from starcensus.sizing import estimated_bytes, source_bytes
+from starcensus.sizing import estimated_bytes, has_known_size, source_bytes
 from starcensus.sources import partitions
 from starcensus.sources.migration import migrate, read_as_stored
 from starcensus.sources.partitions import PART
@@ -33,6 +33,9 @@ from starcensus.sources.versions import Versions
 # An upserted row in which this column is true takes its key out of the table.
 REMOVED = "_removed"
 
+# No key falls into this partition. An empty table keeps a file there, which states its schema.
+_EMPTY = -1
+
 
 class Merge(NamedTuple):
     """Materialized changes with the table's key, and how to apply them to stored rows."""
@@ -164,7 +167,7 @@ class TableFolder:
     def fetch(self, table: Table, keys: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """A materialized ``lookup`` of whole keys. However many, it never shuffles buckets."""
         layout, keys = self._layout(table), with_known_size(keys.select(*table.key))
-        numbers = partitions.partitions_of(table, layout.count, keys) if layout.count > 1 else None
+        numbers = partitions.partitions_of(table, layout.count, keys) if layout.count > 1 else {0}
         with self._in_place(table, numbers) as stored:
             found = stored.join(keys, list(table.key), "left_semi")
             return materialize(found.select(*columns or table.columns))
@@ -192,21 +195,12 @@ class TableFolder:
 
     def branch(self, path: str) -> None:
         """Start another folder from this version. It reads these files until it rewrites them."""
-        absolute = self.folder.path
-        layouts = {
-            name: changed(
-                old,
-                imported=old.imported and absolute(old.imported),
-                folders={absolute(folder): held for folder, held in old.folders.items()},
-            )
-            for name, old in self._layouts.items()
-        }
-        self._successor(path)._publish(layouts, self.progress)
+        self._successor(path, self.tables())._publish({}, self.progress)
 
-    def copy(self, path: str, tables: Sequence[Table] | None = None) -> None:
-        """Like ``branch``, but the other folder gets the live rows in files of its own."""
-        rows = {table: self.read(table) for table in tables or self.tables()}
-        self._successor(path).commit(rows, progress=self.progress)
+    def copy(self, path: str, tables: Sequence[Table]) -> None:
+        """Like ``branch``, but the other folder gets some tables' live rows in files of its own."""
+        target = self._successor(path, tables)
+        target.commit({table: target.read(table) for table in tables}, progress=self.progress)
 
     def superseded(self) -> list[str]:
         """Data folders that the current version no longer needs. They are listed, not removed."""
@@ -232,12 +226,14 @@ class TableFolder:
 
     def _replaced(self, table: Table, rows: DataFrame, size: int | None = None) -> Layout:
         rows = table.project(rows)
-        size = min(source_bytes(rows), estimated_bytes(rows)) if size is None else size
+        if size is None:
+            rows = rows if has_known_size(rows) else materialize(rows)
+            size = min(source_bytes(rows), estimated_bytes(rows))
         layout = Layout(table, count=partitions.partition_count(table, size))
         return self._with_written(layout, partitions.arranged(table, layout.count, rows))
 
     def _upserted(self, table: Table, change: DataFrame | Merge) -> Layout:
-        """Rewrite the touched partitions, or all if the table has outgrown their number."""
+        """Rewrite the touched partitions, or all if their number no longer suits the table."""
         old = self._layout(table)
         if table.name not in self._layouts and isinstance(change, DataFrame):
             kept = change.where(f"{REMOVED} IS NOT TRUE") if REMOVED in change.columns else change
@@ -245,18 +241,19 @@ class TableFolder:
         changes, apply = as_merge(table, change)
         size = source_bytes(self._read(table)) if old.imported else old.size
         size = max(size, source_bytes(changes))
-        if not self.is_current(table) or partitions.partition_count(table, size // 2) > old.count:
+        if not self.is_current(table) or not partitions.still_suits(table, old.count, size):
             return self._replaced(table, apply(self._read(table), changes), size)
 
         touched = partitions.partitions_of(table, old.count, changes)
         if not touched:
             return old
-        folders = {name: sorted(set(held) - touched) for name, held in old.folders.items()}
+        gone = touched | {_EMPTY}
+        folders = {name: sorted(set(held) - gone) for name, held in old.folders.items()}
         rest = changed(
             old,
             table=table,
             folders={name: held for name, held in folders.items() if held},
-            size=old.size - source_bytes(self._read(table, touched)),
+            size=old.size - source_bytes(self._read(table, gone)),
         )
         with self._in_place(table, touched) as stored:
             rows = apply(stored, changes)
@@ -267,6 +264,9 @@ class TableFolder:
     def _with_written(self, layout: Layout, rows: DataFrame) -> Layout:
         name = self._versions.new_data_folder(layout.table.name)
         partitions.write_partitions(layout.table, layout.count, rows, self.folder.path(name))
+        if not layout.folders and not self._parts_in(name):
+            nothing = layout.table.empty(self.spark)
+            nothing.write.parquet(self.folder.path(f"{name}/{PART}={_EMPTY}"))
         return changed(
             layout,
             folders={**layout.folders, name: sorted(self._parts_in(name))},
@@ -287,12 +287,18 @@ class TableFolder:
         retired = sorted(filter(self.folder.is_own, before - self._needed()), reverse=True)
         self._retired.extend((time.monotonic(), name) for name in retired)
 
-    def _successor(self, path: str) -> TableFolder:
-        """An unused folder whose versions go on counting from this one's."""
-        target = TableFolder(self.spark, path)
+    def _successor(self, path: str, tables: Sequence[Table]) -> TableFolder:
+        """An unused folder that sees these tables, and whose versions go on from this one's."""
+        target, absolute = type(self)(self.spark, path), self.folder.path
         if target.version:
             raise FileExistsError(f"{path} already holds tables")
         target._versions.number = self.version
+        for old in map(self._layout, tables):
+            target._layouts[old.table.name] = changed(
+                old,
+                imported=old.imported and absolute(old.imported),
+                folders={absolute(folder): held for folder, held in old.folders.items()},
+            )
         return target
 
     def _needed(self) -> set[str]:
@@ -314,7 +320,7 @@ class TableFolder:
         return self.folder.read_table(table, *names) if names else table.empty(self.spark)
 
     @contextmanager
-    def _in_place(self, table: Table, numbers: Collection[int] | None) -> Iterator[DataFrame]:
+    def _in_place(self, table: Table, numbers: Collection[int]) -> Iterator[DataFrame]:
         layout = self._layout(table)
         paths = {number: self.folder.path(name) for number, name in layout.names(numbers).items()}
         if not (table.bucketed and paths):

@@ -21,7 +21,7 @@ def test_chained_runs_store_only_live_rows(request, spark, data):
     data_dir = request.getfixturevalue(data)
     report = catalog_queries.compact_catalog(spark, str(data_dir))
     assert_matches_sql(report.drop("stored_bytes"), partial_sql("compact_catalog"), data_dir)
-    assert report.where("(stored_bytes > 0) != (stored_rows > 0)").isEmpty()
+    assert report.where("stored_bytes <= 0").isEmpty()
 
 
 def test_a_copy_of_a_compacted_catalog_is_enough_to_go_on(spark, tmp_path):

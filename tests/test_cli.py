@@ -33,7 +33,10 @@ def test_from_landed_files_to_a_search(run, tmp_path):
     assert run("export-index --catalog @catalog --out @index") == run("release --out @index")
     (found,) = run("search --index @index --text R1 --topic web")
     assert (found["full_name"], found["total"]) == ("o/r1", 1)
+    assert "total" not in run("search --index @index --text R1 --no-total")[0]
     assert len(run("superseded --folder @catalog")) >= 2
+    assert run("compact --catalog @catalog --into @compact")[0]["stored_rows"] == 2
+    assert len(run("compact-log --landing @landing --catalog @compact --into @archive")) == 2
 
 
 def test_merges_and_streams(run, tmp_path):

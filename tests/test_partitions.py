@@ -102,6 +102,12 @@ def test_upserts_and_removals_equal_a_dictionary_while_the_table_grows(spark, tm
     assert counts[0] == 1 and counts[-1] >= 4
 
 
+def test_rows_of_unknown_size_are_measured_first(spark, tmp_path):
+    folder = TableFolder(spark, tmp_path)
+    folder.commit({PAIRS: spark.createDataFrame([(key, 0) for key in range(99)], PAIRS.ddl)})
+    assert len(files_of(folder, PAIRS)) <= 4
+
+
 def test_rows_that_arrive_in_order_touch_one_partition(spark, tmp_path):
     table, folder = replace(PAIRS, partition_by=by_serial("key")), TableFolder(spark, tmp_path)
     folder.commit({table: numbers(spark, 20_000, step=10_000)})
