@@ -25,7 +25,7 @@ WITH document_terms AS (
     FROM item_terms JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
     GROUP BY item_id, doc_id
 )
-SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank,
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::int AS rank,
     doc_id, score
 FROM scores
 WHERE score > 0
