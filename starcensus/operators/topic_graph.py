@@ -9,6 +9,7 @@ own, so that one outsized list cannot stall a task.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +29,45 @@ _ITERATIONS_PER_PLAN = 5
 _BASKET = ("basket", "repos", "stars")
 
 
+class _Links(NamedTuple):
+    """Who is used with whom, without spelling out the pairs of long lists topic by topic.
+
+    *Twins* stand in the same long lists and have equally many carriers. ``twins`` gives each such
+    ``topic`` the ``first`` of its kind, and only firsts are paired within long lists.
+
+    A link from ``a`` to ``b`` has the carriers of both (``together``) and the sum of their own
+    (``carriers``), and runs both ways. A ``shared`` link counts long lists only, and leads from
+    each twin of ``a`` to the ``others`` that ``b`` stands for; twins have one to themselves. An
+    ``own`` link joins two topics that meet in a short list, and counts all lists, ``in_long`` of
+    them long.
+    """
+
+    twins: DataFrame
+    shared: DataFrame
+    own: DataFrame
+
+
 def related_topics(repos: DataFrame, n: int = 10) -> DataFrame:
     """For every topic, the ``n`` that are most often used with it."""
-    twins, links = _twins_and_links(repos)
-    order = [F.desc("together"), "related"]
+    twins, shared, own = _links(repos)
+    order, figures = [F.desc("together"), "related"], ["together", "carriers"]
 
-    # Twins have the same partners, each less itself. So one more than n is kept at every step.
-    nearest = top_per_group(links, ["a"], [F.desc("together"), "b"], n + 1).drop("rank")
+    # Twins share their partners, each less itself. So one more than n is kept at every step.
+    nearest = top_per_group(shared, ["a"], [F.desc("together"), "b"], n + 1).drop("rank")
     leading = top_per_group(twins, ["first"], ["topic"], n + 1).select("first", "topic")
     offered = join_lookup(nearest, leading.toDF("b", "related"), ["b"], spread_by="a")
-    partners = top_per_group(offered, ["a"], order, n + 1).selectExpr(
-        "a AS first", "related", "together", "together / either AS jaccard"
+    partners = top_per_group(offered, ["a"], order, n + 1).withColumnRenamed("a", "first")
+    inherited = join_lookup(twins, materialize(partners), ["first"], spread_by="topic")
+    candidates = (
+        inherited.where("topic != related")
+        .select("topic", "related", *figures)
+        .union(own.select("a", "b", *figures))
+        .groupBy("topic", "related")
+        .agg(*(F.max(name).alias(name) for name in figures))
+    )
+    return top_per_group(candidates, ["topic"], order, n).selectExpr(
+        "topic", "rank", "related", "together", "together / (carriers - together) AS jaccard"
     )
-    directed = join_lookup(twins, materialize(partners), ["first"], spread_by="topic")
-    ranked = top_per_group(directed.where("topic != related"), ["topic"], order, n)
-    return ranked.select("topic", "rank", "related", "together", "jaccard")
 
 
 def topic_clusters(repos: DataFrame, one_in: int = 10) -> DataFrame:
@@ -50,20 +75,27 @@ def topic_clusters(repos: DataFrame, one_in: int = 10) -> DataFrame:
 
     Two topics are linked if at least one in ``one_in`` of the carriers of either carries both.
     """
-    twins, links = _twins_and_links(repos)
-    links = materialize(links.where(f"together * {one_in} >= either").select("a", "b", "others"))
+
+    def suffice(both: str) -> str:
+        return f"({both} >= {MIN_TOGETHER} AND {both} * {one_in} >= carriers - {both})"
+
+    twins, shared, own = _links(repos)
+    shared = materialize(shared.where(suffice("together")).select("a", "b", "others"))
+    own = materialize(own.where(f"{suffice('together')} AND NOT {suffice('in_long')}"))
+    per_twin = shared.groupBy(F.col("a").alias("first")).agg(F.sum("others").alias("others"))
+    inherited = join_lookup(twins, per_twin, ["first"], spread_by="topic")
+    links = materialize(
+        own.selectExpr("a", "b", "1L AS others").union(inherited.select("topic", "first", "others"))
+    )
+    edges = links.union(shared).where("a > b").select("a", "b")
     members = materialize(
         links.groupBy(F.col("a").alias("vertex"))
-        .agg(
-            F.sum("others").alias("links"),
-            F.expr("1 + sum(IF(a = b, others, 0)) AS topics"),
-        )
-        .join(connected_components(links.where("a < b").select("a", "b")), "vertex", "left")
-        .selectExpr("vertex AS first", "coalesce(component, vertex) AS cluster", "links", "topics")
+        .agg(F.sum("others").alias("links"))
+        .join(connected_components(edges), "vertex")
+        .selectExpr("vertex AS topic", "component AS cluster", "links")
     )
-    sizes = members.groupBy("cluster").agg(F.sum("topics").alias("cluster_size"))
-    sized = join_lookup(members, sizes, ["cluster"], spread_by="first")
-    return join_lookup(twins, sized, ["first"], spread_by="topic").select(
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
+    return join_lookup(members, sizes, ["cluster"], spread_by="topic").select(
         "topic", "cluster", "cluster_size", "links"
     )
 
@@ -189,47 +221,63 @@ def _grown_in_long(held: DataFrame, baskets: DataFrame, levels: list[DataFrame])
     )
 
 
-def _twins_and_links(repos: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``topic`` that can be linked with the ``first`` of its twins, and the firsts' links.
-
-    *Twins* have exactly the same carriers, like the many topics of one long list that was copied.
-    Only their first is ever paired. A link leads from ``a`` to the ``others`` topics that ``b``
-    stands for, with the carriers of both (``together``) and of ``either``. It runs both ways, and
-    twins have one to themselves.
-    """
-    lists = _topic_lists(repos)
-    same = ["carriers", "high", "low"]
+def _links(repos: DataFrame) -> _Links:
+    lists, is_long = _topic_lists(repos), F.size("topics") > SHORT_LIST
+    same = ["carriers", "in_long", "high", "low"]
     topics = materialize(
-        _uses(lists)
+        _uses(lists.withColumn("is_long", is_long))
         .groupBy("topic")
         .agg(
             F.count("*").alias("carriers"),
-            F.expr("bit_xor(xxhash64(repo_id, 0)) AS high"),
-            F.expr("bit_xor(xxhash64(1, repo_id)) AS low"),
+            F.count_if("is_long").alias("in_long"),
+            F.expr("bit_xor(IF(is_long, xxhash64(repo_id, 0), 0)) AS high"),
+            F.expr("bit_xor(IF(is_long, xxhash64(1, repo_id), 0)) AS low"),
         )
         .where(f"carriers >= {MIN_TOGETHER}")
     )
     firsts = materialize(
-        topics.groupBy(*same).agg(F.min("topic").alias("first"), F.count("*").alias("twins"))
+        topics.where("in_long > 0")
+        .groupBy(*same)
+        .agg(F.min("topic").alias("first"), F.count("*").alias("twins"))
     )
-    twins = join_lookup(topics, firsts, same, spread_by="topic").select("topic", "first")
-
-    long_lists = lists.where(f"size(topics) > {SHORT_LIST}")
-    tails = _tails(_keep_topics(long_lists, firsts.selectExpr("first AS topic")))
-    pairs = _count_pairs(lists.where(f"size(topics) <= {SHORT_LIST}").unionByName(tails))
-    links = materialize(pairs.where(f"together >= {MIN_TOGETHER}"))
-    for end in ("a", "b"):
-        facts = firsts.selectExpr(f"first AS {end}", f"struct(carriers, twins) AS of_{end}")
-        links = join_lookup(links, facts, [end], spread_by="a, b")
-    between = links.selectExpr(
-        "stack(2, a, b, of_b.twins, b, a, of_a.twins) AS (a, b, others)",
-        "together",
-        "of_a.carriers + of_b.carriers - together AS either",
+    topics = materialize(join_lookup(topics, firsts, same, "left", "topic").drop("high", "low"))
+
+    def with_facts(pairs: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            facts = topics.selectExpr(f"topic AS {end}", f"struct(* EXCEPT (topic)) AS of_{end}")
+            pairs = join_lookup(pairs, facts, [end], spread_by="a, b")
+        return pairs.withColumn("carriers", F.expr("of_a.carriers + of_b.carriers"))
+
+    # Topics that meet in one short list only are linked if a long one has both, too.
+    met = _count_pairs(lists.where(~is_long))
+    met = materialize(met.where(f"together >= {MIN_TOGETHER}") if firsts.isEmpty() else met)
+    kinds = "IF(of_a.in_long * of_b.in_long > 0, sort_array(array(of_a.first, of_b.first)), NULL)"
+    met = materialize(with_facts(met).withColumn("kinds", F.expr(kinds)))
+    asked = met.where("kinds[0] != kinds[1]").selectExpr("kinds[0]", "kinds[1]", "0", "true")
+    tails = _tails(_keep_topics(lists.where(is_long), firsts.selectExpr("first AS topic")))
+    paired = materialize(
+        _pairs(tails)
+        .selectExpr("a", "b", "1 AS together", "false AS is_asked")
+        .union(asked)
+        .groupBy("a", "b")
+        .agg(F.sum("together").alias("together"), F.bool_or("is_asked").alias("is_asked"))
+        .where(f"together >= IF(is_asked, 1, {MIN_TOGETHER})")
     )
+
+    both_ways = "stack(2, a, b, of_b.twins, b, a, of_a.twins) AS (a, b, others)"
+    between = with_facts(paired).selectExpr(both_ways, "together", "carriers")
     among = firsts.where("twins > 1").selectExpr(
-        "first AS a", "first AS b", "twins - 1", "carriers AS together", "carriers AS either"
+        "first AS a", "first AS b", "twins - 1", "in_long", "2 * carriers"
+    )
+    answers = paired.where("is_asked").selectExpr("array(a, b) AS kinds", "together AS answer")
+    own = (
+        join_lookup(met, answers, ["kinds"], "left", spread_by="a, b")
+        .withColumn("in_long", F.expr("IF(kinds[0] = kinds[1], of_a.in_long, coalesce(answer, 0))"))
+        .selectExpr(both_ways, "together + in_long AS together", "carriers", "in_long")
     )
-    return twins, between.union(among)
+    enough = f"together >= {MIN_TOGETHER}"
+    twins = topics.where("in_long > 0").select("topic", "first")
+    return _Links(twins, between.union(among).where(enough), own.where(enough))
 
 
 def _topic_lists(repos: DataFrame, *keep: str, at_least: int = 1) -> DataFrame:

@@ -15,10 +15,12 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import frame, repo, values
 
 
-def test_long_lists_give_the_same_partners(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(topic_graph, "SHORT_LIST", 2)
-    related = insights.related_topics(spark, str(odd_dir))
-    assert_matches_sql(related, expected_sql()["related_topics"], odd_dir)
+@pytest.mark.parametrize("query", [insights.related_topics, insights.topic_clusters])
+@pytest.mark.parametrize(("data", "short_list"), [("odd_dir", 2), ("sample_dir", 5)])
+def test_long_lists_give_the_same_links(request, spark, monkeypatch, query, data, short_list):
+    monkeypatch.setattr(topic_graph, "SHORT_LIST", short_list)
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(query(spark, str(data_dir)), expected_sql()[query.__name__], data_dir)
 
 
 def test_long_lists_and_shuffled_scores_give_the_same_centrality(spark, odd_dir, monkeypatch):
@@ -41,9 +43,11 @@ def test_an_outsized_list_is_not_expanded(spark):
     assert topic_graph.topic_centrality(repos, iterations=1).count() == len(outsized)
 
 
-def test_an_outsized_list_with_two_carriers_is_not_written_out_as_pairs(spark):
+@pytest.mark.parametrize("own_carriers", [0, 1])
+def test_an_outsized_list_with_two_carriers_is_not_written_out_as_pairs(spark, own_carriers):
     outsized = [f"t{number:05d}" for number in range(60_000)]
-    repos = frame(spark, REPOS, [repo(1, topics=outsized), repo(2, topics=outsized)])
+    others = [repo(-number, topics=[topic]) for number, topic in enumerate(outsized * own_carriers)]
+    repos = frame(spark, REPOS, [repo(1, topics=outsized), repo(2, topics=outsized), *others])
     related = topic_graph.related_topics(repos, n=2)
     assert values(related.where("topic = 't00001'"), "related") == ["t00000", "t00002"]
     assert related.count() == 2 * len(outsized)
