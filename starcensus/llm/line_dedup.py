@@ -52,9 +52,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS)
 
     Lines end at ``\\n``. Earlier means a smaller ``doc_id``, or further up in the same document,
     and is judged on the input. If even the longer of two lines has under ``min_chars`` code points,
-    one edit less is allowed for every ``max_edits + 1`` that it lacks, or part of that. A line
-    without a word always stays. Lines of any length are compared whole, and an empty table stays
-    empty.
+    one edit less is allowed for every ``max_edits + 1`` that it lacks, or part of that. A line of
+    up to ``max_edits`` code points matches only its copies. A line without a word always stays.
+    Lines of any length are compared whole, and an empty table stays empty.
 
     Returns every row with all its columns, the new ``text``, and the longs ``n_lines`` and
     ``n_removed_lines``, which replace columns of those names. A null text stays null and has no
@@ -102,8 +102,8 @@ def _shortened_row() -> Column:
 
 def _with_staying_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Each ``row`` with the ``lines`` that stay, and how many it had ``before``."""
-    if _shortest_indexed(max_edits, min_chars) <= max_edits:
-        raise ValueError("min_chars is too small to cut lines into segments for max_edits")
+    if min_chars <= max_edits:
+        raise ValueError("min_chars must exceed max_edits")
     texts = texts_of(docs).select(*identity(), "text")
     kept = staged(docs.sparkSession, lambda: _kept_positions(texts, max_edits, min_chars))
 
@@ -134,8 +134,9 @@ def _kept_positions(texts: DataFrame, max_edits: int, min_chars: int) -> DataFra
 
 
 def _shortest_indexed(max_edits: int, min_chars: int) -> int:
-    """No shorter line is within reach of another: it is one edit from the shortest allowed one."""
-    return min_chars - max(max_edits - 1, 0) * (max_edits + 1) - 1
+    """One less than the least length that is allowed an edit, if that fills all segments."""
+    segments = max_edits + 1
+    return max(min_chars - max(max_edits - 1, 0) * segments - 1, segments)
 
 
 def _first_copies(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
