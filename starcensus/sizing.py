@@ -24,6 +24,14 @@ def has_known_size(rows: DataFrame) -> bool:
     return source_bytes(rows) < _settings(rows).defaultSizeInBytes()
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are only picked from files, so that reading them twice costs little."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def scan_tasks(rows: DataFrame) -> int:
     """About how many tasks read those files."""
     return source_bytes(rows) // _settings(rows).filesMaxPartitionBytes() + 1

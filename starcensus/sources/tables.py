@@ -23,7 +23,7 @@ from starcensus.operators.joins import matching, with_known_size
 from starcensus.operators.ranking import later_than
 from starcensus.schemas import Table
 from starcensus.session import run_together
-from starcensus.sizing import estimated_bytes, has_known_size, source_bytes
+from starcensus.sizing import estimated_bytes, has_known_size, is_plain_scan, source_bytes
 from starcensus.sources import partitions
 from starcensus.sources.migration import migrate, read_as_stored
 from starcensus.sources.partitions import PART
@@ -90,7 +90,7 @@ def as_merge(table: Table, change: DataFrame | Merge) -> Merge:
     is_removed = f"{REMOVED} IS TRUE" if REMOVED in change.columns else "false"
     flagged = Table(table.name, {**table.columns, REMOVED: "boolean"})
     changes = flagged.project(change.withColumn(REMOVED, F.expr(is_removed)))
-    return Merge(materialize(changes), overwrite)
+    return Merge(changes if is_plain_scan(changes) else materialize(changes), overwrite)
 
 
 class TableFolder:
@@ -228,7 +228,7 @@ class TableFolder:
         rows = table.project(rows)
         if size is None:
             rows = rows if has_known_size(rows) else materialize(rows)
-            size = min(source_bytes(rows), estimated_bytes(rows))
+            size = _likely_bytes(rows)
         layout = Layout(table, count=partitions.partition_count(table, size))
         return self._with_written(layout, partitions.arranged(table, layout.count, rows))
 
@@ -240,7 +240,7 @@ class TableFolder:
             return self._replaced(table, kept)
         changes, apply = as_merge(table, change)
         size = source_bytes(self._read(table)) if old.imported else old.size
-        size = max(size, source_bytes(changes))
+        size = max(size, _likely_bytes(changes))
         if not self.is_current(table) or not partitions.still_suits(table, old.count, size):
             return self._replaced(table, apply(self._read(table), changes), size)
 
@@ -333,3 +333,8 @@ class TableFolder:
         if name not in self._imports:
             self._imports[name] = read_as_stored(self.spark, self.folder.pattern(name))
         return self._imports[name]
+
+
+def _likely_bytes(rows: DataFrame) -> int:
+    """Spark's estimate knows which columns are left, but multiplies the sides of a join."""
+    return min(source_bytes(rows), estimated_bytes(rows))
