@@ -31,7 +31,7 @@ SPAN_SLOTS = 8192
 
 # A span is cut into parts of these sizes in turn. Each part looks only at the lanes that can get
 # one of its slots, so a slot costs about the same however many lanes there are.
-_PART_SLOTS = (2048, 128, 8)
+_PART_SLOTS = (2048, 512, 128, 32, 8)
 
 _TURNS = "array<struct<slot: long, lane: int, block: long>>"
 
