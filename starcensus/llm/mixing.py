@@ -9,11 +9,12 @@ weighs their sum. Each keeps the bound, and n documents have under sqrt(2 n) dif
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcensus.llm.documents import content_hash, indexes, unboxed
@@ -56,9 +57,14 @@ def mix_sources(
     if block_docs < 1 or temperature <= 0 or any(w < 0 for w in (weights or {}).values()):
         raise ValueError("block_docs and temperature must be positive, and no weight negative")
     lot = F.xxhash64(F.lit(seed), "doc_id").alias("lot")
-    rows = docs.select(_source_key(weights).alias("source"), lot, F.struct("*").alias("row"))
-
-    sources, lanes = _lanes(rows, weights, temperature)
+    source = F.coalesce(F.concat(F.lit(_NAMED), F.col("source").cast("string")), F.lit(""))
+    rows = docs.select(source.alias("source"), lot, F.struct("*").alias("row"))
+    given = None if weights is None else F.broadcast(_weight_table(docs.sparkSession, weights))
+    if given is not None:
+        pooled = F.expr("IF(weight IS NULL, '', source) AS source")
+        rows = rows.join(given, "source", "left").select(pooled, "lot", "row")
+
+    sources, lanes = _lanes(rows, given, temperature)
     turns = _turns(sources, lanes, block_docs, slots)
     sizes = sources.select("source", "lane", "member", "size")
     rows = join_lookup(rows, sizes, ["source"], spread_by="lot")
@@ -80,28 +86,26 @@ def mix_sources(
     return unboxed(ranked.join(appearances.hint("shuffle_hash"), ["lane", "member", "rank"]), row)
 
 
-def _source_key(weights: Mapping[str | None, float] | None) -> Column:
-    source = F.col("source").cast("string")
-    names = [name for name in weights or () if name is not None]
-    is_named = F.isnotnull(source) if weights is None else source.isin(names)
-    return F.when(is_named, F.concat(F.lit(_NAMED), source)).otherwise("")
+def _weight_table(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
+    """The given weights. As one literal, thousands of them do not slow down planning."""
+    keyed = {"" if name is None else _NAMED + name: float(own) for name, own in weights.items()}
+    entries = F.explode(F.from_json(F.lit(json.dumps(keyed)), "map<string, double>"))
+    return spark.range(1, numPartitions=1).select(entries.alias("source", "weight"))
 
 
 def _lanes(
-    rows: DataFrame, weights: Mapping[str | None, float] | None, temperature: float
+    rows: DataFrame, given: DataFrame | None, temperature: float
 ) -> tuple[DataFrame, DataFrame]:
     """Each source with its ``size`` as a ``member`` of a ``lane``, and one row for each lane.
 
     A lane has a number of ``members``, and the ``weight`` of one of them.
     """
-    if weights is None:
-        weight = F.pow("size", 1 / temperature)
-    else:
-        given = {"": 0} | {"" if name is None else _NAMED + name: w for name, w in weights.items()}
-        by_source = F.map_from_arrays(F.lit(list(given)), F.lit([*map(float, given.values())]))
-        weight = by_source[F.col("source")]
     sizes = rows.groupBy("source").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.withColumn("weight", weight).where("weight > 0"))
+    if given is None:
+        sizes = sizes.withColumn("weight", F.pow("size", 1 / temperature))
+    else:
+        sizes = sizes.join(given, "source")
+    sizes = materialize(sizes.where("weight > 0"))
     heaviest_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("weight"))
     lanes = materialize(
         sizes.groupBy("weight")
