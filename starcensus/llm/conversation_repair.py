@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -32,6 +33,7 @@ PART_ROWS = 512
 FAULTS = ("blank", "duplicate", "truncated")
 
 _ROWS_PER_BATCH = 4096
+_REMEMBERED_PARTS = 4096
 _LEGAL_PAIRS = "('su', 'ua', 'au')"
 
 _SYMBOL = """CASE
@@ -203,13 +205,14 @@ def _edited(scripted: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _search_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    remembered = lru_cache(_REMEMBERED_PARTS)(repairs)
     for batch in filter(len, batches):
         found = [
             (index, *repair)
             for index, (symbols, before, closes) in enumerate(
                 _tuples([batch], "symbols", "before", "closes")
             )
-            for repair in repairs(symbols, before is None, closes)
+            for repair in remembered(symbols, before is None, closes)
         ]
         indexes, *values = map(list, zip(*found))
         parts = batch.select(["conv_id", "part", "before", "closes"]).take(indexes)

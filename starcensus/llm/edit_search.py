@@ -8,7 +8,6 @@ Insert, Keep and Rerole. Legal role initials are ``(s?(ua)+)?``.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from math import inf
 from typing import NamedTuple
 
@@ -37,7 +36,6 @@ class Repair(NamedTuple):
     cost: int
 
 
-@lru_cache(maxsize=4096)
 def repairs(rows: str, opens: bool = True, closes: bool = True) -> tuple[Repair, ...]:
     """The best repair between each two states that a part of a conversation can lie between.
 

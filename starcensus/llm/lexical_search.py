@@ -118,10 +118,11 @@ def _ranked(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     found = [index.sparkSession.sql("SELECT 0L AS key, 0L AS doc_id, 0L AS score LIMIT 0")]
     for block in _blocks(_weighted_terms(index, items, n_docs)):
-        shared = index.sparkSession.sparkContext.broadcast(block)
+        # A broadcast carries no code, so it must not hold a class of this package.
+        shared = index.sparkSession.sparkContext.broadcast(tuple(block))
 
         def best_of_task(shards: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _search_shards(shards, shared.value, k, n_docs, n_terms)
+            yield _search_shards(shards, _Block(*shared.value), k, n_docs, n_terms)
 
         hits = index.mapInArrow(best_of_task, "key long, doc_id long, score long")
         found.append(materialize(hits))
