@@ -1,6 +1,6 @@
 """Keyed tables as hash-partitioned Parquet: a change costs only the partitions it falls into.
 
-A write goes to a fresh folder with one subfolder ``part=<number>`` per partition. The partitions of
+A write goes to a fresh folder with one numbered subfolder per partition. The partitions of
 a *bucketed* table are also Spark buckets, sorted by key, which lets a join on the key read them in
 place.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starcensus.schemas import Table
 from starcensus.sources.scratch import scratch_path
 
-PART = "part"
+PART = "key_partition"
 
 # A table of n times n such units has about n partitions: 8 at 2 MB, and 256 at 2 GB. That keeps
 # both small, the list of partitions that every commit writes and the partition that one row
