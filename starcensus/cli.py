@@ -157,6 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
         --skip-listing --skip-enrichment --deploy --format""",
     )
     add("export-index", _export_index, "--catalog --out")
+    add("serve-index", _serve_index, "--catalog --site")
     add("export-shards", _export_shards, f"--catalog --out {_SCOPE} --parts")
     add("release", _release, "--out")
     add("search", _search, "--index --text --language --topic --top --no-total")
@@ -287,6 +288,11 @@ def _export_index(spark: SparkSession, args: Args) -> str:
     return search_index.export_index(spark, args.catalog, args.out).path()
 
 
+def _serve_index(spark: SparkSession, args: Args) -> str:
+    """Replace a site's search index with one Parquet file, and print its path."""
+    return deploy.serve_index(spark, args.catalog, args.site).path(search_index.INDEX_NAME)
+
+
 def _export_shards(spark: SparkSession, args: Args) -> str:
     """Write the catalog as size-capped shards, and print their folder."""
     return shards.export_shards(spark, args.catalog, args.out, _scope(args), args.parts).path()

@@ -3,8 +3,9 @@
 A release is built in full under ``data/releases/`` before any served file changes. Each file in
 ``data/`` is then replaced by renaming a finished draft, so none is ever seen half-written.
 
-The search index is written by many tasks and stays in its release. ``data/repos.parquet`` is its
-table of contents, from which a reader finds every part without listing a folder.
+``data/repos.parquet`` is the whole search index in one file, most-starred first, which any Parquet
+reader can query. Many tasks write it side by side. HDFS and object stores allow a file only one
+writer, so there it is the table of contents of the index's parts, which stay in their release.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from starcensus.jobs.publish import DOCUMENTS, LIST_DOCUMENTS, publish_site
-from starcensus.jobs.search_index import INDEX_NAME, read_index
+from starcensus.jobs.search_index import INDEX_NAME, index_parts, read_index, write_index
 from starcensus.schemas import SEARCH_INDEX, Table
+from starcensus.sources.catalog import Catalog
 from starcensus.sources.files import Folder
+from starcensus.sources.single_file import join_parts
 
 # The index's files, most-starred first. Paths are relative to the served folder.
 INDEX_PARTS = Table(
@@ -40,7 +43,10 @@ def deploy_site(spark: SparkSession, catalog_dir: str, site_dir: str, as_of: dat
     release = publish_site(spark, catalog_dir, served.path(_RELEASES), as_of)
     with served.temporary_subfolder() as path:
         drafts = Folder(spark, path)
-        finished = {INDEX_NAME: _write_contents(release, served, drafts)}
+        if served.mounted_path():
+            finished = {INDEX_NAME: _write_joined(release, drafts)}
+        else:
+            finished = {INDEX_NAME: _write_contents(release, served, drafts)}
         for name in reversed(DOCUMENTS):
             release.copy(name, drafts.path(name))
             finished[name] = drafts.path(name)
@@ -49,16 +55,38 @@ def deploy_site(spark: SparkSession, catalog_dir: str, site_dir: str, as_of: dat
     return release
 
 
+def serve_index(spark: SparkSession, catalog_dir: str, site_dir: str) -> Folder:
+    """Replace only the site's search index, as one file, and return the served folder.
+
+    A failed run leaves the served file as it was. The site must be on a mounted file system.
+    """
+    served, repos = served_folder(spark, site_dir), Catalog.existing(spark, catalog_dir).repos()
+    if not served.mounted_path():
+        raise ValueError(f"tasks cannot share a file in {site_dir}; mount it, or deploy the site")
+    with served.temporary_subfolder() as path:
+        drafts = Folder(spark, path)
+        write_index(repos, drafts)
+        served.put_over(_write_joined(drafts, drafts), INDEX_NAME)
+    return served
+
+
 def served_folder(spark: SparkSession, site_dir: str) -> Folder:
     return Folder(spark, Folder(spark, site_dir).path(_SERVED))
 
 
 def served_index(served: Folder) -> DataFrame:
     """The whole search index, found as a visitor finds it."""
+    if served.spark.read.parquet(served.pattern(INDEX_NAME)).columns != list(INDEX_PARTS.columns):
+        return read_index(served)
     parts = [part.path for part in served.read_table(INDEX_PARTS, INDEX_NAME).collect()]
     return served.read_table(SEARCH_INDEX, *parts) if parts else SEARCH_INDEX.empty(served.spark)
 
 
+def index_in_file_order(served: Folder) -> DataFrame:
+    """An index that is served as one file, with each row's ``position`` in it, from 1."""
+    return read_index(served).withColumn("position", F.col("_metadata.row_index") + 1)
+
+
 def served_values(served: Folder) -> DataFrame:
     """Every ``text`` and ``number`` that is served, by ``file`` and a ``path`` like ``/0/stars``.
 
@@ -93,6 +121,14 @@ def compare_values(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _write_joined(release: Folder, drafts: Folder) -> str:
+    """Write one Parquet file with all rows of the index, and return its path."""
+    name = f"joined-{INDEX_NAME}"
+    parts = [release.mounted_path(part) for part in index_parts(release)]
+    join_parts(drafts.spark, parts, drafts.mounted_path(name))
+    return drafts.path(name)
+
+
 def _write_contents(release: Folder, served: Folder, drafts: Folder) -> str:
     """Write one Parquet file with a row for each part of the index, and return its path."""
     index_folder = release.path(INDEX_NAME).removeprefix(f"{served.path()}/")

@@ -17,6 +17,9 @@ from starcensus.sources.versions import current_release, new_release
 
 INDEX_NAME = "repos.parquet"
 
+# A visitor fetches whole row groups, so they are far smaller than Parquet's default.
+ROW_GROUP_BYTES = 8 * 2**20
+
 _WAVE_GROWTH = 4
 
 
@@ -79,7 +82,8 @@ def write_index(repos: DataFrame, release: Folder) -> None:
     The sort key goes on past the stars. That lets the commonest star value span many files.
     """
     ordered = ranking_rows(repos).orderBy(*star_order()).select(*SEARCH_INDEX.columns)
-    ordered.write.parquet(release.path(INDEX_NAME), compression="zstd")
+    writer = ordered.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.parquet(release.path(INDEX_NAME), compression="zstd")
 
 
 def read_index(release: Folder) -> DataFrame:

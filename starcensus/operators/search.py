@@ -152,6 +152,33 @@ def search_results(rows: DataFrame, searches: DataFrame, n: int = RESULTS_SHOWN)
     return filters.per_search(_first_matches(filters.match(rows), n))
 
 
+def reading_depths(index: DataFrame, searches: DataFrame, n: int = RESULTS_SHOWN) -> DataFrame:
+    """How far into an index every saved search must read to fill a page of ``n`` rows.
+
+    ``index`` has each row's ``position``, from 1, along which the stars never rise. ``page_stars``
+    are those of the first matches, and ``stop_row`` is the position of the last. ``rows_needed``
+    also counts the later rows that tie with it on stars, which a reader that knows only the star
+    order cannot skip. A page that stays short takes all ``index_rows``.
+    """
+    filters, index_rows = SavedFilters(searches), F.lit(index.count()).cast("bigint")
+    found = filters.match(index).select("filter_id", "position", "stars")
+    pages = (
+        top_per_group(found, ["filter_id"], ["position"], n)
+        .groupBy("filter_id")
+        .agg(F.expr("sort_array(collect_list(struct(position, stars))) AS page"))
+        .withColumn("last", F.get("page", n - 1))
+        .selectExpr("filter_id", "page.stars AS page_stars", "last.position", "last.stars")
+    )
+    ends = index.groupBy("stars").agg(F.max("position").alias("last_tie"))
+    return filters.per_search(pages.join(ends, "stars", "left"), "left").select(
+        "search_id",
+        index_rows.alias("index_rows"),
+        F.coalesce("page_stars", F.array()).alias("page_stars"),
+        F.coalesce("position", index_rows).alias("stop_row"),
+        F.coalesce("last_tie", index_rows).alias("rows_needed"),
+    )
+
+
 def fallback_results(top: DataFrame, searches: DataFrame, n: int = RESULTS_SHOWN) -> DataFrame:
     """What the site answers without its index: matches among the ``summaries.leaders`` only.
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcensus.jobs import search_index
+from starcensus.jobs import deploy, search_index
 from starcensus.operators import facets, search
 from starcensus.operators.summaries import leaders, ranking_rows
 from starcensus.sources.dataset import Dataset
@@ -32,6 +32,13 @@ def search_repos(
     return search_index.search_index(spark, index_dir, text, language, topics)
 
 
+def serve_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far into the index, served as one file, every saved filter reads to fill its page."""
+    served = deploy.serve_index(spark, data_dir, scratch_path(spark, "site"))
+    searches = Dataset(spark, data_dir).saved_searches()
+    return search.reading_depths(deploy.index_in_file_order(served), searches)
+
+
 def saved_search_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of matches of every saved filter."""
     return search.search_totals(*_rows_and_searches(spark, data_dir))

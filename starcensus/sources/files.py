@@ -37,6 +37,11 @@ class Folder:
         """The path for Spark's readers, which would take ``[`` or ``*`` in it for a wildcard."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path(name))
 
+    def mounted_path(self, name: str = ".") -> str | None:
+        """The path for the operating system, unless only Hadoop's clients reach this folder."""
+        address = self._at(name).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def read_table(self, table: Table, *names: str) -> DataFrame:
         """Parquet data that was written in a table's schema."""
         return self.spark.read.schema(table.ddl).parquet(*map(self.pattern, names))

@@ -24,6 +24,7 @@ _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "timestamp_ntz": "TIMESTAMP",
     "array<string>": "VARCHAR[]",
+    "array<int>": "INTEGER[]",
     "array<bigint>": "BIGINT[]",
 }
 

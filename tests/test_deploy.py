@@ -12,6 +12,7 @@ import pytest
 from starcensus.jobs import deploy, publish, refresh
 from starcensus.plans import site
 from starcensus.schemas import CRAWL_WINDOWS, REPOS
+from starcensus.sources.files import Folder
 from tests.rows import NOON, OLD_REPOS, item, land, page, repo, store
 
 
@@ -38,9 +39,7 @@ def test_a_deployment_replaces_its_own_files_or_none(spark, tmp_path, monkeypatc
 
     files = served_files(data)
     assert set(files) == {*publish.DOCUMENTS, "repos.parquet", "logo.svg"}
-    parts = pq.read_table(data / "repos.parquet")["path"].to_pylist()
-    index = [row["full_name"] for part in parts for row in pq.read_table(data / part).to_pylist()]
-    assert index == ["o/r2", "o/r1"]
+    assert pq.read_table(data / "repos.parquet")["full_name"].to_pylist() == ["o/r2", "o/r1"]
     expected = {(n, *leaf) for n in publish.DOCUMENTS for leaf in leaves(json.loads(files[n]))}
     found = deploy.served_values(deploy.served_folder(spark, data.parent)).collect()
     assert set(map(tuple, found)) == expected | {("repos.parquet", "/rows", None, 2.0)}
@@ -54,6 +53,19 @@ def test_a_deployment_replaces_its_own_files_or_none(spark, tmp_path, monkeypatc
     assert served_files(data) == files
 
 
+def test_an_unmounted_site_gets_the_parts_and_their_contents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "mounted_path", lambda *_: None)
+    catalog = store(tmp_path / "catalog", REPOS, [repo(1), repo(2, stars=30)])
+    data = tmp_path / "site" / "data"
+    deploy.deploy_site(spark, catalog, data.parent, NOON)
+    parts = pq.read_table(data / "repos.parquet")["path"].to_pylist()
+    index = [row["full_name"] for part in parts for row in pq.read_table(data / part).to_pylist()]
+    assert index == ["o/r2", "o/r1"]
+    assert deploy.served_index(deploy.served_folder(spark, data.parent)).count() == 2
+    with pytest.raises(ValueError, match="mount it"):
+        deploy.serve_index(spark, catalog, data.parent)
+
+
 def test_old_and_new_values_stand_side_by_side(spark, tmp_path):
     store(tmp_path, OLD_REPOS, [repo(1, stars=70)])
     store(tmp_path, CRAWL_WINDOWS, [])
