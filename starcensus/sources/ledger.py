@@ -5,25 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcensus.operators.joins import matching
 from starcensus.schemas import Table
 from starcensus.sources.files import Folder
 
+# Up to so many keys are handed to the Parquet reader. More would touch most pages anyway.
+MAX_PUSHED_KEYS = 1000
+
 
 class Ledger:
     """Facts that never change, filed by the day of their ``fetched_at``.
 
     Nothing is ever rewritten. A batch that is repeated after a crash is appended again, so
-    readers must not mind copies.
+    readers must not mind copies. Each file is sorted by the column ``sorted_by``, if one is given.
     """
 
-    def __init__(self, folder: Folder, table: Table) -> None:
-        self._folder, self._table = folder, table
+    def __init__(self, folder: Folder, table: Table, sorted_by: str | None = None) -> None:
+        self._folder, self._table, self._sorted_by = folder, table, sorted_by
         self._name = f"history/{table.name}"
         self._filed = Table(table.name, {**table.columns, "day": "date"})
 
     def append(self, rows: DataFrame) -> None:
         filed = self._table.project(rows).withColumn("day", F.expr("CAST(fetched_at AS date)"))
-        filed.hint("rebalance", "day").write.parquet(self._folder.path(self._name), "append", "day")
+        filed = filed.hint("rebalance", "day")
+        if self._sorted_by:
+            filed = filed.sortWithinPartitions("day", self._sorted_by)
+        filed.write.parquet(self._folder.path(self._name), "append", "day")
 
     def read(self, days: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the dates in the one column of ``days``; no other file is read."""
@@ -33,3 +40,15 @@ class Ledger:
         if days is not None:
             rows = rows.where(F.col("day").isin([day for (day,) in days.distinct().collect()]))
         return rows.drop("day")
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows of all days that have one of the ``sorted_by`` values in ``keys``.
+
+        A few values are looked up in the files' page indexes, so only their own pages are read.
+        Many are joined to a scan.
+        """
+        keys = keys.select(self._sorted_by).distinct()
+        few = keys.take(MAX_PUSHED_KEYS + 1)
+        if len(few) > MAX_PUSHED_KEYS:
+            return matching(self.read(), keys)
+        return self.read().where(F.col(self._sorted_by).isin([key for (key,) in few]))

@@ -132,11 +132,11 @@ def stream_band_crossings(
     """Append to ``crossings`` each sighting that moves a repository to another star band.
 
     The state is each repository's last counted reading, which is put in front of its new ones. If
-    a reading lands after a later one, its repository's crossings are worked out again from all its
-    readings, and any that no longer hold are marked as ``withdrawn``.
+    a reading lands after a later one, its repository's readings are looked up in the history and
+    its crossings from there on are worked out again. Any that no longer hold are ``withdrawn``.
     """
     state = TableFolder(spark, state_dir)
-    ledger = Ledger(state.folder, READINGS)
+    ledger = Ledger(state.folder, READINGS, sorted_by="repo_id")
 
     def fold(readings: DataFrame) -> None:
         known = materialize(state.lookup(LAST_READINGS, readings.select("repo_id")))
@@ -146,12 +146,14 @@ def stream_band_crossings(
         behind = placed.where("hit_id < last_id")
         same_days = ledger.read(behind.selectExpr("CAST(fetched_at AS date)"))
         late = materialize(unseen(behind, same_days, "hit_id"))
-        standing = CROSSINGS.empty(spark)
+        standing, is_open = CROSSINGS.empty(spark), F.lit(True)
         if not late.isEmpty():
-            all_readings = ledger.read().unionByName(readings)
-            series = series.unionByName(matching(all_readings, late.select("repo_id")))
-            standing = matching(state.read(CROSSINGS), late.select("repo_id"))
-        found = history.band_crossings(series).withColumn("withdrawn", F.lit(False))
+            # A crossing depends only on earlier readings, so those before the batch stand.
+            is_open = F.col("hit_id") >= readings.agg(F.min("hit_id")).first()[0]
+            ids = late.select("repo_id")
+            series = series.unionByName(ledger.lookup(ids)).unionByName(matching(readings, ids))
+            standing = matching(state.read(CROSSINGS).where(is_open), ids)
+        found = history.band_crossings(series).where(is_open).withColumn("withdrawn", F.lit(False))
         withdrawn = standing.join(found, "hit_id", "left_anti").withColumn("withdrawn", F.lit(True))
         state.commit(
             upsert={
