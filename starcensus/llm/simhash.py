@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import combinations
+from functools import partial, reduce
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,9 @@ MAX_DISTANCE = 15
 # A fuller cell is cut into blocks of about this many points, and a task takes two blocks.
 BLOCK_POINTS = 1024
 
+# One shuffle holds each fingerprint so many times at most. Further grids take further passes.
+GRIDS_PER_PASS = 16
+
 _AXES = 32
 _SLAB_BYTES = 2**19
 _PENDING_LINKS = 2**20
@@ -90,10 +93,20 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Links ``(a, b)`` that connect exactly those ``fingerprint`` values that near pairs would."""
+    """Links ``(a, b)`` that connect exactly those ``fingerprint`` values that near pairs would.
+
+    Ten billion fingerprints need 210 grids. They are joined a few at a time, and each pass writes
+    its links down, so the disks hold one pass's shuffle and a lost executor costs only that pass.
+    """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    grids = F.lit(np.array(grid_masks(distinct.count(), max_distance), np.uint64).view(np.int64))
+    passes = batched(grid_masks(distinct.count(), max_distance), GRIDS_PER_PASS)
+    found = [materialize(_links_in_grids(distinct, masks, max_distance)) for masks in passes]
+    return reduce(DataFrame.union, found).distinct() if len(found) > 1 else found[0]
+
+
+def _links_in_grids(distinct: DataFrame, masks: tuple[int, ...], max_distance: int) -> DataFrame:
+    grids = F.lit(np.array(masks, np.uint64).view(np.int64))
     placed = (
         distinct.select("fingerprint", F.explode(grids).alias("grid"))
         .withColumn("cell", F.xxhash64("grid", _point().bitwiseAND(F.col("grid"))))

@@ -43,9 +43,12 @@ def test_the_report_equals_comparing_all_documents(spark, tmp_path):
     assert_same_rows(simhash_groups(spark, tmp_path).collect(), expected)
 
 
-@pytest.mark.parametrize(("radius", "block_points"), [(4, 16), (7, 1024), (0, 1024)])
-def test_links_connect_what_all_near_pairs_would(cluster, monkeypatch, radius, block_points):
+@pytest.mark.parametrize(
+    ("radius", "block_points", "grids"), [(4, 16, 16), (4, 1024, 6), (7, 1024, 16), (0, 1024, 16)]
+)
+def test_links_connect_what_all_near_pairs_would(cluster, monkeypatch, radius, block_points, grids):
     monkeypatch.setattr(simhash, "BLOCK_POINTS", block_points)
+    monkeypatch.setattr(simhash, "GRIDS_PER_PASS", grids)
     chance = random.Random(radius)
     values = {0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(3))}
     while len(values) < 700:
