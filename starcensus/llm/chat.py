@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcensus.llm.documents import bind, text_or_empty
+from starcensus.operators.joins import HotKeys
+from starcensus.sources.scratch import materialize
 
 START = "start"
 REJECTED = "rejected"
 
-# A conversation is formatted in parts of this many turn numbers, so that no task holds all of it.
+# A conversation is formatted in parts of at most this many turns, so that no task holds all of it.
 PART_TURNS = 1024
 
 
@@ -123,9 +125,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     conversation, and ``valid`` whether that state accepts. Invalid ones are formatted all the same.
 
     A null text or role reads as empty. Null turn numbers come last. Rows that tie on a turn number
-    are all turns, ordered by role and text, which usually makes the conversation invalid. Rows
-    without ``conv_id`` form one conversation. Texts are never cut, and other columns are ignored.
-    An empty table gives an empty one.
+    are all turns, ordered by role and text, which usually makes the conversation invalid; many of
+    them fill several parts. Rows without ``conv_id`` form one conversation. Texts are never cut,
+    and other columns are ignored. An empty table gives an empty one.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     # As a struct, a null id equals itself, so the join can use the partitions of the grouping.
@@ -136,6 +138,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
+    rows = _with_bounded_spans(rows)
     parts = _in_order(rows, "role", "text")
     verdicts = _run_machine(_in_order(rows, "role"), template)
     begin = F.when(F.col("part") == 0, F.array(_segment(template.begin))).otherwise(F.array())
@@ -191,6 +194,24 @@ def loss_text(segments: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -
     return template.unescape(F.array_join(masked["text"], ""))
 
 
+def _with_bounded_spans(rows: DataFrame) -> DataFrame:
+    """Cut the spans that tied turn numbers overfill. Only their rows are sorted for that."""
+    key = ["chat", "span"]
+    crowded = materialize(rows.groupBy(*key).count().where(f"count > {PART_TURNS}").select(*key))
+    if crowded.isEmpty():
+        return rows
+    # Copies differ at least in where they were read, which lets them go to different tasks.
+    placed, hot = rows.withColumn("origin", F.spark_partition_id()), HotKeys(rows, key)
+    tied, rest = (hot.join(placed, crowded, how, "text, origin") for how in ("semi", "anti"))
+    piece = F.expr(f"monotonically_increasing_id() div {PART_TURNS}")
+    return (
+        materialize(tied.orderBy(*placed.columns).withColumn("piece", piece))
+        .unionByName(rest.withColumn("piece", F.lit(0)))
+        .withColumn("span", F.struct("span", "piece"))
+        .select(*rows.columns)
+    )
+
+
 def _in_order(rows: DataFrame, *fields: str) -> DataFrame:
     turns = F.sort_array(F.collect_list(F.struct("turn", *fields)))
     return rows.groupBy("chat", "span").agg(turns.alias("turns"))

@@ -43,6 +43,21 @@ def test_the_machine_judges_conversations_across_parts(cluster, monkeypatch):
         assert row.turns == [(ROLES[c], f"{at}") for at, c in enumerate(orders[row.conv_id])]
 
 
+def test_rows_that_tie_on_a_turn_fill_several_parts(cluster, monkeypatch):
+    monkeypatch.setattr(chat, "PART_TURNS", 8)
+    rows = [(None, None, "user", "same")] * 90 + [(None, 0, "system", "first")]
+    rows += [(1, 9, ROLES["ua"[n % 2]], f"{n}") for n in range(100)]
+    rows += [(key, at, ROLES["ua"[at % 2]], "x") for key in (1, 2) for at in range(20)]
+    parts = format_chats(table(cluster, rows, TURNS).repartition(3))
+    assert_native(parts)
+    assert max(len(row.segments) for row in parts.collect()) <= 1 + 3 * 8
+    chats = whole_chats(parts).withColumn("turns", parse_turns(F.col("text"))).collect()
+    assert {row.conv_id: row.valid for row in chats} == {None: False, 1: False, 2: True}
+    for row in chats:
+        own = [(99 if at is None else at, *said) for key, at, *said in rows if key == row.conv_id]
+        assert row.turns == [turn[1:] for turn in sorted(own)]
+
+
 def test_any_text_and_role_survive_the_round_trip(spark):
     chance = random.Random(0)
     bits = [*INSTRUCTION_TEMPLATE.markers, "&", "&amp;", "&#91;", "INST]", "[", "<", "\n", "😀", " "]
