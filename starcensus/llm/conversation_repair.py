@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from starcensus.llm.documents import staged, text_or_empty
 from starcensus.llm.edit_search import COSTS, TRUNCATION_COST, chain, repairs
+from starcensus.operators.scans import range_blocks, scan, sum_before
 from starcensus.sources.scratch import materialize
 
 PART_ROWS = 512
@@ -50,7 +51,7 @@ def repair_conversations(turns: DataFrame, part_rows: int = PART_ROWS) -> DataFr
     result has ``conv_id``, an ascending ``step`` with gaps, the ``edit`` (D, I, K or R), its
     ``cost`` and the ``role`` and ``text`` after it. Except for an insert, it also has the row's
     ``turn``, ``given_role`` and ``fault``, and whether it was ``illegal`` after the row before it.
-    The mended conversations are the rows whose edit is not D.
+    ``mended_turns`` makes conversations of the edits again.
 
     Rows are taken by turn, nulls first, and then by role and text. A null role or text is empty,
     and the rows without a ``conv_id`` are one conversation. A repeated row is a duplicate. Texts of
@@ -67,6 +68,20 @@ def repair_conversations(turns: DataFrame, part_rows: int = PART_ROWS) -> DataFr
     return staged(turns.sparkSession, steps)
 
 
+def mended_turns(edits: DataFrame) -> DataFrame:
+    """The repaired conversations as ``conv_id``, ``turn``, ``role`` and ``text``, ready to format.
+
+    Turns count from 0 without gaps, and ``inserted`` marks the empty ones that a repair added. A
+    conversation that lost all its rows has none. The rows without a ``conv_id`` are counted as one
+    conversation, and one of any length is counted in blocks.
+    """
+    kept = edits.where("edit != 'D'").selectExpr(
+        "struct(conv_id) AS chat", "step", "role", "text", "edit = 'I' AS inserted"
+    )
+    counted = scan(range_blocks(kept, ["step"]), ["chat"], ["step"], turn=sum_before(F.lit(1)))
+    return counted.select("chat.conv_id", "turn", "role", "text", "inserted")
+
+
 def repair_report(edits: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """Per conversation: gaps in its turns, faults, the repair's cost and ``audit``, a digest.
 

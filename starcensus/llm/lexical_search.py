@@ -86,8 +86,12 @@ def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     return read_index(docs.sparkSession, path)
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_INDEX).parquet(path)
+def read_index(spark: SparkSession, *paths: str) -> DataFrame:
+    """One stored index, or several as one, so that a growing corpus indexes only what is new.
+
+    Shards hold counts, not scores, so the rankings equal those of indexing all documents together.
+    """
+    return spark.read.schema(_INDEX).parquet(*paths)
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:

@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcensus.llm.batches import flat_bytes, hash_strings, offsets_of, owners, slabs, split_words
@@ -61,6 +61,9 @@ N_FEATURES = _FIRST_KNOT + KNOTS * len(STATISTICS)
 
 _SLAB_BYTES = 2**20
 
+# A stored model states what its features mean, so that other code cannot misread its weights.
+_LAYOUT = f"{WORD_BUCKETS} words, {METADATA_BUCKETS} categories, {KNOTS} knots of {STATISTICS}"
+
 
 class QualityModel(NamedTuple):
     """A fitted machine of about 2 MB, and the metadata columns that it reads."""
@@ -137,6 +140,26 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return spread(_inputs(docs, model.metadata)).mapInArrow(scores, "doc_id long, score double")
 
 
+def save_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write a model to a new Parquet folder, so that later deliveries get comparable scores."""
+    stored = {
+        "layout": [_LAYOUT],
+        "metadata": pa.array([model.metadata], pa.list_(pa.string())),
+        "bias": [float(model.machine.bias)],
+        "factors": [list(model.machine.table)],
+    }
+    spark.createDataFrame(pa.table(stored)).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> QualityModel:
+    """Read what ``save_model`` wrote. A model of other features than today's is refused."""
+    [stored] = spark.read.parquet(path).toArrow().to_struct_array()
+    if stored["layout"].as_py() != _LAYOUT:
+        raise ValueError(f"the model in {path} was fitted on other features; train it again")
+    table = np.stack([axis.values.to_numpy() for axis in stored["factors"]])
+    return QualityModel(Machine(stored["bias"].as_py(), table), tuple(stored["metadata"].as_py()))
+
+
 def features(texts: pa.Array, categories: pa.Array) -> SparseRows:
     """The features of some texts, given a list of metadata buckets for each."""
     n_docs = len(texts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from hashlib import sha256
 from itertools import product
 
 import pyarrow.parquet as pq
@@ -11,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcensus.llm import queries
-from starcensus.llm.conversation_repair import repair_conversations, repair_report
+from starcensus.llm.chat import format_chats
+from starcensus.llm.conversation_repair import mended_turns, repair_conversations, repair_report
 from starcensus.llm.edit_search import chain, repairs
+from starcensus.operators import scans
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, table
 from tests.llm.plain_repair import plain_report
@@ -87,6 +90,24 @@ def test_edits_spell_out_the_mended_conversation(spark):
         ("R", 3, "assistant", "Because", 4, "user", "truncated", True),
     ]
     assert repair_report(edits).first()[:-1] == (1, 2, 0, 1, 1, 2, 8, "IKKDR")
+    assert sorted(mended_turns(edits).collect()) == [
+        (1, 0, "user", "", True),
+        (1, 1, "assistant", "Hello.", False),
+        (1, 2, "user", "Why?", False),
+        (1, 3, "assistant", "Because", False),
+    ]
+    assert format_chats(mended_turns(edits)).first().valid
+
+
+def test_mended_turns_count_through_blocks_and_equal_plain_python(cluster, monkeypatch):
+    monkeypatch.setattr(scans, "_ROW_BITS", 4)
+    turns = random_turns(0, {1: 5, None: 70, 2: 400, 3: 8}) + [(4, 0, "user", " ")]
+    mended = mended_turns(repair_conversations(table(cluster, turns, TURNS))).collect()
+    for conv_id, *_, digest in plain_report(turns):
+        own = sorted((row for row in mended if row.conv_id == conv_id), key=lambda row: row.turn)
+        assert [row.turn for row in own] == list(range(len(own)))
+        listing = "\n".join(f"{row.role}:{row.text}" for row in own)
+        assert sha256(listing.encode()).hexdigest() == digest
 
 
 @pytest.mark.parametrize("part_rows", [3, 512])
@@ -103,7 +124,7 @@ def test_reports_equal_plain_python_on_odd_and_long_conversations(cluster, part_
 
 def test_an_empty_table_has_no_edits(spark):
     edits = repair_conversations(table(spark, [], TURNS))
-    assert edits.isEmpty() and repair_report(edits).isEmpty()
+    assert edits.isEmpty() and repair_report(edits).isEmpty() and mended_turns(edits).isEmpty()
 
 
 def test_the_report_on_the_sample_data(spark, sample_dir):

@@ -66,6 +66,17 @@ def test_a_stored_index_answers_later_queries(spark, tmp_path):
     assert_same_rows(found.collect(), brute_force(docs, items, 5))
 
 
+def test_indexes_of_two_deliveries_rank_like_one_of_both(spark, tmp_path):
+    old = [(n, prose(n, 20)) for n in range(200)]
+    new = [(-n, prose(n, 20 + n, vocabulary=50)) for n in range(1, 90)] + old[:9] + [(None, None)]
+    paths, items = [str(tmp_path / "old"), str(tmp_path / "new")], [(1, prose(3, 9)), (2, "lo mi")]
+    for docs, path in zip((old, new), paths):
+        lexical_search.build_index(documents(spark, docs), path)
+    index = lexical_search.read_index(spark, *paths)
+    found = lexical_search.search_index(index, table(spark, items, ITEMS), 30)
+    assert_same_rows(found.collect(), brute_force(old + new, items, 30))
+
+
 @pytest.mark.parametrize(
     ("docs", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, "?!")], [(1, "a")])]
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcensus.llm import quality_classifier, queries
 from starcensus.llm.factorization import Machine, SparseRows
-from starcensus.llm.quality_classifier import score_quality, train_classifier
+from starcensus.llm.quality_classifier import load_model, save_model, score_quality, train_classifier
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 LABELS = "doc_id long, quality int"
@@ -75,6 +75,18 @@ def test_every_odd_row_gets_the_score_that_it_gets_alone(spark, model):
     assert score_quality(documents(spark, []), model).isEmpty()
 
 
+@pytest.mark.parametrize("metadata", [(), ("lane", "size")])
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path, monkeypatch, metadata):
+    model, path = model._replace(metadata=metadata), str(tmp_path / "model")
+    docs = documents(spark, enumerate([*ODD_TEXTS, prose(1, 80), prose(2, 80).upper()]))
+    save_model(spark, model, path)
+    before, after = (score_quality(docs, one).collect() for one in (model, load_model(spark, path)))
+    assert sorted(before) == sorted(after)
+    monkeypatch.setattr(quality_classifier, "_LAYOUT", "other features")
+    with pytest.raises(ValueError, match="train it again"):
+        load_model(spark, path)
+
+
 def test_unusable_labels_teach_nothing(spark):
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")])
     labels = table(spark, [(1, 0), (1, 1), (2, None), (3, 7), (None, 1), (9, 1)], LABELS)
