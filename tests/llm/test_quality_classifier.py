@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from starcensus.llm import quality_classifier, queries
 from starcensus.llm.factorization import Machine, SparseRows
-from starcensus.llm.quality_classifier import load_model, save_model, score_quality, train_classifier
+from starcensus.llm.quality_classifier import (
+    load_model,
+    save_model,
+    score_quality,
+    train_classifier,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 LABELS = "doc_id long, quality int"
