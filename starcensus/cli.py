@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime, timezone
@@ -21,9 +22,11 @@ from starcensus.jobs import (
     maintenance,
     publish,
     refresh,
+    sealing,
     search_index,
     shards,
 )
+from starcensus.jobs.replaying import SEALED
 from starcensus.operators.search import RESULTS_SHOWN
 from starcensus.operators.summaries import catalog_stats
 from starcensus.plans.registry import named_queries
@@ -64,6 +67,7 @@ OPTIONS = {
     "--parts": {"type": int, "default": 256, "help": "a shard holds at most 1/PARTS of the rows"},
     "--limit": {"type": int, "default": 0, "help": "pending repositories to take; 0 for all"},
     "--until-seq": {"type": int, "help": "stop after this log row"},
+    "--max-lateness": {"type": int, "help": "forget log rows further behind the greatest seq"},
     "--skip-listing": {"action": "store_true"},
     "--skip-enrichment": {"action": "store_true"},
     "--text": {"default": "", "help": "a phrase in the name, the description or a topic"},
@@ -101,6 +105,7 @@ STREAMS = {
     monitors.stream_enrichment_lag: "hits landing state",
     monitors.stream_crawl_progress: "marks catalog state",
 }
+_CRAWLS = (ingest.stream_crawl, ingest.stream_catalog_changes)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -138,7 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("migrate", _migrate, "--catalog --restore-repos --restore-windows")
     add("enumerate", _enumerate, "--landing --catalog --format")
     add("enrich", _enrich, "--landing --catalog --limit --format")
-    add("crawl", _crawl, "--landing --catalog --until-seq --format")
+    add("crawl", _crawl, "--landing --catalog --until-seq --format --max-lateness")
+    add("seal", _seal, "--catalog --until-seq")
     add("checkpoint", _checkpoint, "--landing --catalog --format")
     add("report-runs", _report_runs, "--landing --catalog --format --save")
     add("plan-top-up", _plan_top_up, f"--catalog --out {_SCOPE} --unmerged-marks")
@@ -171,6 +177,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("superseded", _superseded, "--folder")
     for stream, folders in STREAMS.items():
         options = " ".join(f"--{folder}" for folder in folders.split())
+        if stream in _CRAWLS:
+            options += " --max-lateness"
         add(stream.__name__.replace("_", "-"), _streamed(stream, folders), f"{options} {_STREAM}")
     return parser
 
@@ -196,10 +204,18 @@ def _enrich(spark: SparkSession, args: Args) -> DataFrame:
 
 def _crawl(spark: SparkSession, args: Args) -> DataFrame:
     """Apply pages and metadata together, in their order of arrival."""
-    catalog = crawl.crawl_catalog(spark, args.landing, args.catalog, args.until_seq, args.format)
+    catalog = crawl.crawl_catalog(
+        spark, args.landing, args.catalog, args.until_seq, args.format, args.max_lateness
+    )
     return crawl.crawl_report(catalog)
 
 
+def _seal(spark: SparkSession, args: Args) -> str:
+    """Declare that all log rows up to one have landed, and forget what replaying them takes."""
+    catalog = sealing.seal_crawl(spark, args.catalog, args.until_seq)
+    return json.dumps({SEALED: catalog.progress.get(SEALED)})
+
+
 def _checkpoint(spark: SparkSession, args: Args) -> DataFrame:
     """Checkpoint the windows that landed pages finish."""
     listing.checkpoint_listing(spark, args.landing, args.catalog, args.format)
@@ -363,6 +379,7 @@ def _streamed(stream: Callable, folders: str) -> Callable[[SparkSession, Args],
             files_per_batch=args.files_per_batch,
             file_format=args.format,
             retain_s=args.retain,
+            max_lateness=vars(args).get("max_lateness"),
         )
         paths = [getattr(args, folder) for folder in folders.split()]
         stream(spark, *paths, options)

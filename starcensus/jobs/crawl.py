@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starcensus.functions.numbers import total
 from starcensus.jobs.listing import checkpoint_changes
-from starcensus.jobs.replaying import CHANGE_FEED, Replay
+from starcensus.jobs.replaying import APPLIED, CHANGE_FEED, Replay, unsealed
+from starcensus.jobs.sealing import passed_over, seal_overdue
 from starcensus.operators import responses, serials
 from starcensus.operators.fetch_stats import WAS_RETRIED, retry_stats
 from starcensus.operators.joins import matching
@@ -21,8 +22,6 @@ from starcensus.sources.landing import read_landed, read_new
 from starcensus.sources.scratch import materialize, materialize_result, temporary_scratch
 from starcensus.sources.tables import Upserts
 
-APPLIED = serials.interval_set("applied")
-
 # A backoff depends on the errors before it, which may land later. So its seconds cannot be a
 # running counter, and the attempts that were followed by a wait are kept, without their bodies.
 WAITS = Table(
@@ -46,12 +45,16 @@ def crawl_catalog(
     catalog_dir: str,
     until_seq: int | None = None,
     file_format: str = "parquet",
+    max_lateness: int | None = None,
 ) -> Catalog:
     """Apply the log rows that have not been applied yet, up to ``until_seq`` if given.
 
     The catalog ends up as if all rows so far had been applied in ``seq`` order, however their files
     landed. The report counts a row as late if a greater ``seq`` was applied before it. Files that
     an earlier run has read to their end are not opened again.
+
+    ``max_lateness`` promises that no row lands further behind the greatest ``seq`` than that. The
+    crawl then forgets older rows, and lists any that land after all in ``passed_over``.
     """
     catalog = Catalog(spark, catalog_dir)
     with temporary_scratch(spark):
@@ -59,7 +62,9 @@ def crawl_catalog(
         if until_seq is not None:
             log, files = log.where(F.col("seq") <= until_seq), {}
         if files or until_seq is not None:
-            store_log(catalog, materialize(responses.decode(unapplied(catalog, log))), files)
+            decoded = materialize(responses.decode(unapplied(catalog, log)))
+            store_log(catalog, decoded, {**files, **passed_over(catalog, log)})
+    seal_overdue(catalog, max_lateness)
     return catalog
 
 
@@ -100,6 +105,7 @@ def unapplied(catalog: Catalog, log: DataFrame) -> DataFrame:
     last_seq = catalog.progress.get("last_seq")
     if last_seq is None:
         return log
+    log = unsealed(catalog, log)
     earlier, later = log.where(F.col("seq") <= last_seq), log.where(F.col("seq") > last_seq)
     missed = materialize(serials.absent(earlier, "seq", _applied_near(catalog, earlier)))
     return later if missed.isEmpty() else later.unionByName(matching(earlier, missed))

@@ -5,7 +5,7 @@ touches. A *late* part can change the past: a rename that turns out to have come
 answer away from a repository, and may hand it another. So the catalog keeps what it takes to replay
 a repository from the start: its first name and enrichment, each name that it was sighted under, and
 all answers. Each of these is partitioned by what it is looked up by, so a replay reads only its own
-partitions.
+partitions. ``sealing`` moves that start forward, so that the record need not grow for ever.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.operators import merge, responses
+from starcensus.operators import merge, responses, serials
 from starcensus.operators.changes import FEED_COLUMNS, IS_PAGE_WRITE, change_feed
 from starcensus.operators.ranking import latest
 from starcensus.schemas import CORE_COLUMNS, REPOS, Table
@@ -26,7 +26,12 @@ from starcensus.sources.catalog import NAME_INDEX, Catalog
 from starcensus.sources.scratch import materialize
 from starcensus.sources.tables import Merge, Upserts, with_removals
 
-_WAS_STORED = "full_name IS NOT NULL"
+# The progress entry with the ``seq`` up to which the log is final, if it was ever sealed.
+SEALED = "sealed_seq"
+
+APPLIED = serials.interval_set("applied")
+
+WAS_STORED = "full_name IS NOT NULL"
 _ENRICHMENT = {name: REPOS.columns[name] for name in merge.ANSWERED}
 
 # Each touched repository before the log reached it. One that the log added has no name here.
@@ -57,6 +62,12 @@ CHANGE_FEED = Table(
 FEED_ORIGINS = Table("feed_origins", REPOS.columns, REPOS.key)
 
 
+def unsealed(catalog: Catalog, rows: DataFrame) -> DataFrame:
+    """The rows whose ``seq`` lies after the sealed part of the log."""
+    sealed_seq = catalog.progress.get(SEALED)
+    return rows if sealed_seq is None else rows.where(F.col("seq") > sealed_seq)
+
+
 class Replay:
     """What some decoded, unapplied log rows do to a catalog. ``ids`` are those that they touch."""
 
@@ -101,7 +112,7 @@ class Replay:
         Nothing else is written, so a replay does not undo what other jobs have stored meanwhile.
         """
         origins = self._origins(ORIGINS, self._present(ORIGINS))
-        stored = origins.where(_WAS_STORED)
+        stored = origins.where(WAS_STORED)
         namings = materialize(self._catalog.lookup(NAMINGS, self.ids))
         answers = self._earlier_answers(stored, namings)
         all_namings = namings.unionByName(self._namings)
@@ -132,13 +143,14 @@ class Replay:
         }
 
     def _writes(self) -> Upserts:
-        """The feed's new rows. A late part replaces all those of the repositories it touches."""
+        """The feed's new rows. A late part replaces the unsealed ones of its repositories."""
         start = present = self._present(FEED_ORIGINS)
         sightings, answers = self._sightings, self._answers
         outdated = CHANGE_FEED.empty(self._catalog.spark)
         if self._is_late:
-            start = self._origins(FEED_ORIGINS, present).where(_WAS_STORED)
-            outdated = materialize(self._catalog.lookup(CHANGE_FEED, self.ids))
+            start = self._origins(FEED_ORIGINS, present).where(WAS_STORED)
+            published = self._catalog.lookup(CHANGE_FEED, self.ids)
+            outdated = materialize(unsealed(self._catalog, published))
             pages = outdated.where(IS_PAGE_WRITE)
             earlier = pages.selectExpr("seq", "0 AS position", *CORE_COLUMNS)
             sightings = earlier.unionByName(sightings.select(*earlier.columns))

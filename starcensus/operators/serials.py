@@ -44,6 +44,16 @@ def added(rows: DataFrame, serial: str, blocks: DataFrame) -> DataFrame:
     )
 
 
+def above(blocks: DataFrame, floor: int) -> DataFrame:
+    """The blocks without the intervals that end at or below a number."""
+    ends_above = f"one -> shiftleft(block, {SERIAL_BITS}) + one.ends > {floor}L"
+    return (
+        blocks.withColumn("kept", F.expr(f"filter(arrays_zip(starts, ends), {ends_above})"))
+        .where("size(kept) > 0")
+        .select("block", "kept.starts", "kept.ends")
+    )
+
+
 def _swept(rows: DataFrame, serial: str, blocks: DataFrame) -> DataFrame:
     """The intervals and the new numbers, each with the ``reach`` of all that start before it."""
     offset = f"int({serial} & {_OFFSETS})"

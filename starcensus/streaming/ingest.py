@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starcensus.jobs.crawl import store_log, unapplied
 from starcensus.jobs.enrichment import answered_repos
 from starcensus.jobs.listing import checkpoint_changes, newer_listings
-from starcensus.jobs.replaying import CHANGE_FEED
+from starcensus.jobs.replaying import CHANGE_FEED, SEALED, unsealed
+from starcensus.jobs.sealing import passed_over, seal_overdue
 from starcensus.operators import queue, responses, visits
 from starcensus.operators.changes import FEED_COLUMNS
 from starcensus.schemas import BOUND_COLUMNS, FETCH_LOG, QUARANTINE, REPOS, Table
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.scratch import materialize_result
 from starcensus.streaming.runner import UNTIL_CONSUMED, StreamOptions, fold_stream
-from starcensus.streaming.work_queue import publish_queue
+from starcensus.streaming.work_queue import forget_answered, publish_queue
 
 # Where in the log each name's answer came from.
 ANSWERED_AT = Table("answered_at", {"full_name": "string", "seq": "bigint"}, key=("full_name",))
@@ -72,8 +73,10 @@ def stream_crawl(
 
     def fold(decoded: DataFrame) -> None:
         since = catalog.written_in(REPOS)
-        touched = store_log(catalog, unapplied(catalog, decoded))
-        publish_queue(catalog, queue.attempts(decoded), touched, since)
+        touched = store_log(catalog, unapplied(catalog, decoded), passed_over(catalog, decoded))
+        publish_queue(catalog, queue.attempts(unsealed(catalog, decoded)), touched, since)
+        if seal_overdue(catalog, options.max_lateness):
+            forget_answered(catalog, catalog.progress[SEALED])
 
     log = options.read(spark, landing_dir, FETCH_LOG)
     fold_stream("crawl", log, catalog, fold, options, responses.decode)
@@ -95,7 +98,8 @@ def stream_catalog_changes(
         catalog.commit(replace={CHANGE_FEED: CHANGE_FEED.empty(spark)})
 
     def fold(decoded: DataFrame) -> None:
-        store_log(catalog, unapplied(catalog, decoded))
+        store_log(catalog, unapplied(catalog, decoded), passed_over(catalog, decoded))
+        seal_overdue(catalog, options.max_lateness)
 
     log = options.read(spark, landing_dir, FETCH_LOG)
     fold_stream("catalog_changes", log, catalog, fold, options, responses.decode)

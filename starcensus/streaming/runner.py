@@ -40,6 +40,9 @@ class StreamOptions:
 
     A stream removes the versions that it wrote itself once they have been superseded for
     ``retain_s`` seconds, so its folder does not grow with every batch. Readers have that long.
+
+    ``max_lateness`` promises a crawl that no row lands further behind the greatest ``seq`` than
+    that. It then forgets older rows; see ``jobs.sealing``. Other streams do not use it.
     """
 
     follow: bool = False
@@ -48,6 +51,7 @@ class StreamOptions:
     files_per_batch: int | None = None
     file_format: str = "parquet"
     retain_s: float = RETAIN_S
+    max_lateness: int | None = None
 
     def read(self, spark: SparkSession, path: str, table: Table) -> DataFrame:
         core_seconds = (self.max_runtime_s or 0) * spark.sparkContext.defaultParallelism

@@ -61,6 +61,12 @@ def publish_queue(catalog: Catalog, attempts: DataFrame, touched: DataFrame, sin
     )
 
 
+def forget_answered(catalog: Catalog, through_seq: int) -> None:
+    """Drop the answered attempts up to a ``seq``. They only guard against earlier failures."""
+    needed = ~F.col("answered") | (F.col("seq") > through_seq)
+    catalog.commit(replace={LAST_ATTEMPTS: catalog.read(LAST_ATTEMPTS).where(needed)})
+
+
 def _contenders(catalog: Catalog, touched: DataFrame, is_whole: bool) -> DataFrame:
     """The head with the touched rows as they are now. Nothing is known of places behind its end."""
     head, now = _as_pending(catalog.read(QUEUE_HEAD)), catalog.fetch(REPOS, touched, _QUEUED)
