@@ -13,12 +13,17 @@ ranking::
 The index is cut by document, not by term. A term that every document has is therefore spread over
 all shards, and neither texts nor postings are ever shuffled: only document frequencies, summed in
 each task first, and each task's best ``k`` per query.
+
+A large index is searched in waves that grow eightfold. A wave knows each query's k-th best hit so
+far, which closes most intervals unopened. So a wave passes on some ``7 k`` hits per query, rather
+than ``k`` from each of its tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +46,8 @@ from starcensus.llm.documents import staged, text_or_empty, texts_of
 from starcensus.llm.range_maximum import DOC_BITS, SHARD_DOCS, Leaders, PostingLists, search_shard
 from starcensus.operators.joins import fits_broadcast, join_lookup
 from starcensus.operators.ranking import top_per_group
+from starcensus.schemas import Table
+from starcensus.sizing import scan_tasks
 from starcensus.sources.scratch import materialize, scratch_path
 
 SHARD_BYTES = 8 * 2**20
@@ -51,7 +58,15 @@ BLOCK_BYTES = 16 * 2**20
 # Queries search a shard together until their lists hold this many postings, which bounds memory.
 _POSTINGS_AT_ONCE = 2**21
 
+# The first wave has at least so many tasks. Every file draws a lot, which decides its wave.
+FIRST_WAVE_TASKS = 4
+_WAVE_GROWTH = 8
+_LOTS = 2**30
+
 _TERM_OVERHEAD = 32
+_UNNAMED = np.iinfo(np.int64).max
+
+_RANKED = Table("ranked", {"key": "long", "doc_id": "long", "score": "long", "rank": "int"})
 
 # One row is a shard. Its lists lie end to end in the order of ``terms``: ``docs`` has two bytes for
 # each posting, and ``counts`` as many as the shard's greatest term frequency needs.
@@ -91,7 +106,8 @@ def read_index(spark: SparkSession, *paths: str) -> DataFrame:
 
     Shards hold counts, not scores, so the rankings equal those of indexing all documents together.
     """
-    return spark.read.schema(_INDEX).parquet(*paths)
+    lot = F.expr(f"pmod(xxhash64(_metadata.file_name), {_LOTS})")
+    return spark.read.schema(_INDEX).parquet(*paths).withColumn("lot", lot)
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -120,20 +136,48 @@ def _ranked(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     distinct = queries.select("item_id", text_or_empty().alias("text")).distinct()
     items = materialize(distinct.withColumn("key", F.monotonically_increasing_id()))
 
-    found = [index.sparkSession.sql("SELECT 0L AS key, 0L AS doc_id, 0L AS score LIMIT 0")]
+    found = [_RANKED.empty(index.sparkSession)]
     for block in _blocks(_weighted_terms(index, items, n_docs)):
-        # A broadcast carries no code, so it must not hold a class of this package.
-        shared = index.sparkSession.sparkContext.broadcast(tuple(block))
+        found.append(_ranked_block(index, block, k, n_docs, n_terms))
+    best = reduce(DataFrame.union, found)
+    return best.join(items.drop("text"), "key").select("item_id", "rank", "doc_id", "score")
+
+
+def _ranked_block(index: DataFrame, block: _Block, k: int, n_docs: int, n_terms: int) -> DataFrame:
+    """Search wave by wave. Each starts from the k-th best hits of all before it, one per query."""
+    context, best = index.sparkSession.sparkContext, _RANKED.empty(index.sparkSession)
+    # A broadcast carries no code, so it must not hold a class of this package.
+    shared = context.broadcast(tuple(block))
+    for wave in _waves(index):
+        bars = context.broadcast(_bars(best.where(f"rank = {k}"), block))
 
         def best_of_task(shards: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _search_shards(shards, _Block(*shared.value), k, n_docs, n_terms)
+            queries = _Block(*shared.value)
+            leaders = Leaders(len(queries.keys), k)
+            leaders.set_bars(*bars.value)
+            yield _search_shards(shards, queries, leaders, n_docs, n_terms)
 
-        hits = index.mapInArrow(best_of_task, "key long, doc_id long, score long")
-        found.append(materialize(hits))
-        shared.destroy()
-    order = [F.desc("score"), F.asc_nulls_last("doc_id")]
-    best = top_per_group(reduce(DataFrame.union, found), ["key"], order, k)
-    return best.join(items.drop("text"), "key").select("item_id", "rank", "doc_id", "score")
+        hits = wave.mapInArrow(best_of_task, "key long, doc_id long, score long")
+        order = [F.desc("score"), F.asc_nulls_last("doc_id")]
+        best = materialize(top_per_group(hits.union(best.drop("rank")), ["key"], order, k))
+        bars.destroy()
+    shared.destroy()
+    return best
+
+
+def _waves(index: DataFrame) -> list[DataFrame]:
+    """The index in growing parts. Files are dealt out whole, so each is opened by one wave."""
+    ends, tasks = [_LOTS], scan_tasks(index)
+    while tasks * ends[0] >= FIRST_WAVE_TASKS * _WAVE_GROWTH * _LOTS:
+        ends.insert(0, ends[0] // _WAVE_GROWTH)
+    return [index.where(f"lot >= {start} AND lot < {end}") for start, end in pairwise([0, *ends])]
+
+
+def _bars(last: DataFrame, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place in the block, score and id of each query's last hit."""
+    key, score, doc_id = last.select("key", "score", "doc_id").toArrow().columns
+    query = pc.index_in(key, pa.array(block.keys))
+    return query.to_numpy(), score.to_numpy(), doc_id.fill_null(_UNNAMED).to_numpy()
 
 
 def _weighted_terms(index: DataFrame, items: DataFrame, n_docs: int) -> DataFrame:
@@ -222,9 +266,8 @@ def _query_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search_shards(
-    batches: Iterable[pa.RecordBatch], block: _Block, k: int, n_docs: int, n_terms: int
+    batches: Iterable[pa.RecordBatch], block: _Block, leaders: Leaders, n_docs: int, n_terms: int
 ) -> pa.RecordBatch:
-    leaders = Leaders(len(block.keys), k)
     for shard in (shard for batch in batches for shard in batch.to_struct_array()):
         vocabulary = shard["terms"].values.cast(pa.large_binary())
         place = pc.index_in(block.term, vocabulary).fill_null(-1).to_numpy()
@@ -234,7 +277,7 @@ def _search_shards(
         used, lists = np.unique(place[known], return_inverse=True)
         postings = _posting_lists(shard, used, n_docs, n_terms)
         ids = shard["doc_ids"].values
-        doc_ids = ids.fill_null(np.iinfo(np.int64).max).to_numpy()
+        doc_ids = ids.fill_null(_UNNAMED).to_numpy()
         unnamed = ids.is_null().to_numpy(zero_copy_only=False)
 
         query, weight = block.query[known], block.weight[known]

@@ -89,8 +89,11 @@ class Leaders:
         place = _places(both.query[order])
         self.hits = Hits(*(column[order[place < self._k]] for column in both))
         last = order[place == self._k - 1]
-        self._last_score[both.query[last]] = both.score[last]
-        self._last_id[both.query[last]] = both.doc_id[last]
+        self.set_bars(both.query[last], both.score[last], both.doc_id[last])
+
+    def set_bars(self, query: np.ndarray, score: np.ndarray, doc_id: np.ndarray) -> None:
+        """Note some queries' k-th best hits, wherever they were found. No worse one can enter."""
+        self._last_score[query], self._last_id[query] = score, doc_id
 
 
 class _Spans(NamedTuple):

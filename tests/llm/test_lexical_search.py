@@ -8,6 +8,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from starcensus.llm import lexical_search, queries
 from starcensus.llm.range_maximum import DOC_BITS, Leaders, PostingLists, search_shard
@@ -58,6 +60,38 @@ def test_rankings_equal_brute_force(cluster, monkeypatch, k):
     assert_same_rows(found.collect(), brute_force(docs, items, k))
 
 
+def test_waves_pass_on_few_hits_and_lose_none(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")  # a task for each file
+    copy, k, n_files = prose(5, 30), 3, 96
+    docs = [(n, prose(n, 30) if n % 3 else copy) for n in range(1500)] + [(None, copy), (0, copy)]
+    docs += [(None, "seldom")] * 9 + [(7, "once")]
+    items = [(n, prose(n, 12)) for n in range(9)] + [(10, copy), (11, "seldom"), (12, "once")]
+    index = lexical_search.build_index(documents(session, docs).repartition(n_files))
+    passed_on, top_per_group = [], lexical_search.top_per_group
+
+    def watched(hits, *arguments):
+        passed_on.append(Observation())
+        return top_per_group(hits.observe(passed_on[-1], F.count("*").alias("n")), *arguments)
+
+    monkeypatch.setattr(lexical_search, "scan_tasks", lambda _: 256)
+    monkeypatch.setattr(lexical_search, "top_per_group", watched)
+    found = lexical_search.search_index(index, table(session, items, ITEMS), k)
+    assert_same_rows(found.collect(), brute_force(docs, items, k))
+    assert len(passed_on) == 3 and passed_on[-1].get["n"] < n_files * k * len(items) / 2
+    assert sum(wave.rdd.getNumPartitions() for wave in lexical_search._waves(index)) == n_files
+
+
+def test_a_bar_from_elsewhere_closes_a_shard_unopened():
+    docs, asked = np.arange(100), (np.array([0]), np.array([0]), np.array([3]))
+    postings = PostingLists(np.array([len(docs)]), docs, np.full(len(docs), 5))
+    for last_id, admitted in ((-1, []), (1, [0, 1])):
+        leaders = Leaders(1, 10)
+        leaders.set_bars(np.array([0]), np.array([15]), np.array([last_id]))
+        scored = search_shard(postings, docs, np.zeros(len(docs), bool), asked, leaders)
+        assert leaders.hits.doc_id.tolist() == admitted and bool(scored) == bool(admitted)
+
+
 def test_a_stored_index_answers_later_queries(spark, tmp_path):
     docs, items = [(n, prose(n, 20)) for n in range(5000)], [(1, prose(77, 9))]
     lexical_search.build_index(documents(spark, docs).coalesce(1), str(tmp_path / "index"))
