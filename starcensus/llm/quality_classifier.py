@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starcensus.llm.batches import flat_bytes, hash_strings, offsets_of, owners, slabs, split_words
 from starcensus.llm.documents import text_or_empty
 from starcensus.llm.factorization import Machine, SparseRows, fit
+from starcensus.operators.ranking import top_per_group
 from starcensus.sizing import spread
 from starcensus.sources.scratch import materialize, temporary_scratch
 
@@ -88,17 +89,10 @@ def train_classifier(
 
     The sample takes labelled ids in the order of a hash, up to ``max_labelled`` of them and up to
     ``max_entries`` feature values in all, at eight bytes each. Texts count whole. Null ids, other
-    labels and ids that are labelled both ways are left out, and repeated rows count once. Without
-    labels every score is 0.5.
+    labels and ids that are labelled both ways are left out. An id gives one example, however many
+    rows bear it: that with the least features. Without labels every score is 0.5.
     """
-    verdicts = (
-        labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
-        .where("label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.avg("label").alias("label"))
-        .where("label IN (0, 1)")
-    )
-    inputs = _inputs(docs, metadata)
+    verdicts, inputs = _verdicts(labels, label), _inputs(docs, metadata)
     by_chance = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
     with temporary_scratch(docs.sparkSession):
         present = verdicts.join(inputs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -107,11 +101,10 @@ def train_classifier(
             spread(inputs)
             .join(F.broadcast(chosen), "doc_id")
             .mapInArrow(_examples, "doc_id long, label double, index binary, value binary")
-            .distinct()
         )
-        in_order = Window.orderBy(*by_chance, "index", "value")
         sample = (
-            examples.withColumn("entries", F.sum(F.length("index") / 4).over(in_order))
+            top_per_group(examples, ["doc_id"], ["index", "value"], 1)
+            .withColumn("entries", F.sum(F.length("index") / 4).over(Window.orderBy(*by_chance)))
             .where(F.col("entries") <= max_entries)
             .toArrow()
             .sort_by("entries")
@@ -140,6 +133,38 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return spread(_inputs(docs, model.metadata)).mapInArrow(scores, "doc_id long, score double")
 
 
+def threshold_table(
+    scores: DataFrame, labels: DataFrame, label: str = "quality", steps: int = 100
+) -> DataFrame:
+    """What keeping the scores at or above each ``threshold`` from 0 to 1 does, to choose one by.
+
+    ``kept`` and ``kept_share`` count all scored rows. ``precision`` and ``recall`` of label 1 count
+    the labelled ones, so pass labels that the model has not seen. Labels are read as in training,
+    null scores are left out, and a ratio of no rows is null.
+    """
+    if steps < 1:
+        raise ValueError("steps must be positive")
+    nearest = f"bigint(round(score * {steps}))"
+    passed = F.expr(f"{nearest} - int(score < {nearest} / {steps}) AS step")
+    graded = scores.where("score IS NOT NULL").groupBy("doc_id", passed).count()
+    tallies = {"kept": "count", "judged": "count * int(label IS NOT NULL)", "good": "count * label"}
+    from_the_top = Window.orderBy(F.desc("step"))
+    return (
+        graded.join(_verdicts(labels, label), "doc_id", "left")
+        .unionByName(scores.sparkSession.range(steps + 1).toDF("step"), allowMissingColumns=True)
+        .groupBy("step")
+        .agg(*(F.expr(f"coalesce(sum({rows}), 0) AS {name}") for name, rows in tallies.items()))
+        .withColumns({name: F.sum(name).over(from_the_top) for name in tallies})
+        .selectExpr(
+            f"step / {steps} AS threshold",
+            "kept",
+            "try_divide(kept, max(kept) OVER ()) AS kept_share",
+            "try_divide(good, judged) AS precision",
+            "try_divide(good, max(good) OVER ()) AS recall",
+        )
+    )
+
+
 def save_model(spark: SparkSession, model: QualityModel, path: str) -> None:
     """Write a model to a new Parquet folder, so that later deliveries get comparable scores."""
     stored = {
@@ -186,6 +211,16 @@ def features(texts: pa.Array, categories: pa.Array) -> SparseRows:
     return SparseRows(offsets_of(np.bincount(row)), index[order], value[order].astype(np.float32))
 
 
+def _verdicts(labels: DataFrame, label: str) -> DataFrame:
+    return (
+        labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
+        .where("label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.avg("label").alias("label"))
+        .where("label IN (0, 1)")
+    )
+
+
 def _inputs(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     buckets = [
         F.pmod(F.xxhash64(F.lit(name), F.col(name).cast("string")), F.lit(METADATA_BUCKETS))

@@ -14,6 +14,7 @@ from starcensus.llm.quality_classifier import (
     load_model,
     save_model,
     score_quality,
+    threshold_table,
     train_classifier,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -68,6 +69,32 @@ def test_interactions_learn_what_weights_alone_cannot(spark):
     assert accuracy(rank=4) == 1 and accuracy(rank=0) <= 0.75
 
 
+def test_an_id_that_many_texts_bear_gives_one_example(cluster, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(quality_classifier, "fit", lambda _, labels, *rest: fitted.extend(labels))
+    docs = documents(cluster, [(n if n < 20 else 0, prose(n, 10)) for n in range(600)])
+    train_classifier(docs, table(cluster, [(n, int(n == 0)) for n in range(20)], LABELS))
+    assert sorted(fitted) == [0] * 19 + [1]
+
+
+def test_the_threshold_table_equals_trying_every_threshold(spark):
+    scored = [(n % 70, n / 100) for n in range(101)] + [(1, 0.289), (None, 0.5), (2, 0.02)]
+    truth = {n: int(n % 3 > 0) for n in range(25)}
+    labels = table(spark, [*truth.items(), (1, 1), (30, 0), (30, 1), (None, 1), (31, 7)], LABELS)
+    scores = table(spark, [*scored, (3, None)], "doc_id long, score double")
+    expected = []
+    for threshold in (step / 100 for step in range(101)):
+        kept = [doc_id for doc_id, score in scored if score >= threshold]
+        judged = [truth[doc_id] for doc_id in kept if doc_id in truth]
+        precision = sum(judged) / len(judged) if judged else None
+        recall = sum(judged) / sum(truth.get(doc_id, 0) for doc_id, _ in scored)
+        expected.append((threshold, len(kept), len(kept) / len(scored), precision, recall))
+    clashing = scores.withColumns({"step": F.lit("mine"), "label": F.lit("mine")})
+    assert sorted(threshold_table(clashing, labels).collect()) == expected
+    nothing = threshold_table(scores.limit(0), labels, steps=1).collect()
+    assert sorted(nothing) == [(0, 0, None, None, None), (1, 0, None, None, None)]
+
+
 def test_every_odd_row_gets_the_score_that_it_gets_alone(spark, model):
     long_text = prose(1, 200_000)
     texts = [*ODD_TEXTS, long_text, long_text + " LOUD!!" * 300_000]
