@@ -3,7 +3,7 @@
 A block of text that quotes a template compresses far better with that template as a zstandard
 dictionary than without. Templates are ranked by the bytes they save. Since a single word can set
 two licenses apart, each winner is then aligned with the block word by word, from its first word to
-its last, and the rest of the sentences that it stands in is read too.
+its last. The rest of the sentences that it stands in is read too, and those nearby for riders.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,6 +51,24 @@ NOTICE_WORDS = 20
 # More different words in a row than this are a clause, not the name of a copyright holder.
 _NAME_WORDS = 10
 
+# A rider is a sentence of its own that takes back some of what a license grants. It is looked for
+# within so many words of a statement, in their normal spelling.
+RIDER_WORDS = 60
+_SUBJECT = "(?:software|program|work|code|file|content|data|dataset|material|license|you)s?"
+_ACT = "(?:(?:re)?(?:sell|selling|sold|sale)|used?|using|(?:re)?distribut(?:ed?|ion))"
+_BARRED = "(?:prohibited|forbidden|not (?:permitted|allowed))"
+_DENIAL = f"(?:(?:may|must|shall|can) not|cannot|not (?:grant|include)|{_BARRED})"
+_RIDER = re.compile(
+    rf"\b(?:{_SUBJECT} (?:\w+ ){{0,3}}{_DENIAL} (?:\w+ ){{0,6}}{_ACT}"
+    rf"|{_ACT} (?:\w+ ){{0,8}}{_BARRED}"
+    r"|(?:no|not for) (?:commercial|resale|redistribution)"
+    r"|(?:(?:non)?commercial|research|academic|educational|personal) (?:use|purposes) only)\b"
+)
+# A sentence that only refers to the license's own terms takes nothing back.
+_DEFERS = re.compile(r"\bexcept (?:in compliance|in accordance|according|under the terms)\b")
+# These are no permissive labels, so a rider next to one most likely repeats it.
+_RESTRICTIVE = re.compile("-NC-|All-Rights-Reserved")
+
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "https": "http", "+": "later"}
 _FILLERS = ("v", "version")
 
@@ -93,10 +111,10 @@ def scan_licenses(
 
     A finding has the statement's ``start`` and ``stop`` in code points, the ``saved_bytes``, the
     ``similarity`` of the words, and their ``differences``: ``-missing`` and ``+added``. It is
-    ``altered`` if a difference, or the sentence around it, denies or changes the terms; its license
-    is then not among the ``licenses``. An SPDX tag gives a finding for each license in its
-    expression. Case, line breaks, comment marks and punctuation do not matter. A statement must
-    contain a cue.
+    ``altered`` if a difference, or the sentence around it, denies or changes the terms, or if a
+    sentence within ``RIDER_WORDS`` restricts use, sale or distribution; its license is then not
+    among the ``licenses``. An SPDX tag gives a finding for each license in its expression. Case,
+    line breaks, comment marks and punctuation do not matter. A statement must contain a cue.
 
     A null or empty text has no findings, and an empty table gives an empty one. Texts of any length
     are searched whole, and every row by itself, whatever its id. Other columns are ignored. Of
@@ -144,6 +162,15 @@ class Text:
         suffix = _SUFFIX.match(self.raw, self.offsets(quote)[1])
         return outside + ([suffix[1]] if suffix else [])
 
+    def riders(self, quote: Quote, quoted: set[int]) -> list[str]:
+        """The restricting words of the sentences near a quote that no ``quoted`` word is in."""
+        first, last = max(quote.start - RIDER_WORDS, 0), quote.stop + RIDER_WORDS
+        inner = self._sentences[slice(*(bisect_left(self._sentences, at) for at in (first, last)))]
+        free = (span for span in pairwise([first, *inner, last]) if quoted.isdisjoint(range(*span)))
+        sentences = (" ".join(self.words[begin:end]) for begin, end in free)
+        found = (_RIDER.search(sentence) for sentence in sentences if not _DEFERS.search(sentence))
+        return [word for rider in found if rider for word in rider[0].split()]
+
 
 class LicenseScanner:
     """Ranks templates of like length together, since a long block would drown a short one."""
@@ -174,11 +201,14 @@ class LicenseScanner:
             for number, block, saved in self.winners(text)
             for quote in self._quotes(self.patterns[number], text, block)
         ]
-        found, taken = [], set()
+        chosen, found, taken = [], [], set()
         for _, number, quote, saved in sorted(candidates):
             if taken.isdisjoint(range(quote.start, quote.stop)):
                 taken.update(range(quote.start, quote.stop))
-                found += self._described(self._names[number], text, quote, saved)
+                chosen.append((self._names[number], quote, saved))
+        for name, quote, saved in chosen:
+            riders = text.riders(quote, taken)
+            found += (_narrowed(one, riders) for one in self._described(name, text, quote, saved))
         return sorted(found, key=lambda finding: finding.start)
 
     def winners(self, text: Text) -> Iterator[tuple[int, range, int]]:
@@ -249,6 +279,13 @@ class _Ranking:
                 yield range(max(cue - self._reach, 0), min(covered + self._reach, n_words))
 
 
+def _narrowed(finding: Finding, riders: list[str]) -> Finding:
+    if not riders or _RESTRICTIVE.search(finding.license):
+        return finding
+    added = [f"+{word}" for word in riders]
+    return finding._replace(differences=finding.differences + added, altered=True)
+
+
 def _is_notice(pattern: Pattern) -> bool:
     return len(pattern.words) <= NOTICE_WORDS
 

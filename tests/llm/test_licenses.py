@@ -113,6 +113,43 @@ def test_a_text_with_other_terms_is_reported_as_altered(scanner, old, new):
     assert confirmed(scanner, text[: text.index(new) + len(new)]) == []
 
 
+@pytest.mark.parametrize(
+    "rider",
+    [
+        "The Software may not be sold.",
+        "You are not permitted to use this work for training models.",
+        "Commercial use is strictly prohibited.",
+        "Thanks to all who helped. For non-commercial use only.",
+        "Not for resale!",
+        "The License does not grant to you the right to sell the Software.",
+    ],
+)
+def test_a_rider_in_a_sentence_of_its_own_alters_a_statement(scanner, rider):
+    for statement in (WHOLE["MIT"], "Under the MIT License.", "SPDX-License-Identifier: MIT"):
+        for text in (f"{statement}\n\n{rider}", f"{rider}\n\n{statement}"):
+            [finding] = scanner.findings(text)
+            assert finding.license == "MIT" and finding.altered and finding.differences
+        assert confirmed(scanner, f"{statement}\n\n{prose(0, 70)}. {rider}") == ["MIT"]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Under the MIT License. It is not hard to use. Do not edit this file.", ["MIT"]),
+        ("Under the MIT License. This file may not be used except according to it.", ["MIT"]),
+        ("Under the MIT License. This method must not be used by two threads.", ["MIT"]),
+        ("Licensed under CC BY-NC 4.0. No commercial use.", ["CC-BY-NC-4.0"]),
+        ("All rights reserved. This work may not be sold.", ["LicenseRef-All-Rights-Reserved"]),
+    ],
+)
+def test_a_sentence_that_takes_nothing_back_is_no_rider(scanner, text, expected):
+    assert confirmed(scanner, text) == expected
+
+
+def test_one_license_is_no_rider_to_the_next(scanner):
+    assert confirmed(scanner, "\n\n".join(WHOLE.values())) == list(WHOLE)
+
+
 def test_the_alignment_equals_the_full_matrix():
     chance = random.Random(0)
     for _ in range(500):
