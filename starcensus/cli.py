@@ -70,6 +70,7 @@ OPTIONS = {
     "--max-lateness": {"type": int, "help": "forget log rows further behind the greatest seq"},
     "--skip-listing": {"action": "store_true"},
     "--skip-enrichment": {"action": "store_true"},
+    "--keep-stages": {"action": "store_true", "help": "keep the versions between the stages"},
     "--text": {"default": "", "help": "a phrase in the name, the description or a topic"},
     "--language": {"default": ""},
     "--topic": {"action": "append", "default": [], "help": "a required topic; may be repeated"},
@@ -160,7 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
         "refresh",
         _refresh,
         """--landing --catalog --out --as-of --restore-repos --restore-windows
-        --skip-listing --skip-enrichment --deploy --format""",
+        --skip-listing --skip-enrichment --deploy --keep-stages --format""",
     )
     add("export-index", _export_index, "--catalog --out")
     add("serve-index", _serve_index, "--catalog --site")
@@ -295,6 +296,7 @@ def _refresh(spark: SparkSession, args: Args) -> str:
         skip_listing=args.skip_listing,
         skip_enrichment=args.skip_enrichment,
         deploy=args.deploy,
+        keep_stages=args.keep_stages,
         file_format=args.format,
     ).path()
 

@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcensus.operators import merge, queue, responses
-from starcensus.schemas import QUARANTINE, REPOS
+from starcensus.schemas import QUARANTINE, REPOS, Table
 from starcensus.sources.catalog import Catalog
-from starcensus.sources.landing import read_landed
+from starcensus.sources.landing import read_new
 from starcensus.sources.scratch import materialize, temporary_scratch
 from starcensus.sources.tables import Merge, Upserts
 
+# Each name's last answer. A repository that is taken later finds it here, already decoded.
+LAST_ANSWERS = Table(
+    "last_answers",
+    {"full_name": "string", "seq": "bigint"}
+    | {name: REPOS.columns[name] for name in merge.ANSWERED},
+    key=("full_name",),
+)
+
+# The name under which the files behind that table are recorded as read.
+READER = "enrichment"
+
 
 @dataclass(frozen=True)
 class EnrichmentRun:
@@ -54,28 +66,43 @@ def enrich_catalog(
 
     A positive ``limit`` takes only that many pending repositories, most-starred first. Invalid
     bodies go to quarantine whichever names are taken.
+
+    A run parses only the files that no earlier one has read, here or in the scheduled run. Older
+    answers are looked up by name.
     """
     if limit < 0:
         raise ValueError("the limit must not be negative; 0 means all pending")
     catalog = Catalog(spark, catalog_dir)
-    repos, log = catalog.repos(), read_landed(spark, landing_dir, file_format=file_format)
+    repos = catalog.repos()
     if limit:
         taken = materialize(queue.next_batch(repos, limit))
     else:
         taken = queue.pending(repos).select("repo_id", "full_name", "stars")
 
     with temporary_scratch(spark):
+        log, files = read_new(catalog, READER, landing_dir, file_format)
         settling = log.where(f"{responses.IS_ENRICH} AND status IN (200, 404)")
         decoded = materialize(responses.decode(settling))
-        names = taken.select("full_name").distinct()
-        answers = responses.latest_answers(decoded).join(names, "full_name", "left_semi")
         catalog.commit(
-            upsert={QUARANTINE: responses.rejected(decoded)},
-            steps=[lambda: answered_repos(catalog, materialize(answers))],
+            upsert={QUARANTINE: responses.rejected(decoded), **files},
+            steps=[partial(store_answers, catalog, decoded, taken)],
         )
     return EnrichmentRun(taken, catalog.repos())
 
 
+def store_answers(catalog: Catalog, decoded: DataFrame, taken: DataFrame | None = None) -> Upserts:
+    """What to upsert for new answers.
+
+    The ``taken`` names, or all pending ones, get the last of these answers and of the stored ones.
+    """
+    taken = queue.pending(catalog.repos()) if taken is None else taken
+    names = taken.select("full_name").distinct()
+    newer = catalog.newer(LAST_ANSWERS, LAST_ANSWERS.project(responses.answers(decoded)), ["seq"])
+    stored = catalog.lookup(LAST_ANSWERS, names).join(newer, "full_name", "left_anti")
+    answers = materialize(newer.join(names, "full_name", "left_semi").unionByName(stored))
+    return {LAST_ANSWERS: newer, **answered_repos(catalog, answers)}
+
+
 def answered_repos(catalog: Catalog, answers: DataFrame) -> Upserts:
     """What to upsert for one answer per name. The bearers are found through the name index."""
     edits = materialize(merge.answer_edits(catalog.bearers(answers), answers))

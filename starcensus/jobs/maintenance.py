@@ -22,10 +22,15 @@ from starcensus.sources.tables import Merge
 def migrate_catalog(spark: SparkSession, catalog_dir: str) -> Catalog:
     """Write both tables in the current schema, creating missing ones. A rerun writes nothing."""
     catalog = Catalog(spark, catalog_dir)
+    write_outdated(catalog)
+    return catalog
+
+
+def write_outdated(catalog: Catalog) -> None:
+    """Commit those of the two tables that are missing, or still imported."""
     outdated = [table for table in (REPOS, CRAWL_WINDOWS) if not catalog.is_current(table)]
     if outdated:
         catalog.commit(replace={table: catalog.read(table) for table in outdated})
-    return catalog
 
 
 def merge_hits(spark: SparkSession, hits_dir: str, catalog_dir: str) -> DataFrame:

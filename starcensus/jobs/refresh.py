@@ -8,27 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starcensus.jobs.deploy import deploy_site
-from starcensus.jobs.enrichment import answered_repos
+from starcensus.jobs.enrichment import READER, store_answers
 from starcensus.jobs.listing import checkpoint_changes, newer_listings
-from starcensus.jobs.maintenance import migrate_catalog
+from starcensus.jobs.maintenance import write_outdated
 from starcensus.jobs.publish import publish_site
-from starcensus.operators import queue, responses
-from starcensus.operators.ranking import latest
-from starcensus.schemas import ECO_COLUMNS, ENRICHMENT_VALUES, QUARANTINE, Table
+from starcensus.operators import responses
+from starcensus.schemas import QUARANTINE
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.files import Folder
 from starcensus.sources.landing import read_new
 from starcensus.sources.scratch import materialize, temporary_scratch
 from starcensus.sources.tables import Upserts
 
-# Each name's last answer. A repository that is listed later finds it here, already decoded.
-LAST_ANSWERS = Table(
-    "last_answers",
-    {"full_name": "string", "seq": "bigint"}
-    | {name: ECO_COLUMNS[name] for name in ("eco_synced_at", *ENRICHMENT_VALUES)},
-    key=("full_name",),
-)
-
 _FINISHED = "refresh_finished"
 
 
@@ -44,6 +35,7 @@ def scheduled_refresh(
     skip_listing: bool = False,
     skip_enrichment: bool = False,
     deploy: bool = False,
+    keep_stages: bool = False,
     file_format: str = "parquet",
 ) -> Folder:
     """Run all stages, and return the release. With ``deploy`` it is served under fixed names.
@@ -52,12 +44,15 @@ def scheduled_refresh(
     is finished, in the same commit as its result. A run that was stopped therefore goes on with
     the first unfinished stage. Old tables are migrated as they are read, so that costs no pass of
     its own unless no other stage writes them.
+
+    The run ends by removing what its own later stages superseded, so it adds one version to the
+    folder. ``keep_stages`` leaves all, for readers that open the catalog while the run goes on.
     """
     catalog = Catalog(spark, catalog_dir)
     catalog.restore(restore_repos, restore_windows)
     stages = (
         ("listing", responses.IS_SEARCH, store_pages, skip_listing),
-        ("enrichment", responses.IS_ENRICH, store_answers, skip_enrichment),
+        (READER, responses.IS_ENRICH, store_answers, skip_enrichment),
     )
     for name, wanted, store, skipped in stages:
         finished = catalog.progress.get(_FINISHED, [])
@@ -72,21 +67,14 @@ def scheduled_refresh(
                 steps=[partial(store, catalog, decoded)],
             )
 
-    catalog = migrate_catalog(spark, catalog_dir)
+    write_outdated(catalog)
     release = (deploy_site if deploy else publish_site)(spark, catalog_dir, site_dir, as_of)
     catalog.commit(progress={_FINISHED: []})
+    if not keep_stages:
+        catalog.reclaim()
     return release
 
 
 def store_pages(catalog: Catalog, decoded: DataFrame) -> Upserts:
     """What to upsert for new search pages."""
     return {**newer_listings(catalog, decoded), **checkpoint_changes(catalog, decoded)}
-
-
-def store_answers(catalog: Catalog, decoded: DataFrame) -> Upserts:
-    """Likewise for new answers. Pending names take the last of these and of the stored ones."""
-    newer = catalog.newer(LAST_ANSWERS, LAST_ANSWERS.project(responses.answers(decoded)), ["seq"])
-    known = catalog.read(LAST_ANSWERS).unionByName(newer)
-    wanted = known.join(queue.queued_names(catalog.repos()), "full_name", "left_semi")
-    answers = materialize(latest(wanted, ["full_name"], ["seq"]))
-    return {LAST_ANSWERS: newer, **answered_repos(catalog, answers)}

@@ -120,6 +120,17 @@ class Folder:
         self._fs.delete(self._at(name), True)
         self._own.discard(name)
 
+    @contextmanager
+    def undone_on_error(self) -> Iterator[None]:
+        """If the block fails, remove what was written under the new names that it took."""
+        before = set(self._own)
+        try:
+            yield
+        except Exception:
+            for name in self._own - before:
+                self.remove_own(name)
+            raise
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a new subfolder, and remove it afterwards."""

@@ -186,11 +186,13 @@ class TableFolder:
         """Write the next version. Rows to upsert must be unique on their table's key.
 
         ``steps`` work out further upserts, each for tables of its own. They run side by side, and
-        all see the version before this one.
+        all see the version before this one. If one fails, what the others wrote is removed, so a
+        job that fails again and again does not fill the folder.
         """
         writes = [partial(self._write, replace or {}, upsert or {})]
         writes += [lambda step=step: self._write({}, step()) for step in steps]
-        written = run_together(self.spark, dict(enumerate(writes))).values()
+        with self.folder.undone_on_error():
+            written = run_together(self.spark, dict(enumerate(writes))).values()
         self._publish({name: new for some in written for name, new in some.items()}, progress or {})
 
     def branch(self, path: str) -> None:

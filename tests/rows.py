@@ -71,6 +71,13 @@ def land(folder: Path, rows: Iterable[dict], table: Table = FETCH_LOG) -> str:
     return str(folder)
 
 
+def blank(file: Path) -> None:
+    """Zero a file's bytes but keep its size and age, so that only a job which opens it fails."""
+    landed = file.stat()
+    file.write_bytes(bytes(landed.st_size))
+    os.utime(file, ns=(landed.st_atime_ns, landed.st_mtime_ns))
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """Some columns of a result in sorted order: as tuples, or as plain values if there is one."""
     picked = rows.select(*columns).orderBy(*columns).collect()

@@ -21,6 +21,7 @@ from tests.rows import (
     NOON,
     TEXT_REPOS,
     attempt,
+    blank,
     frame,
     hit,
     item,
@@ -200,3 +201,42 @@ def test_the_audit_survives_migration_and_follows_later_writes(spark, tmp_path):
     assert breaches() == [(1, "bad_topics"), (2, "bad_files"), (3, "health_missing")]
     maintenance.merge_hits(spark, land(tmp_path / "hits", [hit(1, 1)], SEARCH_HITS), folder)
     assert (1, "bad_topics") not in breaches()
+
+
+def test_limited_enrichment_runs_parse_each_file_once(spark, tmp_path):
+    def answers(*pairs: tuple[int, int]) -> str:
+        rows = [attempt(seq, f"o/r{key}", body={"subscribers_count": seq}) for seq, key in pairs]
+        return land(tmp_path / "landing", rows)
+
+    folder = store(tmp_path / "catalog", REPOS, [repo(key, stars=99 - key) for key in range(1, 5)])
+    enrichment.enrich_catalog(spark, answers((5, 1), (6, 2), (7, 3)), folder, limit=1)
+    blank(tmp_path / "landing" / "0000.parquet")
+    run = enrichment.enrich_catalog(spark, answers((8, 1), (4, 2), (9, 3)), folder)
+    assert values(run.repos, "repo_id", "eco_subscribers") == [(1, 5), (2, 6), (3, 9), (4, None)]
+
+
+def test_a_refresh_leaves_only_its_last_version_and_what_it_found(spark, tmp_path):
+    folder = store(tmp_path / "catalog", REPOS, [repo(1)])
+    found = maintenance.migrate_catalog(spark, folder)
+    landing = land(tmp_path / "landing", [page(1, [item(2)]), attempt(2, "o/r2")])
+    refresh.scheduled_refresh(spark, landing, folder, tmp_path / "site", NOON)
+
+    catalog = Catalog(spark, folder)
+    assert values(found.repos(), "repo_id") == [1]
+    assert values(catalog.repos(), "repo_id", "eco_subscribers") == [(1, None), (2, 0)]
+    assert values(catalog.read_all_versions(REPOS), "repo_id") == [1, 1, 2]
+    assert len(list(Path(folder).glob("versions/*/*.json"))) == 2
+
+
+def test_a_failed_commit_removes_its_own_files_and_no_others(spark, tmp_path):
+    def failing() -> dict:
+        raise OSError("made-up failure")
+
+    table, state = Table("state", {"id": "bigint"}, ("id",)), TableFolder(spark, tmp_path)
+    state.commit({table: spark.range(3)})
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(OSError, match="made-up"):
+        state.commit(upsert={table: spark.range(5)}, steps=[failing])
+    assert set(tmp_path.rglob("*")) == before
+    state.commit(upsert={table: spark.range(4)})
+    assert values(TableFolder(spark, tmp_path).read(table), "id") == [0, 1, 2, 3]

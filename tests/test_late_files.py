@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import random
 from datetime import date
 from itertools import permutations
@@ -18,6 +17,7 @@ from starcensus.streaming import ingest
 from tests.rows import (
     NOON,
     attempt,
+    blank,
     item,
     land,
     leaf,
@@ -228,10 +228,7 @@ def test_finished_splits_equal_a_walk_down_each_tree(spark):
 def test_a_rerun_opens_only_new_files(spark, tmp_path, job):
     folders = land(tmp_path / "landing", [page(5, [item(1, size=5)])]), tmp_path / "catalog"
     version = job(spark, *folders).version
-    read = tmp_path / "landing" / "0000.parquet"
-    landed = read.stat()
-    read.write_bytes(bytes(landed.st_size))  # blanked, so that opening it would fail
-    os.utime(read, ns=(landed.st_atime_ns, landed.st_mtime_ns))
+    blank(tmp_path / "landing" / "0000.parquet")
     assert job(spark, *folders).version == version
     land(tmp_path / "landing", [page(3, [item(1, size=3), item(2, size=3)])])
     assert values(job(spark, *folders).repos(), "repo_id", "size_kb") == [(1, 5), (2, 3)]
