@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcensus.operators import merge, queue, responses
+from starcensus.operators.ranking import later_than, latest
 from starcensus.schemas import QUARANTINE, REPOS, Table
 from starcensus.sources.catalog import Catalog
 from starcensus.sources.landing import read_new
@@ -97,9 +98,10 @@ def store_answers(catalog: Catalog, decoded: DataFrame, taken: DataFrame | None
     """
     taken = queue.pending(catalog.repos()) if taken is None else taken
     names = taken.select("full_name").distinct()
-    newer = catalog.newer(LAST_ANSWERS, LAST_ANSWERS.project(responses.answers(decoded)), ["seq"])
-    stored = catalog.lookup(LAST_ANSWERS, names).join(newer, "full_name", "left_anti")
-    answers = materialize(newer.join(names, "full_name", "left_semi").unionByName(stored))
+    arrived, key = LAST_ANSWERS.project(responses.answers(decoded)), LAST_ANSWERS.key
+    known = arrived.unionByName(catalog.lookup(LAST_ANSWERS, names))
+    answers = materialize(latest(known, key, ["seq"]).join(names, "full_name", "left_semi"))
+    newer = later_than(arrived, catalog.read_partitions(LAST_ANSWERS, arrived), key, ["seq"])
     return {LAST_ANSWERS: newer, **answered_repos(catalog, answers)}
 
 
