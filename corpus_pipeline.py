@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcensus.llm.decontamination import drop_contaminated
+from starcensus.llm.decontamination import Search, drop_contaminated
 from starcensus.llm.documents import staged
 from starcensus.llm.line_dedup import drop_repeated_lines
 from starcensus.llm.mixing import mix_sources
@@ -53,8 +53,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item. The latent space is fitted on all passages."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, Search(fit_passages=None))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,25 +2,33 @@
 
 Rules are grown by information gain, pruned on rows held apart and judged by description length, as
 in Cohen, "Fast effective rule induction", ICML 1995.
+
+Every example counts. Those of a table are counted by Spark, and only once the rules have narrowed
+them to a few are these fetched, to spare each further step a job.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 from operator import and_, or_
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcensus.llm.cuts import best_cut, gains
+
 Features = Mapping[str, np.ndarray]
 
 # Covering goes on through rules that do not pay until they have cost this much, as in the paper.
 _SURPLUS_BITS = 64
 
+# No more examples than this are fetched at a time.
+FETCHED_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -61,6 +69,10 @@ class DecisionList:
             case = case.when(rule.holds(features), F.lit(str(rule)))
         return case
 
+    def holds(self, features):
+        """Whether any rule holds. There must be one."""
+        return reduce(or_, (rule.holds(features) for rule in self.rules))
+
     def __str__(self) -> str:
         return "\n".join([*(f"reject if {rule}" for rule in self.rules), "otherwise keep"])
 
@@ -72,39 +84,124 @@ def learn_decision_list(features: Features, bad: np.ndarray, seed: int = 0) -> D
     the number of rules or of their conditions. Every rule gets a fresh split, which holds a third
     of either class apart for pruning.
     """
-    random, length = np.random.default_rng(seed), _DescriptionLength(features, bad)
+    return _cover(_Arrays(features, bad), seed)
+
+
+def learn_from_table(examples: DataFrame, seed: int = 0) -> DecisionList:
+    """``learn_decision_list`` for any number of rows of ``id``, ``bad`` and a struct ``features``.
+
+    The table is read many times, so it should be a stored one. Its ids must be unique.
+    """
+    return _cover(_Table(examples), seed)
+
+
+class _Arrays:
+    """Examples in memory. A *test* is a function of the features, such as ``Rule.holds``."""
+
+    def __init__(self, features: Features, bad: np.ndarray) -> None:
+        self._features, self._bad = features, bad
+        self.size = len(bad), int(bad.sum())
+
+    def fetched_if_few(self) -> _Arrays:
+        return self
+
+    def where(self, test: Callable, holds: bool = True) -> _Arrays:
+        return self._subset(test(self._features) == holds)
+
+    def sizes(self, tests: Sequence[Callable]) -> list[tuple[int, int]]:
+        """How many rows pass each test, and how many of these are bad."""
+        passed = (self._bad[test(self._features)] for test in tests)
+        return [(len(bad), int(bad.sum())) for bad in passed]
+
+    def split(self, random: np.random.Generator) -> tuple[_Arrays, _Arrays]:
+        apart = np.zeros(len(self._bad), bool)
+        apart[np.lexsort([random.permutation(len(self._bad)), self._bad])[::3]] = True
+        return self._subset(~apart), self._subset(apart)
+
+    def distinct_values(self) -> int:
+        return sum(len(np.unique(values)) for values in self._features.values())
+
+    def best_condition(self) -> tuple[float, Condition | None]:
+        cuts = [cut for named in self._features.items() for cut in _best_cuts(*named, self._bad)]
+        return max(cuts, key=lambda cut: cut[0], default=(0, None))
+
+    def _subset(self, chosen: np.ndarray) -> _Arrays:
+        features = {name: values[chosen] for name, values in self._features.items()}
+        return _Arrays(features, self._bad[chosen])
+
+
+class _Table:
+    """Examples that stay on the executors, with the methods of ``_Arrays``."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows, self._names = rows, rows.schema["features"].dataType.names
+
+    @cached_property
+    def size(self) -> tuple[int, int]:
+        return self.sizes([lambda _: F.lit(True)])[0]
+
+    def fetched_if_few(self) -> _Examples:
+        if self.size[0] > FETCHED_ROWS:
+            return self
+        rows = sorted(self._rows.select("id", "bad", "features").collect())
+        values = np.array([row.features for row in rows], float).reshape(-1, len(self._names))
+        return _Arrays(dict(zip(self._names, values.T)), np.array([row.bad for row in rows], bool))
+
+    def where(self, test: Callable, holds: bool = True) -> _Table:
+        return _Table(self._rows.where(test(F.col("features")) == holds))
+
+    def sizes(self, tests: Sequence[Callable]) -> list[tuple[int, int]]:
+        passed = [test(F.col("features")) for test in tests]
+        counts = (F.array(F.count_if(one), F.count_if(one & F.col("bad"))) for one in passed)
+        return list(map(tuple, self._rows.agg(F.array(*counts).alias("sizes")).first().sizes))
+
+    def split(self, random: np.random.Generator) -> tuple[_Table, _Table]:
+        apart = F.xxhash64(F.lit(int(random.integers(2**31))), "id") % 3 == 0
+        return _Table(self._rows.where(~apart)), _Table(self._rows.where(apart))
+
+    def distinct_values(self) -> int:
+        return self._rows.selectExpr("posexplode(array(features.*))").distinct().count()
+
+    def best_condition(self) -> tuple[float, Condition | None]:
+        gain, cut = best_cut(self._rows, self._names)
+        return gain, cut and Condition(*cut)
+
+
+_Examples = _Arrays | _Table
+
+
+def _cover(examples: _Examples, seed: int) -> DecisionList:
+    examples = examples.fetched_if_few()
+    random, length = np.random.default_rng(seed), _DescriptionLength(examples)
     rules: list[Rule] = []
     shortest = length(rules)
-    while bad.any() and length(rules) <= shortest + _SURPLUS_BITS:
-        apart = np.zeros(len(bad), bool)
-        apart[np.lexsort([random.permutation(len(bad)), bad])[::3]] = True
-        grown = _grow(_subset(features, ~apart), bad[~apart])
+    while examples.size[1] and length(rules) <= shortest + _SURPLUS_BITS:
+        growing, apart = examples.split(random)
+        grown = _grow(growing)
         if not grown:
             break
-        rules.append(_prune(grown, _subset(features, apart), bad[apart]))
+        rules.append(_prune(grown, apart.fetched_if_few()))
         shortest = min(shortest, length(rules))
-        uncovered = ~rules[-1].holds(features)
-        features, bad = _subset(features, uncovered), bad[uncovered]
+        examples = examples.where(rules[-1].holds, False).fetched_if_few()
     for place in reversed(range(len(rules))):
         rules = min(rules[:place] + rules[place + 1 :], rules, key=length)
     return DecisionList(tuple(rules))
 
 
 class _DescriptionLength:
-    def __init__(self, features: Features, bad: np.ndarray) -> None:
-        self._bad, self._covered = bad, cache(lambda rule: rule.holds(features))
-        cuts = sum(len(np.unique(values)) for values in features.values())
-        self._condition_bits = math.log2(2 * max(cuts, 1))
+    def __init__(self, examples: _Examples) -> None:
+        self._rows, self._bad = examples.size
+        self._rejected = cache(lambda rules: examples.sizes([DecisionList(rules).holds])[0])
+        self._condition_bits = math.log2(2 * max(examples.distinct_values(), 1))
 
     def __call__(self, rules: Sequence[Rule]) -> float:
-        covered = reduce(or_, map(self._covered, rules), np.zeros(len(self._bad), bool))
-        rejected, accepted = self._bad[covered], self._bad[~covered]
+        rejected, caught = self._rejected(tuple(rules)) if rules else (0, 0)
         # Rejecting mostly good rows would tell as much about them, but is no use.
-        wrongly_rejected = min(int((~rejected).sum()), len(rejected) // 2)
+        wrongly_rejected = min(rejected - caught, rejected // 2)
         return (
             self._condition_bits * sum(len(rule.conditions) for rule in rules)
-            + _bits_to_name(wrongly_rejected, len(rejected))
-            + _bits_to_name(int(accepted.sum()), len(accepted))
+            + _bits_to_name(wrongly_rejected, rejected)
+            + _bits_to_name(self._bad - caught, self._rows - rejected)
         )
 
 
@@ -113,17 +210,16 @@ def _bits_to_name(some: int, among: int) -> float:
     return ways / math.log(2)
 
 
-def _grow(features: Features, bad: np.ndarray) -> list[Condition]:
+def _grow(examples: _Examples) -> list[Condition]:
     """Add the most informative condition until only bad rows are covered."""
     conditions: list[Condition] = []
-    while bad.any() and not bad.all():
-        cuts = [cut for name, values in features.items() for cut in _best_cuts(name, values, bad)]
-        gain, condition = max(cuts, key=lambda cut: cut[0], default=(0, None))
+    while 0 < examples.size[1] < examples.size[0]:
+        examples = examples.fetched_if_few()
+        gain, condition = examples.best_condition()
         if gain <= 0:
             break
         conditions.append(condition)
-        covered = condition.holds(features)
-        features, bad = _subset(features, covered), bad[covered]
+        examples = examples.where(condition.holds)
     return conditions
 
 
@@ -135,25 +231,21 @@ def _best_cuts(name: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[flo
     rows, hits = np.cumsum(np.bincount(level))[:-1], np.cumsum(np.bincount(level, bad))[:-1]
     cuts = []
     for above, covered, caught in (False, rows, hits), (True, len(bad) - rows, bad.sum() - hits):
-        gains = caught * np.log2(np.maximum(caught, 1) / covered / bad.mean())
-        best = int(gains.argmax())
-        cuts.append((gains[best], Condition(name, above, float(levels[best : best + 2].mean()))))
+        gain = gains(covered, caught, bad.mean())
+        best = int(gain.argmax())
+        cuts.append((gain[best], Condition(name, above, float(levels[best : best + 2].mean()))))
     return cuts
 
 
-def _prune(conditions: list[Condition], features: Features, bad: np.ndarray) -> Rule:
+def _prune(conditions: list[Condition], examples: _Examples) -> Rule:
     """Drop conditions, the last first, unless the bad rows' lead over the good would shrink."""
 
-    def lead(some: list[Condition]) -> int:
-        covered = bad[Rule(tuple(some)).holds(features)]
-        return 2 * int(covered.sum()) - len(covered)
+    def leader(choices: list[list[Condition]]) -> list[Condition]:
+        sizes = examples.sizes([Rule(tuple(some)).holds for some in choices])
+        return choices[np.argmax([2 * caught - covered for covered, caught in sizes])]
 
-    conditions = max((conditions[:n] for n in range(1, len(conditions) + 1)), key=lead)
+    conditions = leader([conditions[:n] for n in range(1, len(conditions) + 1)])
     for place in reversed(range(len(conditions))):
         if shorter := conditions[:place] + conditions[place + 1 :]:
-            conditions = max(shorter, conditions, key=lead)
+            conditions = leader([shorter, conditions])
     return Rule(tuple(conditions))
-
-
-def _subset(features: Features, chosen: np.ndarray) -> Features:
-    return {name: values[chosen] for name, values in features.items()}

@@ -51,6 +51,7 @@ from starcensus.llm.latent import (
     terms_of,
     word_hashes,
 )
+from starcensus.sizing import useful_tasks
 from starcensus.sources.scratch import materialize
 
 # About how much benchmark text is collected, and broadcast, at a time.
@@ -69,7 +70,7 @@ _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p
 # Every task of the SVD sends a whole basis, which fewer rows than this are not worth.
 _ROWS_PER_TASK = 4096
 
-# The corpus sample's share of the matrix. It marks common wording; the items decide the rest.
+# The corpus's share of the matrix. It marks common wording; the items decide the rest.
 _BACKGROUND_WEIGHT = 0.25
 
 _LEAKS = pa.schema(
@@ -108,7 +109,8 @@ class Search:
 
     A passage is a candidate if its cosine reaches ``min_cosine`` times what a perfect match would
     give at the two lengths. The latent space has ``rank`` dimensions. It is fitted on the items and
-    a sample of about ``fit_passages`` corpus passages; term weights and the search cover them all.
+    about ``fit_passages`` corpus passages, or with ``None`` on all of them, which takes three more
+    passes over the corpus per block. Term weights and the search always cover them all.
     """
 
     min_overlap: float = 0.7
@@ -117,7 +119,7 @@ class Search:
     min_words: int = 6
     min_cosine: float = 0.3
     rank: int = 192
-    fit_passages: int = 10_000
+    fit_passages: int | None = 10_000
     run_words: int = 8
     min_exact_words: int = 3
     tolerated: tuple[str, ...] = ("phrase",)
@@ -218,15 +220,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
     def steps() -> DataFrame:
         texts = corpus(spaced=False)
         idf, n_passages = inverse_frequencies(texts.select("text"))
-        share = min(1.0, search.fit_passages / max(n_passages, 1))
-        drawn = F.shiftrightunsigned(F.xxhash64(*IDENTITY), 11) < share * 2**53
-        sample = texts.where(drawn).select("text").distinct()
-        scale = math.sqrt(_BACKGROUND_WEIGHT / max(share * n_passages, 1))
-        background = materialize(passage_rows(sample, idf, scale))
+        background, tasks = _background(texts, idf, n_passages, search)
         found = [spark.createDataFrame(_LEAKS.empty_table(), _LEAKS_SCHEMA)]
         for probes, short in _probe_blocks(items, blocks, search):
             if probes:
-                found.append(scanned(texts, _scan, _index(probes, background, idf, search)))
+                found.append(scanned(texts, _scan, _index(probes, background, tasks, idf, search)))
             if short:
                 found.append(scanned(corpus(spaced=True), _scan_short, _short_index(short, search)))
         return reduce(DataFrame.union, found)
@@ -234,6 +232,22 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
     return staged(spark, steps)
 
 
+def _background(
+    texts: DataFrame, idf: np.ndarray, n_passages: int, search: Search
+) -> tuple[DataFrame, int]:
+    """The corpus's rows of the matrix, and how many tasks they are worth."""
+    if search.fit_passages is None:
+        # These rows are several times the size of their texts, so each pass works them out anew.
+        scale = math.sqrt(_BACKGROUND_WEIGHT / max(n_passages, 1))
+        tasks = min(useful_tasks(texts), n_passages // _ROWS_PER_TASK + 1)
+        return passage_rows(texts.select("text"), idf, scale), tasks
+    share = min(1.0, search.fit_passages / max(n_passages, 1))
+    drawn = F.shiftrightunsigned(F.xxhash64(*IDENTITY), 11) < share * 2**53
+    sample = texts.where(drawn).select("text").distinct()
+    scale = math.sqrt(_BACKGROUND_WEIGHT / max(share * n_passages, 1))
+    return materialize(passage_rows(sample, idf, scale)), search.fit_passages // _ROWS_PER_TASK + 1
+
+
 def _tokenize(batches: Iterable[pa.RecordBatch], spaced: bool) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, SLAB_BYTES):
         words = stored_words(_spaced(slab["text"]) if spaced else slab["text"])
@@ -289,7 +303,9 @@ def _pieces(words: list[int]) -> list[list[int]]:
     return [words[start : start + _PROBE_WORDS] for start in [*range(0, last, PASSAGE_WORDS), last]]
 
 
-def _index(probes: list[_Probe], background: DataFrame, idf: np.ndarray, search: Search) -> dict:
+def _index(
+    probes: list[_Probe], background: DataFrame, tasks: int, idf: np.ndarray, search: Search
+) -> dict:
     """Term vectors and query vectors, whose product with a unit passage is 1 at the threshold."""
     tallies = [Counter(terms_of(np.array(probe.words, np.uint64)).tolist()) for probe in probes]
     terms = [np.array(list(tally), np.int32) for tally in tallies]
@@ -299,7 +315,7 @@ def _index(probes: list[_Probe], background: DataFrame, idf: np.ndarray, search:
     matrix = background.union(background.sparkSession.createDataFrame(rows, ROWS_SCHEMA))
 
     vocabulary = np.unique(np.concatenate(terms))
-    tasks = math.ceil((search.fit_passages + len(probes)) / _ROWS_PER_TASK)
+    tasks += len(probes) // _ROWS_PER_TASK
     _, basis = randomized_svd(matrix.coalesce(tasks), vocabulary, search.rank)
     latent = np.stack([w @ basis[np.searchsorted(vocabulary, t)] for t, w in zip(terms, weights)])
 

@@ -39,6 +39,10 @@ ROWS_SCHEMA = "terms array<int>, weights array<float>"
 _OVERSAMPLING = 8
 _POWER_ITERATIONS = 2
 _ROWS_AT_ONCE = 1024
+
+# So few sparse rows have few terms between them, and are multiplied as one dense block.
+_DENSE_ROWS = 48
+
 _ASCII_FOLDING = np.array(
     [ord(chr(n).lower()) if chr(n).isalnum() else 32 for n in range(128)] + list(range(128, 256)),
     np.uint8,
@@ -171,17 +175,22 @@ def _partial_product(
     batches: Iterable[pa.RecordBatch], shared: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     terms, basis = shared.value
-    product = np.zeros(basis.shape[::-1], np.float32)
+    product = np.zeros(basis.shape, np.float32)
+    columns = np.full(TERMS, -1, np.int32)
+    columns[terms] = np.arange(len(terms))
     for batch in batches:
-        entries = batch["terms"].flatten().to_numpy()
-        used = np.isin(entries, terms)
-        column = np.searchsorted(terms, entries[used])
+        column = columns[batch["terms"].flatten().to_numpy()]
+        used = column >= 0
+        column = column[used]
         row = pc.list_parent_indices(batch["terms"]).to_numpy()[used]
         weights = batch["weights"].flatten().to_numpy()[used]
-        for axis, direction in zip(product, basis.T):
-            image = np.bincount(row, weights * direction[column], len(batch))
-            axis += np.bincount(column, weights * image[row], len(terms))
-    values = product.T.ravel()
+        bounds = np.searchsorted(row, np.arange(0, len(batch) + _DENSE_ROWS, _DENSE_ROWS))
+        for part in map(slice, bounds, bounds[1:]):
+            present, place = np.unique(column[part], return_inverse=True)
+            block = np.zeros((len(present), _DENSE_ROWS), np.float32)
+            np.add.at(block.ravel(), place * _DENSE_ROWS + row[part] % _DENSE_ROWS, weights[part])
+            product[present] += block @ (block.T @ basis[present])
+    values = product.ravel()
     cells = np.flatnonzero(values)
     yield pa.record_batch({"cell": cells.astype(np.int32), "value": values[cells]})
 

@@ -8,14 +8,14 @@ and an empty table gives an empty one.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcensus.llm.decision_list import DecisionList, learn_decision_list
+from starcensus.llm.decision_list import DecisionList, learn_from_table
 from starcensus.llm.documents import WORD, bind, indexes, text_or_empty, texts_of
-from starcensus.operators.ranking import top_n
+from starcensus.operators.joins import fits_broadcast
 from starcensus.sizing import spread
+from starcensus.sources.scratch import materialize, temporary_scratch
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -24,12 +24,12 @@ _WINDOW = 3
 _LOW_BITS = 2**32 - 1
 
 
-def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 5_000) -> DecisionList:
+def learn_rules(docs: DataFrame, labels: DataFrame) -> DecisionList:
     """Learn when to reject from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    At most ``max_labelled`` documents, picked by a hash of their id, are used; only their ids are
-    broadcast and only their statistics are collected. Null and contradictory labels are left
-    out, as are documents that the fixed limits reject anyway. Without labels the list is empty.
+    Every labelled document is used. Spark counts their statistics, and no text is shuffled to meet
+    its label. Null and contradictory labels are left out, as are documents that the fixed limits
+    reject anyway. Without labels the list is empty.
     """
     usable = (
         labels.where(F.isnotnull("doc_id"))
@@ -38,18 +38,20 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 5_000) -
         .where("quality = best")
         .selectExpr("doc_id", "int(quality) = 0 AS bad")
     )
-    sample = top_n(usable, [F.xxhash64("doc_id")], max_labelled).drop("rank")
-    examples = (
-        _assessed(texts_of(docs).join(F.broadcast(sample), "doc_id"), DecisionList())
-        .where("NOT base_failed")
-        .groupBy("row.doc_id", "row.bad")
-        .agg(F.min("features").alias("features"))
-    )
-    names = examples.schema["features"].dataType.names
-    rows = sorted(examples.collect())
-    values = np.array([row.features for row in rows], float).reshape(len(rows), len(names))
-    bad = np.array([row.bad for row in rows], bool)
-    return learn_decision_list(dict(zip(names, values.T)), bad)
+    with temporary_scratch(docs.sparkSession):
+        texts, usable = texts_of(docs), materialize(usable)
+        ids = usable.select("doc_id")
+        if fits_broadcast(ids):
+            texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
+        examples = (
+            _assessed(texts, DecisionList())
+            .where("NOT base_failed")
+            .groupBy("row.doc_id")
+            .agg(F.min("features").alias("features"))
+            .join(usable.hint("merge"), "doc_id")
+            .withColumnRenamed("doc_id", "id")
+        )
+        return learn_from_table(materialize(examples))
 
 
 def assess(docs: DataFrame, rules: DecisionList) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starcensus.llm import decontamination
 from starcensus.sources.scratch import materialize
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, table
 
@@ -74,6 +75,23 @@ def test_an_item_that_lost_its_inner_line_is_still_a_leak(spark, tmp_path):
     assert [row.doc_id for row in docs.collect()] == [2]
 
 
+def test_the_latent_space_is_fitted_on_every_passage(spark, corpus_dir, monkeypatch):
+    fitted, svd = [], decontamination.randomized_svd
+
+    def watched_svd(rows, terms, rank):
+        fitted.append(rows.count())
+        return svd(rows, terms, rank)
+
+    monkeypatch.setattr(decontamination, "randomized_svd", watched_svd)
+    # Every fifth word is replaced, so that only the latent space can find the item.
+    reworded = " ".join(word if n % 5 else "other" for n, word in enumerate(ITEM.split()))
+    docs = documents(spark, enumerate([*(prose(n, 1616) for n in range(300)), reworded]))
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, corpus_dir)
+    assert {row.doc_id for row in kept.select("doc_id").collect()} == set(range(300))
+    # A long text has 100 passages and the short one two. The item is a row as well.
+    assert fitted == [300 * 100 + 2 + 1]
+
+
 @pytest.mark.parametrize(("given", "is_updated"), [(0, True), ("mine", False)])
 def test_the_line_stage_drops_rewritten_copies_and_scraps(spark, given, is_updated):
     lines = [prose(n, 60, 10**6) for n in range(14)]

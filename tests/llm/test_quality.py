@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from starcensus.llm import decision_list, queries
+from starcensus.llm import cuts, decision_list, queries
 from starcensus.llm.decision_list import Condition, DecisionList, Rule, learn_decision_list
 from starcensus.llm.quality import assess, keep_good, learn_rules
 from tests.compare import assert_same_rows, physical_plan
@@ -80,6 +82,44 @@ def test_the_best_cuts_equal_trying_every_threshold():
             assert [found, gain(best)] == pytest.approx([max(map(gain, cuts))] * 2)
 
 
+def test_the_best_cut_of_a_table_equals_that_of_its_sorted_values(spark, monkeypatch):
+    monkeypatch.setattr(cuts, "_PARTS", 8)
+    chance = np.random.default_rng(0)
+    features = {
+        "narrow": 1000 + chance.random(2000),
+        "signed": chance.normal(size=2000),
+        "tied": chance.integers(0, 5, 2000).astype(float),
+    }
+    narrow, signed, tied = features.values()
+    ddl = "narrow double, signed double, tied double, bad boolean"
+    for truth in narrow > 1000.8, signed < -0.5, tied > 3, False:
+        bad = truth ^ (chance.random(2000) < 0.2)
+        rows = table(spark, zip(narrow, signed, tied, bad), ddl)
+        gain, cut = cuts.best_cut(rows.selectExpr("struct(*) AS features", "bad"), list(features))
+        tried = (one for named in features.items() for one in decision_list._best_cuts(*named, bad))
+        best_gain, best = max(tried, key=lambda one: one[0])
+        assert gain == pytest.approx(best_gain) and Condition(*cut) == best
+
+
+def test_rules_come_from_all_labels_of_which_few_are_fetched(spark, monkeypatch):
+    fetched, collect = [], DataFrame.collect
+
+    def watched_collect(rows):
+        fetched.append(len(result := collect(rows)))
+        return result
+
+    # The only bad documents come last by the hash of their id, where a sample would not reach.
+    ids = spark.range(12_000).toDF("doc_id")
+    last = {row.doc_id for row in ids.orderBy(F.xxhash64("doc_id").desc()).take(30)}
+    is_bad, plain = F.col("doc_id").isin(last), prose(1, 60)
+    docs = ids.withColumn("text", F.when(is_bad, plain.upper()).otherwise(plain))
+    monkeypatch.setattr(DataFrame, "collect", watched_collect)
+    monkeypatch.setattr(decision_list, "FETCHED_ROWS", 100, raising=False)
+    rules = learn_rules(docs, ids.withColumn("quality", (~is_bad).cast("int")))
+    assert {row.doc_id for row in assess(docs, rules).where("NOT kept").collect()} == last
+    assert max(fetched) <= 100
+
+
 def test_labels_that_are_noise_give_no_rules():
     chance = np.random.default_rng(0)
     assert not learn_decision_list({"a": chance.random(3000)}, chance.random(3000) < 0.2).rules
