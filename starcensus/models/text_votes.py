@@ -8,6 +8,8 @@ vocabulary nor the number of labels has to fit on one machine.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ _SMOOTHING_ROWS = 4
 # Every row holds this token. It votes for the commonest labels when nothing else does.
 _EVERY_ROW = ""
 
+# So many rows of the model are broadcast, those of the most used tokens. The others are joined.
+BROADCAST_ROWS = 400_000
+
+# A task adds up about so many votes, which keeps its tallies in memory.
+_VOTES_PER_TASK = 4_000_000
+
 
 def predict_language(repos: DataFrame) -> DataFrame:
     """A language for every repository, from its name, description and topics."""
@@ -79,18 +87,63 @@ def learn(training: DataFrame) -> DataFrame:
 def rank_labels(rows: DataFrame, model: DataFrame, n: int, *keep: str) -> DataFrame:
     """Each row's ``n`` best labels. ``confidence`` is the share behind a label's strongest vote.
 
-    Votes are whole numbers, so equal rows get equal sums in whatever order they are added. Rows
-    are partitioned before they fan out, so if the model is broadcast no vote is shuffled.
+    Votes are whole numbers, so equal rows get equal sums in whatever order they are added. A common
+    token votes for nearly every label, so its votes are cast in the task that adds them up, from a
+    broadcast. Only the few votes of rarer tokens are shuffled, however large the model is.
     """
-    uses = rows.repartition("repo_id").selectExpr("repo_id", *keep, "explode(tokens) AS token")
+    uses = rows.selectExpr("repo_id", *keep, "explode(tokens) AS token")
+    common, n_votes = _common_tokens(uses, model)
+    common_model = model.join(F.broadcast(common), "token", "left_semi")
+    rare_uses, rare_model = (
+        side.join(F.broadcast(common), "token", "left_anti") for side in (uses, model)
+    )
+    rare_votes = join_lookup(rare_uses, rare_model.hint("merge"), ["token"]).selectExpr(
+        "repo_id", *keep, "label AS rare_label", "share AS rare_share"
+    )
     tallies = (
-        join_lookup(uses, model.selectExpr("*", "bigint(1e12 * pow(share, 4)) AS vote"), ["token"])
+        rows.select("repo_id", *keep, "tokens")
+        .unionByName(rare_votes, allowMissingColumns=True)
+        .repartition(_tasks(rows, n_votes), "repo_id")
+        .withColumn("token", F.explode_outer("tokens"))
+        .join(F.broadcast(common_model.withColumn("vote", _vote("share"))), "token", "left")
+        .withColumn("label", F.coalesce("label", "rare_label"))
+        .where("label IS NOT NULL")
         .groupBy("repo_id", *keep, "label")
-        .agg(F.sum("vote").alias("votes"), F.max("share").alias("confidence"))
+        .agg(
+            F.sum(F.coalesce("vote", _vote("rare_share"))).alias("votes"),
+            F.max(F.coalesce("share", "rare_share")).alias("confidence"),
+        )
     )
     return top_per_group(tallies, ["repo_id"], [F.desc("votes"), "label"], n)
 
 
+def _common_tokens(uses: DataFrame, model: DataFrame) -> tuple[DataFrame, int]:
+    """The most used tokens whose labels fit a broadcast, and how many votes all tokens cast."""
+    tokens = materialize(
+        uses.groupBy("token")
+        .agg(F.count("*").alias("uses"))
+        .join(model.groupBy("token").agg(F.count("*").alias("labels")).hint("merge"), "token")
+        .withColumn("level", F.expr("int(16 * log2(uses))"))
+    )
+    levels = tokens.groupBy("level").agg(F.sum("labels"), F.expr("sum(uses * labels)")).collect()
+    size, too_low = 0, -1
+    for level, labels, _ in sorted(levels, reverse=True):
+        size += labels
+        if size > BROADCAST_ROWS:
+            too_low = level
+            break
+    return tokens.where(f"level > {too_low}").select("token"), sum(votes for *_, votes in levels)
+
+
+def _tasks(rows: DataFrame, n_votes: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(n_votes / _VOTES_PER_TASK))
+
+
+def _vote(share: str) -> Column:
+    return F.expr(f"bigint(1e12 * pow({share}, 4))")
+
+
 def _tokens(more: Column) -> Column:
     text = words(F.concat_ws(" ", "name", "description"))
     return F.array_distinct(F.concat(F.array(F.lit(_EVERY_ROW)), text, more)).alias("tokens")

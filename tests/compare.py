@@ -66,3 +66,19 @@ def _same_value(ours, theirs) -> bool:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count what all exchanges of their plan wrote."""
+
+    def written(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return written(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return written(plan.plan())
+        own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())

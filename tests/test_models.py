@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -18,7 +18,7 @@ from starcensus.plans.registry import named_queries
 from starcensus.schemas import CRAWL_RUNS, CRAWL_WINDOWS, FETCH_LOG, REPOS, SEARCH_HITS
 from starcensus.scope import Scope
 from starcensus.sources.dataset import Dataset
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffled_rows
 from tests.rows import NOON, attempt, frame, hit, item, page, repo, simple, values
 
 AS_OF = date(2026, 8, 1)
@@ -108,6 +108,44 @@ def test_many_weak_votes_outweigh_each_words_favourites(spark):
     assert values(text_votes.rank_labels(asking, model, 1), "label") == ["common"]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 40, 10**6])
+def test_ranks_equal_a_count_by_hand_whatever_is_broadcast(cluster, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(text_votes, "BROADCAST_ROWS", broadcast_rows)
+    chance = random.Random(0)
+    model = [
+        (f"w{word}", f"l{label}", chance.randint(1, 4) / 8)
+        for word in range(30)
+        for label in chance.sample(range(12), chance.randint(1, 8))
+    ]
+    texts = ({f"w{int(40 ** chance.random())}" for _ in range(n % 7)} for n in range(80))
+    asking = list(enumerate(map(sorted, texts)))
+    expected = []
+    for key, tokens in asking:
+        shares = defaultdict(list)
+        for token, label, share in model:
+            if token in tokens:
+                shares[label].append(share)
+        best = sorted(shares, key=lambda label: (-sum(s**4 for s in shares[label]), label))[:3]
+        expected += [(key, rank, label, max(shares[label])) for rank, label in enumerate(best, 1)]
+    ranked = text_votes.rank_labels(
+        simple(cluster, "repo_id bigint, tokens array<string>", asking),
+        simple(cluster, "token string, label string, share double", model),
+        3,
+    )
+    assert values(ranked, "repo_id", "rank", "label", "confidence") == expected
+
+
+def alike_repos(session, size: int):
+    """Repositories that share all their words, and have 49 languages and topics between them."""
+    text = {"name": "tool", "description": "a small and fast parser for all sorts of files"}
+    rows = [repo(n, **text, language=f"l{n % 49}", topics=[f"t{n % 49}"]) for n in range(size)]
+    return frame(session, REPOS, rows)
+
+
+def test_votes_for_languages_are_not_shuffled(cluster):
+    assert shuffled_rows(text_votes.predict_language(alike_repos(cluster, 500))) < 10 * 500
+
+
 def test_without_anything_to_learn(spark):
     untrained = frame(spark, REPOS, [repo(5, archived=True, language="a"), repo(6)])
     assert values(activity.predict_archived(untrained, AS_OF), "risk") == [None, None]
