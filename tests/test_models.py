@@ -146,6 +146,10 @@ def test_votes_for_languages_are_not_shuffled(cluster):
     assert shuffled_rows(text_votes.predict_language(alike_repos(cluster, 500))) < 10 * 500
 
 
+def test_votes_for_topics_are_not_shuffled(cluster):
+    assert shuffled_rows(text_votes.suggest_topics(alike_repos(cluster, 500))) <= 500
+
+
 def test_without_anything_to_learn(spark):
     untrained = frame(spark, REPOS, [repo(5, archived=True, language="a"), repo(6)])
     assert values(activity.predict_archived(untrained, AS_OF), "risk") == [None, None]
