@@ -139,6 +139,7 @@ def store_log(catalog: Catalog, decoded: DataFrame, also: Upserts | None = None)
             QUARANTINE: responses.rejected(decoded),
         }
 
+    catalog.partition_import()
     replay = Replay(catalog, decoded, is_late=counts.late_rows > 0)
     progress = {name: catalog.progress.get(name, 0) + counts[name] for name in _COUNTED}
     catalog.commit(

@@ -166,8 +166,11 @@ class Replay:
         return self._catalog.fetch(REPOS, self.ids, list(origins.columns))
 
     def _first_touched(self, origins: Table, present: DataFrame) -> DataFrame:
-        new = self.ids.join(self._catalog.lookup(origins, self.ids), "repo_id", "left_anti")
-        return origins.project(new.join(present, "repo_id", "left"))
+        known = self._catalog.lookup(origins, self.ids).select("repo_id")
+        new = self.ids.join(known, "repo_id", "left_anti")
+        stored = present.join(known, "repo_id", "left_anti")
+        added = new.join(present, "repo_id", "left_anti")
+        return origins.project(stored.unionByName(added, allowMissingColumns=True))
 
     def _origins(self, origins: Table, present: DataFrame) -> DataFrame:
         known = self._catalog.lookup(origins, self.ids)

@@ -14,7 +14,7 @@ from starcensus.functions.numbers import total
 from starcensus.operators.joins import join_lookup
 from starcensus.operators.merge import ANSWERED, LISTED, last_received, name_spells, namings, packed
 from starcensus.operators.ranking import latest
-from starcensus.operators.scans import last_before, range_blocks, scan, sum_before
+from starcensus.operators.scans import last_before, range_blocks, scan, scan_by_key, sum_before
 from starcensus.schemas import REPOS
 from starcensus.sources.scratch import materialize
 
@@ -42,17 +42,20 @@ def change_feed(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> D
     listed, answer = packed(LISTED, "listed"), packed(ANSWERED, "answer")
     contents = answers.selectExpr("seq", "status", answer).dropDuplicates(["seq"])
     last_items = latest(sightings, ["repo_id", "seq"], ["position"])
+    named = materialize(namings(sightings))
+    received = materialize(_all_received(repos, named, answers))
     writes = _stacked(
         [
             repos.selectExpr("repo_id", "eco_dependencies", listed, answer),
             last_items.selectExpr("repo_id", "seq", listed),
-            join_lookup(_all_received(repos, sightings, answers), contents, ["seq"]),
+            join_lookup(received, contents, ["seq"]),
         ]
     )
-    with_past = scan(
-        range_blocks(writes, ["repo_id", "seq"]),
+    with_past = scan_by_key(
+        writes,
         ["repo_id"],
         ["seq"],
+        key_rows=named.select("repo_id").union(received.select("repo_id")),
         last_listed=last_before(F.col("listed")),
         last_answer=last_before(F.col("answer")),
         dependencies=last_before(F.col("eco_dependencies")),
@@ -65,14 +68,14 @@ def change_feed(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> D
         name: f"{of} IS NOT NULL AND {of}.{name} IS DISTINCT FROM last_{of}.{name}"
         for name, of in group.items()
     }
-    named = ", ".join(f"IF({differs[name]}, '{name}', NULL)" for name in REPOS.columns)
+    changed = ", ".join(f"IF({differs[name]}, '{name}', NULL)" for name in REPOS.columns)
     return with_past.where("seq IS NOT NULL").selectExpr(
         "seq",
         """CASE
             WHEN listed IS NOT NULL THEN IF(last_listed IS NULL, 'inserted', 'updated')
             ELSE IF(status = 404, 'not_found', 'enriched')
         END AS change""",
-        f"array_compact(array({named})) AS changed_columns",
+        f"array_compact(array({changed})) AS changed_columns",
         *(f"{values[name]} AS {name}" for name in REPOS.columns),
     )
 
@@ -99,20 +102,21 @@ def contributions(repos: DataFrame, sightings: DataFrame, answers: DataFrame) ->
     return _stacked(counted).groupBy("seq").agg(*sums)
 
 
-def _all_received(repos: DataFrame, sightings: DataFrame, answers: DataFrame) -> DataFrame:
+def _all_received(repos: DataFrame, named: DataFrame, answers: DataFrame) -> DataFrame:
     """``repo_id`` and ``seq`` of each answer and each repository that bore its name at the time.
 
     A name's answers are numbered, and each spell learns the numbers at its two ends. That costs
     what the result holds, where a range join would pair all spells and answers of a busy name.
     """
     moments = answers.select("full_name", "seq").distinct()
-    spells = name_spells(repos, namings(sightings), moments.select("full_name").distinct())
+    spells = name_spells(repos, named, moments.select("full_name").distinct())
     ends = spells.selectExpr("full_name", "repo_id", "since", "explode(array(since, seq)) AS seq")
     # At the very end of the log, an answer must come before the spells that end there.
     order = ["seq", "repo_id"]
-    timeline = range_blocks(_stacked([ends, moments]), ["full_name", *order])
+    number = sum_before(F.expr("int(repo_id IS NULL)"))
+    names = _stacked([rows.select("full_name") for rows in (repos, named, answers)])
     numbered = materialize(
-        scan(timeline, ["full_name"], order, number=sum_before(F.expr("int(repo_id IS NULL)")))
+        scan_by_key(_stacked([ends, moments]), ["full_name"], order, key_rows=names, number=number)
     )
     reached = materialize(
         numbered.where("repo_id IS NOT NULL")

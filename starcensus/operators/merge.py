@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starcensus.operators.joins import fits_broadcast, join_lookup
 from starcensus.operators.ranking import latest
-from starcensus.operators.scans import asof_join, last_before, range_blocks, scan
+from starcensus.operators.scans import asof_join, last_before, scan_by_key
 from starcensus.schemas import CORE_COLUMNS, ECO_COLUMNS, ENRICHMENT_VALUES, REPOS
 from starcensus.sizing import scan_tasks
 from starcensus.sources.scratch import materialize
@@ -149,11 +149,10 @@ def name_spells(repos: DataFrame, named: DataFrame, names: DataFrame) -> DataFra
     Each of the ``namings`` starts one, and so does the stored row, with a null ``since``. Stored
     rows are most of the input, so they are narrowed to ``names`` first.
     """
-    seen = range_blocks(named, ["repo_id", "seq"])
-    sighted = scan(
-        seen, ["repo_id"], ["seq"], reverse=True, until=last_before(F.col("seq"))
+    sighted = scan_by_key(
+        named, ["repo_id"], ["seq"], reverse=True, until=last_before(F.col("seq"))
     ).selectExpr("repo_id", "full_name", "seq AS since", "until")
-    first_seen = seen.groupBy("repo_id").agg(F.min("seq").alias("until"))
+    first_seen = named.groupBy("repo_id").agg(F.min("seq").alias("until"))
     stored = join_lookup(repos.select("repo_id", "full_name"), names, ["full_name"], "left_semi")
     return sighted.unionByName(
         stored.join(first_seen, "repo_id", "left"), allowMissingColumns=True

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcensus.functions.numbers import or_zero
-from starcensus.sizing import is_tiny
+from starcensus.sizing import is_plain_scan, is_tiny
 from starcensus.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -22,6 +22,10 @@ BLOCK = "_block"
 _ROW_BITS = 16
 _SERIAL_BITS = 22
 
+# Keys are counted by hash in so many buckets. Those of a bucket with more rows get blocks.
+_KEY_BUCKETS = 2**14
+CROWDED_ROWS = 2**17
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -129,6 +133,36 @@ def scan(
     return blocks.withColumns(near).join(carry_over, group, "left").withColumns(both).drop(*carried)
 
 
+def scan_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reverse: bool = False,
+    key_rows: DataFrame | None = None,
+    **measures: Measure,
+) -> DataFrame:
+    """A ``scan`` for keys that mostly have few rows. Those are shuffled just once.
+
+    A small key's block summary is as large as its rows, so only crowded keys are cut into blocks.
+    The rows are written down to find these, unless ``key_rows`` gives their keys more cheaply.
+    """
+
+    def scanned(part: DataFrame) -> DataFrame:
+        return scan(part, keys, order, reverse, **measures).drop(BLOCK)
+
+    if is_tiny(rows):
+        return scanned(rows)
+    if key_rows is None:
+        key_rows = rows = rows if is_plain_scan(rows) else materialize(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    crowded = key_rows.groupBy(bucket).count().where(F.col("count") > CROWDED_ROWS).collect()
+    if not crowded:
+        return scanned(rows)
+    is_crowded = bucket.isin([number for number, _ in crowded])
+    blocks = range_blocks(rows.where(is_crowded), [*keys, *order])
+    return scanned(rows.where(~is_crowded)).unionByName(scanned(blocks))
+
+
 def rank_all(rows: DataFrame, score: str, ties: Sequence[str], **measures: Measure) -> DataFrame:
     """Add a ``rank`` from 1 over all rows, by an integer ``score`` descending, then by ``ties``."""
     order = ["_negated", *ties]
@@ -172,9 +206,8 @@ def asof_join(
         allowMissingColumns=True,
     )
     order = [time, "_side", "_id"]
-    blocks = range_blocks(merged, [key, *order])
     return (
-        scan(blocks, [key], order, reverse=forward, event=last_before(F.col("_event")))
+        scan_by_key(merged, [key], order, reverse=forward, event=last_before(F.col("_event")))
         .where(f"_side = {row_side}")
         .select(*rows.columns, "event")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starcensus.operators import merge, quality
 from starcensus.operators.joins import matching
 from starcensus.schemas import CRAWL_WINDOWS, QUARANTINE, REPOS, Table
+from starcensus.sizing import is_tiny
 from starcensus.sources.files import Folder
 from starcensus.sources.tables import (
     REMOVED,
@@ -72,6 +73,14 @@ class Catalog(TableFolder):
         if imports:
             self._publish(imports, {})
 
+    def partition_import(self) -> None:
+        """Put a large imported ``repos`` into buckets, so that later steps read it in place.
+
+        Its first change would rewrite it anyway, but each lookup until then would shuffle it.
+        """
+        if self._layout(REPOS).imported and not is_tiny(self.repos()):
+            self.commit(replace={REPOS: self.repos()})
+
     def bearers(self, names: DataFrame) -> DataFrame:
         """``repo_id`` and ``full_name`` of the repositories that bear one of the names now."""
         names = names.select("full_name")

@@ -23,7 +23,7 @@ from starcensus.operators.joins import matching, with_known_size
 from starcensus.operators.ranking import later_than
 from starcensus.schemas import Table
 from starcensus.session import run_together
-from starcensus.sizing import estimated_bytes, has_known_size, is_plain_scan, source_bytes
+from starcensus.sizing import estimated_bytes, has_known_size, is_plain_scan, is_tiny, source_bytes
 from starcensus.sources import partitions
 from starcensus.sources.migration import migrate, read_as_stored
 from starcensus.sources.partitions import PART
@@ -237,7 +237,7 @@ class TableFolder:
     def _upserted(self, table: Table, change: DataFrame | Merge) -> Layout:
         """Rewrite the touched partitions, or all if their number no longer suits the table."""
         old = self._layout(table)
-        if table.name not in self._layouts and isinstance(change, DataFrame):
+        if isinstance(change, DataFrame) and self._is_first_load(table, change):
             kept = change.where(f"{REMOVED} IS NOT TRUE") if REMOVED in change.columns else change
             return self._replaced(table, kept)
         changes, apply = as_merge(table, change)
@@ -263,6 +263,12 @@ class TableFolder:
                 rows = partitions.arranged(table, old.count, rows)
             return self._with_written(rest, rows)
 
+    def _is_first_load(self, table: Table, rows: DataFrame) -> bool:
+        """Whether the table is missing, or is empty and gets too many rows to write them twice."""
+        if table.name not in self._layouts:
+            return True
+        return self._layout(table).names().keys() == {_EMPTY} and not is_tiny(rows)
+
     def _with_written(self, layout: Layout, rows: DataFrame) -> Layout:
         name = self._versions.new_data_folder(layout.table.name)
         partitions.write_partitions(layout.table, layout.count, rows, self.folder.path(name))

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starcensus.operators import joins, ranking, scans
+from starcensus.operators import changes, joins, ranking, responses, scans
 from starcensus.operators.components import connected_components
-from tests.compare import assert_same_rows, physical_plan
-from tests.rows import simple, values
+from starcensus.schemas import FETCH_LOG, REPOS
+from starcensus.sources.scratch import materialize
+from tests.compare import assert_same_rows, physical_plan, shuffled_rows
+from tests.rows import frame, item, page, repo, simple, values
 
 
 def skewed(session, size: int):
@@ -96,6 +98,33 @@ def test_a_scan_equals_a_window_over_the_whole_key(spark, cluster, in_blocks, re
     assert_same_rows(scanned.select(*expected.columns).collect(), expected.collect())
 
 
+def test_only_crowded_keys_are_cut_into_blocks(cluster, monkeypatch):
+    cut, range_blocks = [], scans.range_blocks
+
+    def watched(rows, order):
+        cut.extend(values(rows.select("key").distinct(), "key"))
+        return range_blocks(rows, order)
+
+    monkeypatch.setattr(scans, "range_blocks", watched)
+    monkeypatch.setattr(scans, "CROWDED_ROWS", 100)
+    rows = skewed(cluster, 900).selectExpr("id", "key % 40 AS key", "nullif(id % 7, 3) AS value")
+    value = F.col("value")
+    measures = {"total": scans.sum_before(value), "nearest": scans.last_before(value)}
+    scanned = scans.scan_by_key(rows, ["key"], ["id"], **measures)
+    assert_same_rows(scanned.collect(), scans.scan(rows, ["key"], ["id"], **measures).collect())
+    assert cut == [0]
+
+
+def test_the_change_feed_shuffles_no_summaries_of_quiet_repositories(cluster):
+    repos = frame(cluster, REPOS, map(repo, range(100)))
+    log = frame(cluster, FETCH_LOG, [page(1, [item(key) for key in range(100)])])
+    decoded = materialize(responses.decode(log))
+    feed = changes.change_feed(repos, responses.sightings(decoded), responses.answers(decoded))
+    # A sighting travels to lose its copies, and then once more to meet its stored row.
+    assert shuffled_rows(feed) <= 3 * 100
+    assert values(feed, "repo_id", "change") == [(key, "updated") for key in range(100)]
+
+
 @pytest.mark.parametrize("spacing", [1, 2**40])
 def test_blocks_cut_through_a_hot_key_however_its_numbers_are_spaced(cluster, spacing):
     rows = skewed(cluster, 30_000).withColumn("id", F.col("id") * spacing)

@@ -150,6 +150,22 @@ def test_a_large_change_is_joined_without_an_exchange_of_the_catalog(cluster, ca
     assert not [table for table in cluster.catalog.listTables() if not table.isTemporary]
 
 
+def test_a_crawl_merges_into_a_large_import_in_its_buckets(cluster, tmp_path, monkeypatch):
+    plans, write = {}, partitions.write_partitions
+
+    def watched(table, count, rows, path) -> None:
+        plans[table.name] = physical_plan(rows)
+        write(table, count, rows, path)
+
+    monkeypatch.setattr(partitions, "write_partitions", watched)
+    folder = store(tmp_path / "catalog", REPOS, [repo(key) for key in range(300)])
+    landing = land(tmp_path / "landing", [page(1, [item(299), item(300)])])
+    feed = ingest.stream_catalog_changes(cluster, landing, folder)
+    assert values(feed, "repo_id", "change") == [(299, "updated"), (300, "inserted")]
+    assert values(Catalog(cluster, folder).repos(), "repo_id") == list(range(301))
+    assert "Exchange" not in plans["repos"].split("Bucketed: true")[0]
+
+
 def test_the_name_index_follows_renames_and_additions(spark, catalog):
     hits = [hit(1, 5, full_name="o/r6"), hit(2, 7), hit(3, -1, full_name="o/r5")]
     maintenance.store_hits(catalog, frame(spark, SEARCH_HITS, hits))
