@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starcensus.functions.numbers import clamp
 from starcensus.models.features import activity_features, flag, role, vector
 from starcensus.operators.health import USABLE
+from starcensus.sources.scratch import scratch_path, temporary_scratch
 
 _HAS_SCORE = "eco_scorecard_score BETWEEN 0 AND 10"
 _SAYS_ABANDONED = (
@@ -56,4 +57,10 @@ def _fit_and_score(examples: DataFrame, learner: Estimator, result: Column, name
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:  # no training rows, or nothing to tell apart
         return examples.select("repo_id", "role", F.lit(lowest).cast("double").alias(name))
-    return learner.fit(training).transform(examples).select("repo_id", "role", result.alias(name))
+    model = learner.fit(training)
+    # A fresh model's training summary holds the session, which tasks cannot carry once it has
+    # observed any metrics. A loaded model has no summary.
+    with temporary_scratch(examples.sparkSession):
+        model.save(path := scratch_path(examples.sparkSession, "model"))
+        model = model.load(path)
+    return model.transform(examples).select("repo_id", "role", result.alias(name))

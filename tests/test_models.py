@@ -9,6 +9,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starcensus.models import activity, forecast, inflation, profiles, text_votes
@@ -88,6 +89,11 @@ def test_archived_risk_ranks_well_and_is_calibrated(repos):
     assert test.risk.mean() == pytest.approx(test.truth.mean(), abs=0.05)
 
 
+def test_risks_are_scored_in_a_session_that_has_observed_metrics(repos):
+    size = repos.observe(Observation(), F.count("*")).count()
+    assert len(activity.predict_archived(repos, AS_OF).collect()) == size
+
+
 @pytest.mark.parametrize("column", ["archived", "topics"])
 def test_the_labels_of_test_rows_affect_nothing(repos, column):
     predict, label = {
