@@ -2,22 +2,26 @@
 
 Every word votes for the labels that it was seen with in training, by the fourth power of the
 share of its rows that had the label. One telling word thus outweighs many vague ones. The model
-is a table of (word, label) rows, learned by grouping and applied by a join, so neither the
-vocabulary nor the number of labels has to fit on one machine.
+is a table of (word, label) rows, learned by grouping and dealt out by a join, so the vocabulary
+does not have to fit on one machine. All labels and shares of one word are its ballot.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcensus.functions.lists import distinct_entries, entries
 from starcensus.functions.text import or_empty, words
 from starcensus.models.features import role
-from starcensus.operators.joins import join_lookup
-from starcensus.operators.ranking import top_per_group
 from starcensus.sizing import spread
 from starcensus.sources.scratch import materialize
 
@@ -30,8 +34,12 @@ _EVERY_ROW = ""
 # So many rows of the model are broadcast, those of the most used tokens. The others are joined.
 BROADCAST_ROWS = 400_000
 
-# A task adds up about so many votes, which keeps its tallies in memory.
-_VOTES_PER_TASK = 4_000_000
+# A block fits a task's memory: its rows have about so many tokens, and need so much of the model.
+_BLOCK_TOKENS = 2_000_000
+_BLOCK_MODEL_ROWS = 5_000_000
+
+# A task adds up about so many votes at a time.
+_VOTES_PER_STEP = 250_000
 
 
 def predict_language(repos: DataFrame) -> DataFrame:
@@ -87,40 +95,41 @@ def learn(training: DataFrame) -> DataFrame:
 def rank_labels(rows: DataFrame, model: DataFrame, n: int, *keep: str) -> DataFrame:
     """Each row's ``n`` best labels. ``confidence`` is the share behind a label's strongest vote.
 
-    Votes are whole numbers, so equal rows get equal sums in whatever order they are added. A common
-    token votes for nearly every label, so its votes are cast in the task that adds them up, from a
-    broadcast. Only the few votes of rarer tokens are shuffled, however large the model is.
+    Votes are whole numbers, so equal rows get equal sums in whatever order they are added. No vote
+    is shuffled. The rows are dealt into blocks, and a block gets each ballot once, however many of
+    its rows have the token: those of common tokens from a broadcast, the others by a join.
     """
-    uses = rows.selectExpr("repo_id", *keep, "explode(tokens) AS token")
-    common, n_votes = _common_tokens(uses, model)
-    common_model = model.join(F.broadcast(common), "token", "left_semi")
-    rare_uses, rare_model = (
-        side.join(F.broadcast(common), "token", "left_anti") for side in (uses, model)
+    keys = ["repo_id", *keep]
+    common, n_blocks = _common_tokens_and_blocks(rows, model)
+    block = F.pmod(F.hash("repo_id"), F.lit(n_blocks)).alias("block")
+    blocks = rows.select(block, *keys, "tokens")
+    wanted = (
+        blocks.selectExpr("block", "explode(tokens) AS token")
+        .join(F.broadcast(common), "token", "left_anti")
+        .distinct()
     )
-    rare_votes = join_lookup(rare_uses, rare_model.hint("merge"), ["token"]).selectExpr(
-        "repo_id", *keep, "label AS rare_label", "share AS rare_share"
+    number = "row_number() OVER (ORDER BY label) - 1 AS number"
+    labels = F.broadcast(materialize(model.select("label").distinct().selectExpr("label", number)))
+    common_ballots, rare_ballots = (
+        _ballots(model.join(labels, "label").join(F.broadcast(common), "token", how))
+        for how in ("left_semi", "left_anti")
     )
-    tallies = (
-        rows.select("repo_id", *keep, "tokens")
-        .unionByName(rare_votes, allowMissingColumns=True)
-        .repartition(_tasks(rows, n_votes), "repo_id")
-        .withColumn("token", F.explode_outer("tokens"))
-        .join(F.broadcast(common_model.withColumn("vote", _vote("share"))), "token", "left")
-        .withColumn("label", F.coalesce("label", "rare_label"))
-        .where("label IS NOT NULL")
-        .groupBy("repo_id", *keep, "label")
-        .agg(
-            F.sum(F.coalesce("vote", _vote("rare_share"))).alias("votes"),
-            F.max(F.coalesce("share", "rare_share")).alias("confidence"),
-        )
+    dealt = blocks.unionByName(
+        wanted.join(rare_ballots.hint("merge"), "token"), allowMissingColumns=True
+    ).repartitionById(n_blocks, "block")
+    shared = rows.sparkSession.sparkContext.broadcast(_with_votes(common_ballots).toArrow())
+    results = "number bigint, votes bigint, confidence double, rank int"
+    ranked = _with_votes(dealt).mapInArrow(
+        _block_ranker(shared, keys, n), f"{rows.select(keys).schema.toDDL()}, {results}"
     )
-    return top_per_group(tallies, ["repo_id"], [F.desc("votes"), "label"], n)
+    return ranked.join(labels, "number").select(*keys, "label", "votes", "confidence", "rank")
 
 
-def _common_tokens(uses: DataFrame, model: DataFrame) -> tuple[DataFrame, int]:
-    """The most used tokens whose labels fit a broadcast, and how many votes all tokens cast."""
+def _common_tokens_and_blocks(rows: DataFrame, model: DataFrame) -> tuple[DataFrame, int]:
+    """The most used tokens whose labels fit a broadcast, and how many blocks the rows need."""
     tokens = materialize(
-        uses.groupBy("token")
+        rows.selectExpr("explode(tokens) AS token")
+        .groupBy("token")
         .agg(F.count("*").alias("uses"))
         .join(model.groupBy("token").agg(F.count("*").alias("labels")).hint("merge"), "token")
         .withColumn("level", F.expr("int(16 * log2(uses))"))
@@ -132,16 +141,93 @@ def _common_tokens(uses: DataFrame, model: DataFrame) -> tuple[DataFrame, int]:
         if size > BROADCAST_ROWS:
             too_low = level
             break
-    return tokens.where(f"level > {too_low}").select("token"), sum(votes for *_, votes in levels)
-
 
-def _tasks(rows: DataFrame, n_votes: int) -> int:
+    uses = rows.agg(F.sum(F.array_size("tokens"))).first()[0] or 1
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(n_votes / _VOTES_PER_TASK))
-
-
-def _vote(share: str) -> Column:
-    return F.expr(f"bigint(1e12 * pow({share}, 4))")
+    n_blocks = cores * math.ceil(uses / cores / _BLOCK_TOKENS)
+    # A ballot goes to a block at most once, and to no more blocks than its token has uses.
+    rare = [(labels, votes) for level, labels, votes in levels if level <= too_low]
+    while sum(min(labels, votes / n_blocks) for labels, votes in rare) > _BLOCK_MODEL_ROWS:
+        n_blocks += cores
+    return tokens.where(f"level > {too_low}").select("token"), n_blocks
+
+
+def _ballots(model: DataFrame) -> DataFrame:
+    """One row per token: its labels' numbers in the order of their shares, to compress well."""
+    ballot = F.sort_array(F.collect_list(F.struct("share", "number"))).alias("ballot")
+    by_token = model.repartition("token").groupBy("token").agg(ballot)
+    return by_token.selectExpr("token", "ballot.number AS labels", "ballot.share AS shares")
+
+
+def _with_votes(ballots: DataFrame) -> DataFrame:
+    return ballots.selectExpr("*", "transform(shares, s -> bigint(1e12 * pow(s, 4))) AS votes")
+
+
+def _block_ranker(common_ballots: Broadcast, keys: list[str], n: int) -> Callable:
+    """The task for one block. Its parts are nested, so executors need not have this package."""
+
+    def rank_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, ballots = [], [common_ballots.value]
+        for batch in map(pa.table, batches):
+            rows.append(batch.select([*keys, "tokens"]).filter(batch["tokens"].is_valid()))
+            ballots.append(batch.select(ballots[0].column_names).filter(batch["token"].is_valid()))
+        ballots = pa.concat_tables(ballots, promote_options="default")
+        if not any(map(len, rows)) or not len(ballots):
+            return
+        rows = with_ballots(pa.concat_tables(rows), ballots)
+        if len(rows):
+            for best in best_labels(rows, ballots):
+                yield from with_ranks(best).to_batches()
+
+    def with_ballots(rows: pa.Table, ballots: pa.Table) -> pa.Table:
+        """The keys by id, each with the positions of its tokens' ballots in ``ballot_list``."""
+        found = pc.index_in(pc.list_flatten(rows["tokens"]), ballots["token"])
+        uses = rows.select(keys).take(pc.list_parent_indices(rows["tokens"]))
+        uses = uses.append_column("ballot", found).filter(found.is_valid())
+        by_key = uses.group_by(keys, use_threads=False).aggregate([("ballot", "list")])
+        return by_key.sort_by("repo_id")
+
+    def best_labels(rows: pa.Table, ballots: pa.Table) -> Iterator[pa.Table]:
+        labels, votes, shares = (
+            pc.list_flatten(ballots[name]).to_numpy() for name in ("labels", "votes", "shares")
+        )
+        lengths = pc.list_value_length(ballots["labels"]).to_numpy()
+        ends, n_labels = np.cumsum(lengths), int(labels.max()) + 1
+
+        most_votes = np.cumsum(pc.list_value_length(rows["ballot_list"]).to_numpy()) * n_labels
+        _, steps = np.unique(most_votes // _VOTES_PER_STEP, return_index=True)
+        for start, stop in pairwise([*np.unique(id_starts(rows)[steps]), len(rows)]):
+            part = rows[start:stop]
+            used = pc.list_flatten(part["ballot_list"]).to_numpy()
+            sizes = lengths[used]
+            cast = np.repeat(ends[used] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            voters = np.repeat(pc.list_parent_indices(part["ballot_list"]).to_numpy(), sizes)
+            cells = voters * n_labels + labels[cast]
+            tallies = np.zeros((len(part), n_labels), np.int64)
+            strongest = np.full(tallies.shape, -1.0)
+            np.add.at(tallies.ravel(), cells, votes[cast])
+            np.maximum.at(strongest.ravel(), cells, shares[cast])
+
+            # A vote may be as small as 0, so the labels that got none are set below that.
+            tallies[strongest < 0] = -1
+            leading = np.argsort(-tallies, axis=1, kind="stable")[:, :n]
+            row, place = np.nonzero(np.take_along_axis(tallies, leading, axis=1) >= 0)
+            label = leading[row, place]
+            results = [label, tallies[row, label], strongest[row, label]]
+            columns = [*part.select(keys).take(row).columns, *results]
+            yield pa.table(columns, [*keys, "number", "votes", "confidence"])
+
+    def with_ranks(best: pa.Table) -> pa.Table:
+        order = {"repo_id": "ascending", "votes": "descending", "number": "ascending"}
+        best = best.sort_by(list(order.items()))
+        ranks = np.arange(1, len(best) + 1, dtype=np.int32) - id_starts(best)
+        return best.append_column("rank", pa.array(ranks)).filter(ranks <= n)
+
+    def id_starts(rows: pa.Table) -> np.ndarray:
+        """For rows that are sorted by id, the position at which each row's id first appears."""
+        return pc.rank(rows["repo_id"], tiebreaker="min").to_numpy().astype(np.int32) - 1
+
+    return rank_block
 
 
 def _tokens(more: Column) -> Column:

@@ -156,6 +156,40 @@ def test_votes_for_topics_are_not_shuffled(cluster):
     assert shuffled_rows(text_votes.suggest_topics(alike_repos(cluster, 500))) <= 500
 
 
+@pytest.mark.parametrize("predict", [text_votes.predict_language, text_votes.suggest_topics])
+def test_votes_of_words_beyond_the_broadcast_are_not_shuffled(cluster, monkeypatch, predict):
+    repos = alike_repos(cluster, 2000)
+    expected = predict(repos).collect()
+    monkeypatch.setattr(text_votes, "BROADCAST_ROWS", 0)
+    predicted = predict(repos)
+    assert shuffled_rows(predicted) < 10 * 2000
+    assert_same_rows(predicted.collect(), expected)
+
+
+def test_small_blocks_and_steps_give_the_same_suggestions(spark, repos, monkeypatch):
+    expected = text_votes.suggest_topics(repos).collect()
+    monkeypatch.setattr(text_votes, "BROADCAST_ROWS", 5000)
+    monkeypatch.setattr(text_votes, "_BLOCK_MODEL_ROWS", 4000)
+    monkeypatch.setattr(text_votes, "_VOTES_PER_STEP", 900)
+    assert_same_rows(text_votes.suggest_topics(repos).collect(), expected)
+
+
+def test_rows_that_share_an_id_or_lack_one_are_ranked_together(spark, monkeypatch):
+    monkeypatch.setattr(text_votes, "_VOTES_PER_STEP", 1)
+    model = [("a", "x", 0.5), ("b", "y", 0.5), ("c", "z", 0.25), ("faint", "z", 1e-4)]
+    asking = [(1, "test", ["a", "b"]), (1, "test", ["b"]), (1, "unlabeled", ["c"])]
+    asking += [(None, "test", ["c"]), (None, "test", ["a"])]
+    asking += [(2, "test", ["faint"]), (3, "test", ["unknown"]), (4, "test", None)]
+    ranked = text_votes.rank_labels(
+        simple(spark, "repo_id bigint, role string, tokens array<string>", asking),
+        simple(spark, "token string, label string, share double", model),
+        2,
+        "role",
+    )
+    expected = [(1, 1, "y"), (1, 2, "x"), (None, 1, "x"), (None, 2, "z"), (2, 1, "z")]
+    assert_same_rows(ranked.select("repo_id", "rank", "label").collect(), expected)
+
+
 def test_without_anything_to_learn(spark):
     untrained = frame(spark, REPOS, [repo(5, archived=True, language="a"), repo(6)])
     assert values(activity.predict_archived(untrained, AS_OF), "risk") == [None, None]
